@@ -33,10 +33,15 @@ def finite(name: str) -> Column:
 
 
 def fixed_decimals(name: str, decimals: int = 3) -> Column:
-    """The column as text for a data file: halves to even, ``nan`` for NaN and empty for null."""
+    """The column as text for a data file: halves to even, ``nan`` for NaN and empty for null.
+
+    An infinity is written as a number too large for a double, so that it reads back as itself.
+    """
     return F.expr(
-        f"""case when abs(`{name}`) < double('inf') then format_number(`{name}`, '0.{"0" * decimals}')
-                 else coalesce(replace(string(`{name}`), 'NaN', 'nan'), '') end"""
+        f"""case when `{name}` is null then ''
+                 when isnan(`{name}`) then 'nan'
+                 when abs(`{name}`) = double('inf') then if(`{name}` > 0, '1e999', '-1e999')
+                 else format_number(`{name}`, '0.{"0" * decimals}') end"""
     )
 
 

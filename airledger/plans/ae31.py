@@ -139,3 +139,14 @@ def ae31_missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("n_missing > 0")
     )
+
+
+JOBS = (
+    ae31_compile_files,
+    ae31_compile,
+    ae31_quarantine,
+    ae31_read_v61,
+    ae31_file_layout_check,
+    ae31_hourly_medians,
+    ae31_missing_slots,
+)

@@ -59,3 +59,6 @@ def state_runs(readings: DataFrame) -> DataFrame:
 def aurora_state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the readings into periods of one state, which sets zero and span checks apart from air."""
     return state_runs(aurora_readings(spark, data_dir))
+
+
+JOBS = (aurora_readings, aurora_quarantine, aurora_state_runs)

@@ -97,3 +97,6 @@ def avo_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("time").alias("last_dtm"),
         )
     )
+
+
+JOBS = (avo_compile_files, avo_compile, avo_file_catalog)

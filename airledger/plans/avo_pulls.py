@@ -84,3 +84,6 @@ def avo_latest_values(spark: SparkSession, data_dir: str, target: str | None = N
     target = output_folder(spark, target, "avo-latest")
     upsert_latest(read_for_parsing(spark, data_dir, "avo_pulls"), target)
     return read_latest(spark, target)
+
+
+JOBS = (avo_pull_check, avo_current_flatten, avo_latest_values)

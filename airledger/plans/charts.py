@@ -86,3 +86,6 @@ def scatter_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: in
     """A repeatable, even sample of each station's report, small enough to plot."""
     lot = F.xxhash64(*KEY, F.lit(seed))
     return first_rows(report_rows(spark, data_dir), ["station_id"], [lot, F.col("dtm")], size)
+
+
+JOBS = (scaled_time_series, scatter_matrix_points, report_correlations, scatter_matrix_histograms, scatter_sample)

@@ -97,3 +97,6 @@ def diurnal_box_approx(spark: SparkSession, data_dir: str) -> DataFrame:
             "max_value",
         )
     )
+
+
+JOBS = (day_type_datasets, hour_share, diurnal_box_report, diurnal_outliers, diurnal_box_approx)

@@ -91,3 +91,6 @@ def gaps_with_errors(spark: SparkSession, data_dir: str, margin_minutes: int = 5
             F.min("error")["message"].alias("first_error"),
         )
     )
+
+
+JOBS = (fidas_incomplete_datagrams, feed_gaps, gaps_with_errors)

@@ -174,3 +174,13 @@ def fidas_monthly_quartiles_approx(spark: SparkSession, data_dir: str, target: s
     """Store daily summaries of every field, and derive monthly quartiles from those alone."""
     path = f"{output_folder(spark, target, 'fidas')}/daily_summaries"
     return monthly_quartiles(publish(daily_sketches(_finite_values(spark, data_dir)), path))
+
+
+JOBS = (
+    fidas_field_labels,
+    fidas_field_series,
+    fidas_profile,
+    fidas_size_distribution,
+    fidas_daily_screened,
+    fidas_monthly_quartiles_approx,
+)

@@ -155,3 +155,6 @@ def fidas_archive_upsert(spark: SparkSession, data_dir: str, target: str | None
     """Merge the datagrams' minute medians into the hourly archive; running it again changes nothing."""
     offered = cut_lineage(new_minutes(spark, data_dir))
     return upsert_archive(archive_rows(spark, data_dir), [offered], output_folder(spark, target, "fidas"))
+
+
+JOBS = (fidas_compile_files, fidas_compile, fidas_file_shapes, fidas_schema_drift, fidas_archive_upsert)

@@ -13,7 +13,7 @@ from airledger.sources.tables import read_table
 
 # Damaged frames can invent any number of codes. Beyond this many, the rarest share one map column.
 MAX_CODE_COLUMNS = 2000
-_FIXED_COLUMNS = ("checksum", "dtm", "id", "other_codes", "station_id")
+_TAKEN_NAMES = ("", "checksum", "dtm", "id", "other_codes", "station_id")
 
 
 def checked_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,18 +73,20 @@ def wide_minutes(minutes: DataFrame, max_columns: int = MAX_CODE_COLUMNS) -> Dat
     No value is lost: codes that cannot have a column of their own go to the map ``other_codes``,
     which exists only if there are any.
     """
-    by_frequency = minutes.select(F.explode("cells.code").alias("code")).groupBy("code").count()
-    seen = [row.code for row in by_frequency.orderBy(F.desc("count"), "code").take(max_columns + 1)]
-    taken, codes = {"", *_FIXED_COLUMNS}, []
-    for code in seen[:max_columns]:
-        if code.lower() not in taken:
-            taken.add(code.lower())
-            codes.append(code)
+    spellings = minutes.select(F.explode("cells.code").alias("code")).groupBy("code").count()
+    # Column names ignore case, so only the most frequent spelling of a code can become one.
+    candidates = (
+        spellings.groupBy(F.lower("code").alias("name"))
+        .agg(F.max(F.struct("count", "code")).alias("top"), F.count("*").alias("n_spellings"))
+        .orderBy(F.desc("top"))
+        .take(max_columns + len(_TAKEN_NAMES) + 1)
+    )
+    codes = [row.top.code for row in candidates if row.name not in _TAKEN_NAMES][:max_columns]
 
     columns = {code: F.try_element_at("_medians", F.lit(code)) for code in codes}
     columns |= {"station_id": F.col("station_id"), "dtm": F.col("minute_start")}
     columns |= {"id": F.lit("median"), "checksum": F.lit("")}
-    if len(codes) < len(seen):
+    if len(codes) < sum(row.n_spellings for row in candidates):
         columns["other_codes"] = F.map_filter("_medians", lambda code, _: ~code.isin(codes))
     names = sorted(columns)
     return minutes.withColumn("_medians", F.map_from_entries("cells")).select(*map(columns.get, names)).toDF(*names)
@@ -101,3 +103,6 @@ def fidas_minute_backfill(spark: SparkSession, data_dir: str, target: str | None
         "bigint(size(cells)) as n_codes",
         *(f"try_element_at(medians, '{code}') as {name}" for name, code in fidas.MAIN_FIELDS.items()),
     )
+
+
+JOBS = (fidas_record_values, fidas_quarantine, fidas_checksum_audit, fidas_minute_backfill)

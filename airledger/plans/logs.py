@@ -91,3 +91,6 @@ def collector_runs(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max_by(error, if(error is null, null, seq)) as last_error"),
         )
     )
+
+
+JOBS = (log_entries, log_errors_in_period, log_error_summary, collector_runs)

@@ -147,3 +147,6 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str, target: str | Non
     shapes = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_no", "profile")
     publish(spark.range(1, numPartitions=1).select(shapes), f"{output_folder(spark, target, 'profiles')}/centres")
     return days.drop("vector")
+
+
+JOBS = (avo_calibration_fit, black_carbon_gap_fill, daily_profile_clusters)

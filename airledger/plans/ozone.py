@@ -197,3 +197,14 @@ def ozone_despike(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = {"mean_value": "mean_o3", "min_value": "min_o3", "max_value": "max_o3"}
     return despike(values, ["station_id", "hour_start"]).withColumnsRenamed(names)
+
+
+JOBS = (
+    ozone_buffer_backfill,
+    ozone_backfill_merge,
+    ozone_last_records,
+    ozone_spot_values,
+    ozone_config_history,
+    ozone_flag_bits,
+    ozone_despike,
+)

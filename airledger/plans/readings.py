@@ -138,3 +138,6 @@ def instrument_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("ahead").alias("max_offset"),
         )
     )
+
+
+JOBS = (readings_long, latest_readings, daily_completeness, all_instruments_hourly, instrument_clock_drift)

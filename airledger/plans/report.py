@@ -75,3 +75,6 @@ def periods(report: DataFrame) -> DataFrame:
 def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period, size, overlap and maxima of each station's report."""
     return periods(report_rows(spark, data_dir))
+
+
+JOBS = (hourly_report, report_period)

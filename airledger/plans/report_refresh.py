@@ -87,3 +87,6 @@ def _rewrite_months(readings: DataFrame, sensor_rows: DataFrame, stations: DataF
     whole = rows.withColumn("month", F.trunc("dtm", "month")).join(affected, unit, "left_semi")
     filed = whole.select(*rows.columns, dated_parquet_file("report", "dtm", "month").alias("file"))
     write_parquet_files(filed, f"{target}/report", ["dtm"])
+
+
+JOBS = (report_incremental_refresh,)

@@ -166,3 +166,6 @@ def interval_file_export(spark: SparkSession, data_dir: str, target: str | None
     with new_version(spark, f"{target}/files") as folder:
         export_intervals(compiled(staged_members(spark, data_dir), "aurora"), stations, folder)
     return list_exported(spark, folder, stations)
+
+
+JOBS = (ozone_compile, aurora_compile, staged_zip_lines, staged_zip_check, interval_file_export)

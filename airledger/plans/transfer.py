@@ -90,3 +90,6 @@ def remote_folders_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders to create on the server before the missing files can be sent."""
     needed = _files_per_folder(_reconciled(spark, data_dir).where("status = 'missing'"))
     return needed.join(_files_per_folder(read_table(spark, data_dir, "remote_files")), ["folder", "depth"], "left_anti")
+
+
+JOBS = (transfer_reconcile, transfer_backlog, remote_folders_missing)

@@ -35,9 +35,15 @@ class Pace:
         finally:
             query.stop()
 
-    def follow(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str) -> None:
-        """Call ``handle(rows, batch_id)`` for each micro-batch of a stream."""
-        self.run(stream.writeStream.foreachBatch(lambda rows, batch_id: handle(spread(rows), batch_id)), folder)
+    def follow(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, parses: bool = True
+    ) -> None:
+        """Call ``handle(rows, batch_id)`` for each micro-batch; if it ``parses`` them, on all cores."""
+
+        def each_batch(rows: DataFrame, batch_id: int) -> None:
+            handle(spread(rows) if parses else rows, batch_id)
+
+        self.run(stream.writeStream.foreachBatch(each_batch), folder)
 
     def chain(self, spark: SparkSession, *stages: Callable[[], None]) -> None:
         """Run streams of which each reads what the one before has written."""

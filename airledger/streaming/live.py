@@ -120,3 +120,6 @@ def stream_ozone_latest(
     polls = ozone.polls(pace.feed(spark, data_dir, "ozone_replies"))
     pace.chain(spark, lambda: pace.follow(polls, record, f"{target}/recorder"), keep_board)
     return read_stored(spark, f"{target}/board", _BOARD_SCHEMA)
+
+
+JOBS = (stream_ae31_hourly_median, stream_live_alignment, stream_ozone_latest)

@@ -46,7 +46,7 @@ def _topic(folder: str) -> Journal:
 def publish_entries(log_lines: DataFrame, topic: str, folder: str, pace: Pace = CATCH_UP) -> None:
     """Put each log entry on the topic once, unchanged. The topic is a folder that only ever grows."""
     messages = collector.entries(log_lines).selectExpr(*FEED_KEY, "received_at", "line_text as message_text")
-    pace.follow(messages, lambda batch, _: _topic(topic).add(batch), folder)
+    pace.follow(messages, lambda batch, _: _topic(topic).add(batch), folder, parses=False)
 
 
 def subscribe(spark: SparkSession, topic: str, folder: str, pace: Pace = CATCH_UP) -> None:
@@ -67,3 +67,6 @@ def log_topic_relay(
         lambda: subscribe(spark, topic_folder, f"{target}/subscriber", pace),
     )
     return read_stored(spark, f"{target}/subscriber/messages", _MESSAGE_SCHEMA)
+
+
+JOBS = (log_file_routing, log_topic_relay)

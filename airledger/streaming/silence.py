@@ -68,6 +68,10 @@ def stream_silence_alerts(
             run_together(batch.sparkSession, lambda: alerts.add(silences), lambda: last_heard.leave(state, batch_id))
 
     feed = pace.feed(spark, data_dir, "serial_lines")
-    pace.follow(feed.select(*_SOURCE, "received_at", has_content("line_text").alias("is_heard")), handle, target)
+    arrivals = feed.select(*_SOURCE, "received_at", has_content("line_text").alias("is_heard"))
+    pace.follow(arrivals, handle, target, parses=False)
     events = alerts.read(spark, _ALERT_SCHEMA)
     return events.groupBy(*_SOURCE, "last_heard_at").agg(F.max("resumed_at").alias("resumed_at"))
+
+
+JOBS = (stream_silence_alerts,)

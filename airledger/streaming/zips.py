@@ -61,3 +61,6 @@ def stream_zip_ingest(
     target = output_folder(spark, target, "zip-ingest")
     ingest(watch_zips(spark, data_dir, station_id, pace.files_per_batch), target, pace)
     return daily_summary(spark, target)
+
+
+JOBS = (stream_zip_ingest,)
