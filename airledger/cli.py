@@ -61,7 +61,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, output = options.pop("job"), options.pop("output")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
-    result = jobs()[name](build_session(f"airledger {name}"), **options)
+    spark = build_session(f"airledger {name}")
+    try:
+        result = jobs()[name](spark, **options)
+    except KeyboardInterrupt:
+        for stream in spark.streams.active:
+            stream.stop()
+        raise
     if output:
         result.write.parquet(output)
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,10 +32,17 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file, unless it exists."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; fail if it exists."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as output:
+        output.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

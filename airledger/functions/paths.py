@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airledger.functions.times import interval_folder, interval_key, interval_start
+
 # Per period of a Parquet file: the date formats of its partition folders and of its name.
 _PARQUET_PERIODS = {
     "hour": ("'year='yyyy/'month='MM/'day='dd", "yyyyMMddHH"),
@@ -35,14 +37,14 @@ def in_station_folder(*parts: Column) -> Column:
     return F.concat_ws("/", F.concat(F.lit("station_id="), "station_id"), *parts)
 
 
-def hourly_name(prefix: str, time: Column | str, extension: str) -> Column:
-    """``<prefix>-yyyyMMddHH.<extension>``."""
-    return F.date_format(time, f"'{prefix}-'yyyyMMddHH'.{extension}'")
+def interval_name(prefix: str, extension: str, time: Column | str, minutes: Column) -> Column:
+    """The name of the text file for the reporting interval that holds the time."""
+    return F.format_string(f"{prefix}-%s.{extension}", interval_key(interval_start(time, minutes), minutes))
 
 
-def dated_text_file(name: Column | str, time: Column | str) -> Column:
-    """The path of a station's text file in ``yyyy/MM/dd`` folders."""
-    return in_station_folder(F.date_format(time, "yyyy/MM/dd"), name)
+def interval_file(prefix: str, extension: str, time: Column | str, minutes: Column) -> Column:
+    """The path of that file, in the dated folders of the row's station."""
+    return in_station_folder(interval_folder(time, minutes), interval_name(prefix, extension, time, minutes))
 
 
 def dated_parquet_file(prefix: str, time: Column | str, period: str) -> Column:

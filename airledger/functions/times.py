@@ -67,6 +67,23 @@ def divides_day(minutes: Column) -> Column:
     return F.when(minutes > 0, F.lit(MINUTES_PER_DAY) % minutes == 0).otherwise(False)
 
 
+def reporting_interval(wanted_minutes: Column | str) -> Column:
+    """The minutes that a station's files span: what it wants, if that divides a day, else an hour."""
+    wanted = as_column(wanted_minutes)
+    return F.when(divides_day(wanted), wanted).otherwise(60)
+
+
+def interval_start(time: Column | str, minutes: Column) -> Column:
+    return slot_start(slot_number(time, minutes), minutes)
+
+
+def enclosing_period(minutes: int) -> str:
+    """The shorter of ``hour`` and ``day`` that consists of whole intervals of this length."""
+    if minutes < 1 or MINUTES_PER_DAY % minutes:
+        raise ValueError(f"A reporting interval of {minutes} minutes does not divide a day.")
+    return "day" if 60 % minutes else "hour"
+
+
 def interval_key(start: Column | str, minutes: Column) -> Column:
     """The digits that name an interval's file, no finer than the interval needs."""
     return (

@@ -54,7 +54,8 @@ def squeezed(line: Column | str) -> Column:
 
 def line_kind(squeezed_line: Column) -> Column:
     """``header``, ``data`` or ``blank``."""
-    return F.when(squeezed_line.startswith("dtm,"), "header").when(has_content(squeezed_line), "data").otherwise("blank")
+    is_header = squeezed_line.startswith("dtm,")
+    return F.when(is_header, "header").when(has_content(squeezed_line), "data").otherwise("blank")
 
 
 def stamped_line(arrival: Column | str, wire_line: Column | str) -> Column:
@@ -62,39 +63,56 @@ def stamped_line(arrival: Column | str, wire_line: Column | str) -> Column:
     return F.concat(F.date_format(arrival, ISO_SECONDS), F.lit(","), trimmed(wire_line))
 
 
+def count_fields(line: str = "line_text") -> Column:
+    return F.expr(f"octet_length({line}) - octet_length(replace({line}, ',')) + 1")
+
+
 def check_lines(lines: DataFrame, layout: Layout = V54) -> DataFrame:
-    """Add ``kind``, ``fields``, both times and, to bad data lines, the ``reason`` for ``line_text``."""
-    text, fields = F.col("_text"), F.col("fields")
-    own_time = F.concat_ws(" ", F.get(fields, 2), F.get(fields, 3))
+    """Add ``kind``, the squeezed ``text``, ``device``, both times and, to bad data lines, the ``reason``."""
+    text, leading = F.col("text"), F.col("_leading")
+    own_time = F.concat_ws(" ", F.get(leading, 2), F.get(leading, 3))
+    split = compute_once(lines, text=squeezed("line_text")).withColumn(
+        "_leading", F.split(F.substring_index(text, ",", len(LEADING_FIELDS)), ",")
+    )
     checked = compute_once(
-        lines.withColumn("_text", squeezed("line_text")).withColumn("_fields", F.split(text, ",")),
+        split,
         kind=line_kind(text),
-        fields=F.col("_fields"),
+        dtm=parse_stamp(F.get(leading, 0)),
+        device=F.nullif(F.get(leading, 1), F.lit("")),
+        dtm_ae31=parse_formatted(own_time, rf"\d\d?-[A-Za-z]{{3}}-{YEAR} {HOUR_MINUTE}", "d-MMM-yyyy HH:mm"),
         _numeric=full_match(text, rf"[^,]*+(?:,[^,]*+){{3}}(?:,(?:{NUMBER})?+){{{len(layout.values)}}}"),
-    ).withColumns(
-        {
-            "dtm": parse_stamp(F.get(fields, 0)),
-            "dtm_ae31": parse_formatted(own_time, rf"\d\d?-[A-Za-z]{{3}}-{YEAR} {HOUR_MINUTE}", "d-MMM-yyyy HH:mm"),
-        }
     )
-    reason = F.expr(
-        f"""case when kind != 'data' then null
-                 when size(fields) != {layout.n_fields} then 'field_count'
-                 when dtm is null then 'bad_stamp'
-                 when dtm_ae31 is null then 'bad_instrument_time'
-                 when not _numeric then 'bad_number' end"""
+    reason = (
+        F.when(F.expr("kind != 'data' or (_numeric and dtm is not null and dtm_ae31 is not null)"), F.lit(None))
+        .when(count_fields() != layout.n_fields, "field_count")
+        .when(F.isnull("dtm"), "bad_stamp")
+        .when(F.isnull("dtm_ae31"), "bad_instrument_time")
+        .otherwise("bad_number")
     )
-    return checked.withColumn("reason", reason).drop("_text", "_fields", "_numeric")
+    return checked.withColumn("reason", reason).drop("_leading", "_numeric")
 
 
 def readings(checked: DataFrame, *keep: str, layout: Layout = V54) -> DataFrame:
     """The well-formed lines among :func:`check_lines` as typed rows, with 32-bit values."""
-    values = (f"float(nullif(fields[{i}], '')) as {name}" for i, name in enumerate(layout.values, len(LEADING_FIELDS)))
-    return checked.where("kind = 'data' and reason is null").selectExpr(
-        *keep, "dtm", "nullif(fields[1], '') as device", "dtm_ae31", *values
+    # The channels are parsed apart from the diagnostics, which many jobs never look at.
+    channels = f"substring_index(substring_index(text, ',', {len(LEADING_FIELDS + CHANNELS)}), ',', -{len(CHANNELS)})"
+    others = layout.values[len(CHANNELS) :]
+    return (
+        checked.where("kind = 'data' and reason is null")
+        .withColumns(
+            {
+                "_channels": _floats(F.expr(channels), CHANNELS),
+                "_others": _floats(F.substring_index("text", ",", -len(others)), others),
+            }
+        )
+        .select(*keep, "dtm", "device", "dtm_ae31", "_channels.*", "_others.*")
     )
 
 
+def _floats(text: Column, names: tuple[str, ...]) -> Column:
+    return F.from_csv(text, ", ".join(f"{name} float" for name in names))
+
+
 def channel_medians() -> list[Column]:
     """Aggregates that give each channel's median of its finite values in µg/m³."""
     return [(F.median(finite(name)) / NANOGRAMS_PER_MICROGRAM).alias(name) for name in CHANNELS]

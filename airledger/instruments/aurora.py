@@ -59,18 +59,23 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null").select("station_id", "seq", "received_at", "reason", "line_text")
 
 
-def minute_means(distinct_readings: DataFrame) -> DataFrame:
-    """Means per station and minute of the readings' own stamps.
+def means() -> list[Column]:
+    """Aggregates for the distinct readings of a minute.
 
     ``dtm``, the label in the files, is the last stamp at the nearest minute, so two minutes can
     share it. As the mean of a status word says little, the last status is given too.
     """
-    return distinct_readings.groupBy("station_id", F.date_trunc("minute", "dtm").alias("minute_start")).agg(
+    return [
         nearest_minute(F.max("dtm")).alias("dtm"),
         F.count("*").alias("n_readings"),
         *(F.expr(f"avg({name}) as {name}") for name in VALUES),
         F.max_by("dio_state", F.struct("dtm", "seq")).alias("last_dio_state"),
-    )
+    ]
+
+
+def minute_means(distinct_readings: DataFrame) -> DataFrame:
+    """The :func:`means` per station and minute of the readings' own stamps."""
+    return distinct_readings.groupBy("station_id", F.date_trunc("minute", "dtm").alias("minute_start")).agg(*means())
 
 
 def minute_line() -> Column:

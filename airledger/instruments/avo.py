@@ -84,9 +84,10 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def with_file_name_parts(rows: DataFrame) -> DataFrame:
     """Add ``site``, ``granularity`` and ``file_key`` from ``file_path``; null for any other name."""
-    name = base_name("file_path")
-    parts = enumerate(("site", "granularity", "file_key"), 1)
-    return rows.withColumns({part: F.nullif(F.regexp_extract(name, _FILE_NAME, n), F.lit("")) for n, part in parts})
+    # A base name has no slash, so slashes can keep the three parts apart.
+    parts = F.split(F.regexp_replace(base_name("file_path"), _FILE_NAME, "/$1/$2/$3"), "/")
+    named = {name: F.get("_parts", n) for n, name in enumerate(("site", "granularity", "file_key"), 1)}
+    return compute_once(rows, _parts=parts).withColumns(named).drop("_parts")
 
 
 def archived_time() -> Column:

@@ -18,6 +18,7 @@ FIRST_SIZE_BIN = 110
 MICROGRAMS_PER_MILLIGRAM = 1000
 
 _HEAD = rf"\d{{1,18}}{SPACE}*+<"
+_PLAIN_PAIRS = r"(?:\d++=-?+\d++\.?+\d*+(?:;(?!\z)|\z))++"
 
 
 def check_frames(pieces: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def well_formed(checked: DataFrame) -> DataFrame:
 
 
 def pair_text(frame: Column | str = "frame_text") -> Column:
-    """The body of a well-formed frame without its leading ``sendVal``."""
-    return F.regexp_extract(frame, r"<(?:sendVal)?([^>]*+)", 1)
+    """The body of a well-formed frame without its leading ``sendVal`` and the space after that."""
+    return F.regexp_extract(frame, r"<(?:sendVal)? ?([^>]*+)", 1)
 
 
 def record_id(frame: Column | str = "frame_text") -> Column:
@@ -50,8 +51,7 @@ def sent_checksum(frame: Column | str = "frame_text") -> Column:
 
 def expected_checksum(frame: Column | str = "frame_text") -> Column:
     """The low byte of the CRC-32 of the pairs, as two upper-case hex digits."""
-    pairs = F.regexp_replace(pair_text(frame), r"\A ", "")
-    return F.lpad(F.hex(F.crc32(pairs.cast("binary")).bitwiseAND(255)), 2, "0")
+    return F.lpad(F.hex(F.crc32(pair_text(frame).cast("binary")).bitwiseAND(255)), 2, "0")
 
 
 def field_values(frames: DataFrame) -> DataFrame:
@@ -59,19 +59,20 @@ def field_values(frames: DataFrame) -> DataFrame:
 
     A value that is no number becomes NaN, and of a repeated code the last counts.
     """
-    pairs = F.col("_pairs")
-    untidy = rf"{SPACE}*([;=]){SPACE}*"
+    pairs, value = F.col("_pairs"), F.col("_value")
     without_strays = F.regexp_replace(pairs, r"(?<![^;])[^;=]*+(?:;|\z)", "")
-    tidy = F.regexp_replace(F.regexp_replace(trimmed(without_strays), untidy, "$1"), r";\z", "")
-    # Nearly every frame is tidy already, which one scan of its text shows.
-    is_tidy = ~pairs.rlike(rf"{SPACE}|(?:\A|;)[^;=]*+(?!=)")
-    fields = F.str_to_map(F.when(is_tidy, pairs).otherwise(tidy), F.lit(";"), F.lit("="))
+    tidied = F.regexp_replace(F.regexp_replace(trimmed(without_strays), rf"{SPACE}*([;=]){SPACE}*", "$1"), r";\z", "")
+    # Nearly every frame is plain, and then needs neither tidying nor a check of each value.
+    is_plain = F.col("_is_plain")
+    fields = F.str_to_map(F.when(is_plain, pairs).otherwise(tidied), F.lit(";"), F.lit("="))
+    number = F.when(is_plain, value.cast("double")).otherwise(parse_number(value))
     return (
-        frames.withColumn("_pairs", trimmed(pair_text()))
+        frames.withColumn("_pairs", pair_text())
+        .withColumn("_is_plain", full_match(pairs, _PLAIN_PAIRS))
         .select("*", F.posexplode(fields).alias("field_no", "code", "_value"))
-        .where(F.isnotnull("_value"))
-        .withColumn("val", F.coalesce(parse_number("_value"), F.lit(float("nan"))))
-        .drop("frame_text", "_pairs", "_value")
+        .where(value.isNotNull())
+        .withColumn("val", F.coalesce(number, F.lit(float("nan"))))
+        .drop("frame_text", "_pairs", "_is_plain", "_value")
     )
 
 

@@ -21,6 +21,7 @@ POLL_COMMAND = "lr00"
 SPOT_COMMAND = "o3"
 COUNT_COMMAND = "no of lrec"
 FETCH_COMMAND = r"lrec \d+ \d+"
+CHANGE_PREFIX = "set "
 SETTING_COMMANDS = (
     "mode",
     "gas unit",

@@ -50,8 +50,8 @@ def box_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def outliers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows outside the fences of their group, with ``fence_low``, ``fence_high`` and ``side``."""
-    judged = with_fences(values, tally(values, keys), keys)
-    return judged.where(F.isnotnull("side")).select(*values.columns, "fence_low", "fence_high", "side")
+    fenced = with_fences(values, tally(values, keys), keys)
+    return fenced.where(F.isnotnull("side")).select(*values.columns, "fence_low", "fence_high", "side")
 
 
 def despike(values: DataFrame, keys: Sequence[str], max_in_row: int = MAX_VALUES_IN_ROW) -> DataFrame:
@@ -116,8 +116,8 @@ def _trim_by_jobs(tallies: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Trim large groups with one distributed pass at a time; a group leaves once it is clean."""
     finished = []
     for passes in count():
-        judged = cut_lineage(with_fences(tallies, tallies, keys).select(*keys, "val", "copies", "side"))
-        groups = judged.groupBy(*keys).agg(
+        fenced = cut_lineage(with_fences(tallies, tallies, keys).select(*keys, "val", "copies", "side"))
+        groups = fenced.groupBy(*keys).agg(
             (F.count("side") == 0).alias("_clean"),
             F.lit(passes).alias("n_rounds"),
             F.sum("copies").alias("n_kept"),
@@ -129,5 +129,5 @@ def _trim_by_jobs(tallies: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
         unfinished = groups.where("not _clean").select(*keys)
         if unfinished.isEmpty():
             break
-        tallies = judged.where(F.isnull("side")).drop("side").join(unfinished, list(keys), "left_semi")
+        tallies = fenced.where(F.isnull("side")).drop("side").join(unfinished, list(keys), "left_semi")
     return finished

@@ -80,5 +80,5 @@ def _nearest(distances: str) -> Column:
 
 def _distances(centres: Centres) -> Column:
     listed = ", ".join(f"array({', '.join(f'{value!r}d' for value in centre)})" for centre in centres)
-    squares = "zip_with(vector, centre, (a, b) -> (a - b) * (a - b))"
-    return F.expr(f"transform(array({listed}), centre -> sqrt(aggregate({squares}, 0d, (sum, square) -> sum + square)))")
+    distance = "sqrt(aggregate(zip_with(vector, centre, (a, b) -> a - b), 0d, (sum, gap) -> sum + gap * gap))"
+    return F.expr(f"transform(array({listed}), centre -> {distance})")

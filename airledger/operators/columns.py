@@ -19,6 +19,15 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(record)))
 
 
+def with_filled_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State at the source that key columns are never null.
+
+    Otherwise Catalyst infers that from joins for some branches of a plan only. The branches then
+    differ, and each repeats a scan and a shuffle that they could have shared.
+    """
+    return frame.where(" and ".join(f"{key} is not null" for key in keys)) if keys else frame
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share an input of few splits among all cores before costly parsing; leave others as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

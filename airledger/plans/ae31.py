@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import finite
 from airledger.functions.times import MINUTES_PER_DAY, right_closed_hour, slot_number
 from airledger.instruments import ae31
-from airledger.operators.columns import compute_once, melt
+from airledger.operators.columns import compute_once
 from airledger.operators.intervals import fill_days
 from airledger.session import output_folder, run_together
 from airledger.sinks.tables import append_new, read_stored
-from airledger.sources.files import read_text_lines
+from airledger.sources.files import read_csv_lines
 from airledger.sources.tables import read_for_parsing, read_table
 
 LINE = ("station_id", "file_path", "line_no")
@@ -28,7 +28,8 @@ def compiled(checked: DataFrame, layout: ae31.Layout = ae31.V54) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where("reason is not null").select(*LINE, "reason", F.size("fields").alias("n_fields"), "line_text")
+    n_fields = ae31.count_fields().alias("n_fields")
+    return checked.where("reason is not null").select(*LINE, "reason", n_fields, "line_text")
 
 
 def store_rejected(checked: DataFrame, target: str) -> None:
@@ -40,7 +41,7 @@ def store_compiled(checked: DataFrame, target: str, layout: ae31.Layout = ae31.V
     spark, readings, path = checked.sparkSession, compiled(checked, layout), f"{target}/compiled"
     run_together(
         spark,
-        lambda: append_new(readings, path, ["station_id"], ["dtm_ae31"]),
+        lambda: append_new(readings, path, ["station_id"], ["dtm_ae31"], in_ranges=True),
         lambda: store_rejected(checked, target),
     )
     return read_stored(spark, path, readings.schema)
@@ -50,7 +51,7 @@ def ae31_compile_files(
     spark: SparkSession, data_dir: str, target: str | None = None, layout: str = "v54", station_id: int | None = None
 ) -> DataFrame:
     """Compile the CSV files anywhere below ``data_dir`` into one typed, duplicate-free data set."""
-    checked = ae31.check_lines(read_text_lines(spark, data_dir, "*.[cC][sS][vV]", station_id), ae31.LAYOUTS[layout])
+    checked = ae31.check_lines(read_csv_lines(spark, data_dir, station_id), ae31.LAYOUTS[layout])
     return store_compiled(checked, output_folder(spark, target, "ae31"), ae31.LAYOUTS[layout])
 
 
@@ -76,12 +77,8 @@ def ae31_read_v61(spark: SparkSession, data_dir: str, layout: str = "v61") -> Da
 
 def ae31_file_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's data lines by their number of fields, and name the file's layout."""
-    text = ae31.squeezed("line_text")
-    lines = compute_once(
-        read_table(spark, data_dir, "ae31_lines"),
-        kind=ae31.line_kind(text),
-        n_fields=F.expr("octet_length(line_text) - octet_length(replace(line_text, ',')) + 1"),
-    )
+    kind = ae31.line_kind(ae31.squeezed("line_text"))
+    lines = compute_once(read_table(spark, data_dir, "ae31_lines"), kind=kind, n_fields=ae31.count_fields())
     narrow, wide = ae31.V54.n_fields, ae31.V61.n_fields
     return (
         lines.groupBy("station_id", "file_path")
@@ -106,11 +103,17 @@ def ae31_file_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ae31_hourly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medians of all fifty value columns over right-closed hours, in the instrument's units."""
-    hours = compiled(checked_lines(spark, data_dir)).withColumn("hour_start", right_closed_hour("dtm"))
+    summaries = ", ".join(
+        f"struct('{name}' as variable, count({name}) as n_values, median({name}) as median_value)"
+        for name in ae31.V54.values
+    )
+    values = (finite(name).alias(name) for name in ae31.V54.values)
     return (
-        melt(hours, ["station_id", "hour_start"], ae31.V54.values)
-        .groupBy("station_id", "hour_start", "variable")
-        .agg(F.count(finite("val")).alias("n_values"), F.median(finite("val")).alias("median_value"))
+        compiled(checked_lines(spark, data_dir))
+        .select("station_id", right_closed_hour("dtm").alias("hour_start"), *values)
+        .groupBy("station_id", "hour_start")
+        .agg(F.expr(f"array({summaries})").alias("summaries"))
+        .select("station_id", "hour_start", F.inline("summaries"))
     )
 
 

@@ -34,6 +34,12 @@ def usable(described: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def hourly_rows(archive: DataFrame, stations: DataFrame, *keep: str) -> DataFrame:
+    """The :func:`usable` hourly measurements. A first, rough test of the path reaches the scan."""
+    likely = archive.where(F.col("file_path").contains("_avo_hourly-"))
+    return usable(describe_rows(likely, stations).where("granularity = 'hourly'"), *keep)
+
+
 def compiled(described: DataFrame) -> DataFrame:
     """The distinct measurements. Rounding to 32 bits makes the copies of all vintages equal."""
     return usable(described).distinct()
@@ -58,7 +64,7 @@ def store_compiled(described: DataFrame, target: str) -> DataFrame:
     filed = rows.withColumn("site_key", safe_name("site"))
     run_together(
         spark,
-        lambda: append_new(filed, path, ["site_key", "granularity"], ["dtm"]),
+        lambda: append_new(filed, path, ["site_key", "granularity"], ["dtm"], in_ranges=True),
         lambda: publish(skipped(described), f"{target}/skipped"),
     )
     return read_stored(spark, path, rows.schema)

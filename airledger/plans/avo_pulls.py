@@ -61,18 +61,21 @@ def upsert_latest(pulls: DataFrame, target: str) -> None:
         .groupBy(*_SERIES_POINT, *avo.measures())
         .agg(F.max(sighting).alias("sighting"))
     )
-    journal = Journal(f"{target}/versions", time="dtm", owner=("site", "granularity"), period="month")
-    winner = F.max_by(F.struct(F.col("sighting.received_at").alias("pulled_at"), *avo.MEASURES), "sighting")
+    journal = Journal(f"{target}/versions", "dtm", "month", owner=("site", "granularity"), has_repeats=False)
     file = F.format_string(
         "granularity=%s/month=%s/%s.parquet", "granularity", F.date_format("dtm", "yyyy-MM"), safe_name("site")
     )
-    latest = (
-        journal.add_and_reread(versions)
-        .groupBy(*_SERIES_POINT)
+    with journal.revising(versions) as months:
+        write_parquet_files(_newest_versions(months).withColumn("file", file), f"{target}/latest", ["dtm"])
+
+
+def _newest_versions(versions: DataFrame) -> DataFrame:
+    winner = F.max_by(F.struct(F.col("sighting.received_at").alias("pulled_at"), *avo.MEASURES), "sighting")
+    return (
+        versions.groupBy(*_SERIES_POINT)
         .agg(winner.alias("winner"), F.count_distinct(F.struct(*avo.MEASURES)).alias("n_versions"))
-        .select(*_SERIES_POINT, "winner.*", "n_versions", file.alias("file"))
+        .select(*_SERIES_POINT, "winner.*", "n_versions")
     )
-    write_parquet_files(latest, f"{target}/latest", ["dtm"])
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:

@@ -19,7 +19,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY station_id, scenario) AS in_scenario
 GROUP BY station_id, scenario, hour_of_day
 """
 
-_JUDGED = f"""(
+_FENCED = f"""(
 SELECT *, q1 - 1.5 * (q3 - q1) AS fence_low, q3 + 1.5 * (q3 - q1) AS fence_high,
     CASE WHEN val < fence_low - 1e-9 THEN 'low' WHEN val > fence_high + 1e-9 THEN 'high' END AS side
 FROM (SELECT *, quantile_cont(val, 0.25) OVER box AS q1, quantile_cont(val, 0.75) OVER box AS q3
@@ -30,9 +30,9 @@ DIURNAL_BOX_REPORT_SQL = f"""
 SELECT station_id, scenario, variable, hour_of_day, count(*) AS n_values, q1, median(val) AS median_value, q3,
     least(q1, min(val) FILTER (side IS NULL)) AS whisker_low,
     greatest(q3, max(val) FILTER (side IS NULL)) AS whisker_high, count(side) AS n_outliers
-FROM {_JUDGED} GROUP BY station_id, scenario, variable, hour_of_day, q1, q3
+FROM {_FENCED} GROUP BY station_id, scenario, variable, hour_of_day, q1, q3
 """
 
 DIURNAL_OUTLIERS_SQL = f"""
-SELECT station_id, scenario, variable, dtm, val, fence_low, fence_high, side FROM {_JUDGED} WHERE side IS NOT NULL
+SELECT station_id, scenario, variable, dtm, val, fence_low, fence_high, side FROM {_FENCED} WHERE side IS NOT NULL
 """

@@ -41,7 +41,7 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("cmd") == ozone.POLL_COMMAND)
         .selectExpr("*", "'ozone' as instrument", "reply as line_text"),
     ]
-    return stack([feed.where(has_content("line_text")).select("station_id", "instrument", "received_at") for feed in feeds])
+    return stack(feeds).where(has_content("line_text")).select("station_id", "instrument", "received_at")
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.paths import dated_parquet_file
 from airledger.instruments import fidas
-from airledger.operators.columns import stack
+from airledger.operators.columns import compute_once, stack
 from airledger.plans.fidas_records import checked_frames, minute_rows
 from airledger.session import cut_lineage, output_folder, run_together
 from airledger.sinks.files import merge_parquet_files
@@ -25,10 +25,9 @@ def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable(archive: DataFrame, *keep: str) -> DataFrame:
     """The rows that have a time and a value, with their ``cells`` in canonical form."""
-    has_value = "exists(cells, cell -> cell.code is not null and cell.val is not null)"
-    return archive.where(f"dtm is not null and {has_value}").select(
-        *keep, "station_id", "dtm", fidas.content().alias("cells")
-    )
+    timed = archive.where("dtm is not null").withColumnRenamed("cells", "_raw")
+    canonical = compute_once(timed, cells=fidas.content("_raw"))
+    return canonical.where("size(cells) > 0").select(*keep, "station_id", "dtm", "cells")
 
 
 def compiled(archive: DataFrame) -> DataFrame:
@@ -44,10 +43,11 @@ def cell_values(rows: DataFrame) -> DataFrame:
 def store_compiled(archive: DataFrame, target: str) -> DataFrame:
     """Add the rows to ``target/compiled``, and those without a time to ``target/without_time``."""
     spark, rows, path = archive.sparkSession, compiled(archive), f"{target}/compiled"
+    timeless = archive.where("dtm is null").distinct()
     run_together(
         spark,
-        lambda: append_new(rows, path, ["station_id"], ["dtm"]),
-        lambda: append_new(archive.where("dtm is null"), f"{target}/without_time", ["station_id"], ["file_path"]),
+        lambda: append_new(rows, path, ["station_id"], ["dtm"], in_ranges=True),
+        lambda: append_new(timeless, f"{target}/without_time", ["station_id"], ["file_path"]),
     )
     return read_stored(spark, path, _ROW_SCHEMA)
 
@@ -93,11 +93,11 @@ def fidas_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that each file has beyond, or lacks against, the station's earliest file."""
     files = (
         read_table(spark, data_dir, "fidas_archive")
+        .groupBy(*_FILE, F.col("cells.code").alias("codes"))
+        .agg(F.min("dtm").alias("dtm"))
+        .withColumn("code", F.explode_outer("codes"))
         .groupBy(*_FILE)
-        .agg(
-            F.min("dtm").alias("first_dtm"),
-            F.array_compact(F.array_distinct(F.flatten(F.collect_set("cells.code")))).alias("codes"),
-        )
+        .agg(F.min("dtm").alias("first_dtm"), F.collect_set("code").alias("codes"))
     )
     earliest = "min_by(struct(file_path, codes), struct(first_dtm is null, first_dtm, file_path))"
     baselines = files.groupBy("station_id").agg(F.expr(earliest).alias("baseline"))

@@ -13,11 +13,10 @@ from airledger.sources.tables import read_table
 
 def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the logs into typed entries, each with the traceback lines that follow it."""
-    lines = collector.with_entry(read_table(spark, data_dir, "log_lines").select("station_id", "seq", "line_text").distinct())
+    texts = read_table(spark, data_dir, "log_lines").select("station_id", "seq", "line_text")
+    lines = collector.with_entry(texts.where(has_content("line_text")).distinct())
     # Finding the owner of a stray line needs only the entries' numbers, not their text.
-    outline = lines.where(has_content("line_text")).selectExpr(
-        "station_id", "seq", "if(dtm is null, line_text, null) as stray"
-    )
+    outline = lines.selectExpr("station_id", "seq", "if(dtm is null, line_text, null) as stray")
     details = (
         carry(outline, ["station_id"], "seq", F.when(F.isnull("stray"), F.col("seq")), "owner")
         .where("stray is not null and owner is not null")

@@ -26,7 +26,8 @@ HOURS_PER_DAY = 24
 
 def _sensor_hours(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     """Per site and ``hour_start``, the medians of the outdoor sensor's hourly rows, if it has them all."""
-    rows = avo_archive.compiled(avo_archive.described_rows(spark, data_dir)).where("granularity = 'hourly'")
+    archive, stations = read_table(spark, data_dir, "avo_archive"), read_table(spark, data_dir, "stations")
+    rows = avo_archive.hourly_rows(archive, stations).distinct()
     hours = rows.groupBy("site", F.date_trunc("hour", "dtm").alias("hour_start"))
     return hours.agg(*(F.median(finite(name)).alias(name) for name in names)).dropna()
 

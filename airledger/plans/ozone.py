@@ -1,4 +1,4 @@
-"""The ozone analyser's replies and compiled records."""
+"""The ozone analyser's spot values, settings and status, and clean hourly means."""
 
 from __future__ import annotations
 
@@ -6,119 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import NUMBER, is_finite
-from airledger.functions.paths import in_station_folder
-from airledger.functions.text import full_match, has_content, single_spaced
+from airledger.functions.text import full_match, single_spaced
 from airledger.instruments import ozone
 from airledger.operators.boxes import despike
-from airledger.operators.ranking import first_rows
-from airledger.operators.sequences import Measure, carry, collapse_runs, counter_block
+from airledger.operators.sequences import Measure, collapse_runs, counter_block
 from airledger.plans.staged import compiled, staged_members
-from airledger.session import cut_lineage, output_folder, run_together
-from airledger.sinks.files import write_text_files
-from airledger.sinks.tables import append_new, read_stored
-from airledger.sources.tables import read_for_parsing, read_table
+from airledger.sources.tables import read_table
 
-RECORDS_PER_BLOCK = 10
 FLAG_BITS = 32
 
-_LINE = ("station_id", "seq", "line_no")
-_MINUTE = ("station_id", "dtm_instrument")
-
-
-def _is_fetch():
-    return full_match("cmd", ozone.FETCH_COMMAND)
-
-
-def fetched_lines(replies: DataFrame, *keep: str) -> DataFrame:
-    """The numbered lines of the replies that fetch stored records, each parsed if it is one."""
-    pieces = F.posexplode(F.split(ozone.tidied(), "\n")).alias("position", "line_text")
-    lines = replies.where(_is_fetch()).select("station_id", "seq", *keep, pieces)
-    return ozone.with_record(lines.withColumn("line_no", F.col("position") + 1).drop("position"))
-
-
-def download_lines(replies: DataFrame) -> DataFrame:
-    """:func:`fetched_lines` with their ``download``: seq and time of the request that opened it."""
-    opens = F.col("cmd") == ozone.COUNT_COMMAND
-    dialogue = replies.where(opens | _is_fetch()).distinct()
-    opening = F.when(opens, F.struct("seq", "received_at"))
-    return fetched_lines(carry(dialogue, ["station_id"], "seq", opening, "download"), "download")
-
-
-def ozone_buffer_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Turn downloads of the analyser's stored records into typed rows and one zipped file each."""
-    target = output_folder(spark, target, "ozone-downloads")
-    lines = cut_lineage(download_lines(read_table(spark, data_dir, "ozone_replies")).where(has_content("line_text")))
-    label = F.concat_ws("-", F.date_format("download.received_at", "yyyyMMddHHmmss"), "download.seq")
-    name = F.format_string(f"{ozone.FILE_PREFIX}_all_lrec-%s.dat", F.nvl2("download", label, F.lit("unannounced")))
-    filed = lines.select(in_station_folder(name).alias("file"), "seq", "line_no", F.col("line_text").alias("line"))
-    rejected = lines.where("dtm_instrument is null").select(*_LINE, "line_text")
-    run_together(
-        spark,
-        lambda: write_text_files(filed, f"{target}/archive", ["seq", "line_no"], staging=f"{target}/staging"),
-        lambda: append_new(rejected, f"{target}/quarantine", ["station_id"], ["seq"]),
-    )
-    return lines.where("dtm_instrument is not null").select(
-        *_LINE, F.col("download.received_at").alias("download_at"), "dtm_instrument", *ozone.VALUES
-    )
-
-
-def _as_candidates(lines: DataFrame, origin: str) -> DataFrame:
-    return lines.where("dtm_instrument is not null").select(
-        *_MINUTE, F.lit(origin).alias("origin"), "seq", "line_no", *ozone.VALUES
-    )
-
-
-def polled_records(replies: DataFrame) -> DataFrame:
-    return _as_candidates(ozone.with_record(ozone.polls(replies)).withColumn("line_no", F.lit(1)), "poll")
-
-
-def buffer_records(replies: DataFrame) -> DataFrame:
-    return _as_candidates(fetched_lines(replies), "buffer")
-
-
-def best_records(candidates: DataFrame) -> DataFrame:
-    """One record per station and instrument minute: a polled one if there is any, and then the newest."""
-    rank = F.struct((F.col("origin") == "poll").alias("is_polled"), "seq", "line_no", "origin")
-    return (
-        candidates.groupBy(*_MINUTE, *ozone.VALUES)
-        .agg(F.max(rank).alias("rank"))
-        .groupBy(*_MINUTE)
-        .agg(
-            F.max_by(F.struct("rank.origin", "rank.seq", *ozone.VALUES), "rank").alias("best"),
-            F.count("*").alias("n_versions"),
-        )
-        .select(*_MINUTE, "best.*", "n_versions")
-    )
-
-
-def merge_records(records: DataFrame, target: str) -> DataFrame:
-    """Add polled or downloaded records to ``target/records``, each once, and return the table."""
-    path = f"{target}/records"
-    append_new(records, path, ["station_id"], ["dtm_instrument"], key=_LINE)
-    return read_stored(records.sparkSession, path, records.schema)
-
-
-def ozone_backfill_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Fill the holes in the polled records from buffer downloads, giving one record per minute."""
-    replies, target = read_for_parsing(spark, data_dir, "ozone_replies"), output_folder(spark, target, "ozone")
-    merge_records(polled_records(replies), target)
-    return best_records(merge_records(buffer_records(replies), target))
-
-
-def ozone_last_records(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """The newest records of each station, oldest first, in blocks of ten."""
-    replies = read_for_parsing(spark, data_dir, "ozone_replies")
-    records = best_records(polled_records(replies).unionByName(buffer_records(replies)))
-    newest = first_rows(records, ["station_id"], [F.desc("dtm_instrument")], count)
-    record_no = F.row_number().over(Window.partitionBy("station_id").orderBy("dtm_instrument"))
-    return newest.withColumn("record_no", record_no).selectExpr(
-        "station_id",
-        "record_no",
-        f"int((record_no - 1) div {RECORDS_PER_BLOCK} + 1) as block_no",
-        "dtm_instrument",
-        *ozone.VALUES,
-    )
-
 
 def ozone_spot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the replies to requests for a single value into quantity, value and unit."""
@@ -168,6 +64,17 @@ def ozone_config_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ozone_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every command that changes a setting of an analyser, and whether it was acknowledged with ``ok``."""
+    return (
+        read_table(spark, data_dir, "ozone_replies")
+        .where(F.col("cmd").startswith(ozone.CHANGE_PREFIX))
+        .select("station_id", "seq", "received_at", "cmd", ozone.tidied().alias("answer"))
+        .distinct()
+        .withColumn("acknowledged", F.array_contains(F.split(single_spaced("answer"), " "), "ok"))
+    )
+
+
 def ozone_flag_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each bit of the status word was set, per station and day."""
     day = ["station_id", "obs_date"]
@@ -199,12 +106,4 @@ def ozone_despike(spark: SparkSession, data_dir: str) -> DataFrame:
     return despike(values, ["station_id", "hour_start"]).withColumnsRenamed(names)
 
 
-JOBS = (
-    ozone_buffer_backfill,
-    ozone_backfill_merge,
-    ozone_last_records,
-    ozone_spot_values,
-    ozone_config_history,
-    ozone_flag_bits,
-    ozone_despike,
-)
+JOBS = (ozone_spot_values, ozone_config_history, ozone_setting_changes, ozone_flag_bits, ozone_despike)

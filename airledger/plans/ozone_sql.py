@@ -1,43 +1,6 @@
 """The results of :mod:`airledger.plans.ozone` in DuckDB SQL, as far as they need no zip files."""
 
-from airledger.instruments.forms_sql import (
-    NUMBER,
-    OZONE_POLLS_SQL,
-    OZONE_VALUES,
-    TIDIED_REPLIES_SQL,
-    feed,
-    ozone_parsed,
-    tokens,
-)
-
-_FETCHED = f"""(
-SELECT station_id, seq, download_at, unnest(pieces) AS piece, generate_subscripts(pieces, 1)::INT AS line_no
-FROM (SELECT *, string_split(tidied, chr(10)) AS pieces,
-          last_value(if(cmd = 'no of lrec', received_at, NULL) IGNORE NULLS)
-              OVER (PARTITION BY station_id ORDER BY seq) AS download_at
-      FROM ({TIDIED_REPLIES_SQL}))
-WHERE regexp_full_match(cmd, 'lrec [0-9]+ [0-9]+'))"""
-
-OZONE_BUFFER_BACKFILL_SQL = f"""
-SELECT station_id, seq, line_no, download_at, dtm_instrument, {OZONE_VALUES}
-FROM {ozone_parsed(_FETCHED, tokens("piece"))} WHERE is_record
-"""
-
-OZONE_BACKFILL_MERGE_SQL = f"""
-SELECT station_id, dtm_instrument, origin, seq, {OZONE_VALUES},
-    count(DISTINCT ({OZONE_VALUES})) OVER (PARTITION BY station_id, dtm_instrument) AS n_versions
-FROM (SELECT *, 'buffer' AS origin FROM ({OZONE_BUFFER_BACKFILL_SQL})
-      UNION ALL BY NAME
-      SELECT *, 'poll' AS origin FROM ({OZONE_POLLS_SQL}) WHERE is_record)
-QUALIFY row_number() OVER (PARTITION BY station_id, dtm_instrument ORDER BY origin DESC, seq DESC, line_no DESC) = 1
-"""
-
-OZONE_LAST_RECORDS_SQL = f"""
-SELECT station_id, row_number() OVER (PARTITION BY station_id ORDER BY dtm_instrument)::INT AS record_no,
-    ceil(record_no / 10)::INT AS block_no, dtm_instrument, {OZONE_VALUES}
-FROM (FROM ({OZONE_BACKFILL_MERGE_SQL})
-      QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY dtm_instrument DESC) <= 100)
-"""
+from airledger.instruments.forms_sql import NUMBER, TIDIED_REPLIES_SQL, feed, tokens
 
 OZONE_SPOT_VALUES_SQL = f"""
 SELECT station_id, seq, received_at, if(usable, upper(t[1]), NULL) AS quantity,
@@ -58,3 +21,8 @@ SELECT station_id, cmd, min(seq) AS first_seq, tidied AS setting, arg_min(receiv
     lead(valid_from) OVER (PARTITION BY station_id, cmd ORDER BY first_seq) AS valid_to, count(*) AS n_replies
 FROM answers GROUP BY station_id, cmd, tidied, island
 """
+
+OZONE_SETTING_CHANGES_SQL = f"""
+SELECT station_id, seq, received_at, cmd, tidied AS answer, list_contains({tokens("tidied")}, 'ok') AS acknowledged
+FROM ({TIDIED_REPLIES_SQL}) WHERE cmd LIKE 'set %'
+"""

@@ -44,24 +44,31 @@ def observations(
         offsets = rows.join(stations.select("station_id", "utc_offset_minutes"), "station_id", "left")
         return offsets.withColumn("dtm", shift_to_utc("dtm", "utc_offset_minutes"))
 
-    sensor_rows = avo_archive.usable(avo_archive.described_rows(spark, data_dir), "file_path")
+    sensor_rows = avo_archive.hourly_rows(read_table(spark, data_dir, "avo_archive"), stations, "file_path")
     wide = {
         "ae31": from_local_clock(ae31.readings(checked_lines(spark, data_dir), "station_id", "file_path")),
         "aurora": from_local_clock(staged.typed_rows(members, "aurora", "file_path")),
         "ozone": from_local_clock(staged.typed_rows(members, "ozone", "file_path")),
-        "avo": sensor_rows.where("granularity = 'hourly'").join(stations, F.col("site") == F.col("avo_site")),
+        "avo": sensor_rows.join(stations, F.col("site") == F.col("avo_site")),
     }
     long = {instrument: melt(rows, _ORIGIN, variables[instrument]) for instrument, rows in wide.items()}
-    particles = fidas_archive.archive_rows(spark, data_dir)
-    if variables["fidas"] is not None:
-        particles = particles.withColumn("cells", F.filter("cells", lambda cell: cell["code"].isin(*variables["fidas"])))
-    long["fidas"] = fidas_archive.cell_values(fidas_archive.usable(particles, "file_path")).withColumnRenamed("code", "variable")
+    long["fidas"] = _particle_values(fidas_archive.archive_rows(spark, data_dir), variables["fidas"])
     tagged = [rows.withColumn("instrument", F.lit(instrument)) for instrument, rows in long.items()]
     return stack(tagged).where(is_finite("val")).select(*COLUMNS, "file_path")
 
 
+def _particle_values(archive: DataFrame, codes: Sequence[str] | None) -> DataFrame:
+    if codes is not None:
+        archive = archive.withColumn("cells", F.filter("cells", lambda cell: cell["code"].isin(*codes)))
+    return fidas_archive.cell_values(fidas_archive.usable(archive, "file_path")).withColumnRenamed("code", "variable")
+
+
 def readings_long(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store every distinct measurement once, with a source file and the time it was taken in."""
+    """Store every distinct measurement once, with a source file and the time it was taken in.
+
+    The table is partitioned by station and instrument. Its files are sorted by time, so a filter
+    on ``obs_date`` skips the row groups of other dates.
+    """
     path = f"{output_folder(spark, target, 'readings')}/readings"
     rows = (
         observations(spark, data_dir)
@@ -69,7 +76,7 @@ def readings_long(spark: SparkSession, data_dir: str, target: str | None = None)
         .agg(F.min("file_path").alias("src_file"))
         .withColumns({"obs_date": F.to_date("dtm"), "ingest_ts": F.current_timestamp()})
     )
-    append_new(rows, path, ["obs_date", "instrument"], ["station_id", "variable", "dtm"], key=COLUMNS)
+    append_new(rows, path, ["station_id", "instrument"], ["dtm"], key=COLUMNS)
     return read_stored(spark, path, rows.schema).select(*COLUMNS)
 
 

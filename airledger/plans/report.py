@@ -38,11 +38,9 @@ def build_report(readings: DataFrame, sensor_rows: DataFrame, stations: DataFram
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report as a lazy plan over the archives, storing nothing."""
-    return build_report(
-        ae31.compiled(ae31.checked_lines(spark, data_dir)),
-        avo_archive.compiled(avo_archive.described_rows(spark, data_dir)),
-        read_table(spark, data_dir, "stations"),
-    )
+    stations = read_table(spark, data_dir, "stations")
+    sensor_rows = avo_archive.hourly_rows(read_table(spark, data_dir, "avo_archive"), stations).distinct()
+    return build_report(ae31.compiled(ae31.checked_lines(spark, data_dir)), sensor_rows, stations)
 
 
 def hourly_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.paths import dated_parquet_file
 from airledger.functions.times import right_closed_hour
 from airledger.instruments.ae31 import check_lines
 from airledger.plans import ae31, avo_archive, report
 from airledger.session import cut_lineage, output_folder, run_together
-from airledger.sinks.files import write_parquet_files
-from airledger.sinks.tables import append_new, read_partitions, read_stored
+from airledger.sinks.files import write_period_files
+from airledger.sinks.tables import append, not_in, read_stored, touched_partitions
 from airledger.sources.tables import read_for_parsing, read_table
 
-_FILE_SCHEMA = "source string, file string, n_rows bigint, digest decimal(38, 0)"
+_UNIT = ["station_id", "month"]
 
 
 def refresh_report(lines: DataFrame, sensor_archive: DataFrame, stations: DataFrame, target: str) -> None:
@@ -25,37 +24,25 @@ def refresh_report(lines: DataFrame, sensor_archive: DataFrame, stations: DataFr
     """
     spark = stations.sparkSession
     line_file, sensor_file = F.concat_ws(":", "station_id", "file_path"), F.col("file_path")
-    delivered = _fingerprints(lines, "ae31", line_file).unionByName(_fingerprints(sensor_archive, "avo", sensor_file))
-    known = read_stored(spark, f"{target}/files", _FILE_SCHEMA)
-    new_files = cut_lineage(delivered.join(known, delivered.columns, "left_anti"))
+    delivered = _fingerprints(lines, "ae31", line_file).union(_fingerprints(sensor_archive, "avo", sensor_file))
+    new_files = cut_lineage(not_in(delivered, read_stored(spark, f"{target}/files", delivered.schema)))
     if new_files.isEmpty():
         return
 
     def in_new_files(rows: DataFrame, source: str, file: Column) -> DataFrame:
         return rows.join(new_files.where(F.col("source") == source), file == F.col("file"), "left_semi")
 
-    readings = ae31.compiled(check_lines(in_new_files(lines, "ae31", line_file)))
-    described = avo_archive.describe_rows(in_new_files(sensor_archive, "avo", sensor_file), stations)
-    sensor_rows = avo_archive.compiled(described).where("granularity = 'hourly'")
-    readings, sensor_rows = run_together(
-        spark,
-        lambda: _merge(readings, right_closed_hour("dtm"), "station_id", f"{target}/ae31"),
-        lambda: _merge(sensor_rows, F.col("dtm"), "site", f"{target}/avo"),
-    )
-    _rewrite_months(readings, sensor_rows, stations, target)
-    append_new(new_files, f"{target}/files", ["source"], ["file"])
+    # Compiled rows are filed by the month of the report that they count for.
+    def compile_lines() -> DataFrame:
+        rows = ae31.compiled(check_lines(in_new_files(lines, "ae31", line_file)))
+        return cut_lineage(rows.withColumn("month", F.trunc(right_closed_hour("dtm"), "month")))
 
+    def compile_sensor_files() -> DataFrame:
+        rows = avo_archive.hourly_rows(in_new_files(sensor_archive, "avo", sensor_file), stations).distinct()
+        return cut_lineage(rows.withColumn("month", F.trunc("dtm", "month")))
 
-def read_report(spark: SparkSession, target: str) -> DataFrame:
-    return read_stored(spark, f"{target}/report", report.SCHEMA)
-
-
-def report_incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring the stored report up to date with the files of the archives that it has not seen yet."""
-    target = output_folder(spark, target, "report")
-    lines, sensor_archive = read_for_parsing(spark, data_dir, "ae31_lines"), read_table(spark, data_dir, "avo_archive")
-    refresh_report(lines, sensor_archive, read_table(spark, data_dir, "stations"), target)
-    return read_report(spark, target)
+    _merge_and_rewrite(*run_together(spark, compile_lines, compile_sensor_files), stations, target)
+    append(new_files, f"{target}/files", ["source"])
 
 
 def _fingerprints(rows: DataFrame, source: str, file: Column) -> DataFrame:
@@ -65,28 +52,44 @@ def _fingerprints(rows: DataFrame, source: str, file: Column) -> DataFrame:
     return files.agg(F.count("*").alias("n_rows"), digest.alias("digest"))
 
 
-def _merge(rows: DataFrame, report_time: Column, owner: str, path: str) -> DataFrame:
-    """Add compiled rows to their table, filed by the ``month`` of the report that they count for."""
-    filed = cut_lineage(rows.withColumn("month", F.trunc(report_time, "month")))
-    append_new(filed, path, ["month"], [owner, "dtm"])
-    return filed
+def _merge_and_rewrite(readings: DataFrame, sensor_rows: DataFrame, stations: DataFrame, target: str) -> None:
+    spark, sites = stations.sparkSession, stations.selectExpr("station_id", "avo_site as site")
+    affected = cut_lineage(readings.select(_UNIT).union(sensor_rows.join(sites, "site").select(_UNIT)).distinct())
+    months = touched_partitions(affected, "month")
 
+    def merge(rows: DataFrame, path: str, owner: str) -> DataFrame:
+        append(not_in(rows, read_stored(spark, path, rows.schema, months)), path, ["month"], [owner, "dtm"])
+        return read_stored(spark, path, rows.schema, months)
 
-def _rewrite_months(readings: DataFrame, sensor_rows: DataFrame, stations: DataFrame, target: str) -> None:
-    sites = stations.selectExpr("station_id", "avo_site as site")
-    unit = ["station_id", "month"]
-    affected = cut_lineage(readings.select(unit).union(sensor_rows.join(sites, "site").select(unit)).distinct())
-    all_readings = read_partitions(affected, f"{target}/ae31", "month", readings.schema)
-    all_sensor_rows = read_partitions(affected, f"{target}/avo", "month", sensor_rows.schema)
+    all_readings, all_sensor_rows = run_together(
+        spark,
+        lambda: merge(readings, f"{target}/ae31", "station_id"),
+        lambda: merge(sensor_rows, f"{target}/avo", "site"),
+    )
     rows = report.build_report(
-        all_readings.join(affected, unit, "left_semi"),
+        all_readings.join(affected, _UNIT, "left_semi"),
         all_sensor_rows.join(affected.join(sites, "station_id"), ["site", "month"], "left_semi"),
         stations,
     )
     # A site may serve a second station, whose month was not affected and is incomplete here.
-    whole = rows.withColumn("month", F.trunc("dtm", "month")).join(affected, unit, "left_semi")
-    filed = whole.select(*rows.columns, dated_parquet_file("report", "dtm", "month").alias("file"))
-    write_parquet_files(filed, f"{target}/report", ["dtm"])
+    whole = rows.withColumn("month", F.trunc("dtm", "month")).join(affected, _UNIT, "left_semi")
+    write_period_files(whole.select(*rows.columns), f"{target}/report", "report", "dtm", "month")
+
+
+def read_report(spark: SparkSession, target: str) -> DataFrame:
+    return read_stored(spark, f"{target}/report", report.SCHEMA)
+
+
+def report_incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the stored report up to date with the files of the archives that it has not seen yet.
+
+    Files are matched to stations when they are taken in. After a change of the stations' sites,
+    start with a new target.
+    """
+    target = output_folder(spark, target, "report")
+    lines, sensor_archive = read_for_parsing(spark, data_dir, "ae31_lines"), read_table(spark, data_dir, "avo_archive")
+    refresh_report(lines, sensor_archive, read_table(spark, data_dir, "stations"), target)
+    return read_report(spark, target)
 
 
 JOBS = (report_incremental_refresh,)

@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.paths import in_station_folder
-from airledger.functions.times import divides_day, interval_folder, interval_key, slot_number, slot_start
+from airledger.functions.paths import interval_file
+from airledger.functions.times import divides_day, interval_start, reporting_interval
 from airledger.instruments import ae31, aurora, ozone
-from airledger.operators.columns import stack
-from airledger.session import cached, cut_lineage, output_folder, run_together
+from airledger.session import output_folder, run_together
 from airledger.sinks.files import write_text_files
 from airledger.sinks.tables import append_new, new_version, publish, read_stored
-from airledger.sources.files import read_staging, read_text_lines
+from airledger.sources.files import read_csv_lines, read_members, read_staging
 from airledger.sources.tables import read_for_parsing, read_table
-from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip
-
-DEFAULT_REPORTING_MINUTES = 60
+from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip, with_lines
 
 _ZIP = ["station_id", "file_path"]
 
 
 class LineFormat(NamedTuple):
-    """How the lines of an instrument's files are judged, and turned into typed rows."""
+    """How the lines of an instrument's files are checked, and turned into typed rows."""
 
     check: Callable[[DataFrame], DataFrame]
     parse: Callable[..., DataFrame]
@@ -57,22 +54,38 @@ def compiled(members: DataFrame, instrument: str) -> DataFrame:
     return typed_rows(members, instrument).distinct()
 
 
-def store_rejected(members: DataFrame, instruments: list[str], target: str) -> None:
+def line_findings(members: DataFrame, instruments: Iterable[str]) -> DataFrame:
+    """The rows of :func:`with_lines`, with ``kind`` and ``reason`` for the instruments' lines, in one pass."""
+    unknown = F.lit(None).cast("string")
+    lines = with_lines(members).withColumnRenamed("line_text", "_line")
+    origin = lines.columns
+    lines = lines.withColumns({"_kind": unknown, "_reason": unknown})
+    for instrument in instruments:
+        applies = is_member_of(instrument)
+        checked = FORMATS[instrument].check(lines.withColumn("line_text", F.when(applies, F.col("_line"))))
+        lines = checked.select(
+            *origin,
+            F.when(applies, F.col("kind")).otherwise(F.col("_kind")).alias("_kind"),
+            F.when(applies, F.col("reason")).otherwise(F.col("_reason")).alias("_reason"),
+        )
+    return lines.withColumnsRenamed({"_line": "line_text", "_kind": "kind", "_reason": "reason"})
+
+
+def store_rejected(members: DataFrame, instruments: Iterable[str], target: str) -> None:
     """Add the unreadable zips and the instruments' bad lines to ``target/quarantine``."""
-    columns = [*_ZIP, "member_no", "member_name", "line_no", "reason", "line_text"]
-    bad_lines = [checked_lines(members, name).where("reason is not null").select(columns) for name in instruments]
-    append_new(stack([*bad_lines, unreadable(members)]), f"{target}/quarantine", ["station_id"], ["file_path"])
+    reason = F.expr("if(readable, reason, 'unreadable_zip')")
+    rejected = line_findings(members, instruments).withColumn("reason", reason).where("reason is not null")
+    append_new(rejected.drop("readable", "kind"), f"{target}/quarantine", ["station_id"], ["file_path"])
 
 
 def store_compiled(members: DataFrame, instrument: str, target: str) -> DataFrame:
     """Add an instrument's rows to ``target/compiled`` and return it; quarantine what is unusable."""
     spark, rows, path = members.sparkSession, compiled(members, instrument), f"{target}/compiled"
-    with cached(members):
-        run_together(
-            spark,
-            lambda: append_new(rows, path, ["station_id"], ["dtm"]),
-            lambda: store_rejected(members, [instrument], target),
-        )
+    run_together(
+        spark,
+        lambda: append_new(rows, path, ["station_id"], ["dtm"], in_ranges=True),
+        lambda: store_rejected(members.where(is_member_of(instrument) | ~F.col("readable")), [instrument], target),
+    )
     return read_stored(spark, path, rows.schema)
 
 
@@ -86,9 +99,23 @@ def aurora_compile(spark: SparkSession, data_dir: str, target: str | None = None
     return store_compiled(staged_members(spark, data_dir), "aurora", output_folder(spark, target, "aurora"))
 
 
+def ozone_compile_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, station_id: int | None = None
+) -> DataFrame:
+    """Compile the hourly ozone files anywhere below ``data_dir``, loose or zipped."""
+    return store_compiled(read_members(spark, data_dir, station_id), "ozone", output_folder(spark, target, "ozone"))
+
+
+def aurora_compile_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, station_id: int | None = None
+) -> DataFrame:
+    """Compile the hourly nephelometer files anywhere below ``data_dir``, loose or zipped."""
+    return store_compiled(read_members(spark, data_dir, station_id), "aurora", output_folder(spark, target, "aurora"))
+
+
 def zip_lines(staged_files: DataFrame, target: str) -> DataFrame:
     """Every line inside the readable zips with its origin; the others go to ``target/unreadable``."""
-    members = cut_lineage(unzip(staged_files))
+    members = unzip(staged_files)
     publish(unreadable(members).hint("rebalance"), f"{target}/unreadable")
     return member_lines(members)
 
@@ -102,53 +129,42 @@ def staged_zip_lines(
 
 def staged_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each staged zip: does it open, and how many of its lines are usable."""
-    members = cut_lineage(staged_members(spark, data_dir))
-    lines = [checked_lines(members, instrument).select(*_ZIP, "kind", "reason") for instrument in FORMATS]
     counts = {
-        "n_members": "int(count(member_no))",
+        "n_members": "int(count_if(member_no is not null and coalesce(line_no, 1) = 1))",
         "n_headers": "count_if(kind = 'header')",
         "n_good": "count_if(kind = 'data' and reason is null)",
         "n_bad": "count(reason)",
     }
     return (
-        stack([members.select(*_ZIP, "readable", "member_no"), *lines])
-        .groupBy(*_ZIP)
-        .agg(
-            F.max("readable").alias("readable"),
-            *(F.expr(f"if(max(readable), {count}, null) as {name}") for name, count in counts.items()),
-        )
+        line_findings(staged_members(spark, data_dir), FORMATS)
+        .groupBy(*_ZIP, "readable")
+        .agg(*(F.expr(f"if(readable, {count}, null) as {name}") for name, count in counts.items()))
     )
 
 
 def _with_interval(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the station's ``interval_minutes`` and the ``interval_start`` of each row's ``dtm``."""
-    wanted, minutes = F.col("reporting_minutes"), F.col("interval_minutes")
-    return (
-        rows.join(stations.select("station_id", "reporting_minutes"), "station_id", "left")
-        .withColumn("interval_minutes", F.when(divides_day(wanted), wanted).otherwise(DEFAULT_REPORTING_MINUTES))
-        .withColumn("interval_start", slot_start(slot_number("dtm", minutes), minutes))
-    )
+    """Add the ``interval_minutes`` of each row's station."""
+    wishes = rows.join(stations.select("station_id", "reporting_minutes"), "station_id", "left")
+    return wishes.withColumn("interval_minutes", reporting_interval("reporting_minutes"))
 
 
 def export_intervals(minutes: DataFrame, stations: DataFrame, folder: str) -> None:
     """Write nephelometer minutes as one CSV file per station and reporting interval."""
-    length = F.col("interval_minutes")
-    name = F.format_string(f"{aurora.FILE_PREFIX}-%s.csv", interval_key("interval_start", length))
-    file = in_station_folder(interval_folder("interval_start", length), name)
+    file = interval_file(aurora.FILE_PREFIX, "csv", "dtm", F.col("interval_minutes"))
     lines = _with_interval(minutes, stations).select(file.alias("file"), "dtm", aurora.minute_line().alias("line"))
     write_text_files(lines, folder, ["dtm", "line"], header=aurora.FILE_HEADER)
 
 
 def list_exported(spark: SparkSession, folder: str, stations: DataFrame) -> DataFrame:
     """Describe the files of :func:`export_intervals` by reading them."""
-    rows = aurora.minutes(aurora.check_minute_lines(read_text_lines(spark, folder, "*.csv")), *_ZIP)
+    rows = aurora.minutes(aurora.check_minute_lines(read_csv_lines(spark, folder)), *_ZIP)
     files = rows.groupBy(*_ZIP).agg(
         F.count("*").alias("n_rows"), F.min("dtm").alias("dtm"), F.max("dtm").alias("last_dtm")
     )
     path = rf"/station_id=-?\d+/([\d/]+)/{aurora.FILE_PREFIX}-(\d+)\.csv\z"
     return _with_interval(files, stations).select(
         "station_id",
-        "interval_start",
+        interval_start("dtm", F.col("interval_minutes")).alias("interval_start"),
         "interval_minutes",
         F.regexp_extract("file_path", path, 1).alias("folder"),
         F.regexp_extract("file_path", path, 2).alias("file_key"),
@@ -168,4 +184,12 @@ def interval_file_export(spark: SparkSession, data_dir: str, target: str | None
     return list_exported(spark, folder, stations)
 
 
-JOBS = (ozone_compile, aurora_compile, staged_zip_lines, staged_zip_check, interval_file_export)
+JOBS = (
+    ozone_compile,
+    aurora_compile,
+    ozone_compile_files,
+    aurora_compile_files,
+    staged_zip_lines,
+    staged_zip_check,
+    interval_file_export,
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.paths import segments, segments_below
+from airledger.functions.times import reporting_interval, seconds_to_next_mark
 from airledger.session import output_folder
 from airledger.sinks.tables import publish
 from airledger.sources.tables import read_table
@@ -15,7 +16,7 @@ _IS_PENDING = "status in ('missing', 'size_mismatch')"
 
 def reconcile(staged_files: DataFrame, remote_files: DataFrame, stations: DataFrame) -> DataFrame:
     """Each staged file with its path and newest size on the server, and the resulting ``status``."""
-    roots = stations.select("station_id", segments("staging_root").alias("here"), segments("remote_root").alias("there"))
+    roots = stations.withColumns({"here": segments("staging_root"), "there": segments("remote_root")})
     listings = remote_files.groupBy(F.array_join(segments("remote_path"), "/").alias("remote_path")).agg(
         F.max(F.struct("listed_at", "size_bytes")).alias("listing")
     )
@@ -73,6 +74,24 @@ def transfer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transfer_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load of each station's scheduled transfers, and how much of it has not arrived.
+
+    A file is due at the first full reporting interval after it was staged.
+    """
+    wait = seconds_to_next_mark("staged_at", reporting_interval("reporting_minutes"))
+    return (
+        _reconciled(spark, data_dir)
+        .join(read_table(spark, data_dir, "stations").select("station_id", "reporting_minutes"), "station_id", "left")
+        .groupBy("station_id", F.timestamp_seconds(F.unix_seconds("staged_at") + wait).alias("due_at"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.expr("coalesce(sum(local_size), 0) as total_bytes"),
+            F.expr("count_if(status != 'done') as n_not_arrived"),
+        )
+    )
+
+
 def _files_per_folder(paths: DataFrame) -> DataFrame:
     """Every folder on the way to a ``remote_path``, with its ``depth`` and the ``n_files`` below it."""
     return (
@@ -92,4 +111,4 @@ def remote_folders_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return needed.join(_files_per_folder(read_table(spark, data_dir, "remote_files")), ["folder", "depth"], "left_anti")
 
 
-JOBS = (transfer_reconcile, transfer_backlog, remote_folders_missing)
+JOBS = (transfer_reconcile, transfer_backlog, transfer_timetable, remote_folders_missing)

@@ -46,3 +46,12 @@ WHERE path[:depth] NOT IN (
     SELECT known[:n] FROM (SELECT {_segments("remote_path")} known, unnest(range(1, len(known))) n FROM remote_files))
 GROUP BY ALL
 """
+
+TRANSFER_TIMETABLE_SQL = f"""
+SELECT station_id, time_bucket(step, {utc("staged_at")}) + step AS due_at, count(*) AS n_files,
+    coalesce(sum(local_size), 0)::BIGINT AS total_bytes, count(*) FILTER (status <> 'done') AS n_not_arrived
+FROM (SELECT *, to_minutes(if(1440 % nullif(greatest(reporting_minutes, 0), 0) = 0, reporting_minutes, 60)) AS step
+      FROM ({TRANSFER_RECONCILE_SQL}) JOIN staged_files USING (station_id, file_path)
+      LEFT JOIN stations USING (station_id))
+GROUP BY ALL
+"""

@@ -26,6 +26,10 @@ def build_session(app_name: str = "airledger", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Micro-batches repeat the same plans, whose compiled code should stay at hand.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     spark = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
     configure(spark)
@@ -39,8 +43,6 @@ def configure(spark: SparkSession) -> None:
     tuning = {
         # Instrument text compresses very well, so even a small shuffle block is real work.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Archives have many small folders: list them with one task per core, not one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

@@ -17,13 +17,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from airledger import folders
+from airledger.functions.paths import dated_parquet_file
 from airledger.session import cached
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -69,6 +70,13 @@ def write_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], stag
     for_each_file(rows, order, write)
 
 
+def write_period_files(
+    rows: DataFrame, folder: str, prefix: str, time: str, period: str, staging: str | None = None
+) -> None:
+    """Replace the Parquet file of each station's hour, day or month that has rows, sorted by ``time``."""
+    write_parquet_files(rows.withColumn("file", dated_parquet_file(prefix, time, period)), folder, [time], staging)
+
+
 def merge_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], staging: str | None = None) -> None:
     """Add to each ``file`` the rows that it lacks. Files that gain nothing are left as they are.
 
@@ -137,13 +145,13 @@ def _roots(rows: DataFrame, *paths: str | None) -> list[str]:
     return [folders.qualified(rows.sparkSession, path) for path in paths if path]
 
 
-def _resolve(root: str, file: str) -> tuple[pa.fs.FileSystem, str]:
+def _resolve(root: str, file: str) -> tuple[fs.FileSystem, str]:
     if not set(file.split("/")).isdisjoint({"", ".", ".."}):
         raise ValueError(f"{file!r} is no plain relative path.")
     scheme, _, location = root.partition(":")
     if scheme == "file":
-        return pa.fs.LocalFileSystem(), f"{location}/{file}"
-    file_system, base = pa.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}")
+        return fs.LocalFileSystem(), f"{location}/{file}"
+    file_system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}")
     return file_system, f"{base}/{file}"
 
 

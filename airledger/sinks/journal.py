@@ -1,12 +1,14 @@
 """An append-only record of input rows, from which changed periods are computed again.
 
-Watermarks bound a stream's memory by dropping late rows and forgetting old ones. A journal gives up
+Watermarks bound a stream's memory by dropping late rows and forgetting old ones. A journal does
 neither: it is a Parquet table partitioned by date, so recognising a repeat or revising a median
 reads only the dates that a load touches, however old they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import folders
-from airledger.sinks.tables import append_new, read_partitions, read_stored
+from airledger.session import cached
+from airledger.sinks.tables import append, append_new, not_in, read_stored, touched_partitions
 
 _PARTITION = "since"
 
@@ -24,6 +27,7 @@ class Journal:
     """Rows at ``path``, filed by their ``time`` and revised per ``owner`` and ``period``.
 
     ``period`` is an hour, day or month. ``key`` identifies a row; by default all its columns do.
+    Switching off ``has_repeats`` spares a shuffle where no single load holds a row twice.
     """
 
     path: str
@@ -31,26 +35,31 @@ class Journal:
     period: str = "day"
     owner: tuple[str, ...] = ("station_id",)
     key: tuple[str, ...] | None = None
+    has_repeats: bool = True
 
     def add(self, rows: DataFrame) -> None:
         """Record the rows that are not recorded yet."""
         append_new(self._filed(rows), self.path, [_PARTITION], [*self.owner, self.time], self.key)
 
-    def add_and_reread(self, rows: DataFrame) -> DataFrame:
-        """Record the rows, and return all recorded rows of the owners' periods that they touch.
+    @contextmanager
+    def revising(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Record the rows, and provide all recorded rows of the owners' periods that they touch.
 
         Known rows count as touching too, so a load that is run again repairs what it left undone.
         """
         spark = rows.sparkSession
         if not folders.children(spark, self.path):
             self.add(rows)
-            return self.read(spark, rows.schema)
-        self.add(rows)
-        period = F.date_trunc(self.period, self.time)
-        touched = rows.select(*self.owner, period.alias("_period")).distinct()
-        nearby = read_partitions(self._filed(rows), self.path, _PARTITION, rows.schema)
-        whole = nearby.withColumn("_period", period).join(touched, [*self.owner, "_period"], "left_semi")
-        return whole.select(*rows.columns)
+            yield self.read(spark, rows.schema)
+            return
+        with cached(self._filed(rows)) as load:
+            dates = touched_partitions(load, _PARTITION)
+            new = not_in(load, read_stored(spark, self.path, load.schema, dates), self.key)
+            append(new, self.path, [_PARTITION], [*self.owner, self.time])
+            period = F.date_trunc(self.period, self.time).alias("_period")
+            touched = load.select(*self.owner, period).distinct()
+            recorded = read_stored(spark, self.path, rows.schema, dates).select("*", period)
+            yield recorded.join(touched, touched.columns, "left_semi").select(*rows.columns)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         return read_stored(spark, self.path, schema)
@@ -62,4 +71,4 @@ class Journal:
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         first_day = F.trunc(self.time, "month") if self.period == "month" else F.to_date(self.time)
-        return rows.withColumn(_PARTITION, first_day)
+        return (rows.distinct() if self.has_repeats else rows).withColumn(_PARTITION, first_day)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,54 +19,82 @@ from airledger.session import cached
 MAX_PRUNED_PARTITIONS = 2000
 
 _COMPLETE = "_COMPLETE"
+_SCHEMA = "_schema.json"
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A table with the columns of ``schema`` in their order; empty if nothing was written yet."""
-    if not folders.exists(spark, path):
+def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that joins and unions with it vanish."""
+    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(_as_struct(schema).toNullable())))).limit(0)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str, only: set[str] | None = None) -> DataFrame:
+    """A table with the columns of ``schema`` in their order; empty if nothing was written yet.
+
+    With ``only``, the result of :func:`touched_partitions`, no other folders are even listed.
+    """
+    schema = _as_struct(schema)
+    if only is None:
+        paths = [path] if folders.exists(spark, path) else []
+    else:
+        paths = [f"{path}/{name}" for name in folders.children(spark, path) if unquote(name) in only]
+    if not paths:
         return empty(spark, schema)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).to(schema.toNullable())
 
 
-def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimiser knows to be empty, so that joins and unions with it vanish."""
-    return spark.createDataFrame([], schema).limit(0)
+def touched_partitions(rows: DataFrame, column: str) -> set[str] | None:
+    """The partitions that the rows belong to, or None if they are too many or cannot be named."""
+    values = rows.select(F.col(column).cast("string")).distinct().coalesce(1).take(MAX_PRUNED_PARTITIONS + 1)
+    if len(values) > MAX_PRUNED_PARTITIONS or not all(value for (value,) in values):
+        return None
+    return {f"{column}={value}" for (value,) in values}
 
 
-def append_new(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str], key: Sequence[str] | None = None
+def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """The rows whose ``key`` (all columns by default) is not stored, null equal to null."""
+    identity = F.struct(*(key or rows.columns))
+    return rows.join(stored.select(identity.alias("_stored")), identity == F.col("_stored"), "left_anti")
+
+
+def append(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), in_ranges: bool = False
 ) -> None:
-    """Add the distinct rows that the table does not hold yet.
+    """Add files to a table, each sorted. A large partition is shared among many tasks.
 
-    Stored files are never touched, so a load that is interrupted loses nothing and one that is
-    repeated adds nothing. Rows are compared on ``key`` (all columns by default), null equal to
-    null, and only within the partitions that they touch, so the key must determine the partition.
+    With ``in_ranges`` a partition's new files also follow each other in the sort order, which takes
+    one more pass to sample the rows.
     """
-    rows = rows.distinct()
-    if not folders.children(rows.sparkSession, path):
-        _write(rows, path, partition_by, sort_by)
-        return
-    with cached(rows):
-        identity = F.struct(*(key or rows.columns))
-        known = read_partitions(rows, path, partition_by[0], rows.schema).select(identity.alias("_known"))
-        _write(rows.join(known, identity == F.col("_known"), "left_anti"), path, partition_by, sort_by)
+    order = [*partition_by, *sort_by]
+    if in_ranges:
+        rows = rows.repartitionByRange(*order)
+    elif partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = (rows.sortWithinPartitions(*order) if order else rows).write.mode("append").partitionBy(*partition_by)
+    # With version 1 of the committer, the next job would also commit what a killed one left behind.
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
 
 
-def read_partitions(rows: DataFrame, path: str, partition: str, schema: StructType) -> DataFrame:
-    """The top-level partitions of a table whose value occurs in the same column of ``rows``.
+def append_new(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str],
+    key: Sequence[str] | None = None,
+    in_ranges: bool = False,
+) -> None:
+    """Of distinct rows, add those that the table does not hold yet.
 
-    Only their folders are listed, so the cost follows the load and not the size of the table.
+    Stored files are never touched, so a load that is interrupted loses nothing and one that is
+    repeated adds nothing. Rows are compared only within the partitions that they touch, so ``key``
+    must determine the partition.
     """
     spark = rows.sparkSession
-    touched = rows.select(F.col(partition).cast("string")).distinct().take(MAX_PRUNED_PARTITIONS + 1)
-    if len(touched) > MAX_PRUNED_PARTITIONS or not all(value for (value,) in touched):
-        return read_stored(spark, path, schema)
-    wanted = {f"{partition}={value}" for (value,) in touched}
-    paths = [f"{path}/{name}" for name in folders.children(spark, path) if unquote(name) in wanted]
-    if not paths:
-        return empty(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*schema.names)
+    if not folders.children(spark, path):
+        append(rows, path, partition_by, sort_by, in_ranges)
+        return
+    with cached(rows):
+        stored = read_stored(spark, path, rows.schema, touched_partitions(rows, partition_by[0]))
+        append(not_in(rows, stored, key), path, partition_by, sort_by, in_ranges)
 
 
 @contextmanager
@@ -78,7 +107,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = f"{path}/v{number:06d}"
     folders.create(spark, folder)
     yield folder
-    folders.touch(spark, f"{folder}/{_COMPLETE}")
+    folders.write_text(spark, f"{folder}/{_COMPLETE}", "")
 
 
 def current_version(spark: SparkSession, path: str) -> str:
@@ -91,14 +120,17 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table as a whole by writing a new version, and return that version as stored."""
-    with new_version(rows.sparkSession, path) as folder:
-        _write(rows, folder, partition_by, sort_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).to(rows.schema.toNullable())
+    spark = rows.sparkSession
+    with new_version(spark, path) as folder:
+        append(rows, folder, partition_by, sort_by, in_ranges=bool(sort_by))
+        folders.write_text(spark, f"{folder}/{_SCHEMA}", rows.schema.json())
+    return read_stored(spark, folder, rows.schema)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a published table."""
-    return spark.read.parquet(current_version(spark, path))
+    folder = current_version(spark, path)
+    return read_stored(spark, folder, StructType.fromJson(json.loads(folders.read_text(spark, f"{folder}/{_SCHEMA}"))))
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
@@ -106,13 +138,5 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(names, key=lambda name: int(name[1:]))
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
-    # Both ways share a large partition among many tasks. Ranges also keep its files apart in order.
-    if sort_by:
-        order = list(dict.fromkeys([*partition_by, *sort_by]))
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    elif partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    # Version 1 of the committer would let the next job commit what a killed one left behind, twice over.
-    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-    writer.partitionBy(*partition_by).parquet(path)
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

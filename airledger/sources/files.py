@@ -1,7 +1,8 @@
 """Raw instrument files in nested folders, read into the shape of the matching input table.
 
 A file's station is the number in a ``station_id=<number>`` folder of its path. For the folder of a
-single station, pass ``station_id`` instead.
+single station, pass ``station_id`` instead. Like all of Spark's readers, these pass over files
+that are empty or whose name starts with ``_`` or a dot.
 """
 
 from __future__ import annotations
@@ -10,16 +11,22 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import NumericType
 
-from airledger.functions.paths import percent_decoded
+from airledger import folders
+from airledger.functions.paths import base_name, percent_decoded
 from airledger.functions.text import split_lines
+from airledger.functions.times import parse_stamp
 from airledger.instruments.avo import RAW_VALUES
 from airledger.session import configure
 from airledger.sources.tables import SCHEMAS
+from airledger.sources.zips import unzip
+
+# A text file larger than this is not read by one task, but in splits.
+MAX_WHOLE_FILE_BYTES = 16 * 2**20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _INSTANT = pa.timestamp("us", "UTC")
@@ -29,15 +36,52 @@ _AVO_ROWS = pa.schema(
     | {"readable": pa.bool_()}
 )
 _ROWS_PER_BATCH = 50_000
+_MAX_LINES_PER_LOG = 2**25
+
+
+def read_csv_lines(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
+    """The numbered lines of CSV files, like ``ae31_lines``. Bad bytes read as U+FFFD."""
+    return _lines(spark, folder, "*.[cC][sS][vV]").select(_station("file_path", station_id), "*")
+
+
+def read_log_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
+    """The collector's ``*.log`` files, like ``log_lines``.
+
+    ``seq`` orders files by their first stamp and lines by their place, so it stays the same when a
+    file grows or is renamed. A line without a stamp of its own gets that first stamp as its time.
+    """
+    lines = _lines(spark, folder, "*.log*").withColumn("stamp", parse_stamp(F.substring_index("line_text", ",", 1)))
+    first_stamp = F.min_by("stamp", F.when(F.isnotnull("stamp"), F.col("line_no")))
+    opened = F.coalesce(first_stamp, F.timestamp_seconds(F.crc32("file_path")))
+    return lines.join(lines.groupBy("file_path").agg(opened.alias("opened")), "file_path", "left").select(
+        _station("file_path", station_id),
+        (F.unix_seconds("opened") * _MAX_LINES_PER_LOG + F.col("line_no")).alias("seq"),
+        F.coalesce("stamp", "opened").alias("received_at"),
+        "line_text",
+        F.lit(True).alias("to_logfile"),
+    )
+
+
+def read_members(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
+    """The instruments' text files, loose or zipped, like the result of :func:`airledger.sources.zips.unzip`."""
+    loose = _files(spark, folder, "*.{dat,csv}").select(
+        _station("path", station_id),
+        F.col("path").alias("file_path"),
+        F.lit(True).alias("readable"),
+        F.lit(1).alias("member_no"),
+        base_name("path").alias("member_name"),
+        _text().alias("text"),
+    )
+    return loose.unionByName(unzip(_as_staged(_files(spark, folder, "*.zip"), station_id)))
 
 
-def read_text_lines(spark: SparkSession, folder: str, pattern: str = "*", station_id: int | None = None) -> DataFrame:
-    """The numbered lines of text files, like ``ae31_lines``. Bad bytes read as U+FFFD."""
-    lines = F.posexplode(split_lines(_text())).alias("position", "line_text")
-    return (
-        _files(spark, folder, pattern)
-        .select(_station("path", station_id), "path", lines)
-        .selectExpr("station_id", "path as file_path", "position + 1 as line_no", "line_text")
+def read_server_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below the receiving server's root, like ``remote_files``, each as of its last change."""
+    below_root = F.substr("path", F.lit(len(folders.qualified(spark, folder)) + 1))
+    return _files(spark, folder, "*").select(
+        below_root.alias("remote_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("listed_at"),
     )
 
 
@@ -82,7 +126,7 @@ def read_fidas_files(spark: SparkSession, folder: str, station_id: int | None =
     values = F.array(*(f"`{code.replace('`', '``')}`" for code in codes)).cast("array<double>")
     return wide.select(
         _station("_metadata.file_path", station_id),
-        F.col("_metadata.file_path").alias("file_path"),
+        percent_decoded("_metadata.file_path").alias("file_path"),
         F.col("dtm").cast("timestamp"),
         F.arrays_zip(F.lit(codes).cast("array<string>").alias("code"), values.alias("val")).alias("cells"),
     )
@@ -98,13 +142,55 @@ def read_avo_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(_decode_avo_batches, from_arrow_schema(_AVO_ROWS))
 
 
+def read_parquet_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Parquet file's ``columns`` as a map from name to Arrow type; null for an unreadable file."""
+
+    @F.arrow_udf("map<string, string>")
+    def column_types(contents: pa.Array) -> pa.Array:
+        return pa.array([_column_types(item.as_buffer()) for item in contents], pa.map_(pa.string(), pa.string()))
+
+    found = _files(spark, folder, "*.parquet")
+    return found.select(F.col("path").alias("file_path"), column_types("content").alias("columns"))
+
+
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     configure(spark)
     return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
 
 
-def _text() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string"))
+def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``file_path``, ``line_no`` and ``line_text``. Small files need no shuffle to number their lines."""
+    found, is_large = _files(spark, folder, pattern), F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+    lines = (
+        found.where(~is_large)
+        .select("path", F.posexplode(split_lines(_text())).alias("position", "line_text"))
+        .selectExpr("path as file_path", "position + 1 as line_no", "line_text")
+    )
+    if found.where(is_large).isEmpty():
+        return lines
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n")
+    return lines.union(_number_across_splits(reader.text(folder).where(is_large)))
+
+
+def _number_across_splits(text_scan: DataFrame) -> DataFrame:
+    """Number the lines of files that many tasks read: within each split, plus those of earlier splits."""
+    split = ["file_path", "file_block_start"]
+    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
+    lines = text_scan.select(
+        percent_decoded("_metadata.file_path").alias("file_path"),
+        "_metadata.file_block_start",
+        F.regexp_replace(_text("value"), r"\r\z", "").alias("line_text"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    earlier = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("count")
+    offsets = lines.groupBy(*split).count().select(*split, earlier.alias("earlier"))
+    return lines.join(offsets, split, "left").select(
+        "file_path", (F.col("earlier") + in_split).cast("int").alias("line_no"), "line_text"
+    )
+
+
+def _text(column: str = "content") -> Column:
+    return F.make_valid_utf8(F.col(column).cast("string"))
 
 
 def _station(path: str, station_id: int | None) -> Column:
@@ -142,3 +228,10 @@ def _decode_avo_file(path: str, content: bytes) -> pa.Table:
         return pa.table(columns, schema=_AVO_ROWS)
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
         return pa.Table.from_pylist([{"file_path": path, "readable": False}], _AVO_ROWS)
+
+
+def _column_types(content: pa.Buffer) -> dict[str, str] | None:
+    try:
+        return {field.name: str(field.type) for field in pq.read_schema(pa.BufferReader(content))}
+    except (pa.ArrowInvalid, OSError):
+        return None

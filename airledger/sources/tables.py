@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.operators.columns import spread
+from airledger.operators.columns import spread, with_filled_keys
 from airledger.session import configure
 
 _FEED = "station_id bigint, seq bigint, received_at timestamp"
@@ -32,7 +32,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     configure(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return with_filled_keys(table, [key for key in ("station_id", "seq") if key in table.columns])
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

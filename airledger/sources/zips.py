@@ -39,11 +39,16 @@ def unzip(staged_files: DataFrame) -> DataFrame:
     return zips.mapInArrow(_unzip_batches, from_arrow_schema(_MEMBERS))
 
 
+def with_lines(members: DataFrame) -> DataFrame:
+    """Replace ``text`` by a row per line. A row without text or lines stays, with a null ``line_no``."""
+    origin = [name for name in members.columns if name != "text"]
+    numbered = members.select(*origin, F.posexplode_outer(split_lines("text")).alias("position", "line_text"))
+    return numbered.selectExpr(*origin, "position + 1 as line_no", "line_text")
+
+
 def member_lines(members: DataFrame) -> DataFrame:
     """One row per line of each member."""
-    origin = ("station_id", "file_path", "member_no", "member_name")
-    numbered = members.select(*origin, F.posexplode(split_lines("text")).alias("position", "line_text"))
-    return numbered.selectExpr(*origin, "position + 1 as line_no", "line_text")
+    return with_lines(members.drop("readable")).where("line_no is not null")
 
 
 def is_member_of(instrument: str) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import finite
-from airledger.functions.paths import dated_parquet_file, in_station_folder
+from airledger.functions.paths import in_station_folder
 from airledger.functions.times import right_closed_hour
 from airledger.instruments import ae31, aurora, ozone
 from airledger.operators.columns import stack
 from airledger.session import output_folder
-from airledger.sinks.files import write_parquet_files
+from airledger.sinks.files import write_parquet_files, write_period_files
 from airledger.sinks.journal import Journal
 from airledger.sinks.tables import read_stored
 from airledger.streaming.batches import CATCH_UP, FEED_KEY, Pace
@@ -36,13 +36,9 @@ def stream_ae31_hourly_median(
     def handle(batch: DataFrame, _: int) -> None:
         checked = ae31.check_lines(batch.withColumn("line_text", ae31.stamped_line("received_at", "line_text")))
         readings = ae31.readings(checked, *FEED_KEY).withColumn("hour_start", right_closed_hour("dtm"))
-        hours = (
-            journal.add_and_reread(readings.select(*FEED_KEY, "hour_start", *ae31.CHANNELS))
-            .groupBy("station_id", "hour_start")
-            .agg(F.count("*").alias("n_lines"), *ae31.channel_medians())
-            .withColumn("file", dated_parquet_file("ae31", "hour_start", journal.period))
-        )
-        write_parquet_files(hours, f"{target}/hours", ["hour_start"])
+        with journal.revising(readings.select(*FEED_KEY, "hour_start", *ae31.CHANNELS)) as days:
+            hours = days.groupBy("station_id", "hour_start").agg(F.count("*").alias("n_lines"), *ae31.channel_medians())
+            write_period_files(hours, f"{target}/hours", "ae31", "hour_start", journal.period)
 
     pace.follow(pace.feed(spark, data_dir, "serial_lines").where("instrument = 'ae31'"), handle, target)
     return read_stored(spark, f"{target}/hours", _HOURS_SCHEMA)
@@ -63,18 +59,14 @@ def stream_live_alignment(
         scattering = aurora.readings(aurora.check_readings(lines)).withColumn("instrument", F.lit("aurora"))
         records = ozone.with_record(lines.where("instrument = 'ozone'")).where("dtm_instrument is not null")
         both = stack([scattering.select(*key, "received_at", "ssp2"), records.select(*key, "received_at", "o3")])
-        minutes = (
-            journal.add_and_reread(both)
-            .groupBy("station_id", F.date_trunc("minute", "received_at").alias("minute_start"))
-            .agg(
+        with journal.revising(both) as days:
+            minutes = days.groupBy("station_id", F.date_trunc("minute", "received_at").alias("minute_start")).agg(
                 F.count("ssp2").alias("n_aurora"),
                 F.count("o3").alias("n_ozone"),
                 F.avg(finite("ssp2")).alias("mean_ssp2"),
                 F.avg(finite("o3")).alias("mean_o3"),
             )
-            .withColumn("file", dated_parquet_file("aligned", "minute_start", journal.period))
-        )
-        write_parquet_files(minutes, f"{target}/minutes", ["minute_start"])
+            write_period_files(minutes, f"{target}/minutes", "aligned", "minute_start", journal.period)
 
     serial = pace.feed(spark, data_dir, "serial_lines").where("instrument = 'aurora'")
     polls = ozone.polls(pace.feed(spark, data_dir, "ozone_replies")).withColumn("instrument", F.lit("ozone"))

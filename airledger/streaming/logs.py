@@ -31,7 +31,7 @@ def log_file_routing(
         kept = lines.where(is_kept).select(*collector.ENTRY_COLUMNS, F.trunc("received_at", "month").alias("month"))
         run_together(
             batch.sparkSession,
-            lambda: append_new(kept, f"{target}/kept", ["month", "station_id"], ["seq"], key=FEED_KEY),
+            lambda: append_new(kept.distinct(), f"{target}/kept", ["month", "station_id"], ["seq"], key=FEED_KEY),
             lambda: no_entries.add(lines.where("dtm is null").select(*batch.columns)),
         )
 

@@ -31,13 +31,27 @@ SELECT station_id, seq, date_trunc('second', received_at) AS dtm, strftime(dtm,
 FROM ({OZONE_POLLS_SQL})
 """
 
+_MEANS = f"""
+date_trunc('minute', max(r.dtm)) + to_minutes((second(max(r.dtm)) >= 30)::INT) AS dtm, count(*) AS n_readings,
+{each("avg({name}) AS {name}", AURORA_VALUES)}, last(r.dio_state ORDER BY r.dtm, seq) AS last_dio_state
+"""
+
 AURORA_ACQUISITION_SQL = f"""
-SELECT station_id, date_trunc('minute', r.dtm) AS minute_start,
-    minute_start + to_minutes((second(max(r.dtm)) >= 30)::INT) AS dtm, count(*) AS n_readings,
-    {each("avg({name}) AS {name}", AURORA_VALUES)}, last(r.dio_state ORDER BY r.dtm, seq) AS last_dio_state
+SELECT station_id, date_trunc('minute', r.dtm) AS minute_start, {_MEANS}
 FROM ({AURORA_READINGS_SQL}) r GROUP BY station_id, minute_start
 """
 
+STREAM_AURORA_CLOSED_MINUTES_SQL = f"""
+SELECT station_id, date_trunc('minute', received_at) AS minute_start, {_MEANS}
+FROM ({AURORA_READINGS_SQL}) r GROUP BY station_id, minute_start
+HAVING minute_start + INTERVAL 11 MINUTE <= (SELECT max(received_at) FROM ({AURORA_READINGS_SQL}))
+"""
+
+STREAM_FIDAS_CLOSED_MINUTES_SQL = f"""
+FROM ({MINUTE_MEDIANS_SQL})
+WHERE minute_start + INTERVAL 11 MINUTE <= (SELECT max(dtm) FROM ({FRAMES_SQL}) WHERE well_formed)
+"""
+
 FIDAS_ACQUISITION_SQL = f"SELECT *, strftime(minute_start, '%Y%m%d%H') AS hour_key FROM ({MINUTE_MEDIANS_SQL})"
 
 STREAM_FIDAS_REASSEMBLY_SQL = FRAMES_SQL

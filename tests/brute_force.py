@@ -111,6 +111,17 @@ def compiled(data_dir: str, instrument: str) -> list[tuple]:
     return list({(station, *values) for station, values in parsed if isinstance(values, tuple)})
 
 
+def daily_zip_summary(data_dir: str) -> list[tuple]:
+    summary = []
+    for instrument, leading in (("ozone", 4), ("aurora", 3)):
+        days = grouped(((row[0], instrument, row[1].date()), row) for row in compiled(data_dir, instrument))
+        for day, rows in days.items():
+            times = [row[1] for row in rows]
+            values = [row[leading] for row in rows if row[leading] is not None and math.isfinite(row[leading])]
+            summary.append((*day, len(rows), min(times), max(times), sum(values) / len(values) if values else None))
+    return summary
+
+
 def readings(data_dir: str) -> list[tuple]:
     stations = table(data_dir, "stations", "station_id", "avo_site", "utc_offset_minutes")
     ahead = defaultdict(timedelta, {station: timedelta(minutes=offset or 0) for station, _, offset in stations})

@@ -147,6 +147,9 @@ OZONE = [
     ("lrec 1 1", None),
     ("lrec 1 1\n", ozone_record(at("11:00:00"))),
     ("lrec 150 150", "\n".join(ozone_record(at("00:00:00") + timedelta(minutes=n), n) for n in range(150))),
+    ("set range 1", "set range 1 ok*\nsum 09d7"),
+    ("set mode remote", "set mode remote broken*ok"),
+    ("set save params", None),
     ("o3", "o3 29.2 ppb*\nsum 0ab4"),
     ("o3", " ö3\t1e1 µg and more"),
     ("o3", "o3 2d ppb"),
@@ -159,7 +162,8 @@ OZONE_REPLIES = [
     *feed(99, timed([("lr00", "*")], 1)),
 ]
 
-_SNAPSHOT = {"a": {"b": 1, "c": {}}, "a_b": "later", "x_y": 1, "x": {"y": {"z": [1, [2]]}}, "N": None, "t": True, "é": '"'}
+_SNAPSHOT = {"a": {"b": 1, "c": {}}, "a_b": "later", "x_y": 1, "x": {"y": {"z": [1, [2]]}}}
+_SNAPSHOT |= {"N": None, "t": True, "é": '"'}
 PULLS = [
     pull(current=_SNAPSHOT, hourly=[entry(at("09:00:00")), entry(at("10:00:00")), entry(at("10:00:00"), 11)]),
     pull(hourly=[entry("2024-01-05T12:00:00+02:00"), entry("2024-01-05T03:30:00.5-05:30", 1e-3)], daily="none"),
@@ -242,6 +246,7 @@ AE31 = [
     '" "\t',
     "",
 ]
+_WEEK = [ae31_line(hour + timedelta(minutes=5), dust * 90 + hour.hour) for hour, dust in zip(_HOURS[:-9], _DUST)]
 AE31_LINES = [
     *text_file(2, "a.csv", AE31),
     *text_file(2, "old copies/a.csv", AE31[1:6]),
@@ -249,7 +254,7 @@ AE31_LINES = [
     *text_file(99, "a.csv", AE31[10:12]),
     *text_file(99, "b.csv", AE31[13:14]),
     *text_file(99, "c.csv", [ae31_line(BEFORE_1970 + timedelta(minutes=n), 0) for n in (0, 90, 200, 300)]),
-    *text_file(1, "week.csv", [ae31_line(h + timedelta(minutes=5), d * 90 + h.hour) for h, d in zip(_HOURS[:-9], _DUST)]),
+    *text_file(1, "week.csv", _WEEK),
 ]
 
 _NORTH = "avo/north_yard_avo_hourly-20240105.parquet"
@@ -272,6 +277,7 @@ AVO_ARCHIVE = [
 ]
 
 _MINUTE = [("0", 0.0), ("59", 1.0), ("62", 0.01), ("110", 2.0), ("111", 0.0), ("0112", 1.0), ("9", nan), ("x", 1.0)]
+_MASSES = [(0.7 * dust - hour.hour % 7 + hour.day % 3) / 1000 for hour, dust in zip(_HOURS[:60], _DUST)]
 FIDAS_ARCHIVE = [
     (2, "a", at("10:00:00"), cells(*_MINUTE)),
     (2, "a", at("10:00:00"), cells(*_MINUTE)),
@@ -285,10 +291,7 @@ FIDAS_ARCHIVE = [
     (99, "z", None, cells(("1", None))),
     (99, "y", None, []),
     (2, "e", at("09:59:00"), cells(("60", 1.0))),
-    *(
-        (1, f"{hour:%d}", hour + timedelta(minutes=1), cells(("62", (0.7 * dust - hour.hour % 7 + hour.day % 3) / 1000)))
-        for hour, dust in zip(_HOURS[:60], _DUST)
-    ),
+    *((1, f"{hour:%d}", hour + timedelta(minutes=1), cells(("62", mass))) for hour, mass in zip(_HOURS, _MASSES)),
 ]
 
 _OZONE_LINES = [

@@ -115,7 +115,8 @@ def test_gap_fill_never_learns_from_test_days(spark, tmp_path):
     first = _predictions(spark, tmp_path / "a", lambda n: n % 17, soot)
     held_out = {n for n, (_, role, _) in enumerate(first) if role == "test"}
     assert len(held_out) == 48
-    assert_rows(_predictions(spark, tmp_path / "b", lambda n: n % 17, lambda n: 1e6 if n in held_out else soot(n)), first)
+    second = _predictions(spark, tmp_path / "b", lambda n: n % 17, lambda n: 1e6 if n in held_out else soot(n))
+    assert_rows(second, first)
 
 
 def test_gap_fill_predicts_nothing_from_constant_dust(spark, tmp_path):

@@ -13,11 +13,15 @@ from tests.statements import JOBS, SQL
 def sizes_on_empty_input(request, spark, empty_dir, tmp_path_factory):
     """The selected jobs, started ahead in a few threads, as one alone would leave most cores idle."""
     no_files = str(tmp_path_factory.mktemp("no-files"))
+    options = {
+        "avo_compile_files": {"data_dir": empty_dir, "folder": no_files},
+        "import_files": {"data_dir": str(tmp_path_factory.mktemp("new")), "table": "fidas_archive", "folder": no_files},
+        "parquet_schema_check": {"data_dir": no_files, "known_good": f"{empty_dir}/stations.parquet"},
+    }
 
     def run(job: str) -> int:
-        if job == "avo_compile_files":
-            return JOBS[job](spark, empty_dir, folder=no_files).count()
-        return JOBS[job](spark, no_files if job.endswith("_files") else empty_dir).count()
+        usual = {"data_dir": no_files if job.endswith("_files") else empty_dir}
+        return JOBS[job](spark, **options.get(job, usual)).count()
 
     items = [item for item in request.session.items if "sizes_on_empty_input" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

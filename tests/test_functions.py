@@ -40,7 +40,8 @@ def test_three_decimals_follow_the_exact_binary_value(check):
 
 
 def test_power_of_ten_ratio(check):
-    check(numbers.power_of_ten_ratio(F.lit(20.0), F.col("x")), {300: 0.1, 20: 1, 0.1: 100, 0: 1, -3: 1, None: 1}, "double")
+    cases = {300: 0.1, 20: 1, 0.1: 100, 0: 1, -3: 1, None: 1}
+    check(numbers.power_of_ten_ratio(F.lit(20.0), F.col("x")), cases, "double")
 
 
 def test_white_space_is_only_space_tab_and_line_ends(check):
@@ -58,7 +59,8 @@ def test_slug(check):
 
 def test_stamps_must_be_real_times_in_the_exact_form(check):
     bad = ["2023-02-29T00:00:00", "2024-01-05T24:00:00", "2024-1-05T10:00:00", "0000-01-01T00:00:00", "2024-01-05"]
-    check(times.parse_stamp(F.col("x")), {"2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(bad))
+    good = {"2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59)}
+    check(times.parse_stamp(F.col("x")), good | dict.fromkeys(bad))
     zoned = {"2024-01-05T10:00:00.5+02:30": at("07:30:00.5"), "2024-01-05T10:00:00.1234567Z": None}
     check(times.parse_zoned_stamp(F.col("x")), zoned)
 

@@ -129,7 +129,8 @@ def test_fill_days(spark):
 
 
 def _values(spark, groups: list[list[float]]):
-    return spark.createDataFrame([(n, float(v)) for n, group in enumerate(groups) for v in group], "key int, val double")
+    rows = [(key, float(value)) for key, group in enumerate(groups) for value in group]
+    return spark.createDataFrame(rows, "key int, val double")
 
 
 def test_exact_quantiles(spark, rng):

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 
 from airledger.instruments import avo
 from airledger.sinks.tables import read_published
-from airledger.sources.files import read_pull_files, read_text_lines
-from tests.builders import ae31_line, at, entry, pull, zipped
-from tests.compare import rows_of
-from tests.statements import JOBS
+from airledger.sources.files import MAX_WHOLE_FILE_BYTES, read_csv_lines, read_pull_files
+from tests.builders import ae31_line, at, aurora_minute, deliver, entry, ozone_record, pull, zipped
+from tests.compare import assert_rows, rows_of, run_sql
+from tests.odd_rows import STATIONS
+from tests.statements import JOBS, SQL
 
 
 def _put(file: Path, content: str | bytes | dict) -> None:
@@ -40,10 +41,20 @@ def test_csv_files_with_headers_copies_and_both_layouts(spark, tmp_path, target)
     assert rows_of(JOBS["ae31_compile_files"](spark, str(raw), layout="v61", station_id=7), "ir880") == [(6.0,)]
 
 
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    n_lines = MAX_WHOLE_FILE_BYTES // 100
+    _put(tmp_path / "a b/large.csv", "".join(f"{n:0100d}\r\n" for n in range(1, n_lines + 1)))
+    _put(tmp_path / "a b/small.csv", f"{1:0100d}")
+    lines = read_csv_lines(spark, str(tmp_path), station_id=1)
+    in_place = lines.where("line_text = lpad(line_no, 100, '0')").groupBy("file_path").count()
+    assert rows_of(in_place) == [(f"file:{tmp_path}/a b/large.csv", n_lines), (f"file:{tmp_path}/a b/small.csv", 1)]
+    assert lines.count() == n_lines + 1
+
+
 def test_a_file_needs_a_station(spark, tmp_path):
     _put(tmp_path / "a.csv", "x")
     with pytest.raises(PySparkException, match="No station_id"):
-        read_text_lines(spark, str(tmp_path)).collect()
+        read_csv_lines(spark, str(tmp_path)).collect()
 
 
 def test_minute_files_with_differing_columns(spark, tmp_path, target):
@@ -93,3 +104,77 @@ def test_saved_pulls_with_repeated_keys(spark, tmp_path):
     _put(tmp_path / "pulls/a.json", body[:-1] + ', "name": "North Yard"}')
     entries = avo.entries(avo.check_pulls(read_pull_files(spark, str(tmp_path), station_id=1)))
     assert rows_of(entries, "site", "dtm", "pm25_conc") == [("north_yard", at("10:00:00"), 2.0)]
+
+
+def test_loose_and_zipped_hourly_files_compile_together(spark, tmp_path):
+    def ozone_line(clock: str) -> str:
+        return f"{at(clock)} {ozone_record(at(clock))}\n"
+
+    _put(tmp_path / "49i-1.dat", "pcdate pctime\n" + ozone_line("10:00:00"))
+    _put(tmp_path / "2024/aurora3000-1.csv", aurora_minute(at("10:00:00"), 2))
+    _put(tmp_path / "sent/49i-1.zip", zipped({"49i-1.dat": ozone_line("10:00:00") + ozone_line("10:01:00")}))
+    ozone = JOBS["ozone_compile_files"](spark, str(tmp_path), station_id=1)
+    assert rows_of(ozone, "dtm") == [(at("10:00:00"),), (at("10:01:00"),)]
+    assert rows_of(JOBS["aurora_compile_files"](spark, str(tmp_path), station_id=1), "ssp2") == [(2.0,)]
+
+
+def test_download_files_read_back_as_their_records(spark, odd_dir, target):
+    records = JOBS["ozone_buffer_backfill"](spark, odd_dir, target).drop("seq", "line_no", "download_at").distinct()
+    for folder in ("archive", "staging"):
+        assert_rows(JOBS["ozone_buffer_files"](spark, f"{target}/{folder}"), rows_of(records))
+    assert len(list(Path(target, "staging/station_id=1").iterdir())) == 3
+
+
+def test_acquired_sensor_files_compile(spark, odd_dir, target):
+    JOBS["avo_pull_upsert"](spark, odd_dir, target)
+    listed = {station[3] for station in STATIONS if station[3]}
+    expected = [row for row in rows_of(run_sql(SQL["stream_avo_dedup"], odd_dir)) if row[0] in listed]
+    assert_rows(JOBS["avo_compile_files"](spark, odd_dir, folder=f"{target}/staging"), expected)
+
+
+def test_importing_a_log_that_grows(spark, tmp_path):
+    log, data_dir = tmp_path / "raw/collector.log", str(tmp_path / "data")
+    lines = ["2024-01-05T10:00:00, ERROR, app, failed, twice", "Traceback", "2024-01-05T10:00:01, INFO, app, fine"]
+    for length, n_new in ((2, 2), (3, 1), (3, 0)):
+        _put(log, "\n".join(lines[:length]) + "\n")
+        new = JOBS["import_files"](spark, data_dir, table="log_lines", folder=str(log.parent), station_id=1)
+        assert new.count() == n_new
+    entries = rows_of(JOBS["log_entries"](spark, data_dir), "message", "detail")
+    assert entries == [("failed, twice", "Traceback"), ("fine", None)]
+
+
+def test_imported_minute_files_keep_their_own_columns(spark, tmp_path):
+    raw, data_dir = tmp_path / "raw files/station_id=3", str(tmp_path / "data")
+    _put(raw / "a.parquet", {"60": [1.0], "dtm": [_utc("10:00:00")]})
+    JOBS["import_files"](spark, data_dir, table="fidas_archive", folder=str(raw))
+    _put(raw / "b.parquet", {"110": [1.0], "dtm": [_utc("11:00:00")]})
+    assert JOBS["import_files"](spark, data_dir, table="fidas_archive", folder=str(raw)).count() == 1
+    drift = rows_of(JOBS["fidas_schema_drift"](spark, data_dir), "code", "difference")
+    assert drift == [("110", "added"), ("60", "missing")]
+
+
+def test_reconciling_imported_folders(spark, tmp_path):
+    staging, server, data_dir = tmp_path / "staging", tmp_path / "server", str(tmp_path / "data")
+    deliver(data_dir, "stations", [(1, "A", None, None, None, None, f"file:{staging}", "./in")])
+    for name, sent in (("a", "whole"), ("b", "who"), ("c", None)):
+        _put(staging / "sub" / name, "whole")
+        if sent:
+            _put(server / "in/sub" / name, sent)
+    JOBS["import_files"](spark, data_dir, table="staged_files", folder=str(staging), station_id=1)
+    JOBS["import_files"](spark, data_dir, table="remote_files", folder=str(server))
+    statuses = rows_of(JOBS["transfer_reconcile"](spark, data_dir), "remote_path", "status")
+    assert statuses == [("in/sub/a", "done"), ("in/sub/b", "size_mismatch"), ("in/sub/c", "missing")]
+
+
+def test_schemas_against_a_known_good_file(spark, tmp_path):
+    _put(tmp_path / "good.parquet", {"ts": ["x"], "pm1": [1.0]})
+    _put(tmp_path / "a/reordered.parquet", {"pm1": [1.0], "ts": ["x"]})
+    _put(tmp_path / "a/other.parquet", {"ts": [1], "co2": [1.0]})
+    _put(tmp_path / "broken.parquet", "made up for the test, and no Parquet")
+    result = JOBS["parquet_schema_check"](spark, str(tmp_path), known_good=str(tmp_path / "good.parquet"))
+    assert [(Path(path).stem, *rest) for path, *rest in rows_of(result)] == [
+        ("other", "co2", None, "double", "added"),
+        ("other", "pm1", "double", None, "missing"),
+        ("other", "ts", "string", "int64", "type"),
+        ("broken", None, None, None, "unreadable"),
+    ]

@@ -42,7 +42,8 @@ def test_completeness(spark, data_dir):
 
 
 def test_hourly_alignment(spark, data_dir):
-    factors = {("ae31", "ir880"): 1e-3, ("aurora", "ssp2"): 1, ("ozone", "o3"): 1, ("fidas", "62"): 1e3, ("avo", "pm25"): 1}
+    factors = {("ae31", "ir880"): 1e-3, ("aurora", "ssp2"): 1, ("ozone", "o3"): 1}
+    factors |= {("fidas", "62"): 1e3, ("avo", "pm25"): 1}
     hours = grouped(
         ((station, full_hour(dtm - timedelta(microseconds=instrument != "avo"))), ((instrument, variable), val))
         for station, instrument, variable, dtm, val in expected_readings(data_dir)

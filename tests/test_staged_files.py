@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import datetime, timedelta
 from fnmatch import fnmatchcase
 from pathlib import Path
-from statistics import fmean
 
 import pytest
 
@@ -20,7 +19,8 @@ from tests.compare import assert_rows, rows_of
 
 
 def _zips(data_dir: str) -> list[tuple]:
-    return [row for row in table(data_dir, "staged_files", "station_id", "file_path", "zip_bytes") if row[2] is not None]
+    files = table(data_dir, "staged_files", "station_id", "file_path", "zip_bytes")
+    return [file for file in files if file[2] is not None]
 
 
 def test_zip_lines(spark, data_dir, target):
@@ -115,13 +115,6 @@ def test_zips_arriving_between_restarts(spark, data_dir, tmp_path, target):
             file.write_bytes(content)
         summary = stream_zip_ingest(spark, str(incoming), target)
 
-    expected = []
-    for instrument, leading in (("ozone", 4), ("aurora", 3)):
-        rows = compiled(data_dir, instrument)
-        assert_rows(spark.read.parquet(f"{target}/{instrument}").drop("since"), rows)
-        for (station, day), group in grouped(((row[0], row[1].date()), row) for row in rows).items():
-            times = [row[1] for row in group]
-            values = [row[leading] for row in group if row[leading] is not None and math.isfinite(row[leading])]
-            mean = fmean(values) if values else None
-            expected.append((station, instrument, day, len(group), min(times), max(times), mean))
-    assert_rows(summary, expected)
+    for instrument in ("ozone", "aurora"):
+        assert_rows(spark.read.parquet(f"{target}/{instrument}").drop("since"), compiled(data_dir, instrument))
+    assert_rows(summary, brute_force.daily_zip_summary(data_dir))

@@ -89,7 +89,8 @@ def _archived(target: str, file: str) -> list[str]:
 
 
 def test_a_late_line_takes_its_place_below_the_one_header(spark, tmp_path, target):
-    rows = feed(1, [(at(clock), "ae31", ae31_wire(n)) for n, clock in enumerate(["10:00:00.9", "10:05:00", "11:00:00"])])
+    clocks = ["10:00:00.9", "10:05:00", "11:00:00"]
+    rows = feed(1, [(at(clock), "ae31", ae31_wire(n)) for n, clock in enumerate(clocks)])
     deliver(tmp_path, "serial_lines", rows[1:])
     JOBS["ae31_acquisition"](spark, str(tmp_path), target)
     next_hour = snapshot(target, "ae31-2024010511.*")
@@ -107,8 +108,21 @@ def test_a_late_line_takes_its_place_below_the_one_header(spark, tmp_path, targe
     assert rows_of(compiled, "dtm", "ir880") == [(at("10:00:00"), 0), (at("10:05:00"), 1), (at("11:00:00"), 2)]
 
 
+@pytest.mark.parametrize(
+    ("minutes", "lines_per_file"),
+    [(10, {"05/ae31-202401051000.csv": 1, "05/ae31-202401051120.csv": 1}), (1440, {"ae31-20240105.csv": 2})],
+)
+def test_other_reporting_intervals(spark, tmp_path, target, minutes, lines_per_file):
+    for row in feed(1, [(at(clock), "ae31", ae31_wire()) for clock in ("10:09:59", "11:25:00")]):
+        deliver(tmp_path, "serial_lines", [row])
+        JOBS["ae31_acquisition"](spark, str(tmp_path), target, file_minutes=minutes)
+    found = {file: len(_archived(target, file)) - 1 for file in snapshot(f"{target}/archive")}
+    assert found == {f"station_id=1/2024/01/{file}": count for file, count in lines_per_file.items()}
+
+
 def test_minutes_that_share_a_label_stay_two_lines(spark, tmp_path, target):
-    readings = [aurora_reading(at(clock), value) for clock, value in (("10:03:05", 1), ("10:03:55", 2), ("10:04:20", 4))]
+    values = {"10:03:05": 1, "10:03:55": 2, "10:04:20": 4}
+    readings = [aurora_reading(at(clock), value) for clock, value in values.items()]
     deliver(tmp_path, "serial_lines", feed(1, [(at("10:05:00"), "aurora", line) for line in [*readings, "torn"]]))
     JOBS["aurora_acquisition"](spark, str(tmp_path), target)
     assert _archived(target, "station_id=1/2024/01/05/aurora3000-2024010510.csv") == [
@@ -122,7 +136,8 @@ def test_minutes_that_share_a_label_stay_two_lines(spark, tmp_path, target):
 def test_an_ozone_only_network_needs_no_other_feed_and_its_zips_compile(spark, tmp_path, target):
     record = ozone_record(at("09:58:00"), 31.5)
     deliver(tmp_path, "stations", [STATIONS[1]])
-    deliver(tmp_path, "ozone_replies", feed(2, [(at("10:00:01"), "lr00", f"lr00\n{record}*sum"), (at("10:01:01"), "lr00", None)]))
+    replies = [(at("10:00:01"), "lr00", f"lr00\n{record}*sum"), (at("10:01:01"), "lr00", None)]
+    deliver(tmp_path, "ozone_replies", feed(2, replies))
     summary = JOBS["station_acquisition"](spark, str(tmp_path), target)
     assert rows_of(summary) == [(2, "ozone", 2, at("10:00:01"), at("10:01:01"))]
     lines = _archived(f"{target}/ozone", "station_id=2/2024/01/05/49i-2024010510.dat")
@@ -159,7 +174,7 @@ def test_an_alert_is_open_while_the_silence_lasts(spark, tmp_path, target):
 
 
 def test_late_readings_are_kept_whole(spark, tmp_path, target):
-    arrivals = [(at(clock), "aurora", aurora_reading(at("10:00:00"), n)) for n, clock in enumerate(["10:02:00", "10:02:01"])]
+    arrivals = [(at(f"10:02:0{n}"), "aurora", aurora_reading(at("10:00:00"), n)) for n in range(2)]
     deliver(tmp_path, "serial_lines", feed(1, arrivals))
     minutes = JOBS["stream_aurora_late_rows"](spark, str(tmp_path), target, delay_minutes=2)
     assert rows_of(minutes) == [(1, at("10:00:00"), 1, 1, 0.0)]
@@ -169,7 +184,8 @@ def test_late_readings_are_kept_whole(spark, tmp_path, target):
 def test_the_kept_level_is_a_parameter(spark, tmp_path, target):
     lines = [f"2024-01-05T10:00:00, {level}, app, text" for level in ("INFO", "WARNING")] + ["stray"]
     deliver(tmp_path, "log_lines", feed(1, [(at("10:00:00"), line, None) for line in lines]))
-    assert rows_of(JOBS["log_file_routing"](spark, str(tmp_path), target, level="warning"), "log_level") == [("WARNING",)]
+    kept = JOBS["log_file_routing"](spark, str(tmp_path), target, level="warning")
+    assert rows_of(kept, "log_level") == [("WARNING",)]
     assert rows_of(spark.read.parquet(f"{target}/no_entries"), "line_text") == [("stray",)]
     with pytest.raises(ValueError, match="Unknown level"):
         JOBS["log_file_routing"](spark, str(tmp_path), target, level="loud")
