@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.columns import stack
+from airledger.operators.columns import stack, with_filled_keys
 from airledger.operators.quantiles import exact_quantiles, tally
 from airledger.session import cut_lineage
 
@@ -35,7 +35,7 @@ def with_fences(rows: DataFrame, tallies: DataFrame, keys: Sequence[str]) -> Dat
 
 def box_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact quartiles, whiskers and the number of outliers per group."""
-    tallies = tally(values, keys)
+    tallies = tally(with_filled_keys(values, keys), keys)
     inside = F.when(F.isnull("side"), F.col("val"))
     return (
         with_fences(tallies, tallies, keys)

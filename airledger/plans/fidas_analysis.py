@@ -11,7 +11,7 @@ from airledger.instruments import fidas
 from airledger.operators.intervals import join_intervals
 from airledger.operators.quantiles import QUARTILES, exact_quantiles, tally
 from airledger.plans.fidas_archive import archive_rows, cell_values, compiled
-from airledger.session import output_folder
+from airledger.session import cut_lineage, output_folder
 from airledger.sinks.tables import publish
 from airledger.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def label_codes(codes: DataFrame, fields: DataFrame) -> DataFrame:
 
 def fidas_field_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every field code in the archive; codes that the dictionary lacks stay, unlabelled."""
-    counts = (
+    counts = cut_lineage(
         cell_values(read_table(spark, data_dir, "fidas_archive"))
         .where("code is not null")
         .groupBy(*_FIELD)
@@ -66,27 +66,33 @@ def fidas_field_series(spark: SparkSession, data_dir: str, code: str = "59") ->
 
 def fidas_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every field of every station: counts, mean, spread and exact quartiles."""
-    rows = compiled(archive_rows(spark, data_dir))
-    values = cell_values(rows).withColumn("val", finite("val"))
-    moments = values.groupBy(*_FIELD).agg(
-        F.count("*").alias("n_cells"),
-        F.count("val").alias("n_values"),
-        F.avg("val").alias("mean_value"),
-        F.stddev_samp("val").alias("std_value"),
+    # Values that are not finite are tallied as null. One more cell per row, without a code, counts the rows.
+    rows = compiled(archive_rows(spark, data_dir)).withColumn("cells", F.expr("concat(cells, array(null))"))
+    tallies = cut_lineage(tally(cell_values(rows).withColumn("val", finite("val")), _FIELD))
+    fields = tallies.groupBy(*_FIELD).agg(
+        F.sum("copies").alias("n_cells"),
+        F.expr("sum(if(val is null, 0, copies)) as n_values"),
+        F.expr("sum(val * copies) / sum(if(val is null, null, copies)) as mean_value"),
         F.min("val").alias("min_value"),
         F.max("val").alias("max_value"),
     )
-    quartiles = exact_quantiles(tally(values.where("val is not null"), _FIELD), _FIELD).drop("n_values")
+    stations = fields.where("code is null").selectExpr("station_id", "n_cells as n_rows")
+    values = tallies.where("val is not null")
+    squares = values.join(fields, _FIELD).groupBy(*_FIELD).agg(F.expr("sum(copies * pow(val - mean_value, 2)) squares"))
     return (
-        moments.join(quartiles, _FIELD, "left")
-        .join(rows.groupBy("station_id").agg(F.count("*").alias("n_rows")), "station_id", "left")
+        fields.where("code is not null")
+        .join(squares, _FIELD, "left")
+        .join(exact_quantiles(values, _FIELD).drop("n_values"), _FIELD, "left")
+        .join(stations, "station_id", "left")
         .selectExpr(
             *_FIELD,
             "n_values",
             "n_cells - n_values as n_not_finite",
             "n_rows - n_cells as n_null",
             "mean_value",
-            "if(n_values > 1 and min_value = max_value, 0d, std_value) as std_value",
+            """case when n_values < 2 then null
+                    when min_value = max_value then 0
+                    else sqrt(squares / (n_values - 1)) end as std_value""",
             "min_value",
             *QUARTILES,
             "max_value",
@@ -117,22 +123,25 @@ def fidas_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fidas_daily_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily dust means and maxima in µg/m³, leaving out every time at which an alarm was raised."""
-    rows = compiled(archive_rows(spark, data_dir))
-    raises_alarm = F.exists(
-        "cells", lambda cell: cell["code"].isin(*fidas.ALARM_CODES) & is_finite(cell["val"]) & (cell["val"] != 0)
-    )
-    alarms = rows.groupBy("station_id", "dtm").agg(F.max(raises_alarm).alias("alarmed")).where("alarmed")
-    used = F.when(F.isnull("alarmed"), F.col("val"))
+    is_mass = F.col("code").isin(*fidas.MASS_CODES)
+    is_alarm = F.col("code").isin(*fidas.ALARM_CODES) & (F.col("val") != 0)
+    # However many versions a time has, it is reduced to one row per code before the window.
+    alarmed = F.max(~is_mass).over(Window.partitionBy("station_id", "dtm"))
     return (
-        cell_values(rows.join(alarms, ["station_id", "dtm"], "left").withColumn("obs_date", F.to_date("dtm")))
-        .where(F.col("code").isin(*fidas.MASS_CODES) & is_finite("val"))
-        .groupBy("station_id", "obs_date", "code")
+        _finite_values(spark, data_dir)
+        .where(is_mass | is_alarm)
+        .groupBy("station_id", "dtm", "code")
+        .agg(F.count("*").alias("n"), F.sum("val").alias("total"), F.max("val").alias("peak"))
+        .withColumn("alarmed", alarmed)
+        .where(is_mass)
+        .groupBy("station_id", F.to_date("dtm").alias("obs_date"), "code")
         .agg(
-            F.count(used).alias("n_used"),
-            F.count("alarmed").alias("n_alarmed"),
-            (F.avg(used) * fidas.MICROGRAMS_PER_MILLIGRAM).alias("mean_ug"),
-            (F.max(used) * fidas.MICROGRAMS_PER_MILLIGRAM).alias("max_ug"),
+            F.expr("sum(if(alarmed, 0, n)) as n_used"),
+            F.expr("sum(if(alarmed, n, 0)) as n_alarmed"),
+            F.expr("sum(if(alarmed, null, total)) / sum(if(alarmed, null, n)) as mean_ug"),
+            F.expr("max(if(alarmed, null, peak)) as max_ug"),
         )
+        .withColumns({name: F.col(name) * fidas.MICROGRAMS_PER_MILLIGRAM for name in ("mean_ug", "max_ug")})
     )
 
 

@@ -91,7 +91,7 @@ def fidas_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fidas_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that each file has beyond, or lacks against, the station's earliest file."""
-    files = (
+    files = cut_lineage(
         read_table(spark, data_dir, "fidas_archive")
         .groupBy(*_FILE, F.col("cells.code").alias("codes"))
         .agg(F.min("dtm").alias("dtm"))

@@ -51,7 +51,7 @@ def entry(dtm: datetime | str, pm25: object = 10.5, **values) -> dict:
 
 
 def pull(name: object = "North Yard", current: object = None, **lists) -> str:
-    return json.dumps({"name": name, "historical": lists, "current": current})
+    return json.dumps({"name": name, "historical": lists, "current": current}, ensure_ascii=False)
 
 
 def sensor_row(path: str, *, text=None, time=None, dtm=None, pm25=10.0, hm=50.0) -> tuple:
