@@ -31,6 +31,11 @@ def measures() -> list[Column]:
     return [F.expr(f"float({raw}) as {name}") for name, raw in MEASURES.items()]
 
 
+def storage_period() -> Column:
+    """The period by which entries are stored. A pull reaches a year back, but only with its few coarse values."""
+    return F.when(F.col("granularity").isin("daily", "monthly"), "year").otherwise("month")
+
+
 def check_pulls(pulls: DataFrame) -> DataFrame:
     """Add each pull's parsed ``document``, its ``status`` and, if that is ``ok``, its ``site``."""
     name = json_string("document", "$.name")

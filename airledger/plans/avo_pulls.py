@@ -49,8 +49,13 @@ def avo_current_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def entry_journal(path: str) -> Journal:
+    """A journal of sensor entries in which a pull's reach into the past touches only small partitions."""
+    return Journal(path, "dtm", avo.storage_period(), owner=("site", "granularity"), apart_by=("granularity",))
+
+
 def upsert_latest(pulls: DataFrame, target: str) -> None:
-    """Merge a load of pulls into ``target/latest``, rewriting only the months of the sites it touches.
+    """Merge a load of pulls into ``target/latest``, rewriting only the periods of the sites it touches.
 
     ``target/versions`` remembers each version of a value with its newest sighting per load. The
     winner is chosen among those, so loads may come in any order and any number of times.
@@ -61,12 +66,11 @@ def upsert_latest(pulls: DataFrame, target: str) -> None:
         .groupBy(*_SERIES_POINT, *avo.measures())
         .agg(F.max(sighting).alias("sighting"))
     )
-    journal = Journal(f"{target}/versions", "dtm", "month", owner=("site", "granularity"), has_repeats=False)
-    file = F.format_string(
-        "granularity=%s/month=%s/%s.parquet", "granularity", F.date_format("dtm", "yyyy-MM"), safe_name("site")
-    )
-    with journal.revising(versions) as months:
-        write_parquet_files(_newest_versions(months).withColumn("file", file), f"{target}/latest", ["dtm"])
+    journal = entry_journal(f"{target}/versions")
+    since = F.date_format(journal.period_start(), "yyyy-MM-dd")
+    file = F.format_string("granularity=%s/since=%s/%s.parquet", "granularity", since, safe_name("site"))
+    with journal.revising(versions) as periods:
+        write_parquet_files(_newest_versions(periods).withColumn("file", file), f"{target}/latest", ["dtm"])
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:

@@ -125,36 +125,48 @@ def new_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.select("station_id", F.col("minute_start").alias("dtm"), "cells")
 
 
-def merge_summary(before: DataFrame, offered: DataFrame, after: DataFrame) -> DataFrame:
-    """Per station and hour, the rows before a merge, offered to it and after it, and the final codes."""
+def start_archive(archive: DataFrame, target: str) -> DataFrame:
+    """Bring the earlier files' rows into ``target/archive``, and return the times that it then holds."""
+    merge_into_hours(usable(archive), f"{target}/archive")
+    return cut_lineage(read_hours(archive.sparkSession, f"{target}/archive").select("station_id", "dtm"))
+
+
+def merge_and_stage(rows: DataFrame, target: str) -> None:
+    """Merge new rows into ``target/archive``, and copy the hours that change to ``target/staging``."""
+    merge_into_hours(rows, f"{target}/archive", staging=f"{target}/staging")
+
+
+def merge_summary(before: DataFrame, offered: DataFrame, target: str) -> DataFrame:
+    """Per station and hour, the rows before a merge, offered to it and now stored, and the stored codes."""
     hour = ["station_id", F.date_trunc("hour", "dtm").alias("hour_start")]
-    codes = after.select(*hour, "cells.code").distinct().withColumn("code", F.explode("code")).distinct()
-    counted = {"n_before": before.select(hour), "n_new": offered.select(hour), "n_after": after.select(hour)}
-    counted["n_codes"] = codes.drop("code")
+    stored = (
+        read_hours(before.sparkSession, f"{target}/archive")
+        .groupBy(*hour, F.col("cells.code").alias("codes"))
+        .count()
+        .select("*", F.posexplode("codes").alias("position", "code"))
+        .withColumn("n_after", F.expr("if(position = 0, count, 0)"))
+    )
+    counted = [before.select(*hour, F.lit(1).alias("n_before")), offered.select(*hour, F.lit(1).alias("n_new")), stored]
     return (
-        stack([rows.withColumn(name, F.lit(True)) for name, rows in counted.items()])
+        stack(counted)
         .groupBy("station_id", "hour_start")
-        .agg(*(F.count(name).alias(name) for name in counted))
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) as {name}") for name in ("n_before", "n_new", "n_after")),
+            F.count_distinct("code").alias("n_codes"),
+        )
     )
 
 
-def upsert_archive(archive: DataFrame, loads: list[DataFrame], target: str) -> DataFrame:
-    """Bring ``archive`` into ``target/archive``, merge each load into it, and stage the hours that change.
-
-    Returns the :func:`merge_summary`, in which a row that several loads offer counts once.
-    """
-    spark, folder = archive.sparkSession, f"{target}/archive"
-    merge_into_hours(usable(archive), folder)
-    before = cut_lineage(read_hours(spark, folder).select("station_id", "dtm"))
-    for load in loads:
-        merge_into_hours(load, folder, staging=f"{target}/staging")
-    return merge_summary(before, stack(loads).distinct(), read_hours(spark, folder))
-
-
 def fidas_archive_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the datagrams' minute medians into the hourly archive; running it again changes nothing."""
-    offered = cut_lineage(new_minutes(spark, data_dir))
-    return upsert_archive(archive_rows(spark, data_dir), [offered], output_folder(spark, target, "fidas"))
+    target = output_folder(spark, target, "fidas")
+    before, offered = run_together(
+        spark,
+        lambda: start_archive(archive_rows(spark, data_dir), target),
+        lambda: cut_lineage(new_minutes(spark, data_dir)),
+    )
+    merge_and_stage(offered, target)
+    return merge_summary(before, offered, target)
 
 
 JOBS = (fidas_compile_files, fidas_compile, fidas_file_shapes, fidas_schema_drift, fidas_archive_upsert)

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -83,9 +84,8 @@ def merge_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], stag
     Stored files are opened by name when a task runs. If a retry finds one replaced already, it
     reads rows that it was going to add anyway, so the outcome is the same.
     """
-    rows = rows.distinct()
     if not folders.children(rows.sparkSession, folder):
-        write_parquet_files(rows, folder, order, staging)
+        write_parquet_files(rows.distinct(), folder, order, staging)
         return
     with cached(rows):
         offered = rows.withColumn("_is_new", F.lit(True))
@@ -151,7 +151,7 @@ def _resolve(root: str, file: str) -> tuple[fs.FileSystem, str]:
     scheme, _, location = root.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), f"{location}/{file}"
-    file_system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}")
+    file_system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, '/:@')}")
     return file_system, f"{base}/{file}"
 
 
@@ -162,6 +162,11 @@ def replacing(root: str, file: str) -> Iterator[pa.NativeFile]:
     parent = posixpath.dirname(path)
     file_system.create_dir(parent)
     unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
-    with file_system.open_output_stream(unfinished, compression=None) as output:
-        yield output
+    output = file_system.open_output_stream(unfinished, compression=None)
+    try:
+        with output:
+            yield output
+    except BaseException:
+        file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, path)

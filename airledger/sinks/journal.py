@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,16 +26,18 @@ _PARTITION = "since"
 class Journal:
     """Rows at ``path``, filed by their ``time`` and revised per ``owner`` and ``period``.
 
-    ``period`` is an hour, day or month. ``key`` identifies a row; by default all its columns do.
-    Switching off ``has_repeats`` spares a shuffle where no single load holds a row twice.
+    ``period`` is ``hour``, ``day``, ``month`` or ``year``, or a column that gives one of these. ``key``
+    identifies a row; by default all its columns do. Switching off ``has_repeats`` spares a shuffle where
+    no single load holds a row twice. Rows that differ in ``apart_by`` never share a partition.
     """
 
     path: str
     time: str
-    period: str = "day"
+    period: Column | str = "day"
     owner: tuple[str, ...] = ("station_id",)
     key: tuple[str, ...] | None = None
     has_repeats: bool = True
+    apart_by: tuple[str, ...] = ()
 
     def add(self, rows: DataFrame) -> None:
         """Record the rows that are not recorded yet."""
@@ -56,7 +58,7 @@ class Journal:
             dates = touched_partitions(load, _PARTITION)
             new = not_in(load, read_stored(spark, self.path, load.schema, dates), self.key)
             append(new, self.path, [_PARTITION], [*self.owner, self.time])
-            period = F.date_trunc(self.period, self.time).alias("_period")
+            period = self.period_start().alias("_period")
             touched = load.select(*self.owner, period).distinct()
             recorded = read_stored(spark, self.path, rows.schema, dates).select("*", period)
             yield recorded.join(touched, touched.columns, "left_semi").select(*rows.columns)
@@ -69,6 +71,9 @@ class Journal:
         folders.create(spark, self.path)
         return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
+    def period_start(self) -> Column:
+        return F.call_function("date_trunc", F.lit(self.period), self.time)
+
     def _filed(self, rows: DataFrame) -> DataFrame:
-        first_day = F.trunc(self.time, "month") if self.period == "month" else F.to_date(self.time)
-        return (rows.distinct() if self.has_repeats else rows).withColumn(_PARTITION, first_day)
+        partition = F.concat_ws("_", *self.apart_by, F.to_date(self.period_start()))
+        return (rows.distinct() if self.has_repeats else rows).withColumn(_PARTITION, partition)

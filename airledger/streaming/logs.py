@@ -21,17 +21,17 @@ _MESSAGE_SCHEMA = "station_id bigint, seq bigint, message_text string"
 def log_file_routing(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, level: str = "ERROR"
 ) -> DataFrame:
-    """Keep the entries from ``level`` up, and lower ones that ask for it, in a log per month and station."""
+    """Keep the entries from ``level`` up, and lower ones that ask for it, in a log per day and station."""
     target = output_folder(spark, target, "logs")
     is_kept = collector.at_least(level) | (F.col("to_logfile") & collector.at_least(LOWEST_LEVEL_ON_REQUEST))
-    no_entries = Journal(f"{target}/no_entries", time="received_at", period="month", key=FEED_KEY)
+    no_entries = Journal(f"{target}/no_entries", time="received_at", key=FEED_KEY)
 
     def route(batch: DataFrame, _: int) -> None:
         lines = collector.with_entry(batch)
-        kept = lines.where(is_kept).select(*collector.ENTRY_COLUMNS, F.trunc("received_at", "month").alias("month"))
+        kept = lines.where(is_kept).select(*collector.ENTRY_COLUMNS, F.to_date("received_at").alias("day"))
         run_together(
             batch.sparkSession,
-            lambda: append_new(kept.distinct(), f"{target}/kept", ["month", "station_id"], ["seq"], key=FEED_KEY),
+            lambda: append_new(kept.distinct(), f"{target}/kept", ["day", "station_id"], ["seq"], key=FEED_KEY),
             lambda: no_entries.add(lines.where("dtm is null").select(*batch.columns)),
         )
 

@@ -75,7 +75,7 @@ def test_an_interrupted_write_leaves_the_old_file(tmp_path):
     with pytest.raises(InterruptedError), replacing(f"file:{tmp_path}", "file") as output:
         output.write(b"new")
         raise InterruptedError
-    assert (tmp_path / "file").read_text() == "old" and list(snapshot(tmp_path)) == ["file"]
+    assert (tmp_path / "file").read_text() == "old" and list(tmp_path.iterdir()) == [tmp_path / "file"]
 
 
 def test_merging_rewrites_and_stages_only_files_that_gain_rows(spark, tmp_path):
