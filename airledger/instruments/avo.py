@@ -60,31 +60,38 @@ def entry_time(element: Column | str) -> Column:
     return parse_zoned_stamp(F.try_variant_get(element, "$.ts", "string"))
 
 
-def pull_elements(checked: DataFrame) -> DataFrame:
-    """One row per list ``element`` of the good pulls, with ``element_no`` from 0 and its ``dtm``."""
+def pull_elements(checked: DataFrame, *keep: str) -> DataFrame:
+    """One row per list ``element`` with ``element_no`` from 0 and ``dtm``, or of nulls where there is none."""
     lists = F.create_map(*(part for name in GRANULARITIES for part in (F.lit(name), history(name))))
-    listed = (
-        checked.where("status = 'ok'")
-        .select(*_PULL, "site", F.explode(lists).alias("granularity", "elements"))
-        .select(*_PULL, "site", "granularity", F.posexplode("elements").alias("element_no", "element"))
-    )
+    each_list = F.explode_outer(F.when(F.col("status") == "ok", lists)).alias("granularity", "elements")
+    each_element = F.posexplode_outer("elements").alias("element_no", "element")
+    listed = checked.select(*_PULL, *keep, each_list).select(*_PULL, *keep, "granularity", each_element)
     return compute_once(listed, dtm=entry_time("element"))
 
 
 def entries(checked: DataFrame) -> DataFrame:
     """The well-formed entries of the good pulls, flattened, with 32-bit values."""
     values = (json_number("element", f"$.{path}").cast("float") for path in VALUE_PATHS)
-    return pull_elements(checked).where("dtm is not null").withColumns(dict(zip(RAW_VALUES, values))).drop("element")
+    well_formed = pull_elements(checked, "site").where("dtm is not null")
+    return well_formed.withColumns(dict(zip(RAW_VALUES, values))).drop("element")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The ill-formed pulls and the ill-formed entries of the others, each with reason and text."""
-    pulls = checked.where("status != 'ok'").selectExpr(*_PULL, "status as reason", "body as json_text")
-    bad_entries = pull_elements(checked).where("dtm is null")
-    bad_entries = bad_entries.selectExpr(
-        *_PULL, "granularity", "element_no", "'bad_entry' as reason", "to_json(element) as json_text"
+    is_ok = F.col("status") == "ok"
+    # An ill-formed pull has no lists, and passes through as one row that carries its text.
+    texts = checked.withColumn("body", F.when(~is_ok, F.col("body")))
+    return (
+        pull_elements(texts, "status", "body")
+        .where(~is_ok | (F.isnotnull("element_no") & F.isnull("dtm")))
+        .select(
+            *_PULL,
+            "granularity",
+            "element_no",
+            F.when(is_ok, "bad_entry").otherwise(F.col("status")).alias("reason"),
+            F.when(is_ok, F.to_json("element")).otherwise(F.col("body")).alias("json_text"),
+        )
     )
-    return bad_entries.unionByName(pulls, allowMissingColumns=True)
 
 
 def with_file_name_parts(rows: DataFrame) -> DataFrame:

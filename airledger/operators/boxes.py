@@ -60,6 +60,7 @@ def despike(values: DataFrame, keys: Sequence[str], max_in_row: int = MAX_VALUES
     Returns ``n_values``, ``n_removed`` and ``n_rounds`` (the passes that removed any) per group,
     with ``mean_value``, ``min_value`` and ``max_value`` of the values that remain.
     """
+    values = with_filled_keys(values, keys)
     sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
     sized = cut_lineage(values.select(*keys, "val").join(sizes, list(keys), "left"))
     group = [*keys, "_size"]

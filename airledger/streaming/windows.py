@@ -31,11 +31,14 @@ def stream_aurora_closed_minutes(
 ) -> DataFrame:
     """Append the nephelometer's means for each minute of arrival, once that minute is closed."""
     target = output_folder(spark, target, "aurora-closed")
+    # By its own arrival time, a reading could count as late while its minute is still open.
+    last_instant = F.date_trunc("minute", "received_at") + F.expr("interval 59.999999 seconds")
     minutes = _with_minute_start(
         aurora.readings(aurora.check_readings(pace.feed(spark, data_dir, "serial_lines")))
-        .withWatermark("received_at", delay)
+        .withColumn("due_by", last_instant)
+        .withWatermark("due_by", delay)
         .dropDuplicatesWithinWatermark(list(FEED_KEY))
-        .groupBy("station_id", F.window("received_at", "1 minute"))
+        .groupBy("station_id", F.window("due_by", "1 minute"))
         .agg(*aurora.means())
     )
     _append_minutes(minutes, target, pace)

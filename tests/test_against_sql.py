@@ -1,30 +1,25 @@
 """Every job that has a SQL statement gives the same rows as that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
+from tests.ahead import run_ahead
 from tests.compare import as_table, assert_same, run_sql
 from tests.statements import JOBS, SQL
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_dir, odd_dir):
-    """The selected jobs, started ahead in a few threads, as one alone would leave most cores idle."""
     folders = {"sample": sample_dir, "odd": odd_dir}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def run(job, data):
         return as_table(JOBS[job](spark, folders[data])), run_sql(SQL[job], folders[data])
 
-    pool = ThreadPoolExecutor(4)
-    yield {(case["job"], case["data"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, run, "job", "data")
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("job", SQL)
 def test_job_equals_its_sql(results, job, data):
-    result, expected = results[job, data].result()
+    result, expected = results(job, data)
     assert len(expected) > 0
     assert_same(result, expected)

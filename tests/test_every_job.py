@@ -1,17 +1,15 @@
 """What holds for all jobs: they cope with empty tables, and the command line can run them."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from airledger import cli
+from tests.ahead import run_ahead
 from tests.compare import assert_same, run_sql
 from tests.statements import JOBS, SQL
 
 
 @pytest.fixture(scope="module")
 def sizes_on_empty_input(request, spark, empty_dir, tmp_path_factory):
-    """The selected jobs, started ahead in a few threads, as one alone would leave most cores idle."""
     no_files = str(tmp_path_factory.mktemp("no-files"))
     options = {
         "avo_compile_files": {"data_dir": empty_dir, "folder": no_files},
@@ -23,15 +21,12 @@ def sizes_on_empty_input(request, spark, empty_dir, tmp_path_factory):
         usual = {"data_dir": no_files if job.endswith("_files") else empty_dir}
         return JOBS[job](spark, **options.get(job, usual)).count()
 
-    items = [item for item in request.session.items if "sizes_on_empty_input" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, job) for job in (item.callspec.params["job"] for item in items)}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, run, "job")
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_input_gives_an_empty_result(sizes_on_empty_input, job):
-    assert sizes_on_empty_input[job].result() == 0
+    assert sizes_on_empty_input(job) == 0
 
 
 def test_help_lists_every_job():

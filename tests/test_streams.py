@@ -2,7 +2,6 @@
 
 import os
 import zipfile
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -10,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.instruments import ae31, aurora, ozone
+from airledger.sinks.tables import read_stored
 from airledger.streaming.batches import Pace
+from tests.ahead import run_ahead
 from tests.builders import ae31_wire, at, aurora_reading, deliver, feed, ozone_record, snapshot, write_tables
 from tests.compare import as_table, assert_same, rows_of, run_sql
 from tests.odd_rows import STATIONS, TABLES
@@ -68,16 +69,12 @@ def _run_in_pieces(spark, folder: Path, job: str):
 
 @pytest.fixture(scope="module")
 def pieced(request, spark, tmp_path_factory):
-    """The selected jobs, started ahead in a few threads, as one alone would leave most cores idle."""
-    selected = [item.callspec.params["job"] for item in request.session.items if "pieced" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(_run_in_pieces, spark, tmp_path_factory.mktemp(job), job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, lambda job: _run_in_pieces(spark, tmp_path_factory.mktemp(job), job), "job")
 
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_cuts_repeats_and_a_crash_change_nothing(pieced, odd_dir, job):
-    assert_same(pieced[job].result(), run_sql(SQL[job], odd_dir))
+    assert_same(pieced(job), run_sql(SQL[job], odd_dir))
 
 
 def _archived(target: str, file: str) -> list[str]:
@@ -189,3 +186,33 @@ def test_the_kept_level_is_a_parameter(spark, tmp_path, target):
     assert rows_of(spark.read.parquet(f"{target}/no_entries"), "line_text") == [("stray",)]
     with pytest.raises(ValueError, match="Unknown level"):
         JOBS["log_file_routing"](spark, str(tmp_path), target, level="loud")
+
+
+def test_bad_pulls_and_entries_are_quarantined(spark, odd_dir, target):
+    JOBS["avo_pull_upsert"](spark, odd_dir, target)
+    bodies = {row[:2]: row[3] for row in TABLES["avo_pulls"]}
+    checks = rows_of(run_sql(SQL["avo_pull_check"], odd_dir), "station_id", "seq", "status", "n_bad_entries")
+    quarantine = spark.read.parquet(f"{target}/quarantine").select("station_id", "seq", "reason", "json_text")
+    bad_pulls = [(station, seq, status, bodies[station, seq]) for station, seq, status, _ in checks if status != "ok"]
+    assert rows_of(quarantine.where("reason != 'bad_entry'")) == bad_pulls
+    bad_entries = quarantine.where("reason = 'bad_entry'").groupBy("station_id", "seq").count()
+    assert rows_of(bad_entries) == [(station, seq, count) for station, seq, _, count in checks if count]
+
+
+def test_bad_frames_are_quarantined_and_medians_staged(spark, odd_dir, target):
+    medians = JOBS["fidas_acquisition"](spark, odd_dir, target)
+    assert_same(read_stored(spark, f"{target}/staging", medians.schema), medians)
+    expected = run_sql(f"FROM ({SQL['fidas_quarantine']}) WHERE frame_no > 0", odd_dir)
+    assert_same(spark.read.parquet(f"{target}/quarantine").select(expected.column_names), expected)
+
+
+def test_a_minute_is_written_once_when_the_watermark_closes_it(spark, tmp_path, target):
+    clocks = ["10:00:10", "10:00:20", "10:10:59", "10:11:00", "10:00:30"]
+    rows = feed(1, [(at(clock), "aurora", aurora_reading(at(clock), n)) for n, clock in enumerate(clocks)])
+
+    def after(arrivals: list[tuple]) -> list[tuple]:
+        deliver(tmp_path, "serial_lines", arrivals)
+        return rows_of(JOBS["stream_aurora_closed_minutes"](spark, str(tmp_path), target), "minute_start", "ssp1")
+
+    assert after([rows[0], rows[2]]) == []
+    assert after(rows[:4]) == after(rows[4:]) == [(at("10:00:00"), 0.5)]
