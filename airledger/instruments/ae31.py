@@ -21,9 +21,15 @@ SAMPLING_MINUTES = 5
 NANOGRAMS_PER_MICROGRAM = 1000
 
 # The header that receivers of the hourly files expect: seven names per channel, the fifth blank.
-FILE_HEADER = ",".join(
-    [*LEADING_FIELDS, *map(str.upper, CHANNELS), "flow"]
-    + [f"{channel.upper()}_{n}" if n else "" for channel in CHANNELS for n in (1, 2, 3, 4, None, 5, 6)]
+FILE_HEADER = (
+    "dtm,id,date,time,UV370,B470,G520,Y590,R660,IR880,IR950,flow,"
+    "UV370_1,UV370_2,UV370_3,UV370_4,,UV370_5,UV370_6,"
+    "B470_1,B470_2,B470_3,B470_4,,B470_5,B470_6,"
+    "G520_1,G520_2,G520_3,G520_4,,G520_5,G520_6,"
+    "Y590_1,Y590_2,Y590_3,Y590_4,,Y590_5,Y590_6,"
+    "R660_1,R660_2,R660_3,R660_4,,R660_5,R660_6,"
+    "IR880_1,IR880_2,IR880_3,IR880_4,,IR880_5,IR880_6,"
+    "IR950_1,IR950_2,IR950_3,IR950_4,,IR950_5,IR950_6"
 )
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger import folders
 from airledger.operators.columns import spread, with_filled_keys
 from airledger.session import configure
 
 _FEED = "station_id bigint, seq bigint, received_at timestamp"
 
+# These two may instead be a JSON list of objects in ``<name>.json``, which is easier to edit.
+KEPT_BY_HAND = ("stations", "fidas_fields")
 SCHEMAS = {
     "stations": """station_id bigint, station_name string, instruments array<string>, avo_site string,
         reporting_minutes int, utc_offset_minutes int, staging_root string, remote_root string""",
@@ -32,7 +35,11 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     configure(spark)
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name])
+    if name in KEPT_BY_HAND and folders.exists(spark, f"{data_dir}/{name}.json"):
+        table = reader.json(f"{data_dir}/{name}.json", multiLine=True, mode="FAILFAST")
+    else:
+        table = reader.parquet(f"{data_dir}/{name}.parquet")
     return with_filled_keys(table, [key for key in ("station_id", "seq") if key in table.columns])
 
 

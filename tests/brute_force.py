@@ -57,10 +57,8 @@ def zip_lines(data_dir: str) -> list[tuple]:
 
 
 def _time(text: str, form: str) -> datetime:
-    time = datetime.strptime(text, form)
-    if time.strftime(form) != text:
-        raise ValueError(text)
-    return time
+    shape = re.sub("%.", "[0-9]{2}", form.replace("%Y", "[0-9]{4}"))
+    return datetime.strptime(_matching(shape, text), form)
 
 
 def _matching(pattern: str, text: str) -> str:

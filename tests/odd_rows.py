@@ -253,6 +253,7 @@ AE31_LINES = [
     *text_file(2, "header only.csv", AE31[:1]),
     *text_file(99, "a.csv", AE31[10:12]),
     *text_file(99, "b.csv", AE31[13:14]),
+    *text_file(99, "unsplit.csv", [AE31[1] + "\n"]),
     *text_file(99, "c.csv", [ae31_line(BEFORE_1970 + timedelta(minutes=n), 0) for n in (0, 90, 200, 300)]),
     *text_file(1, "week.csv", _WEEK),
 ]

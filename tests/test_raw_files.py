@@ -1,5 +1,6 @@
 """Reading the instruments' own files from nested folders."""
 
+import json
 from datetime import UTC
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from airledger.instruments import avo
 from airledger.sinks.tables import read_published
 from airledger.sources.files import MAX_WHOLE_FILE_BYTES, read_csv_lines, read_pull_files
-from tests.builders import ae31_line, at, aurora_minute, deliver, entry, ozone_record, pull, zipped
+from tests.builders import ae31_line, at, aurora_minute, entry, ozone_record, pull, zipped
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.odd_rows import STATIONS
 from tests.statements import JOBS, SQL
@@ -155,7 +156,8 @@ def test_imported_minute_files_keep_their_own_columns(spark, tmp_path):
 
 def test_reconciling_imported_folders(spark, tmp_path):
     staging, server, data_dir = tmp_path / "staging", tmp_path / "server", str(tmp_path / "data")
-    deliver(data_dir, "stations", [(1, "A", None, None, None, None, f"file:{staging}", "./in")])
+    station = {"station_id": 1, "staging_root": f"file:{staging}", "remote_root": "./in"}
+    _put(Path(data_dir, "stations.json"), json.dumps([station], indent=2))
     for name, sent in (("a", "whole"), ("b", "who"), ("c", None)):
         _put(staging / "sub" / name, "whole")
         if sent:
