@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger import folders
 from airledger.session import cut_lineage
 from airledger.sinks.tables import append, not_in, read_stored
 from airledger.sources import files
@@ -19,6 +20,7 @@ class RawSource(NamedTuple):
 
     read: Callable[[SparkSession, str, int | None], DataFrame]
     key: tuple[str, ...] | None = None
+    is_snapshot: bool = False
 
 
 def _fidas_rows(spark: SparkSession, folder: str, station_id: int | None) -> DataFrame:
@@ -34,18 +36,24 @@ RAW_SOURCES = {
     "avo_archive": RawSource(lambda spark, folder, _: files.read_avo_files(spark, folder)),
     "avo_pulls": RawSource(files.read_pull_files, ("station_id", "seq")),
     "log_lines": RawSource(files.read_log_files, ("station_id", "seq")),
-    "staged_files": RawSource(files.read_staging, ("station_id", "file_path")),
-    "remote_files": RawSource(lambda spark, folder, _: files.read_server_listing(spark, folder)),
+    "staged_files": RawSource(files.read_staging, is_snapshot=True),
+    "remote_files": RawSource(lambda spark, folder, _: files.read_server_listing(spark, folder), is_snapshot=True),
 }
 
 
 def import_files(
     spark: SparkSession, data_dir: str, *, table: str, folder: str, station_id: int | None = None
 ) -> DataFrame:
-    """Add what is new in the raw files below ``folder`` to an input table, and return those rows."""
+    """Add what is new in the raw files below ``folder`` to an input table, and return those rows.
+
+    The two transfer listings are snapshots, and need a new ``data_dir`` each time: an outdated size
+    could make a file that has grown look safe to remove.
+    """
     if table not in RAW_SOURCES:
         raise ValueError(f"No files can be imported as {table!r}; choose one of {', '.join(RAW_SOURCES)}.")
     source, path = RAW_SOURCES[table], f"{data_dir}/{table}.parquet"
+    if source.is_snapshot and folders.children(spark, path):
+        raise FileExistsError(f"{path} holds an earlier listing; import into a new folder.")
     landed = read_stored(spark, path, SCHEMAS[table])
     new = cut_lineage(not_in(source.read(spark, folder, station_id).to(landed.schema), landed, source.key))
     append(new.hint("rebalance"), path)

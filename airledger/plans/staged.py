@@ -1,4 +1,4 @@
-"""The zipped hourly files in the staging folders: reading, checking, compiling and exporting."""
+"""The zipped hourly files in the staging folders: reading, checking and compiling."""
 
 from __future__ import annotations
 
@@ -8,14 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.paths import interval_file
-from airledger.functions.times import divides_day, interval_start, reporting_interval
 from airledger.instruments import ae31, aurora, ozone
 from airledger.session import output_folder, run_together
-from airledger.sinks.files import write_text_files
-from airledger.sinks.tables import append_new, new_version, publish, read_stored
-from airledger.sources.files import read_csv_lines, read_members, read_staging
-from airledger.sources.tables import read_for_parsing, read_table
+from airledger.sinks.tables import append_new, publish, read_stored
+from airledger.sources.files import read_members, read_staging
+from airledger.sources.tables import read_for_parsing
 from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip, with_lines
 
 _ZIP = ["station_id", "file_path"]
@@ -142,54 +139,4 @@ def staged_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_interval(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the ``interval_minutes`` of each row's station."""
-    wishes = rows.join(stations.select("station_id", "reporting_minutes"), "station_id", "left")
-    return wishes.withColumn("interval_minutes", reporting_interval("reporting_minutes"))
-
-
-def export_intervals(minutes: DataFrame, stations: DataFrame, folder: str) -> None:
-    """Write nephelometer minutes as one CSV file per station and reporting interval."""
-    file = interval_file(aurora.FILE_PREFIX, "csv", "dtm", F.col("interval_minutes"))
-    lines = _with_interval(minutes, stations).select(file.alias("file"), "dtm", aurora.minute_line().alias("line"))
-    write_text_files(lines, folder, ["dtm", "line"], header=aurora.FILE_HEADER)
-
-
-def list_exported(spark: SparkSession, folder: str, stations: DataFrame) -> DataFrame:
-    """Describe the files of :func:`export_intervals` by reading them."""
-    rows = aurora.minutes(aurora.check_minute_lines(read_csv_lines(spark, folder)), *_ZIP)
-    files = rows.groupBy(*_ZIP).agg(
-        F.count("*").alias("n_rows"), F.min("dtm").alias("dtm"), F.max("dtm").alias("last_dtm")
-    )
-    path = rf"/station_id=-?\d+/([\d/]+)/{aurora.FILE_PREFIX}-(\d+)\.csv\z"
-    return _with_interval(files, stations).select(
-        "station_id",
-        interval_start("dtm", F.col("interval_minutes")).alias("interval_start"),
-        "interval_minutes",
-        F.regexp_extract("file_path", path, 1).alias("folder"),
-        F.regexp_extract("file_path", path, 2).alias("file_key"),
-        "n_rows",
-        F.col("dtm").alias("first_dtm"),
-        "last_dtm",
-    )
-
-
-def interval_file_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Export the nephelometer minutes as CSV files cut by each station's reporting interval."""
-    target, stations = output_folder(spark, target, "export"), read_table(spark, data_dir, "stations")
-    unusable = stations.where(~divides_day(F.col("reporting_minutes"))).select("station_id", "reporting_minutes")
-    publish(unusable, f"{target}/unusable_intervals")
-    with new_version(spark, f"{target}/files") as folder:
-        export_intervals(compiled(staged_members(spark, data_dir), "aurora"), stations, folder)
-    return list_exported(spark, folder, stations)
-
-
-JOBS = (
-    ozone_compile,
-    aurora_compile,
-    ozone_compile_files,
-    aurora_compile_files,
-    staged_zip_lines,
-    staged_zip_check,
-    interval_file_export,
-)
+JOBS = (ozone_compile, aurora_compile, ozone_compile_files, aurora_compile_files, staged_zip_lines, staged_zip_check)

@@ -9,6 +9,7 @@ from airledger.functions.paths import segments, segments_below
 from airledger.functions.times import reporting_interval, seconds_to_next_mark
 from airledger.session import output_folder
 from airledger.sinks.tables import publish
+from airledger.sources.files import read_server_listing, read_staging
 from airledger.sources.tables import read_table
 
 _IS_PENDING = "status in ('missing', 'size_mismatch')"
@@ -44,18 +45,40 @@ def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*(read_table(spark, data_dir, name) for name in ("staged_files", "remote_files", "stations")))
 
 
-def transfer_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Compare the staged files with the server's listing, and store the lists to act on.
+def publish_lists(reconciled: DataFrame, target: str) -> DataFrame:
+    """Store the lists to act on as ``target/lists``, and return all their files.
 
-    ``target/lists`` is partitioned by ``action`` (``safe_to_remove``, ``to_send`` or ``to_check``) and
+    The table is partitioned by ``action`` (``safe_to_remove``, ``to_send`` or ``to_check``) and
     ``status``, so the size mismatches, with both sizes, are a list of their own.
     """
     action = f"case when status = 'done' then 'safe_to_remove' when {_IS_PENDING} then 'to_send' else 'to_check' end"
-    files = _reconciled(spark, data_dir).withColumn("action", F.expr(action))
-    stored = publish(files, f"{output_folder(spark, target, 'transfer')}/lists", ["action", "status"])
+    stored = publish(reconciled.withColumn("action", F.expr(action)), f"{target}/lists", ["action", "status"])
     return stored.drop("action", "staged_at")
 
 
+def transfer_reconcile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Compare the staged files with the server's listing: which may be removed, and which must be sent."""
+    return publish_lists(_reconciled(spark, data_dir), output_folder(spark, target, "transfer"))
+
+
+def transfer_reconcile_files(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    station_id: int | None = None,
+    *,
+    staging: str,
+    server: str,
+) -> DataFrame:
+    """Compare a staging folder with the server's folder as they are now.
+
+    A station's ``staging_root`` must then include the scheme, as in ``hdfs://host/staging``.
+    """
+    listings = read_staging(spark, staging, station_id), read_server_listing(spark, server)
+    reconciled = reconcile(*listings, read_table(spark, data_dir, "stations"))
+    return publish_lists(reconciled, output_folder(spark, target, "transfer"))
+
+
 def transfer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each station still has to send, and since when."""
     statuses = {"n_done": "done", "n_missing": "missing", "n_mismatch": "size_mismatch", "n_unmapped": "unmapped"}
@@ -111,4 +134,4 @@ def remote_folders_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return needed.join(_files_per_folder(read_table(spark, data_dir, "remote_files")), ["folder", "depth"], "left_anti")
 
 
-JOBS = (transfer_reconcile, transfer_backlog, transfer_timetable, remote_folders_missing)
+JOBS = (transfer_reconcile, transfer_reconcile_files, transfer_backlog, transfer_timetable, remote_folders_missing)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -41,20 +42,21 @@ _MAX_LINES_PER_LOG = 2**25
 
 def read_csv_lines(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
     """The numbered lines of CSV files, like ``ae31_lines``. Bad bytes read as U+FFFD."""
-    return _lines(spark, folder, "*.[cC][sS][vV]").select(_station("file_path", station_id), "*")
+    return _lines(spark, folder, "*.[cC][sS][vV]", station_id)
 
 
 def read_log_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
-    """The collector's ``*.log`` files, like ``log_lines``.
+    """The collector's ``*.log`` files, rotated ones included, like ``log_lines``.
 
     ``seq`` orders files by their first stamp and lines by their place, so it stays the same when a
     file grows or is renamed. A line without a stamp of its own gets that first stamp as its time.
     """
-    lines = _lines(spark, folder, "*.log*").withColumn("stamp", parse_stamp(F.substring_index("line_text", ",", 1)))
+    lines = _lines(spark, folder, "*.{log,log.*[0-9]}", station_id)
+    lines = lines.withColumn("stamp", parse_stamp(F.substring_index("line_text", ",", 1)))
     first_stamp = F.min_by("stamp", F.when(F.isnotnull("stamp"), F.col("line_no")))
     opened = F.coalesce(first_stamp, F.timestamp_seconds(F.crc32("file_path")))
     return lines.join(lines.groupBy("file_path").agg(opened.alias("opened")), "file_path", "left").select(
-        _station("file_path", station_id),
+        "station_id",
         (F.unix_seconds("opened") * _MAX_LINES_PER_LOG + F.col("line_no")).alias("seq"),
         F.coalesce("stamp", "opened").alias("received_at"),
         "line_text",
@@ -116,13 +118,18 @@ def read_pull_files(spark: SparkSession, folder: str, station_id: int | None = N
 def read_fidas_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
     """Minute files with one numeric column per field code, like ``fidas_archive``.
 
-    The files' columns are matched by name; where a file lacks one, its cell is null.
+    The files' columns are matched by name; where a file lacks one, its cell is null. An unreadable
+    file or a column of two types is an error, whose cause ``parquet_schema_check`` finds.
     """
-    if _files(spark, folder, "*.parquet").isEmpty():
+    configure(spark)
+    reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    try:
+        wide = reader.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return spark.createDataFrame([], SCHEMAS["fidas_archive"])
-    wide = spark.read.options(mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(folder)
-    codes = [field.name for field in wide.schema if isinstance(field.dataType, NumericType)]
-    codes = [code for code in codes if code != "station_id"]
+    codes = [field.name for field in wide.drop("station_id").schema if isinstance(field.dataType, NumericType)]
     values = F.array(*(f"`{code.replace('`', '``')}`" for code in codes)).cast("array<double>")
     return wide.select(
         _station("_metadata.file_path", station_id),
@@ -158,18 +165,20 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
 
 
-def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text``. Small files need no shuffle to number their lines."""
+def _lines(spark: SparkSession, folder: str, pattern: str, station_id: int | None) -> DataFrame:
+    """The numbered lines of text files. Small files are read whole, and so need no shuffle."""
     found, is_large = _files(spark, folder, pattern), F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
     lines = (
         found.where(~is_large)
-        .select("path", F.posexplode(split_lines(_text())).alias("position", "line_text"))
-        .selectExpr("path as file_path", "position + 1 as line_no", "line_text")
+        .select(_station("path", station_id), "path", split_lines(_text()).alias("lines"))
+        .selectExpr("station_id", "path", "posexplode(lines) as (position, line_text)")
+        .selectExpr("station_id", "path as file_path", "position + 1 as line_no", "line_text")
     )
     if found.where(is_large).isEmpty():
         return lines
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n")
-    return lines.union(_number_across_splits(reader.text(folder).where(is_large)))
+    long_files = _number_across_splits(reader.text(folder).where(is_large))
+    return lines.union(long_files.select(_station("file_path", station_id), "*"))
 
 
 def _number_across_splits(text_scan: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ def sizes_on_empty_input(request, spark, empty_dir, tmp_path_factory):
         "avo_compile_files": {"data_dir": empty_dir, "folder": no_files},
         "import_files": {"data_dir": str(tmp_path_factory.mktemp("new")), "table": "fidas_archive", "folder": no_files},
         "parquet_schema_check": {"data_dir": no_files, "known_good": f"{empty_dir}/stations.parquet"},
+        "transfer_reconcile_files": {"data_dir": empty_dir, "staging": no_files, "server": no_files},
     }
 
     def run(job: str) -> int:

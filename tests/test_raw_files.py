@@ -140,8 +140,10 @@ def test_importing_a_log_that_grows(spark, tmp_path):
         _put(log, "\n".join(lines[:length]) + "\n")
         new = JOBS["import_files"](spark, data_dir, table="log_lines", folder=str(log.parent), station_id=1)
         assert new.count() == n_new
+    _put(log.with_name("collector.log.1"), "2024-01-04T10:00:00, INFO, app, older")
+    JOBS["import_files"](spark, data_dir, table="log_lines", folder=str(log.parent), station_id=1)
     entries = rows_of(JOBS["log_entries"](spark, data_dir), "message", "detail")
-    assert entries == [("failed, twice", "Traceback"), ("fine", None)]
+    assert entries == [("failed, twice", "Traceback"), ("fine", None), ("older", None)]
 
 
 def test_imported_minute_files_keep_their_own_columns(spark, tmp_path):
@@ -167,6 +169,12 @@ def test_reconciling_imported_folders(spark, tmp_path):
     statuses = rows_of(JOBS["transfer_reconcile"](spark, data_dir), "remote_path", "status")
     assert statuses == [("in/sub/a", "done"), ("in/sub/b", "size_mismatch"), ("in/sub/c", "missing")]
 
+    _put(staging / "sub/a", "whole and grown")
+    with pytest.raises(FileExistsError):
+        JOBS["import_files"](spark, data_dir, table="staged_files", folder=str(staging), station_id=1)
+    now = JOBS["transfer_reconcile_files"](spark, data_dir, station_id=1, staging=str(staging), server=str(server))
+    assert rows_of(now, "remote_path", "status") == [("in/sub/a", "size_mismatch"), *statuses[1:]]
+
 
 def test_schemas_against_a_known_good_file(spark, tmp_path):
     _put(tmp_path / "good.parquet", {"ts": ["x"], "pm1": [1.0]})

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from airledger.instruments import aurora
-from airledger.plans import ozone, staged
+from airledger.plans import export, ozone, staged
 from airledger.sinks.tables import current_version, read_published
 from airledger.sources.tables import read_table
 from airledger.streaming.zips import stream_zip_ingest
@@ -72,13 +72,13 @@ def test_interval_export(spark, data_dir, target):
 
     files = grouped((file_of(station, dtm), dtm) for station, dtm, *_ in compiled(data_dir, "aurora"))
     expected = [(*file, len(times), min(times), max(times)) for file, times in files.items()]
-    assert_rows(staged.interval_file_export(spark, data_dir, target), expected)
+    assert_rows(export.interval_file_export(spark, data_dir, target), expected)
     assert_rows(read_published(spark, f"{target}/unusable_intervals"), list(wanted.items() - usable.items()))
 
 
 def test_exported_files_are_replaced_and_have_three_decimals(spark, odd_dir, target):
-    first = rows_of(staged.interval_file_export(spark, odd_dir, target))
-    assert rows_of(staged.interval_file_export(spark, odd_dir, target)) == first
+    first = rows_of(export.interval_file_export(spark, odd_dir, target))
+    assert rows_of(export.interval_file_export(spark, odd_dir, target)) == first
     file = Path(current_version(spark, f"{target}/files"), "station_id=2/2024/01/aurora3000-20240105.csv")
     assert file.read_text().splitlines()[:5] == [
         aurora.FILE_HEADER,
