@@ -30,13 +30,16 @@ def has_content(text: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """The trimmed text with one space for each run of white space."""
-    return F.regexp_replace(trimmed(text), rf"{SPACE}{{2,}}|[\t\r\n]", " ")
+    spaced = trimmed(text)
+    for other in "\t\r\n":
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
 
 
 def split_lines(text: Column | str) -> Column:
     """The lines of a text. They end at LF or CRLF, and a closing line end opens no new line."""
-    text = as_column(text)
-    return F.when(text == "", F.array()).otherwise(F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n"))
+    pieces = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.slice(pieces, 1, F.array_size(pieces) - (F.try_element_at(pieces, F.lit(-1)) == "").cast("int"))
 
 
 def slug(name: Column | str) -> Column:

@@ -77,25 +77,24 @@ def check_lines(lines: DataFrame, layout: Layout = V54) -> DataFrame:
     """Add ``kind``, the squeezed ``text``, ``device``, both times and, to bad data lines, the ``reason``."""
     text, leading = F.col("text"), F.col("_leading")
     own_time = F.concat_ws(" ", F.get(leading, 2), F.get(leading, 3))
-    split = compute_once(lines, text=squeezed("line_text")).withColumn(
+    split = lines.withColumn("text", squeezed("line_text")).withColumn(
         "_leading", F.split(F.substring_index(text, ",", len(LEADING_FIELDS)), ",")
     )
     checked = compute_once(
         split,
-        kind=line_kind(text),
         dtm=parse_stamp(F.get(leading, 0)),
-        device=F.nullif(F.get(leading, 1), F.lit("")),
         dtm_ae31=parse_formatted(own_time, rf"\d\d?-[A-Za-z]{{3}}-{YEAR} {HOUR_MINUTE}", "d-MMM-yyyy HH:mm"),
         _numeric=full_match(text, rf"[^,]*+(?:,[^,]*+){{3}}(?:,(?:{NUMBER})?+){{{len(layout.values)}}}"),
-    )
+    ).withColumn("is_reading", F.expr("_numeric and dtm is not null and dtm_ae31 is not null"))
     reason = (
-        F.when(F.expr("kind != 'data' or (_numeric and dtm is not null and dtm_ae31 is not null)"), F.lit(None))
+        F.when(F.expr("is_reading or kind != 'data'"), F.lit(None))
         .when(count_fields() != layout.n_fields, "field_count")
         .when(F.isnull("dtm"), "bad_stamp")
         .when(F.isnull("dtm_ae31"), "bad_instrument_time")
         .otherwise("bad_number")
     )
-    return checked.withColumn("reason", reason).drop("_leading", "_numeric")
+    described = checked.withColumns({"kind": line_kind(text), "device": F.nullif(F.get(leading, 1), F.lit(""))})
+    return described.withColumn("reason", reason).drop("_leading", "_numeric")
 
 
 def readings(checked: DataFrame, *keep: str, layout: Layout = V54) -> DataFrame:
@@ -104,7 +103,7 @@ def readings(checked: DataFrame, *keep: str, layout: Layout = V54) -> DataFrame:
     channels = f"substring_index(substring_index(text, ',', {len(LEADING_FIELDS + CHANNELS)}), ',', -{len(CHANNELS)})"
     others = layout.values[len(CHANNELS) :]
     return (
-        checked.where("kind = 'data' and reason is null")
+        checked.where("is_reading")
         .withColumns(
             {
                 "_channels": _floats(F.expr(channels), CHANNELS),

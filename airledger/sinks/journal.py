@@ -7,7 +7,7 @@ reads only the dates that a load touches, however old they are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.session import cached
-from airledger.sinks.tables import append, append_new, not_in, read_stored, touched_partitions
+from airledger.sinks.tables import append, not_in, read_stored, touched_partitions
 
 _PARTITION = "since"
 
@@ -41,7 +41,11 @@ class Journal:
 
     def add(self, rows: DataFrame) -> None:
         """Record the rows that are not recorded yet."""
-        append_new(self._filed(rows), self.path, [_PARTITION], [*self.owner, self.time], self.key)
+        if self._is_empty(rows.sparkSession):
+            self._append(self._filed(rows))
+            return
+        with cached(self._filed(rows)) as load:
+            self._append_missing(load)
 
     @contextmanager
     def revising(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -49,19 +53,15 @@ class Journal:
 
         Known rows count as touching too, so a load that is run again repairs what it left undone.
         """
-        spark = rows.sparkSession
-        if not folders.children(spark, self.path):
-            self.add(rows)
-            yield self.read(spark, rows.schema)
+        if self._is_empty(rows.sparkSession):
+            self._append(self._filed(rows))
+            yield self.read(rows.sparkSession, rows.schema)
             return
         with cached(self._filed(rows)) as load:
-            dates = touched_partitions(load, _PARTITION)
-            new = not_in(load, read_stored(spark, self.path, load.schema, dates), self.key)
-            append(new, self.path, [_PARTITION], [*self.owner, self.time])
+            read_nearby = self._append_missing(load)
             period = self.period_start().alias("_period")
             touched = load.select(*self.owner, period).distinct()
-            recorded = read_stored(spark, self.path, rows.schema, dates).select("*", period)
-            yield recorded.join(touched, touched.columns, "left_semi").select(*rows.columns)
+            yield read_nearby().select("*", period).join(touched, touched.columns, "left_semi").select(*rows.columns)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         return read_stored(spark, self.path, schema)
@@ -77,3 +77,21 @@ class Journal:
     def _filed(self, rows: DataFrame) -> DataFrame:
         partition = F.concat_ws("_", *self.apart_by, F.to_date(self.period_start()))
         return (rows.distinct() if self.has_repeats else rows).withColumn(_PARTITION, partition)
+
+    def _is_empty(self, spark: SparkSession) -> bool:
+        return not folders.children(spark, self.path)
+
+    def _append(self, load: DataFrame) -> None:
+        append(load, self.path, [_PARTITION], [*self.owner, self.time])
+
+    def _append_missing(self, load: DataFrame) -> Callable[[], DataFrame]:
+        """Append what is new in a load, and return a reader of the part of the journal that it can concern."""
+        dates = touched_partitions(load, _PARTITION)
+        (earliest,) = load.agg(F.min(self.period_start()).cast("string")).first()
+
+        def read_nearby() -> DataFrame:
+            on_those_dates = read_stored(load.sparkSession, self.path, load.schema, dates)
+            return on_those_dates.where(F.col(self.time) >= F.lit(earliest).cast("timestamp"))
+
+        self._append(not_in(load, read_nearby(), self.key))
+        return read_nearby

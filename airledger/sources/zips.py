@@ -42,7 +42,8 @@ def unzip(staged_files: DataFrame) -> DataFrame:
 def with_lines(members: DataFrame) -> DataFrame:
     """Replace ``text`` by a row per line. A row without text or lines stays, with a null ``line_no``."""
     origin = [name for name in members.columns if name != "text"]
-    numbered = members.select(*origin, F.posexplode_outer(split_lines("text")).alias("position", "line_text"))
+    split = members.withColumn("lines", split_lines("text"))
+    numbered = split.selectExpr(*origin, "posexplode_outer(lines) as (position, line_text)")
     return numbered.selectExpr(*origin, "position + 1 as line_no", "line_text")
 
 
