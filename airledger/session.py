@@ -40,11 +40,13 @@ def configure(spark: SparkSession) -> None:
     """Apply the required settings, and tuning defaults wherever the user has chosen nothing."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    cores = spark.sparkContext.defaultParallelism
     tuning = {
-        # Instrument text compresses very well, so even a small shuffle block is real work.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+        # Instrument text compresses so well that a small shuffle block is real work, and worth a core
+        # where there are few. On a large cluster this rises to Spark's default of one megabyte.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(min(256 * cores, 2**20)),
         # Archives have many small folders: list them with one task per core, not one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     for key, value in tuning.items():
         if spark.conf.get(key, None) is None:
