@@ -57,6 +57,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and show or write its result."""
     options = vars(build_parser().parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
     if "every" in options:

@@ -74,6 +74,7 @@ def reporting_interval(wanted_minutes: Column | str) -> Column:
 
 
 def interval_start(time: Column | str, minutes: Column) -> Column:
+    """The start of the interval that holds the time. Intervals that divide a day begin at midnight."""
     return slot_start(slot_number(time, minutes), minutes)
 
 

@@ -70,6 +70,7 @@ def stamped_line(arrival: Column | str, wire_line: Column | str) -> Column:
 
 
 def count_fields(line: str = "line_text") -> Column:
+    """The number of commas in a line, plus one."""
     return F.expr(f"octet_length({line}) - octet_length(replace({line}, ',')) + 1")
 
 

@@ -29,6 +29,7 @@ def with_entry(lines: DataFrame) -> DataFrame:
 
 
 def entries(lines: DataFrame) -> DataFrame:
+    """The lines that are entries, with the columns of :func:`with_entry`."""
     return with_entry(lines).where("dtm is not null")
 
 

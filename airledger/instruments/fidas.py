@@ -33,6 +33,7 @@ def check_frames(pieces: DataFrame) -> DataFrame:
 
 
 def well_formed(checked: DataFrame) -> DataFrame:
+    """The usable frames among :func:`check_frames`."""
     return checked.where("reason is null").select("station_id", "seq", "frame_no", "dtm", "frame_text")
 
 
@@ -42,10 +43,12 @@ def pair_text(frame: Column | str = "frame_text") -> Column:
 
 
 def record_id(frame: Column | str = "frame_text") -> Column:
+    """The number in front of a well-formed frame. It recurs, so it identifies no record."""
     return F.regexp_extract(frame, r"\d+", 0).cast("bigint")
 
 
 def sent_checksum(frame: Column | str = "frame_text") -> Column:
+    """The two hex digits that end a frame, as they were sent."""
     return F.substring_index(frame, ">", -1)
 
 

@@ -43,6 +43,7 @@ _RECORD = rf"{HOUR_MINUTE} \d\d-\d\d-\d\d (?:{_PLAIN}|{_LABELLED})"
 
 
 def without_checksum(reply: Column | str = "reply") -> Column:
+    """A reply up to its first ``*``."""
     return F.substring_index(reply, "*", 1)
 
 

@@ -20,6 +20,7 @@ MAX_VALUES_IN_ROW = 10_000
 
 
 def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    """The low and the high limit beyond which a value is an outlier."""
     reach = WHISKER_REACH * (q3 - q1)
     return q1 - reach, q3 + reach
 

@@ -19,6 +19,7 @@ LINE = ("station_id", "file_path", "line_no")
 
 
 def checked_lines(spark: SparkSession, data_dir: str, layout: ae31.Layout = ae31.V54) -> DataFrame:
+    """The landed lines, checked against a layout."""
     return ae31.check_lines(read_for_parsing(spark, data_dir, "ae31_lines"), layout)
 
 
@@ -28,11 +29,13 @@ def compiled(checked: DataFrame, layout: ae31.Layout = ae31.V54) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The data lines that are no readings, unchanged and with their origin."""
     n_fields = ae31.count_fields().alias("n_fields")
     return checked.where("reason is not null").select(*LINE, "reason", n_fields, "line_text")
 
 
 def store_rejected(checked: DataFrame, target: str) -> None:
+    """Add the rejected lines to ``target/quarantine``."""
     append_new(rejected(checked), f"{target}/quarantine", ["station_id"], ["file_path", "line_no"])
 
 

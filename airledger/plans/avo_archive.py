@@ -24,6 +24,7 @@ def describe_rows(archive: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def described_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`describe_rows` for the landed archive."""
     return describe_rows(read_table(spark, data_dir, "avo_archive"), read_table(spark, data_dir, "stations"))
 
 

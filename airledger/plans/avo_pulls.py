@@ -83,6 +83,7 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
+    """The table that :func:`upsert_latest` keeps."""
     return read_stored(spark, f"{target}/latest", _LATEST_SCHEMA)
 
 

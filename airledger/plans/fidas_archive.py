@@ -20,6 +20,7 @@ _ROW_SCHEMA = "station_id bigint, dtm timestamp, cells array<struct<code: string
 
 
 def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows of the minute files."""
     return read_for_parsing(spark, data_dir, "fidas_archive")
 
 
@@ -116,6 +117,7 @@ def merge_into_hours(rows: DataFrame, folder: str, staging: str | None = None) -
 
 
 def read_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that :func:`merge_into_hours` has stored."""
     return read_stored(spark, folder, _ROW_SCHEMA)
 
 

@@ -17,6 +17,7 @@ _TAKEN_NAMES = ("", "checksum", "dtm", "id", "other_codes", "station_id")
 
 
 def checked_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All frames and tails of the landed datagrams, each with its ``reason`` if it is unusable."""
     return fidas.check_frames(reassemble(read_table(spark, data_dir, "fidas_datagrams")))
 
 

@@ -96,10 +96,12 @@ def _as_candidates(lines: DataFrame, origin: str) -> DataFrame:
 
 
 def polled_records(replies: DataFrame) -> DataFrame:
+    """The records among the replies to polls, repeats included."""
     return _as_candidates(ozone.with_record(ozone.polls(replies)).withColumn("line_no", F.lit(1)), "poll")
 
 
 def buffer_records(replies: DataFrame) -> DataFrame:
+    """The records in buffer downloads, repeats included."""
     return _as_candidates(fetched_lines(replies), "buffer")
 
 

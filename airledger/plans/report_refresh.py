@@ -77,6 +77,7 @@ def _merge_and_rewrite(readings: DataFrame, sensor_rows: DataFrame, stations: Da
 
 
 def read_report(spark: SparkSession, target: str) -> DataFrame:
+    """The report that :func:`refresh_report` keeps."""
     return read_stored(spark, f"{target}/report", report.SCHEMA)
 
 

@@ -33,6 +33,7 @@ FORMATS = {
 
 
 def staged_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of all landed zips."""
     return unzip(read_for_parsing(spark, data_dir, "staged_files"))
 
 

@@ -53,11 +53,13 @@ def member_lines(members: DataFrame) -> DataFrame:
 
 
 def is_member_of(instrument: str) -> Column:
+    """Whether a member is named like the instrument's hourly files."""
     start, end = MEMBER_NAMES[instrument]
     return F.col("member_name").startswith(start) & F.col("member_name").endswith(end)
 
 
 def unreadable(members: DataFrame) -> DataFrame:
+    """The zips that could not be unpacked."""
     return members.where("not readable").selectExpr("station_id", "file_path", "'unreadable_zip' as reason")
 
 
