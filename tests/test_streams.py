@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from airledger.instruments import ae31, aurora, ozone
 from airledger.sinks.tables import read_stored
 from airledger.streaming.batches import Pace
+from airledger.streaming.fidas import read_medians
 from tests.ahead import run_ahead
 from tests.builders import ae31_wire, at, aurora_reading, deliver, feed, ozone_record, snapshot, write_tables
 from tests.compare import as_table, assert_same, rows_of, run_sql
@@ -160,6 +161,20 @@ def test_an_end_mark_may_be_torn_across_restarts(spark, tmp_path, target):
     assert rows_of(spark.read.parquet(f"{target}/out_of_order"), "payload") == [("too late>00",)]
 
 
+def test_a_repair_works_in_datagrams_that_missed_their_batch(spark, odd_dir, tmp_path, target):
+    rows = TABLES["fidas_datagrams"]
+    late = [row for row in rows if row[0] == 1 and row[1] in (1021, 1025)]
+    for arrivals in ([row for row in rows if row not in late], late):
+        deliver(tmp_path, "fidas_datagrams", arrivals)
+        JOBS["fidas_acquisition"](spark, str(tmp_path), target)
+    other_station = snapshot(f"{target}/archive/station_id=-5")
+
+    assert rows_of(JOBS["fidas_repair"](spark, str(tmp_path), target)) == [(1, "2024010509")]
+    assert_same(read_medians(spark, target), run_sql(SQL["fidas_acquisition"], odd_dir))
+    assert snapshot(f"{target}/archive/station_id=-5") == other_station
+    assert JOBS["fidas_repair"](spark, str(tmp_path), target).isEmpty()
+
+
 def test_an_alert_is_open_while_the_silence_lasts(spark, tmp_path, target):
     def after(*row) -> list[tuple]:
         deliver(tmp_path, "serial_lines", [(*row, "ae31", "x")])
