@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,3 +53,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path with scheme and authority, so that it means the same place on every machine."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which a Python task reaches a :func:`qualified` path, and the path there."""
+    scheme, _, location = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, '/:@')}")

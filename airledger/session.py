@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger import folders
+
 # Results depend on these: all calendar arithmetic is UTC, and of a repeated key the last counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="airledger-")
     if context.getCheckpointDir() is None:
@@ -69,6 +71,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """The qualified form of a path that executors are to write to.
+
+    On a cluster a ``file:`` path would mean each executor's own disk. It is accepted only where the
+    shared folder is such a path too, which shows that the machines mount a common file system.
+    """
+    path = folders.qualified(spark, path)
+    if path.startswith("file:") and not _is_local(spark):
+        if not folders.qualified(spark, shared_folder(spark)).startswith("file:"):
+            raise ValueError(f"{path} is local to each executor. Name a folder that they share.")
+    return path
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def output_folder(spark: SparkSession, target: str | None, job: str) -> str:
     """``target``, or a new folder in the shared space for a run that was given none."""
     return target.rstrip("/") if target else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"

@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,9 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from airledger import folders
 from airledger.functions.paths import dated_parquet_file
-from airledger.session import cached
-
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from airledger.session import cached, shared_path
 
 
 def write_text_files(
@@ -142,16 +139,13 @@ def _read_named_files(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _roots(rows: DataFrame, *paths: str | None) -> list[str]:
-    return [folders.qualified(rows.sparkSession, path) for path in paths if path]
+    return [shared_path(rows.sparkSession, path) for path in paths if path]
 
 
 def _resolve(root: str, file: str) -> tuple[fs.FileSystem, str]:
     if not set(file.split("/")).isdisjoint({"", ".", ".."}):
         raise ValueError(f"{file!r} is no plain relative path.")
-    scheme, _, location = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), f"{location}/{file}"
-    file_system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, '/:@')}")
+    file_system, base = folders.in_task(root)
     return file_system, f"{base}/{file}"
 
 
