@@ -33,7 +33,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     model = _Mixture(vocabulary, lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << _DIGIT_BITS + _LOW_BITS)
     emitted = []
-    for column in np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy():
+    for column in _transposed(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)):
         column = column.astype(np.int64)
         model.predict()
         start, size = model.learn(column)
@@ -76,7 +76,7 @@ def decode(code: bytes, count: int, vocabulary: int) -> np.ndarray:
         value[narrow] = value[narrow] << _DIGIT_BITS | following[places]
         width[narrow] <<= _DIGIT_BITS
         cursor[narrow] = places + 1
-    return ids.T.ravel()[:count]
+    return _transposed(ids).ravel()[:count]
 
 
 def _layout(count: int) -> tuple[int, int]:
@@ -84,6 +84,14 @@ def _layout(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), 16):
+        result[:, start : start + 16] = matrix[start : start + 16].T
+    return result
+
+
 def _join_lanes(emitted: list[tuple[np.ndarray, np.ndarray]], lanes: int) -> bytes:
     """Put the digits in the order of their lanes, and pass each carry on to the digit before."""
     sizes = np.bincount(np.concatenate([senders for senders, _ in emitted]), minlength=lanes)
