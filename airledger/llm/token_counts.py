@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airledger.llm.texts import Kernel, Ragged, utf8_bytes, with_text_columns
-from airledger.llm.tokenizing import TokenizerFile, Wordwise
+from airledger.llm.tokenizing import TokenizerFile, Wordwise, merge_pairs
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -45,12 +45,9 @@ class MergeTable:
     def __init__(self, file: TokenizerFile):
         setup = json.loads(file.content)
         model = setup["model"]
-        variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        is_plain = model["type"] == "BPE" and not any(map(model.get, variants)) and setup["normalizer"] is None
-        if not (is_plain and file.is_wordwise):
+        if not file.is_wordwise or setup["normalizer"] or model.get("end_of_word_suffix"):
             raise ValueError("Token counts need a plain byte-level BPE tokenizer without a normaliser.")
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        ids = model["vocab"]
+        pairs, ids = merge_pairs(model), model["vocab"]
         left, right, self._results = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).reshape(-1, 3).T
         keys = np.append(left << 32 | right, np.iinfo(np.int64).max)
         self._ranks = np.argsort(keys).astype(np.int32)

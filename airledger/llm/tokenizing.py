@@ -6,7 +6,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import batched, chain
 from pathlib import Path
 
@@ -14,12 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from airledger.llm.texts import Ragged, utf8_bytes
 
 # A task forgets the words it has encoded once it knows so many. That bounds memory and changes no result.
 MAX_KNOWN_WORDS = 1_500_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL, _WORDS_PER_STRING = 256, 16
+# A word of such letters is one pre-token, is in normal form, and has a plain lower case.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+$"
 
 # Normalisers and pre-tokenisers of which no token crosses the places where `_word_edges` cuts.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -56,10 +59,14 @@ class TokenizerFile:
         folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
         self.content = Path(folder, path).read_text(encoding="utf-8")
         setup = json.loads(self.content)
-        self.is_wordwise = (setup["normalizer"], setup["pre_tokenizer"]) in _WORDWISE_SETUPS and not any(
+        variants = map(setup["model"].get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        is_plain_bpe = setup["model"]["type"] == "BPE" and not any(variants)
+        is_known = is_plain_bpe and (setup["normalizer"], setup["pre_tokenizer"]) in _WORDWISE_SETUPS
+        self.is_wordwise = is_known and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s,.]", token["content"])
             for token in setup["added_tokens"]
         )
+        self._bare_model = _BareModel(setup) if self.is_wordwise else None
 
     def load(self) -> Tokenizer:
         # Spark gives each task one core.
@@ -67,6 +74,9 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_str(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # What the library caches outlives the tokenizer, and would pile up in a worker that runs many tasks.
+        if isinstance(tokenizer.model, BPE):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     def encoder(self) -> Callable[[pa.StringArray], Ragged]:
@@ -74,14 +84,68 @@ class TokenizerFile:
         tokenizer = self.load()
 
         def encode(texts: pa.StringArray) -> Ragged:
-            ids, lengths = [], []
-            for part in batched(texts.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-                encoded = [each.ids for each in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-                lengths.extend(map(len, encoded))
-                ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            return Ragged.of_lengths(np.concatenate([np.empty(0, np.int32), *ids]), lengths)
+            return _encoded(tokenizer, texts.to_numpy(zero_copy_only=False))
 
-        return Wordwise(encode) if self.is_wordwise else encode
+        return Wordwise(_PlainWordsTogether(self._bare_model, encode)) if self._bare_model else encode
+
+
+class _BareModel:
+    """A tokenizer's BPE model alone, with a separator that lets one string carry many pre-tokens.
+
+    The library spends most of its time on a short word around the merging, not in it. The separator takes part in no
+    merge, so each word gets the ids that it would get alone. A byte that ends a word becomes a letter of its own.
+    """
+
+    _SEPARATOR, _WORD_END = 0x400, 0x200
+
+    def __init__(self, setup: dict):
+        model, self._folds_case = setup["model"], setup["normalizer"] is not None
+        self._suffix, self.separator_id = model.get("end_of_word_suffix"), max(model["vocab"].values()) + 1
+        self._vocabulary = {self._respelled(token): number for token, number in model["vocab"].items()}
+        self._vocabulary[chr(self._SEPARATOR)] = self.separator_id
+        self._merges = [(left, self._respelled(right)) for left, right in merge_pairs(model)]
+
+    def load(self) -> Tokenizer:
+        return Tokenizer(BPE(self._vocabulary, self._merges, cache_capacity=0))
+
+    def _respelled(self, token: str) -> str:
+        stem = token.removesuffix(self._suffix or "")
+        return token if stem == token else stem[:-1] + chr(ord(stem[-1]) + self._WORD_END)
+
+    def strings(self, words: pa.StringArray) -> list[str]:
+        """Plain words in the model's alphabet, in which visible bytes stand for themselves and the others follow."""
+        raw = utf8_bytes(pc.utf8_lower(pc.ascii_ltrim(words, " ")) if self._folds_case else words)
+        is_visible = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+        letters = np.where(is_visible, np.arange(256), 255 + np.cumsum(~is_visible)).astype("<u2")[raw.values]
+        letters[raw.bounds[1:] - 1] += self._WORD_END if self._suffix else 0
+        joined = np.insert(letters, raw.bounds[1:], self._SEPARATOR).tobytes().decode("utf-16-le")
+        starts = (raw.bounds[:-1] + np.arange(len(words)))[::_WORDS_PER_STRING].tolist()
+        return [joined[start:end] for start, end in zip(starts, [*starts[1:], None])]
+
+
+class _PlainWordsTogether:
+    """An encoder that passes plain words through a :class:`_BareModel`, and the rest through the whole tokenizer."""
+
+    def __init__(self, model: _BareModel, encode_others: Callable[[pa.StringArray], Ragged]):
+        self._model, self._tokenizer, self._encode_others = model, model.load(), encode_others
+
+    def __call__(self, words: pa.StringArray) -> Ragged:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = _encoded(self._tokenizer, self._model.strings(words.filter(is_plain))).values
+        ends = np.flatnonzero(ids == self._model.separator_id)
+        plain = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        both = pa.concat_arrays([plain.to_arrow(), self._encode_others(words.filter(~is_plain)).to_arrow()])
+        in_order = both.take(np.where(is_plain, np.cumsum(is_plain), len(ends) + np.cumsum(~is_plain)) - 1)
+        return Ragged(in_order.values.to_numpy(), in_order.offsets.to_numpy())
+
+
+def _encoded(tokenizer: Tokenizer, texts: Iterable[str]) -> Ragged:
+    ids, lengths = [np.empty(0, np.int32)], []
+    for part in batched(texts, _WORDS_PER_CALL):
+        rows = [each.ids for each in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        lengths.extend(map(len, rows))
+        ids.append(np.fromiter(chain.from_iterable(rows), np.int32))
+    return Ragged.of_lengths(np.concatenate(ids), lengths)
 
 
 class Wordwise:
@@ -121,18 +185,26 @@ def _word_edges(raw: Ragged) -> np.ndarray:
     """The byte offsets at which texts can be cut without changing their tokens.
 
     These are the ends of texts, the start of a space or line feed after a visible ASCII character, of a
-    space before an ASCII letter, and of a comma or full stop after an ASCII letter.
+    space before an ASCII letter, of a comma or full stop after one, and of a letter after such a line feed.
     """
     data = raw.values
     is_space, is_letter = data == ord(" "), (data | 32) - ord("a") < 26
     cut = np.zeros(len(data) + 1, bool)
     cut[raw.bounds] = True
     cut[:-2] |= is_space[:-1] & is_letter[1:] & ~cut[1:-1]
-    cut[1:-1] |= (is_space | (data == ord("\n")))[1:] & (data[:-1] - ord("!") < 94)
+    is_visible = data - ord("!") < 94
+    ends_line = (data[1:] == ord("\n")) & is_visible[:-1]
+    cut[1:-1] |= is_space[1:] & is_visible[:-1] | ends_line
+    cut[2:-1] |= ends_line[:-1] & is_letter[2:]
     cut[1:-1] |= ((data == ord(",")) | (data == ord(".")))[1:] & is_letter[:-1]
     return np.flatnonzero(cut)
 
 
+def merge_pairs(model: dict) -> list[list[str]]:
+    """The merges of a BPE model by rank, in either of the file format's spellings."""
+    return [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+
+
 def with_end_id(ids: Ragged, end_id: int) -> Ragged:
     """Each row followed by ``end_id``."""
     return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), ids.bounds + np.arange(len(ids.bounds)))
