@@ -47,12 +47,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--target", required=True, help="the folder for everything that the job stores")
     else:
         is_required = parameter.default is parameter.empty
+        kind = {"int": {"type": int}, "float": {"type": float}, "bool": {"action": argparse.BooleanOptionalAction}}
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=int if parameter.annotation.startswith("int") else str,
             required=is_required,
             default=None if is_required else parameter.default,
             help=None if is_required else "default: %(default)s",
+            **kind.get(parameter.annotation.removesuffix(" | None"), {}),
         )
 
 

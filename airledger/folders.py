@@ -61,3 +61,13 @@ def in_task(path: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), location
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, '/:@')}")
+
+
+def read_in_task(path: str) -> bytes | None:
+    """The content of the file at a :func:`qualified` path, or None if there is none."""
+    file_system, location = in_task(path)
+    try:
+        with file_system.open_input_file(location) as source:
+            return source.read()
+    except FileNotFoundError:
+        return None

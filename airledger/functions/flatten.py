@@ -7,6 +7,7 @@ which decides between two leaves that get the same flat name.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -34,18 +35,42 @@ def json_leaves(json_object: Column) -> Column:
 
     @F.arrow_udf(from_arrow_type(_LEAVES))
     def flatten(texts: pa.Array) -> pa.Array:
-        return pa.array([_leaves(text) if text else None for text in texts.to_pylist()], _LEAVES)
+        return pa.array([_leaves(_parsed(text)) if text else None for text in texts.to_pylist()], _LEAVES)
 
     return flatten(json_object)
 
 
-def _leaves(text: str) -> list[dict]:
-    leaves = {}
-    pending = list(reversed(json.loads(text, object_pairs_hook=_last_of_each_key, parse_int=float).items()))
+def listed_json_leaves(json_object: Column, key: str, lists: Sequence[str]) -> Column:
+    """The objects in some lists of the object below ``key``, as ``list_name``, ``position`` from 1 and ``leaves``.
+
+    The leaves are those of :func:`json_leaves`, except that a list also has its JSON as ``text_value``.
+    """
+    items = pa.list_(pa.struct({"list_name": pa.string(), "position": pa.int32(), "leaves": _LEAVES}))
+
+    def find(parent: dict) -> list[tuple]:
+        present = [name for name in lists if isinstance(parent.get(name), list)]
+        numbered = ((name, *item) for name in present for item in enumerate(parent[name], 1))
+        return [(name, place, _leaves(item, spell_lists=True)) for name, place, item in numbered if type(item) is dict]
+
+    @F.arrow_udf(from_arrow_type(items))
+    def flatten(texts: pa.Array) -> pa.Array:
+        return pa.array([find(_parsed(text)[key]) if text else None for text in texts.to_pylist()], items)
+
+    return flatten(json_object)
+
+
+def _parsed(text: str) -> dict:
+    return json.loads(text, object_pairs_hook=_last_of_each_key, parse_int=float)
+
+
+def _leaves(members: dict, spell_lists: bool = False) -> list[dict]:
+    leaves, pending = {}, list(reversed(members.items()))
     while pending:
         name, value = pending.pop()
         if isinstance(value, dict):
             pending += [(f"{name}_{key}", inner) for key, inner in reversed(value.items())]
+        elif spell_lists and isinstance(value, list):
+            leaves[_encodable(name)] = _describe(value) | {"text_value": json.dumps(value)}
         else:
             leaves[_encodable(name)] = _describe(value)
     return [{"flat_name": name} | leaf for name, leaf in leaves.items()]

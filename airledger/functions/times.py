@@ -78,11 +78,9 @@ def interval_start(time: Column | str, minutes: Column) -> Column:
     return slot_start(slot_number(time, minutes), minutes)
 
 
-def enclosing_period(minutes: int) -> str:
+def enclosing_period(minutes: Column | str) -> Column:
     """The shorter of ``hour`` and ``day`` that consists of whole intervals of this length."""
-    if minutes < 1 or MINUTES_PER_DAY % minutes:
-        raise ValueError(f"A reporting interval of {minutes} minutes does not divide a day.")
-    return "day" if 60 % minutes else "hour"
+    return F.when(60 % as_column(minutes) == 0, "hour").otherwise("day")
 
 
 def interval_key(start: Column | str, minutes: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +55,24 @@ def sent_checksum(frame: Column | str = "frame_text") -> Column:
     return F.substring_index(frame, ">", -1)
 
 
-def expected_checksum(frame: Column | str = "frame_text") -> Column:
-    """The low byte of the CRC-32 of the pairs, as two upper-case hex digits."""
-    return F.lpad(F.hex(F.crc32(pair_text(frame).cast("binary")).bitwiseAND(255)), 2, "0")
+def expected_checksum(frame: Column | str = "frame_text", rule: str = "crc32") -> Column:
+    """The checksum of the trimmed pairs by one of the ``CHECKSUM_RULES``, as two upper-case hex digits."""
+    if rule not in CHECKSUM_RULES:
+        raise ValueError(f"Unknown checksum rule {rule!r}; choose one of {', '.join(CHECKSUM_RULES)}.")
+    return F.lpad(F.hex(CHECKSUM_RULES[rule](trimmed(pair_text(frame)).cast("binary")).bitwiseAND(255)), 2, "0")
+
+
+def _fold_bytes(merge: Callable[[Column, Column], Column], content: Column) -> Column:
+    as_characters = F.split(F.decode(content, "ISO-8859-1"), "")
+    return F.aggregate(as_characters, F.lit(0), lambda total, byte: merge(total, F.ascii(byte)))
+
+
+# The ways in which a counter may derive its checksum, which is the low byte of the result, from the bytes.
+CHECKSUM_RULES = {
+    "crc32": F.crc32,
+    "sum": partial(_fold_bytes, lambda total, byte: (total + byte) % 256),
+    "xor": partial(_fold_bytes, lambda total, byte: total.bitwiseXOR(byte)),
+}
 
 
 def field_values(frames: DataFrame) -> DataFrame:
@@ -85,8 +103,9 @@ def minute_medians(frames: DataFrame) -> DataFrame:
     ``n_leading`` counts the frames that begin with the field; its sum is the minute's frames.
     """
     by_minute = frames.select("station_id", F.date_trunc("minute", "dtm").alias("minute_start"), "frame_text")
+    # A frame is far smaller than its exploded fields, so it is the frames that are shuffled.
     return (
-        field_values(by_minute)
+        field_values(by_minute.repartition("station_id", "minute_start"))
         .groupBy("station_id", "minute_start", "code")
         .agg(
             F.count("*").alias("n_values"),
@@ -96,6 +115,19 @@ def minute_medians(frames: DataFrame) -> DataFrame:
     )
 
 
+def minute_rows(frames: DataFrame) -> DataFrame:
+    """One row per station and minute: ``n_records``, the medians as sorted ``cells``, and their ``counts`` of values."""
+    fields = F.sort_array(F.collect_list(F.struct("code", F.col("median_value").alias("val"), "n_values")))
+    cells = F.transform("fields", lambda field: field.dropFields("n_values"))
+    return (
+        minute_medians(frames)
+        .groupBy("station_id", "minute_start")
+        .agg(F.sum("n_leading").alias("n_records"), fields.alias("fields"))
+        .withColumns({"cells": cells, "counts": F.col("fields.n_values")})
+        .drop("fields")
+    )
+
+
 def content(cells: str = "cells") -> Column:
     """An archived row's cells in canonical form: filled ones only, the last of each code, sorted."""
     filled = f"filter(`{cells}`, cell -> cell.code is not null and cell.val is not null)"

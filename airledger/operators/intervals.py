@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Widths of the grids, as powers of two. The widest spans any 32-bit range and any range of minutes.
 GRID_BITS = (6, 12, 18, 24, 30)
+_DAYS_PER_ROW = 365
 
 
 def join_intervals(
@@ -37,15 +38,19 @@ def join_intervals(
 def fill_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Add a row of nulls for each day that a key lacks between its first and its last.
 
-    ``daily`` has one row per key and day, so the calendar bounds the window. ``is_first_day`` and
-    ``is_last_day`` mark the ends.
+    ``daily`` has one row per key and day, so the calendar bounds the window. A long pause is first cut into
+    years, which are then filled by many tasks. ``is_first_day`` and ``is_last_day`` mark the ends.
     """
     order = Window.partitionBy(*keys).orderBy(day)
     measures = [name for name in daily.columns if name not in (*keys, day)]
     is_given = F.col("_day") == F.col(day)
     return (
         daily.withColumns({"_before": F.lag(day).over(order), "_after": F.lead(day).over(order)})
-        .withColumn("_day", F.explode(F.sequence(day, F.coalesce(F.date_sub("_after", 1), day))))
+        .withColumn("_until", F.coalesce(F.date_sub("_after", 1), day))
+        .withColumn("_skipped", F.explode(F.sequence(F.lit(0), F.datediff("_until", day), F.lit(_DAYS_PER_ROW))))
+        .withColumn("_from", F.date_add(day, F.col("_skipped")))
+        .repartition(daily.sparkSession.sparkContext.defaultParallelism, *keys, "_from")
+        .withColumn("_day", F.explode(F.sequence("_from", F.least("_until", F.date_add("_from", _DAYS_PER_ROW - 1)))))
         .select(
             *keys,
             F.col("_day").alias(day),

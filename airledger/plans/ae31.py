@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from airledger.functions.times import MINUTES_PER_DAY, right_closed_hour, slot_n
 from airledger.instruments import ae31
 from airledger.operators.columns import compute_once
 from airledger.operators.intervals import fill_days
-from airledger.session import output_folder, run_together
-from airledger.sinks.tables import append_new, read_stored
+from airledger.session import cached, output_folder, run_together
+from airledger.sinks.tables import append_new, publish_by_month, read_stored
 from airledger.sources.files import read_csv_lines
 from airledger.sources.tables import read_for_parsing, read_table
 
@@ -39,28 +41,42 @@ def store_rejected(checked: DataFrame, target: str) -> None:
     append_new(rejected(checked), f"{target}/quarantine", ["station_id"], ["file_path", "line_no"])
 
 
-def store_compiled(checked: DataFrame, target: str, layout: ae31.Layout = ae31.V54) -> DataFrame:
-    """Add good lines to ``target/compiled`` and bad ones to ``target/quarantine``; return the former."""
-    spark, readings, path = checked.sparkSession, compiled(checked, layout), f"{target}/compiled"
-    run_together(
-        spark,
-        lambda: append_new(readings, path, ["station_id"], ["dtm_ae31"], in_ranges=True),
-        lambda: store_rejected(checked, target),
-    )
-    return read_stored(spark, path, readings.schema)
+def store_compiled(
+    checked: DataFrame, target: str, layout: ae31.Layout = ae31.V54, incremental: bool = False, distinct: bool = True
+) -> DataFrame:
+    """Store good lines as ``target/compiled`` and add bad ones to ``target/quarantine``; return the former."""
+    # Each line is checked once, and only the form of it that is still needed is kept meanwhile.
+    texts = {"text": F.expr("if(is_reading, text, null)"), "line_text": F.expr("if(reason is null, null, line_text)")}
+    with cached(checked.withColumns(texts)) as checked:
+        rows = compiled(checked, layout) if distinct else ae31.readings(checked, "station_id", layout=layout)
+        stored, _ = run_together(
+            checked.sparkSession,
+            lambda: publish_by_month(rows, f"{target}/compiled", ["station_id"], ["dtm_ae31"], incremental),
+            lambda: store_rejected(checked, target),
+        )
+    return stored
 
 
 def ae31_compile_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, layout: str = "v54", station_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    layout: str = "v54",
+    station_id: int | None = None,
+    incremental: bool = False,
+    distinct: bool = True,
 ) -> DataFrame:
-    """Compile the CSV files anywhere below ``data_dir`` into one typed, duplicate-free data set."""
+    """Compile the CSV files anywhere below ``data_dir`` into one typed data set, as a rule without duplicates."""
     checked = ae31.check_lines(read_csv_lines(spark, data_dir, station_id), ae31.LAYOUTS[layout])
-    return store_compiled(checked, output_folder(spark, target, "ae31"), ae31.LAYOUTS[layout])
+    return store_compiled(checked, output_folder(spark, target, "ae31"), ae31.LAYOUTS[layout], incremental, distinct)
 
 
-def ae31_compile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Compile the landed aethalometer lines into one typed, duplicate-free data set."""
-    return store_compiled(checked_lines(spark, data_dir), output_folder(spark, target, "ae31"))
+def ae31_compile(
+    spark: SparkSession, data_dir: str, target: str | None = None, incremental: bool = False, distinct: bool = True
+) -> DataFrame:
+    """Compile the landed aethalometer lines into one typed data set, as a rule without duplicates."""
+    target = output_folder(spark, target, "ae31")
+    return store_compiled(checked_lines(spark, data_dir), target, incremental=incremental, distinct=distinct)
 
 
 def ae31_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -120,6 +136,51 @@ def ae31_hourly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def black_carbon_sources(
+    spark: SparkSession, data_dir: str, fossil_exponent: float = 1, biomass_exponent: float = 2
+) -> DataFrame:
+    """The hourly absorption exponent, and black carbon in µg/m³ split into biomass burning and fossil fuel.
+
+    Absorption falls with the wavelength by a power, and faster for wood smoke than for engine soot. The exponent
+    is fitted to all channels with a positive median. The split is the mix of the two sources' exponents that gives
+    the observed ratio of the absorptions at 470 and 950 nm.
+    """
+    if fossil_exponent == biomass_exponent:
+        raise ValueError("The two sources need different exponents.")
+    spectrum = F.array(
+        *(
+            F.struct(F.lit(math.log(nm)).alias("x"), F.log(name).alias("y"))
+            for nm, name in zip(ae31.WAVELENGTHS, ae31.CHANNELS)
+        )
+    )
+
+    def total(term: str) -> str:
+        return f"aggregate(points, 0d, (so_far, point) -> so_far + {term})"
+
+    # Taken from the first point, the logarithms of equal medians are exactly zero.
+    centred = f"(point.x - {total('point.x')} / size(points))"
+    slope = f"{total(f'{centred} * (point.y - points[0].y)')} / {total(f'pow({centred}, 2)')}"
+    ratio = 950 / 470
+    fossil, biomass = ratio**fossil_exponent, ratio**biomass_exponent
+    mix = (F.expr("if(b470 > 0 and ir950 > 0, b470 / ir950, null)") * ratio - fossil) / (biomass - fossil)
+    return (
+        compiled(checked_lines(spark, data_dir))
+        .groupBy("station_id", right_closed_hour("dtm").alias("hour_start"))
+        .agg(*ae31.channel_medians())
+        .withColumn("points", F.filter(spectrum, lambda point: point["y"].isNotNull()))
+        .withColumn("biomass_share", F.when(mix < 1e-9, 0.0).when(mix > 0.999999999, 1.0).otherwise(mix))
+        .selectExpr(
+            "station_id",
+            "hour_start",
+            "size(points) as n_channels",
+            f"if(size(points) > 1, 1 - {slope}, null) as absorption_exponent",
+            "biomass_share",
+            "biomass_share * ir950 as biomass_ug",
+            "(1 - biomass_share) * ir950 as fossil_ug",
+        )
+    )
+
+
 def ae31_missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and day, the five-minute slots without a reading between its first and its last."""
     step = ae31.SAMPLING_MINUTES
@@ -154,5 +215,6 @@ JOBS = (
     ae31_read_v61,
     ae31_file_layout_check,
     ae31_hourly_medians,
+    black_carbon_sources,
     ae31_missing_slots,
 )

@@ -38,6 +38,23 @@ FROM ({AE31_COMPILE_SQL}) UNPIVOT INCLUDE NULLS (val FOR variable IN ({each("{na
 GROUP BY ALL
 """
 
+BLACK_CARBON_SOURCES_SQL = f"""
+WITH absorptions AS (
+    SELECT *, variable[-3:]::DOUBLE AS nm, if(median_value > 0, median_value / nm, NULL) AS absorption
+    FROM ({AE31_HOURLY_MEDIANS_SQL}) WHERE variable IN ({each("'{name}'", AE31_VALUES[:7])})
+), hours AS (
+    SELECT station_id, hour_start, count(absorption)::INT AS n_channels,
+        if(n_channels > 1, -regr_slope(ln(absorption), ln(nm)), NULL) AS absorption_exponent,
+        (max(absorption) FILTER (nm = 470) / max(absorption) FILTER (nm = 950) - 950 / 470)
+            / ((950 / 470) ** 2 - 950 / 470) AS mix,
+        max(median_value) FILTER (nm = 950) / 1000 AS total
+    FROM absorptions GROUP BY station_id, hour_start
+)
+SELECT * EXCLUDE (mix, total), if(mix < 1e-9, 0, if(mix > 0.999999999, 1, mix)) AS biomass_share,
+    biomass_share * total AS biomass_ug, total - biomass_ug AS fossil_ug
+FROM hours
+"""
+
 AE31_MISSING_SLOTS_SQL = f"""
 WITH filled AS (
     SELECT station_id, time_bucket(INTERVAL 5 MINUTE, dtm) AS slot FROM ({AE31_COMPILE_SQL})

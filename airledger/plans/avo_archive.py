@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.paths import safe_name
 from airledger.instruments import avo
 from airledger.session import cached, output_folder, run_together
-from airledger.sinks.tables import append_new, publish, read_stored
+from airledger.sinks.tables import publish, publish_by_month
 from airledger.sources.files import read_avo_files
 from airledger.sources.tables import read_table
 
@@ -59,33 +59,37 @@ def skipped(described: DataFrame) -> DataFrame:
     return left_out.groupBy("file_path", "reason").agg(F.count("*").alias("n_rows"))
 
 
-def store_compiled(described: DataFrame, target: str) -> DataFrame:
-    """Add the measurements to ``target/compiled`` and return it; report the rest in ``target/skipped``."""
-    spark, rows, path = described.sparkSession, compiled(described), f"{target}/compiled"
-    filed = rows.withColumn("site_key", safe_name("site"))
-    run_together(
-        spark,
-        lambda: append_new(filed, path, ["site_key", "granularity"], ["dtm"], in_ranges=True),
-        lambda: publish(skipped(described), f"{target}/skipped"),
-    )
-    return read_stored(spark, path, rows.schema)
-
-
-def compile_decoded(archive: DataFrame, stations: DataFrame, target: str) -> DataFrame:
-    """:func:`store_compiled` for rows that were costly to read, such as those of many small files."""
-    with cached(archive):
-        return store_compiled(describe_rows(archive, stations), target)
-
-
-def avo_compile_files(spark: SparkSession, data_dir: str, target: str | None = None, *, folder: str) -> DataFrame:
+def store_compiled(described: DataFrame, target: str, incremental: bool = False, distinct: bool = True) -> DataFrame:
+    """Store the measurements as ``target/compiled`` and return it; report the rest in ``target/skipped``."""
+    with cached(described):
+        filed = (compiled(described) if distinct else usable(described)).withColumn("site_key", safe_name("site"))
+        stored, _ = run_together(
+            described.sparkSession,
+            lambda: publish_by_month(filed, f"{target}/compiled", ["site_key", "granularity"], incremental=incremental),
+            lambda: publish(skipped(described), f"{target}/skipped"),
+        )
+    return stored.drop("site_key")
+
+
+def avo_compile_files(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    incremental: bool = False,
+    distinct: bool = True,
+    *,
+    folder: str,
+) -> DataFrame:
     """Compile the sensor files anywhere below ``folder`` for the sites that the stations list."""
-    stations = read_table(spark, data_dir, "stations")
-    return compile_decoded(read_avo_files(spark, folder), stations, output_folder(spark, target, "avo"))
+    described = describe_rows(read_avo_files(spark, folder), read_table(spark, data_dir, "stations"))
+    return store_compiled(described, output_folder(spark, target, "avo"), incremental, distinct)
 
 
-def avo_compile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def avo_compile(
+    spark: SparkSession, data_dir: str, target: str | None = None, incremental: bool = False, distinct: bool = True
+) -> DataFrame:
     """Compile the landed sensor rows into one clean data set per listed site and granularity."""
-    return store_compiled(described_rows(spark, data_dir), output_folder(spark, target, "avo"))
+    return store_compiled(described_rows(spark, data_dir), output_folder(spark, target, "avo"), incremental, distinct)
 
 
 def avo_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

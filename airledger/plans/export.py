@@ -6,28 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.paths import interval_file
-from airledger.functions.times import divides_day, interval_start, reporting_interval
+from airledger.functions.times import interval_start
 from airledger.instruments import aurora
 from airledger.plans.staged import compiled, staged_members
 from airledger.session import output_folder
 from airledger.sinks.files import write_text_files
-from airledger.sinks.tables import new_version, publish
+from airledger.sinks.intervals import report_unusable_intervals, station_intervals
+from airledger.sinks.tables import new_version
 from airledger.sources.files import read_csv_lines
 from airledger.sources.tables import read_table
 
 _FILE = ["station_id", "file_path"]
 
 
-def _with_interval(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the ``interval_minutes`` of each row's station."""
-    wishes = rows.join(stations.select("station_id", "reporting_minutes"), "station_id", "left")
-    return wishes.withColumn("interval_minutes", reporting_interval("reporting_minutes"))
-
-
 def export_intervals(minutes: DataFrame, stations: DataFrame, folder: str) -> None:
     """Write nephelometer minutes as one CSV file per station and reporting interval."""
     file = interval_file(aurora.FILE_PREFIX, "csv", "dtm", F.col("interval_minutes"))
-    lines = _with_interval(minutes, stations).select(file.alias("file"), "dtm", aurora.minute_line().alias("line"))
+    filed = minutes.transform(station_intervals(stations))
+    lines = filed.select(file.alias("file"), "dtm", aurora.minute_line().alias("line"))
     write_text_files(lines, folder, ["dtm", "line"], header=aurora.FILE_HEADER)
 
 
@@ -38,7 +34,7 @@ def list_exported(spark: SparkSession, folder: str, stations: DataFrame) -> Data
         F.count("*").alias("n_rows"), F.min("dtm").alias("dtm"), F.max("dtm").alias("last_dtm")
     )
     path = rf"/station_id=-?\d+/([\d/]+)/{aurora.FILE_PREFIX}-(\d+)\.csv\z"
-    return _with_interval(files, stations).select(
+    return files.transform(station_intervals(stations)).select(
         "station_id",
         interval_start("dtm", F.col("interval_minutes")).alias("interval_start"),
         "interval_minutes",
@@ -53,8 +49,7 @@ def list_exported(spark: SparkSession, folder: str, stations: DataFrame) -> Data
 def interval_file_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the nephelometer minutes as CSV files cut by each station's reporting interval."""
     target, stations = output_folder(spark, target, "export"), read_table(spark, data_dir, "stations")
-    unusable = stations.where(~divides_day(F.col("reporting_minutes"))).select("station_id", "reporting_minutes")
-    publish(unusable, f"{target}/unusable_intervals")
+    report_unusable_intervals(stations, target)
     with new_version(spark, f"{target}/files") as folder:
         export_intervals(compiled(staged_members(spark, data_dir), "aurora"), stations, folder)
     return list_exported(spark, folder, stations)

@@ -10,7 +10,7 @@ from airledger.functions.text import full_match
 from airledger.instruments import fidas
 from airledger.operators.intervals import join_intervals
 from airledger.operators.quantiles import QUARTILES, exact_quantiles, tally
-from airledger.plans.fidas_archive import archive_rows, cell_values, compiled
+from airledger.plans.fidas_archive import archive_rows, cell_values, compiled, field_values
 from airledger.session import cut_lineage, output_folder
 from airledger.sinks.tables import publish
 from airledger.sources.tables import read_table
@@ -60,8 +60,7 @@ def fidas_field_series(spark: SparkSession, data_dir: str, code: str = "59") ->
     wanted = spark.range(1, numPartitions=1).select(F.lit(code).alias("code"))
     entry = label_codes(wanted, read_table(spark, data_dir, "fidas_fields")).first()
     labels = (F.lit(entry and entry[name]).cast("string").alias(name) for name in ("field_label", "field_unit"))
-    values = cell_values(compiled(archive_rows(spark, data_dir).where(F.array_contains("cells.code", code))))
-    return values.where(F.col("code") == code).select("station_id", "dtm", "val", *labels)
+    return field_values(archive_rows(spark, data_dir), code).select("*", *labels)
 
 
 def fidas_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.paths import dated_parquet_file
+from airledger import folders
 from airledger.instruments import fidas
 from airledger.operators.columns import compute_once, stack
-from airledger.plans.fidas_records import checked_frames, minute_rows
-from airledger.session import cut_lineage, output_folder, run_together
-from airledger.sinks.files import merge_parquet_files
-from airledger.sinks.tables import append_new, read_stored
+from airledger.plans.fidas_records import checked_frames
+from airledger.session import cached, cut_lineage, output_folder, run_together
+from airledger.sinks.minute_files import merge_into_hours
+from airledger.sinks.tables import append_new, publish, publish_by_month
 from airledger.sources.files import read_fidas_files
 from airledger.sources.tables import read_for_parsing, read_table
 
 _FILE = ["station_id", "file_path"]
-_ROW_SCHEMA = "station_id bigint, dtm timestamp, cells array<struct<code: string, val: double>>"
 
 
 def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,29 +40,57 @@ def cell_values(rows: DataFrame) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != "cells"), F.inline("cells"))
 
 
-def store_compiled(archive: DataFrame, target: str) -> DataFrame:
-    """Add the rows to ``target/compiled``, and those without a time to ``target/without_time``."""
-    spark, rows, path = archive.sparkSession, compiled(archive), f"{target}/compiled"
+def field_values(archive: DataFrame, code: str) -> DataFrame:
+    """``station_id``, ``dtm`` and ``val`` of one code in the :func:`compiled` rows.
+
+    Rows are told apart by a digest of their content, so that no other cells are shuffled.
+    """
+    rows = usable(archive.where(F.array_contains("cells.code", code)))
+    # Adding zero turns a negative zero into the plain one.
+    content = F.transform("cells", lambda cell: F.struct(cell["code"], cell["val"] + 0.0))
+    digest = F.struct(F.xxhash64(content), F.xxhash64(F.lit(1), content)).alias("digest")
+    value = F.get(F.filter("cells", lambda cell: cell["code"] == code), 0)["val"].alias("val")
+    return rows.select("station_id", "dtm", value, digest).distinct().where("val is not null").drop("digest")
+
+
+def store_compiled(archive: DataFrame, target: str, incremental: bool = False) -> DataFrame:
+    """Store the rows as ``target/compiled``, and add those without a time to ``target/without_time``."""
     timeless = archive.where("dtm is null").distinct()
-    run_together(
-        spark,
-        lambda: append_new(rows, path, ["station_id"], ["dtm"], in_ranges=True),
+    stored, _ = run_together(
+        archive.sparkSession,
+        lambda: publish_by_month(compiled(archive), f"{target}/compiled", ["station_id"], incremental=incremental),
         lambda: append_new(timeless, f"{target}/without_time", ["station_id"], ["file_path"]),
     )
-    return read_stored(spark, path, _ROW_SCHEMA)
+    return stored
 
 
 def fidas_compile_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, station_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    station_id: int | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Compile the minute files anywhere below ``data_dir``, whose columns differ, without duplicates."""
-    archive = read_fidas_files(spark, data_dir, station_id)
-    return cell_values(store_compiled(archive, output_folder(spark, target, "fidas")))
+    """Compile the minute files anywhere below ``data_dir``, whose columns differ, without duplicates.
 
+    Files that cannot be read are listed in ``target/unreadable``, and stop nothing.
+    """
+    target = output_folder(spark, target, "fidas")
+    with cached(read_fidas_files(spark, data_dir, station_id)) as archive:
+        stored, _ = run_together(
+            spark,
+            lambda: store_compiled(archive.where("readable").drop("readable"), target, incremental),
+            lambda: publish(archive.where("not readable").select(_FILE), f"{target}/unreadable"),
+        )
+    return cell_values(stored)
 
-def fidas_compile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+
+def fidas_compile(
+    spark: SparkSession, data_dir: str, target: str | None = None, incremental: bool = False
+) -> DataFrame:
     """Compile the landed minute rows into one duplicate-free data set."""
-    return cell_values(store_compiled(archive_rows(spark, data_dir), output_folder(spark, target, "fidas")))
+    target = output_folder(spark, target, "fidas")
+    return cell_values(store_compiled(archive_rows(spark, data_dir), target, incremental))
 
 
 def fidas_file_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +137,15 @@ def fidas_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_into_hours(rows: DataFrame, folder: str, staging: str | None = None) -> None:
-    """Merge rows of ``cells`` into one file per station and hour; only files that gain rows change."""
-    filed = rows.select("station_id", "dtm", "cells", dated_parquet_file("fidas", "dtm", "hour").alias("file"))
-    merge_parquet_files(filed, folder, ["dtm"], staging)
-
-
 def read_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that :func:`merge_into_hours` has stored."""
-    return read_stored(spark, folder, _ROW_SCHEMA)
+    """The :func:`usable` rows of an archive of hourly files, which need not exist yet."""
+    folders.create(spark, folder)
+    return usable(read_fidas_files(spark, folder))
 
 
 def new_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute medians of the datagrams as rows of the archive."""
-    minutes = minute_rows(fidas.well_formed(checked_frames(spark, data_dir)))
+    minutes = fidas.minute_rows(fidas.well_formed(checked_frames(spark, data_dir)))
     return minutes.select("station_id", F.col("minute_start").alias("dtm"), "cells")
 
 

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.names import column_names
 from airledger.instruments import fidas
+from airledger.instruments.fidas_files import OTHER_COLUMNS, TAGS
 from airledger.operators.frames import reassemble
 from airledger.session import cut_lineage, output_folder
 from airledger.sinks.tables import publish
 from airledger.sources.tables import read_table
 
-# Damaged frames can invent any number of codes. Beyond this many, the rarest share one map column.
-MAX_CODE_COLUMNS = 2000
-_TAKEN_NAMES = ("", "checksum", "dtm", "id", "other_codes", "station_id")
 
-
-def checked_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All frames and tails of the landed datagrams, each with its ``reason`` if it is unusable."""
-    return fidas.check_frames(reassemble(read_table(spark, data_dir, "fidas_datagrams")))
+def checked_frames(spark: SparkSession, data_dir: str, tails: bool = False) -> DataFrame:
+    """All frames of the landed datagrams and, if wanted, the tails, each with its ``reason`` if it is unusable."""
+    return fidas.check_frames(reassemble(read_table(spark, data_dir, "fidas_datagrams"), tails=tails))
 
 
 def fidas_record_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +31,15 @@ def fidas_record_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def fidas_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and list the frames that cannot be parsed, and each station's unfinished rest."""
     rejected = (
-        checked_frames(spark, data_dir)
+        checked_frames(spark, data_dir, tails=True)
         .where("reason is not null and frame_text != ''")
         .select("station_id", "seq", "frame_no", "reason", "frame_text")
     )
     return publish(rejected, f"{output_folder(spark, target, 'fidas')}/quarantine")
 
 
-def fidas_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records that parse but were damaged in transit, as their checksum does not fit."""
+def fidas_checksum_audit(spark: SparkSession, data_dir: str, rule: str = "crc32") -> DataFrame:
+    """List the records that parse but were damaged in transit, as their checksum does not fit the ``rule``."""
     return (
         fidas.well_formed(checked_frames(spark, data_dir))
         .select(
@@ -51,51 +49,27 @@ def fidas_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             "dtm",
             fidas.record_id().alias("record_id"),
             fidas.sent_checksum().alias("checksum"),
-            fidas.expected_checksum().alias("expected_checksum"),
+            fidas.expected_checksum(rule=rule).alias("expected_checksum"),
             "frame_text",
         )
         .where("unhex(checksum) != unhex(expected_checksum)")
     )
 
 
-def minute_rows(frames: DataFrame) -> DataFrame:
-    """One row per station and minute, with ``n_records`` and the medians as sorted ``cells``."""
-    cell = F.struct("code", F.col("median_value").alias("val"))
-    return (
-        fidas.minute_medians(frames)
-        .groupBy("station_id", "minute_start")
-        .agg(F.sum("n_leading").alias("n_records"), F.sort_array(F.collect_list(cell)).alias("cells"))
-    )
-
-
-def wide_minutes(minutes: DataFrame, max_columns: int = MAX_CODE_COLUMNS) -> DataFrame:
-    """:func:`minute_rows` in the layout of the minute files: a column per code, ordered as text.
-
-    No value is lost: codes that cannot have a column of their own go to the map ``other_codes``,
-    which exists only if there are any.
-    """
-    spellings = minutes.select(F.explode("cells.code").alias("code")).groupBy("code").count()
-    # Column names ignore case, so only the most frequent spelling of a code can become one.
-    candidates = (
-        spellings.groupBy(F.lower("code").alias("name"))
-        .agg(F.max(F.struct("count", "code")).alias("top"), F.count("*").alias("n_spellings"))
-        .orderBy(F.desc("top"))
-        .take(max_columns + len(_TAKEN_NAMES) + 1)
-    )
-    codes = [row.top.code for row in candidates if row.name not in _TAKEN_NAMES][:max_columns]
-
-    columns = {code: F.try_element_at("_medians", F.lit(code)) for code in codes}
+def wide_minutes(minutes: DataFrame) -> DataFrame:
+    """:func:`fidas.minute_rows` in the layout of the minute files: a column for every code, ordered as text."""
+    codes = [code for (code,) in minutes.select(F.explode("cells.code")).distinct().collect()]
+    medians = (F.try_element_at("_medians", F.lit(code)) for code in codes)
+    columns = dict(zip(column_names(codes, OTHER_COLUMNS), medians))
     columns |= {"station_id": F.col("station_id"), "dtm": F.col("minute_start")}
-    columns |= {"id": F.lit("median"), "checksum": F.lit("")}
-    if len(codes) < sum(row.n_spellings for row in candidates):
-        columns["other_codes"] = F.map_filter("_medians", lambda code, _: ~code.isin(codes))
+    columns |= {name: F.lit(tag) for name, tag in TAGS.items()}
     names = sorted(columns)
     return minutes.withColumn("_medians", F.map_from_entries("cells")).select(*map(columns.get, names)).toDF(*names)
 
 
 def fidas_minute_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay the datagrams into the wide minute table, and return its main fields."""
-    minutes = cut_lineage(minute_rows(fidas.well_formed(checked_frames(spark, data_dir))))
+    minutes = cut_lineage(fidas.minute_rows(fidas.well_formed(checked_frames(spark, data_dir))))
     publish(wide_minutes(minutes), f"{output_folder(spark, target, 'fidas')}/minutes", ["station_id"], ["dtm"])
     return minutes.withColumn("medians", F.map_from_entries("cells")).selectExpr(
         "station_id",

@@ -1,87 +1,155 @@
-"""From folders of raw files to the input tables, and a check of such files before they are taken in."""
+"""From folders of raw files to the input tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger import folders
+from airledger.functions.times import parse_stamp
 from airledger.session import cut_lineage
+from airledger.sinks.files import read_named_files, write_parquet_files
 from airledger.sinks.tables import append, not_in, read_stored
 from airledger.sources import files
 from airledger.sources.tables import SCHEMAS
 
+# The seq of a log line consists of the second in which its log was opened, the log's number among those of
+# that second, and the line's number.
+_SECONDS, _LOGS_PER_SECOND, _LINES_PER_LOG = 2**32, 2**6, 2**25
+_OPENING = ["station_id", "opened"]
+
+
+def _replace_changed_files(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Keep each raw file's rows in a file of their own, which is replaced when they differ."""
+    origin = F.concat_ws(":", *(name for name in ("station_id", "file_path") if name in schema.names))
+    offered = cut_lineage(rows.to(schema).withColumn("file", F.concat(F.sha1(origin), F.lit(".parquet"))))
+    landed = cut_lineage(read_named_files(offered, path, offered.schema))
+    new = cut_lineage(offered.exceptAll(landed))
+    changed = new.union(landed.exceptAll(offered)).select("file").distinct()
+    write_parquet_files(offered.join(changed, "file", "left_semi"), path, [])
+    return new.drop("file")
+
+
+def _add_messages(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
+    key = ["station_id", "seq"]
+    new = cut_lineage(not_in(rows.to(schema).dropDuplicates(key), read_stored(rows.sparkSession, path, schema), key))
+    append(new.hint("rebalance"), path)
+    return new
+
+
+def _add_logs(lines: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """Add the lines of log files. One without a stamp of its own gets the first stamp of its file."""
+    lines = cut_lineage(lines.withColumn("stamp", parse_stamp(F.substring_index("line_text", ",", 1))))
+    logs = _identified_logs(lines, read_stored(lines.sparkSession, path, schema))
+    fits = (F.col("log_no") < _LOGS_PER_SECOND) & (F.col("line_no") < _LINES_PER_LOG)
+    place = (F.col("opened") * _LOGS_PER_SECOND + F.col("log_no")) * _LINES_PER_LOG + F.col("line_no")
+    complaint = F.raise_error(F.concat(F.lit("Too many lines, or logs of one second, to number "), "file_path"))
+    numbered = lines.join(logs, ["station_id", "file_path"]).select(
+        "station_id",
+        F.when(fits, place).otherwise(complaint).alias("seq"),
+        F.coalesce("stamp", "opened_at").alias("received_at"),
+        "line_text",
+        F.lit(True).alias("to_logfile"),
+    )
+    return _add_messages(numbered, path, schema)
+
+
+def _identified_logs(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """The log that each file with new lines is, whatever its name.
+
+    A file continues a landed log of the same opening second if it starts with that log's lines. Any other file
+    is a further log, and of identical files one counts.
+    """
+    first_stamp = F.min_by("stamp", F.when(F.isnotnull("stamp"), F.col("line_no")))
+    by_first_line = F.timestamp_seconds(F.crc32(F.min_by("line_text", "line_no")))
+    found = cut_lineage(
+        lines.groupBy("station_id", "file_path")
+        .agg(
+            F.coalesce(first_stamp, by_first_line).alias("opened_at"),
+            F.count("*").alias("n_lines"),
+            F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest"),
+        )
+        .groupBy("station_id", "opened_at", "n_lines", "digest")
+        .agg(F.min("file_path").alias("file_path"))
+        .withColumn("opened", F.pmod(F.unix_seconds("opened_at"), F.lit(_SECONDS)))
+    )
+    known = landed.selectExpr(
+        "station_id",
+        f"seq div {_LINES_PER_LOG * _LOGS_PER_SECOND} as opened",
+        f"seq div {_LINES_PER_LOG} % {_LOGS_PER_SECOND} as log_no",
+        f"seq % {_LINES_PER_LOG} as line_no",
+        "line_text as landed_text",
+    )
+    continued = (
+        lines.join(found, ["station_id", "file_path"])
+        .join(known, [*_OPENING, "line_no"])
+        .groupBy("file_path", "log_no")
+        .agg(F.expr("every(startswith(line_text, landed_text)) as agrees"), F.count("*").alias("n_landed"))
+        .where("agrees")
+        .groupBy("file_path")
+        .agg(F.max(F.struct("n_landed", "log_no")).alias("longest"))
+        .select("file_path", "longest.*")
+    )
+    highest = known.groupBy(*_OPENING).agg(F.max("log_no").alias("highest"))
+    is_first = F.row_number().over(Window.partitionBy(*_OPENING, "log_no").orderBy("file_path")) == 1
+    further = F.count_if(F.isnull("log_no")).over(Window.partitionBy(*_OPENING).orderBy("file_path"))
+    return (
+        found.join(continued, "file_path", "left")
+        .where("n_lines > coalesce(n_landed, 0)")
+        .join(highest, _OPENING, "left")
+        .withColumn("log_no", F.when(is_first, F.col("log_no")))
+        .withColumn("log_no", F.coalesce("log_no", F.coalesce("highest", F.lit(-1)) + further))
+    )
+
+
+def _take_snapshot(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
+    if folders.children(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds an earlier listing; import into a new folder.")
+    append(rows.to(schema).hint("rebalance"), path)
+    return read_stored(rows.sparkSession, path, schema)
+
 
 class RawSource(NamedTuple):
-    """How to read ``(spark, folder, station_id)``, and what identifies a row; by default all columns do."""
+    """How to read ``(spark, folder, station_id)``, and how to land ``(rows, path, schema)`` and tell what was new."""
 
     read: Callable[[SparkSession, str, int | None], DataFrame]
-    key: tuple[str, ...] | None = None
-    is_snapshot: bool = False
+    land: Callable[[DataFrame, str, StructType], DataFrame]
 
 
-def _fidas_rows(spark: SparkSession, folder: str, station_id: int | None) -> DataFrame:
-    """The minute rows, each with cells for the columns of its own file only."""
-    own_cells = "filter(cells, cell -> map_contains_key(columns, cell.code))"
-    rows, columns = files.read_fidas_files(spark, folder, station_id), files.read_parquet_columns(spark, folder)
-    return rows.join(columns, "file_path").withColumn("cells", F.sort_array(F.expr(own_cells)))
+def _read_logs(spark: SparkSession, folder: str, station_id: int | None) -> DataFrame:
+    return files.read_lines(spark, folder, r"\.log(\.[^/]*[0-9])?", station_id)
 
 
 RAW_SOURCES = {
-    "ae31_lines": RawSource(files.read_csv_lines, ("station_id", "file_path", "line_no")),
-    "fidas_archive": RawSource(_fidas_rows),
-    "avo_archive": RawSource(lambda spark, folder, _: files.read_avo_files(spark, folder)),
-    "avo_pulls": RawSource(files.read_pull_files, ("station_id", "seq")),
-    "log_lines": RawSource(files.read_log_files, ("station_id", "seq")),
-    "staged_files": RawSource(files.read_staging, is_snapshot=True),
-    "remote_files": RawSource(lambda spark, folder, _: files.read_server_listing(spark, folder), is_snapshot=True),
+    "ae31_lines": RawSource(files.read_csv_lines, _replace_changed_files),
+    "fidas_archive": RawSource(files.read_fidas_files, _replace_changed_files),
+    "avo_archive": RawSource(lambda spark, folder, _: files.read_avo_files(spark, folder), _replace_changed_files),
+    "avo_pulls": RawSource(files.read_pull_files, _add_messages),
+    "log_lines": RawSource(_read_logs, _add_logs),
+    "staged_files": RawSource(files.read_staging, _take_snapshot),
+    "remote_files": RawSource(lambda spark, folder, _: files.read_server_listing(spark, folder), _take_snapshot),
 }
 
 
 def import_files(
     spark: SparkSession, data_dir: str, *, table: str, folder: str, station_id: int | None = None
 ) -> DataFrame:
-    """Add what is new in the raw files below ``folder`` to an input table, and return those rows.
+    """Bring the raw files below ``folder`` into an input table, and return the rows that are new.
 
-    The two transfer listings are snapshots, and need a new ``data_dir`` each time: an outdated size
-    could make a file that has grown look safe to remove.
+    The rows of an archive file that was rewritten are replaced; those of one that was emptied or has gone stay.
+    Logs and pulls are recognised by their content, so they may grow, rotate and be renamed. The two transfer
+    listings are snapshots, and need a new ``data_dir`` each time: an outdated size could make a file that has
+    grown look safe to remove.
     """
     if table not in RAW_SOURCES:
         raise ValueError(f"No files can be imported as {table!r}; choose one of {', '.join(RAW_SOURCES)}.")
     source, path = RAW_SOURCES[table], f"{data_dir}/{table}.parquet"
-    if source.is_snapshot and folders.children(spark, path):
-        raise FileExistsError(f"{path} holds an earlier listing; import into a new folder.")
-    landed = read_stored(spark, path, SCHEMAS[table])
-    new = cut_lineage(not_in(source.read(spark, folder, station_id).to(landed.schema), landed, source.key))
-    append(new.hint("rebalance"), path)
-    return new
-
-
-def schema_differences(file_columns: DataFrame, expected: dict[str, str]) -> DataFrame:
-    """Each column in which a file of :func:`files.read_parquet_columns` deviates from the expected types."""
-    wanted = F.create_map(*(F.lit(text) for pair in expected.items() for text in pair)).cast("map<string, string>")
-    compared = F.map_zip_with(wanted, "columns", lambda _, a, b: F.struct(a.alias("expected"), b.alias("found")))
-    difference = """case when column is null then 'unreadable'
-                         when found is null then 'missing'
-                         when expected is null then 'added'
-                         when found != expected then 'type' end"""
-    return (
-        file_columns.select("file_path", F.explode_outer(compared).alias("column", "types"))
-        .select("file_path", "column", "types.*")
-        .withColumn("difference", F.expr(difference))
-        .where("difference is not null")
-    )
-
-
-def parquet_schema_check(spark: SparkSession, data_dir: str, *, known_good: str) -> DataFrame:
-    """Compare the columns and types of the Parquet files below ``data_dir`` with a known-good file."""
-    standard = files.read_parquet_columns(spark, known_good).first()
-    if not standard or not standard.columns:
-        raise ValueError(f"{known_good} is no readable Parquet file.")
-    return schema_differences(files.read_parquet_columns(spark, data_dir), standard.columns)
+    folders.create(spark, path)
+    return source.land(source.read(spark, folder, station_id), path, StructType.fromDDL(SCHEMAS[table]))
 
 
-JOBS = (import_files, parquet_schema_check)
+JOBS = (import_files,)

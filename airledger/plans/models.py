@@ -65,8 +65,8 @@ def fit_calibration(hours: DataFrame) -> DataFrame:
 def avo_calibration_fit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn a humidity-aware correction of each outdoor sensor's PM2.5 from the particle counter beside it."""
     counter = (
-        fidas_archive.cell_values(fidas_archive.compiled(fidas_archive.archive_rows(spark, data_dir)))
-        .where((F.col("code") == fidas.MAIN_FIELDS["pm25"]) & is_finite("val"))
+        fidas_archive.field_values(fidas_archive.archive_rows(spark, data_dir), fidas.MAIN_FIELDS["pm25"])
+        .where(is_finite("val"))
         .groupBy("station_id", F.date_trunc("hour", "dtm").alias("hour_start"))
         .agg((F.median("val") * fidas.MICROGRAMS_PER_MILLIGRAM).alias("y"))
     )

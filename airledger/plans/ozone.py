@@ -14,6 +14,7 @@ from airledger.plans.staged import compiled, staged_members
 from airledger.sources.tables import read_table
 
 FLAG_BITS = 32
+WINDOW_HOURS, MIN_WINDOW_HOURS = 8, 6
 
 
 def ozone_spot_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +107,38 @@ def ozone_despike(spark: SparkSession, data_dir: str) -> DataFrame:
     return despike(values, ["station_id", "hour_start"]).withColumnsRenamed(names)
 
 
-JOBS = (ozone_spot_values, ozone_config_history, ozone_setting_changes, ozone_flag_bits, ozone_despike)
+def ozone_daily_max_8h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's highest hourly mean and highest running eight-hour mean, by which ozone is compared with limits.
+
+    A window counts for the day of its last hour, and only if at least six of its hours have a mean.
+    """
+    return (
+        compiled(staged_members(spark, data_dir), "ozone")
+        .where(is_finite("o3"))
+        .groupBy("station_id", F.date_trunc("hour", "dtm").alias("hour_start"))
+        .agg(F.avg("o3").alias("mean"))
+        .withColumn("hours_ahead", F.explode(F.lit(list(range(WINDOW_HOURS)))))
+        .groupBy("station_id", F.timestamp_add("HOUR", "hours_ahead", "hour_start").alias("last_hour"))
+        .agg(
+            F.expr("max(if(hours_ahead = 0, mean, null)) as of_hour"),
+            F.expr(f"if(count(*) >= {MIN_WINDOW_HOURS}, avg(mean), null) as of_window"),
+        )
+        .where("of_hour is not null or of_window is not null")
+        .groupBy("station_id", F.to_date("last_hour").alias("obs_date"))
+        .agg(
+            F.count("of_hour").cast("int").alias("n_hours"),
+            F.max("of_hour").alias("max_1h"),
+            F.count("of_window").cast("int").alias("n_windows"),
+            F.max("of_window").alias("max_8h"),
+        )
+    )
+
+
+JOBS = (
+    ozone_spot_values,
+    ozone_config_history,
+    ozone_setting_changes,
+    ozone_flag_bits,
+    ozone_despike,
+    ozone_daily_max_8h,
+)

@@ -9,7 +9,7 @@ from airledger.functions.paths import in_station_folder
 from airledger.functions.text import full_match, has_content
 from airledger.instruments import ozone
 from airledger.operators.ranking import first_rows
-from airledger.operators.sequences import carry
+from airledger.operators.sequences import carry, counter_block
 from airledger.session import cut_lineage, output_folder, run_together
 from airledger.sinks.files import write_text_files
 from airledger.sinks.tables import append_new, read_stored
@@ -48,7 +48,9 @@ def ozone_buffer_backfill(spark: SparkSession, data_dir: str, target: str | None
     target = output_folder(spark, target, "ozone-downloads")
     lines = cut_lineage(download_lines(read_table(spark, data_dir, "ozone_replies")).where(has_content("line_text")))
     label = F.concat_ws("-", F.date_format("download.received_at", "yyyyMMddHHmmss"), "download.seq")
-    name = F.format_string(f"{DOWNLOAD_PREFIX}%s.dat", F.nvl2("download", label, F.lit("unannounced")))
+    # Nothing bounds the fetches before a station's first announcement, so they are filed in blocks.
+    unannounced = F.concat(F.lit("unannounced-"), counter_block("seq"))
+    name = F.format_string(f"{DOWNLOAD_PREFIX}%s.dat", F.nvl2("download", label, unannounced))
     filed = lines.select(in_station_folder(name).alias("file"), "seq", "line_no", F.col("line_text").alias("line"))
     rejected = lines.where("dtm_instrument is null").select(*_LINE, "line_text")
     run_together(
@@ -69,7 +71,10 @@ def ozone_buffer_files(spark: SparkSession, data_dir: str, station_id: int | Non
 
 
 def ozone_download_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the records that each buffer download brought with the number that the analyser announced."""
+    """Compare the records that each buffer download brought with the number that the analyser announced.
+
+    A record that was fetched again counts once in ``n_records``, and each further time in ``n_repeats``.
+    """
     replies = read_table(spark, data_dir, "ozone_replies")
     announced = F.regexp_extract(ozone.tidied(), r"\A(\d{1,18})(?![^ \t\r\n])", 1).try_cast("bigint")
     downloads = replies.where(F.col("cmd") == ozone.COUNT_COMMAND).select(
@@ -78,13 +83,19 @@ def ozone_download_check(spark: SparkSession, data_dir: str) -> DataFrame:
     received = (
         download_lines(replies)
         .where(has_content("line_text"))
-        .groupBy("station_id", F.col("download.seq").alias("seq"))
-        .agg(F.count("dtm_instrument").alias("n_records"), F.count_if(F.isnull("dtm_instrument")).alias("n_bad"))
+        .groupBy("station_id", F.col("download.seq").alias("seq"), "dtm_instrument", *ozone.VALUES)
+        .count()
+        .groupBy("station_id", "seq")
+        .agg(
+            F.count("dtm_instrument").alias("n_records"),
+            F.expr("sum(if(dtm_instrument is null, 0, count - 1)) as n_repeats"),
+            F.expr("sum(if(dtm_instrument is null, count, 0)) as n_bad"),
+        )
     )
     return (
         downloads.distinct()
         .join(received, ["station_id", "seq"], "left")
-        .fillna(0, ["n_records", "n_bad"])
+        .fillna(0, ["n_records", "n_repeats", "n_bad"])
         .withColumn("is_complete", F.col("n_records") >= F.col("n_announced"))
     )
 

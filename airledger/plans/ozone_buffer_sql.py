@@ -39,7 +39,8 @@ WITH downloads AS (
 )
 SELECT d.station_id, d.seq, d.received_at AS download_at,
     if(regexp_full_match(word, '[0-9]{{1,18}}'), try_cast(word AS BIGINT), NULL) AS n_announced,
-    count(*) FILTER (is_record) AS n_records, count(*) FILTER (NOT is_record AND len(t) > 0) AS n_bad,
+    count(DISTINCT (dtm_instrument, {OZONE_VALUES})) FILTER (is_record) AS n_records,
+    count(*) FILTER (is_record) - n_records AS n_repeats, count(*) FILTER (NOT is_record AND len(t) > 0) AS n_bad,
     n_records >= n_announced AS is_complete
 FROM downloads d LEFT JOIN {ozone_parsed(_FETCHED, tokens("piece"))} f
     ON f.station_id = d.station_id AND f.seq > d.seq AND (f.seq < next_seq OR next_seq IS NULL)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger import folders
 from airledger.functions.numbers import finite
 from airledger.functions.times import right_closed_hour
-from airledger.instruments.ae31 import CHANNELS, channel_medians
+from airledger.instruments.ae31 import CHANNELS, channel_medians, check_lines
 from airledger.instruments.avo import DUST
 from airledger.operators.columns import align
 from airledger.plans import ae31, avo_archive
-from airledger.session import output_folder, run_together
-from airledger.sinks.tables import publish
+from airledger.session import configure, cut_lineage, output_folder, run_together
+from airledger.sinks.tables import current_version, empty, find_version, publish, read_published
+from airledger.sources.files import ZIP, read_avo_files, read_csv_lines, read_staging
 from airledger.sources.tables import read_table
+from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip
 
 KEY = ("station_id", "dtm")
 VARIABLES = (*CHANNELS, *DUST)
 SCHEMA = "station_id bigint, dtm timestamp, " + ", ".join(f"{name} double" for name in VARIABLES)
 
+_SOURCES = "_sources.txt"
+
 
 def build_report(readings: DataFrame, sensor_rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Align compiled aethalometer readings and compiled sensor rows per station and hour, in µg/m³.
@@ -37,7 +44,14 @@ def build_report(readings: DataFrame, sensor_rows: DataFrame, stations: DataFram
 
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as a lazy plan over the archives, storing nothing."""
+    """The report for the jobs that analyse it.
+
+    If ``data_dir`` is the target of a report job, that is the report stored there, and nothing is parsed again.
+    Otherwise it is a lazy plan over the archives, which stores nothing.
+    """
+    if not folders.exists(spark, f"{data_dir}/ae31_lines.parquet") and find_version(spark, f"{data_dir}/report"):
+        configure(spark)
+        return read_published(spark, f"{data_dir}/report")
     stations = read_table(spark, data_dir, "stations")
     sensor_rows = avo_archive.hourly_rows(read_table(spark, data_dir, "avo_archive"), stations).distinct()
     return build_report(ae31.compiled(ae31.checked_lines(spark, data_dir)), sensor_rows, stations)
@@ -45,14 +59,69 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """From the raw archives to the report: compile and store both sources, then publish the report."""
-    target = output_folder(spark, target, "report")
-    readings, sensor_rows = run_together(
+    stations, target = read_table(spark, data_dir, "stations"), output_folder(spark, target, "report")
+    return _rebuild(ae31.checked_lines(spark, data_dir), read_table(spark, data_dir, "avo_archive"), stations, target)
+
+
+def hourly_report_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, distinct: bool = True, *, folder: str
+) -> DataFrame:
+    """Compile and report on the files now below ``folder``: aethalometer CSV, loose or zipped, and sensor Parquet.
+
+    What is stored follows the files, corrected and withdrawn ones too. If neither their content nor the station
+    list has changed since the last run, nothing is written. ``distinct`` removes repeated aethalometer rows.
+    """
+    stations, target = read_table(spark, data_dir, "stations"), output_folder(spark, target, "report")
+    loose, members, sensor_archive = run_together(
         spark,
-        lambda: ae31.ae31_compile(spark, data_dir, f"{target}/ae31"),
-        lambda: avo_archive.avo_compile(spark, data_dir, f"{target}/avo"),
+        lambda: cut_lineage(read_csv_lines(spark, folder)),
+        lambda: cut_lineage(unzip(read_staging(spark, folder, ending=ZIP))),
+        lambda: cut_lineage(read_avo_files(spark, folder)),
+    )
+    digests = run_together(spark, *(partial(_digest, rows) for rows in (loose, members, sensor_archive, stations)))
+
+    def state() -> str:
+        """What a report is made from. It names the compiled versions, which an interrupted run may have replaced."""
+        return str([distinct, digests, *(find_version(spark, f"{target}/{name}/compiled") for name in ("ae31", "avo"))])
+
+    stored = find_version(spark, f"{target}/report")
+    if stored and folders.exists(spark, note := f"{stored}/{_SOURCES}") and folders.read_text(spark, note) == state():
+        return read_published(spark, f"{target}/report")
+    publish(unreadable(members), f"{target}/unreadable")
+    lines = loose.unionByName(member_lines(members.where(is_member_of("ae31"))).select(loose.columns))
+    report = _rebuild(check_lines(lines), sensor_archive, stations, target, distinct)
+    folders.write_text(spark, f"{current_version(spark, f'{target}/report')}/{_SOURCES}", state())
+    return report
+
+
+def _digest(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)"))).first())
+
+
+def _rebuild(
+    checked: DataFrame, sensor_archive: DataFrame, stations: DataFrame, target: str, distinct: bool = True
+) -> DataFrame:
+    readings, sensor_rows = run_together(
+        stations.sparkSession,
+        lambda: ae31.store_compiled(checked, f"{target}/ae31", distinct=distinct),
+        lambda: avo_archive.store_compiled(avo_archive.describe_rows(sensor_archive, stations), f"{target}/avo"),
+    )
+    return publish(build_report(readings, sensor_rows, stations), f"{target}/report", ["station_id"], ["dtm"])
+
+
+def report_recompile(
+    spark: SparkSession, data_dir: str, target: str | None = None, distinct: bool = True, *, folder: str
+) -> DataFrame:
+    """Compile and report again after files were corrected or withdrawn, and show what became of each earlier row."""
+    target = output_folder(spark, target, "report")
+    path = f"{target}/report"
+    before = read_published(spark, path) if find_version(spark, path) else empty(spark, SCHEMA)
+    after = hourly_report_files(spark, data_dir, target, distinct, folder=folder).withColumn("stays", F.lit(True))
+    return (
+        before.selectExpr(*KEY, "ir880 as ir880_before", "pm25 as pm25_before")
+        .join(after, list(KEY), "left")
+        .selectExpr(*KEY, "stays is null as withdrawn", "ir880_before", "pm25_before", *VARIABLES)
     )
-    report = build_report(readings, sensor_rows, read_table(spark, data_dir, "stations"))
-    return publish(report, f"{target}/report", ["station_id"], ["dtm"])
 
 
 def periods(report: DataFrame) -> DataFrame:
@@ -75,4 +144,4 @@ def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods(report_rows(spark, data_dir))
 
 
-JOBS = (hourly_report, report_period)
+JOBS = (hourly_report, hourly_report_files, report_recompile, report_period)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.instruments import ae31, aurora, ozone
-from airledger.session import output_folder, run_together
-from airledger.sinks.tables import append_new, publish, read_stored
-from airledger.sources.files import read_members, read_staging
+from airledger.session import cached, cut_lineage, output_folder, run_together
+from airledger.sinks.tables import append_new, publish, publish_by_month
+from airledger.sources.files import ZIP, read_members, read_staging
 from airledger.sources.tables import read_for_parsing
 from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip, with_lines
 
@@ -76,44 +76,58 @@ def store_rejected(members: DataFrame, instruments: Iterable[str], target: str)
     append_new(rejected.drop("readable", "kind"), f"{target}/quarantine", ["station_id"], ["file_path"])
 
 
-def store_compiled(members: DataFrame, instrument: str, target: str) -> DataFrame:
-    """Add an instrument's rows to ``target/compiled`` and return it; quarantine what is unusable."""
-    spark, rows, path = members.sparkSession, compiled(members, instrument), f"{target}/compiled"
-    run_together(
-        spark,
-        lambda: append_new(rows, path, ["station_id"], ["dtm"], in_ranges=True),
-        lambda: store_rejected(members.where(is_member_of(instrument) | ~F.col("readable")), [instrument], target),
-    )
-    return read_stored(spark, path, rows.schema)
+def store_compiled(members: DataFrame, instrument: str, target: str | None, incremental: bool = False) -> DataFrame:
+    """Store an instrument's rows as ``target/compiled`` and return it; quarantine what is unusable."""
+    spark, target = members.sparkSession, output_folder(members.sparkSession, target, instrument)
+    with cached(members.where(is_member_of(instrument) | ~F.col("readable"))) as own:
+        rows = compiled(own, instrument)
+        stored, _ = run_together(
+            spark,
+            lambda: publish_by_month(rows, f"{target}/compiled", ["station_id"], incremental=incremental),
+            lambda: store_rejected(own, [instrument], target),
+        )
+    return stored
 
 
-def ozone_compile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ozone_compile(
+    spark: SparkSession, data_dir: str, target: str | None = None, incremental: bool = False
+) -> DataFrame:
     """Compile the zipped hourly ozone files into one typed, duplicate-free data set."""
-    return store_compiled(staged_members(spark, data_dir), "ozone", output_folder(spark, target, "ozone"))
+    return store_compiled(staged_members(spark, data_dir), "ozone", target, incremental)
 
 
-def aurora_compile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def aurora_compile(
+    spark: SparkSession, data_dir: str, target: str | None = None, incremental: bool = False
+) -> DataFrame:
     """Compile the zipped hourly nephelometer files into one typed, duplicate-free data set."""
-    return store_compiled(staged_members(spark, data_dir), "aurora", output_folder(spark, target, "aurora"))
+    return store_compiled(staged_members(spark, data_dir), "aurora", target, incremental)
 
 
 def ozone_compile_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, station_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    station_id: int | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Compile the hourly ozone files anywhere below ``data_dir``, loose or zipped."""
-    return store_compiled(read_members(spark, data_dir, station_id), "ozone", output_folder(spark, target, "ozone"))
+    return store_compiled(read_members(spark, data_dir, station_id), "ozone", target, incremental)
 
 
 def aurora_compile_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, station_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    station_id: int | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Compile the hourly nephelometer files anywhere below ``data_dir``, loose or zipped."""
-    return store_compiled(read_members(spark, data_dir, station_id), "aurora", output_folder(spark, target, "aurora"))
+    return store_compiled(read_members(spark, data_dir, station_id), "aurora", target, incremental)
 
 
 def zip_lines(staged_files: DataFrame, target: str) -> DataFrame:
     """Every line inside the readable zips with its origin; the others go to ``target/unreadable``."""
-    members = unzip(staged_files)
+    members = cut_lineage(unzip(staged_files))
     publish(unreadable(members).hint("rebalance"), f"{target}/unreadable")
     return member_lines(members)
 
@@ -122,7 +136,7 @@ def staged_zip_lines(
     spark: SparkSession, data_dir: str, target: str | None = None, station_id: int | None = None
 ) -> DataFrame:
     """Read the text inside all zip files anywhere below ``data_dir``, line by line."""
-    return zip_lines(read_staging(spark, data_dir, station_id), output_folder(spark, target, "zips"))
+    return zip_lines(read_staging(spark, data_dir, station_id, ZIP), output_folder(spark, target, "zips"))
 
 
 def staged_zip_check(spark: SparkSession, data_dir: str) -> DataFrame:

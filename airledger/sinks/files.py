@@ -8,6 +8,7 @@ or not at all, and a task or batch that runs again writes the same file again.
 from __future__ import annotations
 
 import posixpath
+import shutil
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,13 +20,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.functions.paths import dated_parquet_file
 from airledger.session import cached, shared_path
+from airledger.sources.listing import list_files
+
+_ROWS_PER_BATCH_FILE = 1_000_000
 
 
 def write_text_files(
@@ -81,15 +86,62 @@ def merge_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], stag
     Stored files are opened by name when a task runs. If a retry finds one replaced already, it
     reads rows that it was going to add anyway, so the outcome is the same.
     """
-    if not folders.children(rows.sparkSession, folder):
-        write_parquet_files(rows.distinct(), folder, order, staging)
+    with _merged(rows, folder) as merged:
+        write_parquet_files(merged.where("_gains").drop("_gains"), folder, order, staging)
+
+
+@contextmanager
+def merging(rows: DataFrame, folder: str, order: Sequence[str], least: str | None = None) -> Iterator[DataFrame]:
+    """:func:`merge_parquet_files`, which then provides all rows of the files named, changed or not.
+
+    Of rows that differ only in the column ``least``, the one with the smallest value stays.
+    """
+    with _merged(rows, folder, least) as merged, cached(merged):
+        write_parquet_files(merged.where("_gains").drop("_gains"), folder, order)
+        yield merged.drop("_gains")
+
+
+@contextmanager
+def _merged(rows: DataFrame, folder: str, least: str | None = None) -> Iterator[DataFrame]:
+    """The offered and the stored rows of the named files, each once, and whether their file ``_gains`` any."""
+    varying = [least] if least else []
+    identity = rows.drop(*varying).columns
+    if not folders.exists(rows.sparkSession, folder):
+        grouped = rows.repartition("file").groupBy(*identity)
+        yield grouped.agg(*(F.min(name).alias(name) for name in varying), F.lit(True).alias("_gains"))
         return
     with cached(rows):
-        offered = rows.withColumn("_is_new", F.lit(True))
-        stored = _read_named_files(rows, folder).withColumn("_is_new", F.lit(False))
-        merged = stored.unionByName(offered).groupBy(*rows.columns).agg(F.min("_is_new").alias("_is_new"))
-        changed = merged.withColumn("_is_new", F.max("_is_new").over(Window.partitionBy("file"))).where("_is_new")
-        write_parquet_files(changed.drop("_is_new"), folder, order, staging)
+        stored = read_named_files(rows, folder, rows.schema).withColumn("_is_new", F.lit(False))
+        both = stored.unionByName(rows.withColumn("_is_new", F.lit(True))).repartition("file")
+        winners = both.groupBy(*identity).agg(F.min(F.struct(*varying, "_is_new")).alias("_winner"))
+        gains = F.max("_winner._is_new").over(Window.partitionBy("file"))
+        yield winners.select(*identity, *(f"_winner.{name}" for name in varying), gains.alias("_gains"))
+
+
+def append_batch(rows: DataFrame, folder: str, batch_no: int, key: Sequence[str]) -> None:
+    """Add a micro-batch's rows to a folder as new files, dealt by ``key``. A retry writes the same files again."""
+    with cached(rows):
+        part = F.pmod(F.xxhash64(*key), F.lit(rows.count() // _ROWS_PER_BATCH_FILE + 1))
+        file = F.concat(F.lit(f"batch-{batch_no:09d}-"), part, F.lit(".parquet"))
+        write_parquet_files(rows.withColumn("file", file), folder, key)
+
+
+def copy_changed_files(spark: SparkSession, source: str, folder: str) -> None:
+    """Copy each file below ``source`` to the same place below ``folder``, unless a newer one of its size is there."""
+    origin, root = folders.qualified(spark, source), shared_path(spark, folder)
+
+    def listed(path: str) -> DataFrame:
+        folders.create(spark, path)
+        return list_files(spark, path).selectExpr(f"substr(path, {len(path) + 2}) as file", "length", "modified_at")
+
+    def copy(file: str, _: Iterable[pa.RecordBatch]) -> None:
+        file_system, path = _resolve(origin, file)
+        with file_system.open_input_file(path) as content, replacing(root, file) as output:
+            shutil.copyfileobj(content, output)
+
+    copies = listed(root).withColumnRenamed("modified_at", "copied_at")
+    due = listed(origin).join(copies, ["file", "length"], "left").where("copied_at is null or copied_at <= modified_at")
+    for_each_file(due, [], copy)
 
 
 def for_each_file(
@@ -119,10 +171,9 @@ def _chunks_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa
             start = end
 
 
-def _read_named_files(rows: DataFrame, folder: str) -> DataFrame:
-    """What the files named in ``rows`` hold at present, without listing the folder."""
-    (root,) = _roots(rows, folder)
-    schema = rows.drop("file").schema.toNullable().add("file", "string")
+def read_named_files(rows: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """What each ``file`` named in ``rows`` holds at present, without listing the folder; ``schema`` includes ``file``."""
+    (root,), schema = _roots(rows, folder), schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

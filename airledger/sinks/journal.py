@@ -1,13 +1,13 @@
-"""An append-only record of input rows, from which changed periods are computed again.
+"""Records of input rows, from which repeats are recognised and changed periods are computed again.
 
 Watermarks bound a stream's memory by dropping late rows and forgetting old ones. A journal does
-neither: it is a Parquet table partitioned by date, so recognising a repeat or revising a median
-reads only the dates that a load touches, however old they are.
+neither: it is a Parquet table with one file per station and period. A load opens the files that it
+touches by name, so it costs the same however old those periods are and however many loads came before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -16,36 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import folders
-from airledger.session import cached
-from airledger.sinks.tables import append, not_in, read_stored, touched_partitions
-
-_PARTITION = "since"
+from airledger.functions.paths import safe_name
+from airledger.sinks.files import append_batch, merge_parquet_files, merging
+from airledger.sinks.tables import read_stored
+from airledger.sources.tables import follow_files
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Rows at ``path``, filed by their ``time`` and revised per ``owner`` and ``period``.
+    """Distinct rows at ``path``, filed by their ``owner`` and the ``period`` of their ``time``.
 
-    ``period`` is ``hour``, ``day``, ``month`` or ``year``, or a column that gives one of these. ``key``
-    identifies a row; by default all its columns do. Switching off ``has_repeats`` spares a shuffle where
-    no single load holds a row twice. Rows that differ in ``apart_by`` never share a partition.
+    ``period`` is ``hour``, ``day``, ``month`` or ``year``, or a column that gives one of these.
     """
 
     path: str
     time: str
     period: Column | str = "day"
     owner: tuple[str, ...] = ("station_id",)
-    key: tuple[str, ...] | None = None
-    has_repeats: bool = True
-    apart_by: tuple[str, ...] = ()
 
     def add(self, rows: DataFrame) -> None:
         """Record the rows that are not recorded yet."""
-        if self._is_empty(rows.sparkSession):
-            self._append(self._filed(rows))
-            return
-        with cached(self._filed(rows)) as load:
-            self._append_missing(load)
+        merge_parquet_files(self._filed(rows), self.path, [self.time])
 
     @contextmanager
     def revising(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -53,45 +44,40 @@ class Journal:
 
         Known rows count as touching too, so a load that is run again repairs what it left undone.
         """
-        if self._is_empty(rows.sparkSession):
-            self._append(self._filed(rows))
-            yield self.read(rows.sparkSession, rows.schema)
-            return
-        with cached(self._filed(rows)) as load:
-            read_nearby = self._append_missing(load)
-            period = self.period_start().alias("_period")
-            touched = load.select(*self.owner, period).distinct()
-            yield read_nearby().select("*", period).join(touched, touched.columns, "left_semi").select(*rows.columns)
+        with merging(self._filed(rows), self.path, [self.time]) as periods:
+            yield periods.select(*rows.columns)
+
+    @contextmanager
+    def first_seen(self, rows: DataFrame, batch_no: int) -> Iterator[DataFrame]:
+        """Record a micro-batch, and provide those of its rows that no earlier one brought, also on a retry."""
+        numbered = self._filed(rows).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        with merging(numbered, self.path, [self.time], least="batch_no") as periods:
+            yield periods.where(F.col("batch_no") == batch_no).select(*rows.columns)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         return read_stored(spark, self.path, schema)
 
-    def follow(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The recorded rows as a stream, in which each comes exactly once."""
-        folders.create(spark, self.path)
-        return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
-
     def period_start(self) -> Column:
         return F.call_function("date_trunc", F.lit(self.period), self.time)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
-        partition = F.concat_ws("_", *self.apart_by, F.to_date(self.period_start()))
-        return (rows.distinct() if self.has_repeats else rows).withColumn(_PARTITION, partition)
+        day, hour = (F.date_format(self.period_start(), form) for form in ("yyyy-MM-dd", "HH"))
+        owner = (safe_name(F.col(name).cast("string")) for name in self.owner)
+        name = F.concat_ws("-", *owner, F.lit(self.period), hour)
+        return rows.withColumn("file", F.concat(F.lit("since="), day, F.lit("/"), name, F.lit(".parquet")))
 
-    def _is_empty(self, spark: SparkSession) -> bool:
-        return not folders.children(spark, self.path)
 
-    def _append(self, load: DataFrame) -> None:
-        append(load, self.path, [_PARTITION], [*self.owner, self.time])
+@dataclass(frozen=True)
+class Topic:
+    """A folder in which one stream passes rows on to others, each exactly once. Its messages only ever grow."""
 
-    def _append_missing(self, load: DataFrame) -> Callable[[], DataFrame]:
-        """Append what is new in a load, and return a reader of the part of the journal that it can concern."""
-        dates = touched_partitions(load, _PARTITION)
-        (earliest,) = load.agg(F.min(self.period_start()).cast("string")).first()
+    path: str
+    time: str
 
-        def read_nearby() -> DataFrame:
-            on_those_dates = read_stored(load.sparkSession, self.path, load.schema, dates)
-            return on_those_dates.where(F.col(self.time) >= F.lit(earliest).cast("timestamp"))
+    def publish(self, rows: DataFrame, batch_no: int) -> None:
+        with Journal(f"{self.path}/seen", self.time).first_seen(rows, batch_no) as new:
+            append_batch(new, f"{self.path}/messages", batch_no, [self.time])
 
-        self._append(not_in(load, read_nearby(), self.key))
-        return read_nearby
+    def follow(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        folders.create(spark, f"{self.path}/messages")
+        return follow_files(spark, f"{self.path}/messages", schema)

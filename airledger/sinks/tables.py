@@ -18,6 +18,9 @@ from airledger.session import cached
 # A load that touches more partitions than this is compared with the whole table.
 MAX_PRUNED_PARTITIONS = 2000
 
+# The folder names of some partitions, level by level.
+Partitions = set[tuple[str, ...]]
+
 _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 
@@ -27,27 +30,34 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array(F.lit(None).cast(_as_struct(schema).toNullable())))).limit(0)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | str, only: set[str] | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType | str, only: Partitions | None = None) -> DataFrame:
     """A table with the columns of ``schema`` in their order; empty if nothing was written yet.
 
     With ``only``, the result of :func:`touched_partitions`, no other folders are even listed.
     """
     schema = _as_struct(schema)
-    if only is None:
-        paths = [path] if folders.exists(spark, path) else []
-    else:
-        paths = [f"{path}/{name}" for name in folders.children(spark, path) if unquote(name) in only]
+    paths = list(_partition_folders(spark, path, {()} if only is None else only)) if folders.exists(spark, path) else []
     if not paths:
         return empty(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*paths).to(schema.toNullable())
 
 
-def touched_partitions(rows: DataFrame, column: str) -> set[str] | None:
+def touched_partitions(rows: DataFrame, *columns: str) -> Partitions | None:
     """The partitions that the rows belong to, or None if they are too many or cannot be named."""
-    values = rows.select(F.col(column).cast("string")).distinct().coalesce(1).take(MAX_PRUNED_PARTITIONS + 1)
-    if len(values) > MAX_PRUNED_PARTITIONS or not all(value for (value,) in values):
+    named = rows.select(*(F.col(column).cast("string") for column in columns))
+    found = named.distinct().coalesce(1).take(MAX_PRUNED_PARTITIONS + 1)
+    if len(found) > MAX_PRUNED_PARTITIONS or not all(map(all, found)):
         return None
-    return {f"{column}={value}" for (value,) in values}
+    return {tuple(f"{column}={value}" for column, value in zip(columns, values)) for values in found}
+
+
+def _partition_folders(spark: SparkSession, path: str, wanted: Partitions) -> Iterator[str]:
+    if () in wanted:
+        yield path
+    elif wanted:
+        for name in folders.children(spark, path):
+            below = {levels[1:] for levels in wanted if levels[0] == unquote(name)}
+            yield from _partition_folders(spark, f"{path}/{name}", below)
 
 
 def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
@@ -93,7 +103,7 @@ def append_new(
         append(rows, path, partition_by, sort_by, in_ranges)
         return
     with cached(rows):
-        stored = read_stored(spark, path, rows.schema, touched_partitions(rows, partition_by[0]))
+        stored = read_stored(spark, path, rows.schema, touched_partitions(rows, *partition_by))
         append(not_in(rows, stored, key), path, partition_by, sort_by, in_ranges)
 
 
@@ -112,10 +122,15 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of the newest version that was written completely."""
-    for name in reversed(_versions(spark, path)):
-        if folders.exists(spark, f"{path}/{name}/{_COMPLETE}"):
-            return f"{path}/{name}"
-    raise FileNotFoundError(f"Nothing has been published at {path}.")
+    if (folder := find_version(spark, path)) is None:
+        raise FileNotFoundError(f"Nothing has been published at {path}.")
+    return folder
+
+
+def find_version(spark: SparkSession, path: str) -> str | None:
+    """:func:`current_version`, or None if there is none."""
+    versions = (f"{path}/{name}" for name in reversed(_versions(spark, path)))
+    return next((folder for folder in versions if folders.exists(spark, f"{folder}/{_COMPLETE}")), None)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
@@ -127,6 +142,22 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_b
     return read_stored(spark, folder, rows.schema)
 
 
+def publish_by_month(
+    rows: DataFrame, path: str, owner: Sequence[str], sort_by: Sequence[str] = ("dtm",), incremental: bool = False
+) -> DataFrame:
+    """Store compiled rows per ``owner`` and month of ``dtm``, and return the table.
+
+    As a rule they replace it, so that it follows corrected and withdrawn files. An ``incremental`` load of distinct
+    rows only adds those that the current version lacks, and reads nothing but the owners' months that it touches.
+    """
+    spark, partition_by = rows.sparkSession, [*owner, "month"]
+    filed = rows.withColumn("month", F.date_format("dtm", "yyyy-MM"))
+    if incremental and (folder := find_version(spark, path)):
+        append_new(filed, folder, partition_by, sort_by, in_ranges=True)
+        return read_stored(spark, folder, rows.schema)
+    return publish(filed, path, partition_by, sort_by).drop("month")
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a published table."""
     folder = current_version(spark, path)

@@ -1,205 +1,155 @@
 """Raw instrument files in nested folders, read into the shape of the matching input table.
 
 A file's station is the number in a ``station_id=<number>`` folder of its path. For the folder of a
-single station, pass ``station_id`` instead. Like all of Spark's readers, these pass over files
-that are empty or whose name starts with ``_`` or a dot.
+single station, pass ``station_id`` instead. Folders are listed and files are opened by the executors.
+Every file with the right ending, in any letter case, is accounted for, even an empty one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import NumericType
 
 from airledger import folders
 from airledger.functions.paths import base_name, percent_decoded
 from airledger.functions.text import split_lines
-from airledger.functions.times import parse_stamp
 from airledger.instruments.avo import RAW_VALUES
-from airledger.session import configure
-from airledger.sources.tables import SCHEMAS
+from airledger.instruments.fidas_files import CELLS, INSTANT, from_file_layout
+from airledger.session import cut_lineage
+from airledger.sources.listing import list_files
 from airledger.sources.zips import unzip
 
-# A text file larger than this is not read by one task, but in splits.
-MAX_WHOLE_FILE_BYTES = 16 * 2**20
+# Text files are read in parts of this size, so that many tasks can share a large one.
+PART_BYTES = 16 * 2**20
+ZIP, PARQUET = r"\.zip", r"\.parquet"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_INSTANT = pa.timestamp("us", "UTC")
-_AVO_ROWS = pa.schema(
-    {"file_path": pa.string(), "ts_text": pa.string(), "ts_time": _INSTANT, "dtm": _INSTANT}
-    | dict.fromkeys(RAW_VALUES, pa.float64())
-    | {"readable": pa.bool_()}
-)
-_ROWS_PER_BATCH = 50_000
-_MAX_LINES_PER_LOG = 2**25
+_AVO_ROWS = pa.schema({"ts_text": pa.string(), "ts_time": INSTANT, "dtm": INSTANT} | dict.fromkeys(RAW_VALUES, "double"))
+_FIDAS_ROWS = pa.schema({"dtm": INSTANT, "cells": CELLS})
+_COLUMNS = pa.schema({"stored_columns": pa.list_(pa.struct({"column_name": pa.string(), "column_type": pa.string()}))})
+_BYTES_PER_BATCH = 8 * 2**20
+
+
+def find_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """The listing of the files whose name ends with the given regular expression, as they are now."""
+    return cut_lineage(list_files(spark, folder).where(_ends_with(ending)))
 
 
 def read_csv_lines(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
-    """The numbered lines of CSV files, like ``ae31_lines``. Bad bytes read as U+FFFD."""
-    return _lines(spark, folder, "*.[cC][sS][vV]", station_id)
+    """The numbered lines of CSV files, like ``ae31_lines``."""
+    return read_lines(spark, folder, r"\.csv", station_id)
 
 
-def read_log_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
-    """The collector's ``*.log`` files, rotated ones included, like ``log_lines``.
+def read_lines(
+    spark: SparkSession, folder: str, ending: str, station_id: int | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """``station_id``, ``file_path``, ``line_no`` and ``line_text`` of text files. Bad bytes read as U+FFFD.
 
-    ``seq`` orders files by their first stamp and lines by their place, so it stays the same when a
-    file grows or is renamed. A line without a stamp of its own gets that first stamp as its time.
+    A line belongs to the part in which it starts. To number the lines, all parts but a file's last are counted
+    first, so the usual small file is opened only once.
     """
-    lines = _lines(spark, folder, "*.{log,log.*[0-9]}", station_id)
-    lines = lines.withColumn("stamp", parse_stamp(F.substring_index("line_text", ",", 1)))
-    first_stamp = F.min_by("stamp", F.when(F.isnotnull("stamp"), F.col("line_no")))
-    opened = F.coalesce(first_stamp, F.timestamp_seconds(F.crc32("file_path")))
-    return lines.join(lines.groupBy("file_path").agg(opened.alias("opened")), "file_path", "left").select(
-        "station_id",
-        (F.unix_seconds("opened") * _MAX_LINES_PER_LOG + F.col("line_no")).alias("seq"),
-        F.coalesce("stamp", "opened").alias("received_at"),
-        "line_text",
-        F.lit(True).alias("to_logfile"),
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(part_bytes))
+    parts = find_files(spark, folder, ending).select("path", "length", F.explode(starts).alias("start"))
+    part, cores = ["path", "start"], spark.sparkContext.defaultParallelism
+    lines = split_lines(_text(_bytes_of(partial(_read_part, part_bytes), F.struct(*part)))).alias("lines")
+    so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("start"))
+    earlier = (
+        parts.where(F.col("start") + part_bytes < F.col("length"))
+        .repartition(cores, *part)
+        .select(*part, lines)
+        .select(*part, F.array_size("lines").alias("n_lines"))
+        .select("path", (F.col("start") + part_bytes).alias("start"), so_far.alias("earlier"))
+    )
+    return (
+        parts.join(earlier, part, "left")
+        .repartition(cores, *part)
+        .select(_station("path", station_id), "path", F.coalesce("earlier", F.lit(0)).alias("earlier"), lines)
+        .selectExpr("station_id", "path", "earlier", "posexplode_outer(lines) as (position, line_text)")
+        .selectExpr("station_id", "path as file_path", "int(earlier + position + 1) as line_no", "line_text")
+        .where("line_text is not null")
     )
 
 
 def read_members(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
     """The instruments' text files, loose or zipped, like the result of :func:`airledger.sources.zips.unzip`."""
-    loose = _files(spark, folder, "*.{dat,csv}").select(
+    found = find_files(spark, folder, r"\.(dat|csv|zip)")
+    loose = found.where(~_ends_with(ZIP)).select(
         _station("path", station_id),
         F.col("path").alias("file_path"),
         F.lit(True).alias("readable"),
         F.lit(1).alias("member_no"),
         base_name("path").alias("member_name"),
-        _text().alias("text"),
+        _text(_content(F.col("path"))).alias("text"),
     )
-    return loose.unionByName(unzip(_as_staged(_files(spark, folder, "*.zip"), station_id)))
+    return loose.unionByName(unzip(as_staged(found.where(_ends_with(ZIP)), station_id)))
 
 
 def read_server_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The files below the receiving server's root, like ``remote_files``, each as of its last change."""
     below_root = F.substr("path", F.lit(len(folders.qualified(spark, folder)) + 1))
-    return _files(spark, folder, "*").select(
-        below_root.alias("remote_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("listed_at"),
+    return find_files(spark, folder).select(
+        below_root.alias("remote_path"), F.col("length").alias("size_bytes"), F.col("modified_at").alias("listed_at")
     )
 
 
-def read_staging(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
-    """A listing of a staging folder, like ``staged_files``. Contents are read only if they are used."""
-    return _as_staged(_files(spark, folder, "*"), station_id)
+def read_staging(spark: SparkSession, folder: str, station_id: int | None = None, ending: str = "") -> DataFrame:
+    """A listing of a staging folder, like ``staged_files``."""
+    return as_staged(find_files(spark, folder, ending), station_id)
 
 
-def watch_zips(
-    spark: SparkSession, folder: str, station_id: int | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """The zips that are in a folder or arrive there later, as a stream like ``staged_files``."""
-    configure(spark)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # A transferred file may keep its old modification time, and must be taken in all the same.
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.zip", maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_staged(reader.load(folder), station_id)
+def as_staged(listing: DataFrame, station_id: int | None = None) -> DataFrame:
+    """Listed files like ``staged_files``. The zips are read only if their content is used."""
+    return listing.select(
+        _station("path", station_id),
+        F.col("path").alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modified_at").alias("staged_at"),
+        _content(F.when(_ends_with(ZIP), F.col("path"))).alias("zip_bytes"),
+    )
 
 
 def read_pull_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
-    """Saved answers of the sensor portal, like ``avo_pulls``; ``seq`` is a digest of the path."""
-    return _files(spark, folder, "*.json").select(
-        _station("path", station_id),
-        F.xxhash64("path").alias("seq"),
-        F.col("modificationTime").alias("received_at"),
-        _text().alias("body"),
+    """Saved answers of the sensor portal, like ``avo_pulls``; ``seq`` is a digest of the content."""
+    pulls = find_files(spark, folder, r"\.json").withColumn("body", _text(_content(F.col("path"))))
+    return pulls.select(
+        _station("path", station_id), F.xxhash64("body").alias("seq"), F.col("modified_at").alias("received_at"), "body"
     )
 
 
 def read_fidas_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
-    """Minute files with one numeric column per field code, like ``fidas_archive``.
+    """Minute files with one numeric column per field code, like ``fidas_archive`` with the added column ``readable``.
 
-    The files' columns are matched by name; where a file lacks one, its cell is null. An unreadable
-    file or a column of two types is an error, whose cause ``parquet_schema_check`` finds.
+    Each row has cells for the columns of its own file, of whatever width. An unreadable file gives one empty row.
     """
-    configure(spark)
-    reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    try:
-        wide = reader.parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return spark.createDataFrame([], SCHEMAS["fidas_archive"])
-    codes = [field.name for field in wide.drop("station_id").schema if isinstance(field.dataType, NumericType)]
-    values = F.array(*(f"`{code.replace('`', '``')}`" for code in codes)).cast("array<double>")
-    return wide.select(
-        _station("_metadata.file_path", station_id),
-        percent_decoded("_metadata.file_path").alias("file_path"),
-        F.col("dtm").cast("timestamp"),
-        F.arrays_zip(F.lit(codes).cast("array<string>").alias("code"), values.alias("val")).alias("cells"),
-    )
+    rows = _decoded(spark, folder, _FIDAS_ROWS, lambda file: from_file_layout(file.read(use_threads=False)))
+    return rows.select(_station("file_path", station_id), "*")
 
 
 def read_avo_files(spark: SparkSession, folder: str) -> DataFrame:
     """Outdoor sensor files of any vintage, like ``avo_archive`` with the added column ``readable``.
 
-    ``ts`` is text in some files and a timestamp in others, which Spark's own reader cannot merge,
-    so each task decodes its small files one by one. An unreadable file gives one empty row.
+    ``ts`` is text in some files and a timestamp in others. An unreadable file gives one empty row.
     """
-    files = _files(spark, folder, "*.parquet").select(percent_decoded("path").alias("path"), "content")
-    return files.mapInArrow(_decode_avo_batches, from_arrow_schema(_AVO_ROWS))
+    return _decoded(spark, folder, _AVO_ROWS, _sensor_rows).withColumn("file_path", percent_decoded("file_path"))
 
 
 def read_parquet_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Each Parquet file's ``columns`` as a map from name to Arrow type; null for an unreadable file."""
-
-    @F.arrow_udf("map<string, string>")
-    def column_types(contents: pa.Array) -> pa.Array:
-        return pa.array([_column_types(item.as_buffer()) for item in contents], pa.map_(pa.string(), pa.string()))
+    """Each Parquet file's ``stored_columns`` with their names and Arrow types; null for an unreadable file."""
+    return _decoded(spark, folder, _COLUMNS, _stored_columns).drop("readable")
 
-    found = _files(spark, folder, "*.parquet")
-    return found.select(F.col("path").alias("file_path"), column_types("content").alias("columns"))
 
+def _ends_with(ending: str) -> Column:
+    return F.col("path").rlike(rf"(?i){ending}\z")
 
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    configure(spark)
-    return spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
 
-
-def _lines(spark: SparkSession, folder: str, pattern: str, station_id: int | None) -> DataFrame:
-    """The numbered lines of text files. Small files are read whole, and so need no shuffle."""
-    found, is_large = _files(spark, folder, pattern), F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
-    lines = (
-        found.where(~is_large)
-        .select(_station("path", station_id), "path", split_lines(_text()).alias("lines"))
-        .selectExpr("station_id", "path", "posexplode(lines) as (position, line_text)")
-        .selectExpr("station_id", "path as file_path", "position + 1 as line_no", "line_text")
-    )
-    if found.where(is_large).isEmpty():
-        return lines
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n")
-    long_files = _number_across_splits(reader.text(folder).where(is_large))
-    return lines.union(long_files.select(_station("file_path", station_id), "*"))
-
-
-def _number_across_splits(text_scan: DataFrame) -> DataFrame:
-    """Number the lines of files that many tasks read: within each split, plus those of earlier splits."""
-    split = ["file_path", "file_block_start"]
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    lines = text_scan.select(
-        percent_decoded("_metadata.file_path").alias("file_path"),
-        "_metadata.file_block_start",
-        F.regexp_replace(_text("value"), r"\r\z", "").alias("line_text"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    earlier = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("count")
-    offsets = lines.groupBy(*split).count().select(*split, earlier.alias("earlier"))
-    return lines.join(offsets, split, "left").select(
-        "file_path", (F.col("earlier") + in_split).cast("int").alias("line_no"), "line_text"
-    )
-
-
-def _text(column: str = "content") -> Column:
-    return F.make_valid_utf8(F.col(column).cast("string"))
+def _text(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
 
 
 def _station(path: str, station_id: int | None) -> Column:
@@ -210,37 +160,73 @@ def _station(path: str, station_id: int | None) -> Column:
     return F.coalesce(number, complaint).alias("station_id")
 
 
-def _as_staged(files: DataFrame, station_id: int | None) -> DataFrame:
-    return files.select(
-        _station("path", station_id),
-        F.col("path").alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("staged_at"),
-        F.when(F.col("path").endswith(".zip"), F.col("content")).alias("zip_bytes"),
-    )
+def _content(path: Column) -> Column:
+    """The bytes of a file; null if there is no path, or the file has gone since it was listed."""
+    return _bytes_of(lambda given: given and folders.read_in_task(given), path)
+
+
+def _bytes_of(read: Callable[[object], bytes | None], argument: Column) -> Column:
+    @F.arrow_udf("binary")
+    def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for contents in _in_batches(map(read, batch.to_pylist()), lambda content: len(content or b"")):
+                yield pa.array(contents, pa.binary())
+
+    # Files can change, and so a filter on the content must not read it a second time.
+    return read_each.asNondeterministic()(argument)
+
+
+def _read_part(size: int, part: dict) -> bytes:
+    """The whole lines that start in a range of a file."""
+    file_system, location = folders.in_task(part["path"])
+    with io.BufferedReader(file_system.open_input_file(location)) as source:
+        if part["start"]:
+            source.seek(part["start"] - 1)
+            source.readline()
+        content = source.read(max(min(part["start"] + size, source.raw.size()) - source.tell(), 0))
+        return content + source.readline() if content and not content.endswith(b"\n") else content
+
+
+def _decoded(spark: SparkSession, folder: str, schema: pa.Schema, decode: Callable) -> DataFrame:
+    """Parquet files that Spark's own reader cannot merge, each decoded on its own inside a task."""
+    described = schema.insert(0, pa.field("file_path", pa.string())).append(pa.field("readable", pa.bool_()))
+
+    def decode_file(path: str) -> pa.Table:
+        content = folders.read_in_task(path) or b""
+        try:
+            rows = decode(pq.ParquetFile(pa.BufferReader(content)))
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+            return pa.Table.from_pylist([{"file_path": path, "readable": False}], described)
+        return pa.table([pa.repeat(path, len(rows)), *rows.columns, pa.repeat(True, len(rows))], schema=described)
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        for tables in _in_batches(map(decode_file, paths), lambda table: table.nbytes):
+            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+    return find_files(spark, folder, PARQUET).mapInArrow(decode_all, from_arrow_schema(described))
 
 
-def _decode_avo_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tables = [_decode_avo_file(file["path"], file["content"]) for file in batch.to_pylist()]
-        yield from pa.concat_tables([_AVO_ROWS.empty_table(), *tables]).combine_chunks().to_batches(_ROWS_PER_BATCH)
+def _in_batches(items: Iterable, size_of: Callable[[object], int]) -> Iterator[list]:
+    waiting, size = [], 0
+    for item in items:
+        waiting.append(item)
+        size += size_of(item)
+        if size >= _BYTES_PER_BATCH:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
 
 
-def _decode_avo_file(path: str, content: bytes) -> pa.Table:
-    try:
-        table = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-        found = dict(zip(table.column_names, table.columns))
-        if "ts" in found:
-            found["ts_time" if pa.types.is_timestamp(found["ts"].type) else "ts_text"] = found["ts"]
-        found |= {"file_path": pa.repeat(path, len(table)), "readable": pa.repeat(True, len(table))}
-        columns = [found.get(field.name, pa.nulls(len(table))).cast(field.type, safe=False) for field in _AVO_ROWS]
-        return pa.table(columns, schema=_AVO_ROWS)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
-        return pa.Table.from_pylist([{"file_path": path, "readable": False}], _AVO_ROWS)
+def _sensor_rows(file: pq.ParquetFile) -> pa.Table:
+    table = file.read(use_threads=False)
+    found = dict(zip(table.column_names, table.columns))
+    if "ts" in found:
+        found["ts_time" if pa.types.is_timestamp(found["ts"].type) else "ts_text"] = found["ts"]
+    columns = [found.get(field.name, pa.nulls(len(table))).cast(field.type, safe=False) for field in _AVO_ROWS]
+    return pa.table(columns, schema=_AVO_ROWS)
 
 
-def _column_types(content: pa.Buffer) -> dict[str, str] | None:
-    try:
-        return {field.name: str(field.type) for field in pq.read_schema(pa.BufferReader(content))}
-    except (pa.ArrowInvalid, OSError):
-        return None
+def _stored_columns(file: pq.ParquetFile) -> pa.Table:
+    return pa.table([[[(field.name, str(field.type)) for field in file.schema_arrow]]], schema=_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -19,13 +20,14 @@ _ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_at":
 # The folders found are dealt out anew after so many levels; the last step goes to the bottom.
 _LEVELS_PER_STEP = (1, 2, None)
 _ENTRIES_PER_BATCH = 10_000
+_WRITERS_OWN = re.compile(r"(?s)_temporary|\.spark-staging-.*|\..*\.(crc|part)")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The qualified ``path``, ``length`` and ``modified_at`` of every file below a folder.
 
-    Unlike Spark's readers, this includes empty files and names that start with ``_``. Only names that
-    start with a dot and ``_temporary`` folders are passed over: they hold unfinished files and checksums.
+    Unlike Spark's readers, this includes empty files and names that start with ``_`` or a dot. Only the unfinished
+    files and checksums of writers are passed over. If ``folder`` is a file, that file is listed.
     """
     configure(spark)
     if not folders.exists(spark, folder):
@@ -46,20 +48,22 @@ def _open_folders(levels: int | None, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in batches:
         yield batch.filter(batch["length"].is_valid()).cast(_ENTRIES)
         paths = batch["path"].filter(batch["length"].is_null()).to_pylist()
-        found = (entry for path in paths for entry in _walk(*folders.in_task(path), path, levels))
+        found = (entry for path in paths for entry in _entries(path, levels))
         for entries in batched(found, _ENTRIES_PER_BATCH):
             yield pa.record_batch(list(zip(*entries)), schema=_ENTRIES)
 
 
-def _walk(file_system: fs.FileSystem, location: str, path: str, levels: int | None) -> Iterator[tuple]:
-    for entry in file_system.get_file_info(fs.FileSelector(location, allow_not_found=True)):
-        below = f"{path}/{entry.base_name}"
-        if entry.base_name.startswith(".") or entry.base_name == "_temporary":
-            continue
+def _entries(path: str, levels: int | None) -> Iterator[tuple]:
+    file_system, location = folders.in_task(path)
+
+    def walk(entry: fs.FileInfo, path: str, levels: int | None) -> Iterator[tuple]:
         if entry.is_file:
-            yield below, entry.size, entry.mtime_ns // 1_000_000 * 1000
+            yield path, entry.size, entry.mtime_ns // 1000
+        elif entry.type == fs.FileType.Directory and levels == 0:
+            yield path, None, None
         elif entry.type == fs.FileType.Directory:
-            if levels == 1:
-                yield below, None, None
-            else:
-                yield from _walk(file_system, entry.path, below, levels and levels - 1)
+            for inner in file_system.get_file_info(fs.FileSelector(entry.path, allow_not_found=True)):
+                if not _WRITERS_OWN.fullmatch(inner.base_name):
+                    yield from walk(inner, f"{path}/{inner.base_name}", levels and levels - 1)
+
+    return walk(file_system.get_file_info(location), path, levels)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.operators.columns import spread, with_filled_keys
@@ -27,6 +28,8 @@ SCHEMAS = {
     "avo_archive": """file_path string, ts_text string, ts_time timestamp, dtm timestamp,
         co2 double, pm1 double, pr double, hm double, tp double, pm25_aqius double, pm25_aqicn double,
         pm25_conc double, pm10_aqius double, pm10_aqicn double, pm10_conc double""",
+    "archive_files": """file_id bigint, station_id bigint, instrument string, file_path string, known_good boolean,
+        stored_columns array<struct<column_name: string, column_type: string>>""",
     "staged_files": "station_id bigint, file_path string, size_bytes bigint, staged_at timestamp, zip_bytes binary",
     "remote_files": "remote_path string, size_bytes bigint, listed_at timestamp",
 }
@@ -50,9 +53,17 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its present and future files."""
+    # A file stream takes a folder or a pattern. As a pattern, the name may also be a single file.
+    return follow_files(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name], files_per_batch)
+
+
+def follow_files(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The present and future Parquet files at ``path`` as a stream, whatever their modification time."""
     configure(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a file that is a week older than the newest, as a copied one may well be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "1000000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern. As a pattern, the name may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(path)

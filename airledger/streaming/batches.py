@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from airledger.operators.columns import spread
 from airledger.session import run_together
@@ -15,6 +19,8 @@ from airledger.sources.tables import read_feed
 
 FEED_KEY = ("station_id", "seq")
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,18 +28,37 @@ class Pace:
 
     every: str | None = None
     files_per_batch: int | None = None
+    restart_seconds: float = 30
 
     def feed(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return read_feed(spark, data_dir, name, self.files_per_batch)
 
     def run(self, writer: DataStreamWriter, folder: str) -> None:
-        """Run a stream with its checkpoint in ``folder`` and wait for its end."""
+        """Run a stream with its checkpoint in ``folder`` and wait for its end.
+
+        If one that runs for good fails, that is logged at once and it starts again from its checkpoint.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        while True:
+            query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+            try:
+                query.awaitTermination()
+                return
+            except StreamingQueryException:
+                if not self.every:
+                    raise
+                _LOG.exception("The stream into %s failed, and restarts in %g seconds.", folder, self.restart_seconds)
+            finally:
+                query.stop()
+            time.sleep(self.restart_seconds)
+
+    def repeat(self, spark: SparkSession, action: Callable[[], None], folder: str) -> None:
+        """Call ``action`` at every trigger, or once if the stream is only to catch up."""
+        if self.every:
+            ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+            self.run(ticks.writeStream.foreachBatch(lambda *_: action()), folder)
+        else:
+            action()
 
     def follow(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, parses: bool = True
@@ -67,7 +92,7 @@ class CarryOver:
     """
 
     path: str
-    schema: str
+    schema: StructType | str
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         if batch_id == 0:

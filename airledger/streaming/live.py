@@ -12,7 +12,7 @@ from airledger.instruments import ae31, aurora, ozone
 from airledger.operators.columns import stack
 from airledger.session import output_folder
 from airledger.sinks.files import write_parquet_files, write_period_files
-from airledger.sinks.journal import Journal
+from airledger.sinks.journal import Journal, Topic
 from airledger.sinks.tables import read_stored
 from airledger.streaming.batches import CATCH_UP, FEED_KEY, Pace
 
@@ -31,7 +31,7 @@ def stream_ae31_hourly_median(
 ) -> DataFrame:
     """Keep hourly black carbon medians in µg/m³, over right-closed hours of the arrival time."""
     target = output_folder(spark, target, "ae31-hours")
-    journal = Journal(f"{target}/readings", time="hour_start", key=FEED_KEY)
+    journal = Journal(f"{target}/readings", time="hour_start")
 
     def handle(batch: DataFrame, _: int) -> None:
         checked = ae31.check_lines(batch.withColumn("line_text", ae31.stamped_line("received_at", "line_text")))
@@ -53,7 +53,7 @@ def stream_live_alignment(
     """
     target = output_folder(spark, target, "alignment")
     key = ("instrument", *FEED_KEY)
-    journal = Journal(f"{target}/readings", time="received_at", key=key)
+    journal = Journal(f"{target}/readings", time="received_at")
 
     def handle(lines: DataFrame, _: int) -> None:
         scattering = aurora.readings(aurora.check_readings(lines)).withColumn("instrument", F.lit("aurora"))
@@ -96,17 +96,18 @@ def stream_ozone_latest(
     One stream records each poll once. A second aggregates those, with one row of state per station.
     """
     target = output_folder(spark, target, "ozone-board")
-    journal = Journal(f"{target}/polls", time="received_at", key=FEED_KEY)
+    topic = Topic(f"{target}/polls", time="received_at")
 
-    def record(polls: DataFrame, _: int) -> None:
-        journal.add(ozone.with_record(polls).select(*FEED_KEY, "received_at", "dtm_instrument", "flags", "o3"))
+    def record(polls: DataFrame, batch_no: int) -> None:
+        parsed = ozone.with_record(polls).select(*FEED_KEY, "received_at", "dtm_instrument", "flags", "o3")
+        topic.publish(parsed, batch_no)
 
     def show(changed: DataFrame, _: int) -> None:
         filed = changed.withColumn("file", in_station_folder(F.lit("current.parquet")))
         write_parquet_files(filed, f"{target}/board", [])
 
     def keep_board() -> None:
-        board = ozone_board(journal.follow(spark, _POLL_SCHEMA))
+        board = ozone_board(topic.follow(spark, _POLL_SCHEMA))
         pace.run(board.writeStream.outputMode("update").foreachBatch(show), f"{target}/aggregator")
 
     polls = ozone.polls(pace.feed(spark, data_dir, "ozone_replies"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.paths import in_station_folder
 from airledger.instruments import collector
 from airledger.session import output_folder, run_together
-from airledger.sinks.journal import Journal
-from airledger.sinks.tables import append_new, read_stored
+from airledger.sinks.files import merge_parquet_files
+from airledger.sinks.journal import Journal, Topic
+from airledger.sinks.tables import read_stored
 from airledger.streaming.batches import CATCH_UP, FEED_KEY, Pace
 
 # Entries below this level are not kept even if they ask for it.
@@ -24,14 +26,15 @@ def log_file_routing(
     """Keep the entries from ``level`` up, and lower ones that ask for it, in a log per day and station."""
     target = output_folder(spark, target, "logs")
     is_kept = collector.at_least(level) | (F.col("to_logfile") & collector.at_least(LOWEST_LEVEL_ON_REQUEST))
-    no_entries = Journal(f"{target}/no_entries", time="received_at", key=FEED_KEY)
+    file = F.concat(F.date_format("received_at", "'day='yyyy-MM-dd/"), in_station_folder(F.lit("log.parquet")))
+    no_entries = Journal(f"{target}/no_entries", time="received_at")
 
     def route(batch: DataFrame, _: int) -> None:
         lines = collector.with_entry(batch)
-        kept = lines.where(is_kept).select(*collector.ENTRY_COLUMNS, F.to_date("received_at").alias("day"))
+        kept = lines.where(is_kept).select(*collector.ENTRY_COLUMNS, file.alias("file"))
         run_together(
             batch.sparkSession,
-            lambda: append_new(kept.distinct(), f"{target}/kept", ["day", "station_id"], ["seq"], key=FEED_KEY),
+            lambda: merge_parquet_files(kept, f"{target}/kept", ["seq"]),
             lambda: no_entries.add(lines.where("dtm is null").select(*batch.columns)),
         )
 
@@ -39,14 +42,14 @@ def log_file_routing(
     return read_stored(spark, f"{target}/kept", _ENTRY_SCHEMA)
 
 
-def _topic(folder: str) -> Journal:
-    return Journal(folder, time="received_at", key=FEED_KEY)
+def _topic(folder: str) -> Topic:
+    return Topic(folder, time="received_at")
 
 
 def publish_entries(log_lines: DataFrame, topic: str, folder: str, pace: Pace = CATCH_UP) -> None:
     """Put each log entry on the topic once, unchanged. The topic is a folder that only ever grows."""
     messages = collector.entries(log_lines).selectExpr(*FEED_KEY, "received_at", "line_text as message_text")
-    pace.follow(messages, lambda batch, _: _topic(topic).add(batch), folder, parses=False)
+    pace.follow(messages, _topic(topic).publish, folder, parses=False)
 
 
 def subscribe(spark: SparkSession, topic: str, folder: str, pace: Pace = CATCH_UP) -> None:

@@ -44,12 +44,14 @@ FROM ({AURORA_READINGS_SQL}) r GROUP BY station_id, minute_start
 STREAM_AURORA_CLOSED_MINUTES_SQL = f"""
 SELECT station_id, date_trunc('minute', received_at) AS minute_start, {_MEANS}
 FROM ({AURORA_READINGS_SQL}) r GROUP BY station_id, minute_start
-HAVING minute_start + INTERVAL 11 MINUTE <= (SELECT max(received_at) FROM ({AURORA_READINGS_SQL}))
+HAVING minute_start + INTERVAL 11 MINUTE <= (
+    SELECT max(received_at) FROM ({AURORA_READINGS_SQL}) own WHERE own.station_id = r.station_id)
 """
 
 STREAM_FIDAS_CLOSED_MINUTES_SQL = f"""
-FROM ({MINUTE_MEDIANS_SQL})
-WHERE minute_start + INTERVAL 11 MINUTE <= (SELECT max(dtm) FROM ({FRAMES_SQL}) WHERE well_formed)
+SELECT * EXCLUDE (newest) FROM ({MINUTE_MEDIANS_SQL})
+JOIN (SELECT station_id, max(dtm) AS newest FROM ({FRAMES_SQL}) WHERE well_formed GROUP BY ALL) USING (station_id)
+WHERE minute_start + INTERVAL 11 MINUTE <= newest
 """
 
 FIDAS_ACQUISITION_SQL = f"SELECT *, strftime(minute_start, '%Y%m%d%H') AS hour_key FROM ({MINUTE_MEDIANS_SQL})"
@@ -81,6 +83,22 @@ LEFT JOIN archived USING (station_id, instrument)
 WHERE instrument IN ('fidas', 'aurora', 'ae31', 'ozone', 'avo') GROUP BY ALL
 """
 
+STATION_INTERVAL_FILES_SQL = f"""
+WITH filed(station_id, instrument, name, filed_at, dtm) AS (
+    SELECT station_id, 'aurora', 'aurora3000-%s.csv', minute_start, dtm FROM ({AURORA_ACQUISITION_SQL})
+    UNION ALL SELECT station_id, 'ae31', 'ae31-%s.csv', dtm, dtm FROM ({AE31_ACQUISITION_SQL})
+    UNION ALL SELECT station_id, 'ozone', '49i-%s.dat', dtm, dtm FROM ({OZONE_ACQUISITION_SQL})
+), cut AS (
+    SELECT *, if(reporting_minutes > 0 AND 1440 % reporting_minutes = 0, reporting_minutes, 60) AS minutes,
+        time_bucket(to_minutes(minutes), filed_at) AS interval_start,
+        strftime(interval_start, '%Y%m%d%H%M')[:if(minutes = 1440, 8, if(minutes % 60 = 0, 10, 12))] AS file_key
+    FROM filed JOIN stations USING (station_id) WHERE list_contains(instruments, instrument)
+)
+SELECT station_id, instrument, interval_start, minutes AS interval_minutes, printf(name, file_key) AS file_name,
+    count(*) AS n_rows, min(dtm) AS first_dtm, max(dtm) AS last_dtm
+FROM cut GROUP BY ALL
+"""
+
 LOG_FILE_ROUTING_SQL = f"""
 SELECT station_id, seq, dtm, log_level, logger, message
 FROM ({PARSED_LOG_SQL}) WHERE is_entry AND (is_error OR (to_logfile AND log_level IN ('INFO', 'WARNING')))

@@ -48,7 +48,7 @@ def stream_silence_alerts(
         raise ValueError("The limit must be at least one minute.")
     target = output_folder(spark, target, "silence")
     last_heard = CarryOver(f"{target}/last_heard", _STATE_SCHEMA)
-    alerts = Journal(f"{target}/alerts", time="last_heard_at", has_repeats=False)
+    alerts = Journal(f"{target}/alerts", time="last_heard_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = last_heard.before(batch.sparkSession, batch_id)

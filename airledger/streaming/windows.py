@@ -1,68 +1,93 @@
-"""Minute values that are written once, when a watermark closes their minute.
+"""Minute values that are written once, when their own station has moved on far enough.
 
-These jobs suit readers that cannot take revisions. A minute appears after the newest arrival is
-``delay`` past its end, and a row that reaches the stream later than that is left out. The
-acquisition jobs have neither limit, and are the ones to use for the archive and for replays.
+These jobs suit readers that cannot take revisions. A minute appears in ``target/minutes`` once the station's
+newest arrival is ``delay_minutes`` past its end, so a station that lags behind the others loses nothing. A row
+that comes after its minute was closed goes to ``target/late``. The acquisition jobs work such rows in instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.instruments import aurora, fidas
-from airledger.session import output_folder
+from airledger.session import cut_lineage, output_folder, run_together
+from airledger.sinks.files import append_batch
+from airledger.sinks.journal import Journal
 from airledger.sinks.tables import read_stored
-from airledger.streaming.batches import CATCH_UP, FEED_KEY, Pace
-from airledger.streaming.fidas import FRAME_SCHEMA, frame_journal, record_frames
+from airledger.streaming.aurora import MEANS_SCHEMA
+from airledger.streaming.batches import CATCH_UP, CarryOver, Pace
+from airledger.streaming.frames import follow_frames, standing
+
+_MEDIANS_SCHEMA = "station_id bigint, minute_start timestamp, code string, n_values bigint, median_value double"
+
 
+@dataclass(frozen=True)
+class _ClosingMinutes:
+    """Holds rows back until the minute of their ``time`` closes, and then appends its summary."""
 
-def _with_minute_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "minute_start")
+    target: str
+    time: str
+    delay_minutes: int
+    summarise: Callable[[DataFrame], DataFrame]
 
+    def take(self, rows: DataFrame, batch_no: int) -> None:
+        """Take in the rows that are new in a micro-batch."""
+        spark, still_open = rows.sparkSession, CarryOver(f"{self.target}/open", rows.schema)
+        # A station's newest row is always still waiting, so the waiting rows also tell each station's progress.
+        waiting = still_open.before(spark, batch_no)
+        late, on_time = self._closed_and_open(rows, waiting)
+        held = waiting.unionByName(on_time)
+        closed, remaining = self._closed_and_open(held, held)
+        run_together(
+            spark,
+            lambda: Journal(f"{self.target}/late", self.time).add(late),
+            lambda: append_batch(self.summarise(closed), f"{self.target}/minutes", batch_no, ["minute_start"]),
+            lambda: still_open.leave(remaining, batch_no),
+        )
 
-def _append_minutes(minutes: DataFrame, folder: str, pace: Pace) -> None:
-    writer = minutes.withColumn("day", F.to_date("minute_start")).writeStream.outputMode("append")
-    pace.run(writer.format("parquet").partitionBy("day").option("path", f"{folder}/minutes"), folder)
+    def _closed_and_open(self, rows: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        progress = seen.groupBy("station_id").agg(F.max(self.time).alias("_newest"))
+        closes_at = F.timestamp_add("MINUTE", F.lit(self.delay_minutes + 1), F.date_trunc("minute", self.time))
+        is_closed = F.coalesce(closes_at <= F.col("_newest"), F.lit(False))
+        judged = cut_lineage(rows.join(progress, "station_id", "left"))
+        return judged.where(is_closed).drop("_newest"), judged.where(~is_closed).drop("_newest")
 
 
 def stream_aurora_closed_minutes(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, delay: str = "10 minutes"
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, delay_minutes: int = 10
 ) -> DataFrame:
-    """Append the nephelometer's means for each minute of arrival, once that minute is closed."""
+    """Append the nephelometer's means for each minute of arrival, once the station has closed that minute."""
     target = output_folder(spark, target, "aurora-closed")
-    # By its own arrival time, a reading could count as late while its minute is still open.
-    last_instant = F.date_trunc("minute", "received_at") + F.expr("interval 59.999999 seconds")
-    minutes = _with_minute_start(
-        aurora.readings(aurora.check_readings(pace.feed(spark, data_dir, "serial_lines")))
-        .withColumn("due_by", last_instant)
-        .withWatermark("due_by", delay)
-        .dropDuplicatesWithinWatermark(list(FEED_KEY))
-        .groupBy("station_id", F.window("due_by", "1 minute"))
-        .agg(*aurora.means())
+    minute = F.date_trunc("minute", "received_at").alias("minute_start")
+    closing = _ClosingMinutes(
+        target, "received_at", delay_minutes, lambda rows: rows.groupBy("station_id", minute).agg(*aurora.means())
     )
-    _append_minutes(minutes, target, pace)
-    return read_stored(spark, f"{target}/minutes", minutes.schema)
+    journal = Journal(f"{target}/readings", "received_at", period="hour")
+
+    def handle(lines: DataFrame, batch_no: int) -> None:
+        with journal.first_seen(aurora.readings(aurora.check_readings(lines)), batch_no) as readings:
+            closing.take(readings, batch_no)
+
+    pace.follow(pace.feed(spark, data_dir, "serial_lines").where("instrument = 'aurora'"), handle, target)
+    return read_stored(spark, f"{target}/minutes", MEANS_SCHEMA)
 
 
 def stream_fidas_closed_minutes(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, delay: str = "10 minutes"
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, delay_minutes: int = 10
 ) -> DataFrame:
-    """Append the median of every particle field for each minute, once that minute is closed."""
+    """Append the median of every particle field for each minute, once the station has closed that minute."""
     target = output_folder(spark, target, "fidas-closed")
-    datagrams, reassembly = pace.feed(spark, data_dir, "fidas_datagrams"), f"{target}/reassembly"
-    frames = frame_journal(reassembly).follow(spark, FRAME_SCHEMA).where("well_formed").withWatermark("dtm", delay)
-    minutes = _with_minute_start(
-        fidas.field_values(frames)
-        .groupBy("station_id", F.window("dtm", "1 minute"), "code")
-        .agg(F.count("*").alias("n_values"), F.median("val").alias("median_value"))
-    )
-    pace.chain(
-        spark,
-        lambda: record_frames(datagrams, reassembly, pace),
-        lambda: _append_minutes(minutes, target, pace),
-    )
-    return read_stored(spark, f"{target}/minutes", minutes.schema)
+    closing = _ClosingMinutes(target, "dtm", delay_minutes, lambda changes: fidas.minute_medians(standing(changes)))
+
+    def handle(changes: DataFrame, batch_no: int) -> None:
+        closing.take(changes.where("reason is null").drop("reason"), batch_no)
+
+    follow_frames(pace.feed(spark, data_dir, "fidas_datagrams"), target, pace, handle)
+    return read_stored(spark, f"{target}/minutes", _MEDIANS_SCHEMA)
 
 
 JOBS = (stream_aurora_closed_minutes, stream_fidas_closed_minutes)

@@ -7,31 +7,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger import folders
 from airledger.functions.numbers import finite
 from airledger.operators.columns import stack
 from airledger.plans.staged import store_rejected, typed_rows
-from airledger.session import cached, output_folder, run_together
+from airledger.session import cached, cut_lineage, output_folder, run_together
 from airledger.sinks.journal import Journal
-from airledger.sources.files import watch_zips
+from airledger.sinks.tables import append, not_in, read_stored
+from airledger.sources.files import ZIP, as_staged, find_files
+from airledger.sources.tables import follow_files
 from airledger.sources.zips import unzip
 from airledger.streaming.batches import CATCH_UP, Pace
 
 LEADING_VALUES = {"ozone": "o3", "aurora": "ssp2"}
 
+_LISTING_SCHEMA = "path string, length bigint, modified_at timestamp"
+
 
 def _table(target: str, instrument: str) -> Journal:
     return Journal(f"{target}/{instrument}", time="dtm")
 
 
-def ingest(zips: DataFrame, target: str, pace: Pace = CATCH_UP) -> None:
-    """Add the rows of a stream of zips to ``target/ozone`` and ``target/aurora``, each only once."""
+def note_arrivals(spark: SparkSession, folder: str, arrivals: str) -> None:
+    """Add the zips below ``folder`` that are new, or were written again, to the table ``arrivals``.
+
+    Spark's own file source would pass over empty zips and some names, and never look at a file twice.
+    """
+    new = cut_lineage(not_in(find_files(spark, folder, ZIP), read_stored(spark, arrivals, _LISTING_SCHEMA)))
+    if not new.isEmpty():
+        append(new.hint("rebalance"), arrivals)
+
+
+def ingest(arrivals: DataFrame, target: str, pace: Pace = CATCH_UP, station_id: int | None = None) -> None:
+    """Add the rows of a stream of listed zips to ``target/ozone`` and ``target/aurora``, each only once."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(unzip(batch)) as members:
+        listed = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "path")
+        with cached(unzip(as_staged(listed.dropDuplicates(["path"]), station_id))) as members:
             merges = [partial(_table(target, name).add, typed_rows(members, name)) for name in LEADING_VALUES]
             run_together(batch.sparkSession, *merges, partial(store_rejected, members, list(LEADING_VALUES), target))
 
-    pace.follow(zips, handle, target)
+    pace.follow(arrivals, handle, target, parses=False)
 
 
 def daily_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -59,7 +75,13 @@ def stream_zip_ingest(
 ) -> DataFrame:
     """Watch the folder ``data_dir`` and add each arriving zip to the ozone and nephelometer tables."""
     target = output_folder(spark, target, "zip-ingest")
-    ingest(watch_zips(spark, data_dir, station_id, pace.files_per_batch), target, pace)
+    noted = f"{target}/arrivals"
+    folders.create(spark, noted)
+    pace.chain(
+        spark,
+        lambda: pace.repeat(spark, lambda: note_arrivals(spark, data_dir, noted), f"{target}/watcher"),
+        lambda: ingest(follow_files(spark, noted, _LISTING_SCHEMA, pace.files_per_batch), target, pace, station_id),
+    )
     return daily_summary(spark, target)
 
 
