@@ -350,6 +350,19 @@ REMOTE_FILES = [
 ]
 
 
+_TYPED = [("dtm", "timestamp"), ("60", "double"), ("odd", None)]
+ARCHIVE_FILES = [
+    (1, 1, "fidas", "a", None, [("dtm", "timestamp_ntz"), ("DTM", "string"), (None, "int"), ("60", None)]),
+    (2, 1, "fidas", "b", True, None),
+    (3, 1, "fidas", "b", True, _TYPED),
+    (4, 1, "fidas", "c", True, [("60", "float"), *_TYPED[::-1]]),
+    (5, 1, "fidas", "d", False, []),
+    (6, 1, "avo", "e", False, []),
+    (7, 1, "avo", "f", None, [("", "void")]),
+    (8, 2, "avo", "g", True, None),
+]
+
+
 def with_repeats(rows: list[tuple]) -> list[tuple]:
     return rows[::-1] + rows[::3]
 
@@ -365,6 +378,7 @@ TABLES = {
     "ae31_lines": AE31_LINES,
     "fidas_archive": FIDAS_ARCHIVE,
     "avo_archive": with_repeats(AVO_ARCHIVE),
+    "archive_files": ARCHIVE_FILES,
     "staged_files": STAGED_FILES,
     "remote_files": with_repeats(REMOTE_FILES),
 }

@@ -14,7 +14,10 @@ def sizes_on_empty_input(request, spark, empty_dir, tmp_path_factory):
     options = {
         "avo_compile_files": {"data_dir": empty_dir, "folder": no_files},
         "import_files": {"data_dir": str(tmp_path_factory.mktemp("new")), "table": "fidas_archive", "folder": no_files},
-        "parquet_schema_check": {"data_dir": no_files, "known_good": f"{empty_dir}/stations.parquet"},
+        "hourly_report_files": {"data_dir": empty_dir, "folder": no_files},
+        "report_recompile": {"data_dir": empty_dir, "folder": no_files},
+        "station_interval_files": {"data_dir": empty_dir},
+        "parquet_schema_check_files": {"data_dir": no_files, "known_good": f"{empty_dir}/stations.parquet"},
         "transfer_reconcile_files": {"data_dir": empty_dir, "staging": no_files, "server": no_files},
     }
 
@@ -44,3 +47,10 @@ def test_parameters_become_options(spark, odd_dir, capsys):
     cli.main(["log_errors_in_period", odd_dir, "--since", "2025-01-01", "--until", "2026-01-01"])
     shown = capsys.readouterr().out
     assert "just too late" in shown and "first second" not in shown
+
+
+def test_switches_and_fractions_become_options():
+    parse = cli.build_parser().parse_args
+    options = parse(["ae31_compile", "in", "--target", "out", "--incremental", "--no-distinct"])
+    assert (options.incremental, options.distinct) == (True, False)
+    assert parse(["black_carbon_sources", "in", "--biomass-exponent", "1.8"]).biomass_exponent == 1.8

@@ -4,7 +4,10 @@ import zlib
 
 import pytest
 
+from airledger.functions.names import column_names, column_text
+from airledger.functions.text import WHITE_SPACE
 from airledger.instruments import fidas
+from airledger.instruments.fidas_files import OTHER_COLUMNS
 from airledger.plans import fidas_records
 from airledger.sinks.tables import read_published
 from tests.compare import as_table, assert_rows, rows_of, run_sql
@@ -16,7 +19,7 @@ def test_checksum_audit(spark, data_dir):
     expected = []
     for *place, text in frames:
         number, body = text[:-3].split("<")
-        checksum = f"{zlib.crc32(body.removeprefix('sendVal').removeprefix(' ').encode()) & 255:02X}"
+        checksum = f"{zlib.crc32(body.removeprefix('sendVal').strip(WHITE_SPACE).encode()) & 255:02X}"
         if checksum != text[-2:].upper():
             expected.append((*place, int(number), text[-2:], checksum, text))
     assert_rows(fidas_records.fidas_checksum_audit(spark, data_dir), expected)
@@ -31,8 +34,8 @@ def _medians_in(wide) -> list[tuple]:
     medians = []
     for row in as_table(wide).to_pylist():
         assert (row.pop("id"), row.pop("checksum")) == ("median", "")
-        minute, others = (row.pop("station_id"), row.pop("dtm")), row.pop("other_codes", [])
-        medians += [(*minute, code, value) for code, value in [*row.items(), *others] if value is not None]
+        minute = row.pop("station_id"), row.pop("dtm")
+        medians += [(*minute, column_text(name, OTHER_COLUMNS), val) for name, val in row.items() if val is not None]
     return medians
 
 
@@ -49,8 +52,21 @@ def test_the_wide_table_holds_every_median(spark, data_dir, target, medians):
     assert_rows(_medians_in(wide), medians)
 
 
-def test_codes_beyond_the_column_limit_are_kept(spark, data_dir, medians):
-    minutes = fidas_records.minute_rows(fidas.well_formed(fidas_records.checked_frames(spark, data_dir)))
-    wide = fidas_records.wide_minutes(minutes, max_columns=3)
-    assert len(wide.columns) == 8
-    assert_rows(_medians_in(wide), medians)
+def test_every_code_gets_a_column_however_many(spark):
+    text = f"1<{';'.join(f'{code}=1' for code in range(2100))}>00"
+    frames = spark.sql(f"select 1L as station_id, now() as dtm, '{text}' as frame_text")
+    wide = fidas_records.wide_minutes(fidas.minute_rows(frames))
+    assert wide.columns == sorted([*map(str, range(2100)), *OTHER_COLUMNS])
+
+
+def test_any_code_has_a_name_of_its_own_that_leads_back_to_it():
+    codes = ["60", "Mixed.Case", "a", "A", "%41", "", "%", "dtm", "DTM", "dtm%", "é", "É"]
+    names = column_names(codes, OTHER_COLUMNS)
+    assert names[:3] == codes[:3] and [column_text(name, OTHER_COLUMNS) for name in names] == codes
+    assert len({name.lower() for name in (*names, *OTHER_COLUMNS, "")}) == len(codes) + len(OTHER_COLUMNS) + 1
+
+
+@pytest.mark.parametrize(("rule", "checksum"), [("crc32", "26"), ("sum", "DD"), ("xor", "31")])
+def test_checksum_rules_cover_the_trimmed_pairs(spark, rule, checksum):
+    frames = spark.createDataFrame([("1<sendVal\t 123456789\r\n>00",), ("1<sendVal>00",)], "frame_text string")
+    assert rows_of(frames.select(fidas.expected_checksum(rule=rule))) == [("00",), (checksum,)]

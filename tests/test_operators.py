@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.operators import frames
 from airledger.operators.boxes import box_statistics, despike
 from airledger.operators.clustering import k_means
 from airledger.operators.columns import align, stack
@@ -55,7 +56,18 @@ def test_reassembly(spark, rng, block_bits):
     rows += rng.sample(rows, 100)
     aware = [(station, seq, time.replace(tzinfo=UTC), text) for station, seq, time, text in rows]
     datagrams = spark.createDataFrame(aware, SCHEMAS["fidas_datagrams"])
-    assert_rows(reassemble(datagrams, block_bits), brute_force.frames(rows))
+    expected = brute_force.frames(rows)
+    assert_rows(reassemble(datagrams, block_bits, tails=True), expected)
+    assert_rows(reassemble(datagrams, block_bits), [frame for frame in expected if frame[2] > 0])
+
+
+@pytest.mark.parametrize("step", [1, 5000])
+def test_torn_end_marks_close_their_blocks_and_a_tail_is_never_collected(spark, step):
+    payload = "case when id >= 30000 then 'no mark' else array('1<0=1>', 'A', 'B')[int(id % 3)] end as payload"
+    datagrams = spark.range(40_000).selectExpr("1L station_id", f"id * {step} seq", "now() received_at", payload)
+    handed = frames._handed_on(frames._in_blocks(datagrams, frames.BLOCK_BITS), 4, tails=False)
+    assert handed.agg(F.max(F.length("handed"))).first()[0] < len("1<0=1>AB")
+    assert rows_of(reassemble(datagrams).groupBy("text").count()) == [("1<0=1>AB", 10_000)]
 
 
 @pytest.mark.parametrize("backwards", [False, True])

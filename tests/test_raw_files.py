@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 
 from airledger.instruments import avo
 from airledger.sinks.tables import read_published
-from airledger.sources.files import MAX_WHOLE_FILE_BYTES, read_csv_lines, read_pull_files
-from tests.builders import ae31_line, at, aurora_minute, entry, ozone_record, pull, zipped
+from airledger.sources.files import PART_BYTES, read_csv_lines, read_lines, read_pull_files
+from airledger.sources.tables import read_table
+from tests.builders import ae31_line, at, aurora_minute, entry, ozone_record, pull, snapshot, zipped
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.odd_rows import STATIONS
 from tests.statements import JOBS, SQL
@@ -43,7 +44,7 @@ def test_csv_files_with_headers_copies_and_both_layouts(spark, tmp_path, target)
 
 
 def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
-    n_lines = MAX_WHOLE_FILE_BYTES // 100
+    n_lines = PART_BYTES // 100
     _put(tmp_path / "a b/large.csv", "".join(f"{n:0100d}\r\n" for n in range(1, n_lines + 1)))
     _put(tmp_path / "a b/small.csv", f"{1:0100d}")
     lines = read_csv_lines(spark, str(tmp_path), station_id=1)
@@ -52,6 +53,15 @@ def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tm
     assert lines.count() == n_lines + 1
 
 
+@pytest.mark.parametrize("part_bytes", [1, 5, PART_BYTES])
+def test_the_same_bytes_give_the_same_lines_in_parts_of_any_size(spark, tmp_path, part_bytes):
+    _put(tmp_path / "a.csv", "\ufefffirst\r\n\n\r\r\né\rx\na longer line\n".encode() + b"\xff\r")
+    _put(tmp_path / "empty.csv", "")
+    lines = read_lines(spark, str(tmp_path), "csv", 1, part_bytes)
+    expected = ["\ufefffirst", "", "\r", "é\rx", "a longer line", "\ufffd\r"]
+    assert rows_of(lines, "line_no", "line_text") == list(enumerate(expected, 1))
+
+
 def test_a_file_needs_a_station(spark, tmp_path):
     _put(tmp_path / "a.csv", "x")
     with pytest.raises(PySparkException, match="No station_id"):
@@ -61,7 +71,8 @@ def test_a_file_needs_a_station(spark, tmp_path):
 def test_minute_files_with_differing_columns(spark, tmp_path, target):
     raw = tmp_path / "raw/station_id=3"
     _put(raw / "01/a.parquet", {"60": [1.0, 2.0], "dtm": [_utc("10:00:00"), None], "id": ["median"] * 2})
-    _put(raw / "02/b.parquet", {"dtm": [_utc("11:00:00")], "110": [3.0], "60": [4.0]})
+    _put(raw / "02/b.parquet", {"dtm": [_utc("11:00:00")], "110": [3], "60": pa.array([4.0], pa.float32())})
+    _put(raw / "02/cut.parquet", (raw / "02/b.parquet").read_bytes()[:-20])
     _put(raw / "copy/a.parquet", {"60": [1.0], "61": pa.array([None], pa.float64()), "dtm": [_utc("10:00:00")]})
     assert rows_of(JOBS["fidas_compile_files"](spark, str(raw.parent), target)) == [
         (3, at("10:00:00"), "60", 1.0),
@@ -69,6 +80,7 @@ def test_minute_files_with_differing_columns(spark, tmp_path, target):
         (3, at("11:00:00"), "60", 4.0),
     ]
     assert spark.read.parquet(f"{target}/without_time").count() == 1
+    assert rows_of(read_published(spark, f"{target}/unreadable")) == [(3, f"file:{raw}/02/cut.parquet")]
 
 
 def test_sensor_files_of_every_vintage(spark, odd_dir, tmp_path, target):
@@ -100,6 +112,23 @@ def test_zips_in_nested_folders(spark, tmp_path, target):
     assert rows_of(read_published(spark, f"{target}/unreadable"), "file_path") == [(f"file:{raw}/cut.zip",)]
 
 
+def test_empty_and_oddly_named_zips_are_accounted_for(spark, tmp_path, target):
+    raw = tmp_path / "raw/station_id=3"
+
+    def put_minute(name: str, minute: int) -> None:
+        _put(raw / name, zipped({"aurora3000-1.csv": aurora_minute(at(f"10:0{minute}:00"))}))
+
+    for minute, name in enumerate(["a.zip", "B.ZIP", "_c.zip", "_old/a/b/c/.d [1].zip"]):
+        put_minute(name, minute)
+    _put(raw / "empty.zip", b"")
+    assert JOBS["staged_zip_lines"](spark, str(raw), target).count() == 4
+    assert rows_of(JOBS["stream_zip_ingest"](spark, str(raw), target), "n_rows") == [(4,)]
+    for reported in (read_published(spark, f"{target}/unreadable"), spark.read.parquet(f"{target}/quarantine")):
+        assert rows_of(reported, "file_path", "reason") == [(f"file:{raw}/empty.zip", "unreadable_zip")]
+    put_minute("empty.zip", 5)
+    assert rows_of(JOBS["stream_zip_ingest"](spark, str(raw), target), "n_rows") == [(5,)]
+
+
 def test_saved_pulls_with_repeated_keys(spark, tmp_path):
     body = pull("Ignored", hourly=[entry(at("10:00:00"), 1)]).replace('"conc": 1', '"conc": "x", "conc": 2')
     _put(tmp_path / "pulls/a.json", body[:-1] + ', "name": "North Yard"}')
@@ -146,6 +175,42 @@ def test_importing_a_log_that_grows(spark, tmp_path):
     assert entries == [("failed, twice", "Traceback"), ("fine", None), ("older", None)]
 
 
+def test_two_logs_that_start_in_the_same_second_are_both_imported(spark, tmp_path):
+    data_dir, start = str(tmp_path / "data"), "2024-01-05T10:00:00, INFO, app, "
+    for name, n_new in (("one", 2), ("two", 2), ("two", 0)):
+        for file in ("collector.log", "copy.log"):
+            _put(tmp_path / name / file, f"{start}== Start\n{start}{name}\n")
+        new = JOBS["import_files"](spark, data_dir, table="log_lines", folder=str(tmp_path / name), station_id=1)
+        assert new.count() == n_new
+    assert rows_of(JOBS["collector_runs"](spark, data_dir), "run_no", "n_entries") == [(1, 2), (2, 2)]
+
+
+def test_importing_a_rewritten_file_replaces_its_lines(spark, tmp_path):
+    file, data_dir = tmp_path / "raw/a.csv", str(tmp_path / "data")
+    for content, n_new in (("old", 1), ("late\nold", 2), ("late\nold", 0)):
+        _put(file, content)
+        new = JOBS["import_files"](spark, data_dir, table="ae31_lines", folder=str(file.parent), station_id=1)
+        assert new.count() == n_new
+    assert rows_of(read_table(spark, data_dir, "ae31_lines"), "line_no", "line_text") == [(1, "late"), (2, "old")]
+
+
+def test_a_recompile_follows_the_files_and_a_third_run_writes_nothing(spark, odd_dir, tmp_path, target):
+    raw, time = tmp_path / "raw", at("10:30:00")
+
+    def recompile() -> list[tuple]:
+        result = JOBS["report_recompile"](spark, odd_dir, target, folder=str(raw))
+        return rows_of(result, "station_id", "withdrawn", "ir880_before", "ir880")
+
+    _put(raw / "station_id=1/a.csv", ae31_line(time, 1000))
+    _put(raw / "station_id=2/a.zip", zipped({"ae31-1.csv": ae31_line(time, 500)}))
+    assert recompile() == []
+    _put(raw / "station_id=1/a.csv", ae31_line(time, 3000))
+    (raw / "station_id=2/a.zip").unlink()
+    assert recompile() == [(1, False, 1.0, 3.0), (2, True, 0.5, None)]
+    stored = snapshot(target)
+    assert recompile() == [(1, False, 3.0, 3.0)] and snapshot(target) == stored
+
+
 def test_imported_minute_files_keep_their_own_columns(spark, tmp_path):
     raw, data_dir = tmp_path / "raw files/station_id=3", str(tmp_path / "data")
     _put(raw / "a.parquet", {"60": [1.0], "dtm": [_utc("10:00:00")]})
@@ -181,10 +246,10 @@ def test_schemas_against_a_known_good_file(spark, tmp_path):
     _put(tmp_path / "a/reordered.parquet", {"pm1": [1.0], "ts": ["x"]})
     _put(tmp_path / "a/other.parquet", {"ts": [1], "co2": [1.0]})
     _put(tmp_path / "broken.parquet", "made up for the test, and no Parquet")
-    result = JOBS["parquet_schema_check"](spark, str(tmp_path), known_good=str(tmp_path / "good.parquet"))
+    result = JOBS["parquet_schema_check_files"](spark, str(tmp_path), known_good=str(tmp_path / "good.parquet"))
     assert [(Path(path).stem, *rest) for path, *rest in rows_of(result)] == [
-        ("other", "co2", None, "double", "added"),
-        ("other", "pm1", "double", None, "missing"),
-        ("other", "ts", "string", "int64", "type"),
-        ("broken", None, None, None, "unreadable"),
+        ("other", "co2", "added", None, "double"),
+        ("other", "pm1", "missing", "double", None),
+        ("other", "ts", "type", "string", "int64"),
+        ("broken", "", "unreadable", None, None),
     ]

@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from airledger.session import run_together, shared_folder
+from airledger import folders
+from airledger.session import run_together, shared_folder, shared_path
 
 
 def _cluster_session(checkpoint_dir: str | None) -> Mock:
@@ -27,6 +28,13 @@ def test_a_cluster_gets_no_machine_local_folder():
         shared_folder(_cluster_session(None))
 
 
+def test_executors_of_a_cluster_write_to_no_disk_of_their_own(monkeypatch):
+    monkeypatch.setattr(folders, "qualified", lambda _, path: path)
+    assert shared_path(_cluster_session("file:/mounted/scratch"), "file:/mounted/out") == "file:/mounted/out"
+    with pytest.raises(ValueError, match="local to each executor"):
+        shared_path(_cluster_session("hdfs:///scratch"), "file:/out")
+
+
 def test_a_failure_waits_for_the_other_actions(spark):
     finished = []
 

@@ -1,28 +1,34 @@
 """The streaming jobs under batch cuts, late and repeated rows, restarts and crashes."""
 
 import os
+import random
+import threading
 import zipfile
 from dataclasses import dataclass
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.instruments import ae31, aurora, ozone
-from airledger.sinks.tables import read_stored
+from airledger.sinks.journal import Journal
 from airledger.streaming.batches import Pace
-from airledger.streaming.fidas import read_medians
+from tests import brute_force
 from tests.ahead import run_ahead
 from tests.builders import ae31_wire, at, aurora_reading, deliver, feed, ozone_record, snapshot, write_tables
-from tests.compare import as_table, assert_same, rows_of, run_sql
+from tests.compare import as_table, assert_rows, assert_same, rows_of, run_sql
 from tests.odd_rows import STATIONS, TABLES
 from tests.statements import JOBS, SQL
 
-BY_SEQ, BY_ARRIVAL, ANY_ORDER = (lambda row: row[1]), (lambda row: row[2]), (lambda row: hash(row[:2]) % 101)
+BY_ARRIVAL, ANY_ORDER = (lambda row: row[2]), (lambda row: hash(row[:2]) % 101)
 # Each job's feeds, and the order that it needs across batches.
 STREAMS = {
-    "fidas_acquisition": (["fidas_datagrams"], BY_SEQ),
-    "stream_fidas_reassembly": (["fidas_datagrams"], BY_SEQ),
+    "station_acquisition": (["fidas_datagrams", "serial_lines", "ozone_replies", "avo_pulls"], ANY_ORDER),
+    "station_interval_files": (["serial_lines", "ozone_replies"], ANY_ORDER),
+    "fidas_acquisition": (["fidas_datagrams"], ANY_ORDER),
+    "stream_fidas_reassembly": (["fidas_datagrams"], ANY_ORDER),
     "stream_silence_alerts": (["serial_lines"], BY_ARRIVAL),
     "aurora_acquisition": (["serial_lines"], ANY_ORDER),
     "ae31_acquisition": (["serial_lines"], ANY_ORDER),
@@ -59,6 +65,7 @@ def _run_in_pieces(spark, folder: Path, job: str):
             rows = sorted(TABLES[name], key=order)
             deliver(data_dir, name, rows[int(start * len(rows)) : int(end * len(rows))])
 
+    deliver(data_dir, "stations", STATIONS)
     arrive(0, 0.3)
     JOBS[job](spark, data_dir, target)
     arrive(0.2, 0.7)
@@ -138,7 +145,8 @@ def test_an_ozone_only_network_needs_no_other_feed_and_its_zips_compile(spark, t
     deliver(tmp_path, "ozone_replies", feed(2, replies))
     summary = JOBS["station_acquisition"](spark, str(tmp_path), target)
     assert rows_of(summary) == [(2, "ozone", 2, at("10:00:01"), at("10:01:01"))]
-    lines = _archived(f"{target}/ozone", "station_id=2/2024/01/05/49i-2024010510.dat")
+    # The station asks for daily files.
+    lines = _archived(f"{target}/ozone", "station_id=2/2024/01/49i-20240105.dat")
     assert lines == [ozone.FILE_HEADER, f"2024-01-05 10:00:01 {record}", "2024-01-05 10:01:01 "]
     ingested = JOBS["stream_zip_ingest"](spark, f"{target}/ozone/staging")
     assert rows_of(ingested, "station_id", "n_rows", "mean_value") == [(2, 1, 31.5)]
@@ -152,27 +160,96 @@ def test_a_broken_feed_stops_no_other(spark, tmp_path, target):
     assert snapshot(f"{target}/ozone/staging")
 
 
-def test_an_end_mark_may_be_torn_across_restarts(spark, tmp_path, target):
-    datagrams = feed(1, [(at("10:00:00", day), text) for day, text in enumerate(["1<0=1>", "A", "B2<"])], step=2)
-    for datagram in [*datagrams, (1, 2, at("10:00:00"), "too late>00")]:
-        deliver(tmp_path, "fidas_datagrams", [datagram])
-        frames = JOBS["stream_fidas_reassembly"](spark, str(tmp_path), target)
-    assert rows_of(frames) == [(1, 5, 1, at("10:00:00", 2), "1<0=1>AB", True)]
-    assert rows_of(spark.read.parquet(f"{target}/out_of_order"), "payload") == [("too late>00",)]
+def test_a_frame_is_appended_once_and_withdrawn_when_a_late_datagram_changes_it(spark, tmp_path, target):
+    datagrams = feed(1, [(at("10:00:00", day), text) for day, text in enumerate(["1<0=1>", "A", "B2<"])], step=2000)
 
-
-def test_a_repair_works_in_datagrams_that_missed_their_batch(spark, odd_dir, tmp_path, target):
-    rows = TABLES["fidas_datagrams"]
-    late = [row for row in rows if row[0] == 1 and row[1] in (1021, 1025)]
-    for arrivals in ([row for row in rows if row not in late], late):
+    def after(*arrivals: tuple) -> list[tuple]:
         deliver(tmp_path, "fidas_datagrams", arrivals)
-        JOBS["fidas_acquisition"](spark, str(tmp_path), target)
-    other_station = snapshot(f"{target}/archive/station_id=-5")
+        return rows_of(JOBS["stream_fidas_reassembly"](spark, str(tmp_path), target))
+
+    assert after(*datagrams[:2]) == []
+    assert after(*datagrams[1:]) == [(1, 4001, 1, at("10:00:00", 2), "1<0=1>AB", True)]
+    assert after((1, 2, at("10:00:00"), "00")) == [(1, 2, 1, at("10:00:00"), "1<0=1>00", True)]
+    written = rows_of(spark.read.parquet(f"{target}/frames"), "batch_no", "change", "frame_text")
+    assert written == [(1, 1, "1<0=1>AB"), (2, -1, "1<0=1>AB"), (2, 1, "1<0=1>00")]
+
+
+def test_torn_datagrams_in_random_batches_give_the_frames_of_the_whole_text(spark, tmp_path, target):
+    chance = random.Random(3)
+    rows = [
+        (station, seq * 300, at("10:00:00"), "".join(chance.choices(">>a1Fx", k=chance.randrange(station + 2))))
+        for station in range(6)
+        for seq in range(-150, 150)
+    ]
+    chance.shuffle(rows)
+    for batch in (rows[:1500], rows[1400:1740], rows[1740:1780], rows[1770:]):
+        deliver(tmp_path, "fidas_datagrams", batch)
+    frames = JOBS["stream_fidas_reassembly"](spark, str(tmp_path), target, Pace(files_per_batch=1))
+    assert_rows(frames.drop("well_formed"), [frame for frame in brute_force.frames(rows) if frame[2] > 0])
+
+
+def test_acquisition_upsert_and_compile_share_one_folder(spark, tmp_path, target):
+    hour = Path(target, "archive/station_id=1/year=2024/month=01/day=05/fidas-2024010510.parquet")
+    hour.parent.mkdir(parents=True)
+    pq.write_table(pa.table({"dtm": [at("10:00:07")], "9": pa.array([0.5], pa.float32())}), hour)
+    replayed = write_tables(tmp_path / "replayed", fidas_datagrams=[(1, 1, at("10:30:00"), "1<60=7>00")])
+    older = [(at("10:00:07"), "9", 0.5), (at("10:30:00"), "60", 7.0)]
+
+    def after(*arrivals: tuple) -> list[tuple]:
+        deliver(tmp_path, "fidas_datagrams", [(1, seq, at(clock), payload) for seq, clock, payload in arrivals])
+        return rows_of(JOBS["fidas_feed_to_compile"](spark, str(tmp_path), target), "dtm", "code", "val")
+
+    first = after((1, "10:40:00", "1<60=1>00"), (3, "11:00:00", "3<60="), (5, "11:00:01", "4>00"))
+    assert first == [older[0], (at("10:40:00"), "60", 1.0), (at("11:00:00"), "60", 4.0)]
+    JOBS["fidas_archive_upsert"](spark, replayed, target)
+    second = after((2, "10:40:05", "2<60=3;110=8>00"), (4, "11:00:00", "<"))
+    assert second == [*older, (at("10:40:00"), "110", 8.0), (at("10:40:00"), "60", 2.0)]
+    stored = pq.ParquetFile(hour).read()
+    assert stored.column_names == ["110", "60", "9", "checksum", "dtm", "id"]
+    assert rows_of(stored, "id", "checksum") == [("median", "")] * 3
+    assert Path(str(hour).replace("/archive/", "/staging/")).read_bytes() == hour.read_bytes()
+
+
+def test_feeds_reach_the_report_across_a_restart(spark, tmp_path, target):
+    lines = feed(1, [(at(f"10:{minute}:00"), "ae31", ae31_wire(100 * minute)) for minute in (10, 30)])
+    data_dir = write_tables(tmp_path / "data", serial_lines=lines[1:])
+    assert rows_of(JOBS["feed_to_report"](spark, data_dir, target), "dtm", "ir880") == [(at("10:00:00"), 3.0)]
+    deliver(data_dir, "serial_lines", lines)
+    assert rows_of(JOBS["feed_to_report"](spark, data_dir, target), "dtm", "ir880") == [(at("10:00:00"), 2.0)]
+
+
+def test_a_feed_file_with_a_month_old_modification_time_is_taken_in(spark, tmp_path, target):
+    for row in feed(1, [(at("10:00:00"), "ae31", ae31_wire(n)) for n in range(2)]):
+        deliver(tmp_path, "serial_lines", [row])
+        os.utime(max(Path(tmp_path, "serial_lines.parquet").iterdir()), (1_700_000_000 - row[1] * 31 * 86_400,) * 2)
+        archived = JOBS["ae31_acquisition"](spark, str(tmp_path), target)
+    assert archived.count() == 2
+
+
+def test_a_load_opens_one_file_per_touched_period_however_many_came_before(spark, target):
+    journal, schema = Journal(target, "dtm", "hour"), "station_id bigint, dtm timestamp"
+    journal.add(spark.createDataFrame([(1, at("09:00:00")), (2, at("10:00:00"))], schema))
+    for file in snapshot(target):
+        Path(target, file).write_text("made up for the test, and no Parquet")
+    for minute in range(4):
+        reset_clock = (1, at("00:00:00", -8000))
+        with journal.revising(spark.createDataFrame([(1, at(f"10:0{minute}:00")), reset_clock], schema)) as periods:
+            assert periods.count() == minute + 2
+        assert len(snapshot(target)) == 4
+
+
+def test_a_feed_that_runs_for_good_is_reported_and_restarted_when_it_fails(spark, target, caplog):
+    session, attempts = spark.newSession(), []
+
+    def fail_once_and_stop() -> None:
+        attempts.append(len(attempts))
+        if len(attempts) == 1:
+            raise InterruptedError("crash made up for the test")
+        for stream in session.streams.active:
+            threading.Thread(target=stream.stop).start()
 
-    assert rows_of(JOBS["fidas_repair"](spark, str(tmp_path), target)) == [(1, "2024010509")]
-    assert_same(read_medians(spark, target), run_sql(SQL["fidas_acquisition"], odd_dir))
-    assert snapshot(f"{target}/archive/station_id=-5") == other_station
-    assert JOBS["fidas_repair"](spark, str(tmp_path), target).isEmpty()
+    Pace(every="1 second", restart_seconds=0).repeat(session, fail_once_and_stop, target)
+    assert len(attempts) >= 2 and "crash made up" in caplog.text
 
 
 def test_an_alert_is_open_while_the_silence_lasts(spark, tmp_path, target):
@@ -216,18 +293,27 @@ def test_bad_pulls_and_entries_are_quarantined(spark, odd_dir, target):
 
 def test_bad_frames_are_quarantined_and_medians_staged(spark, odd_dir, target):
     medians = JOBS["fidas_acquisition"](spark, odd_dir, target)
-    assert_same(read_stored(spark, f"{target}/staging", medians.schema), medians)
+    staged = JOBS["fidas_compile_files"](spark, f"{target}/staging")
+    assert_rows(staged, rows_of(medians, "station_id", "minute_start", "code", "median_value"))
     expected = run_sql(f"FROM ({SQL['fidas_quarantine']}) WHERE frame_no > 0", odd_dir)
     assert_same(spark.read.parquet(f"{target}/quarantine").select(expected.column_names), expected)
 
 
-def test_a_minute_is_written_once_when_the_watermark_closes_it(spark, tmp_path, target):
-    clocks = ["10:00:10", "10:00:20", "10:10:59", "10:11:00", "10:00:30"]
-    rows = feed(1, [(at(clock), "aurora", aurora_reading(at(clock), n)) for n, clock in enumerate(clocks)])
+@pytest.mark.parametrize("instrument", ["aurora", "fidas"])
+def test_a_minute_is_written_once_when_its_own_station_closes_it(spark, tmp_path, target, instrument):
+    times = [at(clock) for clock in ("10:00:10", "10:00:20", "10:10:59", "10:11:00", "10:00:30")]
+    name, value, messages = {
+        "aurora": ("serial_lines", "ssp1", [(time, "aurora", aurora_reading(time, n)) for n, time in enumerate(times)]),
+        "fidas": ("fidas_datagrams", "median_value", [(time, f"1<60={n}>00") for n, time in enumerate(times)]),
+    }[instrument]
+    rows, lagging = feed(1, messages), feed(2, messages)
 
     def after(arrivals: list[tuple]) -> list[tuple]:
-        deliver(tmp_path, "serial_lines", arrivals)
-        return rows_of(JOBS["stream_aurora_closed_minutes"](spark, str(tmp_path), target), "minute_start", "ssp1")
+        deliver(tmp_path, name, arrivals)
+        minutes = JOBS[f"stream_{instrument}_closed_minutes"](spark, str(tmp_path), target)
+        return rows_of(minutes, "station_id", "minute_start", value)
 
     assert after([rows[0], rows[2]]) == []
-    assert after(rows[:4]) == after(rows[4:]) == [(at("10:00:00"), 0.5)]
+    assert after(rows[:4]) == [(1, at("10:00:00"), 0.5)]
+    assert after(rows + lagging) == [(1, at("10:00:00"), 0.5), (2, at("10:00:00"), 5 / 3 if value == "ssp1" else 1)]
+    assert rows_of(spark.read.parquet(f"{target}/late"), "station_id", "seq") == [(1, 5)]
