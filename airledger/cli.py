@@ -14,8 +14,10 @@ from airledger import plans, streaming
 from airledger.session import build_session
 from airledger.streaming.batches import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> Jobs:
     """The jobs by name, as the batch and streaming modules list them in ``JOBS``."""
     modules = [
         importlib.import_module(module.name)
@@ -25,11 +27,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted((job.__name__, job) for module in modules for job in getattr(module, "JOBS", ())))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="airledger", description="Run a job on air-quality station data.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job, by default those of :func:`jobs`, with an option for each of the job's parameters."""
+    parser = argparse.ArgumentParser(prog="airledger", description="Run one job on a folder of input data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder with the job's input")
@@ -57,15 +59,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run one job, and show or write its result."""
-    options = vars(build_parser().parse_args(arguments))
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
     spark = build_session(f"airledger {name}")
     try:
-        result = jobs()[name](spark, **options)
+        result = offered[name](spark, **options)
     except KeyboardInterrupt:
         for stream in spark.streams.active:
             stream.stop()
