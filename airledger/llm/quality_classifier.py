@@ -20,7 +20,9 @@ _MARKS = ("#*$%&|<>=+@^~_\\/{}[]", "!?", ".,;:", "0123456789")
 _CAPITAL_RUN = re.compile("[A-Z][A-Z]+")
 _N_FEATURES = len(_MARKS) + 7
 _SCORE_BINS = 1000
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.05, 1e-4
+_STEPS, _LEARNING_RATE = 400, 0.05
+# Within the usual range there is more noise to fit than outside it, so those weights are held back more.
+_WEIGHT_DECAY = (1e-3, 1e-4)
 _LEAST_SPREAD = 0.05
 
 
@@ -46,27 +48,31 @@ def style_features(text: str) -> list[float] | None:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic score that falls the further a text's features lie above or below those of trusted texts."""
+    """A logistic score over the features, each measured against the range that trusted texts have.
+
+    A feature has three terms: its position, and how far it lies above and below that range. Lying outside can
+    only lower the score, so junk of a kind that the fit never saw gains nothing by it.
+    """
 
     centre: np.ndarray
     spread: np.ndarray
-    penalties: np.ndarray
+    weights: np.ndarray
     bias: float
     # The share of good documents that the fit assumed.
     prior: float
 
-    def deviations(self, features: np.ndarray) -> np.ndarray:
-        """How far each feature lies above its usual range, and then how far below, on a log scale."""
+    def terms(self, features: np.ndarray) -> np.ndarray:
         standard = (features - self.centre) / self.spread
-        return np.log(np.maximum(np.hstack([standard, -standard]), 1))
+        return np.hstack([np.clip(standard, -1, 1), -np.log(np.maximum(np.hstack([standard, -standard]), 1))])
 
     def logit(self, features: Column) -> Column:
-        """The log odds of being good, as a column."""
+        """The log odds of being good: the weighted :meth:`terms`, as a column."""
         total = F.lit(self.bias)
-        for place, (centre, spread, *sides) in enumerate(zip(self.centre, self.spread, *self.penalties.reshape(2, -1))):
-            for sign, penalty in zip((1, -1), sides):
-                standard = (features[place] - float(centre)) * float(sign / spread)
-                total -= float(penalty) * F.log(F.greatest(standard, F.lit(1.0)))
+        for place, weights in enumerate(self.weights.reshape(3, -1).T.tolist()):
+            standard = (features[place] - float(self.centre[place])) / float(self.spread[place])
+            beyond = (-F.log(F.greatest(side, F.lit(1.0))) for side in (standard, -standard))
+            terms = F.least(F.greatest(standard, F.lit(-1.0)), F.lit(1.0)), *beyond
+            total += sum(weight * term for weight, term in zip(weights, terms))
         return total
 
 
@@ -96,7 +102,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, max_sample: int = 20
 def fit(rows: DataFrame, max_sample: int) -> QualityModel:
     """The model for rows of ``doc_id``, ``features`` and ``is_trusted``."""
     positives, unlabelled = _sample(rows.where("is_trusted"), max_sample), _sample(rows, max_sample)
-    blank = QualityModel(np.zeros(_N_FEATURES), np.ones(_N_FEATURES), np.zeros(2 * _N_FEATURES), 0.0, 0.5)
+    blank = QualityModel(np.zeros(_N_FEATURES), np.ones(_N_FEATURES), np.zeros(3 * _N_FEATURES), 0.0, 0.5)
     if not len(positives):
         return blank
     blank = replace(blank, centre=positives.mean(axis=0), spread=np.maximum(2 * positives.std(axis=0), _LEAST_SPREAD))
@@ -115,9 +121,11 @@ def _minimise_risk(start: QualityModel, positives: np.ndarray, unlabelled: np.nd
     The loss on bad documents is that on unlabelled ones less the good ones' part. Where this difference falls
     below zero the model has begun to fit noise, and the step raises it instead.
     """
-    good, mixed = (np.c_[np.ones(len(each)), -start.deviations(each)] for each in (positives, unlabelled))
-    weights = np.append(start.bias, start.penalties)
+    good, mixed = (np.c_[np.ones(len(each)), start.terms(each)] for each in (positives, unlabelled))
+    weights = np.append(start.bias, start.weights)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    kinds = [1, _N_FEATURES, 2 * _N_FEATURES]
+    decay, floor = np.repeat([0, *_WEIGHT_DECAY], kinds), np.repeat([-np.inf, -np.inf, 0], kinds)
 
     def acceptance(inputs: np.ndarray) -> tuple[float, np.ndarray]:
         scores = (1 + np.tanh(inputs @ weights / 2)) / 2
@@ -127,11 +135,11 @@ def _minimise_risk(start: QualityModel, positives: np.ndarray, unlabelled: np.nd
         (of_good, good_slope), (of_mixed, mixed_slope) = acceptance(good), acceptance(mixed)
         bad_risk, bad_slope = of_mixed - start.prior * of_good, mixed_slope - start.prior * good_slope
         gradient = bad_slope - start.prior * good_slope if bad_risk >= 0 else -bad_slope
-        gradient[1:] += _WEIGHT_DECAY * weights[1:]
+        gradient += decay * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        weights[1:] = np.maximum(weights[1:], 0)
-    return replace(start, bias=float(weights[0]), penalties=weights[1:])
+        weights = np.maximum(weights, floor)
+    return replace(start, bias=float(weights[0]), weights=weights[1:])
 
 
 def _estimate_prior(rows: DataFrame, ranking: QualityModel) -> float:

@@ -109,6 +109,14 @@ def test_the_prior_is_estimated_and_unlabelled_junk_is_told_apart(spark, n_good)
     assert sum((row.score >= 0.3) == (row.doc_id < n_good) for row in scores) >= 970
 
 
+def test_quality_is_whatever_the_trusted_documents_are_like(spark, sample_dir):
+    labels = read_corpus(spark, sample_dir, "labels")
+    scores = score_quality(read_corpus(spark, sample_dir, "documents"), labels.where("quality = 0 and doc_id % 3 > 0"))
+    unseen = scores.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    accepted = dict(rows_of(unseen.groupBy("quality").agg(F.expr("avg(int(score >= 0.3))"))))
+    assert accepted[0] > 0.8 and accepted[1] < 0.05
+
+
 def test_scores_of_odd_rows(spark):
     texts = [None, "", " \n", "twin", "twin", "twin", prose(0, 100_000)]
     rows = with_clashes(documents(spark, texts, [0, 1, 2, 3, 3, None, 4]), "features", "score", "is_trusted")
