@@ -43,7 +43,7 @@ _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 _SIGMA = 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA) ** 2)
-_REGION_SHARE = 0.8
+_REGION_SHARE, _ARTICLE_SHARE = 0.8, 0.2
 
 
 class Line(NamedTuple):
@@ -112,12 +112,16 @@ def two_means_threshold(values: list[float]) -> float:
 
 def _region(containers: list[tuple[str, slice]], content_before: list[int]) -> slice:
     """The lines of the article. Containers come in the order in which they end, so inner ones come first."""
+
+    def content(lines: slice) -> int:
+        return content_before[lines.stop] - content_before[lines.start]
+
     total = content_before[-1]
-    holding = [
-        (tag, lines)
-        for tag, lines in containers
-        if content_before[lines.stop] - content_before[lines.start] >= _REGION_SHARE * total
-    ]
+    # A page's one article is believed even if unmarked comments beside it are longer.
+    articles = sorted((lines for tag, lines in containers if tag == "article"), key=content)
+    if articles and content(articles[-1]) >= max(_REGION_SHARE * sum(map(content, articles)), _ARTICLE_SHARE * total):
+        return articles[-1]
+    holding = [(tag, lines) for tag, lines in containers if content(lines) >= _REGION_SHARE * total]
     for tag, lines in holding:
         if tag in ("article", "main"):
             return lines
