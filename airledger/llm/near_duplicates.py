@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents, by fast similarity sketches, banding and exact verification.
 
 No step lists the pairs of a bucket. Copies are reduced to one document first. Each remaining candidate is
-then compared with a single anchor, which settles most buckets, however large. Only buckets that still span
-several groups are compared in full, in tiles of two bounded blocks of documents.
+then compared with a single anchor, which settles most buckets, however large; where the anchor was a stranger
+to a crowd, others are drawn. Only buckets that still span several groups are compared in full, in tiles of two
+bounded blocks of documents.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from airledger.session import cut_lineage
 
 _LINKS_PER_BATCH = 10_000
 _BLOCKS_PER_LIST = 1024
+# A bucket with more groups than fill so many blocks gets up to so many further anchors.
+_CROWD_BLOCKS, _MORE_ANCHORS = 8, 4
 
 
 @dataclass(frozen=True)
@@ -93,18 +96,42 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     anchors = cut_lineage(members.groupBy("doc_id").agg(F.min("hub").alias("anchor")))
     candidates = cut_lineage(texts.join(anchors, "doc_id", "left_semi").distinct())
 
-    pairs = anchors.where("doc_id > anchor")
-    tiles = pairs.selectExpr("xxhash64(doc_id, anchor) as tile", "explode(array(doc_id, anchor)) as doc_id")
-    components = connected_components(_links(tiles, candidates, similarity).union(copies.select("doc_id", "hub")))
-
-    labelled = cut_lineage(with_component(members.drop("hub"), components, "doc_id", "component"))
-    unsettled = cut_lineage(_with_smallest(labelled, "bucket", "component"))
+    def joined_by(tiles: DataFrame, known: DataFrame) -> DataFrame:
+        return connected_components(_links(tiles, candidates, similarity).union(known))
+
+    components = joined_by(_with_anchor(anchors), copies.select("doc_id", "hub"))
+    unsettled = _unsettled(members, components)
+    for attempt in range(_MORE_ANCHORS):
+        draws = cut_lineage(_crowds(unsettled, _CROWD_BLOCKS * similarity.documents_per_block, attempt))
+        if not draws.count():
+            break
+        anchors = unsettled.join(draws, "bucket").groupBy("doc_id").agg(F.min("draw")["doc_id"].alias("anchor"))
+        components = joined_by(_with_anchor(anchors), components)
+        unsettled = _unsettled(unsettled, components)
     if not unsettled.count():
         return components
     least_weight = similarity.shingles_per_block // similarity.documents_per_block
     weights = sketches.select("doc_id", F.greatest("n_shingles", F.lit(least_weight)).alias("weight"))
-    tiles = _tiles(unsettled, _blocks(unsettled, weights, similarity.shingles_per_block))
-    return connected_components(_links(tiles, candidates, similarity).union(components))
+    return joined_by(_tiles(unsettled, _blocks(unsettled, weights, similarity.shingles_per_block)), components)
+
+
+def _with_anchor(anchors: DataFrame) -> DataFrame:
+    """A tile for each document and its ``anchor``."""
+    pairs = anchors.where("doc_id != anchor")
+    return pairs.selectExpr("xxhash64(doc_id, anchor) as tile", "explode(array(doc_id, anchor)) as doc_id")
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, each with its ``component``."""
+    labelled = cut_lineage(with_component(members.select("bucket", "doc_id"), components, "doc_id", "component"))
+    return cut_lineage(_with_smallest(labelled, "bucket", "component"))
+
+
+def _crowds(unsettled: DataFrame, size: int, attempt: int) -> DataFrame:
+    """The buckets of more than ``size`` components, each with the ``draw`` of a random member."""
+    draw = F.struct(F.xxhash64("doc_id", F.lit(attempt)), "doc_id")
+    groups = unsettled.groupBy("bucket", "component").agg(F.min("doc_id").alias("doc_id"))
+    return groups.groupBy("bucket").agg(F.min(draw).alias("draw"), F.count("*").alias("n")).where(F.col("n") > size)
 
 
 def _with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:

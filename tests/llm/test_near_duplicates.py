@@ -58,14 +58,16 @@ def test_a_tangle_of_near_copies_and_odd_texts_equals_the_sql(spark, documents_p
     assert_same(groups, by_sql(DUPLICATE_GROUPS_SQL, rows))
 
 
-def test_a_large_group_costs_work_in_proportion_to_its_size(spark, monkeypatch):
+@pytest.mark.parametrize("strangers_id", [-1, 2000])
+def test_a_large_group_costs_work_in_proportion_to_its_size(spark, monkeypatch, strangers_id):
     compared, links = [], near_duplicates._links
     monkeypatch.setattr(near_duplicates, "_links", lambda *given: compared.append(given[0].count()) or links(*given))
     stranger = with_words_changed(prose(0, 200), [20, 60, 100, 140, 180])
     texts = [*(f"{prose(0, 200)} end{number}" for number in range(2000)), stranger]
-    groups = near_duplicate_groups(documents(spark, texts), Similarity(documents_per_block=16))
-    assert sorted(rows_of(groups.groupBy("component_id").count())) == [(0, 2000), (2000, 1)]
-    assert len(compared) == 2 and sum(compared) < 4 * len(texts)
+    rows = documents(spark, texts, [*range(2000), strangers_id])
+    groups = near_duplicate_groups(rows, Similarity(documents_per_block=16))
+    assert dict(rows_of(groups.groupBy("component_id").count())) == {0: 2000, strangers_id: 1}
+    assert len(compared) <= 3 and max(compared) < 2 * len(texts)
 
 
 def test_repeated_rows_and_null_ids(spark):
