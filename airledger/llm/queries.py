@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm import packing, secret_scan
+from airledger.llm import fixity, packing, secret_scan
 from airledger.llm.decontamination import with_contamination
 from airledger.llm.html_extraction import with_main_text
 from airledger.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -14,6 +14,7 @@ from airledger.llm.quality_rules import judge_quality
 from airledger.llm.tables import read_corpus
 from airledger.llm.token_counts import with_token_counts
 from airledger.llm.token_files import read_token_files, write_token_files
+from airledger.llm.warc import read_warc, write_warc
 from airledger.session import output_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -93,3 +94,30 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, how many, and which with how many word edits."""
     checked = with_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
     return checked.selectExpr("doc_id", "contaminated", "bigint(size(matches)) as n_matches", "matches")
+
+
+def warc_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, and list the place of each record in them."""
+    folder = output_folder(spark, target, "warc")
+    write_warc(read_corpus(spark, data_dir, "pages"), [folder])
+    return read_warc(spark, folder).drop("html")
+
+
+def warc_audit(spark: SparkSession, data_dir: str, *, replica: str) -> DataFrame:
+    """Compare the WARC files below ``data_dir`` with those of a replica, and locate any damage."""
+    return fixity.audit(fixity.merkle_trees(spark, data_dir), fixity.merkle_trees(spark, replica))
+
+
+JOBS = (
+    secret_spans,
+    quality_scores,
+    quality_verdicts,
+    packed_pieces,
+    page_texts,
+    token_counts,
+    token_file_index,
+    duplicate_groups,
+    benchmark_leaks,
+    warc_export,
+    warc_audit,
+)
