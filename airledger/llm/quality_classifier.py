@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, replace
-from operator import eq
+from operator import eq, mul
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,24 +66,27 @@ class QualityModel:
         standard = (features - self.centre) / self.spread
         return np.hstack([np.clip(standard, -1, 1), -np.log(np.maximum(np.hstack([standard, -standard]), 1))])
 
-    def logit(self, features: Column) -> Column:
-        """The log odds of being good: the weighted :meth:`terms`, as a column."""
-        total = F.lit(self.bias)
-        for place, weights in enumerate(self.weights.reshape(3, -1).T.tolist()):
-            standard = (features[place] - float(self.centre[place])) / float(self.spread[place])
-            beyond = (-F.log(F.greatest(side, F.lit(1.0))) for side in (standard, -standard))
-            terms = F.least(F.greatest(standard, F.lit(-1.0)), F.lit(1.0)), *beyond
-            total += sum(weight * term for weight, term in zip(weights, terms))
-        return total
+    def term_columns(self, features: str) -> list[Column]:
+        """The :meth:`terms` of a column of features."""
+        standard = [
+            f"({features}[{place}] - {centre}d) / {spread}d"
+            for place, (centre, spread) in enumerate(zip(self.centre, self.spread))
+        ]
+        forms = "least(greatest({}, -1), 1)", "-ln(greatest({}, 1))", "-ln(greatest(-{}, 1))"
+        return [F.expr(form.format(each)) for form in forms for each in standard]
+
+    def logit(self, features: str) -> Column:
+        """The log odds of being good."""
+        return sum(map(mul, self.term_columns(features), self.weights.tolist()), F.lit(self.bias))
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, max_sample: int = 20_000) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and the estimated share of good documents, ``prior``.
 
-    ``trusted`` lists the ``doc_id`` of some good documents, which must be typical of all good ones. A first model
-    ranks by likeness to them, the prior is read off the ranks of all documents, and the final model minimises
-    the non-negative risk under that prior. Each fit uses ``max_sample`` trusted and as many unlabelled documents
-    at most, chosen by hash. A score depends on the whole ``text`` and on nothing else.
+    ``trusted`` lists the ``doc_id`` of some good documents, which must be typical of all good ones. A starting model
+    ranks by likeness to them; it is fitted on ``max_sample`` trusted and as many unlabelled documents at most, chosen
+    by hash. The prior is then read off the ranks of all documents, and the final model minimises the non-negative
+    risk over all of them. A score depends on the whole ``text`` and on nothing else.
 
     A null, empty or blank text scores 0. Without any trusted text, the others score 0.5. Repeated rows get
     equal scores, a row without an id is scored but never trusted, and other columns are left out.
@@ -95,7 +99,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, max_sample: int = 20
     marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
     rows = cut_lineage(described.drop("text").join(marks, "doc_id", "left").fillna({"is_trusted": False}))
     model = fit(rows.where("features is not null"), max_sample)
-    score = F.when(F.isnull("features"), 0.0).otherwise(1 / (1 + F.exp(-model.logit(F.col("features")))))
+    score = F.when(F.isnull("features"), 0.0).otherwise(1 / (1 + F.exp(-model.logit("features"))))
     return rows.select("doc_id", score.alias("score"), F.lit(model.prior).alias("prior"))
 
 
@@ -106,8 +110,35 @@ def fit(rows: DataFrame, max_sample: int) -> QualityModel:
     if not len(positives):
         return blank
     blank = replace(blank, centre=positives.mean(axis=0), spread=np.maximum(2 * positives.std(axis=0), _LEAST_SPREAD))
-    ranking = _minimise_risk(blank, positives, unlabelled)
-    return _minimise_risk(replace(ranking, prior=_estimate_prior(rows, ranking)), positives, unlabelled)
+    is_trusted = np.repeat([1, 0], [len(positives), len(unlabelled)])
+    ranking = _minimise_risk(blank, _Cells(blank.terms(np.vstack([positives, unlabelled])), is_trusted, 1 - is_trusted))
+    score_bins, cells = _summarise(rows, ranking)
+    model = _minimise_risk(replace(ranking, prior=_estimate_prior(score_bins, cells)), cells)
+    return _minimise_risk(model, _summarise(rows, model)[1])
+
+
+class _Cells(NamedTuple):
+    """Groups of documents: their mean terms, and how many of each are trusted and unlabelled."""
+
+    terms: np.ndarray
+    n_trusted: np.ndarray
+    n_unlabelled: np.ndarray
+
+
+def _summarise(rows: DataFrame, model: QualityModel) -> tuple[np.ndarray, _Cells]:
+    """All documents in a bounded number of cells, by descending score bin and by their most unusual feature.
+
+    The documents of a cell have the same score, so at this model the cells have the risk and gradient of the corpus.
+    """
+    terms = model.term_columns("features")
+    score_bin = F.floor(_SCORE_BINS / (1 + F.exp(-model.logit("features") / 10)))
+    beyond = F.array(*terms[_N_FEATURES:])
+    cells = rows.groupBy(score_bin.alias("bin"), F.array_position(beyond, F.array_min(beyond)).alias("oddest")).agg(
+        F.count_if("is_trusted"), F.count("*"), *(F.avg(term).alias(f"term{n}") for n, term in enumerate(terms))
+    )
+    # Rounding takes out what the order of summation leaves, so that the model does not depend on the partitions.
+    table = np.array(sorted(cells.collect(), reverse=True)).round(6)
+    return table[:, 0], _Cells(table[:, 4:], table[:, 2], table[:, 3])
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
@@ -115,42 +146,37 @@ def _sample(rows: DataFrame, size: int) -> np.ndarray:
     return chosen["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
 
 
-def _minimise_risk(start: QualityModel, positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
+def _minimise_risk(start: QualityModel, cells: _Cells) -> QualityModel:
     """Descend on the non-negative risk with the sigmoid loss (Kiryo and others, 2017), by Adam.
 
     The loss on bad documents is that on unlabelled ones less the good ones' part. Where this difference falls
     below zero the model has begun to fit noise, and the step raises it instead.
     """
-    good, mixed = (np.c_[np.ones(len(each)), start.terms(each)] for each in (positives, unlabelled))
+    inputs = np.c_[np.ones(len(cells.terms)), cells.terms]
+    good = start.prior * cells.n_trusted / cells.n_trusted.sum()
+    bad = cells.n_unlabelled / cells.n_unlabelled.sum() - good
     weights = np.append(start.bias, start.weights)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     kinds = [1, _N_FEATURES, 2 * _N_FEATURES]
     decay, floor = np.repeat([0, *_WEIGHT_DECAY], kinds), np.repeat([-np.inf, -np.inf, 0], kinds)
-
-    def acceptance(inputs: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = (1 + np.tanh(inputs @ weights / 2)) / 2
-        return scores.mean(), (scores * (1 - scores)) @ inputs / len(inputs)
-
     for step in range(1, _STEPS + 1):
-        (of_good, good_slope), (of_mixed, mixed_slope) = acceptance(good), acceptance(mixed)
-        bad_risk, bad_slope = of_mixed - start.prior * of_good, mixed_slope - start.prior * good_slope
-        gradient = bad_slope - start.prior * good_slope if bad_risk >= 0 else -bad_slope
-        gradient += decay * weights
+        scores = (1 + np.tanh(inputs @ weights / 2)) / 2
+        masses = bad - good if bad @ scores >= 0 else -bad
+        gradient = (masses * scores * (1 - scores)) @ inputs + decay * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights = np.maximum(weights, floor)
     return replace(start, bias=float(weights[0]), weights=weights[1:])
 
 
-def _estimate_prior(rows: DataFrame, ranking: QualityModel) -> float:
+def _estimate_prior(score_bins: np.ndarray, cells: _Cells) -> float:
     """The share of good documents among all, by the best bin of the ranking (Garg and others, 2021).
 
     Above a score that only good documents reach, the share of all documents is the prior times the share of
     trusted ones. The score is chosen where that ratio has the lowest upper confidence bound.
     """
-    score_bin = F.floor(_SCORE_BINS / (1 + F.exp(-ranking.logit(F.col("features")) / 10))).alias("bin")
-    counts = rows.groupBy(score_bin).agg(F.count("*"), F.count_if("is_trusted")).collect()
-    _, everyone, trusted = np.array(sorted(counts, reverse=True)).cumsum(axis=0).T
+    ends_bin = np.diff(score_bins, append=-1) != 0
+    everyone, trusted = cells.n_unlabelled.cumsum()[ends_bin], cells.n_trusted.cumsum()[ends_bin]
     margin = sum(math.sqrt(math.log(40) / (2 * total[-1])) for total in (everyone, trusted))
     everyone, trusted = (total[trusted > 0] / total[-1] for total in (everyone, trusted))
     best = np.argmin((everyone + margin) / trusted)
