@@ -57,8 +57,8 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     """Compare the :func:`merkle_trees` of two replicas: one row per intact file, and one per finding in the others.
 
     Only the children of nodes that differ, or that hold damage, are compared. The columns are ``file``, ``status``,
-    ``faulty`` (``first``, ``second``, ``both``, or null if neither can be blamed), ``offset``, ``length``, ``n_records`` and
-    ``page_id``. The status is
+    ``faulty`` (``first``, ``second``, ``both``, or null if neither can be blamed), ``offset``, ``length``,
+    ``n_records`` and ``page_id``. The status is
 
     - ``intact`` or ``missing_file`` for a whole file;
     - ``damaged`` for a record that a replica does not hold readably at its offset, or for bytes that are no record;

@@ -96,8 +96,9 @@ def sequences(placements: DataFrame, documents: DataFrame, tokenizer: str, end_i
     return (
         places.join(encoded.select("doc_id", "ids").dropDuplicates(["doc_id"]), "doc_id")
         .selectExpr("ids", "inline(places)")
+        .withColumn("ids", F.expr("slice(ids, int(start) + 1, int(length))"))
         .groupBy("sequence_id")
-        .agg(F.expr("sort_array(collect_list(struct(offset, slice(ids, int(start) + 1, int(length)) as ids))) as parts"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
         .selectExpr("sequence_id", "flatten(parts.ids) as ids", "parts.offset as offsets")
     )
 

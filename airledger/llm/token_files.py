@@ -123,7 +123,8 @@ def unpack_block(block: bytes, origin: str = "the given bytes") -> tuple[pa.Arra
         raise CorruptBlock(f"The block in {origin} is damaged.")
     _, vocabulary, count, unnamed, index_size, checksum = struct.unpack_from(_HEADER, content)
     code_start = struct.calcsize(_HEADER) + index_size
-    steps, lengths = np.frombuffer(zlib.decompress(content[struct.calcsize(_HEADER) : code_start]), "<i8").reshape(2, count)
+    index = zlib.decompress(content[code_start - index_size : code_start])
+    steps, lengths = np.frombuffer(index, "<i8").reshape(2, count)
     ids = range_coder.decode(content[code_start:], int(lengths.sum()), vocabulary)
     if ids_crc32(ids) != checksum:
         raise CorruptBlock(f"The block in {origin} decodes to other ids than were written.")
