@@ -116,7 +116,7 @@ def minute_medians(frames: DataFrame) -> DataFrame:
 
 
 def minute_rows(frames: DataFrame) -> DataFrame:
-    """One row per station and minute: ``n_records``, the medians as sorted ``cells``, and their ``counts`` of values."""
+    """One row per station and minute: ``n_records``, the medians as sorted ``cells``, and their value ``counts``."""
     fields = F.sort_array(F.collect_list(F.struct("code", F.col("median_value").alias("val"), "n_values")))
     cells = F.transform("fields", lambda field: field.dropFields("n_values"))
     return (

@@ -14,9 +14,10 @@ from airledger.operators.columns import melt, stack
 from airledger.operators.intervals import fill_days
 from airledger.plans import avo_archive, fidas_archive, staged
 from airledger.plans.ae31 import checked_lines, compiled
-from airledger.session import output_folder
+from airledger.session import cut_lineage, output_folder
 from airledger.sinks.tables import append_new, publish, read_stored
 from airledger.sources.tables import read_table
+from airledger.sources.zips import is_member_of
 
 COLUMNS = ("station_id", "instrument", "variable", "dtm", "val")
 # The measured variables of each instrument; None stands for all the particle counter's codes.
@@ -38,7 +39,8 @@ def observations(
     spark: SparkSession, data_dir: str, variables: Mapping[str, Sequence[str] | None] = MEASURED
 ) -> DataFrame:
     """The finite values of the wanted variables in true UTC, with their ``file_path``; repeats stay."""
-    stations, members = read_table(spark, data_dir, "stations"), staged.staged_members(spark, data_dir)
+    stations, is_wanted = read_table(spark, data_dir, "stations"), is_member_of("aurora") | is_member_of("ozone")
+    members = cut_lineage(staged.staged_members(spark, data_dir).where(is_wanted))
 
     def from_local_clock(rows: DataFrame) -> DataFrame:
         offsets = rows.join(stations.select("station_id", "utc_offset_minutes"), "station_id", "left")

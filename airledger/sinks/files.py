@@ -172,7 +172,7 @@ def _chunks_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa
 
 
 def read_named_files(rows: DataFrame, folder: str, schema: StructType) -> DataFrame:
-    """What each ``file`` named in ``rows`` holds at present, without listing the folder; ``schema`` includes ``file``."""
+    """What each ``file`` named in ``rows`` holds now, without listing the folder; ``schema`` includes ``file``."""
     (root,), schema = _roots(rows, folder), schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 

@@ -30,7 +30,9 @@ from airledger.sources.zips import unzip
 PART_BYTES = 16 * 2**20
 ZIP, PARQUET = r"\.zip", r"\.parquet"
 
-_AVO_ROWS = pa.schema({"ts_text": pa.string(), "ts_time": INSTANT, "dtm": INSTANT} | dict.fromkeys(RAW_VALUES, "double"))
+_AVO_ROWS = pa.schema(
+    {"ts_text": pa.string(), "ts_time": INSTANT, "dtm": INSTANT} | dict.fromkeys(RAW_VALUES, pa.float64())
+)
 _FIDAS_ROWS = pa.schema({"dtm": INSTANT, "cells": CELLS})
 _COLUMNS = pa.schema({"stored_columns": pa.list_(pa.struct({"column_name": pa.string(), "column_type": pa.string()}))})
 _BYTES_PER_BATCH = 8 * 2**20

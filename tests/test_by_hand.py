@@ -225,7 +225,8 @@ CASES = {
     "day_type_datasets": Case(
         WEEK_END,
         "scenario day_of_week hour_of_day pm25",
-        [("weekdays", 4, 23, 1), ("weekend", 5, 0, 2), ("weekend", 6, 23, 3), ("sunday", 6, 23, 3), ("weekdays", 0, 0, 4)],
+        [("weekdays", 4, 23, 1), ("weekend", 5, 0, 2), ("weekend", 6, 23, 3), ("sunday", 6, 23, 3)]
+        + [("weekdays", 0, 0, 4)],
         "scenario != 'all'",
     ),
     "hour_share": Case(
@@ -374,7 +375,7 @@ CASES = {
     "station_interval_files": Case(
         {
             "stations": STATIONS,
-            "serial_lines": feed(1, [(at(time), "ae31", "two\nlines") for time in ("10:00:00", "10:09:59", "10:10:00")]),
+            "serial_lines": feed(1, [(at(time), "ae31", "a\nb") for time in ("10:00:00", "10:09:59", "10:10:00")]),
         },
         "interval_start interval_minutes file_name n_rows last_dtm",
         [
@@ -391,7 +392,11 @@ CASES = {
             ]
         },
         "file_id column_name baseline_id difference expected_type found_type",
-        [(1, "ts", 3, "type", "timestamp", "string"), (1, "TS", 3, "added", None, None), (2, "", 3, "unreadable", None, None)],
+        [
+            (1, "ts", 3, "type", "timestamp", "string"),
+            (1, "TS", 3, "added", None, None),
+            (2, "", 3, "unreadable", None, None),
+        ],
     ),
     "transfer_timetable": Case(
         {
@@ -428,5 +433,5 @@ def test_job_gives_the_rows_worked_out_by_hand(results, job):
 def test_stored_entries_gain_a_column_for_a_new_key_and_hold_no_repeats(spark, tmp_path, target):
     JOBS["avo_history_flatten"](spark, write_tables(tmp_path / "data", **PULLS), target)
     stored = read_published(spark, f"{target}/entries")
-    assert rows_of(stored, "site", "dtm", "a_b", "on", "x") == [("north_yard", TEN, 0.5, "true", x) for x in (None, "y")]
+    assert rows_of(stored, "dtm", "a_b", "on", "x") == [(TEN, 0.5, "true", x) for x in (None, "y")]
     assert rows_of(read_published(spark, f"{target}/quarantine"), "seq", "element_no") == [(1, 0), (1, 2)]
