@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, filterfalse, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -37,13 +38,14 @@ _FURNITURE_NAMES = frozenset(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_HINT = re.compile(r"\S*\b(has|with|no|category|tag)[-_]\S*")
+_LAYOUT_HINT = re.compile(r"\b(has|with|no|category|tag)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 _SIGMA = 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA) ** 2)
 _REGION_SHARE, _ARTICLE_SHARE = 0.8, 0.2
+_LINKS_PER_MENU = 3
 
 
 class Line(NamedTuple):
@@ -51,6 +53,7 @@ class Line(NamedTuple):
 
     text: str
     tags: int
+    links: int
     link_characters: int
 
     @property
@@ -90,7 +93,16 @@ def main_text(html: str) -> str:
     threshold = min(two_means_threshold(density), max(d for d, line in zip(density, lines) if line.own_characters))
     content = [line.own_characters * (d >= threshold) for d, line in zip(density, lines)]
     region = _region(reader.containers, [0, *accumulate(content)])
-    return "\n\n".join(line.text for line in lines[region] if line.text and line.own_characters >= len(line.text) / 5)
+    return "\n\n".join(line.text for line in _without_menus(lines[region]))
+
+
+def _without_menus(lines: list[Line]) -> Iterator[Line]:
+    """The lines with text, less each stretch that consists of several links and little else."""
+    filled = (line for line in lines if line.text)
+    for is_linked, stretch in groupby(filled, lambda line: line.own_characters < line.link_characters / 2):
+        stretch = list(stretch)
+        if not is_linked or sum(line.links for line in stretch) < _LINKS_PER_MENU:
+            yield from stretch
 
 
 def smoothed(values: list[float]) -> list[float]:
@@ -146,7 +158,7 @@ class _LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.containers: list[tuple[str, slice]] = []
         self._open, self._open_counts = [_Element("", 0, False)], Counter()
-        self._parts, self._tags, self._link_characters, self._has_furniture = [], 0, 0, False
+        self._parts, self._tags, self._links, self._link_characters, self._has_furniture = [], 0, 0, 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -160,6 +172,7 @@ class _LineReader(HTMLParser):
         elif tag not in _VOID and (tag != "a" or any(name == "href" for name, _ in attrs)):
             self._open.append(_Element(tag, len(self.lines), self._is_furniture(tag, attrs)))
             self._open_counts[tag] += 1
+            self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -195,7 +208,8 @@ class _LineReader(HTMLParser):
                 return True
             # The id of a heading is made from its words, and names no role.
             if name in ("class", "role") or name == "id" and tag in ("div", "ol", "section", "table", "td", "ul"):
-                words = {word.lower() for word in _NAME_PART.findall(_LAYOUT_HINT.sub("", value or ""))}
+                names = filterfalse(_LAYOUT_HINT.search, (value or "").split())
+                words = {word.lower() for each in names for word in _NAME_PART.findall(each)}
                 if not _FURNITURE_NAMES.isdisjoint(words - allowed) and not self._open_counts["pre"]:
                     return True
         return False
@@ -212,6 +226,6 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text or self._has_furniture:
-            self.lines.append(Line(text, self._tags, self._link_characters))
-            self._tags, self._link_characters, self._has_furniture = 0, 0, False
+            self.lines.append(Line(text, self._tags, self._links, self._link_characters))
+            self._tags, self._links, self._link_characters, self._has_furniture = 0, 0, 0, False
         self._parts = []

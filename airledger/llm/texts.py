@@ -53,7 +53,8 @@ def whole_text(column: str = "text") -> Column:
 
 def utf8_bytes(texts: pa.StringArray) -> Ragged:
     """The bytes of texts that hold no null, without copying them."""
-    _, offsets, data = texts.cast(pa.string()).buffers()
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 

@@ -38,7 +38,7 @@ def test_sample_pages_give_exactly_their_article(spark, sample_dir):
             f"<section id='comments'><article><p>{A}{A}</p></article></section></main><aside>{A}</aside>",
             ["T", A, "Last"],
         ),
-        (f"<div><article><h1>T</h1><p>{B}</article><div><p>{A}<p>{A}</div></div>", ["T", B]),
+        (f"<div><article><h1><a href=/>T</a></h1><p>{B}</article><div><p>{A}<p>{A}</div></div>", ["T", B]),
         (f"<table><tr><td>{LINKS}<td><p>{A}<p>{B}<td>{LINKS}Imprint</table>", [A, B]),
         (f"<body class='menu'><div class='has-sidebar'><p>{A}</p><form>{B}</form><p hidden>x</p></div>", [A]),
         (f"<form><main><p>{A}</p><ul><li>one<li>two</ul></main></form>", [A, "one", "two"]),
