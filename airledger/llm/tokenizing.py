@@ -18,8 +18,8 @@ from tokenizers.models import BPE
 
 from airledger.llm.texts import Ragged, utf8_bytes
 
-# A task forgets the words it has encoded once it knows so many. That bounds memory and changes no result.
-MAX_KNOWN_WORDS = 1_500_000
+# A task forgets the words it has encoded once they take so much room. That bounds memory and changes no result.
+MAX_KNOWN_BYTES = 64 * 2**20
 _WORDS_PER_CALL, _WORDS_PER_STRING = 256, 16
 # A word of such letters is one pre-token, is in normal form, and has a plain lower case.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+$"
@@ -168,7 +168,7 @@ class Wordwise:
         return Ragged(ids.values.to_numpy(), bounds.astype(np.int64))
 
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        if len(self._words) > MAX_KNOWN_WORDS:
+        if self._words.nbytes + self._ids.nbytes > MAX_KNOWN_BYTES:
             self._forget()
         asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_at >= 0)
