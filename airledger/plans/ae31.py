@@ -12,6 +12,7 @@ from airledger.functions.times import MINUTES_PER_DAY, right_closed_hour, slot_n
 from airledger.instruments import ae31
 from airledger.operators.columns import compute_once
 from airledger.operators.intervals import fill_days
+from airledger.plans.intake import files_to_compile
 from airledger.session import cached, output_folder, run_together
 from airledger.sinks.tables import append_new, publish_by_month, read_stored
 from airledger.sources.files import read_csv_lines
@@ -30,6 +31,18 @@ def compiled(checked: DataFrame, layout: ae31.Layout = ae31.V54) -> DataFrame:
     return ae31.readings(checked, "station_id", layout=layout).distinct()
 
 
+def compiled_channels(checked: DataFrame) -> DataFrame:
+    """``station_id``, both times and the channels of the :func:`compiled` readings.
+
+    The other columns only tell readings apart, so a digest of them is all that is shuffled.
+    """
+    # A hash skips nulls. No reading holds NaN or an empty device, so these can mark an empty field's place.
+    values = (f"coalesce({name}, float('NaN'))" for name in ae31.V54.values[len(ae31.CHANNELS) :])
+    digest = f"xxhash64(coalesce(device, ''), {', '.join(values)}) as digest"
+    readings = ae31.readings(checked, "station_id")
+    return readings.selectExpr("station_id", "dtm", "dtm_ae31", *ae31.CHANNELS, digest).distinct().drop("digest")
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """The data lines that are no readings, unchanged and with their origin."""
     n_fields = ae31.count_fields().alias("n_fields")
@@ -67,8 +80,10 @@ def ae31_compile_files(
     distinct: bool = True,
 ) -> DataFrame:
     """Compile the CSV files anywhere below ``data_dir`` into one typed data set, as a rule without duplicates."""
-    checked = ae31.check_lines(read_csv_lines(spark, data_dir, station_id), ae31.LAYOUTS[layout])
-    return store_compiled(checked, output_folder(spark, target, "ae31"), ae31.LAYOUTS[layout], incremental, distinct)
+    target, columns = output_folder(spark, target, "ae31"), ae31.LAYOUTS[layout]
+    with files_to_compile(spark, data_dir, target, incremental) as files:
+        checked = ae31.check_lines(read_csv_lines(spark, files, station_id), columns)
+        return store_compiled(checked, target, columns, incremental, distinct)
 
 
 def ae31_compile(
@@ -164,7 +179,7 @@ def black_carbon_sources(
     fossil, biomass = ratio**fossil_exponent, ratio**biomass_exponent
     mix = (F.expr("if(b470 > 0 and ir950 > 0, b470 / ir950, null)") * ratio - fossil) / (biomass - fossil)
     return (
-        compiled(checked_lines(spark, data_dir))
+        compiled_channels(checked_lines(spark, data_dir))
         .groupBy("station_id", right_closed_hour("dtm").alias("hour_start"))
         .agg(*ae31.channel_medians())
         .withColumn("points", F.filter(spectrum, lambda point: point["y"].isNotNull()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.paths import safe_name
 from airledger.instruments import avo
+from airledger.plans.intake import files_to_compile
 from airledger.session import cached, output_folder, run_together
 from airledger.sinks.tables import publish, publish_by_month
 from airledger.sources.files import read_avo_files
@@ -81,8 +82,9 @@ def avo_compile_files(
     folder: str,
 ) -> DataFrame:
     """Compile the sensor files anywhere below ``folder`` for the sites that the stations list."""
-    described = describe_rows(read_avo_files(spark, folder), read_table(spark, data_dir, "stations"))
-    return store_compiled(described, output_folder(spark, target, "avo"), incremental, distinct)
+    target, stations = output_folder(spark, target, "avo"), read_table(spark, data_dir, "stations")
+    with files_to_compile(spark, folder, target, incremental) as files:
+        return store_compiled(describe_rows(read_avo_files(spark, files), stations), target, incremental, distinct)
 
 
 def avo_compile(

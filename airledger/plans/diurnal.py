@@ -75,7 +75,7 @@ def diurnal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diurnal_box_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate diurnal quartiles of the whole network's five-minute black carbon, in µg/m³."""
-    readings = by_scenario(ae31.compiled(ae31.checked_lines(spark, data_dir)))
+    readings = by_scenario(ae31.compiled_channels(ae31.checked_lines(spark, data_dir)))
     return (
         melt(readings, ["scenario", "hour_of_day"], CHANNELS)
         .where(is_finite("val"))

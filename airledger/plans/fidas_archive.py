@@ -9,6 +9,7 @@ from airledger import folders
 from airledger.instruments import fidas
 from airledger.operators.columns import compute_once, stack
 from airledger.plans.fidas_records import checked_frames
+from airledger.plans.intake import files_to_compile
 from airledger.session import cached, cut_lineage, output_folder, run_together
 from airledger.sinks.minute_files import merge_into_hours
 from airledger.sinks.tables import append_new, publish, publish_by_month
@@ -76,7 +77,10 @@ def fidas_compile_files(
     Files that cannot be read are listed in ``target/unreadable``, and stop nothing.
     """
     target = output_folder(spark, target, "fidas")
-    with cached(read_fidas_files(spark, data_dir, station_id)) as archive:
+    with (
+        files_to_compile(spark, data_dir, target, incremental) as files,
+        cached(read_fidas_files(spark, files, station_id)) as archive,
+    ):
         stored, _ = run_together(
             spark,
             lambda: store_compiled(archive.where("readable").drop("readable"), target, incremental),

@@ -13,7 +13,7 @@ from airledger.instruments import ae31, aurora, avo, fidas
 from airledger.operators.columns import melt, stack
 from airledger.operators.intervals import fill_days
 from airledger.plans import avo_archive, fidas_archive, staged
-from airledger.plans.ae31 import checked_lines, compiled
+from airledger.plans.ae31 import checked_lines, compiled_channels
 from airledger.session import cut_lineage, output_folder
 from airledger.sinks.tables import append_new, publish, read_stored
 from airledger.sources.tables import read_table
@@ -132,7 +132,7 @@ def all_instruments_hourly(spark: SparkSession, data_dir: str, target: str | Non
 def instrument_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many seconds each instrument's clock is ahead of the station computer's, per day."""
     sources = {
-        "ae31": compiled(checked_lines(spark, data_dir)).withColumnRenamed("dtm_ae31", "dtm_instrument"),
+        "ae31": compiled_channels(checked_lines(spark, data_dir)).withColumnRenamed("dtm_ae31", "dtm_instrument"),
         "ozone": staged.compiled(staged.staged_members(spark, data_dir), "ozone"),
     }
     ahead = "unix_seconds(dtm_instrument) - unix_seconds(dtm) as ahead"

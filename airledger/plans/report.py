@@ -54,7 +54,7 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_published(spark, f"{data_dir}/report")
     stations = read_table(spark, data_dir, "stations")
     sensor_rows = avo_archive.hourly_rows(read_table(spark, data_dir, "avo_archive"), stations).distinct()
-    return build_report(ae31.compiled(ae31.checked_lines(spark, data_dir)), sensor_rows, stations)
+    return build_report(ae31.compiled_channels(ae31.checked_lines(spark, data_dir)), sensor_rows, stations)
 
 
 def hourly_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

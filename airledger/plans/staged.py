@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.instruments import ae31, aurora, ozone
+from airledger.plans.intake import files_to_compile
 from airledger.session import cached, cut_lineage, output_folder, run_together
 from airledger.sinks.tables import append_new, publish, publish_by_month
 from airledger.sources.files import ZIP, read_members, read_staging
@@ -103,6 +104,14 @@ def aurora_compile(
     return store_compiled(staged_members(spark, data_dir), "aurora", target, incremental)
 
 
+def _compile_folder(
+    spark: SparkSession, folder: str, instrument: str, target: str | None, station_id: int | None, incremental: bool
+) -> DataFrame:
+    target = output_folder(spark, target, instrument)
+    with files_to_compile(spark, folder, target, incremental) as files:
+        return store_compiled(read_members(spark, files, station_id), instrument, target, incremental)
+
+
 def ozone_compile_files(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +120,7 @@ def ozone_compile_files(
     incremental: bool = False,
 ) -> DataFrame:
     """Compile the hourly ozone files anywhere below ``data_dir``, loose or zipped."""
-    return store_compiled(read_members(spark, data_dir, station_id), "ozone", target, incremental)
+    return _compile_folder(spark, data_dir, "ozone", target, station_id, incremental)
 
 
 def aurora_compile_files(
@@ -122,7 +131,7 @@ def aurora_compile_files(
     incremental: bool = False,
 ) -> DataFrame:
     """Compile the hourly nephelometer files anywhere below ``data_dir``, loose or zipped."""
-    return store_compiled(read_members(spark, data_dir, station_id), "aurora", target, incremental)
+    return _compile_folder(spark, data_dir, "aurora", target, station_id, incremental)
 
 
 def zip_lines(staged_files: DataFrame, target: str) -> DataFrame:

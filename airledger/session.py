@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -112,8 +113,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results.
 
-    A failure is raised only once all actions have ended, so it never cuts another one short.
+    A failure is logged at once, but raised only when all actions have ended, so it never cuts another one short.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = futures
+        while running:
+            ended, running = wait(running, return_when=FIRST_EXCEPTION)
+            for error in filter(None, (future.exception() for future in ended if running)):
+                logging.getLogger(__name__).error("An action has failed, while others go on.", exc_info=error)
     return [future.result() for future in futures]

@@ -29,6 +29,8 @@ from airledger.sources.zips import unzip
 # Text files are read in parts of this size, so that many tasks can share a large one.
 PART_BYTES = 16 * 2**20
 ZIP, PARQUET = r"\.zip", r"\.parquet"
+# What to read: all files below a folder, or those of a listing.
+Source = str | DataFrame
 
 _AVO_ROWS = pa.schema(
     {"ts_text": pa.string(), "ts_time": INSTANT, "dtm": INSTANT} | dict.fromkeys(RAW_VALUES, pa.float64())
@@ -38,18 +40,20 @@ _COLUMNS = pa.schema({"stored_columns": pa.list_(pa.struct({"column_name": pa.st
 _BYTES_PER_BATCH = 8 * 2**20
 
 
-def find_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+def find_files(spark: SparkSession, source: Source, ending: str = "") -> DataFrame:
     """The listing of the files whose name ends with the given regular expression, as they are now."""
-    return cut_lineage(list_files(spark, folder).where(_ends_with(ending)))
+    if isinstance(source, DataFrame):
+        return source.where(_ends_with(ending))
+    return cut_lineage(list_files(spark, source).where(_ends_with(ending)))
 
 
-def read_csv_lines(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
+def read_csv_lines(spark: SparkSession, source: Source, station_id: int | None = None) -> DataFrame:
     """The numbered lines of CSV files, like ``ae31_lines``."""
-    return read_lines(spark, folder, r"\.csv", station_id)
+    return read_lines(spark, source, r"\.csv", station_id)
 
 
 def read_lines(
-    spark: SparkSession, folder: str, ending: str, station_id: int | None = None, part_bytes: int = PART_BYTES
+    spark: SparkSession, source: Source, ending: str, station_id: int | None = None, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """``station_id``, ``file_path``, ``line_no`` and ``line_text`` of text files. Bad bytes read as U+FFFD.
 
@@ -57,7 +61,7 @@ def read_lines(
     first, so the usual small file is opened only once.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(part_bytes))
-    parts = find_files(spark, folder, ending).select("path", "length", F.explode(starts).alias("start"))
+    parts = find_files(spark, source, ending).select("path", "length", F.explode(starts).alias("start"))
     part, cores = ["path", "start"], spark.sparkContext.defaultParallelism
     lines = split_lines(_text(_bytes_of(partial(_read_part, part_bytes), F.struct(*part)))).alias("lines")
     so_far = F.sum("n_lines").over(Window.partitionBy("path").orderBy("start"))
@@ -78,9 +82,9 @@ def read_lines(
     )
 
 
-def read_members(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
+def read_members(spark: SparkSession, source: Source, station_id: int | None = None) -> DataFrame:
     """The instruments' text files, loose or zipped, like the result of :func:`airledger.sources.zips.unzip`."""
-    found = find_files(spark, folder, r"\.(dat|csv|zip)")
+    found = find_files(spark, source, r"\.(dat|csv|zip)")
     loose = found.where(~_ends_with(ZIP)).select(
         _station("path", station_id),
         F.col("path").alias("file_path"),
@@ -100,9 +104,9 @@ def read_server_listing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_staging(spark: SparkSession, folder: str, station_id: int | None = None, ending: str = "") -> DataFrame:
+def read_staging(spark: SparkSession, source: Source, station_id: int | None = None, ending: str = "") -> DataFrame:
     """A listing of a staging folder, like ``staged_files``."""
-    return as_staged(find_files(spark, folder, ending), station_id)
+    return as_staged(find_files(spark, source, ending), station_id)
 
 
 def as_staged(listing: DataFrame, station_id: int | None = None) -> DataFrame:
@@ -116,34 +120,34 @@ def as_staged(listing: DataFrame, station_id: int | None = None) -> DataFrame:
     )
 
 
-def read_pull_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
+def read_pull_files(spark: SparkSession, source: Source, station_id: int | None = None) -> DataFrame:
     """Saved answers of the sensor portal, like ``avo_pulls``; ``seq`` is a digest of the content."""
-    pulls = find_files(spark, folder, r"\.json").withColumn("body", _text(_content(F.col("path"))))
+    pulls = find_files(spark, source, r"\.json").withColumn("body", _text(_content(F.col("path"))))
     return pulls.select(
         _station("path", station_id), F.xxhash64("body").alias("seq"), F.col("modified_at").alias("received_at"), "body"
     )
 
 
-def read_fidas_files(spark: SparkSession, folder: str, station_id: int | None = None) -> DataFrame:
+def read_fidas_files(spark: SparkSession, source: Source, station_id: int | None = None) -> DataFrame:
     """Minute files with one numeric column per field code, like ``fidas_archive`` with the added column ``readable``.
 
     Each row has cells for the columns of its own file, of whatever width. An unreadable file gives one empty row.
     """
-    rows = _decoded(spark, folder, _FIDAS_ROWS, lambda file: from_file_layout(file.read(use_threads=False)))
+    rows = _decoded(spark, source, _FIDAS_ROWS, lambda file: from_file_layout(file.read(use_threads=False)))
     return rows.select(_station("file_path", station_id), "*")
 
 
-def read_avo_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_avo_files(spark: SparkSession, source: Source) -> DataFrame:
     """Outdoor sensor files of any vintage, like ``avo_archive`` with the added column ``readable``.
 
     ``ts`` is text in some files and a timestamp in others. An unreadable file gives one empty row.
     """
-    return _decoded(spark, folder, _AVO_ROWS, _sensor_rows).withColumn("file_path", percent_decoded("file_path"))
+    return _decoded(spark, source, _AVO_ROWS, _sensor_rows).withColumn("file_path", percent_decoded("file_path"))
 
 
-def read_parquet_columns(spark: SparkSession, folder: str) -> DataFrame:
+def read_parquet_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Each Parquet file's ``stored_columns`` with their names and Arrow types; null for an unreadable file."""
-    return _decoded(spark, folder, _COLUMNS, _stored_columns).drop("readable")
+    return _decoded(spark, source, _COLUMNS, _stored_columns).drop("readable")
 
 
 def _ends_with(ending: str) -> Column:
@@ -189,7 +193,7 @@ def _read_part(size: int, part: dict) -> bytes:
         return content + source.readline() if content and not content.endswith(b"\n") else content
 
 
-def _decoded(spark: SparkSession, folder: str, schema: pa.Schema, decode: Callable) -> DataFrame:
+def _decoded(spark: SparkSession, source: Source, schema: pa.Schema, decode: Callable) -> DataFrame:
     """Parquet files that Spark's own reader cannot merge, each decoded on its own inside a task."""
     described = schema.insert(0, pa.field("file_path", pa.string())).append(pa.field("readable", pa.bool_()))
 
@@ -206,7 +210,7 @@ def _decoded(spark: SparkSession, folder: str, schema: pa.Schema, decode: Callab
         for tables in _in_batches(map(decode_file, paths), lambda table: table.nbytes):
             yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
-    return find_files(spark, folder, PARQUET).mapInArrow(decode_all, from_arrow_schema(described))
+    return find_files(spark, source, PARQUET).mapInArrow(decode_all, from_arrow_schema(described))
 
 
 def _in_batches(items: Iterable, size_of: Callable[[object], int]) -> Iterator[list]:

@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from airledger import folders
 from airledger.session import configure
 
+LISTING_SCHEMA = "path string, length bigint, modified_at timestamp"
+
 _ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 # The folders found are dealt out anew after so many levels; the last step goes to the bottom.
 _LEVELS_PER_STEP = (1, 2, None)

@@ -15,14 +15,13 @@ from airledger.session import cached, cut_lineage, output_folder, run_together
 from airledger.sinks.journal import Journal
 from airledger.sinks.tables import append, not_in, read_stored
 from airledger.sources.files import ZIP, as_staged, find_files
+from airledger.sources.listing import LISTING_SCHEMA
 from airledger.sources.tables import follow_files
 from airledger.sources.zips import unzip
 from airledger.streaming.batches import CATCH_UP, Pace
 
 LEADING_VALUES = {"ozone": "o3", "aurora": "ssp2"}
 
-_LISTING_SCHEMA = "path string, length bigint, modified_at timestamp"
-
 
 def _table(target: str, instrument: str) -> Journal:
     return Journal(f"{target}/{instrument}", time="dtm")
@@ -33,7 +32,7 @@ def note_arrivals(spark: SparkSession, folder: str, arrivals: str) -> None:
 
     Spark's own file source would pass over empty zips and some names, and never look at a file twice.
     """
-    new = cut_lineage(not_in(find_files(spark, folder, ZIP), read_stored(spark, arrivals, _LISTING_SCHEMA)))
+    new = cut_lineage(not_in(find_files(spark, folder, ZIP), read_stored(spark, arrivals, LISTING_SCHEMA)))
     if not new.isEmpty():
         append(new.hint("rebalance"), arrivals)
 
@@ -80,7 +79,7 @@ def stream_zip_ingest(
     pace.chain(
         spark,
         lambda: pace.repeat(spark, lambda: note_arrivals(spark, data_dir, noted), f"{target}/watcher"),
-        lambda: ingest(follow_files(spark, noted, _LISTING_SCHEMA, pace.files_per_batch), target, pace, station_id),
+        lambda: ingest(follow_files(spark, noted, LISTING_SCHEMA, pace.files_per_batch), target, pace, station_id),
     )
     return daily_summary(spark, target)
 

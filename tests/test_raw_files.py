@@ -1,6 +1,7 @@
 """Reading the instruments' own files from nested folders."""
 
 import json
+import os
 from datetime import UTC
 from pathlib import Path
 
@@ -43,6 +44,17 @@ def test_csv_files_with_headers_copies_and_both_layouts(spark, tmp_path, target)
     assert rows_of(JOBS["ae31_compile_files"](spark, str(raw), layout="v61", station_id=7), "ir880") == [(6.0,)]
 
 
+def test_an_incremental_compile_opens_only_new_and_rewritten_files(spark, tmp_path, target):
+    def compile_after(name: str, value: int, modified_at: int) -> list[float]:
+        _put(tmp_path / "raw" / name, ae31_line(at("10:00:00"), value))
+        os.utime(tmp_path / "raw" / name, (modified_at, modified_at))
+        result = JOBS["ae31_compile_files"](spark, str(tmp_path / "raw"), target, station_id=1, incremental=True)
+        return [value for (value,) in rows_of(result, "ir880")]
+
+    assert compile_after("a.csv", 1, 1000) == compile_after("a.csv", 2, 1000) == [1]
+    assert compile_after("a.csv", 3, 2000) == [1, 3]
+
+
 def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     n_lines = PART_BYTES // 100
     _put(tmp_path / "a b/large.csv", "".join(f"{n:0100d}\r\n" for n in range(1, n_lines + 1)))
