@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from airledger.llm.components import connected_components, with_component
 from airledger.llm.shingles import Shingles, band_keys, sketch
-from airledger.llm.tables import stored
+from airledger.llm.tables import lookup_side, stored
 from airledger.llm.texts import Ragged, whole_text, with_text_columns
 from airledger.session import cut_lineage
 
 _LINKS_PER_BATCH = 10_000
+# Up to so many candidates' texts are picked out where they lie. For more, the corpus is shuffled once.
+_MAX_BROADCAST_IDS = 2_000_000
 _BLOCKS_PER_LIST = 1024
 # A bucket with more groups than fill so many blocks gets up to so many further anchors.
 _CROWD_BLOCKS, _MORE_ANCHORS = 8, 4
@@ -94,7 +96,8 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     banded = originals.selectExpr("explode(buckets) as bucket", "doc_id")
     members = cut_lineage(_with_smallest(banded, "bucket", "doc_id"))
     anchors = cut_lineage(members.groupBy("doc_id").agg(F.min("hub").alias("anchor")))
-    candidates = cut_lineage(texts.join(anchors, "doc_id", "left_semi").distinct())
+    wanted = lookup_side(anchors.select("doc_id"), _MAX_BROADCAST_IDS)
+    candidates = cut_lineage(texts.join(wanted, "doc_id", "left_semi").distinct())
 
     def joined_by(tiles: DataFrame, known: DataFrame) -> DataFrame:
         return connected_components(_links(tiles, candidates, similarity).union(known))

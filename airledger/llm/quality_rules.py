@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.tables import columns_except
+from airledger.llm.tables import columns_except, lookup_side
 from airledger.llm.texts import whole_text
 from airledger.session import cut_lineage
 
@@ -86,9 +86,8 @@ def _judged(documents: DataFrame, labels: DataFrame, stratum: str, risk: Risk, c
         whole_text().alias("text"),
     )
     measured = cut_lineage(_measured(rows))
-    cutoffs = calibrate(measured, labels, risk).groupBy("stratum")
-    cutoffs = cut_lineage(cutoffs.agg(F.expr("map_from_entries(collect_list(struct(rule, level))) as levels")))
-    cutoffs = F.broadcast(cutoffs) if cutoffs.count() <= _MAX_BROADCAST_STRATA else cutoffs
+    levels = F.expr("map_from_entries(collect_list(struct(rule, level))) as levels")
+    cutoffs = lookup_side(calibrate(measured, labels, risk).groupBy("stratum").agg(levels), _MAX_BROADCAST_STRATA)
     failures = [F.when(_level(rule) > F.col("levels")[name], name) for name, rule in RULES.items()]
     return (
         measured.join(cutoffs, "stratum", "left")

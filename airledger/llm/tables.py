@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.session import configure, output_folder
+from airledger.session import configure, cut_lineage, output_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -42,6 +42,12 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def lookup_side(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Rows of bounded width as a side of a join: broadcast if a count shows them to be few, otherwise shuffled."""
+    rows = cut_lineage(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def columns_except(names: Iterable[str], replaced: Iterable[str]) -> list[Column]:
     """The named columns, whatever characters their names hold, less those replaced in any letter case."""
     gone = {name.lower() for name in replaced}
