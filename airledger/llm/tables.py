@@ -23,12 +23,17 @@ _TUNING = {
 }
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` with its declared schema."""
-    configure(spark)
+def tune_for_texts(spark: SparkSession) -> None:
+    """Make the session's batches small enough for rows of text, wherever the user has chosen nothing."""
     for key, value in _TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet`` with its declared schema."""
+    configure(spark)
+    tune_for_texts(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airledger.llm.tables import columns_except
+from airledger.llm.tables import columns_except, tune_for_texts
 
 SLICE_BYTES = 4 * 2**20
 
@@ -74,6 +74,7 @@ def with_text_columns(rows: DataFrame, schema: str, make_kernel: Callable[[], Ke
     ``make_kernel`` runs once in each task that has rows. Its kernel gets a slice of texts and returns
     one sequence per column. Only the text travels to Python.
     """
+    tune_for_texts(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
