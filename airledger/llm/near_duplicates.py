@@ -2,8 +2,9 @@
 
 No step lists the pairs of a bucket. Copies are reduced to one document first. Each remaining candidate is
 then compared with a single anchor, which settles most buckets, however large; where the anchor was a stranger
-to a crowd, others are drawn. Only buckets that still span several groups are compared in full, in tiles of two
-bounded blocks of documents.
+to a crowd, others are drawn. A crowd that remains, such as pages around one template, is regrouped without loss
+by its members' rarest shingles. Only buckets that still span several groups are then compared in full, in tiles
+of two bounded blocks of documents.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ _LINKS_PER_BATCH = 10_000
 _MAX_BROADCAST_IDS = 2_000_000
 _BLOCKS_PER_LIST = 1024
 # A bucket with more groups than fill so many blocks gets up to so many further anchors.
-_CROWD_BLOCKS, _MORE_ANCHORS = 8, 4
+_CROWD_BLOCKS, _MORE_ANCHORS = 8, 3
+_FEW_LEADERS = 16
 
 
 @dataclass(frozen=True)
@@ -111,6 +113,11 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
         anchors = unsettled.join(draws, "bucket").groupBy("doc_id").agg(F.min("draw")["doc_id"].alias("anchor"))
         components = joined_by(_with_anchor(anchors), components)
         unsettled = _unsettled(unsettled, components)
+    else:
+        crowded, others = (unsettled.join(draws, "bucket", how) for how in ("left_semi", "left_anti"))
+        anchors, regrouped = _split_by_leaders(_by_rarest_shingles(crowded, candidates, similarity))
+        components = joined_by(_with_anchor(anchors), components)
+        unsettled = _unsettled(regrouped.union(others.select(regrouped.columns)), components)
     if not unsettled.count():
         return components
     least_weight = similarity.shingles_per_block // similarity.documents_per_block
@@ -137,6 +144,40 @@ def _crowds(unsettled: DataFrame, size: int, attempt: int) -> DataFrame:
     return groups.groupBy("bucket").agg(F.min(draw).alias("draw"), F.count("*").alias("n")).where(F.col("n") > size)
 
 
+def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New buckets for some members, one per rare shingle, in which any two near duplicates still meet.
+
+    They share so much that their rarest common shingle comes early among those of the larger, and earlier still
+    among those of the smaller, which therefore ``leads`` that bucket (prefix filtering; Xiao and others, 2008).
+    """
+
+    def shingle_sets(part: pa.StringArray) -> list:
+        sets, _ = Shingles(part, similarity.shingle_words).hashed()
+        return [Ragged(sets.values.view(np.int64), sets.bounds).to_arrow()]
+
+    own = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
+    sets = with_text_columns(own, "shingles array<bigint>", lambda: shingle_sets)
+    sets = cut_lineage(sets.selectExpr("doc_id", "xxhash64(text) as version", "component", "shingles"))
+    held = sets.selectExpr("doc_id", "version", "component", "bigint(size(shingles)) n", "explode(shingles) bucket")
+    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "bucket")
+    percent = similarity.percent
+    return cut_lineage(
+        held.join(cut_lineage(held.groupBy("bucket").count().where("count > 1")), "bucket")
+        .withColumn("could_share", F.row_number().over(commonest_first).cast("bigint"))
+        .where(f"100 * could_share >= {percent} * n")
+        .selectExpr("bucket", "doc_id", "component", f"{100 + percent} * could_share >= {2 * percent} * n as leads")
+    )
+
+
+def _split_by_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The anchors that settle the buckets with few leaders, and the members of those with many."""
+    leaders = members.where("leads").selectExpr("bucket", "doc_id as anchor", "component as anchors_component")
+    counts, is_few = cut_lineage(leaders.groupBy("bucket").count()), F.col("count") <= _FEW_LEADERS
+    anchors = members.join(leaders.join(counts.where(is_few), "bucket"), "bucket")
+    anchors = anchors.where("component != anchors_component").select("doc_id", "anchor").distinct()
+    return anchors, members.join(counts.where(~is_few), "bucket").select("bucket", "doc_id")
+
+
 def _with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The rows of each key that has different values, with the smallest of those as ``hub``."""
     spans = rows.groupBy(key).agg(F.min(value).alias("hub"), F.max(value).alias("largest"))

@@ -1,6 +1,7 @@
 """Sketches, components and near-duplicate groups, against exact set comparison."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -41,7 +42,7 @@ def test_sample_groups_equal_the_sql(spark, sample_dir):
     assert_same(queries.duplicate_groups(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("documents_per_block", [512, 4])
+@pytest.mark.parametrize("documents_per_block", [512, 2])
 def test_a_tangle_of_near_copies_and_odd_texts_equals_the_sql(spark, documents_per_block):
     chance, family = random.Random(0), [prose(0, 120)]
     for number in range(150):
@@ -58,10 +59,16 @@ def test_a_tangle_of_near_copies_and_odd_texts_equals_the_sql(spark, documents_p
     assert_same(groups, by_sql(DUPLICATE_GROUPS_SQL, rows))
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of texts that each pass of verification sends to its tiles."""
+    counts, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: counts.append(given[0].count()) or links(*given))
+    return counts
+
+
 @pytest.mark.parametrize("strangers_id", [-1, 2000])
-def test_a_large_group_costs_work_in_proportion_to_its_size(spark, monkeypatch, strangers_id):
-    compared, links = [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda *given: compared.append(given[0].count()) or links(*given))
+def test_a_large_group_costs_work_in_proportion_to_its_size(spark, compared, strangers_id):
     stranger = with_words_changed(prose(0, 200), [20, 60, 100, 140, 180])
     texts = [*(f"{prose(0, 200)} end{number}" for number in range(2000)), stranger]
     rows = documents(spark, texts, [*range(2000), strangers_id])
@@ -70,6 +77,26 @@ def test_a_large_group_costs_work_in_proportion_to_its_size(spark, monkeypatch,
     assert len(compared) <= 3 and max(compared) < 2 * len(texts)
 
 
+def test_pages_around_one_template_are_not_all_compared_with_each_other(spark, compared):
+    texts = [f"{prose('template', 200)} {prose(number, 30)}" for number in range(1000)]
+    texts += [with_words_changed(texts[500], [215]), f"{prose('template', 200)} {prose('shorter', 20)}"]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(documents_per_block=16))
+    assert rows_of(groups.where("not kept"), "doc_id", "component_id") == [(1000, 500)]
+    assert max(compared) < 3 * len(texts)
+
+
+def test_every_linked_pair_meets_among_its_rarest_shingles(spark):
+    chance = random.Random(0)
+    sets = [set(chance.sample("abcdefghijkl", chance.randint(1, 12))) for _ in range(200)]
+    texts = documents(spark, list(map(" ".join, sets)))
+    members = texts.selectExpr("doc_id", "doc_id as component")
+    rows = near_duplicates._by_rarest_shingles(members, texts, Similarity(80, shingle_words=1)).collect()
+    meeting = {frozenset((a.doc_id, b.doc_id)) for a in rows if a.leads for b in rows if a.bucket == b.bucket}
+    pairs = combinations(enumerate(sets), 2)
+    linked = {frozenset((m, n)) for (m, a), (n, b) in pairs if 100 * len(a & b) >= 80 * len(a | b)}
+    assert len(linked) > 500 and linked <= meeting
+
+
 def test_repeated_rows_and_null_ids(spark):
     texts, doc_ids = [prose(0), prose(0), prose(0), prose(0), prose(0), None, None], [2, 2, 3, None, None, 4, 5]
     kept = drop_near_duplicates(with_clashes(documents(spark, texts, doc_ids), "place"))
