@@ -21,6 +21,8 @@ FIRST_SIZE_BIN = 110
 MICROGRAMS_PER_MILLIGRAM = 1000
 
 _HEAD = rf"\d{{1,18}}{SPACE}*+<"
+# For the dozen values of a minute, this is several times cheaper than Spark's own median.
+_MIDDLE = "vals[int((size(vals) - 1) div 2)] / 2 + vals[int(size(vals) div 2)] / 2"
 _PLAIN_PAIRS = r"(?:\d++=-?+\d++\.?+\d*+(?:;(?!\z)|\z))++"
 
 
@@ -107,11 +109,9 @@ def minute_medians(frames: DataFrame) -> DataFrame:
     return (
         field_values(by_minute.repartition("station_id", "minute_start"))
         .groupBy("station_id", "minute_start", "code")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.median("val").alias("median_value"),
-            F.count_if(F.col("field_no") == 0).alias("n_leading"),
-        )
+        .agg(F.sort_array(F.collect_list("val")).alias("vals"), F.count_if(F.col("field_no") == 0).alias("n_leading"))
+        .withColumns({"n_values": F.size("vals").cast("bigint"), "median_value": F.expr(_MIDDLE)})
+        .drop("vals")
     )
 
 

@@ -62,11 +62,12 @@ def skipped(described: DataFrame) -> DataFrame:
 
 def store_compiled(described: DataFrame, target: str, incremental: bool = False, distinct: bool = True) -> DataFrame:
     """Store the measurements as ``target/compiled`` and return it; report the rest in ``target/skipped``."""
+    series, period = ["site_key", "granularity"], F.expr("if(granularity = 'instant', 'month', 'year')")
     with cached(described):
         filed = (compiled(described) if distinct else usable(described)).withColumn("site_key", safe_name("site"))
         stored, _ = run_together(
             described.sparkSession,
-            lambda: publish_by_month(filed, f"{target}/compiled", ["site_key", "granularity"], incremental=incremental),
+            lambda: publish_by_month(filed, f"{target}/compiled", series, incremental=incremental, period=period),
             lambda: publish(skipped(described), f"{target}/skipped"),
         )
     return stored.drop("site_key")

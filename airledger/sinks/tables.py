@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -143,15 +143,21 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_b
 
 
 def publish_by_month(
-    rows: DataFrame, path: str, owner: Sequence[str], sort_by: Sequence[str] = ("dtm",), incremental: bool = False
+    rows: DataFrame,
+    path: str,
+    owner: Sequence[str],
+    sort_by: Sequence[str] = ("dtm",),
+    incremental: bool = False,
+    period: Column | str = "month",
 ) -> DataFrame:
     """Store compiled rows per ``owner`` and month of ``dtm``, and return the table.
 
     As a rule they replace it, so that it follows corrected and withdrawn files. An ``incremental`` load of distinct
     rows only adds those that the current version lacks, and reads nothing but the owners' months that it touches.
+    Sparse series may name a longer ``period``, which is then filed under its first month.
     """
     spark, partition_by = rows.sparkSession, [*owner, "month"]
-    filed = rows.withColumn("month", F.date_format("dtm", "yyyy-MM"))
+    filed = rows.withColumn("month", F.date_format(F.call_function("date_trunc", F.lit(period), "dtm"), "yyyy-MM"))
     if incremental and (folder := find_version(spark, path)):
         append_new(filed, folder, partition_by, sort_by, in_ranges=True)
         return read_stored(spark, folder, rows.schema)

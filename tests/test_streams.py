@@ -299,18 +299,18 @@ def test_bad_frames_are_quarantined_and_medians_staged(spark, odd_dir, target):
     assert_same(spark.read.parquet(f"{target}/quarantine").select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("instrument", ["aurora", "fidas"])
-def test_a_minute_is_written_once_when_its_own_station_closes_it(spark, tmp_path, target, instrument):
+@pytest.mark.parametrize("job", ["stream_aurora_closed_minutes", "stream_fidas_closed_minutes"])
+def test_a_minute_is_written_once_when_its_own_station_closes_it(spark, tmp_path, target, job):
     times = [at(clock) for clock in ("10:00:10", "10:00:20", "10:10:59", "10:11:00", "10:00:30")]
     name, value, messages = {
         "aurora": ("serial_lines", "ssp1", [(time, "aurora", aurora_reading(time, n)) for n, time in enumerate(times)]),
         "fidas": ("fidas_datagrams", "median_value", [(time, f"1<60={n}>00") for n, time in enumerate(times)]),
-    }[instrument]
+    }[job.split("_")[1]]
     rows, lagging = feed(1, messages), feed(2, messages)
 
     def after(arrivals: list[tuple]) -> list[tuple]:
         deliver(tmp_path, name, arrivals)
-        minutes = JOBS[f"stream_{instrument}_closed_minutes"](spark, str(tmp_path), target)
+        minutes = JOBS[job](spark, str(tmp_path), target)
         return rows_of(minutes, "station_id", "minute_start", value)
 
     assert after([rows[0], rows[2]]) == []
