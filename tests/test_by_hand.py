@@ -414,7 +414,7 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tmp_path_factory):
+def computed(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("by-hand")
 
     def run(job: str) -> list[tuple]:
@@ -426,8 +426,8 @@ def results(request, spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", CASES)
-def test_job_gives_the_rows_worked_out_by_hand(results, job):
-    assert_rows(results(job), CASES[job].rows)
+def test_job_gives_the_rows_worked_out_by_hand(computed, job):
+    assert_rows(computed(job), CASES[job].rows)
 
 
 def test_stored_entries_gain_a_column_for_a_new_key_and_hold_no_repeats(spark, tmp_path, target):
