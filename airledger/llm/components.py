@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.tables import stored
+from airledger.llm.tables import per_core, stored
 
 _EDGES = "node bigint, parent bigint"
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, edges_per_task: int = 500_000) -> Dat
     stay spread. Each round is written to the shared folder.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = stored(ends.selectExpr("greatest(a, b) as node", "least(a, b) as parent"), "links")
+    edges = stored(per_core(ends.selectExpr("greatest(a, b) as node", "least(a, b) as parent")), "links")
     tasks = max(-(-edges.count() // edges_per_task), 1)
     contract = partial(_contract, 2 * edges_per_task)
     stars = stored(edges.coalesce(tasks).mapInArrow(contract, _EDGES), "stars")

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from airledger.llm.components import connected_components, with_component
 from airledger.llm.shingles import Shingles, band_keys, sketch
-from airledger.llm.tables import lookup_side, stored
+from airledger.llm.tables import lookup_side, set_down, stored
 from airledger.llm.texts import Ragged, whole_text, with_text_columns
-from airledger.session import cut_lineage
 
 _LINKS_PER_BATCH = 10_000
 # Up to so many candidates' texts are picked out where they lie. For more, the corpus is shuffled once.
@@ -93,13 +92,13 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = sketches.where("doc_id is not null and n_shingles > 0")
-    copies = cut_lineage(_with_smallest(sketches.select("digest", "doc_id"), "digest", "doc_id").where("doc_id > hub"))
+    copies = set_down(_with_smallest(sketches.select("digest", "doc_id"), "digest", "doc_id").where("doc_id > hub"))
     originals = sketches.join(copies, ["doc_id", "digest"], "left_anti")
     banded = originals.selectExpr("explode(buckets) as bucket", "doc_id")
-    members = cut_lineage(_with_smallest(banded, "bucket", "doc_id"))
-    anchors = cut_lineage(members.groupBy("doc_id").agg(F.min("hub").alias("anchor")))
+    members = set_down(_with_smallest(banded, "bucket", "doc_id"))
+    anchors = set_down(members.groupBy("doc_id").agg(F.min("hub").alias("anchor")))
     wanted = lookup_side(anchors.select("doc_id"), _MAX_BROADCAST_IDS)
-    candidates = cut_lineage(texts.join(wanted, "doc_id", "left_semi").distinct())
+    candidates = set_down(texts.join(wanted, "doc_id", "left_semi").distinct())
 
     def joined_by(tiles: DataFrame, known: DataFrame) -> DataFrame:
         return connected_components(_links(tiles, candidates, similarity).union(known))
@@ -107,7 +106,7 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -
     components = joined_by(_with_anchor(anchors), copies.select("doc_id", "hub"))
     unsettled = _unsettled(members, components)
     for attempt in range(_MORE_ANCHORS):
-        draws = cut_lineage(_crowds(unsettled, _CROWD_BLOCKS * similarity.documents_per_block, attempt))
+        draws = set_down(_crowds(unsettled, _CROWD_BLOCKS * similarity.documents_per_block, attempt))
         if not draws.count():
             break
         anchors = unsettled.join(draws, "bucket").groupBy("doc_id").agg(F.min("draw")["doc_id"].alias("anchor"))
@@ -133,8 +132,8 @@ def _with_anchor(anchors: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the buckets that span several components, each with its ``component``."""
-    labelled = cut_lineage(with_component(members.select("bucket", "doc_id"), components, "doc_id", "component"))
-    return cut_lineage(_with_smallest(labelled, "bucket", "component"))
+    labelled = set_down(with_component(members.select("bucket", "doc_id"), components, "doc_id", "component"))
+    return set_down(_with_smallest(labelled, "bucket", "component"))
 
 
 def _crowds(unsettled: DataFrame, size: int, attempt: int) -> DataFrame:
@@ -157,12 +156,12 @@ def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Simila
 
     own = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
     sets = with_text_columns(own, "shingles array<bigint>", lambda: shingle_sets)
-    sets = cut_lineage(sets.selectExpr("doc_id", "xxhash64(text) as version", "component", "shingles"))
+    sets = set_down(sets.selectExpr("doc_id", "xxhash64(text) as version", "component", "shingles"))
     held = sets.selectExpr("doc_id", "version", "component", "bigint(size(shingles)) n", "explode(shingles) bucket")
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "bucket")
     percent = similarity.percent
-    return cut_lineage(
-        held.join(cut_lineage(held.groupBy("bucket").count().where("count > 1")), "bucket")
+    return set_down(
+        held.join(set_down(held.groupBy("bucket").count().where("count > 1")), "bucket")
         .withColumn("could_share", F.row_number().over(commonest_first).cast("bigint"))
         .where(f"100 * could_share >= {percent} * n")
         .selectExpr("bucket", "doc_id", "component", f"{100 + percent} * could_share >= {2 * percent} * n as leads")
@@ -172,7 +171,7 @@ def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Simila
 def _split_by_leaders(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The anchors that settle the buckets with few leaders, and the members of those with many."""
     leaders = members.where("leads").selectExpr("bucket", "doc_id as anchor", "component as anchors_component")
-    counts, is_few = cut_lineage(leaders.groupBy("bucket").count()), F.col("count") <= _FEW_LEADERS
+    counts, is_few = set_down(leaders.groupBy("bucket").count()), F.col("count") <= _FEW_LEADERS
     anchors = members.join(leaders.join(counts.where(is_few), "bucket"), "bucket")
     anchors = anchors.where("component != anchors_component").select("doc_id", "anchor").distinct()
     return anchors, members.join(counts.where(~is_few), "bucket").select("bucket", "doc_id")
@@ -182,7 +181,7 @@ def _with_smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The rows of each key that has different values, with the smallest of those as ``hub``."""
     spans = rows.groupBy(key).agg(F.min(value).alias("hub"), F.max(value).alias("largest"))
     # Spark splits the partition of a hot key only in a join that has no aggregate directly below it.
-    return rows.join(cut_lineage(spans.where("hub < largest").drop("largest")), key)
+    return rows.join(set_down(spans.where("hub < largest").drop("largest")), key)
 
 
 def _blocks(unsettled: DataFrame, weights: DataFrame, capacity: int) -> DataFrame:
@@ -191,16 +190,16 @@ def _blocks(unsettled: DataFrame, weights: DataFrame, capacity: int) -> DataFram
     A component too large for one block is a family of its own, which ``is_linked`` throughout. The others
     follow their smallest neighbour, so that documents which share buckets mostly share blocks as well.
     """
-    documents = cut_lineage(
+    documents = set_down(
         unsettled.groupBy("doc_id", "component").agg(F.min("hub").alias("hub")).join(weights.distinct(), "doc_id")
     )
     components = documents.groupBy("component").agg(F.min("hub").alias("hub"), F.sum("weight").alias("weight"))
-    components = cut_lineage(components.withColumn("is_linked", F.col("weight") > capacity))
+    components = set_down(components.withColumn("is_linked", F.col("weight") > capacity))
     roots = connected_components(components.select("component", "hub"))
     families = with_component(components, roots, "component", "root")
     family = F.struct("is_linked", F.when(F.col("is_linked"), F.col("component")).otherwise(F.col("root")).alias("id"))
-    families = cut_lineage(families.select("component", "weight", family.alias("family")))
-    sizes = cut_lineage(families.groupBy("family").agg(F.ceil(F.sum("weight") / capacity).alias("slices")))
+    families = set_down(families.select("component", "weight", family.alias("family")))
+    sizes = set_down(families.groupBy("family").agg(F.ceil(F.sum("weight") / capacity).alias("slices")))
     placed = documents.join(families.join(sizes, "family"), "component")
     return placed.selectExpr("doc_id", "family", "pmod(xxhash64(doc_id), slices) as slice")
 
@@ -211,8 +210,8 @@ def _tiles(unsettled: DataFrame, blocks: DataFrame) -> DataFrame:
     Two blocks of one component never meet, so a huge group costs only its size times its strangers' blocks.
     """
     blocks = blocks.selectExpr("*", "xxhash64(family, slice) as block", f"slice div {_BLOCKS_PER_LIST} as list_no")
-    placed = cut_lineage(unsettled.select("bucket", "doc_id").join(blocks, "doc_id"))
-    present = cut_lineage(placed.groupBy("bucket", "family", "list_no").agg(F.collect_set("block").alias("partners")))
+    placed = set_down(unsettled.select("bucket", "doc_id").join(blocks, "doc_id"))
+    present = set_down(placed.groupBy("bucket", "family", "list_no").agg(F.collect_set("block").alias("partners")))
     meetings = placed.drop("list_no").join(present.withColumnRenamed("family", "other"), "bucket")
     return (
         meetings.where("not family.is_linked or family != other")

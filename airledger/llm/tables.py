@@ -47,9 +47,18 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def set_down(rows: DataFrame) -> DataFrame:
+    """Checkpoint a table that is far smaller than the corpus in a file per core, not one per shuffle partition."""
+    return cut_lineage(per_core(rows))
+
+
+def per_core(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def lookup_side(rows: DataFrame, max_rows: int) -> DataFrame:
     """Rows of bounded width as a side of a join: broadcast if a count shows them to be few, otherwise shuffled."""
-    rows = cut_lineage(rows)
+    rows = set_down(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
