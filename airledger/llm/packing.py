@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from airledger.llm.tables import set_down
 from airledger.llm.texts import Kernel, with_text_columns
 from airledger.llm.tokenizing import TokenizerFile, ids_crc32, with_end_id
 from airledger.session import cut_lineage
@@ -68,8 +69,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_partition: int = 32_768, e
     dealt = pieces.withColumn("partition", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(partitions)))
     packed = _per_group(dealt, "partition", lambda rows: _certified(_binned(rows, capacity), capacity))
     for attempt in range(min(exchanges, partitions - 1)):
-        packed = cut_lineage(packed)
-        pairs = cut_lineage(_pairs_with_gaps(packed, attempt))
+        packed = set_down(packed)
+        pairs = set_down(_pairs_with_gaps(packed, attempt))
         if not pairs.count():
             break
         repacked = _per_group(packed.join(pairs, "partition"), "pair", lambda rows: _exchanged(rows, capacity))

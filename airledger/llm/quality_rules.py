@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.tables import columns_except, lookup_side
+from airledger.llm.tables import columns_except, lookup_side, set_down
 from airledger.llm.texts import whole_text
 from airledger.session import cut_lineage
 
@@ -147,20 +147,20 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     """
     verdicts = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("good"))
     levels = [F.struct(F.lit(name).alias("rule"), _level(rule).alias("level")) for name, rule in RULES.items()]
-    counts = cut_lineage(
+    counts = set_down(
         measured.where("not base_failed")
         .join(verdicts, "doc_id")
         .select("stratum", "good", F.inline(F.array(*levels)))
         .groupBy("stratum", "rule", "level")
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
     )
-    strata = cut_lineage(measured.select("stratum").distinct())
+    strata = set_down(measured.select("stratum").distinct())
     sizes = counts.groupBy("stratum").agg((F.sum("good") / len(RULES)).alias("n_good"))
     largest_risk = risk.max_false_rejection * max(rule.risk_share for rule in RULES.values())
     enough = math.log(_significance(risk, sizes.count()), 1 - largest_risk)
     pooled = F.coalesce(F.col("n_good") < enough, F.lit(True))
     group = F.struct(pooled.alias("pooled"), F.when(~pooled, F.col("stratum")).alias("stratum"))
-    groups = cut_lineage(strata.join(sizes, "stratum", "left").select("stratum", group.alias("group")))
+    groups = set_down(strata.join(sizes, "stratum", "left").select("stratum", group.alias("group")))
     significance = _significance(risk, groups.select("group").distinct().count())
     chosen = _chosen(counts.join(groups, "stratum"), risk, significance)
     return groups.join(chosen, "group").select("stratum", "group.pooled", *chosen.drop("group").columns)

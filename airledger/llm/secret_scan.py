@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm import automata
+from airledger.llm.tables import set_down
 from airledger.llm.texts import whole_text, with_text_columns
-from airledger.session import cut_lineage
 
 
 class Rule(NamedTuple):
@@ -137,9 +137,9 @@ def learn_formats(credentials: DataFrame, max_examples: int = 2000) -> list[Form
     null are ignored, repeated ones count once, and an empty table gives no format.
     """
     usable = credentials.select("kind", "value").dropna()
-    distinct = cut_lineage(usable.where(F.length("value").between(_MIN_LENGTH, _MAX_EXAMPLE_LENGTH)).distinct())
+    distinct = set_down(usable.where(F.length("value").between(_MIN_LENGTH, _MAX_EXAMPLE_LENGTH)).distinct())
     turn = F.shiftrightunsigned(F.xxhash64("value"), 1).cast("double") * F.col("count")
-    sample = distinct.join(cut_lineage(distinct.groupBy("kind").count()), "kind").orderBy(turn, "kind", "value")
+    sample = distinct.join(set_down(distinct.groupBy("kind").count()), "kind").orderBy(turn, "kind", "value")
     examples = defaultdict(list)
     for row in sample.limit(max_examples).collect():
         examples[row.kind].append(row.value)
