@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, filterfalse, groupby
@@ -37,6 +37,8 @@ _FURNITURE_NAMES = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Beside one of these, as in "content-sidebar-wrap", such a word may instead describe a frame around the article.
+_FRAME_NAMES = frozenset("article body container content entry layout main page post wrap wrapper".split())
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_HINT = re.compile(r"\b(has|with|no|category|tag)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -46,6 +48,7 @@ _SIGMA = 1.0
 _KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA) ** 2)
 _REGION_SHARE, _ARTICLE_SHARE = 0.8, 0.2
 _LINKS_PER_MENU = 3
+_MIN_FRAMED_CHARACTERS = 250
 
 
 class Line(NamedTuple):
@@ -82,10 +85,12 @@ def main_text(html: str) -> str:
     as furniture count as no text. The ratios are smoothed and clustered in two, and the upper cluster is the
     content. The region is the smallest container that holds most of it, or the article around that, so headings
     and short paragraphs between the dense lines are kept too. Lists of links inside it are not.
+
+    Where the marks prove to hide the article itself, as a form around the whole page does, they are ignored.
     """
-    reader = _LineReader()
-    reader.feed(_ENDLESS_NUMBER.sub("�", html))
-    reader.close()
+    reader = _LineReader().read(html)
+    if frames := set(_frames(reader)):
+        reader = _LineReader(frames).read(html)
     lines = reader.lines
     if not any(line.own_characters for line in lines):
         return ""
@@ -96,6 +101,19 @@ def main_text(html: str) -> str:
     return "\n\n".join(line.text for line in _without_menus(lines[region]))
 
 
+def _frames(reader: _LineReader) -> Iterator[int]:
+    """The marks around a headline with more text than all that is unmarked, unless an unmarked article has text."""
+    mark = max(reader.headed, key=lambda each: each.characters, default=None)
+    before = [0, *accumulate(line.own_characters for line in reader.lines)]
+    if mark is None or mark.characters < max(before[-1], _MIN_FRAMED_CHARACTERS):
+        return
+    if any(tag in ("article", "main") and before[lines.stop] > before[lines.start] for tag, lines in reader.containers):
+        return
+    while mark:
+        yield mark.number
+        mark = mark.around
+
+
 def _without_menus(lines: list[Line]) -> Iterator[Line]:
     """The lines with text, less each stretch that consists of several links and little else."""
     filled = (line for line in lines if line.text)
@@ -143,23 +161,41 @@ def _region(containers: list[tuple[str, slice]], content_before: list[int]) -> s
     return slice(content_before.count(0) - 1, content_before.index(total))
 
 
+@dataclass(slots=True)
+class _Mark:
+    """An element that counts as furniture, with the amount of text that no mark inside it hides as well."""
+
+    number: int
+    around: _Mark | None
+    may_be_frame: bool
+    characters: int = 0
+    has_headline: bool = False
+
+
 @dataclass(slots=True)
 class _Element:
     tag: str
     first_line: int
-    is_furniture: bool
+    mark: _Mark | None
 
 
 class _LineReader(HTMLParser):
     """Turns the stream of parser events into lines. It builds no tree, and holds only the open elements."""
 
-    def __init__(self):
+    def __init__(self, frames: Container[int] = ()):
         super().__init__()
         self.lines: list[Line] = []
         self.containers: list[tuple[str, slice]] = []
-        self._open, self._open_counts = [_Element("", 0, False)], Counter()
+        self.headed: list[_Mark] = []
+        self._frames, self._elements = frames, 0
+        self._open, self._open_counts = [_Element("", 0, None)], Counter()
         self._parts, self._tags, self._links, self._link_characters, self._has_furniture = [], 0, 0, 0, False
 
+    def read(self, html: str) -> _LineReader:
+        self.feed(_ENDLESS_NUMBER.sub("�", html))
+        self.close()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_line()
@@ -170,9 +206,12 @@ class _LineReader(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
         elif tag not in _VOID and (tag != "a" or any(name == "href" for name, _ in attrs)):
-            self._open.append(_Element(tag, len(self.lines), self._is_furniture(tag, attrs)))
+            self._elements += 1
+            self._open.append(_Element(tag, len(self.lines), self._innermost_mark(tag, attrs)))
             self._open_counts[tag] += 1
             self._links += tag == "a"
+            if tag == "h1":
+                self._note_headline(self._open[-1].mark)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -180,8 +219,9 @@ class _LineReader(HTMLParser):
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].is_furniture:
+        if mark := self._open[-1].mark:
             self._has_furniture = self._has_furniture or not data.isspace()
+            mark.characters += 0 if self._open_counts["a"] else len(data.strip())
         else:
             self._parts.append(data)
             self._link_characters += len(data.strip()) if self._open_counts["a"] else 0
@@ -196,23 +236,35 @@ class _LineReader(HTMLParser):
         while len(self._open) > 1:
             self._end(self._open[-1].tag)
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("html", "body", "main"):
-            return False
-        # Inside an article, a header is its title.
-        allowed = {"header"} if self._open_counts["article"] else set()
-        if self._open[-1].is_furniture or tag in _FURNITURE and tag not in allowed:
-            return True
+    def _innermost_mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Mark | None:
+        """A new mark if the element that starts is furniture by itself, and otherwise the one around it, if any."""
+        if tag in ("html", "body", "main") or self._elements in self._frames:
+            return None
+        around, words = self._open[-1].mark, set()
+
+        def mark(may_be_frame: bool) -> _Mark:
+            return _Mark(self._elements, around, may_be_frame and (around is None or around.may_be_frame))
+
         for name, value in attrs:
             if name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
-                return True
+                return mark(False)
             # The id of a heading is made from its words, and names no role.
             if name in ("class", "role") or name == "id" and tag in ("div", "ol", "section", "table", "td", "ul"):
                 names = filterfalse(_LAYOUT_HINT.search, (value or "").split())
-                words = {word.lower() for each in names for word in _NAME_PART.findall(each)}
-                if not _FURNITURE_NAMES.isdisjoint(words - allowed) and not self._open_counts["pre"]:
-                    return True
-        return False
+                words.update(word.lower() for each in names for word in _NAME_PART.findall(each))
+        # Inside an article, a header is its title.
+        allowed = {"header"} if self._open_counts["article"] else set()
+        is_named = not _FURNITURE_NAMES.isdisjoint(words - allowed) and not self._open_counts["pre"]
+        if tag in _FURNITURE and tag not in allowed:
+            return mark(tag in ("form", "header") and not is_named)
+        return mark(tag == "article" or not _FRAME_NAMES.isdisjoint(words)) if is_named else around
+
+    def _note_headline(self, mark: _Mark | None) -> None:
+        while mark and not mark.has_headline:
+            mark.has_headline = True
+            if mark.may_be_frame:
+                self.headed.append(mark)
+            mark = mark.around
 
     def _end(self, tag: str) -> None:
         """End the innermost open element of this name, if any, and all that were left open inside it."""

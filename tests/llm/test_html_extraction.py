@@ -53,6 +53,34 @@ def test_made_up_pages(page, blocks):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        f"<body><form id='page'><nav>{B}</nav><div>%s</div><footer>{B}</footer></form><div>Imprint</div>",
+        f"<div class='content-sidebar-wrap'><article>%s</article><div class='sidebar'>{A}{A}</div></div>",
+        f"<form><article class='post comments-open'>%s<div id='comments'>{A}{A}</div></article></form>",
+        f"<header>{LINKS}<article>%s</article>",
+    ],
+    ids="form layout_class article_class header_left_open".split(),
+)
+def test_a_frame_that_looks_like_furniture_does_not_hide_the_article(frame):
+    assert main_text(frame % f"<h1>T</h1><p>{A}<p>{B}") == "\n\n".join(["T", A, B])
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<form><h1>Terms</h1><p>{A}</p></form><article><p>Short.</p></article>", "Short."),
+        (f"<div class='cookie'><form><h1>Privacy</h1><p>{A}{A}</p></form></div><div><p>{B}</p></div>", B),
+        (f"<noscript><div class='page-notice'><h1>Sorry</h1><p>{A}</p></div></noscript>", ""),
+        (f"<header><h1>Site</h1><p>Its motto</p></header><div class='post-comments'><p>{A}</p></div>", ""),
+    ],
+    ids="beside_an_article notice never_shown no_article".split(),
+)
+def test_furniture_with_a_headline_stays_out(page, text):
+    assert main_text(page) == text
+
+
 def test_smoothing_lifts_a_short_line_among_long_ones_over_the_threshold():
     ratios = [0, 0, 2, 0, 0, 0, 6, 1, 6, 6, 0, 0]
     density = smoothed(ratios)
