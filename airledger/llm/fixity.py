@@ -13,10 +13,11 @@ from collections.abc import Iterator
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from airledger.llm.tables import set_down
 from airledger.llm.warc import extents, warc_files
 from airledger.session import cut_lineage, output_folder
 
@@ -58,13 +59,15 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
 
     Only the children of nodes that differ, or that hold damage, are compared. The columns are ``file``, ``status``,
     ``faulty`` (``first``, ``second``, ``both``, or null if neither can be blamed), ``offset``, ``length``,
-    ``n_records`` and ``page_id``. The status is
+    ``n_records``, ``page_id`` and ``shift``. The status is
 
     - ``intact`` or ``missing_file`` for a whole file;
-    - ``damaged`` for a record that a replica does not hold readably at its offset, or for bytes that are no record;
-    - ``different`` where both hold a readable record, but not the same.
+    - ``damaged`` for a record that a replica does not hold readably, or for bytes that are no record;
+    - ``different`` where both hold a readable record at one offset, but not the same;
+    - ``moved`` for whole records that lie ``shift`` bytes later in the second replica, as after inserted or lost
+      bytes. All those of a file with one shift make one row, with the offset and page of the first.
 
-    Bytes that were inserted or lost move all later records, which are then all reported. Empty replicas give no rows.
+    A repeated record must be in both replicas equally often. Empty replicas give no rows.
     """
     sides = first.withColumn("side", F.lit("first")).unionByName(second.withColumn("side", F.lit("second")))
     roots = cut_lineage(_side_by_side(sides.where(F.col("level") == ROOT_LEVEL)))
@@ -74,6 +77,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
         children = sides.where(F.col("level") == level).withColumn("parent", parent)
         below = children.join(suspects.selectExpr("file", "node as parent"), ["file", "parent"], "left_semi")
         suspects = _side_by_side(below).where("is_suspect")
+    leaves = set_down(_with_shifts(suspects))
 
     lacks_file = "case when first is null then 'first' when second is null then 'second' end"
     lacks_record = """case when first.n_records = 1 and second.n_records = 1 then null
@@ -81,12 +85,34 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
         when first is null then 'second' when second is null then 'first' else 'both' end"""
     files = roots.withColumn("faulty", F.expr(lacks_file)).where("not is_suspect or faulty is not null")
     files = files.withColumn("status", F.expr("if(faulty is null, 'intact', 'missing_file')"))
-    records = suspects.withColumn("faulty", F.expr(lacks_record))
+    records = _side_by_side(leaves.where("shift is null")).withColumn("faulty", F.expr(lacks_record))
     records = records.withColumn("status", F.expr("if(faulty is null, 'different', 'damaged')"))
     return (
         files.unionByName(records)
         .withColumn("best", F.expr("if(faulty = 'first', coalesce(second, first), coalesce(first, second))"))
         .selectExpr("file", "status", "faulty", "node as offset", "best.length", "best.n_records", "best.page_id")
+        .unionByName(_moved(leaves), allowMissingColumns=True)
+    )
+
+
+def _with_shifts(suspects: DataFrame) -> DataFrame:
+    """The suspect leaves of each side, with the ``shift`` of those records that the other side holds elsewhere."""
+    leaves = suspects.selectExpr("file", "node", "stack(2, 'first', first, 'second', second) as (side, leaf)")
+    alike = leaves.where("leaf is not null").select("file", "node", "side", "leaf.*").repartition("file", "digest")
+    turn = F.row_number().over(Window.partitionBy("file", "digest", "side").orderBy("node"))
+    twins = Window.partitionBy("file", "digest", "turn")
+    shift = F.sum(F.expr("if(side = 'second', node, -node)")).over(twins)
+    return alike.withColumn("turn", turn).withColumn("shift", F.when(F.sum("n_records").over(twins) == 2, shift))
+
+
+def _moved(leaves: DataFrame) -> DataFrame:
+    stretches = leaves.where("side = 'first' and shift is not null").groupBy("file", "shift")
+    return stretches.agg(
+        F.lit("moved").alias("status"),
+        F.min("node").alias("offset"),
+        F.sum("length").alias("length"),
+        F.count("*").alias("n_records"),
+        F.min_by("page_id", "node").alias("page_id"),
     )
 
 

@@ -66,6 +66,41 @@ def test_the_audit_names_each_damaged_record_and_no_other(spark, tmp_path):
     assert dict(rows_of(readable)) == {True: 198, False: 1}
 
 
+def test_records_behind_lost_or_inserted_bytes_are_moved_and_not_damaged(spark, tmp_path):
+    first, second = tmp_path / "first", tmp_path / "second"
+    pages = spark.createDataFrame([(n, f"http://a/{n}", prose(n, 300)) for n in (*range(99), 98)], SCHEMA)
+    write_warc(pages.coalesce(1), [str(first), str(second)])
+    (original,) = first.iterdir()
+    content = original.read_bytes()
+    at = [*(record.offset for record in extents(f"file:{original}")), len(content)]
+    versions = {
+        "lost": content[: at[10] + 40] + content[at[10] + 47 :],
+        "dropped": content[: at[20]] + content[at[21] :],
+        "swapped": content[at[1] : at[2]] + content[: at[1]] + content[at[2] :],
+        "inserted": content[: at[30] + 40] + b"xyz" + content[at[30] + 40 : at[99]],
+    }
+    for name, stored in versions.items():
+        (first / f"{name}.warc.gz").write_bytes(content)
+        (second / f"{name}.warc.gz").write_bytes(stored)
+
+    def finding(name: str, start: int, end: int, shift: int | None = None) -> tuple:
+        verdict = ("moved", None) if shift else ("damaged", "second")
+        return f"{name}.warc.gz", *verdict, at[start], at[end] - at[start], end - start, min(start, 98), shift
+
+    findings = audit(merkle_trees(spark, str(first)), merkle_trees(spark, str(second))).where("status != 'intact'")
+    assert set(rows_of(findings)) == {
+        finding("lost", 10, 11),
+        finding("lost", 11, 100, -7),
+        finding("dropped", 20, 21),
+        finding("dropped", 21, 100, at[20] - at[21]),
+        finding("swapped", 0, 1, at[2] - at[1]),
+        finding("swapped", 1, 2, -at[1]),
+        finding("inserted", 30, 31),
+        finding("inserted", 31, 99, 3),
+        finding("inserted", 99, 100),
+    }
+
+
 def test_empty_replicas_have_no_findings(spark, target):
     write_warc(spark.createDataFrame([], SCHEMA), [target])
     trees = merkle_trees(spark, target)
