@@ -38,6 +38,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_rules), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         number_of(secret_scan.LEARNED),
+        F.array_max("secrets.evidence").alias("max_evidence"),
     )
 
 

@@ -150,12 +150,22 @@ def with_secrets(documents: DataFrame, formats: Sequence[Format], min_evidence:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each span in the whole ``text``, by start and then kind.
 
     The spans of ``RULES`` always stay. Every other token that some format explains by ``min_evidence`` bits or more
-    is added with the kind ``learned``. A null or empty text has no spans. Every row is scanned on its own and
-    keeps its other columns, null or not. Nothing is shuffled.
+    is added with the kind ``learned``. Each span has the ``evidence`` of its likeliest format, null if none can
+    produce it, which tells a key from a long number that only matches a rule.
+
+    A null or empty text has no spans. Every row is scanned on its own and keeps its other columns, null or not.
+    Nothing is shuffled.
     """
     scanner = Scanner(formats, min_evidence)
-    column = "secrets array<struct<kind: string, start: int, end: int>>"
-    return with_text_columns(documents, column, lambda: lambda texts: [scanner.scan_all(texts)])
+
+    def scored(text: str, spans: list[Span]) -> list[tuple]:
+        return [(*span, scanner.evidence(text[span.start : span.end].rstrip("."))) for span in spans]
+
+    def find(texts: pa.StringArray) -> list:
+        return [[scored(text.as_py(), spans) if spans else [] for text, spans in zip(texts, scanner.scan_all(texts))]]
+
+    column = "secrets array<struct<kind: string, start: int, end: int, evidence: double>>"
+    return with_text_columns(documents, column, lambda: find)
 
 
 def redact_secrets(
@@ -211,6 +221,10 @@ class Scanner:
                     spans.append(Span(LEARNED, start, start + len(candidate)))
         return sorted(spans, key=lambda span: span.start)
 
+    def evidence(self, candidate: str) -> float | None:
+        """The :meth:`Format.evidence` of the likeliest format, or None if no format can produce the candidate."""
+        return max(filter(math.isfinite, (each.evidence(candidate) for each in self._formats)), default=None)
+
     def _fits(self, candidate: str) -> bool:
         return any(each.evidence(candidate) >= self._min_evidence for each in self._formats)
 

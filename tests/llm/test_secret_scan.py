@@ -75,6 +75,13 @@ def test_a_format_labelled_in_the_corpus_is_redacted_where_it_stands_alone(spark
     assert [row.text for row in redacted.collect()] == expected
 
 
+def test_the_spans_of_the_rules_are_scored_too(spark):
+    rows = documents(spark, [f"token={_made_up(1, 'ghp_', 36)}. Order 1234567890123456, {_made_up(2, 'npm_', 36)}"])
+    key, number, alone = secret_scan.with_secrets(rows, secret_scan.published_formats()).first().secrets
+    assert (key.kind, number.kind, alone.kind) == ("assign", "hex", "learned")
+    assert key.evidence > 10 and number.evidence is None and alone.evidence > 10
+
+
 def test_an_empty_table_teaches_nothing_and_has_no_secrets(spark):
     rows = documents(spark, [])
     assert secret_scan.learn_formats(secret_scan.labelled_by_rules(rows)) == []
