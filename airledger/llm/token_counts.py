@@ -13,6 +13,7 @@ from airledger.llm.texts import Kernel, Ragged, utf8_bytes, with_text_columns
 from airledger.llm.tokenizing import TokenizerFile, Wordwise, merge_pairs
 
 _NO_MERGE = np.iinfo(np.int32).max
+_SHORT_SEQUENCE = 32
 
 
 def with_token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -52,6 +53,10 @@ class MergeTable:
         keys = np.append(left << 32 | right, np.iinfo(np.int64).max)
         self._ranks = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._ranks]
+        # The pairs of bytes between which some merge joins. The last row and column stand for all higher ids.
+        seams = np.array([(ids[a[-1]], ids[b[0]]) for a, b in pairs], np.int64).reshape(-1, 2)
+        self._can_join = np.zeros((seams.max(initial=0) + 2,) * 2, bool)
+        self._can_join[seams[:, 0], seams[:, 1]] = True
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
@@ -59,10 +64,22 @@ class MergeTable:
         return np.where(self._keys[places] == keys, self._ranks[places], _NO_MERGE)
 
     def apply(self, sequences: Ragged) -> Ragged:
-        """The symbols that survive in each non-empty sequence.
+        """The symbols that survive in each non-empty sequence of single bytes.
 
-        In each round every sequence merges all occurrences of its own lowest-ranked pair. A sequence
-        with no pair left drops out, and only the pairs next to a merge are ranked again.
+        A long sequence is first cut wherever no merge can join two bytes. That changes no result, but its parts
+        merge side by side, so an unspaced text takes a few rounds instead of thousands.
+        """
+        ids = np.minimum(sequences.values, len(self._can_join) - 1)
+        is_long = np.repeat(sequences.lengths > _SHORT_SEQUENCE, sequences.lengths)
+        cuts = np.flatnonzero(is_long[1:] & ~self._can_join[ids[:-1], ids[1:]]) + 1
+        bounds = np.union1d(sequences.bounds, cuts) if len(cuts) else sequences.bounds
+        merged = self._merged(Ragged(sequences.values, bounds))
+        return Ragged(merged.values, merged.bounds[np.searchsorted(bounds, sequences.bounds)])
+
+    def _merged(self, sequences: Ragged) -> Ragged:
+        """In each round every sequence merges all occurrences of its own lowest-ranked pair.
+
+        A sequence with no pair left drops out, and only the pairs next to a merge are ranked again.
         """
         symbols = sequences.values.astype(np.int32)
         owners = np.repeat(np.arange(len(sequences.lengths), dtype=np.int32), sequences.lengths)
