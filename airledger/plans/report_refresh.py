@@ -1,79 +1,134 @@
-"""Keeping a stored hourly report current as files arrive, without rebuilding all of it."""
+"""Keeping a stored hourly report current as files arrive, without rebuilding all of it.
+
+Below the target, ``ae31`` and ``avo`` hold every compiled row that ever came, once. ``files`` records the versions of
+each file, and ``origins`` which version holds which row. A row counts while the last version of some file holds it.
+All four tables only grow.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.paths import dated_parquet_file
 from airledger.functions.times import right_closed_hour
-from airledger.instruments.ae31 import check_lines
-from airledger.plans import ae31, avo_archive, report
-from airledger.session import cut_lineage, output_folder, run_together
-from airledger.sinks.files import write_period_files
-from airledger.sinks.tables import append, not_in, read_stored, touched_partitions
+from airledger.instruments import ae31
+from airledger.plans import avo_archive, report
+from airledger.session import cached, cut_lineage, output_folder, run_together
+from airledger.sinks.files import write_empty_files, write_period_files
+from airledger.sinks.tables import append, append_new, not_in, read_stored, touched_partitions
 from airledger.sources.tables import read_for_parsing, read_table
 
-_UNIT = ["station_id", "month"]
+_UNIT, _FILE = ["station_id", "month"], ["source", "file"]
+_FILES = "source string, file string, revision int, version bigint, months array<date>"
+_ORIGINS = "version bigint, row_id bigint, station_id bigint, month date"
 
 
 def refresh_report(lines: DataFrame, sensor_archive: DataFrame, stations: DataFrame, target: str) -> None:
     """Take in a load of whole files, and rewrite the stations' months of the report that it affects.
 
+    A file that comes again with other content replaces its earlier version. One that is not in the load stays.
+
     Every step can be repeated without harm, and the files are recorded as taken in only at the
     very end. So a refresh that was interrupted is simply run again.
     """
     spark = stations.sparkSession
     line_file, sensor_file = F.concat_ws(":", "station_id", "file_path"), F.col("file_path")
-    delivered = _fingerprints(lines, "ae31", line_file).union(_fingerprints(sensor_archive, "avo", sensor_file))
-    new_files = cut_lineage(not_in(delivered, read_stored(spark, f"{target}/files", delivered.schema)))
+    delivered = _versions(lines, "ae31", line_file).union(_versions(sensor_archive, "avo", sensor_file))
+    last = F.max(F.struct("revision", "version", "months")).alias("last")
+    known = read_stored(spark, f"{target}/files", _FILES).groupBy(_FILE).agg(last)
+    new_files = cut_lineage(delivered.join(known, _FILE, "left").where("not (version <=> last.version)"))
     if new_files.isEmpty():
         return
 
     def in_new_files(rows: DataFrame, source: str, file: Column) -> DataFrame:
-        return rows.join(new_files.where(F.col("source") == source), file == F.col("file"), "left_semi")
+        return rows.join(new_files.where(F.col("source") == source).select("file", "version"), file == F.col("file"))
 
     # Compiled rows are filed by the month of the report that they count for.
     def compile_lines() -> DataFrame:
-        rows = ae31.compiled(check_lines(in_new_files(lines, "ae31", line_file)))
-        return cut_lineage(rows.withColumn("month", F.trunc(right_closed_hour("dtm"), "month")))
+        rows = ae31.readings(ae31.check_lines(in_new_files(lines, "ae31", line_file)), "version", "station_id")
+        return _identified(rows, right_closed_hour("dtm"))
 
     def compile_sensor_files() -> DataFrame:
-        rows = avo_archive.hourly_rows(in_new_files(sensor_archive, "avo", sensor_file), stations).distinct()
-        return cut_lineage(rows.withColumn("month", F.trunc("dtm", "month")))
+        rows = avo_archive.hourly_rows(in_new_files(sensor_archive, "avo", sensor_file), stations, "version")
+        return _identified(rows, F.col("dtm"))
 
-    _merge_and_rewrite(*run_together(spark, compile_lines, compile_sensor_files), stations, target)
-    append(new_files, f"{target}/files", ["source"])
+    readings, sensor_rows = run_together(spark, compile_lines, compile_sensor_files)
+    origin = ["version", "row_id", *_UNIT]
+    origins = readings.select(origin).union(sensor_rows.join(_sites(stations), "site").select(origin))
+    affected = cut_lineage(_affected(origins, new_files, target))
+    append_new(origins, f"{target}/origins", ["month"], ["station_id"])
+    standing = known.join(new_files, _FILE, "left_anti").select("last.version").union(new_files.select("version"))
+    _merge_and_rewrite(readings, sensor_rows, stations, affected, standing, target)
 
+    months = origins.groupBy("version").agg(F.collect_set("month").alias("months"))
+    taken_in = new_files.join(months, "version", "left").withColumn("revision", F.expr("nvl(last.revision, 0) + 1"))
+    append(taken_in.select(*_FILE, "revision", "version", "months"), f"{target}/files", ["source"])
 
-def _fingerprints(rows: DataFrame, source: str, file: Column) -> DataFrame:
-    """One row per file with a digest of its content, so that a file that has changed counts as new."""
-    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
-    files = rows.groupBy(F.lit(source).alias("source"), file.alias("file"))
-    return files.agg(F.count("*").alias("n_rows"), digest.alias("digest"))
 
+def _sites(stations: DataFrame) -> DataFrame:
+    return stations.selectExpr("station_id", "avo_site as site")
 
-def _merge_and_rewrite(readings: DataFrame, sensor_rows: DataFrame, stations: DataFrame, target: str) -> None:
-    spark, sites = stations.sparkSession, stations.selectExpr("station_id", "avo_site as site")
-    affected = cut_lineage(readings.select(_UNIT).union(sensor_rows.join(sites, "site").select(_UNIT)).distinct())
-    months = touched_partitions(affected, "month")
 
-    def merge(rows: DataFrame, path: str, owner: str) -> DataFrame:
-        append(not_in(rows, read_stored(spark, path, rows.schema, months)), path, ["month"], [owner, "dtm"])
-        return read_stored(spark, path, rows.schema, months)
+def _digest(columns: list[str]) -> Column:
+    """A hash of a row. As it skips nulls, their places are hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
 
-    all_readings, all_sensor_rows = run_together(
+
+def _versions(rows: DataFrame, source: str, file: Column) -> DataFrame:
+    """One row per file, with a digest of its name and content as its ``version``."""
+    content = F.sum(_digest(rows.columns).cast("decimal(28, 0)"))
+    files = rows.groupBy(F.lit(source).alias("source"), file.alias("file"))
+    return files.agg(F.xxhash64(F.count("*"), content).alias("version"))
+
+
+def _identified(rows: DataFrame, hour: Column) -> DataFrame:
+    """The distinct rows of each version, with a ``row_id`` that is the same in every file, and their ``month``."""
+    added = {"row_id": _digest(rows.drop("version").columns), "month": F.trunc(hour, "month")}
+    return cut_lineage(rows.distinct().withColumns(added))
+
+
+def _affected(origins: DataFrame, new_files: DataFrame, target: str) -> DataFrame:
+    """The stations' months in which some file has gained or lost a row."""
+    months = touched_partitions(new_files.selectExpr("explode(last.months) as month"), "month")
+    successors = new_files.selectExpr("last.version as version", "version as successor")
+    earlier = read_stored(origins.sparkSession, f"{target}/origins", _ORIGINS, months).join(successors, "version")
+    both = origins.union(earlier.select("successor", "row_id", *_UNIT).distinct())
+    return both.groupBy(origins.columns).count().where("count = 1").select(_UNIT).distinct()
+
+
+def _merge_and_rewrite(
+    readings: DataFrame,
+    sensor_rows: DataFrame,
+    stations: DataFrame,
+    affected: DataFrame,
+    standing: DataFrame,
+    target: str,
+) -> None:
+    """Store the new rows, and build the ``affected`` months from the rows that the ``standing`` versions hold."""
+    spark, months = stations.sparkSession, touched_partitions(affected, "month")
+    origins = read_stored(spark, f"{target}/origins", _ORIGINS, months).join(affected, _UNIT, "left_semi")
+    held = origins.join(standing, "version", "left_semi")
+
+    def merge(rows: DataFrame, path: str, owner: str, units: DataFrame) -> DataFrame:
+        def stored() -> DataFrame:
+            return read_stored(spark, path, rows.schema, months).join(units, [owner, "month"], "left_semi")
+
+        rows = rows.drop("version").join(units, [owner, "month"], "left_semi").distinct()
+        append(not_in(rows, stored(), [owner, "dtm", "row_id"]), path, ["month"], [owner, "dtm"])
+        return stored().join(held, ["month", "row_id"], "left_semi")
+
+    current = run_together(
         spark,
-        lambda: merge(readings, f"{target}/ae31", "station_id"),
-        lambda: merge(sensor_rows, f"{target}/avo", "site"),
-    )
-    rows = report.build_report(
-        all_readings.join(affected, _UNIT, "left_semi"),
-        all_sensor_rows.join(affected.join(sites, "station_id"), ["site", "month"], "left_semi"),
-        stations,
+        lambda: merge(readings, f"{target}/ae31", "station_id", affected),
+        lambda: merge(sensor_rows, f"{target}/avo", "site", affected.join(_sites(stations), "station_id")),
     )
+    rows = report.build_report(*current, stations)
     # A site may serve a second station, whose month was not affected and is incomplete here.
-    whole = rows.withColumn("month", F.trunc("dtm", "month")).join(affected, _UNIT, "left_semi")
-    write_period_files(whole.select(*rows.columns), f"{target}/report", "report", "dtm", "month")
+    with cached(rows.withColumn("month", F.trunc("dtm", "month")).join(affected, _UNIT, "left_semi")) as whole:
+        write_period_files(whole.select(*rows.columns), f"{target}/report", "report", "dtm", "month")
+        file = dated_parquet_file("report", "month", "month").alias("file")
+        write_empty_files(affected.join(whole, _UNIT, "left_anti").select(file), f"{target}/report", rows.schema)
 
 
 def read_report(spark: SparkSession, target: str) -> DataFrame:
@@ -82,7 +137,7 @@ def read_report(spark: SparkSession, target: str) -> DataFrame:
 
 
 def report_incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring the stored report up to date with the files of the archives that it has not seen yet.
+    """Bring the stored report up to date with the files of the archives that are new or have changed.
 
     Files are matched to stations when they are taken in. After a change of the stations' sites,
     start with a new target.

@@ -80,6 +80,17 @@ def write_period_files(
     write_parquet_files(rows.withColumn("file", dated_parquet_file(prefix, time, period)), folder, [time], staging)
 
 
+def write_empty_files(names: DataFrame, folder: str, schema: StructType) -> None:
+    """Make each ``file`` a Parquet file without rows, for a period that has lost all of its own."""
+    (root,), table = _roots(names, folder), to_arrow_schema(schema).empty_table()
+
+    def write(file: str, _: Iterable[pa.RecordBatch]) -> None:
+        with replacing(root, file) as output:
+            pq.write_table(table, output)
+
+    for_each_file(names, [], write)
+
+
 def merge_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], staging: str | None = None) -> None:
     """Add to each ``file`` the rows that it lacks. Files that gain nothing are left as they are.
 
