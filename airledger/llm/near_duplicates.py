@@ -27,7 +27,7 @@ from airledger.llm.tables import lookup_side, set_down, stored
 from airledger.llm.texts import Ragged, whole_text, with_text_columns
 
 _LINKS_PER_BATCH = 10_000
-# Up to so many candidates' texts are picked out where they lie. For more, the corpus is shuffled once.
+# Up to so many documents' texts are picked out where they lie. For more, the corpus is shuffled once.
 _MAX_BROADCAST_IDS = 2_000_000
 _BLOCKS_PER_LIST = 1024
 # A bucket with more groups than fill so many blocks gets up to so many further anchors.
@@ -72,12 +72,18 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the :func:`near_duplicate_groups`, one row with the smallest id, with all its columns.
 
-    Of rows that share that id, the one with the least text stays.
+    Of rows that share that id, the one with the least text stays. Only those rows are brought together, and each task
+    first reduces its own to one per id. Rows without an id all stay.
     """
-    dropped = near_duplicate_groups(documents, similarity).where("not kept").select("doc_id")
-    kept = documents.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
-    numbered = kept.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-    return numbered.where("place = 1 or doc_id is null").select("row.*")
+    groups = near_duplicate_groups(documents, similarity).where("doc_id is not null")
+    affected = set_down(groups.groupBy("doc_id", "kept").count().where("not kept or count > 1"))
+    rows, repeated = documents.select("doc_id", F.struct("*").alias("row")), affected.where("kept").select("doc_id")
+    kept = rows.join(lookup_side(affected.select("doc_id"), _MAX_BROADCAST_IDS), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        versions = rows.join(lookup_side(repeated, _MAX_BROADCAST_IDS), "doc_id", "left_semi")
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        kept = kept.union(versions.withColumn("place", place).where("place = 1").drop("place"))
+    return kept.select("row.*")
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -13,6 +13,7 @@ from airledger.llm.queries_sql import DUPLICATE_GROUPS_SQL
 from airledger.llm.shingles import sketch
 from airledger.llm.tables import read_corpus
 from airledger.llm.texts import Ragged
+from airledger.session import cut_lineage
 from tests.compare import assert_same, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_sql, documents, prose, with_clashes, with_words_changed
 
@@ -104,5 +105,13 @@ def test_repeated_rows_and_null_ids(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [2, 4, 5, None, None]
 
 
+def test_rows_without_an_id_and_under_one_id_do_not_meet_in_one_task(spark):
+    rows = documents(spark, [prose(number, 20) for number in range(600)], [None, 7] * 300)
+    kept = drop_near_duplicates(cut_lineage(rows.repartition(6)))
+    tasks = kept.selectExpr("doc_id", "text", "spark_partition_id() as task").collect()
+    assert len(tasks) == 301 and len({row.task for row in tasks if row.doc_id is None}) == 6
+    assert [row.text for row in tasks if row.doc_id] == [min(prose(number, 20) for number in range(1, 600, 2))]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
