@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm import fixity, packing, secret_scan
 from airledger.llm.decontamination import with_contamination
+from airledger.llm.histogram_packing import Windows, pack_by_histogram
 from airledger.llm.html_extraction import with_main_text
 from airledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from airledger.llm.quality_classifier import score_quality
 from airledger.llm.quality_rules import judge_quality
-from airledger.llm.tables import read_corpus
+from airledger.llm.source_divergence import source_divergences
+from airledger.llm.tables import lookup_side, read_corpus, stored
 from airledger.llm.token_counts import with_token_counts
 from airledger.llm.token_files import read_token_files, write_token_files
+from airledger.llm.vector_codes import train_quantiser
 from airledger.llm.warc import read_warc, write_warc
 from airledger.session import output_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+_MAX_BROADCAST_LABELS = 1_000_000
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +74,29 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     return packing.pack(packing.document_pieces(documents, WORD_TOKENIZER, SEQUENCE_TOKENS, end_id=0), SEQUENCE_TOKENS)
 
 
+def histogram_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences that have next to no padding."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return pack_by_histogram(documents, WORD_TOKENIZER, end_id=1, windows=Windows(SEQUENCE_TOKENS)).pieces()
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, its distance from the other sources and the terms that it overuses."""
+    return source_divergences(read_corpus(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's code of 16 bytes, its error and that of its label, and a digest of the codebooks."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    quantiser = train_quantiser(vectors)
+    coded = stored(quantiser.encode(vectors).select("vec_id", "label", "code", "error"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, quantiser.entries.ravel())).encode()).hexdigest()
+    return coded.join(lookup_side(by_label, _MAX_BROADCAST_LABELS), F.expr("label <=> of_label")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return with_main_text(read_corpus(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
@@ -114,6 +143,9 @@ JOBS = (
     quality_scores,
     quality_verdicts,
     packed_pieces,
+    histogram_packed_pieces,
+    source_divergence,
+    vector_codes,
     page_texts,
     token_counts,
     token_file_index,
