@@ -2,66 +2,30 @@
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
-from collections.abc import Container, Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import accumulate, filterfalse, groupby
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from itertools import compress, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airledger.llm.page_hints import hint_weights
+from airledger.llm.page_lines import Element, Line, read_page
 from airledger.llm.texts import with_text_columns
 
-# Elements that start and end a line, that have no end tag, and that never hold an article's text.
-_BLOCKS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
-    footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody
-    td tfoot th thead tr ul""".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset(
-    """aside audio button canvas dialog footer form header iframe menu nav noscript object script select style svg
-    template textarea title video""".split()
-)
-# The open elements that a start tag ends, since their own end tag may be left out.
-_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_CONTAINERS = frozenset("article body center div main section td".split())
-# Words in a class, id or role by which pages name their furniture.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
-)
-# Beside one of these, as in "content-sidebar-wrap", such a word may instead describe a frame around the article.
-_FRAME_NAMES = frozenset("article body container content entry layout main page post wrap wrapper".split())
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_HINT = re.compile(r"\b(has|with|no|category|tag)[-_]")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
-
-_SIGMA = 1.0
-_KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / _SIGMA) ** 2)
-_REGION_SHARE, _ARTICLE_SHARE = 0.8, 0.2
+SIGMA = 1.0
+# Text that stands in no paragraph, heading, list or table is less often an article's.
+LOOSE_TEXT = 0.6
+# The threshold is at least this share of a page's highest ratio, so that a page of furniture alone has no content.
+LEAST_THRESHOLD = 0.1
+# In characters: what a dense headline adds to a region, and what each sparse line or link takes from it.
+HEADLINE_GAIN, SPARSE_COST = 200, 80
+
+_KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_WHOLE_PAGE = ("", "html", "body")
+_CONTAINERS = frozenset([*_WHOLE_PAGE, "article", "center", "div", "form", "main", "section", "td"])
 _LINKS_PER_MENU = 3
-_MIN_FRAMED_CHARACTERS = 250
-
-
-class Line(NamedTuple):
-    """The text between two block boundaries, which is empty for page furniture."""
-
-    text: str
-    tags: int
-    links: int
-    link_characters: int
-
-    @property
-    def own_characters(self) -> int:
-        return max(len(self.text) - self.link_characters, 0)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -81,203 +45,74 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, joined by empty lines.
 
-    Parser events are folded into lines, each with its ratio of text to tags. Links and what the page itself marks
-    as furniture count as no text. The ratios are smoothed and clustered in two, and the upper cluster is the
-    content. The region is the smallest container that holds most of it, or the article around that, so headings
-    and short paragraphs between the dense lines are kept too. Lists of links inside it are not.
-
-    Where the marks prove to hide the article itself, as a form around the whole page does, they are ignored.
+    Each line has a ratio of text to tags. The ratios are smoothed, weighted by what the markup hints at, and clustered
+    in two. The region is the container that holds the most text of the upper cluster and the fewest lines of the
+    lower; of equal ones, the innermost and first. Its short paragraphs stay with it, but not its lists of links, nor
+    sparse lines that the markup marks as furniture.
     """
-    reader = _LineReader().read(html)
-    if frames := set(_frames(reader)):
-        reader = _LineReader(frames).read(html)
-    lines = reader.lines
-    if not any(line.own_characters for line in lines):
+    lines, elements = read_page(html)
+    ratios = text_to_tag_ratios(lines)
+    if not ratios.any():
         return ""
-    density = smoothed([math.log1p(line.own_characters / max(line.tags, 1)) for line in lines])
-    threshold = min(two_means_threshold(density), max(d for d, line in zip(density, lines) if line.own_characters))
-    content = [line.own_characters * (d >= threshold) for d, line in zip(density, lines)]
-    region = _region(reader.containers, [0, *accumulate(content)])
-    return "\n\n".join(line.text for line in _without_menus(lines[region]))
-
-
-def _frames(reader: _LineReader) -> Iterator[int]:
-    """The marks around a headline with more text than all that is unmarked, unless an unmarked article has text."""
-    mark = max(reader.headed, key=lambda each: each.characters, default=None)
-    before = [0, *accumulate(line.own_characters for line in reader.lines)]
-    if mark is None or mark.characters < max(before[-1], _MIN_FRAMED_CHARACTERS):
-        return
-    if any(tag in ("article", "main") and before[lines.stop] > before[lines.start] for tag, lines in reader.containers):
-        return
-    while mark:
-        yield mark.number
-        mark = mark.around
+    hints = hint_weights(lines, elements)
+    weights = hints * [LOOSE_TEXT if line.block in (*_WHOLE_PAGE, "div") else 1 for line in lines]
+    # Each line counts by its weight, so that furniture neither lifts nor lowers its neighbours.
+    density = weights * smoothed(weights * ratios) / smoothed(weights)
+    is_dense = density >= max(two_means_threshold(density), LEAST_THRESHOLD * ratios.max())
+    if (region := _region(lines, elements, is_dense, weights)) is None:
+        return ""
+    inside = slice(region.start, region.stop)
+    trust = (weights if region.tag in _WHOLE_PAGE else hints)[inside]
+    stays = is_dense[inside] | (trust > LOOSE_TEXT * trust[is_dense[inside]].max())
+    return "\n\n".join(line.text for line in _without_menus(compress(lines[inside], stays)))
 
 
-def _without_menus(lines: list[Line]) -> Iterator[Line]:
-    """The lines with text, less each stretch that consists of several links and little else."""
-    filled = (line for line in lines if line.text)
-    for is_linked, stretch in groupby(filled, lambda line: line.own_characters < line.link_characters / 2):
-        stretch = list(stretch)
-        if not is_linked or sum(line.links for line in stretch) < _LINKS_PER_MENU:
-            yield from stretch
+def text_to_tag_ratios(lines: list[Line]) -> np.ndarray:
+    """The logarithms of the ratios, in which links are no text. A heading has at least that of the line below it."""
+    ratios = np.log1p([line.own_characters / max(line.tags, 1) for line in lines])
+    for place in reversed(range(len(lines) - 1)):
+        if lines[place].block in _HEADINGS:
+            ratios[place] = ratios[place : place + 2].max()
+    return ratios
 
 
-def smoothed(values: list[float]) -> list[float]:
+def smoothed(values: np.ndarray) -> np.ndarray:
     """The values under a Gaussian kernel, which near the ends is scaled to the part that has values."""
     inner = slice(len(_KERNEL) // 2, len(_KERNEL) // 2 + len(values))
-    return (np.convolve(values, _KERNEL)[inner] / np.convolve(np.ones(len(values)), _KERNEL)[inner]).tolist()
-
-
-def two_means_threshold(values: list[float]) -> float:
-    """The border between two clusters, of which the lower is held at zero, where pure markup lies."""
-    upper = values
-    while True:
-        threshold = sum(upper) / len(upper) / 2
-        remaining = [value for value in upper if value >= threshold]
-        if len(remaining) == len(upper):
-            return threshold
-        upper = remaining
-
-
-def _region(containers: list[tuple[str, slice]], content_before: list[int]) -> slice:
-    """The lines of the article. Containers come in the order in which they end, so inner ones come first."""
-
-    def content(lines: slice) -> int:
-        return content_before[lines.stop] - content_before[lines.start]
-
-    total = content_before[-1]
-    # A page's one article is believed even if unmarked comments beside it are longer.
-    articles = sorted((lines for tag, lines in containers if tag == "article"), key=content)
-    if articles and content(articles[-1]) >= max(_REGION_SHARE * sum(map(content, articles)), _ARTICLE_SHARE * total):
-        return articles[-1]
-    holding = [(tag, lines) for tag, lines in containers if content(lines) >= _REGION_SHARE * total]
-    for tag, lines in holding:
-        if tag in ("article", "main"):
-            return lines
-    for tag, lines in holding:
-        if tag != "body" and lines.stop - lines.start > 1:
-            return lines
-    return slice(content_before.count(0) - 1, content_before.index(total))
-
-
-@dataclass(slots=True)
-class _Mark:
-    """An element that counts as furniture, with the amount of text that no mark inside it hides as well."""
+    return np.convolve(values, _KERNEL)[inner] / np.convolve(np.ones(len(values)), _KERNEL)[inner]
 
-    number: int
-    around: _Mark | None
-    may_be_frame: bool
-    characters: int = 0
-    has_headline: bool = False
 
+def two_means_threshold(values: np.ndarray) -> float:
+    """The border between two clusters.
 
-@dataclass(slots=True)
-class _Element:
-    tag: str
-    first_line: int
-    mark: _Mark | None
-
-
-class _LineReader(HTMLParser):
-    """Turns the stream of parser events into lines. It builds no tree, and holds only the open elements."""
-
-    def __init__(self, frames: Container[int] = ()):
-        super().__init__()
-        self.lines: list[Line] = []
-        self.containers: list[tuple[str, slice]] = []
-        self.headed: list[_Mark] = []
-        self._frames, self._elements = frames, 0
-        self._open, self._open_counts = [_Element("", 0, None)], Counter()
-        self._parts, self._tags, self._links, self._link_characters, self._has_furniture = [], 0, 0, 0, False
-
-    def read(self, html: str) -> _LineReader:
-        self.feed(_ENDLESS_NUMBER.sub("�", html))
-        self.close()
-        return self
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            self._end("p")
-            if self._open[-1].tag in _ENDS_OPEN.get(tag, ()):
-                self._end(self._open[-1].tag)
-        self._tags += 1
-        if tag == "br":
-            self._parts.append(" ")
-        elif tag not in _VOID and (tag != "a" or any(name == "href" for name, _ in attrs)):
-            self._elements += 1
-            self._open.append(_Element(tag, len(self.lines), self._innermost_mark(tag, attrs)))
-            self._open_counts[tag] += 1
-            self._links += tag == "a"
-            if tag == "h1":
-                self._note_headline(self._open[-1].mark)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        self._end(tag)
-
-    def handle_data(self, data: str) -> None:
-        if mark := self._open[-1].mark:
-            self._has_furniture = self._has_furniture or not data.isspace()
-            mark.characters += 0 if self._open_counts["a"] else len(data.strip())
-        else:
-            self._parts.append(data)
-            self._link_characters += len(data.strip()) if self._open_counts["a"] else 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...]>`` as browsers do; the standard parser gives up on kinds that it does not know."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-        while len(self._open) > 1:
-            self._end(self._open[-1].tag)
-
-    def _innermost_mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Mark | None:
-        """A new mark if the element that starts is furniture by itself, and otherwise the one around it, if any."""
-        if tag in ("html", "body", "main") or self._elements in self._frames:
-            return None
-        around, words = self._open[-1].mark, set()
-
-        def mark(may_be_frame: bool) -> _Mark:
-            return _Mark(self._elements, around, may_be_frame and (around is None or around.may_be_frame))
-
-        for name, value in attrs:
-            if name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
-                return mark(False)
-            # The id of a heading is made from its words, and names no role.
-            if name in ("class", "role") or name == "id" and tag in ("div", "ol", "section", "table", "td", "ul"):
-                names = filterfalse(_LAYOUT_HINT.search, (value or "").split())
-                words.update(word.lower() for each in names for word in _NAME_PART.findall(each))
-        # Inside an article, a header is its title.
-        allowed = {"header"} if self._open_counts["article"] else set()
-        is_named = not _FURNITURE_NAMES.isdisjoint(words - allowed) and not self._open_counts["pre"]
-        if tag in _FURNITURE and tag not in allowed:
-            return mark(tag in ("form", "header") and not is_named)
-        return mark(tag == "article" or not _FRAME_NAMES.isdisjoint(words)) if is_named else around
-
-    def _note_headline(self, mark: _Mark | None) -> None:
-        while mark and not mark.has_headline:
-            mark.has_headline = True
-            if mark.may_be_frame:
-                self.headed.append(mark)
-            mark = mark.around
-
-    def _end(self, tag: str) -> None:
-        """End the innermost open element of this name, if any, and all that were left open inside it."""
-        remaining = self._open_counts[tag] - 1
-        while self._open_counts[tag] > max(remaining, 0):
-            element = self._open.pop()
-            self._open_counts[element.tag] -= 1
-            if element.tag in _CONTAINERS:
-                self.containers.append((element.tag, slice(element.first_line, len(self.lines))))
-
-    def _end_line(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text or self._has_furniture:
-            self.lines.append(Line(text, self._tags, self._links, self._link_characters))
-            self._tags, self._links, self._link_characters, self._has_furniture = 0, 0, 0, False
-        self._parts = []
+    The lower centre stays below a third of the upper, so that a page of nothing but text is not cut in half.
+    """
+    threshold, tried = values.max() / 2, set()
+    while threshold not in tried:
+        tried.add(threshold)
+        upper, lower = values[values >= threshold].mean(), values[values < threshold]
+        threshold = (upper + min(lower.sum() / max(len(lower), 1), upper / 3)) / 2
+    return threshold
+
+
+def _region(lines: list[Line], elements: list[Element], is_dense: np.ndarray, weights: np.ndarray) -> Element | None:
+    """The container that agrees best with the clusters, or the article around it; None if none has content."""
+    gains = weights * [line.own_characters + HEADLINE_GAIN * (line.block == "h1") for line in lines]
+    costs = [SPARSE_COST * max(line.links, 1) for line in lines]
+    before = [0, *np.where(is_dense, np.ceil(gains), np.negative(costs)).cumsum().tolist()]
+    content_before = [0, *(is_dense & (gains > 0)).cumsum().tolist()]
+    offered = [each for each in elements if each.tag in _CONTAINERS]
+    offered = [each for each in offered if content_before[each.stop] > content_before[each.start]]
+    if not offered:
+        return None
+    balances = [before[element.stop] - before[element.start] for element in offered]
+    best, *later = offered[balances.index(max(balances)) :]
+    return next((each for each in (best, *later) if each.start <= best.start and each.tag in ("article", "main")), best)
+
+
+def _without_menus(lines: Iterable[Line]) -> Iterator[Line]:
+    """The lines, less each stretch that consists of several links and little else."""
+    for is_linked, stretch in groupby(lines, lambda line: line.own_characters < line.link_characters / 2):
+        stretch = list(stretch)
+        if not is_linked or sum(line.links for line in stretch) < _LINKS_PER_MENU:
+            yield from stretch

@@ -1,11 +1,14 @@
 """Main-text extraction on the sample pages, and on pages made up for the test."""
 
 import html
+import math
+import random
 import re
 
+import numpy as np
 import pytest
 
-from airledger.llm import queries
+from airledger.llm import html_extraction, queries
 from airledger.llm.html_extraction import main_text, smoothed, two_means_threshold, with_main_text
 from airledger.llm.tables import read_corpus
 from tests.llm.corpus import prose, with_clashes
@@ -14,16 +17,91 @@ A, B = prose(1, 80), prose(2, 60)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8)) + "</ul>"
 
 
+def _article_text(page: str) -> str:
+    blocks = re.split("</?p>|</?h1>", re.search("(?s)<article>(.*)</article>", page)[1])
+    texts = (" ".join(html.unescape(re.sub("<b>|<br>", " ", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
+
 def test_sample_pages_give_exactly_their_article(spark, sample_dir):
     expected = {}
     for page in read_corpus(spark, sample_dir, "pages").collect():
-        blocks = re.split("</?p>|</?h1>", re.search("(?s)<article>(.*)</article>", page.html)[1])
-        texts = (" ".join(html.unescape(re.sub("<b>|<br>", " ", block)).split()) for block in blocks)
-        text = "\n\n".join(filter(None, texts))
+        text = _article_text(page.html)
         expected[page.page_id] = (page.url, text, len(text))
     assert {row.page_id: row[1:] for row in queries.page_texts(spark, sample_dir).collect()} == expected
 
 
+def test_without_any_hint_in_the_markup_the_clusters_still_find_the_article(spark, sample_dir, monkeypatch):
+    pages = [row.html for row in read_corpus(spark, sample_dir, "pages").collect()]
+    bare = [re.sub("(</?)(article|nav|footer)", r"\1div", page.replace(' class="ad"', "")) for page in pages]
+
+    def share_right() -> float:
+        return np.mean([main_text(page) == _article_text(original) for page, original in zip(bare, pages)])
+
+    assert share_right() >= 0.99
+    monkeypatch.setattr(html_extraction, "two_means_threshold", lambda _: 0)
+    monkeypatch.setattr(html_extraction, "LEAST_THRESHOLD", 0)
+    assert share_right() == 0
+
+
+def test_smoothing_holds_an_article_with_dialogue_together(monkeypatch):
+    talk = [line for n in range(4) for line in ("No.", prose(n, 12))]
+    page = f"{LINKS}<div><div><p>{A}<p>{B}</div><div><p>{'<p>'.join(talk)}</div></div>"
+    assert main_text(page) == "\n\n".join([A, B, *talk])
+    monkeypatch.setattr(html_extraction, "smoothed", lambda values: values)
+    assert main_text(page) == "\n\n".join([A, B])
+
+
+def _by_plain_method(boxes: list[list[str]]) -> list[str]:
+    """The paragraphs of a page that consists of some boxes of them."""
+    texts = [text for box in boxes for text in box]
+    ratios = [math.log1p(len(text) / (1 if place else 2)) for box in boxes for place, text in enumerate(box)]
+    density = []
+    for here in range(len(ratios)):
+        near = {there: math.exp(-((there - here) ** 2) / 2) for there in range(len(ratios)) if abs(there - here) <= 3}
+        density.append(sum(ratios[there] * weight for there, weight in near.items()) / sum(near.values()))
+    threshold = max(density) / 2
+    for _ in range(100):
+        upper = np.mean([value for value in density if value >= threshold])
+        threshold = (upper + min(np.mean([value for value in density if value < threshold] or 0), upper / 3)) / 2
+    worth = iter([len(text) if value >= threshold else -80 for text, value in zip(texts, density)])
+    balances = [sum(next(worth) for _ in box) for box in boxes]
+    return texts if sum(balances) > max(balances) else boxes[balances.index(max(balances))]
+
+
+def test_random_pages_agree_with_a_plain_version_of_the_method():
+    chance, partial_pages = random.Random(0), 0
+    for _ in range(300):
+        sizes = [[chance.randint(1, top) for _ in range(chance.randint(1, 9))] for top in chance.choices([1, 30], k=3)]
+        boxes = [[prose(chance.random(), size) for size in box] for box in [*sizes, [60, 60]]]
+        chance.shuffle(boxes)
+        expected = _by_plain_method(boxes)
+        assert main_text("".join(f"<div><p>{'<p>'.join(box)}</div>" for box in boxes)) == "\n\n".join(expected)
+        partial_pages += expected in boxes
+    assert 30 < partial_pages < 270
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"<article><p>{A}<section id='social-history'><h2>Then</h2><p>No.</section></article>", [A, "Then", "No."]),
+        (f"<article><p>{A}</p><section id='related-work'><p>{B}</section></article>", [A, B]),
+        (f"<p>{A} <span class='share-price'>42 EUR</span> <i class='ad'>b</i>", [f"{A} 42 EUR b"]),
+        (f"{LINKS}<main><header><h1>T</h1></header><p>{A}</p></main>", ["T", A]),
+        (f"{LINKS}<main><header><h1>T</h1></header><article><p>{A}</p></article></main>", ["T", A]),
+        (f"{LINKS}<div><p>{B}</p><div>{f'<p>{A}' * 6}</div></div>", [B, *[A] * 6]),
+        (f"<form>{LINKS}<h2>T</h2><p>{A}</p></form>", ["T", A]),
+        (f"<form><h1>T</h1><p>{A[:239]}.</p></form>", ["T", f"{A[:239]}."]),
+        ("<form><h1>T</h1><p>Short.</p></form>", ["T", "Short."]),
+        (f"<div class='sidebar'><h1>T</h1><p>{A}</p></div>", ["T", A]),
+        (f"<div><p>{A}<p>{B}</div>{LINKS * 2}<div><p>{A.upper()}<p>{B}</div>", [A, B]),
+    ],
+    ids="history related inline title title_outside lead form form_240 form_short misnamed tie".split(),
+)
+def test_hints_and_sizes_take_nothing_from_an_article(page, blocks):
+    assert main_text(page) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
