@@ -15,11 +15,12 @@ class Automaton:
     """For each state, starting with state 0, each symbol's next state and log2 probability."""
 
     states: tuple[dict[str, tuple[int, float]], ...]
+    ending: tuple[str, ...]
 
     def log_likelihood(self, symbols: Iterable[str]) -> float:
-        """The log2 probability of exactly this sequence; minus infinity if there is no path for it."""
+        """The log2 probability of this sequence; minus infinity if there is no path for it."""
         state, total = 0, 0.0
-        for symbol in (*symbols, _END):
+        for symbol in (*symbols, *self.ending):
             if symbol not in self.states[state]:
                 return -math.inf
             state, bits = self.states[state][symbol]
@@ -33,13 +34,15 @@ class _State:
     following: dict[str, _State] = field(default_factory=dict)
 
 
-def infer(examples: Iterable[Sequence[str]], significance: float = 0.001) -> Automaton:
+def infer(examples: Iterable[Sequence[str]], significance: float = 0.001, open_ended: bool = False) -> Automaton:
     """Learn an automaton from the prefix tree of the examples (Carrasco and Oncina, 1994).
 
     The tree's states are visited from the root, the most frequent first. One that no Hoeffding test can tell
-    from a state already kept is merged into it, into the likeliest of several; any other is kept.
+    from a state already kept is merged into it, into the likeliest of several; any other is kept. An ``open_ended``
+    automaton does not learn where sequences end, and so gives their probability for a known length.
     """
-    kept = [_prefix_tree(examples)]
+    ending = () if open_ended else (_END,)
+    kept = [_prefix_tree(examples, ending)]
     margin = math.sqrt(math.log(2 / significance) / 2)
     while fringe := [(state, *edge) for state in kept for edge in state.following.items() if edge[1] not in kept]:
         parent, symbol, state = max(fringe, key=lambda edge: edge[2].counts.total())
@@ -48,17 +51,17 @@ def infer(examples: Iterable[Sequence[str]], significance: float = 0.001) -> Aut
             _fold(parent.following[symbol], state)
         else:
             kept.append(state)
-    return Automaton(tuple(_transitions(state, kept) for state in kept))
+    return Automaton(tuple(_transitions(state, kept) for state in kept), ending)
 
 
-def _prefix_tree(examples: Iterable[Sequence[str]]) -> _State:
+def _prefix_tree(examples: Iterable[Sequence[str]], ending: tuple[str, ...]) -> _State:
     root = _State()
     for example in examples:
         state = root
         for symbol in example:
             state.counts[symbol] += 1
             state = state.following.get(symbol) or state.following.setdefault(symbol, _State())
-        state.counts[_END] += 1
+        state.counts.update(ending)
     return root
 
 
@@ -67,6 +70,8 @@ def _are_compatible(kept: _State, subtree: _State, margin: float) -> bool:
     while pending:
         one, other = pending.pop()
         n, m = one.counts.total(), other.counts.total()
+        if not (n and m):
+            continue
         bound = margin * (n**-0.5 + m**-0.5)
         if any(abs(one.counts[symbol] / n - other.counts[symbol] / m) > bound for symbol in one.counts | other.counts):
             return False

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import random
 import re
+import statistics
 import string
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -61,7 +63,10 @@ PUBLISHED_FORMATS = (
 )
 
 _TOKEN = "[A-Za-z0-9+/_.=-]"
-_MIN_LENGTH, _MAX_EXAMPLE_LENGTH, _MIN_EXAMPLES = 12, 256, 8
+_MIN_EXAMPLES = 8
+# Even where all examples are equally long, lengths are taken to vary by this share.
+_LEAST_LENGTH_SPREAD = 0.03
+_MOST_BITS_PER_CHARACTER = math.log2(len(_ALPHANUMERIC + "+/_.=-"))
 # Beyond a format's prefix, an automaton sees only which of these classes a letter or digit is in.
 _CLASSES = {
     character: members
@@ -77,32 +82,41 @@ _ALPHABETS = {
 
 @dataclass(frozen=True)
 class Format:
-    """The grammar of one kind of credential."""
+    """The grammar of one kind of credential, and the normal distribution of the logarithm of its length."""
 
     prefixes: frozenset[str]
-    lengths: range
+    log_length: statistics.NormalDist
     automaton: automata.Automaton
 
     @classmethod
-    def learn(cls, examples: Iterable[str]) -> Format:
-        """Infer a format. A start that a fifth of the examples share is learned letter by letter."""
+    def learn(cls, examples: Iterable[str], lengths: Iterable[int] | None = None) -> Format:
+        """Infer a format. A start that a fifth of the examples share is learned letter by letter.
+
+        If the examples are abridged, ``lengths`` are those of the whole credentials.
+        """
         examples = sorted(set(examples))
         starts = Counter(example[:end] for example in examples for end in range(1, len(example)))
-        prefixes = frozenset(start for start, count in starts.items() if count >= max(len(examples) / 5, 5))
-        lengths = range(min(map(len, examples)), max(map(len, examples)) + 1)
-        return cls(prefixes, lengths, automata.infer(_symbols(example, prefixes) for example in examples))
+        prefixes = frozenset(start for start, uses in starts.items() if uses >= max(len(examples) / 5, 5))
+        logs = list(map(math.log, lengths or map(len, examples)))
+        log_length = statistics.NormalDist(statistics.fmean(logs), max(statistics.pstdev(logs), _LEAST_LENGTH_SPREAD))
+        automaton = automata.infer((_symbols(example, prefixes) for example in examples), open_ended=True)
+        return cls(prefixes, log_length, automaton)
+
+    def length_evidence(self, length: int) -> float:
+        """The log2 likelihood of a length against that of the usual one. So a length alone never makes a secret."""
+        return -(self.log_length.zscore(math.log(length)) ** 2) / (2 * math.log(2)) if length else -math.inf
 
     def evidence(self, candidate: str) -> float:
         """By how many bits the format explains a candidate better than chance does.
 
         Chance draws evenly from the alphabets that the candidate uses, so a word or a number gains nothing.
         """
-        if len(candidate) not in self.lengths:
-            return -math.inf
         symbols, length = _symbols(candidate, self.prefixes), len(candidate)
-        by_format = self.automaton.log_likelihood(symbols) - sum(math.log2(len(members)) for members in symbols)
+        by_format = self.automaton.log_likelihood(symbols) + self.length_evidence(length)
+        if by_format == -math.inf:
+            return by_format
         alphabet = sum(map(len, {_ALPHABETS.get(character, character) for character in candidate}))
-        return by_format + length * math.log2(alphabet * (1 + 1 / length)) + math.log2(length + 1)
+        return by_format - sum(math.log2(len(members)) for members in symbols) + length * math.log2(alphabet)
 
 
 def published_formats() -> list[Format]:
@@ -127,23 +141,35 @@ def labelled_by_rules(documents: DataFrame) -> DataFrame:
         for kind, (pattern, group, _) in RULES.items()
         if kind != "hex"
     ]
-    return texts.select(F.inline(F.array(*finds))).selectExpr("kind", "explode(found) as value")
+    values = texts.select(F.inline(F.array(*finds))).selectExpr("kind", "explode(found) as value")
+    return values.where(F.length("value") >= RULES["assign"].min_length)
 
 
-def learn_formats(credentials: DataFrame, max_examples: int = 2000) -> list[Format]:
-    """One format for each ``kind`` that has enough distinct ``value`` strings of 12 to 256 characters.
+def learn_formats(credentials: DataFrame, max_examples: int = 2000, example_ends: int = 256) -> list[Format]:
+    """One format for each ``kind`` of the ``value`` strings, which may have any length.
 
-    It is fitted on ``max_examples`` of them at most, chosen by hash, about equally many of each kind. Rows with a
-    null are ignored, repeated ones count once, and an empty table gives no format.
+    The formats are fitted on a sample of ``max_examples`` at most, chosen by hash, about equally many of each kind.
+    Of a very long credential the sample holds its length, and ``example_ends`` characters from each end. A warning
+    names the kinds that are too rare to be learned. Rows with a null or an empty value are ignored, repeated ones count
+    once, and an empty table gives no format.
     """
-    usable = credentials.select("kind", "value").dropna()
-    distinct = set_down(usable.where(F.length("value").between(_MIN_LENGTH, _MAX_EXAMPLE_LENGTH)).distinct())
+    distinct = set_down(credentials.select("kind", "value").where("kind is not null and value != ''").distinct())
+    sizes = set_down(distinct.groupBy("kind").count())
     turn = F.shiftrightunsigned(F.xxhash64("value"), 1).cast("double") * F.col("count")
-    sample = distinct.join(set_down(distinct.groupBy("kind").count()), "kind").orderBy(turn, "kind", "value")
+    ends = F.concat(F.left("value", F.lit(example_ends)), F.right("value", F.lit(example_ends)))
+    abridged = F.when(F.length("value") > 2 * example_ends, ends).otherwise(F.col("value"))
+    sample = distinct.join(sizes, "kind").select(turn, "kind", abridged, F.length("value"))
     examples = defaultdict(list)
-    for row in sample.limit(max_examples).collect():
-        examples[row.kind].append(row.value)
-    return [Format.learn(values) for values in examples.values() if len(values) >= _MIN_EXAMPLES]
+    for _, kind, *example in sample.orderBy(1, 2, 3).limit(max_examples).collect():
+        examples[kind].append(example)
+    learned = {kind: Format.learn(*zip(*rows)) for kind, rows in examples.items() if len(rows) >= _MIN_EXAMPLES}
+    if n_missed := sizes.count() - len(learned):
+        logging.getLogger(__name__).warning(
+            "%d kinds of credentials have too few examples to be learned, among them %s.",
+            n_missed,
+            sorted(examples.keys() - learned.keys()),
+        )
+    return list(learned.values())
 
 
 def with_secrets(documents: DataFrame, formats: Sequence[Format], min_evidence: float = 10) -> DataFrame:
@@ -191,7 +217,7 @@ class Scanner:
     def __init__(self, formats: Sequence[Format], min_evidence: float):
         self._formats, self._min_evidence = list(formats), min_evidence
         self._rules = [(kind, re.compile(rule.pattern, re.ASCII), rule) for kind, rule in RULES.items()]
-        shortest = min([RULES["hex"].min_length, *(each.lengths.start for each in formats)])
+        shortest = next(n for n in count(1) if n == RULES["hex"].min_length or any(self._possible_at(n)))
         # A candidate is a whole token less a closing full stop, or a part of one, as in key=value or a path.
         self._candidates = [
             re.compile(rf"{_TOKEN}{{{shortest},}}"),
@@ -226,7 +252,12 @@ class Scanner:
         return max(filter(math.isfinite, (each.evidence(candidate) for each in self._formats)), default=None)
 
     def _fits(self, candidate: str) -> bool:
-        return any(each.evidence(candidate) >= self._min_evidence for each in self._formats)
+        return any(each.evidence(candidate) >= self._min_evidence for each in self._possible_at(len(candidate)))
+
+    def _possible_at(self, length: int) -> Iterator[Format]:
+        """The formats for which some token of this length could have enough evidence."""
+        needed = self._min_evidence - length * _MOST_BITS_PER_CHARACTER
+        return (each for each in self._formats if each.length_evidence(length) >= needed)
 
 
 def _symbols(value: str, prefixes: frozenset[str]) -> list[str]:

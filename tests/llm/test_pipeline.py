@@ -45,5 +45,12 @@ def test_a_stage_passes_a_clean_row_on_with_all_its_columns(spark, no_rows, stag
     assert result.dtypes == docs.dtypes and result.collect() == docs.collect()
 
 
+def test_a_secret_at_the_end_of_a_very_long_text_is_redacted(spark, no_rows):
+    start = f"{prose(0, 300_000)} password="
+    docs = spark.createDataFrame([(1, f"{start}made-up-for-the-test", None, None, None)], SCHEMAS["documents"])
+    (row,) = corpus_pipeline.redact(spark, docs, no_rows).collect()
+    assert (row.text, row.n_chars) == (f"{start}[SECRET]", len(start) + 8)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, no_rows):
     assert corpus_pipeline.run(spark, no_rows).collect() == []

@@ -75,6 +75,21 @@ def test_a_format_labelled_in_the_corpus_is_redacted_where_it_stands_alone(spark
     assert [row.text for row in redacted.collect()] == expected
 
 
+@pytest.mark.parametrize("length", [300, 5000])
+def test_long_credentials_are_learned_and_found_at_lengths_not_seen(spark, length):
+    labelled = [f"token={_made_up(seed, length=length)}" for seed in range(60)]
+    bare = [f"use {_made_up(seed, length=length + seed % 5)} here" for seed in range(100, 120)]
+    rows = documents(spark, [*bare, *labelled])
+    redacted = secret_scan.redact_secrets(rows, secret_scan.corpus_formats(rows)).collect()
+    assert [row.text for row in redacted] == ["use [SECRET] here"] * 20 + ["token=[SECRET]"] * 60
+
+
+def test_kinds_with_too_few_examples_are_reported(spark, caplog):
+    rows = [*(("usual", _made_up(seed)) for seed in range(20)), ("rare", _made_up(0)), (None, "x"), ("empty", "")]
+    assert len(secret_scan.learn_formats(spark.createDataFrame(rows, "kind string, value string"))) == 1
+    assert "1 kinds" in caplog.text and "['rare']" in caplog.text
+
+
 def test_the_spans_of_the_rules_are_scored_too(spark):
     rows = documents(spark, [f"token={_made_up(1, 'ghp_', 36)}. Order 1234567890123456, {_made_up(2, 'npm_', 36)}"])
     key, number, alone = secret_scan.with_secrets(rows, secret_scan.published_formats()).first().secrets
