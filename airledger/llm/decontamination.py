@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 
 import ahocorasick
+import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.tables import columns_except
 from airledger.llm.texts import Kernel, whole_text, with_text_columns
-from airledger.session import cut_lineage
+from airledger.session import output_folder
 
 # Kana and Han characters, which are written without spaces, each count as a word.
 _UNSPACED = "぀-ヿ㐀-鿿"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|\w")
-_MATCHES = "array<struct<item_id: bigint, edits: int>>"
+_MATCHES = "array<struct<item_id: bigint, edits: int, is_short: boolean>>"
+_MAX_BROADCAST_MATCHES = 200_000
+# A piece that more items share is avoided where they allow it, and otherwise screened for all of them at once.
+_CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class Matching:
 
     # Of an item's words, so many in a hundred may be replaced, dropped or inserted.
     error_percent: int = 25
-    # A shorter item is an everyday phrase, whose presence proves nothing.
+    # A shorter item may be an everyday phrase. It is reported like any other, but contaminates no document.
     min_item_words: int = 5
     # The benchmark is broadcast in shards of about this size. It bounds memory and changes no result.
     bytes_per_shard: int = 4 * 2**20
@@ -42,20 +46,23 @@ def with_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
     """Add ``contaminated``, and as ``matches`` the ``item_id`` and fewest ``edits`` of each item in the whole ``text``.
 
     Texts are compared as :func:`words`, so case, punctuation and spacing do not matter. An item matches if some
-    stretch of the document is within its budget of word edits. Null and empty texts match nothing, on either
-    side. Repeated items count once, repeated documents each get their result, and null ids are passed on.
+    stretch of the document is within its budget of word edits. A match that ``is_short`` does not count as
+    contamination. Null and empty texts match nothing, on either side. Repeated items count once, repeated documents
+    each get their result, and null ids are passed on.
 
-    The corpus is never shuffled. A benchmark of several shards takes one pass per shard, with the rows written to
-    the shared folder in between, so that a task holds one shard at a time.
+    A task holds one shard of the benchmark at a time, so the texts are read once per shard. Between those passes only
+    matches are stored, and the corpus is shuffled only if they are too many to broadcast.
     """
     others = columns_except(documents.columns, ["contaminated", "matches"])
-    rows = documents.select(*others, F.array().cast(_MATCHES).alias("matches"))
-    for number, shard in enumerate(_shards(benchmark, matching.bytes_per_shard)):
-        rows = cut_lineage(rows) if number else rows
-        # Until the last pass is done, the verdict's column holds what a pass has found.
-        searched = with_text_columns(rows, f"contaminated {_MATCHES}", partial(_searcher, shard, matching))
-        rows = searched.select(*others, F.sort_array(F.array_union("matches", "contaminated")).alias("matches"))
-    return rows.select(*others, (F.size("matches") > 0).alias("contaminated"), "matches")
+    *earlier, last = _shards(benchmark, matching.bytes_per_shard)
+    rows = _searched(documents.select("text", F.struct(*others).alias("row")), _broadcast(last), matching)
+    matches = F.col("matches")
+    if earlier:
+        rows = rows.join(_matches_by_text(documents, earlier, matching), _text_digest() == F.col("digest"), "left")
+        matches = F.concat(matches, F.coalesce("earlier", F.array()))
+    return rows.withColumn("matches", F.sort_array(F.array_distinct(matches))).select(
+        "row.*", F.exists("matches", lambda match: ~match["is_short"]).alias("contaminated"), "matches"
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -95,21 +102,31 @@ class ItemIndex:
     """Benchmark items cut into one piece more than they may have edits, so that a match leaves one intact."""
 
     def __init__(self, items: Iterable[tuple[int | None, str]], matching: Matching):
-        self._items, owners = [], defaultdict(list)
-        for item_id, text in items:
-            if len(item := words(text)) >= max(matching.min_item_words, 1):
-                budget = min(len(item) * matching.error_percent // 100, len(item) - 1)
-                cuts = [len(item) * part // (budget + 1) for part in range(budget + 2)]
-                for start, end in zip(cuts, cuts[1:]):
-                    owners[_spaced(item[start:end])].append((len(self._items), end))
-                self._items.append((item_id, item, budget))
+        worded = ((item_id, list(map(sys.intern, words(text)))) for item_id, text in items)
+        self._min_words = matching.min_item_words
+        self._items = [
+            (item_id, item, min(len(item) * matching.error_percent // 100, len(item) - 1))
+            for item_id, item in worded
+            if item
+        ]
         self._pieces = ahocorasick.Automaton()
-        for piece, places in owners.items():
-            self._pieces.add_word(piece, places)
+        for piece, places in self._owners().items():
+            self._pieces.add_word(piece, _Crowd(places, self._items) if len(places) > _CROWD else places)
         self._pieces.make_automaton()
 
-    def search(self, text: str) -> list[tuple[int | None, int]]:
-        """The id and fewest edits of each item that matches."""
+    def _owners(self) -> dict[str, list[tuple[int, int]]]:
+        """For each piece, the numbers of its items and where in them it ends."""
+        uses = Counter(piece for _, item, budget in self._items for piece, _ in _cut(item, range(len(item)), budget))
+        owners = defaultdict(list)
+        for number, (_, item, budget) in enumerate(self._items):
+            pieces = _cut(item, range(len(item)), budget)
+            rare = [place for piece, places in pieces if uses[piece] <= _CROWD for place in places]
+            for piece, places in _cut(item, rare, budget) if 2 * (budget + 1) <= len(rare) < len(item) else pieces:
+                owners[piece].append((number, places.stop))
+        return owners
+
+    def search(self, text: str) -> list[tuple[int | None, int, bool]]:
+        """The id and fewest edits of each item that matches, and whether it is short."""
         found = words(text)
         hits = list(self._pieces.iter(_spaced(found))) if self._items else []
         if not hits:
@@ -117,17 +134,43 @@ class ItemIndex:
         word_ends, starts = list(accumulate(len(word) + 1 for word in found)), defaultdict(set)
         for last_character, places in hits:
             end = bisect_right(word_ends, last_character)
-            for number, end_in_item in places:
+            for number, end_in_item in places.possible(found, end) if isinstance(places, _Crowd) else places:
                 starts[number].add(end - end_in_item)
         matches = []
         for number, aligned in starts.items():
             item_id, item, budget = self._items[number]
             windows = _merged((max(start - budget, 0), start + len(item) + budget) for start in sorted(aligned))
-            if (edits := min(fewest_edits(item, found[start:end]) for start, end in windows)) <= budget:
-                matches.append((item_id, edits))
+            stretches = (found[start:end] for start, end in windows)
+            # Each word of the item that a stretch lacks takes an edit.
+            close = (each for each in stretches if sum(map(set(each).__contains__, item)) >= len(item) - budget)
+            if (edits := min((fewest_edits(item, each) for each in close), default=len(item))) <= budget:
+                matches.append((item_id, edits, len(item) < self._min_words))
         return matches
 
 
+def _cut(item: list[str], telling: Sequence[int], budget: int) -> list[tuple[str, range]]:
+    """The pieces of an item with their places, each of which has an equal share of the ``telling`` places."""
+    inner = (telling[len(telling) * part // (budget + 1)] for part in range(1, budget + 1))
+    return [(_spaced(item[start:end]), range(start, end)) for start, end in pairwise([0, *inner, len(item)])]
+
+
+class _Crowd:
+    """The many items that share one piece, with their words in one array."""
+
+    def __init__(self, places: list[tuple[int, int]], items: list[tuple]):
+        _, owners, budgets = zip(*(items[number] for number, _ in places))
+        lengths, self._places, self._numbers = np.array(list(map(len, owners))), places, {}
+        self._words = np.array([self._numbers.setdefault(word, len(self._numbers)) for word in chain(*owners)])
+        self._starts, self._needed, self._reach = lengths.cumsum() - lengths, lengths - budgets, max(lengths + budgets)
+
+    def possible(self, found: list[str], end: int) -> list[tuple[int, int]]:
+        """The places of those items that have enough of their words around a hit."""
+        is_near = np.zeros(len(self._numbers) + 1, np.int32)
+        is_near[[self._numbers.get(word, -1) for word in found[max(end - self._reach, 0) : end + self._reach]]] = 1
+        n_near = np.add.reduceat(is_near[self._words], self._starts)
+        return [self._places[each] for each in np.flatnonzero(n_near >= self._needed)]
+
+
 def _spaced(found: Sequence[str]) -> str:
     return f" {' '.join(found)} "
 
@@ -143,15 +186,38 @@ def _merged(windows: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     yield start, end
 
 
-def _shards(benchmark: DataFrame, bytes_per_shard: int) -> Iterator[Broadcast]:
+def _shards(benchmark: DataFrame, bytes_per_shard: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + 8)).first()
     count = -(-(size or 1) // bytes_per_shard)
-    for number in range(count):
-        shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(list(map(tuple, shard.collect())))
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
+
+
+def _broadcast(shard: DataFrame) -> Broadcast:
+    return shard.sparkSession.sparkContext.broadcast(list(map(tuple, shard.collect())))
+
+
+def _searched(texts: DataFrame, items: Broadcast, matching: Matching) -> DataFrame:
+    def make_kernel() -> Kernel:
+        index = ItemIndex(items.value, matching)
+        return lambda part: [list(map(index.search, part.to_pylist()))]
+
+    return with_text_columns(texts, f"matches {_MATCHES}", make_kernel)
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _searcher(shard: Broadcast, matching: Matching) -> Kernel:
-    index = ItemIndex(shard.value, matching)
-    return lambda texts: [list(map(index.search, texts.to_pylist()))]
+def _matches_by_text(documents: DataFrame, shards: list[DataFrame], matching: Matching) -> DataFrame:
+    """The ``digest`` of each text that holds items of the shards, and as ``earlier`` its matches."""
+    spark = documents.sparkSession
+    path = output_folder(spark, None, "benchmark_matches")
+    for items in map(_broadcast, shards):
+        found = _searched(documents.select("text"), items, matching).where("size(matches) > 0")
+        found = found.select(_text_digest().alias("digest"), "matches").select("digest", F.explode("matches"))
+        found.write.mode("append").parquet(path)
+        items.destroy()
+    matches = spark.read.schema(found.schema).parquet(path).distinct()
+    by_text = matches.groupBy("digest").agg(F.collect_list("col").alias("earlier"))
+    return F.broadcast(by_text) if matches.count() <= _MAX_BROADCAST_MATCHES else by_text

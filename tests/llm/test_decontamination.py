@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from airledger.llm import decontamination
 from airledger.llm.decontamination import ItemIndex, Matching, drop_contaminated, fewest_edits, with_contamination
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, with_words_changed
 
@@ -24,19 +25,30 @@ def test_bit_parallel_distance_equals_the_table():
         assert fewest_edits(pattern, text) == _by_table(pattern, text)
 
 
-def test_the_index_misses_no_item_within_its_budget():
+@pytest.mark.parametrize(("n_items", "stem", "n_texts"), [(25, [], 200), (150, ["b", "a", "c", "a"], 40)])
+def test_the_index_misses_no_item_within_its_budget(n_items, stem, n_texts):
     chance, vocabulary, found = random.Random(1), ["a", "ab", "b", "é", "c"], 0
-    items = [chance.choices(vocabulary, k=chance.randint(5, 16)) for _ in range(25)]
+    items = [stem + chance.choices(vocabulary, k=chance.randint(1, 16)) for _ in range(n_items)]
     index = ItemIndex(enumerate(map(" ".join, items)), Matching())
-    for _ in range(200):
-        text = chance.choices(vocabulary, k=chance.randrange(60))
-        distances = [(number, _by_table(item, text)) for number, item in enumerate(items)]
-        expected = [(number, edits) for number, edits in distances if edits <= len(items[number]) // 4]
+    for _ in range(n_texts):
+        garbled = [chance.choice(vocabulary) if chance.random() < 0.3 else word for word in chance.choice(items)]
+        text = chance.choices(vocabulary, k=chance.randrange(60)) + garbled
+        distances = [(number, _by_table(item, text), len(item) < 5) for number, item in enumerate(items)]
+        expected = [match for match in distances if match[1] <= len(items[match[0]]) // 4]
         assert sorted(index.search(" ".join(text))) == expected
-        found += len(expected)
+        found += sum(not is_short for *_, is_short in expected)
     assert found > 50
 
 
+def test_a_stem_that_all_items_share_starts_no_needless_verification(monkeypatch):
+    stem, verified = "which of the following", []
+    items = [(n, f"{stem} {prose(n, 16 if n % 2 else 3)}") for n in range(2000)]
+    index = ItemIndex(items, Matching())
+    monkeypatch.setattr(decontamination, "fewest_edits", lambda *pair: verified.append(pair) or fewest_edits(*pair))
+    assert index.search(f"{prose('a')} {stem} {prose('b')} {items[7][1]} {items[8][1]}") == [(7, 0, 0), (8, 0, 0)]
+    assert len(verified) == 2
+
+
 @pytest.mark.parametrize("bytes_per_shard", [2**20, 200])
 def test_planted_items_are_found_and_clean_documents_left_alone(spark, bytes_per_shard):
     item, unspaced = prose("item", 20), "这是一个没有空格的测试问题"
@@ -51,10 +63,18 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark, bytes_per
     rows = with_clashes(documents(spark, [*planted, *ODD_TEXTS]), "Matches", "contaminated")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     checked = with_contamination(rows, benchmark, Matching(bytes_per_shard=bytes_per_shard)).orderBy("doc_id").collect()
-    assert [list(map(tuple, row.matches)) for row in checked] == [*planted.values(), *[[]] * len(ODD_TEXTS)]
+    telling = [[match[:2] for match in row.matches if not match.is_short] for row in checked]
+    assert telling == [*planted.values(), *[[]] * len(ODD_TEXTS)]
+    assert [(row.text, *match) for row in checked for match in row.matches if match.is_short] == [("one", 4, 0, True)]
     assert [row.doc_id for row in checked if row.contaminated] == [0, 1, 2, 4]
 
 
+def test_the_caller_decides_whether_a_short_item_contaminates(spark):
+    benchmark = spark.createDataFrame([(1, "capital of New Zealand")], "item_id bigint, text string")
+    rows = documents(spark, [f"{prose(0)} Capital of New Zealand?"])
+    assert [drop_contaminated(rows, benchmark, Matching(min_item_words=n)).count() for n in (5, 4)] == [1, 0]
+
+
 def test_dropping_keeps_columns_and_copes_with_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, prose(0, 20))], "item_id bigint, text string")
     rows = with_clashes(documents(spark, [prose(0), prose(0), prose(1), prose(1)], [1, None, 2, 2]), "matches")
