@@ -64,12 +64,12 @@ def judge_quality(
     A document fails the base rules if it has under 50 words, or if over half of them lie in repeated windows
     of three; so null and empty texts fail. The others are kept unless they exceed a cutoff that
     :func:`calibrate` has certified from ``labels`` (``doc_id``, ``quality`` 1 for good or 0). A value equal to its
-    cutoff passes. Without enough labels, no cutoff is certified and the base rules alone decide.
+    cutoff passes. ``certified`` tells whether a row's stratum has any cutoff; if not, the base rules alone decide.
 
     A null stratum is a stratum like any other. Null labels are ignored, and of contradicting ones the good
     one counts. Repeated rows are each judged, and a row without an id is judged but has no label.
     """
-    verdicts = [*MEASURES, "base_failed", "failed_rules", "kept"]
+    verdicts = [*MEASURES, "base_failed", "certified", "failed_rules", "kept"]
     return _judged(documents, labels, stratum, risk, columns_except(keep, verdicts)).select("row.*", *verdicts)
 
 
@@ -91,7 +91,7 @@ def _judged(documents: DataFrame, labels: DataFrame, stratum: str, risk: Risk, c
     failures = [F.when(_level(rule) > F.col("levels")[name], name) for name, rule in RULES.items()]
     return (
         measured.join(cutoffs, "stratum", "left")
-        .withColumn("failed_rules", F.array_compact(F.array(*failures)))
+        .withColumns({"certified": F.isnotnull("levels"), "failed_rules": F.array_compact(F.array(*failures))})
         .withColumn("kept", F.expr("not base_failed and size(failed_rules) = 0"))
     )
 
@@ -143,7 +143,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     the tests of all strata and rules share the error probability by Bonferroni's. The guarantee therefore holds
     for all certified cutoffs at once, and of those the most useful is taken; of equals, the middle one.
 
-    Strata with too few good labels to certify anything are ``pooled``, and the guarantee is for their pool.
+    A cutoff rests on its own stratum's labels alone, so a stratum with too few of them gets none.
     """
     verdicts = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("good"))
     levels = [F.struct(F.lit(name).alias("rule"), _level(rule).alias("level")) for name, rule in RULES.items()]
@@ -154,16 +154,11 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
         .groupBy("stratum", "rule", "level")
         .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad"))
     )
-    strata = set_down(measured.select("stratum").distinct())
-    sizes = counts.groupBy("stratum").agg((F.sum("good") / len(RULES)).alias("n_good"))
+    # Strata that could pass no test even on their own take no share of the error probability (Tarone, 1990).
     largest_risk = risk.max_false_rejection * max(rule.risk_share for rule in RULES.values())
-    enough = math.log(_significance(risk, sizes.count()), 1 - largest_risk)
-    pooled = F.coalesce(F.col("n_good") < enough, F.lit(True))
-    group = F.struct(pooled.alias("pooled"), F.when(~pooled, F.col("stratum")).alias("stratum"))
-    groups = set_down(strata.join(sizes, "stratum", "left").select("stratum", group.alias("group")))
-    significance = _significance(risk, groups.select("group").distinct().count())
-    chosen = _chosen(counts.join(groups, "stratum"), risk, significance)
-    return groups.join(chosen, "group").select("stratum", "group.pooled", *chosen.drop("group").columns)
+    enough = math.log(_significance(risk, 1), 1 - largest_risk)
+    sizes = counts.groupBy("stratum").agg((F.sum("good") / len(RULES)).alias("n_good"))
+    return _chosen(counts, risk, _significance(risk, sizes.where(F.col("n_good") >= enough).count()))
 
 
 def _significance(risk: Risk, strata: int) -> float:
@@ -175,13 +170,13 @@ def _chosen(counts: DataFrame, risk: Risk, significance: float) -> DataFrame:
         pairs = [F.lit(item) for name, rule in RULES.items() for item in (name, getattr(rule, field))]
         return F.create_map(*pairs)[F.col("rule")]
 
-    every_level = counts.select("group", "rule").distinct()
+    every_level = counts.select("stratum", "rule").distinct()
     every_level = every_level.selectExpr("*", f"explode(sequence(0, {CUTOFFS_PER_RULE})) as level", "0 good", "0 bad")
-    ladder = Window.partitionBy("group", "rule")
+    ladder = Window.partitionBy("stratum", "rule")
     above = ladder.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     tested = (
-        every_level.unionByName(counts.drop("stratum"))
-        .groupBy("group", "rule", "level")
+        every_level.unionByName(counts)
+        .groupBy("stratum", "rule", "level")
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .withColumn("n_good", F.sum("good").over(ladder))
         .withColumns({"good_rejected": F.sum("good").over(above), "bad_rejected": F.sum("bad").over(above)})
@@ -196,9 +191,9 @@ def _chosen(counts: DataFrame, risk: Risk, significance: float) -> DataFrame:
         tested.where(F.col("p_value") <= significance)
         .withColumn("best", F.max("gain").over(ladder))
         .where("gain = best")
-        .groupBy("group", "rule")
+        .groupBy("stratum", "rule")
         .agg(F.sort_array(F.collect_list(details)).alias("equals"))
-        .selectExpr("group", "rule", "inline(slice(equals, int(size(equals) div 2) + 1, 1))")
+        .selectExpr("stratum", "rule", "inline(slice(equals, int(size(equals) div 2) + 1, 1))")
     )
 
 

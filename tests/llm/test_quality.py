@@ -4,10 +4,11 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import quality_rules, queries
+from airledger.llm import quality_classifier, quality_rules, queries
 from airledger.llm.quality_classifier import score_quality
 from airledger.llm.queries_sql import TEXT_MEASURES_SQL
 from airledger.llm.tables import read_corpus
@@ -57,6 +58,7 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_can_certify(spark):
         "blurred": ([(0, 392), (20, 8)], [(20, 300)]),
         None: ([(0, 150)], [(10, 10)]),
         "rare": ([(0, 150)], []),
+        "formulas": ([(40, 4)], []),
     }
     kinds = [
         (name, quality, symbols)
@@ -77,9 +79,39 @@ def test_each_stratum_gets_the_cutoff_that_its_labels_can_certify(spark):
         ("blurred", 0, 392),
         ("blurred", 20, 308),
         (None, 0, 150),
+        (None, 10, 10),
         ("rare", 0, 150),
+        ("formulas", 40, 4),
         ("unseen", 5, 2),
+        ("unseen", 6, 1),
     }
+    certified = quality_rules.judge_quality(table, labels, keep=["lang"]).where("certified")
+    assert set(rows_of(certified, "lang")) == {("prose",), ("code",)}
+
+
+def test_cutoffs_equal_those_of_an_exhaustive_search(spark):
+    chance, sizes = random.Random(0), {"a": 3000, "b": 900, "c": 400, "d": 100}
+    rows = [
+        (stratum, good, min(int(chance.expovariate(1 / (2 if good else 25))), 90))
+        for stratum, size in sizes.items()
+        for good in chance.choices([1, 0], [4, 1], k=size)
+    ]
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["doc_id", "stratum", "quality", "n"])
+    measures = {name: F.lit(0) for name in quality_rules.MEASURES} | {"n_words": F.lit(100), "n_symbols": F.col("n")}
+    found = quality_rules.calibrate(table.withColumns(measures).withColumn("base_failed", F.lit(False)), table)
+
+    expected = []
+    for stratum in sizes:
+        good, bad = ([n for *kind, n in rows if kind == [stratum, quality]] for quality in (1, 0))
+        gains = {}
+        for level in range(quality_rules.CUTOFFS_PER_RULE):
+            lost, size = sum(n > level for n in good), len(good)
+            tail = Fraction(sum(math.comb(size, k) * 3**k * 97 ** (size - k) for k in range(lost + 1)), 100**size)
+            if tail <= Fraction(5, 100) / (3 * len(quality_rules.RULES)):
+                gains[level] = sum(n > level for n in bad) - 10 * lost
+        if best := [level for level, gain in gains.items() if gain == max(*gains.values(), 3)]:
+            expected.append((stratum, "symbols", best[len(best) // 2]))
+    assert rows_of(found, "stratum", "rule", "level") == expected and len(expected) == 3
 
 
 def test_rules_on_an_empty_table(spark):
@@ -109,6 +141,32 @@ def test_the_prior_is_estimated_and_unlabelled_junk_is_told_apart(spark, n_good)
     assert sum((row.score >= 0.3) == (row.doc_id < n_good) for row in scores) >= 970
 
 
+def test_cells_give_the_risk_gradient_and_prior_of_the_single_rows(spark):
+    texts = [prose(n) if n % 4 else prose(n).replace(" ", " | ", n % 50) for n in range(800)]
+    features = np.array([quality_classifier.style_features(text) for text in texts])
+    is_trusted = np.arange(800) % 4 == 1
+    rows = spark.createDataFrame(
+        zip(range(800), features.tolist(), is_trusted.tolist()), ["doc_id", "features", "is_trusted"]
+    )
+    model = quality_classifier.fit(rows, max_sample=300)
+    score_bins, cells = quality_classifier._summarise(rows, model)
+
+    def risk_and_gradient(terms: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray) -> list[float]:
+        scores = 1 / (1 + np.exp(-terms @ model.weights - model.bias))
+        good, anyone = model.prior * trusted / trusted.sum(), unlabelled / unlabelled.sum()
+        risk = good @ (1 - scores) + max((anyone - good) @ scores, 0)
+        return [risk, *((anyone - 2 * good) * scores * (1 - scores)) @ terms]
+
+    by_rows = risk_and_gradient(model.terms(features), is_trusted, np.ones(800))
+    assert len(cells.terms) < 600 and risk_and_gradient(*cells) == pytest.approx(by_rows, abs=1e-4)
+
+    ranked = is_trusted[np.argsort(-model.terms(features) @ model.weights)]
+    margin = math.sqrt(math.log(40) / 1600) + math.sqrt(math.log(40) / 400)
+    tops = [(top / 800, ranked[:top].sum() / 200) for top in range(1, 801) if ranked[:top].any()]
+    everyone, trusted = min(tops, key=lambda shares: (shares[0] + margin) / shares[1])
+    assert quality_classifier._estimate_prior(score_bins, cells) == pytest.approx(everyone / trusted, abs=0.005)
+
+
 def test_quality_is_whatever_the_trusted_documents_are_like(spark, sample_dir):
     labels = read_corpus(spark, sample_dir, "labels")
     scores = score_quality(read_corpus(spark, sample_dir, "documents"), labels.where("quality = 0 and doc_id % 3 > 0"))
