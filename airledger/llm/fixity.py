@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger.llm.tables import set_down
-from airledger.llm.warc import extents, warc_files
+from airledger.llm.warc import extents, replica_files
 from airledger.session import cut_lineage, output_folder
 
 # For each level, the number of low bits by which the offsets within one node differ.
@@ -41,7 +41,10 @@ _NODES_PER_BATCH = 10_000
 
 
 def merkle_trees(spark: SparkSession, replica: str, target: str | None = None) -> DataFrame:
-    """Read every WARC file of a replica once, and store the nodes of their trees in a new table, by level."""
+    """Read every file of a replica once, and store the nodes of their trees in a new table, by level.
+
+    Files that are no WARC, such as indexes, are hashed by offset ranges alone.
+    """
 
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -50,7 +53,7 @@ def merkle_trees(spark: SparkSession, replica: str, target: str | None = None) -
             yield pa.record_batch(list(zip(*part)), schema=_NODES)
 
     folder, schema = output_folder(spark, target, "merkle_trees"), from_arrow_schema(_NODES)
-    warc_files(spark, replica).mapInArrow(hash_files, schema).write.partitionBy("level").parquet(folder)
+    replica_files(spark, replica).mapInArrow(hash_files, schema).write.partitionBy("level").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 
 

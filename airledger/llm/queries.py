@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from airledger.llm.token_counts import with_token_counts
 from airledger.llm.token_files import read_token_files, write_token_files
 from airledger.llm.vector_codes import train_quantiser
 from airledger.llm.warc import read_warc, write_warc
-from airledger.session import output_folder
+from airledger.session import output_folder, shared_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -61,7 +62,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the rules calibrated for its language."""
     judged = judge_quality(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rules", "certified")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +139,15 @@ def warc_audit(spark: SparkSession, data_dir: str, *, replica: str) -> DataFrame
     return fixity.audit(fixity.merkle_trees(spark, data_dir), fixity.merkle_trees(spark, replica))
 
 
+def archive_and_audit(pages: DataFrame, replicate: Callable[[str, str], None], target: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, let ``replicate(source, replica)`` copy the folder, and audit the copy."""
+    spark = pages.sparkSession
+    folder = shared_path(spark, output_folder(spark, target, "warc"))
+    write_warc(pages, [f"{folder}/first"])
+    replicate(f"{folder}/first", f"{folder}/second")
+    return warc_audit(spark, f"{folder}/first", replica=f"{folder}/second")
+
+
 JOBS = (
     secret_spans,
     quality_scores,

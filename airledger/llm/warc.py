@@ -1,4 +1,4 @@
-"""Web pages as WARC files, with each record in a gzip member of its own."""
+"""Web pages as WARC files. They are written with each record in a gzip member of its own, and read plain too."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ from airledger.sources.listing import list_files
 _GZIP_START, _GZIP_WINDOW = b"\x1f\x8b\x08", 31
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _BLANK_LINE
-_READ_BYTES, _STEP_BYTES, _RECORDS_PER_BATCH = 4 * 2**20, 8192, 256
+_READ_BYTES, _STEP_BYTES, _RANGE_BYTES, _RECORDS_PER_BATCH = 4 * 2**20, 8192, 2**16, 256
+_PLAIN_HEAD = re.compile(rb"(?is)WARC/[0-9.]+(?:\r\n.*?)??\r\nContent-Length:[ \t]*([0-9]{1,18})(?:[ \t\r].*)?")
 _PAGES = pa.schema(
     {
         "file": pa.string(),
@@ -116,20 +117,26 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         for part in batched(rows, _RECORDS_PER_BATCH):
             yield pa.record_batch(list(zip(*part)), schema=_PAGES)
 
-    return warc_files(spark, folder).mapInArrow(read_files, from_arrow_schema(_PAGES))
+    archives = replica_files(spark, folder).where("path ilike any ('%.warc', '%.warc.gz')")
+    return archives.mapInArrow(read_files, from_arrow_schema(_PAGES))
 
 
-def warc_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The qualified ``path`` of each ``*.warc.gz`` below a folder, and as ``file`` its path from there."""
-    found = list_files(spark, folder).where("path ilike '%.warc.gz'")
-    return found.selectExpr("path", f"substr(path, {len(folders.qualified(spark, folder)) + 2}) as file")
+def replica_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The qualified ``path`` of each file below a folder, and as ``file`` its path from there."""
+    below = f"substr(path, {len(folders.qualified(spark, folder)) + 2}) as file"
+    return list_files(spark, folder).selectExpr("path", below)
 
 
 def extents(path: str) -> Iterator[Extent]:
-    """The records and damaged stretches that make up a file, in order. It is streamed, and never held whole."""
+    """The records and damaged stretches that make up a file, in order. It is streamed, and never held whole.
+
+    In a file that is named neither ``*.warc`` nor ``*.warc.gz``, each 64 KiB count as a record without content.
+    """
     file_system, location = folders.in_task(path)
+    name = path.lower()
+    kind = _GzipReader if name.endswith(".warc.gz") else _PlainReader if name.endswith(".warc") else _Reader
     with file_system.open_input_file(location) as source:
-        reader, offset = _Reader(source), 0
+        reader, offset = kind(source), 0
         while offset < source.size():
             extent = reader.record_at(offset) or reader.damage_at(offset)
             yield extent
@@ -137,13 +144,35 @@ def extents(path: str) -> Iterator[Extent]:
 
 
 class _Reader:
+    start_mark = b""
+
     def __init__(self, source: pa.NativeFile):
         self._source, self._size, self._start, self._buffer = source, source.size(), 0, b""
 
-    def _read(self, offset: int) -> bytes:
-        if offset < self._start or min(offset + _STEP_BYTES, self._size) > self._start + len(self._buffer):
-            self._start, self._buffer = offset, self._source.read_at(min(_READ_BYTES, self._size - offset), offset)
-        return self._buffer[offset - self._start : offset - self._start + _STEP_BYTES]
+    def _read(self, offset: int, length: int = _STEP_BYTES) -> bytes:
+        if offset < self._start or min(offset + length, self._size) > self._start + len(self._buffer):
+            wanted = min(max(_READ_BYTES, length), self._size - offset)
+            self._start, self._buffer = offset, self._source.read_at(wanted, offset)
+        return self._buffer[offset - self._start : offset - self._start + length]
+
+    def record_at(self, offset: int) -> Extent | None:
+        stored = self._read(offset, _RANGE_BYTES)
+        return Extent(offset, len(stored), hashlib.sha256(stored).digest(), b"")
+
+    def damage_at(self, offset: int) -> Extent:
+        """All bytes from here up to the next whole record."""
+        digest, end = hashlib.sha256(), offset
+        while (stored := self._read(end)) and not (end > offset and self.record_at(end)):
+            # A start mark may lie across the end of what was read, so its last bytes are looked at again.
+            found = stored.find(self.start_mark, 1)
+            step = found if found > 0 else max(len(stored) - len(self.start_mark), 1)
+            digest.update(stored[:step])
+            end += step
+        return Extent(offset, end - offset, digest.digest(), None)
+
+
+class _GzipReader(_Reader):
+    start_mark = _GZIP_START
 
     def record_at(self, offset: int) -> Extent | None:
         """The record that starts here, if it unpacks whole and passes its CRC."""
@@ -160,16 +189,24 @@ class _Reader:
         is_whole = inflater.eof and record.startswith(b"WARC/")
         return Extent(offset, end - offset, digest.digest(), record) if is_whole else None
 
-    def damage_at(self, offset: int) -> Extent:
-        """All bytes from here up to the next whole record."""
-        digest, end = hashlib.sha256(), offset
-        while (stored := self._read(end)) and not (end > offset and self.record_at(end)):
-            # A start mark may lie across the end of what was read, so its last bytes are looked at again.
-            found = stored.find(_GZIP_START, 1)
-            step = found if found > 0 else max(len(stored) - len(_GZIP_START), 1)
-            digest.update(stored[:step])
-            end += step
-        return Extent(offset, end - offset, digest.digest(), None)
+
+class _PlainReader(_Reader):
+    start_mark = b"WARC/"
+
+    def record_at(self, offset: int) -> Extent | None:
+        """The record that starts here, if it ends where its header says."""
+        if self._read(offset, len(self.start_mark)) != self.start_mark:
+            return None
+        length = _STEP_BYTES
+        while _BLANK_LINE not in (start := self._read(offset, length)) and length < _READ_BYTES:
+            length *= 2
+        if not (head := _PLAIN_HEAD.fullmatch(start.partition(_BLANK_LINE)[0])):
+            return None
+        length = head.end() + int(head[1]) + 2 * len(_BLANK_LINE)
+        if offset + length > self._size or not self._read(offset + length - len(_BLANK_LINE)).startswith(_BLANK_LINE):
+            return None
+        record = self._read(offset, length)
+        return Extent(offset, length, hashlib.sha256(record).digest(), record)
 
 
 def _response(page_id: int | None, url: str | None, body: bytes, date: str) -> bytes:

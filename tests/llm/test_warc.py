@@ -1,12 +1,15 @@
 """WARC round trips, and audits of replicas that the test damages on purpose."""
 
 import gzip
+import random
 import shutil
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 
 from airledger.llm.fixity import ROOT_LEVEL, audit, merkle_trees
+from airledger.llm.queries import archive_and_audit, warc_audit
 from airledger.llm.warc import extents, read_warc, write_warc
 from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashes
@@ -101,6 +104,43 @@ def test_records_behind_lost_or_inserted_bytes_are_moved_and_not_damaged(spark,
     }
 
 
+@pytest.mark.parametrize("name", ["a.warc", "a.WARC.gz", "index.cdx"])
+def test_the_audit_finds_what_comparing_all_bytes_finds(spark, tmp_path, name):
+    chance, bodies = random.Random(0), [prose(n, 400).encode() for n in range(600)]
+    records = [b"WARC/1.0\r\nContent-Length: %d\r\nA: b\r\n\r\n%b\r\n\r\n" % (len(body), body) for body in bodies]
+    records = list(map(gzip.compress, records)) if name.endswith("gz") else records
+    content = b"".join(records)
+    borders = [*range(0, len(content), 2**16)] if name.endswith("cdx") else [0, *accumulate(map(len, records[:-1]))]
+    damaged = bytearray(content)
+    for place in [0, borders[3] + 27, len(content) - 1, *chance.sample(range(len(content)), 12)]:
+        damaged[place] ^= 1
+    for replica, stored in (("first", content), ("second", damaged)):
+        (tmp_path / replica).mkdir()
+        (tmp_path / replica / name).write_bytes(stored)
+    spans = zip(borders, [*borders[1:], len(content)])
+    expected = [(start, end - start) for start, end in spans if content[start:end] != damaged[start:end]]
+    findings = warc_audit(spark, f"{tmp_path}/first", replica=f"{tmp_path}/second")
+    assert rows_of(findings, "offset", "length") == expected
+
+
+def test_plain_files_are_read_like_compressed_ones(spark, target):
+    write_warc(spark.createDataFrame([(n, "http://a", prose(n)) for n in range(3)], SCHEMA).coalesce(1), [target])
+    (compressed,) = Path(target).iterdir()
+    compressed.with_suffix("").write_bytes(gzip.decompress(compressed.read_bytes()))
+    assert rows_of(read_warc(spark, target), "page_id", "html") == [(n // 2, prose(n // 2)) for n in range(6)]
+
+
+def test_archiving_and_auditing_descends_only_into_the_damaged_file(spark):
+    def copy_and_cut(source: str, replica: str) -> None:
+        copied = shutil.copytree(source.removeprefix("file:"), replica.removeprefix("file:"))
+        last = max(Path(copied).iterdir())
+        last.write_bytes(last.read_bytes()[:-1])
+
+    pages = spark.range(30, numPartitions=3).selectExpr("id as page_id", "'http://a' as url", "'<p>' || id as html")
+    findings = rows_of(archive_and_audit(pages, copy_and_cut), "status", "faulty", "n_records", "page_id")
+    assert findings == [("damaged", "second", 1, 29), *[("intact", None, 10, None)] * 2]
+
+
 def test_empty_replicas_have_no_findings(spark, target):
     write_warc(spark.createDataFrame([], SCHEMA), [target])
     trees = merkle_trees(spark, target)
