@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -34,7 +33,7 @@ def hint_weights(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """For each line, the product of the weights of the elements around it."""
     is_headline = np.array([line.block == "h1" for line in lines])
     headlines_before = [0, *accumulate(is_headline.tolist())]
-    in_article, in_main = (_inside([each for each in elements if each.tag == tag], lines) for tag in ("article", "main"))
+    in_article, in_main = (_inside(tag, elements, lines) for tag in ("article", "main"))
     weighed, last_article_start = [], -1
     for element in elements:
         is_headed = headlines_before[element.stop] > headlines_before[element.start]
@@ -59,7 +58,6 @@ def hint_weights(lines: list[Line], elements: list[Element]) -> np.ndarray:
     return weights
 
 
-@lru_cache(4096)
 def _name_weight(names: str, harmless: str) -> float:
     """In a compound the last word says what a thing is, so "post-comments" is furniture and "share-price" is not."""
     weight = 1.0
@@ -71,8 +69,8 @@ def _name_weight(names: str, harmless: str) -> float:
     return weight
 
 
-def _inside(elements: list[Element], lines: list[Line]) -> np.ndarray:
-    return _spread(((element, 1) for element in elements), lines) > 0
+def _inside(tag: str, elements: list[Element], lines: list[Line]) -> np.ndarray:
+    return _spread(((element, 1) for element in elements if element.tag == tag), lines) > 0
 
 
 def _spread(amounts: Iterable[tuple[Element, float]], lines: list[Line]) -> np.ndarray:
