@@ -12,7 +12,8 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, count
+from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -85,6 +86,7 @@ class Format:
     """The grammar of one kind of credential, and the normal distribution of the logarithm of its length."""
 
     prefixes: frozenset[str]
+    shortest_example: int
     log_length: statistics.NormalDist
     automaton: automata.Automaton
 
@@ -100,7 +102,7 @@ class Format:
         logs = list(map(math.log, lengths or map(len, examples)))
         log_length = statistics.NormalDist(statistics.fmean(logs), max(statistics.pstdev(logs), _LEAST_LENGTH_SPREAD))
         automaton = automata.infer((_symbols(example, prefixes) for example in examples), open_ended=True)
-        return cls(prefixes, log_length, automaton)
+        return cls(prefixes, min(map(len, examples)), log_length, automaton)
 
     def length_evidence(self, length: int) -> float:
         """The log2 likelihood of a length against that of the usual one. So a length alone never makes a secret."""
@@ -217,13 +219,14 @@ class Scanner:
     def __init__(self, formats: Sequence[Format], min_evidence: float):
         self._formats, self._min_evidence = list(formats), min_evidence
         self._rules = [(kind, re.compile(rule.pattern, re.ASCII), rule) for kind, rule in RULES.items()]
-        shortest = next(n for n in count(1) if n == RULES["hex"].min_length or any(self._possible_at(n)))
+        # No token is a credential if it is shorter than all that the rules accept and all that were labelled.
+        shortest = min([RULES["assign"].min_length, *(each.shortest_example for each in formats)])
         # A candidate is a whole token less a closing full stop, or a part of one, as in key=value or a path.
         self._candidates = [
             re.compile(rf"{_TOKEN}{{{shortest},}}"),
             re.compile(rf"[A-Za-z0-9_-]{{{shortest},}}"),
         ]
-        self._worth_a_look = rf"""{_TOKEN}{{{shortest}}}|[:=] *["']?{_TOKEN}{{{RULES["assign"].min_length}}}"""
+        self._worth_a_look = rf"{_TOKEN}{{{shortest}}}"
 
     def scan_all(self, texts: pa.StringArray) -> list[list[Span]]:
         """The spans of each text. One fast pass rules out the texts that have no token long enough."""
@@ -238,12 +241,13 @@ class Scanner:
             for match in pattern.finditer(text)
             if len(match[rule.group]) >= rule.min_length
         ]
+        fits = cache(self._fits)
         for pattern in self._candidates:
             spans.sort(key=lambda span: span.start)
             starts, reach = [span.start for span in spans], [0, *accumulate((span.end for span in spans), max)]
             for match in pattern.finditer(text):
                 candidate, start = match[0].rstrip("."), match.start()
-                if reach[bisect_right(starts, start)] < start + len(candidate) and self._fits(candidate):
+                if reach[bisect_right(starts, start)] < start + len(candidate) and fits(candidate):
                     spans.append(Span(LEARNED, start, start + len(candidate)))
         return sorted(spans, key=lambda span: span.start)
 
