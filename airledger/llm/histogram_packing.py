@@ -172,8 +172,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, salt by salt, so that no task gets all those of a common length."""
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     offsets = pieces.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "start", "ids_crc32", "piece_id"))
-    numbered = pieces.withColumn("place", place).join(offsets, ["length", "salt"])
+    in_salt = Window.partitionBy("length", "salt").orderBy("doc_id", "start", "ids_crc32", "piece_id")
+    numbered = pieces.withColumn("place", F.row_number().over(in_salt)).join(offsets, ["length", "salt"])
     return numbered.withColumn("rank", F.col("earlier") + F.col("place") - 1)
 
 

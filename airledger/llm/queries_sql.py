@@ -67,7 +67,8 @@ shares AS MATERIALIZED (
 distances AS (
     SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
     FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
-pairs AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source),
+pairs AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang)
+          WHERE a.source <> b.source),
 findings AS (
     SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
     FROM pairs LEFT JOIN distances USING (lang, source, item)

@@ -5,7 +5,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from airledger.llm import queries
