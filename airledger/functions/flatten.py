@@ -7,14 +7,18 @@ which decides between two leaves that get the same flat name.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_LEAVES = pa.list_(
+_TEXTS_AT_ONCE = 64
+LEAVES = pa.list_(
     pa.struct(
         {
             "flat_name": pa.string(),
@@ -27,53 +31,87 @@ _LEAVES = pa.list_(
 )
 
 
+class Leaf(NamedTuple):
+    """A value that is no object. A list is not opened, and has its JSON in a canonical spelling as ``text_value``."""
+
+    flat_name: str
+    kind: str
+    number_value: float | None = None
+    text_value: str | None = None
+    list_length: int | None = None
+
+
 def json_leaves(json_object: Column) -> Column:
-    """The leaves of a JSON object's text as an array of structs, named by their keys joined with ``_``.
+    """The leaves of a JSON object's text as an array of :class:`Leaf`, named by their keys joined with ``_``.
 
-    Lists are leaves and are not opened. Of two leaves with one name, the later in the text is kept.
+    Of two leaves with one name, the later in the text is kept.
     """
 
-    @F.arrow_udf(from_arrow_type(_LEAVES))
+    @F.arrow_udf(from_arrow_type(LEAVES))
     def flatten(texts: pa.Array) -> pa.Array:
-        return pa.array([_leaves(_parsed(text)) if text else None for text in texts.to_pylist()], _LEAVES)
+        return pa.array([_leaves(_parsed(text)) if text else None for text in texts.to_pylist()], LEAVES)
 
     return flatten(json_object)
 
 
 def listed_json_leaves(json_object: Column, key: str, lists: Sequence[str]) -> Column:
-    """The objects in some lists of the object below ``key``, as ``list_name``, ``position`` from 1 and ``leaves``.
-
-    The leaves are those of :func:`json_leaves`, except that a list also has its JSON as ``text_value``.
-    """
-    items = pa.list_(pa.struct({"list_name": pa.string(), "position": pa.int32(), "leaves": _LEAVES}))
+    """The objects in some lists of the object below ``key``, as ``list_name``, ``position`` from 1 and ``leaves``."""
+    items = pa.list_(pa.struct({"list_name": pa.string(), "position": pa.int32(), "leaves": LEAVES}))
 
     def find(parent: dict) -> list[tuple]:
         present = [name for name in lists if isinstance(parent.get(name), list)]
         numbered = ((name, *item) for name in present for item in enumerate(parent[name], 1))
-        return [(name, place, _leaves(item, spell_lists=True)) for name, place, item in numbered if type(item) is dict]
+        return [(name, place, _leaves(item)) for name, place, item in numbered if type(item) is dict]
 
     @F.arrow_udf(from_arrow_type(items))
-    def flatten(texts: pa.Array) -> pa.Array:
-        return pa.array([find(_parsed(text)[key]) if text else None for text in texts.to_pylist()], items)
+    def flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in batched(texts.to_pylist(), _TEXTS_AT_ONCE):
+                yield pa.array([find(_parsed(text)[key]) if text else None for text in part], items)
 
     return flatten(json_object)
 
 
+def scalar_text() -> Column:
+    """The ``text_value`` of a leaf, but null for a list."""
+    return F.expr("if(kind = 'list', null, text_value) as text_value")
+
+
+def as_leaf(flat_name: str, value: object) -> Leaf:
+    match value:
+        case bool():
+            return Leaf(flat_name, "boolean", None, json.dumps(value))
+        case float() | int():
+            return Leaf(flat_name, "number", float(value))
+        case str():
+            return Leaf(flat_name, "string", None, _encodable(value))
+        case list():
+            return Leaf(flat_name, "list", None, json.dumps(value, sort_keys=True), len(value))
+    return Leaf(flat_name, "null")
+
+
 def _parsed(text: str) -> dict:
-    return json.loads(text, object_pairs_hook=_last_of_each_key, parse_int=float)
+    return json.loads(text, object_pairs_hook=_last_of_each_key, parse_int=_integer, parse_float=_fraction)
+
+
+def _integer(text: str) -> int | float:
+    return int(text) if math.isfinite(number := float(text)) else number
+
+
+def _fraction(text: str) -> int | float:
+    """Whole numbers become integers, so that equal numbers are spelled alike."""
+    return int(number) if (number := float(text)).is_integer() else number
 
 
-def _leaves(members: dict, spell_lists: bool = False) -> list[dict]:
-    leaves, pending = {}, list(reversed(members.items()))
+def _leaves(members: dict) -> list[Leaf]:
+    values, pending = {}, list(reversed(members.items()))
     while pending:
         name, value = pending.pop()
         if isinstance(value, dict):
             pending += [(f"{name}_{key}", inner) for key, inner in reversed(value.items())]
-        elif spell_lists and isinstance(value, list):
-            leaves[_encodable(name)] = _describe(value) | {"text_value": json.dumps(value)}
         else:
-            leaves[_encodable(name)] = _describe(value)
-    return [{"flat_name": name} | leaf for name, leaf in leaves.items()]
+            values[_encodable(name)] = value
+    return [as_leaf(name, value) for name, value in values.items()]
 
 
 def _last_of_each_key(pairs: list[tuple[str, object]]) -> dict:
@@ -85,19 +123,6 @@ def _last_of_each_key(pairs: list[tuple[str, object]]) -> dict:
     return members
 
 
-def _describe(value: object) -> dict:
-    match value:
-        case bool():
-            return {"kind": "boolean", "text_value": json.dumps(value)}
-        case float():
-            return {"kind": "number", "number_value": value}
-        case str():
-            return {"kind": "string", "text_value": _encodable(value)}
-        case list():
-            return {"kind": "list", "list_length": len(value)}
-    return {"kind": "null"}
-
-
 def _encodable(text: str) -> str:
     """JSON can escape half of a surrogate pair, which UTF-8 cannot hold."""
     return text.encode("utf-8", "replace").decode()

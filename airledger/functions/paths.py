@@ -37,6 +37,11 @@ def in_station_folder(*parts: Column) -> Column:
     return F.concat_ws("/", F.concat(F.lit("station_id="), "station_id"), *parts)
 
 
+def block_file(block: Column) -> Column:
+    """The ``file`` for a block of a station's feed."""
+    return in_station_folder(F.concat(block, F.lit(".parquet"))).alias("file")
+
+
 def interval_name(prefix: str, extension: str, time: Column | str, minutes: Column) -> Column:
     """The name of the text file for the reporting interval that holds the time."""
     return F.format_string(f"{prefix}-%s.{extension}", interval_key(interval_start(time, minutes), minutes))

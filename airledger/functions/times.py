@@ -42,6 +42,11 @@ def right_closed_hour(time: Column | str) -> Column:
     return F.date_trunc("hour", as_column(time) - F.expr("interval 1 microsecond"))
 
 
+def month_key(time: Column | str, period: Column | str = "month") -> Column:
+    """The month of a time as ``yyyy-MM``, or the first month of a longer ``period``."""
+    return F.date_format(F.call_function("date_trunc", F.lit(period), time), "yyyy-MM")
+
+
 def nearest_minute(time: Column | str) -> Column:
     """The nearest full minute, with 30 seconds going up."""
     return F.date_trunc("minute", as_column(time) + F.expr("interval 30 seconds"))

@@ -53,3 +53,9 @@ def align(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """Put frames below each other, matching columns by name; a missing column is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def fingerprint(settings: DataFrame) -> int:
+    """A number that changes with the set of rows of a small table, such as one that is kept by hand."""
+    rows = F.sort_array(F.collect_set(F.to_json(F.struct("*"))))
+    return settings.coalesce(1).agg(F.xxhash64(rows)).first()[0]

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import finite
-from airledger.functions.times import MINUTES_PER_DAY, right_closed_hour, slot_number
+from airledger.functions.times import MINUTES_PER_DAY, month_key, right_closed_hour, slot_number
 from airledger.instruments import ae31
 from airledger.operators.columns import compute_once
 from airledger.operators.intervals import fill_days
-from airledger.plans.intake import files_to_compile
+from airledger.plans.intake import FileKind, follow_listing
 from airledger.session import cached, output_folder, run_together
-from airledger.sinks.tables import append_new, publish_by_month, read_stored
-from airledger.sources.files import read_csv_lines
+from airledger.sinks.editions import Edition
+from airledger.sinks.tables import publish_by_month, publish_findings, read_published
+from airledger.sources.files import ZIP, find_files, read_csv_lines, read_staging
 from airledger.sources.tables import read_for_parsing, read_table
+from airledger.sources.zips import is_member_of, unreadable, unzip, with_lines
 
 LINE = ("station_id", "file_path", "line_no")
 
@@ -49,41 +51,68 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null").select(*LINE, "reason", n_fields, "line_text")
 
 
-def store_rejected(checked: DataFrame, target: str) -> None:
-    """Add the rejected lines to ``target/quarantine``."""
-    append_new(rejected(checked), f"{target}/quarantine", ["station_id"], ["file_path", "line_no"])
+def _slim(checked: DataFrame) -> DataFrame:
+    """Checked lines with only that form of their text which is still needed."""
+    texts = {"text": F.expr("if(is_reading, text, null)"), "line_text": F.expr("if(reason is null, null, line_text)")}
+    return checked.withColumns(texts)
 
 
 def store_compiled(
     checked: DataFrame, target: str, layout: ae31.Layout = ae31.V54, incremental: bool = False, distinct: bool = True
 ) -> DataFrame:
-    """Store good lines as ``target/compiled`` and add bad ones to ``target/quarantine``; return the former."""
-    # Each line is checked once, and only the form of it that is still needed is kept meanwhile.
-    texts = {"text": F.expr("if(is_reading, text, null)"), "line_text": F.expr("if(reason is null, null, line_text)")}
-    with cached(checked.withColumns(texts)) as checked:
+    """Store good lines as ``target/compiled`` and bad ones as ``target/quarantine``; return the former."""
+    with cached(_slim(checked)) as checked:
         rows = compiled(checked, layout) if distinct else ae31.readings(checked, "station_id", layout=layout)
+        loaded = checked.select("station_id", "file_path") if incremental else None
         stored, _ = run_together(
             checked.sparkSession,
             lambda: publish_by_month(rows, f"{target}/compiled", ["station_id"], ["dtm_ae31"], incremental),
-            lambda: store_rejected(checked, target),
+            lambda: publish_findings(rejected(checked), f"{target}/quarantine", loaded),
         )
     return stored
 
 
+def follow_files(
+    listing: DataFrame,
+    target: str,
+    layout: str = "v54",
+    station_id: int | None = None,
+    incremental: bool = True,
+    distinct: bool = True,
+) -> Edition:
+    """Keep ``target/compiled`` equal to the listed CSV files and to the aethalometer's files in the listed zips.
+
+    A month's partition is closed on the right like the report's hours, so each of those lies in a single one.
+    """
+    spark, columns = listing.sparkSession, ae31.LAYOUTS[layout]
+
+    def read(files: DataFrame) -> DataFrame:
+        members = unzip(read_staging(spark, files, station_id, ZIP)).where(is_member_of("ae31") | ~F.col("readable"))
+        loose = read_csv_lines(spark, files, station_id).withColumn("readable", F.lit(True))
+        return _slim(ae31.check_lines(loose.unionByName(with_lines(members).select(loose.columns)), columns))
+
+    def rows(checked: DataFrame) -> DataFrame:
+        readings = ae31.readings(checked, "file_path", "station_id", layout=columns)
+        return readings.withColumn("month", month_key(right_closed_hour("dtm")))
+
+    set_aside = {"quarantine": rejected, "unreadable": unreadable}
+    kind = FileKind(read, rows, set_aside, (layout, station_id), sort_by=["dtm_ae31"])
+    return follow_listing(find_files(spark, listing, r"\.(csv|zip)"), kind, target, incremental, distinct)
+
+
 def ae31_compile_files(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
     layout: str = "v54",
     station_id: int | None = None,
-    incremental: bool = False,
+    incremental: bool = True,
     distinct: bool = True,
 ) -> DataFrame:
-    """Compile the CSV files anywhere below ``data_dir`` into one typed data set, as a rule without duplicates."""
-    target, columns = output_folder(spark, target, "ae31"), ae31.LAYOUTS[layout]
-    with files_to_compile(spark, data_dir, target, incremental) as files:
-        checked = ae31.check_lines(read_csv_lines(spark, files, station_id), columns)
-        return store_compiled(checked, target, columns, incremental, distinct)
+    """Compile the CSV files anywhere below ``data_dir``, loose or zipped, as a rule without duplicates."""
+    target = output_folder(spark, target, "ae31")
+    stored = follow_files(find_files(spark, data_dir), target, layout, station_id, incremental, distinct)
+    return read_published(spark, stored.path).drop("month")
 
 
 def ae31_compile(
@@ -97,8 +126,7 @@ def ae31_compile(
 def ae31_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and list every data line that the compile rejects, with its origin and the reason."""
     checked, target = checked_lines(spark, data_dir), output_folder(spark, target, "ae31")
-    store_rejected(checked, target)
-    return read_stored(spark, f"{target}/quarantine", rejected(checked).schema)
+    return publish_findings(rejected(checked), f"{target}/quarantine")
 
 
 def ae31_read_v61(spark: SparkSession, data_dir: str, layout: str = "v61") -> DataFrame:

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.paths import safe_name
+from airledger.functions.times import month_key
 from airledger.instruments import avo
-from airledger.plans.intake import files_to_compile
+from airledger.operators.columns import fingerprint
+from airledger.plans.intake import FileKind, follow_listing
 from airledger.session import cached, output_folder, run_together
-from airledger.sinks.tables import publish, publish_by_month
-from airledger.sources.files import read_avo_files
+from airledger.sinks.editions import Edition
+from airledger.sinks.tables import publish_by_month, publish_findings, read_published
+from airledger.sources.files import PARQUET, find_files, read_avo_files
 from airledger.sources.tables import read_table
 
+_SERIES = ["site_key", "granularity"]
+
 
 def describe_rows(archive: DataFrame, stations: DataFrame) -> DataFrame:
     """Add what the file name says, the row's ``time``, and whether a station has ``listed`` the site."""
@@ -62,30 +67,50 @@ def skipped(described: DataFrame) -> DataFrame:
 
 def store_compiled(described: DataFrame, target: str, incremental: bool = False, distinct: bool = True) -> DataFrame:
     """Store the measurements as ``target/compiled`` and return it; report the rest in ``target/skipped``."""
-    series, period = ["site_key", "granularity"], F.expr("if(granularity = 'instant', 'month', 'year')")
+    period = F.expr("if(granularity = 'instant', 'month', 'year')")
     with cached(described):
         filed = (compiled(described) if distinct else usable(described)).withColumn("site_key", safe_name("site"))
+        loaded = described.select("file_path") if incremental else None
         stored, _ = run_together(
             described.sparkSession,
-            lambda: publish_by_month(filed, f"{target}/compiled", series, incremental=incremental, period=period),
-            lambda: publish(skipped(described), f"{target}/skipped"),
+            lambda: publish_by_month(filed, f"{target}/compiled", _SERIES, incremental=incremental, period=period),
+            lambda: publish_findings(skipped(described), f"{target}/skipped", loaded),
         )
     return stored.drop("site_key")
 
 
+def follow_files(
+    listing: DataFrame, stations: DataFrame, target: str, incremental: bool = True, distinct: bool = True
+) -> Edition:
+    """Keep ``target/compiled`` equal to the listed sensor files. When the set of sites changes, all are read again."""
+    spark = listing.sparkSession
+
+    def read(files: DataFrame) -> DataFrame:
+        described = describe_rows(read_avo_files(spark, files), stations)
+        needed = ["readable", "site", "granularity", "listed", "time", *avo.MEASURES.values()]
+        return described.select(F.col("path").alias("file_path"), *needed)
+
+    def rows(described: DataFrame) -> DataFrame:
+        filing = {"site_key": safe_name("site"), "month": month_key("dtm", avo.storage_period())}
+        return usable(described, "file_path").withColumns(filing)
+
+    kind = FileKind(read, rows, {"skipped": skipped}, fingerprint(stations.select("avo_site")), [*_SERIES, "month"])
+    return follow_listing(find_files(spark, listing, PARQUET), kind, target, incremental, distinct)
+
+
 def avo_compile_files(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    incremental: bool = False,
+    incremental: bool = True,
     distinct: bool = True,
     *,
     folder: str,
 ) -> DataFrame:
     """Compile the sensor files anywhere below ``folder`` for the sites that the stations list."""
     target, stations = output_folder(spark, target, "avo"), read_table(spark, data_dir, "stations")
-    with files_to_compile(spark, folder, target, incremental) as files:
-        return store_compiled(describe_rows(read_avo_files(spark, files), stations), target, incremental, distinct)
+    stored = follow_files(find_files(spark, folder), stations, target, incremental, distinct)
+    return read_published(spark, stored.path).drop("site_key", "month")
 
 
 def avo_compile(

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.documents import is_object
-from airledger.functions.flatten import json_leaves, listed_json_leaves
-from airledger.functions.names import column_names
+from airledger.functions.flatten import json_leaves, listed_json_leaves, scalar_text
 from airledger.functions.paths import safe_name
 from airledger.functions.times import parse_zoned_stamp
 from airledger.instruments import avo
 from airledger.session import cached, cut_lineage, output_folder, run_together
+from airledger.sinks.entry_files import key_catalog, publish_by_site
 from airledger.sinks.files import write_parquet_files
 from airledger.sinks.journal import Journal
 from airledger.sinks.tables import publish, read_stored
@@ -27,6 +27,10 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return avo.check_pulls(read_for_parsing(spark, data_dir, "avo_pulls"))
 
 
+def _distinct_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return avo.check_pulls(read_table(spark, data_dir, "avo_pulls").distinct())
+
+
 def avo_pull_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the shape of every pull and count what it delivered."""
     lists = {name: avo.history(name) for name in avo.GRANULARITIES}
@@ -48,65 +52,51 @@ def avo_current_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("station_id", "seq", "site", F.from_json("body", "current string")["current"].alias("snapshot"))
         .distinct()
         .select("station_id", "seq", "site", F.inline(json_leaves(F.col("snapshot"))))
-        .select("station_id", "seq", "flat_name", "site", "kind", "number_value", "text_value", "list_length")
+        .select("station_id", "seq", "flat_name", "site", "kind", "number_value", scalar_text(), "list_length")
     )
 
 
 def flat_entries(checked: DataFrame) -> DataFrame:
     """The well-formed entries of the good pulls, each with all its ``leaves`` in the order of their names."""
-    entries = listed_json_leaves(F.col("body"), "historical", avo.GRANULARITIES)
+    entries = F.inline_outer(listed_json_leaves(F.col("body"), "historical", avo.GRANULARITIES))
     stamp = F.expr("get(filter(leaves, leaf -> leaf.flat_name = 'ts' and leaf.kind = 'string'), 0).text_value")
     return (
         checked.where("status = 'ok'")
-        .select("station_id", "seq", "site", F.inline_outer(entries).alias("granularity", "entry_no", "leaves"))
+        .select("station_id", "seq", "received_at", "site", entries.alias("granularity", "entry_no", "leaves"))
         .withColumns({"dtm": parse_zoned_stamp(stamp), "leaves": F.expr(f"sort_array(cast(leaves as {_LEAVES}))")})
         .where("dtm is not null")
     )
 
 
-def wide_entries(entries: DataFrame, distinct: bool = True) -> DataFrame:
-    """:func:`flat_entries` with a column per flat name: of numbers if it holds nothing else, otherwise of text."""
-    rows = entries.select(*_SERIES_POINT, "leaves")
-    kinds = rows.select(F.inline("leaves")).groupBy("flat_name").agg(F.expr("every(kind in ('number', 'null'))"))
-    is_numeric = dict(sorted(kinds.collect()))
-
-    def value(flat_name: str) -> Column:
-        leaf = F.try_element_at("_by_name", F.lit(flat_name))
-        number = leaf["number_value"]
-        return number if is_numeric[flat_name] else F.coalesce(leaf["text_value"], number.cast("string"))
-
-    fixed = [*_SERIES_POINT, "site_key"]
-    return (
-        (rows.distinct() if distinct else rows)
-        .withColumn("_by_name", F.map_from_arrays("leaves.flat_name", "leaves"))
-        .select(*_SERIES_POINT, safe_name("site"), *map(value, is_numeric))
-        .toDF(*fixed, *column_names(list(is_numeric), fixed))
-    )
-
-
 def avo_history_flatten(
     spark: SparkSession, data_dir: str, target: str | None = None, distinct: bool = True
 ) -> DataFrame:
     """Flatten every historical entry to any depth, keys that nobody listed included, and return a row per leaf.
 
-    ``target/entries`` gets the entries with a column per flat name, repeated ones once if ``distinct``, and
+    ``target/entries`` gets each site's entries with a column per flat name, repeated ones once if ``distinct``, and
     ``target/quarantine`` the ill-formed pulls and entries.
     """
     target = output_folder(spark, target, "avo-history")
-    with cached(avo.check_pulls(read_table(spark, data_dir, "avo_pulls").distinct())) as checked:
+    with cached(_distinct_checked(spark, data_dir)) as checked:
         entries, _ = run_together(
             spark,
             lambda: cut_lineage(flat_entries(checked)),
             lambda: publish(avo.rejected(checked).hint("rebalance"), f"{target}/quarantine"),
         )
-    publish(wide_entries(entries, distinct), f"{target}/entries", ["site_key", "granularity"], ["dtm"])
-    return entries.select("*", F.inline("leaves")).selectExpr(
+    stored = entries.select(*_SERIES_POINT, "leaves")
+    publish_by_site(stored.distinct() if distinct else stored, f"{target}/entries")
+    return entries.select("*", F.inline("leaves")).select(
         *("station_id", "seq", "granularity", "entry_no", "flat_name", "site", "dtm", "kind", "number_value"),
-        "if(kind = 'list', null, text_value) as text_value",
+        scalar_text(),
         "list_length",
     )
 
 
+def avo_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys in each site's entries: since when and how often they come, their kinds, and their column."""
+    return key_catalog(flat_entries(_distinct_checked(spark, data_dir)))
+
+
 def entry_journal(path: str) -> Journal:
     """A journal of sensor entries in which a pull's reach into the past touches only small files."""
     return Journal(path, "dtm", avo.storage_period(), owner=("site", "granularity"))
@@ -152,4 +142,4 @@ def avo_latest_values(spark: SparkSession, data_dir: str, target: str | None = N
     return read_latest(spark, target)
 
 
-JOBS = (avo_pull_check, avo_current_flatten, avo_history_flatten, avo_latest_values)
+JOBS = (avo_pull_check, avo_current_flatten, avo_history_flatten, avo_key_catalog, avo_latest_values)

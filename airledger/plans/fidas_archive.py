@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import folders
+from airledger.functions.times import month_key
 from airledger.instruments import fidas
 from airledger.operators.columns import compute_once, stack
 from airledger.plans.fidas_records import checked_frames
-from airledger.plans.intake import files_to_compile
-from airledger.session import cached, cut_lineage, output_folder, run_together
+from airledger.plans.intake import FileKind, follow_listing
+from airledger.session import cut_lineage, output_folder, run_together
 from airledger.sinks.minute_files import merge_into_hours
-from airledger.sinks.tables import append_new, publish, publish_by_month
-from airledger.sources.files import read_fidas_files
+from airledger.sinks.tables import publish_by_month, publish_findings, read_published
+from airledger.sources.files import PARQUET, find_files, read_fidas_files
 from airledger.sources.tables import read_for_parsing, read_table
 
 _FILE = ["station_id", "file_path"]
@@ -55,12 +56,12 @@ def field_values(archive: DataFrame, code: str) -> DataFrame:
 
 
 def store_compiled(archive: DataFrame, target: str, incremental: bool = False) -> DataFrame:
-    """Store the rows as ``target/compiled``, and add those without a time to ``target/without_time``."""
-    timeless = archive.where("dtm is null").distinct()
+    """Store the rows as ``target/compiled``, and those without a time as ``target/without_time``."""
+    timeless, loaded = archive.where("dtm is null").distinct(), archive.select(_FILE) if incremental else None
     stored, _ = run_together(
         archive.sparkSession,
         lambda: publish_by_month(compiled(archive), f"{target}/compiled", ["station_id"], incremental=incremental),
-        lambda: append_new(timeless, f"{target}/without_time", ["station_id"], ["file_path"]),
+        lambda: publish_findings(timeless, f"{target}/without_time", loaded),
     )
     return stored
 
@@ -70,23 +71,28 @@ def fidas_compile_files(
     data_dir: str,
     target: str | None = None,
     station_id: int | None = None,
-    incremental: bool = False,
+    incremental: bool = True,
 ) -> DataFrame:
     """Compile the minute files anywhere below ``data_dir``, whose columns differ, without duplicates.
 
     Files that cannot be read are listed in ``target/unreadable``, and stop nothing.
     """
-    target = output_folder(spark, target, "fidas")
-    with (
-        files_to_compile(spark, data_dir, target, incremental) as files,
-        cached(read_fidas_files(spark, files, station_id)) as archive,
-    ):
-        stored, _ = run_together(
-            spark,
-            lambda: store_compiled(archive.where("readable").drop("readable"), target, incremental),
-            lambda: publish(archive.where("not readable").select(_FILE), f"{target}/unreadable"),
-        )
-    return cell_values(stored)
+
+    def read(files: DataFrame) -> DataFrame:
+        cells = F.when(F.isnull("dtm"), F.col("cells")).otherwise(fidas.content())
+        return read_fidas_files(spark, files, station_id).withColumn("cells", cells)
+
+    def rows(archive: DataFrame) -> DataFrame:
+        filled = archive.where("dtm is not null and size(cells) > 0")
+        return filled.select(*_FILE, "dtm", "cells", month_key("dtm").alias("month"))
+
+    set_aside = {
+        "without_time": lambda archive: archive.where("readable and dtm is null").drop("readable").distinct(),
+        "unreadable": lambda archive: archive.where("not readable").select(_FILE),
+    }
+    listing, target = find_files(spark, data_dir, PARQUET), output_folder(spark, target, "fidas")
+    stored = follow_listing(listing, FileKind(read, rows, set_aside, station_id), target, incremental)
+    return cell_values(read_published(spark, stored.path).drop("month"))
 
 
 def fidas_compile(

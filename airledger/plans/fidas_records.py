@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.names import column_names
+from airledger.functions.paths import dated_parquet_file
 from airledger.instruments import fidas
-from airledger.instruments.fidas_files import OTHER_COLUMNS, TAGS
+from airledger.instruments.fidas_files import to_file_layout
 from airledger.operators.frames import reassemble
-from airledger.session import cut_lineage, output_folder
-from airledger.sinks.tables import publish
+from airledger.session import cut_lineage, output_folder, shared_path
+from airledger.sinks.files import for_each_file, parquet_bytes, write_in_task
+from airledger.sinks.tables import new_version, publish
 from airledger.sources.tables import read_table
 
 
@@ -56,21 +60,25 @@ def fidas_checksum_audit(spark: SparkSession, data_dir: str, rule: str = "crc32"
     )
 
 
-def wide_minutes(minutes: DataFrame) -> DataFrame:
-    """:func:`fidas.minute_rows` in the layout of the minute files: a column for every code, ordered as text."""
-    codes = [code for (code,) in minutes.select(F.explode("cells.code")).distinct().collect()]
-    medians = (F.try_element_at("_medians", F.lit(code)) for code in codes)
-    columns = dict(zip(column_names(codes, OTHER_COLUMNS), medians))
-    columns |= {"station_id": F.col("station_id"), "dtm": F.col("minute_start")}
-    columns |= {name: F.lit(tag) for name, tag in TAGS.items()}
-    names = sorted(columns)
-    return minutes.withColumn("_medians", F.map_from_entries("cells")).select(*map(columns.get, names)).toDF(*names)
+def publish_wide_minutes(minutes: DataFrame, path: str) -> None:
+    """Publish :func:`fidas.minute_rows` as a file per station and day, each with a column for every code of its own.
+
+    Only a reader merges their columns into one table, in which absent codes are null.
+    """
+    rows = minutes.selectExpr("station_id", "minute_start as dtm", "cells")
+    with new_version(minutes.sparkSession, path) as folder:
+        root = shared_path(minutes.sparkSession, folder)
+
+        def write(file: str, chunks: Iterable[pa.RecordBatch]) -> None:
+            write_in_task(root, file, parquet_bytes(to_file_layout(pa.Table.from_batches(chunks))))
+
+        for_each_file(rows.withColumn("file", dated_parquet_file("fidas", "dtm", "day")), ["dtm"], write)
 
 
 def fidas_minute_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay the datagrams into the wide minute table, and return its main fields."""
     minutes = cut_lineage(fidas.minute_rows(fidas.well_formed(checked_frames(spark, data_dir))))
-    publish(wide_minutes(minutes), f"{output_folder(spark, target, 'fidas')}/minutes", ["station_id"], ["dtm"])
+    publish_wide_minutes(minutes, f"{output_folder(spark, target, 'fidas')}/minutes")
     return minutes.withColumn("medians", F.map_from_entries("cells")).selectExpr(
         "station_id",
         "minute_start",

@@ -1,32 +1,167 @@
-"""Remembering which raw files a compiled data set is made of, so that an incremental run skips them."""
+"""Keeping a compiled data set equal to a folder of raw files, at the cost of what has changed in that folder.
+
+A run compares the folder's listing with the one before, in both directions. It opens only files that are new or were
+rewritten, and retracts the rows of those that are gone or were rewritten. A compiled row stays while some file holds
+it. Below the target lie these published tables:
+
+* ``compiled``: the rows, each with the number of its copies in the files. Readers do not see that column.
+* ``holders``: which file holds which row, by a digest. It stands in for a file that can no longer be read.
+* ``files``: the listing, with the partitions that each file reaches into.
+* whatever a kind of file sets aside, such as ``quarantine``.
+
+``files`` is published last, and names the versions of the others that belong to it. So a run that was interrupted
+leaves nothing that the next one would count twice.
+"""
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
+from airledger.operators.columns import stack
+from airledger.session import cut_lineage, run_together
+from airledger.sinks.editions import Edition, Partition, partition_of
+from airledger.sinks.tables import append, describe_version, empty, new_version, read_note, read_published
+from airledger.sources.listing import LISTING_SCHEMA
 
-from airledger.session import cut_lineage
-from airledger.sinks.tables import append, current_version, find_version, not_in, read_stored
-from airledger.sources.listing import LISTING_SCHEMA, list_files
+_LEDGER_SCHEMA = f"{LISTING_SCHEMA}, partitions array<array<string>>"
+_STATE = ["path", "length", "modified_at"]
 
 
-@contextmanager
-def files_to_compile(spark: SparkSession, folder: str, target: str, incremental: bool) -> Iterator[DataFrame]:
-    """List the files below ``folder`` for ``target/compiled``: all, or if ``incremental`` the new and rewritten ones.
+@dataclass(frozen=True)
+class FileKind:
+    """How raw files become compiled rows. All frames have the ``file_path`` by which the file is listed.
 
-    They count as taken in only once the block has succeeded, and only for the version that it leaves behind.
+    ``read`` turns a listing into the files' content. From that, ``rows`` takes the typed rows, repeats included, and
+    each function of ``set_aside`` what is unusable. Other ``settings`` than last time make a run start afresh.
     """
 
-    def ledger(version: str) -> str:
-        return f"{target}/taken/{posixpath.basename(version)}"
+    read: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame]
+    set_aside: Mapping[str, Callable[[DataFrame], DataFrame]]
+    settings: object
+    partition_by: Sequence[str] = ("station_id", "month")
+    sort_by: Sequence[str] = ("dtm",)
+
+
+def follow_listing(
+    listing: DataFrame, kind: FileKind, target: str, incremental: bool = True, distinct: bool = True
+) -> Edition:
+    """Bring ``target/compiled`` in line with the listed files, and return it.
+
+    A file counts as rewritten if its length or modification time differs. If none does, nothing is written. Without
+    ``incremental`` all files are read again, and without ``distinct`` each copy of a row is stored.
+    """
+    spark, settings = listing.sparkSession, repr((kind.settings, distinct))
+    last = read_note(spark, f"{target}/files")
+    last = last if incremental and last.get("settings") == settings else {}
+    names = ["compiled", "holders", *kind.set_aside]
+    tables = {name: Edition.open(spark, f"{target}/{name}", last.get(name)) for name in names}
+    taken = read_published(spark, f"{target}/files") if last else empty(spark, _LEDGER_SCHEMA)
+    arrived, gone = _differences(listing, taken) if last else (listing, taken)
+    if last and all(table.is_current for table in tables.values()) and stack([arrived, gone]).isEmpty():
+        return tables["compiled"]
+
+    # Files can change, so all tables are made from one reading of them, also after the loss of an executor.
+    content = cut_lineage(kind.read(arrived))
+    change = _Change(kind, content, kind.rows(content), arrived, gone)
+    touched = change.touched_partitions() if last else set()
+    with new_version(spark, f"{target}/files") as folder:
+        ledger = change.ledger(taken)
+        *editions, _ = run_together(
+            spark,
+            lambda: change.compile(tables["compiled"], tables["holders"], touched, distinct),
+            lambda: change.update_holders(tables["holders"], touched),
+            *(partial(change.set_aside, tables[name], touched, take) for name, take in kind.set_aside.items()),
+            lambda: append(ledger.hint("rebalance"), folder),
+        )
+        versions = {name: edition.version for name, edition in zip(names, editions)}
+        describe_version(spark, folder, ledger.schema, {"settings": settings} | versions)
+    return editions[0]
+
+
+def _differences(listing: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The states of files that have arrived and that are gone. A rewritten file is among both."""
+    both = listing.withColumn("is_listed", F.lit(True)).join(taken, _STATE, "full")
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    changes = cut_lineage(both.where("is_listed is null or partitions is null").repartition(cores, "path"))
+    return changes.where("is_listed").select(_STATE), changes.where("is_listed is null").select(taken.columns)
+
+
+@dataclass(frozen=True)
+class _Change:
+    """The ``content`` and ``added`` rows of the files that have ``arrived``, and the entries of those ``gone``."""
+
+    kind: FileKind
+    content: DataFrame
+    added: DataFrame
+    arrived: DataFrame
+    gone: DataFrame
+
+    def touched_partitions(self) -> set[Partition]:
+        """The partitions that gain or lose rows, of the compiled table and of those set aside."""
+        named = [
+            self.added.select(partition_of(self.kind.partition_by)),
+            self.gone.select(F.explode("partitions")),
+            stack([self.arrived, self.gone]).select(F.array(_delivered())),
+        ]
+        return {tuple(values) for (values,) in stack([rows.toDF("values") for rows in named]).distinct().collect()}
+
+    def compile(self, compiled: Edition, holders: Edition, touched: set[Partition], distinct: bool) -> Edition:
+        """Add the new copies to the rows' counts, take the withdrawn ones off, and drop the rows that reach zero."""
+        added = self.added.drop("file_path")
+        row, counted = added.columns, added.withColumn("_copies", F.lit(1).cast("bigint"))
+        stored = compiled.read(touched, counted.schema)
+        totals = stored.unionByName(counted).groupBy(row).agg(F.sum("_copies").alias("_copies"))
+        if touched:
+            withdrawn = self._of_gone_files(holders.read(touched, self._holdings().schema), "left_semi")
+            losses = withdrawn.groupBy("row_id").agg(F.count("*").alias("_lost"))
+            totals = (
+                totals.join(losses, _row_id(row) == F.col("row_id"), "left")
+                .select(*row, F.expr("_copies - coalesce(_lost, 0) as _copies"))
+                .where("_copies > 0")
+            )
+        if not distinct:
+            totals = totals.withColumn("_copies", F.expr("explode(array_repeat(1L, int(_copies)))"))
+        return compiled.replace(touched, totals, self.kind.partition_by, self.kind.sort_by, hidden=["_copies"])
+
+    def update_holders(self, holders: Edition, touched: set[Partition]) -> Edition:
+        holdings = self._beside_staying(self._holdings(), holders, touched)
+        return holders.replace(touched, holdings, self.kind.partition_by)
+
+    def set_aside(self, table: Edition, touched: set[Partition], take: Callable[[DataFrame], DataFrame]) -> Edition:
+        """Unusable input has no time of its own, so it is filed by the month in which its file was written."""
+        months = self.arrived.select(F.col("path").alias("file_path"), _delivered())
+        findings = take(self.content)
+        filed = findings.join(months, "file_path").select(*findings.columns, "delivered")
+        return table.replace(touched, self._beside_staying(filed, table, touched), ["delivered"], hidden=["delivered"])
+
+    def ledger(self, taken: DataFrame) -> DataFrame:
+        reach = F.collect_set(partition_of(self.kind.partition_by)).alias("partitions")
+        reached = self.added.groupBy(F.col("file_path").alias("path")).agg(reach)
+        entries = self.arrived.join(reached, "path", "left").withColumn("partitions", F.nvl("partitions", F.array()))
+        return taken.join(self.gone.select("path"), "path", "left_anti").unionByName(entries)
+
+    def _holdings(self) -> DataFrame:
+        row_id = _row_id(self.added.drop("file_path").columns).alias("row_id")
+        return self.added.select("file_path", row_id, *self.kind.partition_by)
+
+    def _of_gone_files(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.gone.select(F.col("path").alias("file_path")), "file_path", how)
+
+    def _beside_staying(self, rows: DataFrame, table: Edition, touched: set[Partition]) -> DataFrame:
+        return rows.unionByName(self._of_gone_files(table.read(touched, rows.schema), "left_anti"))
+
+
+def _delivered() -> Column:
+    return F.date_format("modified_at", "yyyy-MM").alias("delivered")
+
 
-    listing = list_files(spark, folder)
-    if incremental and (version := find_version(spark, f"{target}/compiled")):
-        new = not_in(listing, read_stored(spark, ledger(version), LISTING_SCHEMA))
-        listing = new.repartition(spark.sparkContext.defaultParallelism, "path")
-    listing = cut_lineage(listing)
-    yield listing
-    append(listing.hint("rebalance"), ledger(current_version(spark, f"{target}/compiled")))
+def _row_id(columns: Sequence[str]) -> Column:
+    """A digest of 128 bits. A hash skips nulls, so their places are hashed too."""
+    fields = ", ".join(f"`{name}`, `{name}` is null" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {fields}) as high, xxhash64(2, {fields}) as low)")

@@ -15,7 +15,7 @@ from airledger.operators.intervals import fill_days
 from airledger.plans import avo_archive, fidas_archive, staged
 from airledger.plans.ae31 import checked_lines, compiled_channels
 from airledger.session import cut_lineage, output_folder
-from airledger.sinks.tables import append_new, publish, read_stored
+from airledger.sinks.tables import find_version, publish, read_published
 from airledger.sources.tables import read_table
 from airledger.sources.zips import is_member_of
 
@@ -69,7 +69,8 @@ def readings_long(spark: SparkSession, data_dir: str, target: str | None = None)
     """Store every distinct measurement once, with a source file and the time it was taken in.
 
     The table is partitioned by station and instrument. Its files are sorted by time, so a filter
-    on ``obs_date`` skips the row groups of other dates.
+    on ``obs_date`` skips the row groups of other dates. Each run publishes it anew, so that it follows
+    corrected files, and a measurement that stays keeps its ``ingest_ts``.
     """
     path = f"{output_folder(spark, target, 'readings')}/readings"
     rows = (
@@ -78,8 +79,10 @@ def readings_long(spark: SparkSession, data_dir: str, target: str | None = None)
         .agg(F.min("file_path").alias("src_file"))
         .withColumns({"obs_date": F.to_date("dtm"), "ingest_ts": F.current_timestamp()})
     )
-    append_new(rows, path, ["station_id", "instrument"], ["dtm"], key=COLUMNS)
-    return read_stored(spark, path, rows.schema).select(*COLUMNS)
+    if find_version(spark, path):
+        known = read_published(spark, path).selectExpr(*COLUMNS, "ingest_ts as known_since")
+        rows = rows.join(known, list(COLUMNS), "left").withColumn("ingest_ts", F.coalesce("known_since", "ingest_ts"))
+    return publish(rows.drop("known_since"), path, ["station_id", "instrument"], ["dtm"]).select(*COLUMNS)
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from functools import partial
+import posixpath
+from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import folders
 from airledger.functions.numbers import finite
-from airledger.functions.times import right_closed_hour
-from airledger.instruments.ae31 import CHANNELS, channel_medians, check_lines
+from airledger.functions.paths import safe_name
+from airledger.functions.times import month_key, right_closed_hour
+from airledger.instruments.ae31 import CHANNELS, channel_medians
 from airledger.instruments.avo import DUST
 from airledger.operators.columns import align
 from airledger.plans import ae31, avo_archive
-from airledger.session import configure, cut_lineage, output_folder, run_together
-from airledger.sinks.tables import current_version, empty, find_version, publish, read_published
-from airledger.sources.files import ZIP, read_avo_files, read_csv_lines, read_staging
+from airledger.session import configure, output_folder, run_together
+from airledger.sinks.editions import Edition, partition_of
+from airledger.sinks.tables import current_version, empty, find_version, publish, read_note, read_published
+from airledger.sources.files import find_files
 from airledger.sources.tables import read_table
-from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip
 
 KEY = ("station_id", "dtm")
 VARIABLES = (*CHANNELS, *DUST)
 SCHEMA = "station_id bigint, dtm timestamp, " + ", ".join(f"{name} double" for name in VARIABLES)
 
-_SOURCES = "_sources.txt"
+_UNIT = ("station_id", "month")
 
 
 def build_report(readings: DataFrame, sensor_rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -60,53 +63,63 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """From the raw archives to the report: compile and store both sources, then publish the report."""
     stations, target = read_table(spark, data_dir, "stations"), output_folder(spark, target, "report")
-    return _rebuild(ae31.checked_lines(spark, data_dir), read_table(spark, data_dir, "avo_archive"), stations, target)
+    readings, sensor_rows = run_together(
+        spark,
+        lambda: ae31.store_compiled(ae31.checked_lines(spark, data_dir), f"{target}/ae31"),
+        lambda: avo_archive.store_compiled(avo_archive.described_rows(spark, data_dir), f"{target}/avo"),
+    )
+    return publish(build_report(readings, sensor_rows, stations), f"{target}/report", ["station_id"], ["dtm"])
 
 
 def hourly_report_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, distinct: bool = True, *, folder: str
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    distinct: bool = True,
+    incremental: bool = True,
+    *,
+    folder: str,
 ) -> DataFrame:
     """Compile and report on the files now below ``folder``: aethalometer CSV, loose or zipped, and sensor Parquet.
 
-    What is stored follows the files, corrected and withdrawn ones too. If neither their content nor the station
-    list has changed since the last run, nothing is written. ``distinct`` removes repeated aethalometer rows.
+    What is stored follows the files, corrected and withdrawn ones too. An ``incremental`` run opens only the files that
+    are new or rewritten, and builds only the stations' months that they or the withdrawn ones reach into. If nothing
+    has changed, nothing is written. ``distinct`` removes repeated aethalometer rows.
     """
     stations, target = read_table(spark, data_dir, "stations"), output_folder(spark, target, "report")
-    loose, members, sensor_archive = run_together(
-        spark,
-        lambda: cut_lineage(read_csv_lines(spark, folder)),
-        lambda: cut_lineage(unzip(read_staging(spark, folder, ending=ZIP))),
-        lambda: cut_lineage(read_avo_files(spark, folder)),
-    )
-    digests = run_together(spark, *(partial(_digest, rows) for rows in (loose, members, sensor_archive, stations)))
-
-    def state() -> str:
-        """What a report is made from. It names the compiled versions, which an interrupted run may have replaced."""
-        return str([distinct, digests, *(find_version(spark, f"{target}/{name}/compiled") for name in ("ae31", "avo"))])
-
-    stored = find_version(spark, f"{target}/report")
-    if stored and folders.exists(spark, note := f"{stored}/{_SOURCES}") and folders.read_text(spark, note) == state():
-        return read_published(spark, f"{target}/report")
-    publish(unreadable(members), f"{target}/unreadable")
-    lines = loose.unionByName(member_lines(members.where(is_member_of("ae31"))).select(loose.columns))
-    report = _rebuild(check_lines(lines), sensor_archive, stations, target, distinct)
-    folders.write_text(spark, f"{current_version(spark, f'{target}/report')}/{_SOURCES}", state())
-    return report
-
-
-def _digest(rows: DataFrame) -> tuple:
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)"))).first())
-
-
-def _rebuild(
-    checked: DataFrame, sensor_archive: DataFrame, stations: DataFrame, target: str, distinct: bool = True
-) -> DataFrame:
+    listing = find_files(spark, folder)
     readings, sensor_rows = run_together(
-        stations.sparkSession,
-        lambda: ae31.store_compiled(checked, f"{target}/ae31", distinct=distinct),
-        lambda: avo_archive.store_compiled(avo_archive.describe_rows(sensor_archive, stations), f"{target}/avo"),
+        spark,
+        lambda: ae31.follow_files(listing, f"{target}/ae31", incremental=incremental, distinct=distinct),
+        lambda: avo_archive.follow_files(listing, stations, f"{target}/avo", incremental),
     )
-    return publish(build_report(readings, sensor_rows, stations), f"{target}/report", ["station_id"], ["dtm"])
+    _rebuild_stale_months(readings, sensor_rows, stations, f"{target}/report")
+    return read_published(spark, f"{target}/report")
+
+
+def _rebuild_stale_months(readings: Edition, sensor_rows: Edition, stations: DataFrame, path: str) -> None:
+    """The report notes the compiled folders that each station's month is made of, and is stale where they differ."""
+    spark, stations_at = stations.sparkSession, defaultdict(list)
+    for station, site in stations.select(F.col("station_id").cast("string"), safe_name("avo_site")).collect():
+        stations_at[site].append(station)
+    dust = {
+        (station, month): (site, granularity, month)
+        for site, granularity, month in sensor_rows.partitions
+        if granularity == "hourly"
+        for station in stations_at[site]
+    }
+    sources = {(*unit, folder) for unit, folder in readings.partitions.items()}
+    sources |= {(*unit, sensor_rows.partitions[series]) for unit, series in dust.items()}
+    last = read_note(spark, path)
+    stale = {source[:2] for source in sources.symmetric_difference(map(tuple, last.get("sources", ())))}
+    if last and not stale:
+        return
+    rows = build_report(readings.read(stale), sensor_rows.read(map(dust.get, stale)), stations)
+    # A site may serve a second station, whose month is not stale and would be incomplete here.
+    wanted = spark.createDataFrame(pa.table({"unit": pa.array(stale, pa.list_(pa.string()))}))
+    months = rows.withColumn("month", month_key("dtm")).join(wanted, partition_of(_UNIT) == wanted["unit"], "left_semi")
+    stored = Edition.open(spark, path, posixpath.basename(current_version(spark, path)) if last else None)
+    stored.replace(stale, months, _UNIT, ["dtm"], hidden=["month"], note={"sources": sorted(sources)})
 
 
 def report_recompile(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.sources.files import read_parquet_columns
+from airledger.sources.footers import read_parquet_columns
 from airledger.sources.tables import read_table
 
 
@@ -61,7 +61,10 @@ def parquet_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_schema_check_files(spark: SparkSession, data_dir: str, *, known_good: str) -> DataFrame:
-    """Compare the columns and types of the Parquet files below ``data_dir`` with a known-good file."""
+    """Compare the columns and types of the Parquet files below ``data_dir`` with a known-good file.
+
+    Only footers are read, and types are named as in Spark.
+    """
     standard = read_parquet_columns(spark, known_good).select(F.to_json("stored_columns").alias("columns")).first()
     if not standard or not standard.columns:
         raise ValueError(f"{known_good} is no readable Parquet file.")

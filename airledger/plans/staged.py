@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.times import month_key
 from airledger.instruments import ae31, aurora, ozone
-from airledger.plans.intake import files_to_compile
+from airledger.plans.intake import FileKind, follow_listing
 from airledger.session import cached, cut_lineage, output_folder, run_together
-from airledger.sinks.tables import append_new, publish, publish_by_month
-from airledger.sources.files import ZIP, read_members, read_staging
+from airledger.sinks.tables import publish, publish_by_month, publish_findings, read_published
+from airledger.sources.files import TEXT_OR_ZIP, ZIP, find_files, read_members, read_staging
 from airledger.sources.tables import read_for_parsing
 from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip, with_lines
 
@@ -70,22 +71,22 @@ def line_findings(members: DataFrame, instruments: Iterable[str]) -> DataFrame:
     return lines.withColumnsRenamed({"_line": "line_text", "_kind": "kind", "_reason": "reason"})
 
 
-def store_rejected(members: DataFrame, instruments: Iterable[str], target: str) -> None:
-    """Add the unreadable zips and the instruments' bad lines to ``target/quarantine``."""
+def rejected(members: DataFrame, instruments: Iterable[str]) -> DataFrame:
+    """The unreadable zips and the instruments' bad lines, each with its ``reason``."""
     reason = F.expr("if(readable, reason, 'unreadable_zip')")
-    rejected = line_findings(members, instruments).withColumn("reason", reason).where("reason is not null")
-    append_new(rejected.drop("readable", "kind"), f"{target}/quarantine", ["station_id"], ["file_path"])
+    findings = line_findings(members, instruments).withColumn("reason", reason)
+    return findings.where("reason is not null").drop("readable", "kind")
 
 
 def store_compiled(members: DataFrame, instrument: str, target: str | None, incremental: bool = False) -> DataFrame:
     """Store an instrument's rows as ``target/compiled`` and return it; quarantine what is unusable."""
     spark, target = members.sparkSession, output_folder(members.sparkSession, target, instrument)
     with cached(members.where(is_member_of(instrument) | ~F.col("readable"))) as own:
-        rows = compiled(own, instrument)
+        rows, loaded = compiled(own, instrument), members.select(_ZIP) if incremental else None
         stored, _ = run_together(
             spark,
             lambda: publish_by_month(rows, f"{target}/compiled", ["station_id"], incremental=incremental),
-            lambda: store_rejected(own, [instrument], target),
+            lambda: publish_findings(rejected(own, [instrument]), f"{target}/quarantine", loaded),
         )
     return stored
 
@@ -107,9 +108,15 @@ def aurora_compile(
 def _compile_folder(
     spark: SparkSession, folder: str, instrument: str, target: str | None, station_id: int | None, incremental: bool
 ) -> DataFrame:
-    target = output_folder(spark, target, instrument)
-    with files_to_compile(spark, folder, target, incremental) as files:
-        return store_compiled(read_members(spark, files, station_id), instrument, target, incremental)
+    kind = FileKind(
+        lambda files: read_members(spark, files, station_id).where(is_member_of(instrument) | ~F.col("readable")),
+        lambda members: typed_rows(members, instrument, "file_path").withColumn("month", month_key("dtm")),
+        {"quarantine": lambda members: rejected(members, [instrument])},
+        (instrument, station_id),
+    )
+    listing = find_files(spark, folder, TEXT_OR_ZIP)
+    stored = follow_listing(listing, kind, output_folder(spark, target, instrument), incremental)
+    return read_published(spark, stored.path).drop("month")
 
 
 def ozone_compile_files(
@@ -117,7 +124,7 @@ def ozone_compile_files(
     data_dir: str,
     target: str | None = None,
     station_id: int | None = None,
-    incremental: bool = False,
+    incremental: bool = True,
 ) -> DataFrame:
     """Compile the hourly ozone files anywhere below ``data_dir``, loose or zipped."""
     return _compile_folder(spark, data_dir, "ozone", target, station_id, incremental)
@@ -128,7 +135,7 @@ def aurora_compile_files(
     data_dir: str,
     target: str | None = None,
     station_id: int | None = None,
-    incremental: bool = False,
+    incremental: bool = True,
 ) -> DataFrame:
     """Compile the hourly nephelometer files anywhere below ``data_dir``, loose or zipped."""
     return _compile_folder(spark, data_dir, "aurora", target, station_id, incremental)

@@ -7,12 +7,14 @@ or not at all, and a task or batch that runs again writes the same file again.
 
 from __future__ import annotations
 
+import io
 import posixpath
 import shutil
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,19 +60,18 @@ def write_text_files(
 
 def write_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], staging: str | None = None) -> None:
     """Make the rows the whole content of their ``file``, and of a copy below ``staging``."""
-    roots = _roots(rows, folder, staging)
+    for_each_file(rows, order, partial(_write_parquet, _roots(rows, folder, staging)))
 
-    def write(file: str, chunks: Iterable[pa.RecordBatch]) -> None:
-        # The stack closes in reverse, so the copy is staged before the file counts as written.
-        with ExitStack() as stack:
-            outputs = [stack.enter_context(replacing(root, file)) for root in roots]
-            writers = None
-            for chunk in chunks:
-                writers = writers or [stack.enter_context(pq.ParquetWriter(out, chunk.schema)) for out in outputs]
-                for writer in writers:
-                    writer.write_batch(chunk)
 
-    for_each_file(rows, order, write)
+def _write_parquet(roots: Sequence[str], file: str, chunks: Iterable[pa.RecordBatch]) -> None:
+    # The stack closes in reverse, so the copy is staged before the file counts as written.
+    with ExitStack() as stack:
+        outputs = [stack.enter_context(replacing(root, file)) for root in roots]
+        writers = None
+        for chunk in chunks:
+            writers = writers or [stack.enter_context(pq.ParquetWriter(out, chunk.schema)) for out in outputs]
+            for writer in writers:
+                writer.write_batch(chunk)
 
 
 def write_period_files(
@@ -129,12 +130,22 @@ def _merged(rows: DataFrame, folder: str, least: str | None = None) -> Iterator[
         yield winners.select(*identity, *(f"_winner.{name}" for name in varying), gains.alias("_gains"))
 
 
-def append_batch(rows: DataFrame, folder: str, batch_no: int, key: Sequence[str]) -> None:
-    """Add a micro-batch's rows to a folder as new files, dealt by ``key``. A retry writes the same files again."""
+def append_batch(rows: DataFrame, folder: str, batch_no: int, key: Sequence[str], below: Column | None = None) -> None:
+    """Add a micro-batch's rows as new files, dealt and sorted by ``key``, to a folder or to subfolders ``below`` it.
+
+    A retry writes only the files that are still missing, so no file ever changes under a reader.
+    """
+    (root,) = _roots(rows, folder)
+
+    def write(file: str, chunks: Iterable[pa.RecordBatch]) -> None:
+        if size_in_task(root, file) is None:
+            _write_parquet([root], file, chunks)
+
     with cached(rows):
-        part = F.pmod(F.xxhash64(*key), F.lit(rows.count() // _ROWS_PER_BATCH_FILE + 1))
-        file = F.concat(F.lit(f"batch-{batch_no:09d}-"), part, F.lit(".parquet"))
-        write_parquet_files(rows.withColumn("file", file), folder, key)
+        if count := rows.count():
+            part = F.pmod(F.xxhash64(*key), F.lit(count // _ROWS_PER_BATCH_FILE + 1))
+            name = F.concat(F.lit(f"batch-{batch_no:09d}-"), part, F.lit(".parquet"))
+            for_each_file(rows.withColumn("file", F.concat_ws("/", F.lit(below), name)), key, write)
 
 
 def copy_changed_files(spark: SparkSession, source: str, folder: str) -> None:
@@ -211,6 +222,33 @@ def _resolve(root: str, file: str) -> tuple[fs.FileSystem, str]:
     return file_system, f"{base}/{file}"
 
 
+def zipped_lines(member: str, lines: Iterable[str]) -> bytes:
+    """A zip with one text file. It holds no time, so equal lines give equal bytes."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr(zipfile.ZipInfo(member), "\n".join([*lines, ""]), zipfile.ZIP_DEFLATED)
+    return content.getvalue()
+
+
+def parquet_bytes(table: pa.Table) -> pa.Buffer:
+    """A small table with many columns as a Parquet file, with statistics for ``dtm`` alone."""
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content, use_dictionary=False, write_statistics=["dtm"])
+    return content.getvalue()
+
+
+def size_in_task(root: str, file: str) -> int | None:
+    """The size of a file, or None if there is none."""
+    file_system, path = _resolve(root, file)
+    found = file_system.get_file_info(path)
+    return found.size if found.is_file else None
+
+
+def write_in_task(root: str, file: str, content: bytes | pa.Buffer) -> None:
+    with replacing(root, file) as output:
+        output.write(content)
+
+
 @contextmanager
 def replacing(root: str, file: str) -> Iterator[pa.NativeFile]:
     """An output stream whose content takes the place of ``file`` once the block has succeeded."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import folders
+from airledger.functions.times import month_key
 from airledger.session import cached
 
 # A load that touches more partitions than this is compared with the whole table.
@@ -21,8 +22,12 @@ MAX_PRUNED_PARTITIONS = 2000
 # The folder names of some partitions, level by level.
 Partitions = set[tuple[str, ...]]
 
+# A version that has this file holds no rows itself, but names the folders that do.
+PARTITION_LIST = "_partitions.json"
+
 _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
+_NOTE = "_note.json"
 
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -35,8 +40,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, only:
 
     With ``only``, the result of :func:`touched_partitions`, no other folders are even listed.
     """
-    schema = _as_struct(schema)
     paths = list(_partition_folders(spark, path, {()} if only is None else only)) if folders.exists(spark, path) else []
+    return read_folders(spark, path, schema, paths)
+
+
+def read_folders(spark: SparkSession, path: str, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """Some folders of the table at ``path``, which may be none."""
+    schema = _as_struct(schema)
     if not paths:
         return empty(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*paths).to(schema.toNullable())
@@ -133,15 +143,49 @@ def find_version(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in versions if folders.exists(spark, f"{folder}/{_COMPLETE}")), None)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+def describe_version(spark: SparkSession, folder: str, schema: StructType, note: dict | None = None) -> None:
+    """Record a new version's columns and, for the job's next run, a note on what it was made from."""
+    folders.write_text(spark, f"{folder}/{_SCHEMA}", schema.json())
+    if note:
+        folders.write_text(spark, f"{folder}/{_NOTE}", json.dumps(note))
+
+
+def version_schema(spark: SparkSession, folder: str) -> StructType:
+    return StructType.fromJson(json.loads(folders.read_text(spark, f"{folder}/{_SCHEMA}")))
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The note of a table's current version; empty if there is none."""
+    folder = find_version(spark, path)
+    has_note = folder and folders.exists(spark, f"{folder}/{_NOTE}")
+    return json.loads(folders.read_text(spark, f"{folder}/{_NOTE}")) if has_note else {}
+
+
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), note: dict | None = None
+) -> DataFrame:
     """Replace a table as a whole by writing a new version, and return that version as stored."""
     spark = rows.sparkSession
     with new_version(spark, path) as folder:
         append(rows, folder, partition_by, sort_by, in_ranges=bool(sort_by))
-        folders.write_text(spark, f"{folder}/{_SCHEMA}", rows.schema.json())
+        describe_version(spark, folder, rows.schema, note)
     return read_stored(spark, folder, rows.schema)
 
 
+def publish_findings(findings: DataFrame, path: str, loaded: DataFrame | None = None) -> DataFrame:
+    """Publish what is wrong with some files, so that the list follows their corrections.
+
+    With ``loaded``, the columns that name each file of a partial load, the findings on all other files stay.
+    """
+    spark = findings.sparkSession
+    if loaded is not None and find_version(spark, path):
+        stored = read_published(spark, path)
+        findings = not_in(stored, loaded.distinct(), loaded.columns).unionByName(findings)
+        if stored.exceptAll(findings).union(findings.exceptAll(stored)).isEmpty():
+            return stored
+    return publish(findings.hint("rebalance"), path)
+
+
 def publish_by_month(
     rows: DataFrame,
     path: str,
@@ -157,17 +201,24 @@ def publish_by_month(
     Sparse series may name a longer ``period``, which is then filed under its first month.
     """
     spark, partition_by = rows.sparkSession, [*owner, "month"]
-    filed = rows.withColumn("month", F.date_format(F.call_function("date_trunc", F.lit(period), "dtm"), "yyyy-MM"))
+    filed = rows.withColumn("month", month_key("dtm", period))
     if incremental and (folder := find_version(spark, path)):
+        if folders.exists(spark, f"{folder}/{PARTITION_LIST}"):
+            raise ValueError(f"{path} follows a folder of files, and takes no other loads.")
         append_new(filed, folder, partition_by, sort_by, in_ranges=True)
         return read_stored(spark, folder, rows.schema)
     return publish(filed, path, partition_by, sort_by).drop("month")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a published table."""
+    """The current version of a published table. If it states no schema, its files' own columns are merged."""
     folder = current_version(spark, path)
-    return read_stored(spark, folder, StructType.fromJson(json.loads(folders.read_text(spark, f"{folder}/{_SCHEMA}"))))
+    if not folders.exists(spark, f"{folder}/{_SCHEMA}"):
+        return spark.read.parquet(folder, mergeSchema=True)
+    if not folders.exists(spark, f"{folder}/{PARTITION_LIST}"):
+        return read_stored(spark, folder, version_schema(spark, folder))
+    listed = json.loads(folders.read_text(spark, f"{folder}/{PARTITION_LIST}"))
+    return read_folders(spark, path, version_schema(spark, folder), [f"{path}/{each}" for each in listed])
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:

@@ -12,14 +12,17 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger import folders
+from airledger.functions.flatten import LEAVES
 from airledger.functions.paths import base_name, percent_decoded
 from airledger.functions.text import split_lines
+from airledger.instruments import avo_files
 from airledger.instruments.avo import RAW_VALUES
 from airledger.instruments.fidas_files import CELLS, INSTANT, from_file_layout
 from airledger.session import cut_lineage
@@ -28,15 +31,16 @@ from airledger.sources.zips import unzip
 
 # Text files are read in parts of this size, so that many tasks can share a large one.
 PART_BYTES = 16 * 2**20
-ZIP, PARQUET = r"\.zip", r"\.parquet"
+ZIP, PARQUET, TEXT_OR_ZIP = r"\.zip", r"\.parquet", r"\.(dat|csv|zip)"
 # What to read: all files below a folder, or those of a listing.
 Source = str | DataFrame
 
 _AVO_ROWS = pa.schema(
-    {"ts_text": pa.string(), "ts_time": INSTANT, "dtm": INSTANT} | dict.fromkeys(RAW_VALUES, pa.float64())
+    {"file_name": pa.string(), "ts_text": pa.string(), "ts_time": INSTANT, "dtm": INSTANT}
+    | dict.fromkeys(RAW_VALUES, pa.float64())
 )
 _FIDAS_ROWS = pa.schema({"dtm": INSTANT, "cells": CELLS})
-_COLUMNS = pa.schema({"stored_columns": pa.list_(pa.struct({"column_name": pa.string(), "column_type": pa.string()}))})
+_ENTRY_ROWS = pa.schema({"file_name": pa.string(), "dtm": INSTANT, "leaves": LEAVES})
 _BYTES_PER_BATCH = 8 * 2**20
 
 
@@ -84,7 +88,7 @@ def read_lines(
 
 def read_members(spark: SparkSession, source: Source, station_id: int | None = None) -> DataFrame:
     """The instruments' text files, loose or zipped, like the result of :func:`airledger.sources.zips.unzip`."""
-    found = find_files(spark, source, r"\.(dat|csv|zip)")
+    found = find_files(spark, source, TEXT_OR_ZIP)
     loose = found.where(~_ends_with(ZIP)).select(
         _station("path", station_id),
         F.col("path").alias("file_path"),
@@ -138,16 +142,29 @@ def read_fidas_files(spark: SparkSession, source: Source, station_id: int | None
 
 
 def read_avo_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Outdoor sensor files of any vintage, like ``avo_archive`` with the added column ``readable``.
+    """Outdoor sensor files of any vintage, like ``avo_archive`` with the listed ``path`` and ``readable`` added.
 
-    ``ts`` is text in some files and a timestamp in others. An unreadable file gives one empty row.
+    ``ts`` is text in some files and a timestamp in others. An unreadable file gives one empty row. A file that had to
+    be named by a digest, after a ``~``, has its true name in the column ``file_name``.
     """
-    return _decoded(spark, source, _AVO_ROWS, _sensor_rows).withColumn("file_path", percent_decoded("file_path"))
+    rows = _decoded(spark, source, _AVO_ROWS, _sensor_rows).withColumn("path", F.col("file_path"))
+    renamed = F.concat(F.nullif(F.regexp_extract("path", r"(?s)\A(.*/)~[^/]*\z", 1), F.lit("")), "file_name")
+    true_path = F.coalesce(F.when(F.isnotnull("file_name"), renamed), percent_decoded("path"))
+    return rows.withColumn("file_path", true_path).drop("file_name")
 
 
-def read_parquet_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """Each Parquet file's ``stored_columns`` with their names and Arrow types; null for an unreadable file."""
-    return _decoded(spark, source, _COLUMNS, _stored_columns).drop("readable")
+def read_entry_files(spark: SparkSession, source: Source, station_id: int | None = None) -> DataFrame:
+    """Sensor files with a column per key, as ``file_name``, ``dtm`` and the ``leaves`` that each entry has a value for.
+
+    An unreadable file gives one empty row, in which ``readable`` is false.
+    """
+
+    def decode(file: pq.ParquetFile) -> pa.Table:
+        table = file.read(use_threads=False)
+        entries, _ = avo_files.from_file_layout(table)
+        return pa.table([table["file_name"], table["dtm"], [entry.leaves for entry in entries]], schema=_ENTRY_ROWS)
+
+    return _decoded(spark, source, _ENTRY_ROWS, decode).select(_station("file_path", station_id), "*")
 
 
 def _ends_with(ending: str) -> Column:
@@ -230,9 +247,8 @@ def _sensor_rows(file: pq.ParquetFile) -> pa.Table:
     found = dict(zip(table.column_names, table.columns))
     if "ts" in found:
         found["ts_time" if pa.types.is_timestamp(found["ts"].type) else "ts_text"] = found["ts"]
+    # A value that the sensor has at times sent as text is stored as JSON, and only its numbers count.
+    for name in (field.name for field in table.schema if field.name in RAW_VALUES and avo_files.holds_json(field)):
+        found[name] = pc.if_else(pc.match_substring_regex(found[name], "^[-0-9I]"), found[name], None)
     columns = [found.get(field.name, pa.nulls(len(table))).cast(field.type, safe=False) for field in _AVO_ROWS]
     return pa.table(columns, schema=_AVO_ROWS)
-
-
-def _stored_columns(file: pq.ParquetFile) -> pa.Table:
-    return pa.table([[[(field.name, str(field.type)) for field in file.schema_arrow]]], schema=_COLUMNS)

@@ -18,10 +18,10 @@ from airledger.session import configure
 
 LISTING_SCHEMA = "path string, length bigint, modified_at timestamp"
 
-_ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 # The folders found are dealt out anew after so many levels; the last step goes to the bottom.
 _LEVELS_PER_STEP = (1, 2, None)
-_ENTRIES_PER_BATCH = 10_000
+ENTRIES_PER_BATCH = 10_000
 _WRITERS_OWN = re.compile(r"(?s)_temporary|\.spark-staging-.*|\..*\.(crc|part)")
 
 
@@ -40,19 +40,25 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("timestamp").alias("modified_at"),
     )
     for levels in _LEVELS_PER_STEP:
-        entries = entries.mapInArrow(partial(_open_folders, levels), from_arrow_schema(_ENTRIES))
+        entries = entries.mapInArrow(partial(_open_folders, levels), from_arrow_schema(ENTRIES))
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
     return entries
 
 
+def folder_entries(file_system: fs.FileSystem, location: str) -> list[fs.FileInfo]:
+    """Inside a task, what lies directly in a folder, less the unfinished files and checksums of writers."""
+    entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+    return [entry for entry in entries if not _WRITERS_OWN.fullmatch(entry.base_name)]
+
+
 def _open_folders(levels: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder, which has no length, by what lies below it."""
     for batch in batches:
-        yield batch.filter(batch["length"].is_valid()).cast(_ENTRIES)
+        yield batch.filter(batch["length"].is_valid()).cast(ENTRIES)
         paths = batch["path"].filter(batch["length"].is_null()).to_pylist()
         found = (entry for path in paths for entry in _entries(path, levels))
-        for entries in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(zip(*entries)), schema=_ENTRIES)
+        for entries in batched(found, ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*entries)), schema=ENTRIES)
 
 
 def _entries(path: str, levels: int | None) -> Iterator[tuple]:
@@ -64,8 +70,7 @@ def _entries(path: str, levels: int | None) -> Iterator[tuple]:
         elif entry.type == fs.FileType.Directory and levels == 0:
             yield path, None, None
         elif entry.type == fs.FileType.Directory:
-            for inner in file_system.get_file_info(fs.FileSelector(entry.path, allow_not_found=True)):
-                if not _WRITERS_OWN.fullmatch(inner.base_name):
-                    yield from walk(inner, f"{path}/{inner.base_name}", levels and levels - 1)
+            for inner in folder_entries(file_system, entry.path):
+                yield from walk(inner, f"{path}/{inner.base_name}", levels and levels - 1)
 
     return walk(file_system.get_file_info(location), path, levels)

@@ -7,16 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger import folders
 from airledger.functions.numbers import finite
 from airledger.operators.columns import stack
-from airledger.plans.staged import store_rejected, typed_rows
+from airledger.plans.staged import rejected, typed_rows
 from airledger.session import cached, cut_lineage, output_folder, run_together
 from airledger.sinks.journal import Journal
-from airledger.sinks.tables import append, not_in, read_stored
+from airledger.sinks.tables import append_new
 from airledger.sources.files import ZIP, as_staged, find_files
-from airledger.sources.listing import LISTING_SCHEMA
-from airledger.sources.tables import follow_files
+from airledger.sources.station_files import watch_station_files
 from airledger.sources.zips import unzip
 from airledger.streaming.batches import CATCH_UP, Pace
 
@@ -27,26 +25,30 @@ def _table(target: str, instrument: str) -> Journal:
     return Journal(f"{target}/{instrument}", time="dtm")
 
 
-def note_arrivals(spark: SparkSession, folder: str, arrivals: str) -> None:
-    """Add the zips below ``folder`` that are new, or were written again, to the table ``arrivals``.
+def ingest(listed: DataFrame, target: str, pace: Pace = CATCH_UP, station_id: int | None = None) -> None:
+    """Add the rows of a stream of listed zips to ``target/ozone`` and ``target/aurora``, each only once.
 
-    Spark's own file source would pass over empty zips and some names, and never look at a file twice.
+    A zip is opened when it is first listed, and whenever it was written again. ``target/arrivals`` remembers these
+    by station and day of writing, so a micro-batch is compared with its own days alone.
     """
-    new = cut_lineage(not_in(find_files(spark, folder, ZIP), read_stored(spark, arrivals, LISTING_SCHEMA)))
-    if not new.isEmpty():
-        append(new.hint("rebalance"), arrivals)
+    arrivals = Journal(f"{target}/arrivals", time="modified_at")
 
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        # A listing is of one moment, and would not be the same if a lost part of it were made again.
+        with arrivals.first_seen(cut_lineage(batch), batch_no) as new:
+            if not new.isEmpty():
+                _add_zips(new, target, station_id)
 
-def ingest(arrivals: DataFrame, target: str, pace: Pace = CATCH_UP, station_id: int | None = None) -> None:
-    """Add the rows of a stream of listed zips to ``target/ozone`` and ``target/aurora``, each only once."""
+    pace.follow(listed, handle, target, parses=False)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        listed = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "path")
-        with cached(unzip(as_staged(listed.dropDuplicates(["path"]), station_id))) as members:
-            merges = [partial(_table(target, name).add, typed_rows(members, name)) for name in LEADING_VALUES]
-            run_together(batch.sparkSession, *merges, partial(store_rejected, members, list(LEADING_VALUES), target))
 
-    pace.follow(arrivals, handle, target, parses=False)
+def _add_zips(listed: DataFrame, target: str, station_id: int | None) -> None:
+    dealt = listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
+    with cached(unzip(as_staged(dealt, station_id))) as members:
+        merges = [partial(_table(target, name).add, typed_rows(members, name)) for name in LEADING_VALUES]
+        unusable = rejected(members, LEADING_VALUES)
+        set_aside = partial(append_new, unusable, f"{target}/quarantine", ["station_id"], ["file_path"])
+        run_together(listed.sparkSession, *merges, set_aside)
 
 
 def daily_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -70,17 +72,21 @@ def daily_summary(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_zip_ingest(
-    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, station_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    pace: Pace = CATCH_UP,
+    station_id: int | None = None,
+    recent_days: int = 2,
+    sweep_minutes: float = 360,
 ) -> DataFrame:
-    """Watch the folder ``data_dir`` and add each arriving zip to the ozone and nephelometer tables."""
+    """Watch the folder ``data_dir`` and add each arriving zip to the ozone and nephelometer tables.
+
+    Dated folders older than ``recent_days`` are listed only at the start, and then every ``sweep_minutes``.
+    """
     target = output_folder(spark, target, "zip-ingest")
-    noted = f"{target}/arrivals"
-    folders.create(spark, noted)
-    pace.chain(
-        spark,
-        lambda: pace.repeat(spark, lambda: note_arrivals(spark, data_dir, noted), f"{target}/watcher"),
-        lambda: ingest(follow_files(spark, noted, LISTING_SCHEMA, pace.files_per_batch), target, pace, station_id),
-    )
+    files = watch_station_files(spark, data_dir, recent_days, sweep_minutes)
+    ingest(find_files(spark, files, ZIP), target, pace, station_id)
     return daily_summary(spark, target)
 
 

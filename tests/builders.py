@@ -93,6 +93,15 @@ def write_tables(folder: Path | str, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def put(file: Path, content: str | bytes | dict) -> None:
+    """Write a raw file; columns by name become Parquet."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    if isinstance(content, dict):
+        pq.write_table(pa.table(content), file)
+    else:
+        file.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def snapshot(folder: Path | str, pattern: str = "*") -> dict[str, tuple[int, int]]:
     """The visible files below a folder, each with what changes when it is written again."""
     files = (file for file in Path(folder).rglob(pattern) if file.is_file() and file.name[0] not in "._")

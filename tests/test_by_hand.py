@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import pytest
 
+from airledger.sinks.entry_files import read_site
 from airledger.sinks.tables import read_published
 from tests.ahead import run_ahead
 from tests.builders import (
@@ -432,6 +433,6 @@ def test_job_gives_the_rows_worked_out_by_hand(computed, job):
 
 def test_stored_entries_gain_a_column_for_a_new_key_and_hold_no_repeats(spark, tmp_path, target):
     JOBS["avo_history_flatten"](spark, write_tables(tmp_path / "data", **PULLS), target)
-    stored = read_published(spark, f"{target}/entries")
-    assert rows_of(stored, "dtm", "a_b", "on", "x") == [(TEN, 0.5, "true", x) for x in (None, "y")]
+    stored = read_site(spark, f"{target}/entries", "north_yard")
+    assert rows_of(stored, "dtm", "a_b", "on", "x") == [(TEN, 0.5, True, x) for x in (None, "y")]
     assert rows_of(read_published(spark, f"{target}/quarantine"), "seq", "element_no") == [(1, 0), (1, 2)]

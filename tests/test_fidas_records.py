@@ -52,11 +52,11 @@ def test_the_wide_table_holds_every_median(spark, data_dir, target, medians):
     assert_rows(_medians_in(wide), medians)
 
 
-def test_every_code_gets_a_column_however_many(spark):
+def test_every_code_gets_a_column_however_many(spark, target):
     text = f"1<{';'.join(f'{code}=1' for code in range(2100))}>00"
     frames = spark.sql(f"select 1L as station_id, now() as dtm, '{text}' as frame_text")
-    wide = fidas_records.wide_minutes(fidas.minute_rows(frames))
-    assert wide.columns == sorted([*map(str, range(2100)), *OTHER_COLUMNS])
+    fidas_records.publish_wide_minutes(fidas.minute_rows(frames), target)
+    assert read_published(spark, target).columns == sorted([*map(str, range(2100)), *OTHER_COLUMNS])
 
 
 def test_any_code_has_a_name_of_its_own_that_leads_back_to_it():

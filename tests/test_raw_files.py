@@ -6,7 +6,6 @@ from datetime import UTC
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -14,51 +13,43 @@ from airledger.instruments import avo
 from airledger.sinks.tables import read_published
 from airledger.sources.files import PART_BYTES, read_csv_lines, read_lines, read_pull_files
 from airledger.sources.tables import read_table
-from tests.builders import ae31_line, at, aurora_minute, entry, ozone_record, pull, snapshot, zipped
+from tests.builders import ae31_line, at, aurora_minute, entry, ozone_record, pull, put, snapshot, zipped
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.odd_rows import STATIONS
 from tests.statements import JOBS, SQL
 
 
-def _put(file: Path, content: str | bytes | dict) -> None:
-    file.parent.mkdir(parents=True, exist_ok=True)
-    if isinstance(content, dict):
-        pq.write_table(pa.table(content), file)
-    else:
-        file.write_bytes(content.encode() if isinstance(content, str) else content)
-
-
 def _utc(clock: str):
     return at(clock).replace(tzinfo=UTC)
 
 
 def test_csv_files_with_headers_copies_and_both_layouts(spark, tmp_path, target):
     raw, good, wide = tmp_path / "raw", ae31_line(at("10:00:00"), 5), ae31_line(at("10:05:00"), 6, n_values=57)
-    _put(raw / "2024/01/a.csv", f"dtm,id\r\n{good}\r\n{wide}\r\n")
-    _put(raw / "old copies/A.CSV", good)
-    _put(raw / "notes.txt", "not a data file")
+    put(raw / "2024/01/a.csv", f"dtm,id\r\n{good}\r\n{wide}\r\n")
+    put(raw / "old copies/A.CSV", good)
+    put(raw / "notes.txt", "not a data file")
     result = JOBS["ae31_compile_files"](spark, str(raw), target, station_id=7)
     assert rows_of(result, "station_id", "dtm", "ir880") == [(7, at("10:00:00"), 5.0)]
-    quarantine = rows_of(spark.read.parquet(f"{target}/quarantine"), "file_path", "line_no", "reason")
+    quarantine = rows_of(read_published(spark, f"{target}/quarantine"), "file_path", "line_no", "reason")
     assert quarantine == [(f"file:{raw}/2024/01/a.csv", 3, "field_count")]
     assert rows_of(JOBS["ae31_compile_files"](spark, str(raw), layout="v61", station_id=7), "ir880") == [(6.0,)]
 
 
 def test_an_incremental_compile_opens_only_new_and_rewritten_files(spark, tmp_path, target):
     def compile_after(name: str, value: int, modified_at: int) -> list[float]:
-        _put(tmp_path / "raw" / name, ae31_line(at("10:00:00"), value))
+        put(tmp_path / "raw" / name, ae31_line(at("10:00:00"), value))
         os.utime(tmp_path / "raw" / name, (modified_at, modified_at))
         result = JOBS["ae31_compile_files"](spark, str(tmp_path / "raw"), target, station_id=1, incremental=True)
         return [value for (value,) in rows_of(result, "ir880")]
 
     assert compile_after("a.csv", 1, 1000) == compile_after("a.csv", 2, 1000) == [1]
-    assert compile_after("a.csv", 3, 2000) == [1, 3]
+    assert compile_after("a.csv", 3, 2000) == [3]
 
 
 def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     n_lines = PART_BYTES // 100
-    _put(tmp_path / "a b/large.csv", "".join(f"{n:0100d}\r\n" for n in range(1, n_lines + 1)))
-    _put(tmp_path / "a b/small.csv", f"{1:0100d}")
+    put(tmp_path / "a b/large.csv", "".join(f"{n:0100d}\r\n" for n in range(1, n_lines + 1)))
+    put(tmp_path / "a b/small.csv", f"{1:0100d}")
     lines = read_csv_lines(spark, str(tmp_path), station_id=1)
     in_place = lines.where("line_text = lpad(line_no, 100, '0')").groupBy("file_path").count()
     assert rows_of(in_place) == [(f"file:{tmp_path}/a b/large.csv", n_lines), (f"file:{tmp_path}/a b/small.csv", 1)]
@@ -67,43 +58,43 @@ def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tm
 
 @pytest.mark.parametrize("part_bytes", [1, 5, PART_BYTES])
 def test_the_same_bytes_give_the_same_lines_in_parts_of_any_size(spark, tmp_path, part_bytes):
-    _put(tmp_path / "a.csv", "\ufefffirst\r\n\n\r\r\né\rx\na longer line\n".encode() + b"\xff\r")
-    _put(tmp_path / "empty.csv", "")
+    put(tmp_path / "a.csv", "\ufefffirst\r\n\n\r\r\né\rx\na longer line\n".encode() + b"\xff\r")
+    put(tmp_path / "empty.csv", "")
     lines = read_lines(spark, str(tmp_path), "csv", 1, part_bytes)
     expected = ["\ufefffirst", "", "\r", "é\rx", "a longer line", "\ufffd\r"]
     assert rows_of(lines, "line_no", "line_text") == list(enumerate(expected, 1))
 
 
 def test_a_file_needs_a_station(spark, tmp_path):
-    _put(tmp_path / "a.csv", "x")
+    put(tmp_path / "a.csv", "x")
     with pytest.raises(PySparkException, match="No station_id"):
         read_csv_lines(spark, str(tmp_path)).collect()
 
 
 def test_minute_files_with_differing_columns(spark, tmp_path, target):
     raw = tmp_path / "raw/station_id=3"
-    _put(raw / "01/a.parquet", {"60": [1.0, 2.0], "dtm": [_utc("10:00:00"), None], "id": ["median"] * 2})
-    _put(raw / "02/b.parquet", {"dtm": [_utc("11:00:00")], "110": [3], "60": pa.array([4.0], pa.float32())})
-    _put(raw / "02/cut.parquet", (raw / "02/b.parquet").read_bytes()[:-20])
-    _put(raw / "copy/a.parquet", {"60": [1.0], "61": pa.array([None], pa.float64()), "dtm": [_utc("10:00:00")]})
+    put(raw / "01/a.parquet", {"60": [1.0, 2.0], "dtm": [_utc("10:00:00"), None], "id": ["median"] * 2})
+    put(raw / "02/b.parquet", {"dtm": [_utc("11:00:00")], "110": [3], "60": pa.array([4.0], pa.float32())})
+    put(raw / "02/cut.parquet", (raw / "02/b.parquet").read_bytes()[:-20])
+    put(raw / "copy/a.parquet", {"60": [1.0], "61": pa.array([None], pa.float64()), "dtm": [_utc("10:00:00")]})
     assert rows_of(JOBS["fidas_compile_files"](spark, str(raw.parent), target)) == [
         (3, at("10:00:00"), "60", 1.0),
         (3, at("11:00:00"), "110", 3.0),
         (3, at("11:00:00"), "60", 4.0),
     ]
-    assert spark.read.parquet(f"{target}/without_time").count() == 1
+    assert read_published(spark, f"{target}/without_time").count() == 1
     assert rows_of(read_published(spark, f"{target}/unreadable")) == [(3, f"file:{raw}/02/cut.parquet")]
 
 
 def test_sensor_files_of_every_vintage(spark, odd_dir, tmp_path, target):
     raw, stamp = tmp_path / "raw", "2024-01-05T10:00:00.000Z"
-    _put(raw / "a/north_yard_avo_hourly-1.parquet", {"ts": [stamp, "junk"], "pm25_conc": [0.1, 0.2], "co2": [400, 1]})
+    put(raw / "a/north_yard_avo_hourly-1.parquet", {"ts": [stamp, "junk"], "pm25_conc": [0.1, 0.2], "co2": [400, 1]})
     narrow = {"pm25_conc": pa.array([0.1], pa.float32()), "co2": [400.0]}
-    _put(raw / "b/north_yard__avo_hourly-2_.parquet", {"ts": [_utc("10:00:00")]} | narrow)
-    _put(raw / "b/%C3%A9tang_%231_avo_daily-3.parquet", {"ts": [stamp], "dtm": [_utc("00:00:00")]} | narrow)
-    _put(raw / "north_yard_annex_avo_hourly-1.parquet", {"ts": [stamp]})
-    _put(raw / "export.parquet", {"ts": [stamp]})
-    _put(raw / "north_yard_avo_hourly-4.parquet", "made up for the test, and no Parquet")
+    put(raw / "b/north_yard__avo_hourly-2_.parquet", {"ts": [_utc("10:00:00")]} | narrow)
+    put(raw / "b/%C3%A9tang_%231_avo_daily-3.parquet", {"ts": [stamp], "dtm": [_utc("00:00:00")]} | narrow)
+    put(raw / "north_yard_annex_avo_hourly-1.parquet", {"ts": [stamp]})
+    put(raw / "export.parquet", {"ts": [stamp]})
+    put(raw / "north_yard_avo_hourly-4.parquet", "made up for the test, and no Parquet")
 
     result = JOBS["avo_compile_files"](spark, odd_dir, target, folder=str(raw))
     assert rows_of(result, "site", "granularity", "dtm", "co2") == [
@@ -116,9 +107,9 @@ def test_sensor_files_of_every_vintage(spark, odd_dir, tmp_path, target):
 
 def test_zips_in_nested_folders(spark, tmp_path, target):
     raw = tmp_path / "raw/station_id=3"
-    _put(raw / "deep/er/a.zip", zipped({"a.txt": "x\r\ny"}))
-    _put(raw / "cut.zip", zipped({"a.txt": "x"})[:20])
-    _put(raw / "other.parquet", "no zip")
+    put(raw / "deep/er/a.zip", zipped({"a.txt": "x\r\ny"}))
+    put(raw / "cut.zip", zipped({"a.txt": "x"})[:20])
+    put(raw / "other.parquet", "no zip")
     lines = JOBS["staged_zip_lines"](spark, str(raw.parent), target)
     assert rows_of(lines, "station_id", "line_no", "line_text") == [(3, 1, "x"), (3, 2, "y")]
     assert rows_of(read_published(spark, f"{target}/unreadable"), "file_path") == [(f"file:{raw}/cut.zip",)]
@@ -128,11 +119,11 @@ def test_empty_and_oddly_named_zips_are_accounted_for(spark, tmp_path, target):
     raw = tmp_path / "raw/station_id=3"
 
     def put_minute(name: str, minute: int) -> None:
-        _put(raw / name, zipped({"aurora3000-1.csv": aurora_minute(at(f"10:0{minute}:00"))}))
+        put(raw / name, zipped({"aurora3000-1.csv": aurora_minute(at(f"10:0{minute}:00"))}))
 
     for minute, name in enumerate(["a.zip", "B.ZIP", "_c.zip", "_old/a/b/c/.d [1].zip"]):
         put_minute(name, minute)
-    _put(raw / "empty.zip", b"")
+    put(raw / "empty.zip", b"")
     assert JOBS["staged_zip_lines"](spark, str(raw), target).count() == 4
     assert rows_of(JOBS["stream_zip_ingest"](spark, str(raw), target), "n_rows") == [(4,)]
     for reported in (read_published(spark, f"{target}/unreadable"), spark.read.parquet(f"{target}/quarantine")):
@@ -143,7 +134,7 @@ def test_empty_and_oddly_named_zips_are_accounted_for(spark, tmp_path, target):
 
 def test_saved_pulls_with_repeated_keys(spark, tmp_path):
     body = pull("Ignored", hourly=[entry(at("10:00:00"), 1)]).replace('"conc": 1', '"conc": "x", "conc": 2')
-    _put(tmp_path / "pulls/a.json", body[:-1] + ', "name": "North Yard"}')
+    put(tmp_path / "pulls/a.json", body[:-1] + ', "name": "North Yard"}')
     entries = avo.entries(avo.check_pulls(read_pull_files(spark, str(tmp_path), station_id=1)))
     assert rows_of(entries, "site", "dtm", "pm25_conc") == [("north_yard", at("10:00:00"), 2.0)]
 
@@ -152,9 +143,9 @@ def test_loose_and_zipped_hourly_files_compile_together(spark, tmp_path):
     def ozone_line(clock: str) -> str:
         return f"{at(clock)} {ozone_record(at(clock))}\n"
 
-    _put(tmp_path / "49i-1.dat", "pcdate pctime\n" + ozone_line("10:00:00"))
-    _put(tmp_path / "2024/aurora3000-1.csv", aurora_minute(at("10:00:00"), 2))
-    _put(tmp_path / "sent/49i-1.zip", zipped({"49i-1.dat": ozone_line("10:00:00") + ozone_line("10:01:00")}))
+    put(tmp_path / "49i-1.dat", "pcdate pctime\n" + ozone_line("10:00:00"))
+    put(tmp_path / "2024/aurora3000-1.csv", aurora_minute(at("10:00:00"), 2))
+    put(tmp_path / "sent/49i-1.zip", zipped({"49i-1.dat": ozone_line("10:00:00") + ozone_line("10:01:00")}))
     ozone = JOBS["ozone_compile_files"](spark, str(tmp_path), station_id=1)
     assert rows_of(ozone, "dtm") == [(at("10:00:00"),), (at("10:01:00"),)]
     assert rows_of(JOBS["aurora_compile_files"](spark, str(tmp_path), station_id=1), "ssp2") == [(2.0,)]
@@ -178,10 +169,10 @@ def test_importing_a_log_that_grows(spark, tmp_path):
     log, data_dir = tmp_path / "raw/collector.log", str(tmp_path / "data")
     lines = ["2024-01-05T10:00:00, ERROR, app, failed, twice", "Traceback", "2024-01-05T10:00:01, INFO, app, fine"]
     for length, n_new in ((2, 2), (3, 1), (3, 0)):
-        _put(log, "\n".join(lines[:length]) + "\n")
+        put(log, "\n".join(lines[:length]) + "\n")
         new = JOBS["import_files"](spark, data_dir, table="log_lines", folder=str(log.parent), station_id=1)
         assert new.count() == n_new
-    _put(log.with_name("collector.log.1"), "2024-01-04T10:00:00, INFO, app, older")
+    put(log.with_name("collector.log.1"), "2024-01-04T10:00:00, INFO, app, older")
     JOBS["import_files"](spark, data_dir, table="log_lines", folder=str(log.parent), station_id=1)
     entries = rows_of(JOBS["log_entries"](spark, data_dir), "message", "detail")
     assert entries == [("failed, twice", "Traceback"), ("fine", None), ("older", None)]
@@ -191,7 +182,7 @@ def test_two_logs_that_start_in_the_same_second_are_both_imported(spark, tmp_pat
     data_dir, start = str(tmp_path / "data"), "2024-01-05T10:00:00, INFO, app, "
     for name, n_new in (("one", 2), ("two", 2), ("two", 0)):
         for file in ("collector.log", "copy.log"):
-            _put(tmp_path / name / file, f"{start}== Start\n{start}{name}\n")
+            put(tmp_path / name / file, f"{start}== Start\n{start}{name}\n")
         new = JOBS["import_files"](spark, data_dir, table="log_lines", folder=str(tmp_path / name), station_id=1)
         assert new.count() == n_new
     assert rows_of(JOBS["collector_runs"](spark, data_dir), "run_no", "n_entries") == [(1, 2), (2, 2)]
@@ -200,7 +191,7 @@ def test_two_logs_that_start_in_the_same_second_are_both_imported(spark, tmp_pat
 def test_importing_a_rewritten_file_replaces_its_lines(spark, tmp_path):
     file, data_dir = tmp_path / "raw/a.csv", str(tmp_path / "data")
     for content, n_new in (("old", 1), ("late\nold", 2), ("late\nold", 0)):
-        _put(file, content)
+        put(file, content)
         new = JOBS["import_files"](spark, data_dir, table="ae31_lines", folder=str(file.parent), station_id=1)
         assert new.count() == n_new
     assert rows_of(read_table(spark, data_dir, "ae31_lines"), "line_no", "line_text") == [(1, "late"), (2, "old")]
@@ -213,10 +204,10 @@ def test_a_recompile_follows_the_files_and_a_third_run_writes_nothing(spark, odd
         result = JOBS["report_recompile"](spark, odd_dir, target, folder=str(raw))
         return rows_of(result, "station_id", "withdrawn", "ir880_before", "ir880")
 
-    _put(raw / "station_id=1/a.csv", ae31_line(time, 1000))
-    _put(raw / "station_id=2/a.zip", zipped({"ae31-1.csv": ae31_line(time, 500)}))
+    put(raw / "station_id=1/a.csv", ae31_line(time, 1000))
+    put(raw / "station_id=2/a.zip", zipped({"ae31-1.csv": ae31_line(time, 500)}))
     assert recompile() == []
-    _put(raw / "station_id=1/a.csv", ae31_line(time, 3000))
+    put(raw / "station_id=1/a.csv", ae31_line(time, 3000))
     (raw / "station_id=2/a.zip").unlink()
     assert recompile() == [(1, False, 1.0, 3.0), (2, True, 0.5, None)]
     stored = snapshot(target)
@@ -225,9 +216,9 @@ def test_a_recompile_follows_the_files_and_a_third_run_writes_nothing(spark, odd
 
 def test_imported_minute_files_keep_their_own_columns(spark, tmp_path):
     raw, data_dir = tmp_path / "raw files/station_id=3", str(tmp_path / "data")
-    _put(raw / "a.parquet", {"60": [1.0], "dtm": [_utc("10:00:00")]})
+    put(raw / "a.parquet", {"60": [1.0], "dtm": [_utc("10:00:00")]})
     JOBS["import_files"](spark, data_dir, table="fidas_archive", folder=str(raw))
-    _put(raw / "b.parquet", {"110": [1.0], "dtm": [_utc("11:00:00")]})
+    put(raw / "b.parquet", {"110": [1.0], "dtm": [_utc("11:00:00")]})
     assert JOBS["import_files"](spark, data_dir, table="fidas_archive", folder=str(raw)).count() == 1
     drift = rows_of(JOBS["fidas_schema_drift"](spark, data_dir), "code", "difference")
     assert drift == [("110", "added"), ("60", "missing")]
@@ -236,17 +227,17 @@ def test_imported_minute_files_keep_their_own_columns(spark, tmp_path):
 def test_reconciling_imported_folders(spark, tmp_path):
     staging, server, data_dir = tmp_path / "staging", tmp_path / "server", str(tmp_path / "data")
     station = {"station_id": 1, "staging_root": f"file:{staging}", "remote_root": "./in"}
-    _put(Path(data_dir, "stations.json"), json.dumps([station], indent=2))
+    put(Path(data_dir, "stations.json"), json.dumps([station], indent=2))
     for name, sent in (("a", "whole"), ("b", "who"), ("c", None)):
-        _put(staging / "sub" / name, "whole")
+        put(staging / "sub" / name, "whole")
         if sent:
-            _put(server / "in/sub" / name, sent)
+            put(server / "in/sub" / name, sent)
     JOBS["import_files"](spark, data_dir, table="staged_files", folder=str(staging), station_id=1)
     JOBS["import_files"](spark, data_dir, table="remote_files", folder=str(server))
     statuses = rows_of(JOBS["transfer_reconcile"](spark, data_dir), "remote_path", "status")
     assert statuses == [("in/sub/a", "done"), ("in/sub/b", "size_mismatch"), ("in/sub/c", "missing")]
 
-    _put(staging / "sub/a", "whole and grown")
+    put(staging / "sub/a", "whole and grown")
     with pytest.raises(FileExistsError):
         JOBS["import_files"](spark, data_dir, table="staged_files", folder=str(staging), station_id=1)
     now = JOBS["transfer_reconcile_files"](spark, data_dir, station_id=1, staging=str(staging), server=str(server))
@@ -254,14 +245,14 @@ def test_reconciling_imported_folders(spark, tmp_path):
 
 
 def test_schemas_against_a_known_good_file(spark, tmp_path):
-    _put(tmp_path / "good.parquet", {"ts": ["x"], "pm1": [1.0]})
-    _put(tmp_path / "a/reordered.parquet", {"pm1": [1.0], "ts": ["x"]})
-    _put(tmp_path / "a/other.parquet", {"ts": [1], "co2": [1.0]})
-    _put(tmp_path / "broken.parquet", "made up for the test, and no Parquet")
+    put(tmp_path / "good.parquet", {"ts": ["x"], "pm1": [1.0]})
+    put(tmp_path / "a/reordered.parquet", {"pm1": [1.0], "ts": ["x"]})
+    put(tmp_path / "a/other.parquet", {"ts": [1], "co2": [1.0]})
+    put(tmp_path / "broken.parquet", "made up for the test, and no Parquet")
     result = JOBS["parquet_schema_check_files"](spark, str(tmp_path), known_good=str(tmp_path / "good.parquet"))
     assert [(Path(path).stem, *rest) for path, *rest in rows_of(result)] == [
         ("other", "co2", "added", None, "double"),
         ("other", "pm1", "missing", "double", None),
-        ("other", "ts", "type", "string", "int64"),
+        ("other", "ts", "type", "string", "bigint"),
         ("broken", "", "unreadable", None, None),
     ]

@@ -5,6 +5,7 @@ from functools import cache
 from statistics import median
 
 from airledger.plans import readings
+from airledger.sinks.tables import read_published
 from tests import brute_force
 from tests.brute_force import full_hour, grouped
 from tests.compare import assert_rows, rows_of, run_sql
@@ -16,7 +17,7 @@ expected_readings = cache(brute_force.readings)
 def test_long_table_is_unchanged_by_a_second_run(spark, data_dir, target):
     readings.readings_long(spark, data_dir, target)
     assert_rows(readings.readings_long(spark, data_dir, target), expected_readings(data_dir))
-    stored = spark.read.parquet(f"{target}/readings")
+    stored = read_published(spark, f"{target}/readings")
     assert stored.where("src_file is null").isEmpty()
     assert stored.select("ingest_ts").distinct().count() == 1
 

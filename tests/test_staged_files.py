@@ -56,7 +56,7 @@ def test_compile_twice(spark, data_dir, target, instrument, job):
         if fnmatchcase(name, brute_force.PATTERNS[instrument]) and brute_force.read_line(instrument, line) == "bad"
     ]
     bad += [(*row[:2], None, None) for row in _zips(data_dir) if brute_force.members(row[2]) is None]
-    quarantine = spark.read.parquet(f"{target}/quarantine")
+    quarantine = read_published(spark, f"{target}/quarantine")
     assert_rows(quarantine.select("station_id", "file_path", "line_no", "line_text"), bad)
 
 
