@@ -17,6 +17,8 @@ VALUES = tuple(FILE_HEADER.lower().split(",")[1:])
 SCATTERING = VALUES[:6]
 DECIMAL_VALUES = VALUES[:-1]
 N_FIELDS = 1 + len(VALUES)
+READING_SCHEMA = f"""station_id bigint, seq bigint, received_at timestamp, dtm timestamp,
+    {", ".join(f"{name} double" for name in DECIMAL_VALUES)}, dio_state bigint"""
 
 
 def _split(lines: DataFrame, value_shape: str, n_values: int) -> DataFrame:
@@ -59,23 +61,33 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null").select("station_id", "seq", "received_at", "reason", "line_text")
 
 
-def means() -> list[Column]:
-    """Aggregates for the distinct readings of a minute.
+def minute_sums(distinct_readings: DataFrame, *keys: Column | str, time: str = "dtm") -> DataFrame:
+    """The ``sums`` of the readings of each minute of their ``time``, from which :func:`minute_means` follow.
 
-    ``dtm``, the label in the files, is the last stamp at the nearest minute, so two minutes can
-    share it. As the mean of a status word says little, the last status is given too.
+    The readings of a minute may be split among ``keys`` in any way. Besides count and totals, the sums hold the last
+    reading by its stamp, and the last by its arrival.
     """
-    return [
-        nearest_minute(F.max("dtm")).alias("dtm"),
+    sums = F.struct(
         F.count("*").alias("n_readings"),
-        *(F.expr(f"avg({name}) as {name}") for name in VALUES),
-        F.max_by("dio_state", F.struct("dtm", "seq")).alias("last_dio_state"),
-    ]
+        F.max(F.struct("dtm", "seq", "dio_state")).alias("by_stamp"),
+        F.max(F.struct("seq", "received_at")).alias("by_arrival"),
+        *(F.expr(f"sum(double({name})) as {name}") for name in VALUES),
+    )
+    return distinct_readings.groupBy(*keys, F.date_trunc("minute", time).alias("minute_start")).agg(sums.alias("sums"))
+
 
+def minute_means(sums: DataFrame, *keys: str) -> DataFrame:
+    """Merge :func:`minute_sums` into the means of each minute.
 
-def minute_means(distinct_readings: DataFrame) -> DataFrame:
-    """The :func:`means` per station and minute of the readings' own stamps."""
-    return distinct_readings.groupBy("station_id", F.date_trunc("minute", "dtm").alias("minute_start")).agg(*means())
+    ``dtm``, the label in the files, is the last stamp at the nearest minute, so two minutes can
+    share it. As the mean of a status word says little, the last status is given too.
+    """
+    return sums.groupBy(*keys, "minute_start").agg(
+        nearest_minute(F.max("sums.by_stamp.dtm")).alias("dtm"),
+        F.sum("sums.n_readings").alias("n_readings"),
+        *(F.expr(f"sum(sums.{name}) / sum(sums.n_readings) as {name}") for name in VALUES),
+        F.max("sums.by_stamp")["dio_state"].alias("last_dio_state"),
+    )
 
 
 def minute_line() -> Column:

@@ -35,6 +35,21 @@ def join_intervals(
     return placed.join(offered.withColumnsRenamed(shared), conditions, how).drop("_grid", "_cell", *shared.values())
 
 
+def join_as_of(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, valid_from: str = "valid_from"
+) -> DataFrame:
+    """Add the other columns of the key's entry in ``history`` that was valid at each row's ``time``; else nulls.
+
+    An entry is valid from its start until the next one's, and a null time on either side is the earliest of all. Only
+    the history is sorted, and a row is compared with the entries of its key, which are meant to be few.
+    """
+    until = F.lead(valid_from).over(Window.partitionBy(*keys).orderBy(valid_from)).alias("_until")
+    values = history.drop(*keys, valid_from).columns
+    spans = history.select(F.struct(*keys).alias("_key"), F.col(valid_from).alias("_from"), until, *values)
+    is_valid = F.expr(f"(_from is null or _from <= `{time}`) and (`{time}` >= _until) is not true")
+    return rows.join(spans, (F.struct(*keys) == F.col("_key")) & is_valid, "left").drop("_key", "_from", "_until")
+
+
 def fill_days(daily: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Add a row of nulls for each day that a key lacks between its first and its last.
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.functions.paths import safe_name
-from airledger.sinks.files import append_batch, merge_parquet_files, merging
+from airledger.sinks.files import append_batch, merge_parquet_files, merging, read_named_files
 from airledger.sinks.tables import read_stored
 from airledger.sources.tables import follow_files
 
@@ -39,12 +39,13 @@ class Journal:
         merge_parquet_files(self._filed(rows), self.path, [self.time])
 
     @contextmanager
-    def revising(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def revising(self, rows: DataFrame, least: str | None = None) -> Iterator[DataFrame]:
         """Record the rows, and provide all recorded rows of the owners' periods that they touch.
 
-        Known rows count as touching too, so a load that is run again repairs what it left undone.
+        Known rows count as touching too, so a load that is run again repairs what it left undone. Of rows that
+        differ only in the column ``least``, the one with the smallest value stays.
         """
-        with merging(self._filed(rows), self.path, [self.time]) as periods:
+        with merging(self._filed(rows), self.path, [self.time], least) as periods:
             yield periods.select(*rows.columns)
 
     @contextmanager
@@ -54,8 +55,12 @@ class Journal:
         with merging(numbered, self.path, [self.time], least="batch_no") as periods:
             yield periods.where(F.col("batch_no") == batch_no).select(*rows.columns)
 
-    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        return read_stored(spark, self.path, schema)
+    def read(self, spark: SparkSession, schema: str, periods_of: DataFrame | None = None) -> DataFrame:
+        """All recorded rows, or only those of the owners' periods that some other rows touch."""
+        if periods_of is None:
+            return read_stored(spark, self.path, schema)
+        with_file = StructType.fromDDL(f"{schema}, file string")
+        return read_named_files(self._filed(periods_of), self.path, with_file).drop("file")
 
     def period_start(self) -> Column:
         return F.call_function("date_trunc", F.lit(self.period), self.time)

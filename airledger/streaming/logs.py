@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.paths import in_station_folder
 from airledger.instruments import collector
 from airledger.session import output_folder, run_together
-from airledger.sinks.files import merge_parquet_files
+from airledger.sinks.files import append_batch
 from airledger.sinks.journal import Journal, Topic
 from airledger.sinks.tables import read_stored
 from airledger.streaming.batches import CATCH_UP, FEED_KEY, Pace
@@ -23,18 +23,21 @@ _MESSAGE_SCHEMA = "station_id bigint, seq bigint, message_text string"
 def log_file_routing(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, level: str = "ERROR"
 ) -> DataFrame:
-    """Keep the entries from ``level`` up, and lower ones that ask for it, in a log per day and station."""
+    """Append the entries from ``level`` up, and lower ones that ask for it, to a log per day and station."""
     target = output_folder(spark, target, "logs")
     is_kept = collector.at_least(level) | (F.col("to_logfile") & collector.at_least(LOWEST_LEVEL_ON_REQUEST))
-    file = F.concat(F.date_format("received_at", "'day='yyyy-MM-dd/"), in_station_folder(F.lit("log.parquet")))
-    no_entries = Journal(f"{target}/no_entries", time="received_at")
+    log = F.concat(F.date_format("received_at", "'day='yyyy-MM-dd/"), in_station_folder())
+    seen, no_entries = (Journal(f"{target}/{name}", time="received_at") for name in ("seen", "no_entries"))
 
-    def route(batch: DataFrame, _: int) -> None:
+    def keep(entries: DataFrame, batch_no: int) -> None:
+        with seen.first_seen(entries.select(*collector.ENTRY_COLUMNS, "received_at"), batch_no) as new:
+            append_batch(new, f"{target}/kept", batch_no, ["seq"], below=log)
+
+    def route(batch: DataFrame, batch_no: int) -> None:
         lines = collector.with_entry(batch)
-        kept = lines.where(is_kept).select(*collector.ENTRY_COLUMNS, file.alias("file"))
         run_together(
             batch.sparkSession,
-            lambda: merge_parquet_files(kept, f"{target}/kept", ["seq"]),
+            lambda: keep(lines.where(is_kept), batch_no),
             lambda: no_entries.add(lines.where("dtm is null").select(*batch.columns)),
         )
 

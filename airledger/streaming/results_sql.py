@@ -41,17 +41,24 @@ SELECT station_id, date_trunc('minute', r.dtm) AS minute_start, {_MEANS}
 FROM ({AURORA_READINGS_SQL}) r GROUP BY station_id, minute_start
 """
 
+_GOOD_FRAMES = f"FROM ({FRAMES_SQL}) WHERE well_formed"
+
+
+def _closed_minutes(rows: str, time: str) -> str:
+    return f"""(
+    SELECT station_id, date_trunc('minute', {time}) AS minute_start
+    FROM (SELECT *, max({time}) OVER (PARTITION BY station_id ORDER BY seq DESC) AS newest_after FROM ({rows}))
+    WHERE minute_start + INTERVAL 11 MINUTE <= newest_after)"""
+
+
 STREAM_AURORA_CLOSED_MINUTES_SQL = f"""
-SELECT station_id, date_trunc('minute', received_at) AS minute_start, {_MEANS}
-FROM ({AURORA_READINGS_SQL}) r GROUP BY station_id, minute_start
-HAVING minute_start + INTERVAL 11 MINUTE <= (
-    SELECT max(received_at) FROM ({AURORA_READINGS_SQL}) own WHERE own.station_id = r.station_id)
+FROM (SELECT station_id, date_trunc('minute', received_at) AS minute_start, {_MEANS}
+      FROM ({AURORA_READINGS_SQL}) r GROUP BY station_id, minute_start)
+SEMI JOIN {_closed_minutes(AURORA_READINGS_SQL, "received_at")} USING (station_id, minute_start)
 """
 
 STREAM_FIDAS_CLOSED_MINUTES_SQL = f"""
-SELECT * EXCLUDE (newest) FROM ({MINUTE_MEDIANS_SQL})
-JOIN (SELECT station_id, max(dtm) AS newest FROM ({FRAMES_SQL}) WHERE well_formed GROUP BY ALL) USING (station_id)
-WHERE minute_start + INTERVAL 11 MINUTE <= newest
+FROM ({MINUTE_MEDIANS_SQL}) SEMI JOIN {_closed_minutes(_GOOD_FRAMES, "dtm")} USING (station_id, minute_start)
 """
 
 FIDAS_ACQUISITION_SQL = f"SELECT *, strftime(minute_start, '%Y%m%d%H') AS hour_key FROM ({MINUTE_MEDIANS_SQL})"
@@ -99,6 +106,50 @@ SELECT station_id, instrument, interval_start, minutes AS interval_minutes, prin
 FROM cut GROUP BY ALL
 """
 
+# Each input is staged by the first later rollover of its feed that lies beyond its hour, if there is one.
+FINISHED_FILE_STAGING_SQL = f"""
+WITH arrivals AS (
+    SELECT 'datagrams' AS feed, station_id, seq, received_at FROM {feed("fidas_datagrams")}
+    UNION ALL SELECT 'lines', station_id, seq, received_at FROM {feed("serial_lines")}
+    UNION ALL SELECT 'replies', station_id, seq, received_at FROM {feed("ozone_replies")}
+), rollovers AS (
+    FROM arrivals QUALIFY date_trunc('hour', received_at) > max(received_at) OVER (
+        PARTITION BY feed, station_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), inputs(feed, instrument, station_id, seq, hour_start) AS (
+    SELECT 'datagrams', 'fidas', station_id, seq, date_trunc('hour', dtm) {_GOOD_FRAMES}
+    UNION ALL SELECT 'lines', 'aurora', station_id, seq, date_trunc('hour', dtm) FROM ({AURORA_READINGS_SQL})
+    UNION ALL SELECT 'lines', 'ae31', station_id, seq, date_trunc('hour', dtm) FROM ({AE31_ACQUISITION_SQL})
+    UNION ALL SELECT 'replies', 'ozone', station_id, seq, date_trunc('hour', dtm) FROM ({OZONE_ACQUISITION_SQL})
+), staged AS (
+    SELECT *, (SELECT min(received_at) FROM rollovers r WHERE r.feed = i.feed AND r.station_id = i.station_id
+               AND r.seq > i.seq AND r.received_at >= hour_start + INTERVAL 1 HOUR) AS staged_at
+    FROM inputs i
+)
+SELECT station_id, instrument, hour_start, (row_number() OVER so_far)::INT AS revision,
+    CASE WHEN staged_at IS NULL THEN 'open' WHEN revision = 1 THEN 'complete' ELSE 'corrected' END AS state, staged_at,
+    (sum(count(*)) OVER so_far)::BIGINT AS n_inputs, max(seq) AS last_seq
+FROM staged GROUP BY station_id, instrument, hour_start, staged_at
+WINDOW so_far AS (PARTITION BY station_id, instrument, hour_start ORDER BY staged_at NULLS LAST)
+"""
+
+STATION_DELIVERY_SQL = rf"""
+WITH files(station_id, instrument, file_name, n_rows) AS (
+    SELECT station_id, instrument, file_name[:-5] || '.zip', n_rows FROM ({STATION_INTERVAL_FILES_SQL})
+    UNION ALL SELECT station_id, 'fidas', 'fidas-' || hour_key || '.parquet', count(DISTINCT minute_start)
+    FROM ({FIDAS_ACQUISITION_SQL}) GROUP BY station_id, hour_key
+    UNION ALL SELECT station_id, 'avo', site || '_avo_' || granularity || '-' || file_key || '.parquet', count(*)
+    FROM ({AVO_PULL_UPSERT_SQL}) GROUP BY station_id, site, granularity, file_key
+), mapped AS (
+    SELECT files.*, CASE WHEN remote_root IS NOT NULL THEN array_to_string(
+        [part for part in regexp_split_to_array(remote_root, '[/\\]') if part NOT IN ('', '.')]
+        || [CASE instrument WHEN 'aurora' THEN 'aurora3000' WHEN 'ozone' THEN '49i' ELSE instrument END, file_name],
+        '/') END AS remote_path
+    FROM files JOIN stations USING (station_id) WHERE list_contains(instruments, instrument)
+)
+SELECT * EXCLUDE (sent), if(sent, 'done', 'unmapped') AS first_status, sent::INT AS attempts, NOT sent AS still_staged
+FROM (SELECT *, count(remote_path) OVER (PARTITION BY remote_path) = 1 AS sent FROM mapped)
+"""
+
 LOG_FILE_ROUTING_SQL = f"""
 SELECT station_id, seq, dtm, log_level, logger, message
 FROM ({PARSED_LOG_SQL}) WHERE is_entry AND (is_error OR (to_logfile AND log_level IN ('INFO', 'WARNING')))

@@ -1,93 +1,148 @@
 """Minute values that are written once, when their own station has moved on far enough.
 
-These jobs suit readers that cannot take revisions. A minute appears in ``target/minutes`` once the station's
-newest arrival is ``delay_minutes`` past its end, so a station that lags behind the others loses nothing. A row
-that comes after its minute was closed goes to ``target/late``. The acquisition jobs work such rows in instead.
+These jobs suit readers that cannot take revisions. A minute appears in ``target/minutes`` once a row that follows its
+first one has arrived ``delay_minutes`` past its end. So a station that lags behind the others loses nothing, and a row
+that is stamped far ahead closes only the minutes that were open before it. A row that comes after its minute was closed
+goes to ``target/late``. The acquisition jobs work such rows in instead.
+
+One stream records the rows, and sums each micro-batch up in a row per minute. A second one keeps each station's open
+minutes in Spark's keyed state, and writes those that close.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from airledger import folders
+from airledger.functions.times import slot_number, slot_start
 from airledger.instruments import aurora, fidas
 from airledger.session import cut_lineage, output_folder, run_together
 from airledger.sinks.files import append_batch
 from airledger.sinks.journal import Journal
-from airledger.sinks.tables import read_stored
-from airledger.streaming.aurora import MEANS_SCHEMA
-from airledger.streaming.batches import CATCH_UP, CarryOver, Pace
-from airledger.streaming.frames import follow_frames, standing
+from airledger.sinks.tables import empty, read_stored
+from airledger.sources.tables import follow_files
+from airledger.streaming.batches import CATCH_UP, Pace
+from airledger.streaming.frames import CHANGE_SCHEMA, follow_frames, standing
 
-_MEDIANS_SCHEMA = "station_id bigint, minute_start timestamp, code string, n_values bigint, median_value double"
+_EVENT_SCHEMA = "station_id bigint, minute bigint, first_seq bigint, last_seq bigint, batch_no bigint"
+_NEVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class _ClosingMinutes:
-    """Holds rows back until the minute of their ``time`` closes, and then appends its summary."""
+    """Holds rows of a ``schema`` back until the minute of their ``time`` closes, and then appends its summary."""
 
     target: str
+    schema: str
     time: str
     delay_minutes: int
     summarise: Callable[[DataFrame], DataFrame]
 
-    def take(self, rows: DataFrame, batch_no: int) -> None:
-        """Take in the rows that are new in a micro-batch."""
-        spark, still_open = rows.sparkSession, CarryOver(f"{self.target}/open", rows.schema)
-        # A station's newest row is always still waiting, so the waiting rows also tell each station's progress.
-        waiting = still_open.before(spark, batch_no)
-        late, on_time = self._closed_and_open(rows, waiting)
-        held = waiting.unionByName(on_time)
-        closed, remaining = self._closed_and_open(held, held)
+    @property
+    def journal(self) -> Journal:
+        return Journal(f"{self.target}/rows", self.time, "hour")
+
+    def announce(self, new: DataFrame, batch_no: int) -> None:
+        """Tell the second stream of the rows that a micro-batch has added to the journal."""
+        minutes = new.groupBy("station_id", slot_number(self.time, 1).alias("minute"))
+        events = minutes.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        numbered = events.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        append_batch(numbered, f"{self.target}/closing/events", batch_no, ["station_id"])
+
+    def run(self, spark: SparkSession, record: Callable[[], None], pace: Pace) -> DataFrame:
+        """Run both streams, and return the minutes written."""
+
+        def close() -> None:
+            folders.create(spark, f"{self.target}/closing/events")
+            events = follow_files(spark, f"{self.target}/closing/events", _EVENT_SCHEMA)
+            verdicts = events.groupBy("station_id").applyInPandasWithState(
+                partial(_advance, self.delay_minutes),
+                "station_id bigint, minute bigint, closed_by bigint",
+                "minutes array<bigint>, first_seqs array<bigint>",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+            pace.follow(verdicts, self._write, f"{self.target}/closing", parses=False)
+
+        pace.chain(spark, record, close)
+        return read_stored(spark, f"{self.target}/minutes", self.summarise(empty(spark, self.schema)).schema)
+
+    def _write(self, verdicts: DataFrame, step: int) -> None:
+        """Append the minutes that close for the first time, and set aside what came after a minute's first closing."""
+        spark, minute = verdicts.sparkSession, ["station_id", "minute"]
+        closing = F.expr(f"struct(closed_by, {step}L as step) as closing")
+        touched = cut_lineage(verdicts.select(*minute, slot_start(F.col("minute"), 1).alias(self.time), closing))
+        recorded = self.journal.read(spark, f"{self.schema}, batch_no bigint", touched)
+        with Journal(f"{self.target}/closed", self.time).revising(touched, least="closing") as days:
+            closed = days.drop(self.time).where(F.col("closing.closed_by") < _NEVER)
+            rows = cut_lineage(recorded.withColumn("minute", slot_number(self.time, 1)).join(closed, minute))
+        on_time = rows.where(f"closing.step = {step} and batch_no <= closing.closed_by").select(recorded.columns)
+        late = rows.where("batch_no > closing.closed_by").select(recorded.columns)
         run_together(
             spark,
+            lambda: append_batch(self.summarise(on_time), f"{self.target}/minutes", step, ["minute_start"]),
             lambda: Journal(f"{self.target}/late", self.time).add(late),
-            lambda: append_batch(self.summarise(closed), f"{self.target}/minutes", batch_no, ["minute_start"]),
-            lambda: still_open.leave(remaining, batch_no),
         )
 
-    def _closed_and_open(self, rows: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        progress = seen.groupBy("station_id").agg(F.max(self.time).alias("_newest"))
-        closes_at = F.timestamp_add("MINUTE", F.lit(self.delay_minutes + 1), F.date_trunc("minute", self.time))
-        is_closed = F.coalesce(closes_at <= F.col("_newest"), F.lit(False))
-        judged = cut_lineage(rows.join(progress, "station_id", "left"))
-        return judged.where(is_closed).drop("_newest"), judged.where(~is_closed).drop("_newest")
+
+def _advance(delay: int, key: tuple[int], events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For each batch of events, the open minutes that it closes, and all that it adds rows to."""
+    minutes, first_seqs = state.get if state.exists else ([], [])
+    waiting = pd.Series(first_seqs, pd.Index(minutes, np.int64), np.int64)
+    for batch_no, batch in pd.concat(events).sort_values("minute").groupby("batch_no"):
+        waiting = pd.concat([waiting, batch.set_index("minute")["first_seq"]]).groupby(level=0).min()
+        last_seq_from = np.append(batch["last_seq"][::-1].cummax()[::-1], -_NEVER - 1)
+        closes = last_seq_from[batch["minute"].searchsorted(waiting.index + delay, "right")] > waiting
+        for touched, closed_by in ((waiting.index[closes], batch_no), (batch["minute"], _NEVER)):
+            yield pd.DataFrame({"station_id": key[0], "minute": touched.to_numpy(), "closed_by": closed_by})
+        waiting = waiting[~closes]
+    state.update((waiting.index.tolist(), waiting.tolist()))
 
 
 def stream_aurora_closed_minutes(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, delay_minutes: int = 10
 ) -> DataFrame:
-    """Append the nephelometer's means for each minute of arrival, once the station has closed that minute."""
+    """Append the means of each minute's nephelometer readings, by their arrival, once that minute is closed."""
     target = output_folder(spark, target, "aurora-closed")
-    minute = F.date_trunc("minute", "received_at").alias("minute_start")
-    closing = _ClosingMinutes(
-        target, "received_at", delay_minutes, lambda rows: rows.groupBy("station_id", minute).agg(*aurora.means())
-    )
-    journal = Journal(f"{target}/readings", "received_at", period="hour")
 
-    def handle(lines: DataFrame, batch_no: int) -> None:
-        with journal.first_seen(aurora.readings(aurora.check_readings(lines)), batch_no) as readings:
-            closing.take(readings, batch_no)
+    def means(readings: DataFrame) -> DataFrame:
+        return aurora.minute_means(aurora.minute_sums(readings, "station_id", time="received_at"), "station_id")
+
+    closing = _ClosingMinutes(target, aurora.READING_SCHEMA, "received_at", delay_minutes, means)
 
-    pace.follow(pace.feed(spark, data_dir, "serial_lines").where("instrument = 'aurora'"), handle, target)
-    return read_stored(spark, f"{target}/minutes", MEANS_SCHEMA)
+    def record(lines: DataFrame, batch_no: int) -> None:
+        with closing.journal.first_seen(aurora.readings(aurora.check_readings(lines)), batch_no) as new:
+            closing.announce(new, batch_no)
+
+    return closing.run(spark, partial(pace.follow, pace.feed(spark, data_dir, "serial_lines"), record, target), pace)
 
 
 def stream_fidas_closed_minutes(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = CATCH_UP, delay_minutes: int = 10
 ) -> DataFrame:
-    """Append the median of every particle field for each minute, once the station has closed that minute."""
+    """Append the medians of each minute's particle fields once that minute is closed."""
     target = output_folder(spark, target, "fidas-closed")
-    closing = _ClosingMinutes(target, "dtm", delay_minutes, lambda changes: fidas.minute_medians(standing(changes)))
 
-    def handle(changes: DataFrame, batch_no: int) -> None:
-        closing.take(changes.where("reason is null").drop("reason"), batch_no)
+    def medians(changes: DataFrame) -> DataFrame:
+        return fidas.minute_medians(standing(changes)).drop("n_leading")
+
+    closing = _ClosingMinutes(target, CHANGE_SCHEMA, "dtm", delay_minutes, medians)
+
+    def record(changes: DataFrame, _: DataFrame, batch_no: int) -> None:
+        usable = changes.where("reason is null").drop("reason")
+        closing.journal.add(usable)
+        closing.announce(usable, batch_no)
 
-    follow_frames(pace.feed(spark, data_dir, "fidas_datagrams"), target, pace, handle)
-    return read_stored(spark, f"{target}/minutes", _MEDIANS_SCHEMA)
+    datagrams = pace.feed(spark, data_dir, "fidas_datagrams")
+    return closing.run(spark, partial(follow_frames, datagrams, target, pace, record), pace)
 
 
 JOBS = (stream_aurora_closed_minutes, stream_fidas_closed_minutes)

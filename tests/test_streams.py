@@ -4,7 +4,6 @@ import os
 import random
 import threading
 import zipfile
-from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,13 +18,15 @@ from tests import brute_force
 from tests.ahead import run_ahead
 from tests.builders import ae31_wire, at, aurora_reading, deliver, feed, ozone_record, snapshot, write_tables
 from tests.compare import as_table, assert_rows, assert_same, rows_of, run_sql
+from tests.crashes import CrashAfterWriting
 from tests.odd_rows import STATIONS, TABLES
 from tests.statements import JOBS, SQL
 
-BY_ARRIVAL, ANY_ORDER = (lambda row: row[2]), (lambda row: hash(row[:2]) % 101)
+BY_SEQ, BY_ARRIVAL, ANY_ORDER = (lambda row: row[1]), (lambda row: row[2]), (lambda row: hash(row[:2]) % 101)
 # Each job's feeds, and the order that it needs across batches.
 STREAMS = {
     "station_acquisition": (["fidas_datagrams", "serial_lines", "ozone_replies", "avo_pulls"], ANY_ORDER),
+    "finished_file_staging": (["fidas_datagrams", "serial_lines", "ozone_replies"], BY_SEQ),
     "station_interval_files": (["serial_lines", "ozone_replies"], ANY_ORDER),
     "fidas_acquisition": (["fidas_datagrams"], ANY_ORDER),
     "stream_fidas_reassembly": (["fidas_datagrams"], ANY_ORDER),
@@ -44,18 +45,6 @@ STREAMS = {
 }
 
 
-@dataclass(frozen=True)
-class CrashAfterWriting(Pace):
-    """Fails once a batch's work is done but before Spark has noted it, so that the batch comes again."""
-
-    def follow(self, stream, handle, folder, **options):
-        def handle_and_crash(rows, batch_id):
-            handle(rows, batch_id)
-            raise InterruptedError("crash made up for the test")
-
-        super().follow(stream, handle_and_crash, folder, **options)
-
-
 def _run_in_pieces(spark, folder: Path, job: str):
     names, order = STREAMS[job]
     data_dir, target = str(folder / "data"), str(folder / "target")
