@@ -55,6 +55,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def for_tasks(spark: SparkSession, path: str) -> str:
+    """The :func:`qualified` path, after making sure that PyArrow, and so a Python task, can reach its file system."""
+    path = qualified(spark, path)
+    try:
+        in_task(path)
+    except (OSError, ValueError, NotImplementedError) as error:
+        raise ValueError(f"This job opens files through PyArrow, which cannot reach {path}: {error}") from error
+    return path
+
+
 def in_task(path: str) -> tuple[fs.FileSystem, str]:
     """The file system through which a Python task reaches a :func:`qualified` path, and the path there."""
     scheme, _, location = path.partition(":")

@@ -126,7 +126,7 @@ class _Change:
                 .where("_copies > 0")
             )
         if not distinct:
-            totals = totals.withColumn("_copies", F.expr("explode(array_repeat(1L, int(_copies)))"))
+            totals = _one_row_per_copy(totals) if touched else counted
         return compiled.replace(touched, totals, self.kind.partition_by, self.kind.sort_by, hidden=["_copies"])
 
     def update_holders(self, holders: Edition, touched: set[Partition]) -> Edition:
@@ -157,6 +157,13 @@ class _Change:
         return rows.unionByName(self._of_gone_files(table.read(touched, rows.schema), "left_anti"))
 
 
+def _one_row_per_copy(totals: DataFrame, step: int = 4096) -> DataFrame:
+    """The copies of a very common row are dealt to many tasks before they are spelled out."""
+    lots = totals.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {step}))"))
+    spelled = F.expr(f"explode(array_repeat(1L, int(least(_copies - _first, {step}))))")
+    return lots.repartition(*lots.columns).withColumn("_copies", spelled).drop("_first")
+
+
 def _delivered() -> Column:
     return F.date_format("modified_at", "yyyy-MM").alias("delivered")
 

@@ -78,7 +78,7 @@ def shared_path(spark: SparkSession, path: str) -> str:
     On a cluster a ``file:`` path would mean each executor's own disk. It is accepted only where the
     shared folder is such a path too, which shows that the machines mount a common file system.
     """
-    path = folders.qualified(spark, path)
+    path = folders.for_tasks(spark, path)
     if path.startswith("file:") and not _is_local(spark):
         if not folders.qualified(spark, shared_folder(spark)).startswith("file:"):
             raise ValueError(f"{path} is local to each executor. Name a folder that they share.")

@@ -167,6 +167,17 @@ def read_entry_files(spark: SparkSession, source: Source, station_id: int | None
     return _decoded(spark, source, _ENTRY_ROWS, decode).select(_station("file_path", station_id), "*")
 
 
+def plain_name(path: Column) -> Column:
+    """The name that a file was meant to have: decoded, or read from the file if it had to be named by a digest."""
+
+    def stored_name(given: str | None) -> bytes | None:
+        content = given and folders.read_in_task(given)
+        return content and pq.ParquetFile(pa.BufferReader(content)).read(["file_name"])[0][0].as_py().encode()
+
+    by_digest = F.when(base_name(path).startswith("~"), path)
+    return F.coalesce(_text(_bytes_of(stored_name, by_digest)), percent_decoded(base_name(path)))
+
+
 def _ends_with(ending: str) -> Column:
     return F.col("path").rlike(rf"(?i){ending}\z")
 

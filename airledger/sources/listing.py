@@ -35,7 +35,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
     entries = spark.range(1, numPartitions=1).select(
-        F.lit(folders.qualified(spark, folder)).alias("path"),
+        F.lit(folders.for_tasks(spark, folder)).alias("path"),
         F.lit(None).cast("bigint").alias("length"),
         F.lit(None).cast("timestamp").alias("modified_at"),
     )

@@ -62,7 +62,7 @@ def _prepare(spark: SparkSession, folder: str) -> dict:
         raise FileNotFoundError(f"There is no folder {folder}.")
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(StationFiles)
-    return {"folder": folders.qualified(spark, folder), "tasks": spark.sparkContext.defaultParallelism}
+    return {"folder": folders.for_tasks(spark, folder), "tasks": spark.sparkContext.defaultParallelism}
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from airledger.plans.inventory import daily_inventory_files
 from airledger.sources import station_files
 from airledger.sources.footers import stored_columns
 from airledger.sources.station_files import StationFiles, list_station_files
@@ -60,6 +61,12 @@ def test_a_filtered_read_lists_only_matching_folders(spark, tree, condition, tra
     assert found == sorted((f"file:{tree}/{list(FILES)[number]}",) for number in numbers)
 
 
+def test_the_inventory_of_some_days(spark, tree):
+    put(tree / "station_id=1/2024/01/05/b.ZIP", "four")
+    counts = daily_inventory_files(spark, str(tree), station_id=1, since="2024-01-05", until="2024-01-31")
+    assert rows_of(counts) == [(1, date(2024, 1, 5), "zip", 3, 2, 4), (1, date(2024, 1, 6), "b", 1, 1, 0)]
+
+
 def test_between_sweeps_a_watcher_opens_no_old_folder(tree, monkeypatch):
     today, opened, list_folder = f"station_id=1/{datetime.now(UTC):%Y/%m/%d}/new.zip", [], station_files.folder_entries
     put(tree / today, "")

@@ -177,3 +177,11 @@ def test_a_new_hour_of_the_feeds_leaves_older_files_closed_whatever_the_site_is_
     deliver(data_dir, "serial_lines", lines[1:])
     assert rows_of(JOBS["feed_to_report"](spark, data_dir, target), "ir880", "pm25") == [(1.0, None), (1.0, 5.0)]
     assert _new_partitions(f"{target}/report", before) == {"station_id=1/month=2024-02"}
+
+
+def test_contributions_tell_which_files_could_be_withdrawn(spark, tmp_path, target):
+    for name, values in {"a": [1, 1, 2], "copy": [1], "b": [2, 3], "empty": []}.items():
+        put(tmp_path / f"raw/{name}.csv", "\n".join(ae31_line(at("10:00:00"), value) for value in values))
+    result = rows_of(JOBS["ae31_contribution_files"](spark, f"{tmp_path}/raw", target, station_id=1))
+    found = {Path(path).stem: counts for _, path, *counts in result}
+    assert found == {"a": [3, 2, 0], "b": [2, 2, 1], "copy": [1, 1, 0]}

@@ -35,6 +35,12 @@ def test_executors_of_a_cluster_write_to_no_disk_of_their_own(monkeypatch):
         shared_path(_cluster_session("hdfs:///scratch"), "file:/out")
 
 
+def test_a_file_system_that_tasks_cannot_reach_is_refused_at_once(monkeypatch):
+    monkeypatch.setattr(folders, "qualified", lambda _, path: path)
+    with pytest.raises(ValueError, match="through PyArrow"):
+        shared_path(_cluster_session("hdfs:///scratch"), "unknown://host/out")
+
+
 def test_a_failure_waits_for_the_other_actions(spark):
     finished = []
 

@@ -306,3 +306,12 @@ def test_a_minute_is_written_once_when_its_own_station_closes_it(spark, tmp_path
     assert after(rows[:4]) == [(1, at("10:00:00"), 0.5)]
     assert after(rows + lagging) == [(1, at("10:00:00"), 0.5), (2, at("10:00:00"), 5 / 3 if value == "ssp1" else 1)]
     assert rows_of(spark.read.parquet(f"{target}/late"), "station_id", "seq") == [(1, 5)]
+
+
+def test_a_row_stamped_a_year_ahead_makes_no_later_minute_late(spark, tmp_path, target):
+    times = [at("10:00:00"), at("10:00:00", 365), *(at(f"10:{minute:02d}:00") for minute in range(1, 60))]
+    rows = feed(1, [(time, "aurora", aurora_reading(time)) for time in times])
+    for arrivals in (rows[:2], rows[2:]):
+        deliver(tmp_path, "serial_lines", arrivals)
+    minutes = JOBS["stream_aurora_closed_minutes"](spark, str(tmp_path), target, Pace(files_per_batch=1))
+    assert rows_of(minutes, "minute_start") == [(at(f"10:{minute:02d}:00"),) for minute in range(49)]
