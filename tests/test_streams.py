@@ -26,6 +26,7 @@ BY_SEQ, BY_ARRIVAL, ANY_ORDER = (lambda row: row[1]), (lambda row: row[2]), (lam
 # Each job's feeds, and the order that it needs across batches.
 STREAMS = {
     "station_acquisition": (["fidas_datagrams", "serial_lines", "ozone_replies", "avo_pulls"], ANY_ORDER),
+    "station_delivery": (["fidas_datagrams", "serial_lines", "ozone_replies", "avo_pulls"], ANY_ORDER),
     "finished_file_staging": (["fidas_datagrams", "serial_lines", "ozone_replies"], BY_SEQ),
     "station_interval_files": (["serial_lines", "ozone_replies"], ANY_ORDER),
     "fidas_acquisition": (["fidas_datagrams"], ANY_ORDER),
