@@ -76,19 +76,16 @@ class Edition:
         """
         with new_version(self.spark, self.path) as folder:
             version = posixpath.basename(folder)
-            append(rows, f"{self.path}/written={version}", partition_by, sort_by, in_ranges=bool(sort_by))
-            new = [f"written={version}"]
-            for _ in partition_by:
-                new = [f"{above}/{name}" for above in new for name in self._children(above)]
+            own_folder = f"{self.path}/written={version}"
+            append(rows, own_folder, partition_by, sort_by, in_ranges=bool(sort_by))
+            files = self.spark.read.schema(rows.schema).parquet(own_folder, recursiveFileLookup=True).inputFiles()
+            new = {"/".join(map(unquote, file.split("/")[-len(partition_by) - 2 : -1])) for file in files}
             partitions = {key: kept for key, kept in self.partitions.items() if key not in stale}
             partitions |= {_partition(written): written for written in new}
             folders.write_text(self.spark, f"{folder}/{PARTITION_LIST}", json.dumps(sorted(partitions.values())))
             describe_version(self.spark, folder, rows.drop(*hidden).schema, note)
         return Edition(self.spark, self.path, version, partitions)
 
-    def _children(self, folder: str) -> list[str]:
-        return folders.children(self.spark, f"{self.path}/{folder}")
-
 
 def _partition(folder: str) -> Partition:
     return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])

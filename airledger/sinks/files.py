@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.functions.paths import dated_parquet_file
-from airledger.session import cached, shared_path
+from airledger.session import cached, meanwhile, shared_path
 from airledger.sources.listing import list_files
 
 _ROWS_PER_BATCH_FILE = 1_000_000
@@ -99,18 +99,23 @@ def merge_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], stag
     reads rows that it was going to add anyway, so the outcome is the same.
     """
     with _merged(rows, folder) as merged:
-        write_parquet_files(merged.where("_gains").drop("_gains"), folder, order, staging)
+        write_parquet_files(_gaining(merged), folder, order, staging)
 
 
 @contextmanager
 def merging(rows: DataFrame, folder: str, order: Sequence[str], least: str | None = None) -> Iterator[DataFrame]:
-    """:func:`merge_parquet_files`, which then provides all rows of the files named, changed or not.
+    """:func:`merge_parquet_files`, which provides all rows of the files named, changed or not.
 
+    The files are written while the block works with the rows, and are complete when it ends.
     Of rows that differ only in the column ``least``, the one with the smallest value stays.
     """
     with _merged(rows, folder, least) as merged, cached(merged):
-        write_parquet_files(merged.where("_gains").drop("_gains"), folder, order)
-        yield merged.drop("_gains")
+        with meanwhile(rows.sparkSession, lambda: write_parquet_files(_gaining(merged), folder, order)):
+            yield merged.drop("_gains")
+
+
+def _gaining(merged: DataFrame) -> DataFrame:
+    return merged.where("_gains").drop("_gains")
 
 
 @contextmanager

@@ -120,7 +120,8 @@ def stream_aurora_closed_minutes(
 
     def record(lines: DataFrame, batch_no: int) -> None:
         with closing.journal.first_seen(aurora.readings(aurora.check_readings(lines)), batch_no) as new:
-            closing.announce(new, batch_no)
+            added = cut_lineage(new.select("station_id", "seq", "received_at"))
+        closing.announce(added, batch_no)
 
     return closing.run(spark, partial(pace.follow, pace.feed(spark, data_dir, "serial_lines"), record, target), pace)
 
