@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from airledger.functions.names import column_names, column_text
+from airledger.functions.names import column_name, column_names, column_text
 
 TAGS = {"id": "median", "checksum": ""}
 OTHER_COLUMNS = ("dtm", "station_id", *TAGS)
@@ -19,14 +19,21 @@ INSTANT = pa.timestamp("us", "UTC")
 CELLS = pa.list_(pa.struct({"code": pa.string(), "val": pa.float64()}))
 
 
-def to_file_layout(rows: pa.Table) -> pa.Table:
-    """Rows of ``dtm`` and ``cells`` with a column per code, null where a row lacks it."""
+def to_file_layout(rows: pa.Table, mergeable: bool = False) -> pa.Table:
+    """Rows of ``dtm`` and ``cells`` with a column per code, null where a row lacks it.
+
+    Spark ignores letter case when it merges the columns of files, so in a ``mergeable`` one all capitals are encoded.
+    """
     cells, count = rows["cells"].combine_chunks(), len(rows)
     codes = cells.flatten().field("code").dictionary_encode()
     places = np.full((len(codes.dictionary), count), -1)
     places[codes.indices.to_numpy(), cells.value_parent_indices().to_numpy()] = np.arange(len(codes))
     values = cells.flatten().field("val").take(pa.array(places.ravel(), mask=places.ravel() < 0))
-    names = column_names(codes.dictionary.to_pylist(), OTHER_COLUMNS)
+    texts = codes.dictionary.to_pylist()
+    if mergeable:
+        names = [column_name(text, OTHER_COLUMNS, has_twin=text != text.lower()) for text in texts]
+    else:
+        names = column_names(texts, OTHER_COLUMNS)
     columns = {name: values.slice(number * count, count) for number, name in enumerate(names)}
     columns |= {"dtm": rows["dtm"].cast(INSTANT)} | {name: pa.repeat(tag, count) for name, tag in TAGS.items()}
     return pa.table(dict(sorted(columns.items())))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.paths import dated_parquet_file
+from airledger.functions.paths import in_station_folder
 from airledger.instruments import fidas
 from airledger.instruments.fidas_files import to_file_layout
 from airledger.operators.frames import reassemble
@@ -65,14 +65,15 @@ def publish_wide_minutes(minutes: DataFrame, path: str) -> None:
 
     Only a reader merges their columns into one table, in which absent codes are null.
     """
-    rows = minutes.selectExpr("station_id", "minute_start as dtm", "cells")
+    day_file = in_station_folder(F.date_format("minute_start", "'fidas-'yyyyMMdd'.parquet'"))
+    rows = minutes.select(day_file.alias("file"), F.col("minute_start").alias("dtm"), "cells")
     with new_version(minutes.sparkSession, path) as folder:
         root = shared_path(minutes.sparkSession, folder)
 
         def write(file: str, chunks: Iterable[pa.RecordBatch]) -> None:
-            write_in_task(root, file, parquet_bytes(to_file_layout(pa.Table.from_batches(chunks))))
+            write_in_task(root, file, parquet_bytes(to_file_layout(pa.Table.from_batches(chunks), mergeable=True)))
 
-        for_each_file(rows.withColumn("file", dated_parquet_file("fidas", "dtm", "day")), ["dtm"], write)
+        for_each_file(rows, ["dtm"], write)
 
 
 def fidas_minute_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

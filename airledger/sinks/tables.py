@@ -211,10 +211,11 @@ def publish_by_month(
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a published table. If it states no schema, its files' own columns are merged."""
+    """The current version of a published table. If it states no schema, it has all its files' columns, by name."""
     folder = current_version(spark, path)
     if not folders.exists(spark, f"{folder}/{_SCHEMA}"):
-        return spark.read.parquet(folder, mergeSchema=True)
+        merged = spark.read.parquet(folder, mergeSchema=True)
+        return merged.to(StructType(sorted(merged.schema, key=lambda field: field.name)))
     if not folders.exists(spark, f"{folder}/{PARTITION_LIST}"):
         return read_stored(spark, folder, version_schema(spark, folder))
     listed = json.loads(folders.read_text(spark, f"{folder}/{PARTITION_LIST}"))
