@@ -44,18 +44,24 @@ class Leaf(NamedTuple):
 def json_leaves(json_object: Column) -> Column:
     """The leaves of a JSON object's text as an array of :class:`Leaf`, named by their keys joined with ``_``.
 
-    Of two leaves with one name, the later in the text is kept.
+    A list gives only its length. Of two leaves with one name, the later in the text is kept.
     """
 
+    def find(members: dict) -> list[Leaf]:
+        return [leaf._replace(text_value=None) if leaf.kind == "list" else leaf for leaf in _leaves(members)]
+
     @F.arrow_udf(from_arrow_type(LEAVES))
     def flatten(texts: pa.Array) -> pa.Array:
-        return pa.array([_leaves(_parsed(text)) if text else None for text in texts.to_pylist()], LEAVES)
+        return pa.array([find(_parsed(text)) if text else None for text in texts.to_pylist()], LEAVES)
 
     return flatten(json_object)
 
 
 def listed_json_leaves(json_object: Column, key: str, lists: Sequence[str]) -> Column:
-    """The objects in some lists of the object below ``key``, as ``list_name``, ``position`` from 1 and ``leaves``."""
+    """The objects in some lists of the object below ``key``, as ``list_name``, ``position`` from 1 and ``leaves``.
+
+    Unlike in :func:`json_leaves`, a list keeps its text.
+    """
     items = pa.list_(pa.struct({"list_name": pa.string(), "position": pa.int32(), "leaves": LEAVES}))
 
     def find(parent: dict) -> list[tuple]:

@@ -95,10 +95,12 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def with_file_name_parts(rows: DataFrame) -> DataFrame:
-    """Add ``site``, ``granularity`` and ``file_key`` from ``file_path``; null for any other name."""
-    # A base name has no slash, so slashes can keep the three parts apart.
-    parts = F.split(F.regexp_replace(base_name("file_path"), _FILE_NAME, "/$1/$2/$3"), "/")
-    named = {name: F.get("_parts", n) for n, name in enumerate(("site", "granularity", "file_key"), 1)}
+    """Add ``site``, ``granularity`` and ``file_key`` from ``file_name`` or ``file_path``; null for other names."""
+    file_name = F.col("file_name") if "file_name" in rows.columns else base_name("file_path")
+    # Only the site can hold a slash, so it comes last.
+    parts = F.split(F.regexp_replace(file_name, rf"{_FILE_NAME}|\A.*", "$2/$3/$1"), "/", 3)
+    names = ("granularity", "file_key", "site")
+    named = {name: F.nullif(F.get("_parts", place), F.lit("")) for place, name in enumerate(names)}
     return compute_once(rows, _parts=parts).withColumns(named).drop("_parts")
 
 

@@ -142,15 +142,15 @@ def read_fidas_files(spark: SparkSession, source: Source, station_id: int | None
 
 
 def read_avo_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Outdoor sensor files of any vintage, like ``avo_archive`` with the listed ``path`` and ``readable`` added.
+    """Outdoor sensor files of any vintage, like ``avo_archive`` with ``path``, ``file_name`` and ``readable`` added.
 
-    ``ts`` is text in some files and a timestamp in others. An unreadable file gives one empty row. A file that had to
-    be named by a digest, after a ``~``, has its true name in the column ``file_name``.
+    ``ts`` is text in some files and a timestamp in others. An unreadable file gives one empty row. ``path`` is as
+    listed, and ``file_name`` is the :func:`plain_name`.
     """
     rows = _decoded(spark, source, _AVO_ROWS, _sensor_rows).withColumn("path", F.col("file_path"))
-    renamed = F.concat(F.nullif(F.regexp_extract("path", r"(?s)\A(.*/)~[^/]*\z", 1), F.lit("")), "file_name")
-    true_path = F.coalesce(F.when(F.isnotnull("file_name"), renamed), percent_decoded("path"))
-    return rows.withColumn("file_path", true_path).drop("file_name")
+    stored_name = F.when(base_name("path").startswith("~"), F.col("file_name"))
+    file_name = F.coalesce(stored_name, percent_decoded(base_name("path")))
+    return rows.withColumns({"file_path": percent_decoded("path"), "file_name": file_name})
 
 
 def read_entry_files(spark: SparkSession, source: Source, station_id: int | None = None) -> DataFrame:

@@ -167,7 +167,7 @@ def test_a_partial_load_replaces_only_the_findings_on_its_own_files(spark, tmp_p
 
 
 def test_a_new_hour_of_the_feeds_leaves_older_files_closed_whatever_the_site_is_called(spark, tmp_path, target):
-    site, lines = "ж" * 140, feed(1, [(at("10:30:00", day), "ae31", ae31_wire(1000)) for day in (0, 40)])
+    site, lines = "ж/" * 90, feed(1, [(at("10:30:00", day), "ae31", ae31_wire(1000)) for day in (0, 40)])
     pulls = feed(1, [(at("11:00:00"), pull(site, hourly=[entry(at("10:00:00"), 5)]))])
     data_dir = write_tables(tmp_path / "data", stations=[_station(1, site)], serial_lines=lines[:1], avo_pulls=pulls)
     JOBS["feed_to_report"](spark, data_dir, target)
