@@ -8,6 +8,8 @@ dominates the corpus sends one row per task and spill.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger.llm.tables import lookup_side, set_down, stored, tune_for_texts
-from airledger.llm.texts import slices, utf8_bytes, whole_text
+from airledger.llm.texts import Ragged, slices, utf8_bytes, whole_text
 
 PAIR, TERM = "pair", "term"
 
@@ -32,6 +34,8 @@ _STRIPE = pa.schema(
 )
 _FINDING = pa.schema(dict.fromkeys(["lang", "source", "part", "item"], pa.string()) | {"value": pa.int64()})
 _MAX_BROADCAST_LANGUAGES = 100_000
+# A block takes in so many counts for each row that it passes on, if they fit.
+_CELLS_PER_FINDING = 16
 
 
 def term_stripes(documents: DataFrame, spill_bytes: int = 32 * 2**20) -> DataFrame:
@@ -122,7 +126,7 @@ def source_divergences(
     min_documents: int = 30,
     smoothing: int = 5,
     top_terms: int = 50,
-    cells_per_block: int = 2**18,
+    cells_per_block: int = 2**20,
 ) -> DataFrame:
     """Rank, for each ``lang`` and ``source``, the other sources by their distance and its own terms by their excess.
 
@@ -136,7 +140,8 @@ def source_divergences(
 
     ``rank`` counts from 1 by falling value, and ties by ``item`` in UTF-8. A source without any term takes part in the
     pairs, which are all 0 in a language that keeps no term. For odd rows see :func:`term_stripes`. A task compares a
-    block of stripes with about ``cells_per_block`` shares, and passes on only sums and the block's best terms.
+    block of stripes with up to about ``cells_per_block`` counts, and passes on only sums and the block's best terms.
+    The terms that a source never uses take no room, so a long tail of small sources adds few blocks.
     """
     if smoothing < 1:
         raise ValueError("Without smoothing, a source that uses no kept term would have no shares.")
@@ -146,12 +151,12 @@ def source_divergences(
     sources = set_down(
         counted.unionByName(present, allowMissingColumns=True)
         .groupBy("lang", "source")
-        .agg(F.sum("n").alias("total"), F.count_if(F.col("place") == 0).alias("stripes_led"))
+        .agg(F.sum("n").alias("total"), F.count("place").alias("cells"), F.expr("count_if(place = 0) as stripes_led"))
     )
-    vocabulary = F.sum("stripes_led")
-    n_blocks = (vocabulary * F.count("*") / cells_per_block).cast("bigint") + 1
+    findings = F.count("*") * (F.count("*") + top_terms)
+    n_blocks = (F.sum("cells") / F.least(findings * _CELLS_PER_FINDING, F.lit(cells_per_block))).cast("bigint") + 1
     languages = lookup_side(
-        sources.groupBy("lang").agg(vocabulary.alias("vocabulary"), n_blocks.alias("n_blocks")),
+        sources.groupBy("lang").agg(F.sum("stripes_led").alias("vocabulary"), n_blocks.alias("n_blocks")),
         _MAX_BROADCAST_LANGUAGES,
     )
     blocks = stripes.join(languages, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "n_blocks"))
@@ -180,23 +185,55 @@ def shares(counts: np.ndarray, totals: np.ndarray, vocabulary: int, smoothing: i
     return quotient + 1
 
 
+class _BlockShares(NamedTuple):
+    """The shares of ``n_terms``: each source's ``terms`` have the ``used`` ones, and all its others one ``unused``."""
+
+    n_terms: int
+    terms: Ragged
+    used: Ragged
+    unused: np.ndarray
+
+    def distances(self) -> Iterator[np.ndarray]:
+        """Each source's sums of absolute differences from all sources, with no table of all sources by all terms.
+
+        The others are first taken to use no term, which running sums over the source's own sorted shares answer for
+        all of them at once. Only the counts that occur are then corrected for.
+        """
+        assumed = np.repeat(self.unused, self.terms.lengths)
+        for terms, used, unused in zip(self.terms.rows(), self.used.rows(), self.unused):
+            own = np.full(self.n_terms, unused)
+            own[terms] = used
+            rising, met = np.sort(own), own[self.terms.values]
+            below, sums = np.searchsorted(rising, self.unused), _running_sums(rising)
+            corrections = _running_sums(np.abs(met - self.used.values) - np.abs(met - assumed))[self.terms.bounds]
+            yield self.unused * (2 * below - self.n_terms) + sums[-1] - 2 * sums[below] + np.diff(corrections)
+
+
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(values))
+
+
 def _findings(stripes: pa.Table, sources: pa.Table, smoothing: int, top_terms: int) -> Iterator[pa.RecordBatch]:
     """What a block of one language's stripes, sorted by term, adds to each pair, and its best terms for each source."""
-    lang, vocabulary = sources["lang"][0], sources["vocabulary"][0].as_py()
+    lang, totals = sources["lang"][0], sources["total"].to_numpy()
+    share_of = partial(shares, vocabulary=sources["vocabulary"][0].as_py(), smoothing=smoothing)
     names, terms = sources["source"].combine_chunks(), stripes["term"].combine_chunks()
-    users, totals = stripes["sources"].combine_chunks(), sources["total"].to_numpy()
-    counts = np.zeros((len(names), len(terms)), np.int64)
-    places = pc.index_in(users.flatten(), names).to_numpy(), pc.list_parent_indices(users).to_numpy()
-    counts[places] = stripes["counts"].combine_chunks().flatten().to_numpy()
-    by_source = shares(counts, totals[:, None], vocabulary, smoothing)
-    overall = shares(counts.sum(axis=0), totals.sum(), vocabulary, smoothing)
-    for place, (name, own) in enumerate(zip(names, by_source)):
-        others = np.delete(np.arange(len(names)), place)
-        excess = np.where(counts[place] > 0, own - overall, 0)
+    users, counts = stripes["sources"].combine_chunks(), stripes["counts"].combine_chunks().flatten().to_numpy()
+    overall = share_of(np.diff(_running_sums(counts)[_running_sums(users.value_lengths().to_numpy())]), totals.sum())
+    source_of = pc.index_in(users.flatten(), names).to_numpy()
+    by_source, sizes = np.argsort(source_of, kind="stable"), np.bincount(source_of, minlength=len(names))
+    block = _BlockShares(
+        len(terms),
+        Ragged.of_lengths(pc.list_parent_indices(users).to_numpy()[by_source], sizes),
+        Ragged.of_lengths(share_of(counts, totals[source_of])[by_source], sizes),
+        share_of(np.zeros_like(totals), totals),
+    )
+    for place, (own_terms, used, distances) in enumerate(zip(block.terms.rows(), block.used.rows(), block.distances())):
+        others, excess = np.delete(np.arange(len(names)), place), used - overall[own_terms]
         best = np.argsort(-excess, kind="stable")[: min(top_terms, np.count_nonzero(excess > 0))]
         for part, items, values in (
-            (PAIR, names.take(others), np.abs(by_source - own).sum(axis=1)[others]),
-            (TERM, terms.take(best), excess[best]),
+            (PAIR, names.take(others), distances[others]),
+            (TERM, terms.take(own_terms[best]), excess[best]),
         ):
-            keys = (pa.repeat(key, len(items)) for key in (lang, name, part))
+            keys = (pa.repeat(key, len(items)) for key in (lang, names[place], part))
             yield pa.record_batch([*keys, items, pa.array(values)], schema=_FINDING)

@@ -12,7 +12,7 @@ from airledger.llm.queries_sql import SOURCE_DIVERGENCE_SQL
 from airledger.llm.source_divergence import shares, source_divergences, term_stripes
 from airledger.llm.tables import read_corpus
 from tests.compare import assert_same, rows_of
-from tests.llm.corpus import ODD_TEXTS, by_sql, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_sql, prose, with_clashes
 
 SCHEMA = "text string, lang string, source string"
 WORDS = ["Air", "air", "DUST", "été", "Été", "ß", "￮", "😀", "it's", "x1y", "a_b", "[z]", "@`{"]
@@ -46,6 +46,14 @@ def test_odd_rows_equal_sql_in_any_blocks(spark, odd_rows, cells_per_block):
     assert [row[4:] for row in listed if row[0] in ("rare", "single")] == [("b", 0), ("a", 0)]
 
 
+def test_a_hot_source_beside_a_long_tail_of_small_ones_equals_sql(spark):
+    chance, words = random.Random(5), prose("vocabulary", 120).split()
+    rows = [(" ".join(chance.choices(words, k=60)), "en", "hot") for _ in range(100)]
+    rows += [(" ".join(chance.choices(words, k=number % 7) * number), "en", f"site{number}") for number in range(200)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    assert_same(source_divergences(documents, cells_per_block=300), by_sql(SOURCE_DIVERGENCE_SQL, documents))
+
+
 @pytest.mark.parametrize("spill_bytes", [1, 4000, 2**25])
 def test_stripes_equal_plain_counts_however_often_they_spill(spark, odd_rows, spill_bytes):
     frequencies, counts = Counter(), defaultdict(Counter)
