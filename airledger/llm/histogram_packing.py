@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger.llm import window_plans
 from airledger.llm.tables import lookup_side, set_down
@@ -29,6 +31,9 @@ _SLOTS = pa.schema(
     dict.fromkeys(["length", "first_rank", "pieces", "first_position", "abreast", "stride"], pa.int64())
     | {"placed_by": pa.string()}
 )
+_MODEL_INPUTS = pa.schema(
+    {"sequence_id": pa.int64()} | dict.fromkeys(["input_ids", "segment_ids", "position_ids"], pa.list_(pa.int32()))
+)
 
 
 @dataclass(frozen=True)
@@ -46,10 +51,11 @@ class Windows:
 
 @dataclass(frozen=True)
 class Packing:
-    """The ``placed`` pieces of a corpus, and the table of ``ids`` that they refer to."""
+    """The ``placed`` pieces of a corpus, the table of ``ids`` that they refer to, and the ``windows`` they fill."""
 
     placed: DataFrame
     ids: DataFrame
+    windows: Windows
 
     def pieces(self) -> DataFrame:
         """Each piece with its place in its document, its checksum, its place in a sequence, and what placed it."""
@@ -64,6 +70,14 @@ class Packing:
         gathered = self._with_ids(self.placed).groupBy("sequence_id").agg(parts)
         return gathered.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
 
+    def model_inputs(self, pad_id: int) -> DataFrame:
+        """The sequences as a trainer reads them: ``input_ids``, filled up with ``pad_id`` as the windows demand.
+
+        ``segment_ids`` number a sequence's pieces from 1, so that attention can be kept within each, and
+        ``position_ids`` start from 0 again in each piece. Both are 0 in the padding.
+        """
+        return self.sequences().mapInArrow(partial(_padded, self.windows, pad_id), from_arrow_schema(_MODEL_INPUTS))
+
     def _with_ids(self, placed: DataFrame) -> DataFrame:
         own_ids = F.expr(f"substring(ids, int(skipped) * {_ID_BYTES} + 1, int(length) * {_ID_BYTES})")
         return self.ids.join(placed, "piece_id").withColumn("ids", own_ids)
@@ -98,7 +112,21 @@ def pack_by_histogram(documents: DataFrame, tokenizer: str, end_id: int, windows
         .withColumn("position", F.expr("first_position + nth div abreast * stride + nth % abreast * length"))
     )
     placed = _cut_at_borders(positioned, windows.capacity, _last_borders(slots, windows))
-    return Packing(set_down(placed), pieces.select("piece_id", "ids"))
+    return Packing(set_down(placed), pieces.select("piece_id", "ids"), windows)
+
+
+def _padded(windows: Windows, pad_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inputs(content: bytes, offsets: list[int]) -> list[np.ndarray]:
+        ids = np.frombuffer(content, "<u4")
+        piece = np.repeat(np.arange(len(offsets)), np.diff(offsets, append=len(ids)))
+        columns = np.zeros((3, len(ids) + windows.padding(len(ids))), np.int32)
+        columns[0] = pad_id
+        columns[:, : len(ids)] = ids, piece + 1, np.arange(len(ids)) - np.take(offsets, piece)
+        return list(columns)
+
+    for batch in filter(len, batches):
+        rows = map(inputs, batch["ids"].to_pylist(), batch["offsets"].to_pylist())
+        yield pa.record_batch([batch["sequence_id"], *map(list, zip(*rows))], schema=_MODEL_INPUTS)
 
 
 def _stored_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm import fixity, packing, secret_scan
 from airledger.llm.decontamination import with_contamination
-from airledger.llm.histogram_packing import Windows, pack_by_histogram
+from airledger.llm.histogram_packing import Packing, Windows, pack_by_histogram
 from airledger.llm.html_extraction import with_main_text
 from airledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from airledger.llm.quality_classifier import score_quality
@@ -20,6 +20,7 @@ from airledger.llm.tables import lookup_side, read_corpus, stored
 from airledger.llm.token_counts import with_token_counts
 from airledger.llm.token_files import read_token_files, write_token_files
 from airledger.llm.vector_codes import train_quantiser
+from airledger.llm.vector_files import read_compressed, write_compressed
 from airledger.llm.warc import read_warc, write_warc
 from airledger.session import output_folder, shared_path
 
@@ -77,8 +78,19 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 
 def histogram_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences that have next to no padding."""
+    return _histogram_packing(spark, data_dir).pieces()
+
+
+def sequence_export(spark: SparkSession, data_dir: str, target: str | None = None, pad_id: int = 0) -> DataFrame:
+    """Write the corpus as packed training sequences, padded and with segment and position ids, and return them."""
+    folder, inputs = output_folder(spark, target, "sequences"), _histogram_packing(spark, data_dir).model_inputs(pad_id)
+    inputs.write.parquet(folder, compression="zstd")
+    return spark.read.schema(inputs.schema).parquet(folder)
+
+
+def _histogram_packing(spark: SparkSession, data_dir: str) -> Packing:
     documents = read_corpus(spark, data_dir, "documents")
-    return pack_by_histogram(documents, WORD_TOKENIZER, end_id=1, windows=Windows(SEQUENCE_TOKENS)).pieces()
+    return pack_by_histogram(documents, WORD_TOKENIZER, end_id=1, windows=Windows(SEQUENCE_TOKENS))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +110,13 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_export(spark: SparkSession, data_dir: str, target: str | None = None, rounds: int = 2) -> DataFrame:
+    """Write the embeddings as codes with their codebooks, and return the vectors as they are restored from these."""
+    folder, vectors = output_folder(spark, target, "vectors"), read_corpus(spark, data_dir, "embeddings")
+    write_compressed(vectors, train_quantiser(vectors, rounds=rounds), folder)
+    return read_compressed(spark, folder)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return with_main_text(read_corpus(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
@@ -154,8 +173,10 @@ JOBS = (
     quality_verdicts,
     packed_pieces,
     histogram_packed_pieces,
+    sequence_export,
     source_divergence,
     vector_codes,
+    vector_export,
     page_texts,
     token_counts,
     token_file_index,

@@ -16,7 +16,7 @@ from operator import add, index
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.tables import columns_except
@@ -66,9 +66,13 @@ class Quantiser:
             columns = [pa.array(map(bytes, codes.T), pa.binary()), pa.array(errors)]
             return pa.StructArray.from_arrays(columns, ["code", "error"])
 
-        usable = _finite(rows, of).where((F.size(of) == self.dimension) & F.lit(self.dimension > 0))
+        usable = rows.where(self._is_usable(of))
         return usable.select(*columns_except(rows.columns, ["code", "error"]), F.inline(F.array(encoded(of))))
 
+    def unusable(self, rows: DataFrame, of: str = "embedding") -> DataFrame:
+        """The rows that :meth:`encode` leaves out."""
+        return rows.where(~self._is_usable(of).eqNullSafe(True))
+
     def decode(self, rows: DataFrame, into: str = "embedding") -> DataFrame:
         """Add the vector that each ``code`` stands for, with each component in the middle of its integer step."""
 
@@ -82,6 +86,9 @@ class Quantiser:
 
         return rows.select(*columns_except(rows.columns, [into]), decoded("code").alias(into))
 
+    def _is_usable(self, of: str) -> Column:
+        return _is_finite(of) & (F.size(of) == self.dimension) & F.lit(self.dimension > 0)
+
 
 def train_quantiser(
     vectors: DataFrame,
@@ -103,7 +110,7 @@ def train_quantiser(
     """
     if not 1 <= entries <= 256:
         raise ValueError("A code has one byte per part, so a codebook takes 1 to 256 entries.")
-    finite = _finite(vectors.select("vec_id", "embedding"), "embedding")
+    finite = vectors.select("vec_id", "embedding").where(_is_finite("embedding"))
     sizes = finite.groupBy(F.size("embedding").alias("size")).count().where(f"size > 0 and size % {positions} = 0")
     dimension, count = sizes.orderBy(F.desc("count"), "size").first() or (0, 0)
     if not count:
@@ -211,9 +218,9 @@ def _select(moving: bool, sorted_out: Iterable[tuple[bool, Parcel]]) -> Iterator
     return (parcel for moves, parcel in sorted_out if moves == moving)
 
 
-def _finite(rows: DataFrame, of: str) -> DataFrame:
+def _is_finite(of: str) -> Column:
     """In Spark's order NaN lies above infinity, and a null component makes the condition null."""
-    return rows.where(F.forall(of, lambda component: F.abs(component) < math.inf))
+    return F.forall(of, lambda component: F.abs(component) < math.inf)
 
 
 def _integer_parts(vectors: pa.ListArray, positions: int, width: int, scale: int) -> np.ndarray:

@@ -119,6 +119,28 @@ def test_sequences_hold_every_id_once(spark, texts):
     assert built == expected
 
 
+def test_model_inputs_are_padded_except_at_a_power_of_two_and_restart_in_each_piece(spark):
+    texts, windows = [None, prose("long", 30), *of_lengths(20, 19, 19, 19, 19, 16, 16, 16, 16, 11, 9)], Windows(20)
+    packing = pack_by_histogram(documents(spark, texts), TOKENIZER, END, windows)
+    ids, expected = [[*each, END] for each in library_ids(TOKENIZER, texts)], defaultdict(list)
+    for piece in packing.pieces().orderBy("offset").collect():
+        tokens = expected[piece.sequence_id]
+        segment = tokens[-1][1] + 1 if tokens else 1
+        tokens += [(ids[piece.doc_id][piece.start + place], segment, place) for place in range(piece.length)]
+    assert {16, 19, 20} <= set(map(len, expected.values()))
+    for tokens in expected.values():
+        tokens += [(-1, 0, 0)] * (0 if len(tokens) in (1, 2, 4, 8, 16) else 20 - len(tokens))
+    assert {number: list(zip(*columns)) for number, *columns in packing.model_inputs(-1).collect()} == expected
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "a few words", "a few words"]], ids=["empty", "short"])
+def test_exported_sequences_hold_all_ids(spark, tmp_path, target, texts):
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.sequence_export(spark, str(tmp_path), target).collect()
+    stored = [token for row in rows for token, segment in zip(row.input_ids, row.segment_ids) if segment]
+    assert sorted(stored) == sorted(token for each in library_ids(TOKENIZER, texts) for token in [*each, END])
+
+
 def test_repeated_rows_and_null_ids_each_get_a_place_in_any_order(spark):
     texts, doc_ids = of_lengths(9, 9, 9, 7, 7, 12, 4), [1, 1, 1, None, None, 2, 2]
     forwards, backwards = (

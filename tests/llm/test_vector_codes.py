@@ -10,6 +10,7 @@ import pytest
 from airledger.llm import queries
 from airledger.llm.tables import SCHEMAS, read_corpus
 from airledger.llm.vector_codes import Owners, train_quantiser
+from airledger.llm.vector_files import read_compressed, read_quantiser, write_compressed
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashes
 
@@ -78,6 +79,22 @@ def test_many_rounds_and_partitions_with_other_lengths_and_clashing_columns(spar
         assert sum((math.floor(256 * a) - math.floor(256 * b)) ** 2 for a, b in zip(row[1], row.restored)) == row.error
 
 
+def test_a_stored_folder_restores_every_row_and_its_codebooks(spark, target):
+    rows = random_rows(40, 4) * 2
+    uncoded = [(-4, None, 0), (-3, [0.5], 1), (-2, [None, 0.0, 0.0, 0.0], 1), (-1, [math.inf] * 4, None)]
+    vectors = with_clashes(spark.createDataFrame(rows + uncoded, SCHEMAS["embeddings"]), "code", "Error")
+    write_compressed(vectors, train_quantiser(vectors, positions=2, entries=3), target)
+    coded, books = plain_codes(rows, positions=2, entries=3)
+    assert read_quantiser(spark, target).entries.tolist() == books
+    middles = [
+        (vec_id, [(x + 0.5) / 256 for book, entry in zip(books, code) for x in book[entry]], label)
+        for vec_id, label, code, _ in coded
+    ]
+    restored = read_compressed(spark, target).orderBy("vec_id").collect()
+    assert [(row.vec_id, row.embedding, row.label) for row in restored] == uncoded + middles
+    assert all(row["odd.name"] == "clash" and (row.code is None) == (row.vec_id < 0) for row in restored)
+
+
 def test_only_parts_that_change_their_entry_are_shuffled_again(spark, monkeypatch):
     vectors = spark.createDataFrame(random_rows(300, 6), SCHEMAS["embeddings"])
     start, owners = train_quantiser(vectors, positions=2, entries=8, rounds=0), Owners(partitions=5, width=3)
@@ -114,3 +131,4 @@ def test_components_too_large_for_exact_distances_are_refused(spark):
 def test_no_usable_vector_gives_no_code(spark, tmp_path, rows):
     spark.createDataFrame(rows, SCHEMAS["embeddings"]).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert queries.vector_codes(spark, str(tmp_path)).count() == 0
+    assert [row.code for row in queries.vector_export(spark, str(tmp_path)).collect()] == [None] * len(rows)
