@@ -26,7 +26,7 @@ from airledger.operators.columns import stack
 from airledger.session import cut_lineage, run_together
 from airledger.sinks.editions import Edition, Partition, partition_of
 from airledger.sinks.tables import append, describe_version, empty, new_version, read_note, read_published
-from airledger.sources.listing import LISTING_SCHEMA
+from airledger.sources.listing import LISTING_SCHEMA, newest_revisions
 
 _LEDGER_SCHEMA = f"{LISTING_SCHEMA}, partitions array<array<string>>"
 _STATE = ["path", "length", "modified_at"]
@@ -54,9 +54,10 @@ def follow_listing(
     """Bring ``target/compiled`` in line with the listed files, and return it.
 
     A file counts as rewritten if its length or modification time differs. If none does, nothing is written. Without
-    ``incremental`` all files are read again, and without ``distinct`` each copy of a row is stored.
+    ``incremental`` all files are read again, and without ``distinct`` each copy of a row is stored. A staged file
+    counts as withdrawn while a later revision of it is listed.
     """
-    spark, settings = listing.sparkSession, repr((kind.settings, distinct))
+    spark, settings, listing = listing.sparkSession, repr((kind.settings, distinct)), newest_revisions(listing)
     last = read_note(spark, f"{target}/files")
     last = last if incremental and last.get("settings") == settings else {}
     names = ["compiled", "holders", *kind.set_aside]

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import folders
+from airledger.functions.paths import percent_decoded
 from airledger.functions.times import parse_stamp
 from airledger.session import cut_lineage
-from airledger.sinks.files import read_named_files, write_parquet_files
+from airledger.sinks.files import read_named_files, write_empty_files, write_parquet_files
 from airledger.sinks.tables import append, not_in, read_stored
 from airledger.sources import files
 from airledger.sources.tables import SCHEMAS
@@ -23,10 +24,15 @@ _SECONDS, _LOGS_PER_SECOND, _LINES_PER_LOG = 2**32, 2**6, 2**25
 _OPENING = ["station_id", "opened"]
 
 
+def _landed_file(schema: StructType) -> Column:
+    """The file of an archive table that holds the rows of one raw file."""
+    origin = F.concat_ws(":", *(name for name in ("station_id", "file_path") if name in schema.names))
+    return F.concat(F.sha1(origin), F.lit(".parquet")).alias("file")
+
+
 def _replace_changed_files(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Keep each raw file's rows in a file of their own, which is replaced when they differ."""
-    origin = F.concat_ws(":", *(name for name in ("station_id", "file_path") if name in schema.names))
-    offered = cut_lineage(rows.to(schema).withColumn("file", F.concat(F.sha1(origin), F.lit(".parquet"))))
+    offered = cut_lineage(rows.to(schema).select("*", _landed_file(schema)))
     landed = cut_lineage(read_named_files(offered, path, offered.schema))
     new = cut_lineage(offered.exceptAll(landed))
     changed = new.union(landed.exceptAll(offered)).select("file").distinct()
@@ -34,6 +40,19 @@ def _replace_changed_files(rows: DataFrame, path: str, schema: StructType) -> Da
     return new.drop("file")
 
 
+def _withdraw_missing(rows: DataFrame, path: str, schema: StructType, folder: str, station_id: int | None) -> None:
+    """Take back what was landed from those files below ``folder`` that have none of the ``rows`` any more."""
+    spark, file = rows.sparkSession, _landed_file(schema)
+    landed, root = read_stored(spark, path, schema), F.lit(f"{folders.qualified(spark, folder)}/")
+    if "station_id" not in schema.names:
+        # Sensor files belong to no station, and are landed under their decoded paths.
+        root = percent_decoded(root)
+    elif station_id is not None:
+        landed = landed.where(F.col("station_id") == station_id)
+    own = landed.where(F.concat("file_path", F.lit("/")).startswith(root)).select(file).distinct()
+    write_empty_files(cut_lineage(own.join(rows.select(file).distinct(), "file", "left_anti")), path, schema)
+
+
 def _add_messages(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
     key = ["station_id", "seq"]
     new = cut_lineage(not_in(rows.to(schema).dropDuplicates(key), read_stored(rows.sparkSession, path, schema), key))
@@ -136,11 +155,18 @@ RAW_SOURCES = {
 
 
 def import_files(
-    spark: SparkSession, data_dir: str, *, table: str, folder: str, station_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str,
+    folder: str,
+    station_id: int | None = None,
+    withdraw_missing: bool = False,
 ) -> DataFrame:
     """Bring the raw files below ``folder`` into an input table, and return the rows that are new.
 
-    The rows of an archive file that was rewritten are replaced; those of one that was emptied or has gone stay.
+    The rows of an archive file that was rewritten are replaced. Those of one that was emptied or has gone from the
+    folder stay, unless ``withdraw_missing`` is set; what came from other folders stays in any case.
     Logs and pulls are recognised by their content, so they may grow, rotate and be renamed. The two transfer
     listings are snapshots, and need a new ``data_dir`` each time: an outdated size could make a file that has
     grown look safe to remove.
@@ -148,8 +174,14 @@ def import_files(
     if table not in RAW_SOURCES:
         raise ValueError(f"No files can be imported as {table!r}; choose one of {', '.join(RAW_SOURCES)}.")
     source, path = RAW_SOURCES[table], f"{data_dir}/{table}.parquet"
+    if withdraw_missing and source.land is not _replace_changed_files:
+        raise ValueError(f"{table} is no archive table, so nothing can be withdrawn from it.")
     folders.create(spark, path)
-    return source.land(source.read(spark, folder, station_id), path, StructType.fromDDL(SCHEMAS[table]))
+    rows, schema = source.read(spark, folder, station_id), StructType.fromDDL(SCHEMAS[table])
+    if withdraw_missing:
+        rows = cut_lineage(rows)
+        _withdraw_missing(rows, path, schema, folder, station_id)
+    return source.land(rows, path, schema)
 
 
 JOBS = (import_files,)

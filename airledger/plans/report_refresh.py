@@ -2,7 +2,7 @@
 
 Below the target, ``ae31`` and ``avo`` hold every compiled row that ever came, once. ``files`` records the versions of
 each file, and ``origins`` which version holds which row. A row counts while the last version of some file holds it.
-All four tables only grow.
+The last version of a withdrawn file is null. All four tables only grow.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ _FILES = "source string, file string, revision int, version bigint, months array
 _ORIGINS = "version bigint, row_id bigint, station_id bigint, month date"
 
 
-def refresh_report(lines: DataFrame, sensor_archive: DataFrame, stations: DataFrame, target: str) -> None:
+def refresh_report(
+    lines: DataFrame, sensor_archive: DataFrame, stations: DataFrame, target: str, withdraw_missing: bool = False
+) -> None:
     """Take in a load of whole files, and rewrite the stations' months of the report that it affects.
 
-    A file that comes again with other content replaces its earlier version. One that is not in the load stays.
+    A file that comes again with other content replaces its earlier version. One that is not in the load stays, unless
+    the load is the whole archive and ``withdraw_missing`` is set.
 
     Every step can be repeated without harm, and the files are recorded as taken in only at the
     very end. So a refresh that was interrupted is simply run again.
@@ -37,7 +40,8 @@ def refresh_report(lines: DataFrame, sensor_archive: DataFrame, stations: DataFr
     delivered = _versions(lines, "ae31", line_file).union(_versions(sensor_archive, "avo", sensor_file))
     last = F.max(F.struct("revision", "version", "months")).alias("last")
     known = read_stored(spark, f"{target}/files", _FILES).groupBy(_FILE).agg(last)
-    new_files = cut_lineage(delivered.join(known, _FILE, "left").where("not (version <=> last.version)"))
+    compared = delivered.join(known, _FILE, "full" if withdraw_missing else "left")
+    new_files = cut_lineage(compared.where("not (version <=> last.version)"))
     if new_files.isEmpty():
         return
 
@@ -136,15 +140,17 @@ def read_report(spark: SparkSession, target: str) -> DataFrame:
     return read_stored(spark, f"{target}/report", report.SCHEMA)
 
 
-def report_incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def report_incremental_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, withdraw_missing: bool = False
+) -> DataFrame:
     """Bring the stored report up to date with the files of the archives that are new or have changed.
 
     Files are matched to stations when they are taken in. After a change of the stations' sites,
-    start with a new target.
+    start with a new target. With ``withdraw_missing``, files that the archives no longer hold are taken back.
     """
     target = output_folder(spark, target, "report")
     lines, sensor_archive = read_for_parsing(spark, data_dir, "ae31_lines"), read_table(spark, data_dir, "avo_archive")
-    refresh_report(lines, sensor_archive, read_table(spark, data_dir, "stations"), target)
+    refresh_report(lines, sensor_archive, read_table(spark, data_dir, "stations"), target, withdraw_missing)
     return read_report(spark, target)
 
 

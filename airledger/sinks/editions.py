@@ -21,6 +21,7 @@ from airledger import folders
 from airledger.sinks.tables import (
     PARTITION_LIST,
     append,
+    current_version,
     describe_version,
     find_version,
     new_version,
@@ -51,16 +52,41 @@ class Edition:
         listed = json.loads(folders.read_text(spark, f"{path}/{version}/{PARTITION_LIST}")) if version else []
         return cls(spark, path, version, {_partition(folder): folder for folder in listed})
 
+    @classmethod
+    def current(cls, spark: SparkSession, path: str) -> Edition:
+        """The version that readers get now."""
+        folder = current_version(spark, path)
+        if not folders.exists(spark, f"{folder}/{PARTITION_LIST}"):
+            raise ValueError(f"{path} is replaced as a whole, and does not follow a folder of files.")
+        return cls.open(spark, path, posixpath.basename(folder))
+
+    @property
+    def schema(self) -> StructType:
+        """The published columns."""
+        return version_schema(self.spark, f"{self.path}/{self.version}")
+
     @property
     def is_current(self) -> bool:
         return find_version(self.spark, self.path) == f"{self.path}/{self.version}"
 
     def read(self, wanted: Iterable[Partition], schema: StructType | None = None) -> DataFrame:
         """The rows of some partitions, by default with the published columns. No others are even listed."""
-        schema = schema or version_schema(self.spark, f"{self.path}/{self.version}")
-        present = sorted(self.partitions.keys() & wanted)
+        schema, present = schema or self.schema, sorted(self.partitions.keys() & wanted)
         return read_folders(self.spark, self.path, schema, [f"{self.path}/{self.partitions[key]}" for key in present])
 
+    def changes_since(self, earlier: Edition) -> DataFrame:
+        """Each row that has come or gone since another version, with the ``change`` in how often the table holds it.
+
+        Partitions that the two versions share are not read. Versions with different columns cannot be compared.
+        """
+        differing = {key for key, _ in self.partitions.items() ^ earlier.partitions.items()}
+        now = self.read(differing)
+        if earlier.version and earlier.schema.names != now.columns:
+            raise ValueError(f"{self.path} has had other columns in {earlier.version}. Start again from no version.")
+        before = earlier.read(differing, now.schema)
+        both = now.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+        return both.groupBy(now.columns).agg(F.sum("change").alias("change")).where("change != 0")
+
     def replace(
         self,
         stale: Collection[Partition],

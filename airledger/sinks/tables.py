@@ -139,8 +139,13 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 def find_version(spark: SparkSession, path: str) -> str | None:
     """:func:`current_version`, or None if there is none."""
+    return next(complete_versions(spark, path), None)
+
+
+def complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders of all versions that were written completely, the newest first."""
     versions = (f"{path}/{name}" for name in reversed(_versions(spark, path)))
-    return next((folder for folder in versions if folders.exists(spark, f"{folder}/{_COMPLETE}")), None)
+    return (folder for folder in versions if folders.exists(spark, f"{folder}/{_COMPLETE}"))
 
 
 def describe_version(spark: SparkSession, folder: str, schema: StructType, note: dict | None = None) -> None:

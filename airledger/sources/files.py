@@ -7,6 +7,7 @@ Every file with the right ending, in any letter case, is accounted for, even an
 
 from __future__ import annotations
 
+import hashlib
 import io
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -178,6 +179,22 @@ def plain_name(path: Column) -> Column:
     return F.coalesce(_text(_bytes_of(stored_name, by_digest)), percent_decoded(base_name(path)))
 
 
+def sha256_of(path: Column) -> Column:
+    """The digest of a file of any size in lower-case hex; null if there is no path, or the file has gone."""
+
+    def digest(given: str | None) -> bytes | None:
+        if given is None:
+            return None
+        file_system, location = folders.in_task(given)
+        try:
+            with file_system.open_input_file(location) as content:
+                return hashlib.file_digest(content, "sha256").digest()
+        except FileNotFoundError:
+            return None
+
+    return F.lower(F.hex(_bytes_of(digest, path)))
+
+
 def _ends_with(ending: str) -> Column:
     return F.col("path").rlike(rf"(?i){ending}\z")
 

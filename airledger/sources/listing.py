@@ -9,12 +9,12 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger import folders
-from airledger.session import configure
+from airledger.session import configure, cut_lineage
 
 LISTING_SCHEMA = "path string, length bigint, modified_at timestamp"
 
@@ -23,6 +23,7 @@ ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "modified_at": p
 _LEVELS_PER_STEP = (1, 2, None)
 ENTRIES_PER_BATCH = 10_000
 _WRITERS_OWN = re.compile(r"(?s)_temporary|\.spark-staging-.*|\..*\.(crc|part)")
+_BELOW_REVISION = r"(?s)\A(.*/revision=)(\d{1,9})/"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +46,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries
 
 
+def newest_revisions(listing: DataFrame) -> DataFrame:
+    """Of the listed files whose paths differ only in a folder ``revision=<number>``, keep the greatest revision."""
+    revision = F.regexp_extract("path", _BELOW_REVISION, 2).try_cast("int")
+    if listing.where(revision.isNotNull()).isEmpty():
+        return listing
+    named = listing.withColumn("_file", F.regexp_replace("path", _BELOW_REVISION, "$1/"))
+    dealt = named.repartition(listing.sparkSession.sparkContext.defaultParallelism, "_file")
+    ranked = dealt.withColumn("_newest", F.max(revision).over(Window.partitionBy("_file")))
+    return cut_lineage(ranked.where(revision.isNull() | (revision == F.col("_newest"))).select(listing.columns))
+
+
 def folder_entries(file_system: fs.FileSystem, location: str) -> list[fs.FileInfo]:
     """Inside a task, what lies directly in a folder, less the unfinished files and checksums of writers."""
     entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))

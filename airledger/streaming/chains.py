@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger import folders
 from airledger.plans.fidas_archive import fidas_compile_files
 from airledger.plans.report import hourly_report_files
+from airledger.plans.staged import aurora_compile_files
 from airledger.session import output_folder, run_together
 from airledger.sinks.files import copy_changed_files
-from airledger.streaming import avo, fidas, lines
+from airledger.streaming import aurora, avo, fidas, lines
 from airledger.streaming.batches import Pace
+from airledger.streaming.staging import FINISHED
 
 
 def feed_to_report(
@@ -55,4 +57,17 @@ def fidas_feed_to_compile(
     return fidas_compile_files(spark, archive, target)
 
 
-JOBS = (feed_to_report, fidas_feed_to_compile)
+def aurora_feed_to_compile(
+    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stage the nephelometer's hours as they are finished, and compile the newest revision of each.
+
+    A mean that late readings have corrected takes the place of the one staged before. Open hours are not yet included.
+    """
+    target, pace = output_folder(spark, target, "aurora-feed"), Pace(files_per_batch=files_per_batch)
+    folders.create(spark, f"{target}/acquired/staging")
+    aurora.acquire(pace.feed(spark, data_dir, "serial_lines"), f"{target}/acquired", pace, staging=FINISHED)
+    return aurora_compile_files(spark, f"{target}/acquired/staging", target)
+
+
+JOBS = (feed_to_report, fidas_feed_to_compile, aurora_feed_to_compile)

@@ -18,10 +18,14 @@ def sizes_on_empty_input(request, spark, empty_dir, tmp_path_factory):
         "report_recompile": {"data_dir": empty_dir, "folder": no_files},
         "station_interval_files": {"data_dir": empty_dir},
         "parquet_schema_check_files": {"data_dir": no_files, "known_good": f"{empty_dir}/stations.parquet"},
+        "staged_manifest_check": {"data_dir": no_files, "folder": no_files},
+        "compiled_changes": {"data_dir": str(tmp_path_factory.mktemp("compiled"))},
         "transfer_reconcile_files": {"data_dir": empty_dir, "staging": no_files, "server": no_files},
     }
 
     def run(job: str) -> int:
+        if job == "compiled_changes":
+            JOBS["ozone_compile_files"](spark, no_files, options[job]["data_dir"])
         usual = {"data_dir": no_files if job.endswith("_files") else empty_dir}
         return JOBS[job](spark, **options.get(job, usual)).count()
 
