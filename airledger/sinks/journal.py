@@ -17,7 +17,14 @@ from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.functions.paths import safe_name
-from airledger.sinks.files import append_batch, merge_parquet_files, merging, read_named_files
+from airledger.sinks.files import (
+    append_batch,
+    merge_parquet_files,
+    merging,
+    read_named_files,
+    write_empty_files,
+    write_parquet_files,
+)
 from airledger.sinks.tables import read_stored
 from airledger.sources.tables import follow_files
 
@@ -38,6 +45,12 @@ class Journal:
         """Record the rows that are not recorded yet."""
         merge_parquet_files(self._filed(rows), self.path, [self.time])
 
+    def replace(self, rows: DataFrame, periods_of: DataFrame) -> None:
+        """Make the rows all that their periods hold, and empty the further periods that some other rows touch."""
+        filed = self._filed(rows)
+        write_parquet_files(filed, self.path, [self.time])
+        write_empty_files(self._filed(periods_of).select("file").subtract(filed.select("file")), self.path, rows.schema)
+
     @contextmanager
     def revising(self, rows: DataFrame, least: str | None = None) -> Iterator[DataFrame]:
         """Record the rows, and provide all recorded rows of the owners' periods that they touch.

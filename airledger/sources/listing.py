@@ -9,7 +9,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -46,12 +46,22 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries
 
 
+def revision_of(path: str) -> Column:
+    """The number of the last folder ``revision=<number>`` in a path; null if there is none."""
+    return F.regexp_extract(path, _BELOW_REVISION, 2).try_cast("int")
+
+
+def without_revision(path: str) -> Column:
+    """What the paths of all revisions of a file have in common."""
+    return F.regexp_replace(path, _BELOW_REVISION, "$1/")
+
+
 def newest_revisions(listing: DataFrame) -> DataFrame:
     """Of the listed files whose paths differ only in a folder ``revision=<number>``, keep the greatest revision."""
-    revision = F.regexp_extract("path", _BELOW_REVISION, 2).try_cast("int")
+    revision = revision_of("path")
     if listing.where(revision.isNotNull()).isEmpty():
         return listing
-    named = listing.withColumn("_file", F.regexp_replace("path", _BELOW_REVISION, "$1/"))
+    named = listing.withColumn("_file", without_revision("path"))
     dealt = named.repartition(listing.sparkSession.sparkContext.defaultParallelism, "_file")
     ranked = dealt.withColumn("_newest", F.max(revision).over(Window.partitionBy("_file")))
     return cut_lineage(ranked.where(revision.isNull() | (revision == F.col("_newest"))).select(listing.columns))

@@ -1,4 +1,9 @@
-"""Compiling zipped hourly files as they arrive on the server."""
+"""Compiling zipped hourly files as they arrive on the server.
+
+A zip that is sent again, or in a later revision, takes the place of what it held before. For that, ``holders`` has each
+row once for every zip that holds it, and ``reach`` the days that each zip has ever had rows of. The latter is written
+first and only grows, so a micro-batch that runs again finds all that its first try has stored.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +11,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.functions.numbers import finite
 from airledger.operators.columns import stack
 from airledger.plans.staged import rejected, typed_rows
-from airledger.session import cached, cut_lineage, output_folder, run_together
+from airledger.session import cut_lineage, output_folder, run_together
+from airledger.sinks.files import merge_parquet_files, read_named_files
 from airledger.sinks.journal import Journal
 from airledger.sinks.tables import append_new
 from airledger.sources.files import ZIP, as_staged, find_files
+from airledger.sources.listing import revision_of, without_revision
 from airledger.sources.station_files import watch_station_files
 from airledger.sources.zips import unzip
 from airledger.streaming.batches import CATCH_UP, Pace
 
 LEADING_VALUES = {"ozone": "o3", "aurora": "ssp2"}
 
+_REVISION = ["file", "zip", "revision"]
+_REACH_SCHEMA = "file string, zip string, revision int, instrument string, station_id bigint, dtm timestamp"
+
 
 def _table(target: str, instrument: str) -> Journal:
     return Journal(f"{target}/{instrument}", time="dtm")
@@ -43,12 +54,42 @@ def ingest(listed: DataFrame, target: str, pace: Pace = CATCH_UP, station_id: in
 
 
 def _add_zips(listed: DataFrame, target: str, station_id: int | None) -> None:
-    dealt = listed.repartition(listed.sparkSession.sparkContext.defaultParallelism, "path")
-    with cached(unzip(as_staged(dealt, station_id))) as members:
-        merges = [partial(_table(target, name).add, typed_rows(members, name)) for name in LEADING_VALUES]
-        unusable = rejected(members, LEADING_VALUES)
-        set_aside = partial(append_new, unusable, f"{target}/quarantine", ["station_id"], ["file_path"])
-        run_together(listed.sparkSession, *merges, set_aside)
+    spark, reach = listed.sparkSession, f"{target}/reach"
+    dealt = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    # Files can change, so all tables are made from one reading of them.
+    members = cut_lineage(unzip(as_staged(dealt, station_id)))
+    readable = _identified(members.where("readable"))
+    offered = readable.select(_REVISION).distinct()
+    stored = read_named_files(offered, reach, StructType.fromDDL(_REACH_SCHEMA))
+    known = cut_lineage(stored.join(offered, "zip", "left_semi"))
+    newest = stack([offered, known]).groupBy("zip").agg(F.max("revision").alias("revision"))
+    current = readable.join(newest, ["zip", "revision"], "left_semi")
+    rows = {name: cut_lineage(typed_rows(current, name, *_REVISION).distinct()) for name in LEADING_VALUES}
+
+    day = F.date_trunc("day", "dtm").alias("dtm")
+    days = [own.select(*_REVISION, F.lit(name).alias("instrument"), "station_id", day) for name, own in rows.items()]
+    merge_parquet_files(stack([offered, *days]).distinct(), reach, ["zip"])
+    replaced = cut_lineage(known.join(current, "zip", "left_semi"))
+    merges = [partial(_merge_days, own, replaced, target, name) for name, own in rows.items()]
+    unusable = rejected(members, LEADING_VALUES)
+    run_together(spark, *merges, partial(append_new, unusable, f"{target}/quarantine", ["station_id"], ["file_path"]))
+
+
+def _identified(members: DataFrame) -> DataFrame:
+    """Add ``_REVISION``. Zips whose names differ only in their last four digits share a ``file`` of ``reach``."""
+    path = without_revision("file_path")
+    file = F.concat(F.sha1(F.regexp_replace(path, r"\d{0,4}\.\w+\z", "")), F.lit(".parquet"))
+    return members.withColumns({"file": file, "zip": F.sha1(path), "revision": F.zeroifnull(revision_of("file_path"))})
+
+
+def _merge_days(rows: DataFrame, replaced: DataFrame, target: str, instrument: str) -> None:
+    """Put the rows in the place of what the ``replaced`` zips held before, in the days that either reach into."""
+    rows, holders = rows.drop("file", "revision"), _table(f"{target}/holders", instrument)
+    earlier = replaced.where(F.col("instrument") == instrument).select("zip", "station_id", "dtm")
+    stored = holders.read(rows.sparkSession, rows.schema.toDDL(), periods_of=stack([rows, earlier]))
+    held = cut_lineage(stored.join(earlier.select("zip"), "zip", "left_anti").unionByName(rows))
+    holders.replace(held, earlier)
+    _table(target, instrument).replace(held.drop("zip").distinct(), earlier)
 
 
 def daily_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -83,6 +124,7 @@ def stream_zip_ingest(
     """Watch the folder ``data_dir`` and add each arriving zip to the ozone and nephelometer tables.
 
     Dated folders older than ``recent_days`` are listed only at the start, and then every ``sweep_minutes``.
+    A corrected zip replaces its earlier rows once it is readable. Clearing zips out of the folder withdraws nothing.
     """
     target = output_folder(spark, target, "zip-ingest")
     files = watch_station_files(spark, data_dir, recent_days, sweep_minutes)
