@@ -135,7 +135,7 @@ class Owners:
     """The owners of parts of ``width`` components, dealt over ``partitions``.
 
     There are as many salts as partitions, and an entry's salts lie in different ones. So the load stays even if one
-    entry attracts all parts.
+    entry attracts all parts. Repeated rows, which no salt tells apart, are folded into one member per batch.
     """
 
     partitions: int
@@ -146,9 +146,9 @@ class Owners:
 
         def dispatch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                parts = quantiser.parts(batch["embedding"])
+                parts, salts, copies = _folded(quantiser.parts(batch["embedding"]), batch["salt"].to_numpy())
                 members = np.empty(parts.shape[:2], self._member)
-                members["position"], members["salt"] = np.arange(len(parts))[:, None], batch["salt"].to_numpy()
+                members["position"], members["salt"], members["copies"] = np.arange(len(parts))[:, None], salts, copies
                 members["entry"] = [quantiser.nearest(position, each) for position, each in enumerate(parts)]
                 members["part"] = parts
                 homes, contents = zip(*self._parcels(members.ravel()))
@@ -186,8 +186,9 @@ class Owners:
         def sums(parcels: Iterable[Parcel]) -> Iterator[np.ndarray]:
             members, totals = self.members(parcels), np.zeros((width + 1, positions * entries), np.int64)
             owner = members["position"].astype(np.int64) * entries + members["entry"]
+            copies = members["copies"].astype(np.int64)
             for total, values in zip(totals, [*members["part"].T.astype(np.int64), 1]):
-                np.add.at(total, owner, values)
+                np.add.at(total, owner, values * copies)
             yield totals.T.reshape(positions, entries, width + 1)
 
         totals = residents.mapPartitions(sums).treeReduce(add)
@@ -196,7 +197,7 @@ class Owners:
         return Quantiser(np.where(counts > 0, means, quantiser.entries), quantiser.scale)
 
     def members(self, parcels: Iterable[Parcel]) -> np.ndarray:
-        """The ``position``, ``entry``, ``salt`` and ``part`` of each member in the parcels."""
+        """The ``position``, ``entry``, ``salt``, ``copies`` and ``part`` of each member in the parcels."""
         return np.frombuffer(b"".join(content for _, content in parcels), self._member)
 
     def homes(self, members: np.ndarray) -> np.ndarray:
@@ -205,7 +206,8 @@ class Owners:
 
     @property
     def _member(self) -> np.dtype:
-        return np.dtype([("position", "<u2"), ("entry", "u1"), ("salt", "<u4"), ("part", "<i4", (self.width,))])
+        owner = [("position", "<u2"), ("entry", "u1"), ("salt", "<u4")]
+        return np.dtype([*owner, ("copies", "<u4"), ("part", "<i4", (self.width,))])
 
     def _parcels(self, members: np.ndarray) -> Iterator[Parcel]:
         homes = self.homes(members)
@@ -214,6 +216,16 @@ class Owners:
         return zip(reached.tolist(), (group.tobytes() for group in np.split(members.take(order), starts[1:])))
 
 
+def _folded(parts: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts, salts and numbers of copies of the distinct rows.
+
+    Only rows of one salt are folded, so each owner gets the same sums however a repeated task cuts its batches.
+    """
+    rows = np.ascontiguousarray(np.column_stack([salts, *parts]))
+    _, first, copies = np.unique(rows.view(f"V{rows[0].nbytes}").ravel(), return_index=True, return_counts=True)
+    return parts[:, first], salts[first], copies
+
+
 def _select(moving: bool, sorted_out: Iterable[tuple[bool, Parcel]]) -> Iterator[Parcel]:
     return (parcel for moves, parcel in sorted_out if moves == moving)
 

@@ -119,7 +119,16 @@ def test_copies_of_one_vector_are_spread_over_all_partitions(spark):
     vectors = spark.range(4000).selectExpr("id as vec_id", "array(0.5f, 0.25f) as embedding")
     owners = Owners(partitions=8, width=2)
     settled = owners.settle(vectors, train_quantiser(vectors, positions=1, rounds=0))
-    assert max(len(owners.members(parcels)) for parcels in settled.glom().collect()) < 650
+    assert max(owners.members(parcels)["copies"].sum() for parcels in settled.glom().collect()) < 650
+
+
+def test_a_row_that_is_repeated_very_often_travels_once_per_batch_and_counts_in_full(spark):
+    rows = random_rows(60, 4) + [(None, [0.25, -0.125, 0.0, 0.5], 0)] * 3000
+    vectors, owners = spark.createDataFrame(rows, SCHEMAS["embeddings"]).coalesce(1), Owners(partitions=8, width=2)
+    quantiser = train_quantiser(vectors, positions=2, entries=2, rounds=3)
+    assert quantiser.entries.tolist() == plain_codes(rows, positions=2, entries=2, rounds=3)[1]
+    members = owners.members(owners.settle(vectors, quantiser).collect())
+    assert len(members) <= 2 * 61 and members["copies"].sum() == 2 * len(rows)
 
 
 def test_components_too_large_for_exact_distances_are_refused(spark):
