@@ -16,6 +16,7 @@ from airledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from airledger.llm.quality_classifier import score_quality
 from airledger.llm.quality_rules import judge_quality
 from airledger.llm.source_divergence import source_divergences
+from airledger.llm.stripe_files import shard_divergences, write_shard
 from airledger.llm.tables import lookup_side, read_corpus, stored
 from airledger.llm.token_counts import with_token_counts
 from airledger.llm.token_files import read_token_files, write_token_files
@@ -98,6 +99,17 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_divergences(read_corpus(spark, data_dir, "documents"))
 
 
+def stripe_export(spark: SparkSession, data_dir: str, target: str | None = None, *, shard: str) -> DataFrame:
+    """Store the documents' term stripes as one shard of a larger corpus, and list each term's document frequency."""
+    stripes = write_shard(read_corpus(spark, data_dir, "documents"), output_folder(spark, target, "shards"), shard)
+    return stripes.select("lang", "term", "documents")
+
+
+def shard_divergence(spark: SparkSession, data_dir: str, shards: str | None = None) -> DataFrame:
+    """Audit the sources of all shards that were exported to ``data_dir``, or of those named with commas between."""
+    return shard_divergences(spark, data_dir, None if shards is None else shards.split(","))
+
+
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable vector's code of 16 bytes, its error and that of its label, and a digest of the codebooks."""
     vectors = read_corpus(spark, data_dir, "embeddings")
@@ -175,6 +187,8 @@ JOBS = (
     histogram_packed_pieces,
     sequence_export,
     source_divergence,
+    stripe_export,
+    shard_divergence,
     vector_codes,
     vector_export,
     page_texts,

@@ -32,6 +32,7 @@ _STRIPE = pa.schema(
         "counts": pa.list_(pa.int64()),
     }
 )
+STRIPE_SCHEMA = from_arrow_schema(_STRIPE)
 _FINDING = pa.schema(dict.fromkeys(["lang", "source", "part", "item"], pa.string()) | {"value": pa.int64()})
 _MAX_BROADCAST_LANGUAGES = 100_000
 # A block takes in so many counts for each row that it passes on, if they fit.
@@ -61,9 +62,13 @@ def term_stripes(documents: DataFrame, spill_bytes: int = 32 * 2**20) -> DataFra
             yield from _as_stripes(_folded(held))
 
     texts = documents.select(*(whole_text(name).alias(name) for name in ("lang", "source", "text")))
+    return merge_stripes(texts.mapInArrow(fold, STRIPE_SCHEMA))
+
+
+def merge_stripes(stripes: DataFrame) -> DataFrame:
+    """One stripe per ``lang`` and ``term`` from any number, each of which stands for other documents."""
     return (
-        texts.mapInArrow(fold, from_arrow_schema(_STRIPE))
-        .repartition("lang", "term")
+        stripes.repartition("lang", "term")
         .selectExpr("lang", "term", "documents", "posexplode(map_from_arrays(sources, counts)) as (place, source, n)")
         .groupBy("lang", "term", "source")
         .agg(F.sum(F.expr("if(place = 0, documents, 0)")).alias("documents"), F.sum("n").alias("n"))
@@ -143,11 +148,30 @@ def source_divergences(
     block of stripes with up to about ``cells_per_block`` counts, and passes on only sums and the block's best terms.
     The terms that a source never uses take no room, so a long tail of small sources adds few blocks.
     """
+    return stripe_divergences(
+        term_stripes(documents), source_groups(documents), min_documents, smoothing, top_terms, cells_per_block
+    )
+
+
+def source_groups(documents: DataFrame) -> DataFrame:
+    """The ``lang`` and ``source`` of each document, which stripes do not tell if it has no term."""
+    return documents.select(*(whole_text(name).alias(name) for name in ("lang", "source")))
+
+
+def stripe_divergences(
+    merged: DataFrame,
+    groups: DataFrame,
+    min_documents: int = 30,
+    smoothing: int = 5,
+    top_terms: int = 50,
+    cells_per_block: int = 2**20,
+) -> DataFrame:
+    """:func:`source_divergences` from a corpus's ``merged`` stripes and its :func:`source_groups`, which may repeat."""
     if smoothing < 1:
         raise ValueError("Without smoothing, a source that uses no kept term would have no shares.")
-    stripes = stored(term_stripes(documents).where(F.col("documents") >= min_documents).hint("rebalance"), "stripes")
+    stripes = stored(merged.where(F.col("documents") >= min_documents).hint("rebalance"), "stripes")
     counted = stripes.selectExpr("lang", "posexplode(map_from_arrays(sources, counts)) as (place, source, n)")
-    present = documents.select(*(whole_text(name).alias(name) for name in ("lang", "source")), F.lit(0).alias("n"))
+    present = groups.select("lang", "source", F.lit(0).alias("n"))
     sources = set_down(
         counted.unionByName(present, allowMissingColumns=True)
         .groupBy("lang", "source")

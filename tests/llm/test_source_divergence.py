@@ -10,6 +10,7 @@ import pytest
 from airledger.llm import queries
 from airledger.llm.queries_sql import SOURCE_DIVERGENCE_SQL
 from airledger.llm.source_divergence import shares, source_divergences, term_stripes
+from airledger.llm.stripe_files import shard_divergences, write_shard
 from airledger.llm.tables import read_corpus
 from tests.compare import assert_same, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_sql, prose, with_clashes
@@ -69,6 +70,33 @@ def test_stripes_equal_plain_counts_however_often_they_spill(spark, odd_rows, sp
     assert {(row.lang, row.term): dict(zip(row.sources, row.counts)) for row in stripes} == counts
 
 
+def test_stored_shards_equal_sql_over_their_documents_together(spark, odd_rows, tmp_path):
+    # The terms of the language "ties" are common enough only in all three shards together.
+    shards = {f"crawl-{number}": spark.createDataFrame(odd_rows[number::3], SCHEMA) for number in range(3)}
+    write_shard(shards["crawl-2"], str(tmp_path), "crawl-0")
+    for name, rows in shards.items():
+        write_shard(with_clashes(rows, "term", "sources"), str(tmp_path), name)
+    (tmp_path / "interrupted/v000001").mkdir(parents=True)
+    together = by_sql(SOURCE_DIVERGENCE_SQL, spark.createDataFrame(odd_rows, SCHEMA))
+    assert_same(shard_divergences(spark, str(tmp_path)), together)
+    chosen = by_sql(SOURCE_DIVERGENCE_SQL, shards["crawl-0"].union(shards["crawl-2"]))
+    assert_same(queries.shard_divergence(spark, str(tmp_path), "crawl-0,crawl-2,crawl-0"), chosen)
+
+
+def test_an_empty_table_withdraws_a_shard(spark, sample_dir, target):
+    assert shard_divergences(spark, target).isEmpty()
+    assert not queries.stripe_export(spark, sample_dir, target, shard="a").isEmpty()
+    assert write_shard(spark.createDataFrame([], SCHEMA), target, "a").isEmpty()
+    assert shard_divergences(spark, target).isEmpty()
+
+
+def test_unknown_and_unsafe_shard_names_are_refused(spark, target):
+    with pytest.raises(FileNotFoundError):
+        shard_divergences(spark, target, ["unknown"])
+    with pytest.raises(ValueError, match="has to match"):
+        write_shard(spark.createDataFrame([], SCHEMA), target, "../a")
+
+
 def test_shares_stay_exact_where_64_bits_would_overflow():
     counts, total = [0, 1, 10**10 + 7, 3 * 10**14 + 1], 9 * 10**14 + 11
     expected = [1 + 10**9 * (count + 5) // (total + 5 * 10**8) for count in counts]
