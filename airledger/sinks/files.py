@@ -92,6 +92,12 @@ def write_empty_files(names: DataFrame, folder: str, schema: StructType) -> None
     for_each_file(names, [], write)
 
 
+def replace_parquet_files(rows: DataFrame, stale: DataFrame, folder: str, order: Sequence[str]) -> None:
+    """Make the rows the whole content of their ``file``, and empty each further one that ``stale`` names."""
+    write_parquet_files(rows, folder, order)
+    write_empty_files(stale.select("file").subtract(rows.select("file")), folder, rows.drop("file").schema)
+
+
 def merge_parquet_files(rows: DataFrame, folder: str, order: Sequence[str], staging: str | None = None) -> None:
     """Add to each ``file`` the rows that it lacks. Files that gain nothing are left as they are.
 

@@ -17,14 +17,7 @@ from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.functions.paths import safe_name
-from airledger.sinks.files import (
-    append_batch,
-    merge_parquet_files,
-    merging,
-    read_named_files,
-    write_empty_files,
-    write_parquet_files,
-)
+from airledger.sinks.files import append_batch, merge_parquet_files, merging, read_named_files, replace_parquet_files
 from airledger.sinks.tables import read_stored
 from airledger.sources.tables import follow_files
 
@@ -47,9 +40,7 @@ class Journal:
 
     def replace(self, rows: DataFrame, periods_of: DataFrame) -> None:
         """Make the rows all that their periods hold, and empty the further periods that some other rows touch."""
-        filed = self._filed(rows)
-        write_parquet_files(filed, self.path, [self.time])
-        write_empty_files(self._filed(periods_of).select("file").subtract(filed.select("file")), self.path, rows.schema)
+        replace_parquet_files(self._filed(rows), self._filed(periods_of), self.path, [self.time])
 
     @contextmanager
     def revising(self, rows: DataFrame, least: str | None = None) -> Iterator[DataFrame]:

@@ -3,6 +3,9 @@
 A zip that is sent again, or in a later revision, takes the place of what it held before. For that, ``holders`` has each
 row once for every zip that holds it, and ``reach`` the days that each zip has ever had rows of. The latter is written
 first and only grows, so a micro-batch that runs again finds all that its first try has stored.
+
+``quarantine`` follows along. It lists the bad lines of the revisions that count, and each unreadable zip until a readable
+one of the same or a later revision has come.
 """
 
 from __future__ import annotations
@@ -17,9 +20,8 @@ from airledger.functions.numbers import finite
 from airledger.operators.columns import stack
 from airledger.plans.staged import rejected, typed_rows
 from airledger.session import cut_lineage, output_folder, run_together
-from airledger.sinks.files import merge_parquet_files, read_named_files
+from airledger.sinks.files import merge_parquet_files, read_named_files, replace_parquet_files
 from airledger.sinks.journal import Journal
-from airledger.sinks.tables import append_new
 from airledger.sources.files import ZIP, as_staged, find_files
 from airledger.sources.listing import revision_of, without_revision
 from airledger.sources.station_files import watch_station_files
@@ -57,11 +59,11 @@ def _add_zips(listed: DataFrame, target: str, station_id: int | None) -> None:
     spark, reach = listed.sparkSession, f"{target}/reach"
     dealt = listed.repartition(spark.sparkContext.defaultParallelism, "path")
     # Files can change, so all tables are made from one reading of them.
-    members = cut_lineage(unzip(as_staged(dealt, station_id)))
-    readable = _identified(members.where("readable"))
+    members = _identified(cut_lineage(unzip(as_staged(dealt, station_id))))
+    readable = members.where("readable")
     offered = readable.select(_REVISION).distinct()
-    stored = read_named_files(offered, reach, StructType.fromDDL(_REACH_SCHEMA))
-    known = cut_lineage(stored.join(offered, "zip", "left_semi"))
+    stored = read_named_files(members, reach, StructType.fromDDL(_REACH_SCHEMA))
+    known = cut_lineage(stored.join(members, "zip", "left_semi"))
     newest = stack([offered, known]).groupBy("zip").agg(F.max("revision").alias("revision"))
     current = readable.join(newest, ["zip", "revision"], "left_semi")
     rows = {name: cut_lineage(typed_rows(current, name, *_REVISION).distinct()) for name in LEADING_VALUES}
@@ -71,12 +73,25 @@ def _add_zips(listed: DataFrame, target: str, station_id: int | None) -> None:
     merge_parquet_files(stack([offered, *days]).distinct(), reach, ["zip"])
     replaced = cut_lineage(known.join(current, "zip", "left_semi"))
     merges = [partial(_merge_days, own, replaced, target, name) for name, own in rows.items()]
-    unusable = rejected(members, LEADING_VALUES)
-    run_together(spark, *merges, partial(append_new, unusable, f"{target}/quarantine", ["station_id"], ["file_path"]))
+    run_together(spark, *merges, partial(_revise_quarantine, members, newest, f"{target}/quarantine"))
+
+
+def _revise_quarantine(members: DataFrame, newest: DataFrame, folder: str) -> None:
+    """Put the findings on some zips in the place of the earlier ones, and drop those older than the ``newest``."""
+    findings = rejected(members.drop(*_REVISION), LEADING_VALUES)
+    stored = cut_lineage(read_named_files(members, folder, findings.withColumn("file", F.lit("")).schema))
+    staying = stored.drop("file").join(members.select("file_path"), "file_path", "left_anti")
+    standing = (
+        _identified(staying.unionByName(findings))
+        .join(newest.withColumnRenamed("revision", "newest"), "zip", "left")
+        .where("newest is null or revision >= newest")
+        .select("file", *findings.columns)
+    )
+    replace_parquet_files(cut_lineage(standing), stored, folder, ["file_path", "member_no", "line_no"])
 
 
 def _identified(members: DataFrame) -> DataFrame:
-    """Add ``_REVISION``. Zips whose names differ only in their last four digits share a ``file`` of ``reach``."""
+    """Add ``_REVISION``. Zips whose names differ only in their last four digits are recorded in the same ``file``."""
     path = without_revision("file_path")
     file = F.concat(F.sha1(F.regexp_replace(path, r"\d{0,4}\.\w+\z", "")), F.lit(".parquet"))
     return members.withColumns({"file": file, "zip": F.sha1(path), "revision": F.zeroifnull(revision_of("file_path"))})
