@@ -16,7 +16,8 @@ from airledger.plans.intake import FileKind, follow_listing
 from airledger.session import cached, output_folder, run_together
 from airledger.sinks.editions import Edition
 from airledger.sinks.tables import publish_by_month, publish_findings, read_published
-from airledger.sources.files import ZIP, find_files, read_csv_lines, read_staging
+from airledger.sources.files import ZIP, read_csv_lines, read_staging
+from airledger.sources.station_files import FolderListing, list_folder
 from airledger.sources.tables import read_for_parsing, read_table
 from airledger.sources.zips import is_member_of, unreadable, unzip, with_lines
 
@@ -73,7 +74,7 @@ def store_compiled(
 
 
 def follow_files(
-    listing: DataFrame,
+    listing: FolderListing,
     target: str,
     layout: str = "v54",
     station_id: int | None = None,
@@ -84,7 +85,7 @@ def follow_files(
 
     A month's partition is closed on the right like the report's hours, so each of those lies in a single one.
     """
-    spark, columns = listing.sparkSession, ae31.LAYOUTS[layout]
+    spark, columns = listing.spark, ae31.LAYOUTS[layout]
 
     def read(files: DataFrame) -> DataFrame:
         members = unzip(read_staging(spark, files, station_id, ZIP)).where(is_member_of("ae31") | ~F.col("readable"))
@@ -96,8 +97,8 @@ def follow_files(
         return readings.withColumn("month", month_key(right_closed_hour("dtm")))
 
     set_aside = {"quarantine": rejected, "unreadable": unreadable}
-    kind = FileKind(read, rows, set_aside, (layout, station_id), sort_by=["dtm_ae31"])
-    return follow_listing(find_files(spark, listing, r"\.(csv|zip)"), kind, target, incremental, distinct)
+    kind = FileKind(r"\.(csv|zip)", read, rows, set_aside, (layout, station_id), sort_by=["dtm_ae31"])
+    return follow_listing(listing, kind, target, incremental, distinct)
 
 
 def ae31_compile_files(
@@ -108,10 +109,11 @@ def ae31_compile_files(
     station_id: int | None = None,
     incremental: bool = True,
     distinct: bool = True,
+    since: str | None = None,
 ) -> DataFrame:
     """Compile the CSV files anywhere below ``data_dir``, loose or zipped, as a rule without duplicates."""
     target = output_folder(spark, target, "ae31")
-    stored = follow_files(find_files(spark, data_dir), target, layout, station_id, incremental, distinct)
+    stored = follow_files(list_folder(spark, data_dir, since), target, layout, station_id, incremental, distinct)
     return read_published(spark, stored.path).drop("month")
 
 

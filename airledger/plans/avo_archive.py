@@ -13,7 +13,8 @@ from airledger.plans.intake import FileKind, follow_listing
 from airledger.session import cached, output_folder, run_together
 from airledger.sinks.editions import Edition
 from airledger.sinks.tables import publish_by_month, publish_findings, read_published
-from airledger.sources.files import PARQUET, find_files, read_avo_files
+from airledger.sources.files import PARQUET, read_avo_files
+from airledger.sources.station_files import FolderListing, list_folder
 from airledger.sources.tables import read_table
 
 _SERIES = ["site_key", "granularity"]
@@ -80,10 +81,10 @@ def store_compiled(described: DataFrame, target: str, incremental: bool = False,
 
 
 def follow_files(
-    listing: DataFrame, stations: DataFrame, target: str, incremental: bool = True, distinct: bool = True
+    listing: FolderListing, stations: DataFrame, target: str, incremental: bool = True, distinct: bool = True
 ) -> Edition:
     """Keep ``target/compiled`` equal to the listed sensor files. When the set of sites changes, all are read again."""
-    spark = listing.sparkSession
+    spark = listing.spark
 
     def read(files: DataFrame) -> DataFrame:
         described = describe_rows(read_avo_files(spark, files), stations)
@@ -94,8 +95,9 @@ def follow_files(
         filing = {"site_key": safe_name("site"), "month": month_key("dtm", avo.storage_period())}
         return usable(described, "file_path").withColumns(filing)
 
-    kind = FileKind(read, rows, {"skipped": skipped}, fingerprint(stations.select("avo_site")), [*_SERIES, "month"])
-    return follow_listing(find_files(spark, listing, PARQUET), kind, target, incremental, distinct)
+    sites = fingerprint(stations.select("avo_site"))
+    kind = FileKind(PARQUET, read, rows, {"skipped": skipped}, sites, [*_SERIES, "month"])
+    return follow_listing(listing, kind, target, incremental, distinct)
 
 
 def avo_compile_files(
@@ -104,12 +106,13 @@ def avo_compile_files(
     target: str | None = None,
     incremental: bool = True,
     distinct: bool = True,
+    since: str | None = None,
     *,
     folder: str,
 ) -> DataFrame:
     """Compile the sensor files anywhere below ``folder`` for the sites that the stations list."""
     target, stations = output_folder(spark, target, "avo"), read_table(spark, data_dir, "stations")
-    stored = follow_files(find_files(spark, folder), stations, target, incremental, distinct)
+    stored = follow_files(list_folder(spark, folder, since), stations, target, incremental, distinct)
     return read_published(spark, stored.path).drop("site_key", "month")
 
 

@@ -14,7 +14,8 @@ from airledger.plans.intake import FileKind, follow_listing
 from airledger.session import cut_lineage, output_folder, run_together
 from airledger.sinks.minute_files import merge_into_hours
 from airledger.sinks.tables import publish_by_month, publish_findings, read_published
-from airledger.sources.files import PARQUET, find_files, read_fidas_files
+from airledger.sources.files import PARQUET, read_fidas_files
+from airledger.sources.station_files import list_folder
 from airledger.sources.tables import read_for_parsing, read_table
 
 _FILE = ["station_id", "file_path"]
@@ -72,6 +73,7 @@ def fidas_compile_files(
     target: str | None = None,
     station_id: int | None = None,
     incremental: bool = True,
+    since: str | None = None,
 ) -> DataFrame:
     """Compile the minute files anywhere below ``data_dir``, whose columns differ, without duplicates.
 
@@ -90,8 +92,8 @@ def fidas_compile_files(
         "without_time": lambda archive: archive.where("readable and dtm is null").drop("readable").distinct(),
         "unreadable": lambda archive: archive.where("not readable").select(_FILE),
     }
-    listing, target = find_files(spark, data_dir, PARQUET), output_folder(spark, target, "fidas")
-    stored = follow_listing(listing, FileKind(read, rows, set_aside, station_id), target, incremental)
+    listing, target = list_folder(spark, data_dir, since), output_folder(spark, target, "fidas")
+    stored = follow_listing(listing, FileKind(PARQUET, read, rows, set_aside, station_id), target, incremental)
     return cell_values(read_published(spark, stored.path).drop("month"))
 
 

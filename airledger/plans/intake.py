@@ -26,7 +26,9 @@ from airledger.operators.columns import stack
 from airledger.session import cut_lineage, run_together
 from airledger.sinks.editions import Edition, Partition, partition_of
 from airledger.sinks.tables import append, describe_version, empty, new_version, read_note, read_published
+from airledger.sources.files import find_files
 from airledger.sources.listing import LISTING_SCHEMA, newest_revisions
+from airledger.sources.station_files import FolderListing
 
 _LEDGER_SCHEMA = f"{LISTING_SCHEMA}, partitions array<array<string>>"
 _STATE = ["path", "length", "modified_at"]
@@ -36,10 +38,12 @@ _STATE = ["path", "length", "modified_at"]
 class FileKind:
     """How raw files become compiled rows. All frames have the ``file_path`` by which the file is listed.
 
-    ``read`` turns a listing into the files' content. From that, ``rows`` takes the typed rows, repeats included, and
-    each function of ``set_aside`` what is unusable. Other ``settings`` than last time make a run start afresh.
+    ``read`` turns a listing of the files with the right ``ending`` into their content. From that, ``rows`` takes the
+    typed rows, repeats included, and each function of ``set_aside`` what is unusable. Other ``settings`` than last time
+    make a run start afresh.
     """
 
+    ending: str
     read: Callable[[DataFrame], DataFrame]
     rows: Callable[[DataFrame], DataFrame]
     set_aside: Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -49,21 +53,24 @@ class FileKind:
 
 
 def follow_listing(
-    listing: DataFrame, kind: FileKind, target: str, incremental: bool = True, distinct: bool = True
+    listing: FolderListing, kind: FileKind, target: str, incremental: bool = True, distinct: bool = True
 ) -> Edition:
     """Bring ``target/compiled`` in line with the listed files, and return it.
 
     A file counts as rewritten if its length or modification time differs. If none does, nothing is written. Without
     ``incremental`` all files are read again, and without ``distinct`` each copy of a row is stored. A staged file
     counts as withdrawn while a later revision of it is listed.
+
+    Folders that the listing has left closed are taken to be unchanged. A run that starts afresh lists them after all.
     """
-    spark, settings, listing = listing.sparkSession, repr((kind.settings, distinct)), newest_revisions(listing)
+    spark, settings = listing.spark, repr((kind.settings, distinct))
     last = read_note(spark, f"{target}/files")
     last = last if incremental and last.get("settings") == settings else {}
     names = ["compiled", "holders", *kind.set_aside]
     tables = {name: Edition.open(spark, f"{target}/{name}", last.get(name)) for name in names}
     taken = read_published(spark, f"{target}/files") if last else empty(spark, _LEDGER_SCHEMA)
-    arrived, gone = _differences(listing, taken) if last else (listing, taken)
+    listed = newest_revisions(find_files(spark, (listing if last else listing.whole()).files, kind.ending))
+    arrived, gone = _differences(listed, listing.within_reach(taken)) if last else (listed, taken)
     if last and all(table.is_current for table in tables.values()) and stack([arrived, gone]).isEmpty():
         return tables["compiled"]
 

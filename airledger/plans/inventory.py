@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from airledger.plans import ae31
 from airledger.session import output_folder
 from airledger.sinks.tables import read_published
-from airledger.sources.files import find_files
-from airledger.sources.station_files import list_station_files
+from airledger.sources.station_files import list_folder, list_station_files
 
 _FILE = ["station_id", "file_path"]
 
@@ -64,7 +63,7 @@ def ae31_contribution_files(
 ) -> DataFrame:
     """Bring the compile of the aethalometer files below ``data_dir`` up to date, and tell what each file adds to it."""
     target = output_folder(spark, target, "ae31")
-    ae31.follow_files(find_files(spark, data_dir), target, station_id=station_id)
+    ae31.follow_files(list_folder(spark, data_dir), target, station_id=station_id)
     return contributions(read_published(spark, f"{target}/holders"))
 
 

@@ -20,7 +20,7 @@ from airledger.plans import ae31, avo_archive
 from airledger.session import configure, output_folder, run_together
 from airledger.sinks.editions import Edition, partition_of
 from airledger.sinks.tables import current_version, empty, find_version, publish, read_note, read_published
-from airledger.sources.files import find_files
+from airledger.sources.station_files import list_folder
 from airledger.sources.tables import read_table
 
 KEY = ("station_id", "dtm")
@@ -77,6 +77,7 @@ def hourly_report_files(
     target: str | None = None,
     distinct: bool = True,
     incremental: bool = True,
+    since: str | None = None,
     *,
     folder: str,
 ) -> DataFrame:
@@ -84,10 +85,11 @@ def hourly_report_files(
 
     What is stored follows the files, corrected and withdrawn ones too. An ``incremental`` run opens only the files that
     are new or rewritten, and builds only the stations' months that they or the withdrawn ones reach into. If nothing
-    has changed, nothing is written. ``distinct`` removes repeated aethalometer rows.
+    has changed, nothing is written. ``distinct`` removes repeated aethalometer rows. Dated folders that end before the
+    day ``since`` are taken to be unchanged, and are not listed.
     """
     stations, target = read_table(spark, data_dir, "stations"), output_folder(spark, target, "report")
-    listing = find_files(spark, folder)
+    listing = list_folder(spark, folder, since)
     readings, sensor_rows = run_together(
         spark,
         lambda: ae31.follow_files(listing, f"{target}/ae31", incremental=incremental, distinct=distinct),

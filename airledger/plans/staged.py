@@ -13,7 +13,8 @@ from airledger.instruments import ae31, aurora, ozone
 from airledger.plans.intake import FileKind, follow_listing
 from airledger.session import cached, cut_lineage, output_folder, run_together
 from airledger.sinks.tables import publish, publish_by_month, publish_findings, read_published
-from airledger.sources.files import TEXT_OR_ZIP, ZIP, find_files, read_members, read_staging
+from airledger.sources.files import TEXT_OR_ZIP, ZIP, read_members, read_staging
+from airledger.sources.station_files import FolderListing, list_folder
 from airledger.sources.tables import read_for_parsing
 from airledger.sources.zips import is_member_of, member_lines, unreadable, unzip, with_lines
 
@@ -106,15 +107,16 @@ def aurora_compile(
 
 
 def _compile_folder(
-    spark: SparkSession, folder: str, instrument: str, target: str | None, station_id: int | None, incremental: bool
+    listing: FolderListing, instrument: str, target: str | None, station_id: int | None, incremental: bool
 ) -> DataFrame:
+    spark = listing.spark
     kind = FileKind(
+        TEXT_OR_ZIP,
         lambda files: read_members(spark, files, station_id).where(is_member_of(instrument) | ~F.col("readable")),
         lambda members: typed_rows(members, instrument, "file_path").withColumn("month", month_key("dtm")),
         {"quarantine": lambda members: rejected(members, [instrument])},
         (instrument, station_id),
     )
-    listing = find_files(spark, folder, TEXT_OR_ZIP)
     stored = follow_listing(listing, kind, output_folder(spark, target, instrument), incremental)
     return read_published(spark, stored.path).drop("month")
 
@@ -125,9 +127,10 @@ def ozone_compile_files(
     target: str | None = None,
     station_id: int | None = None,
     incremental: bool = True,
+    since: str | None = None,
 ) -> DataFrame:
     """Compile the hourly ozone files anywhere below ``data_dir``, loose or zipped."""
-    return _compile_folder(spark, data_dir, "ozone", target, station_id, incremental)
+    return _compile_folder(list_folder(spark, data_dir, since), "ozone", target, station_id, incremental)
 
 
 def aurora_compile_files(
@@ -136,9 +139,10 @@ def aurora_compile_files(
     target: str | None = None,
     station_id: int | None = None,
     incremental: bool = True,
+    since: str | None = None,
 ) -> DataFrame:
     """Compile the hourly nephelometer files anywhere below ``data_dir``, loose or zipped."""
-    return _compile_folder(spark, data_dir, "aurora", target, station_id, incremental)
+    return _compile_folder(list_folder(spark, data_dir, since), "aurora", target, station_id, incremental)
 
 
 def zip_lines(staged_files: DataFrame, target: str) -> DataFrame:

@@ -162,7 +162,11 @@ def version_schema(spark: SparkSession, folder: str) -> StructType:
 def read_note(spark: SparkSession, path: str) -> dict:
     """The note of a table's current version; empty if there is none."""
     folder = find_version(spark, path)
-    has_note = folder and folders.exists(spark, f"{folder}/{_NOTE}")
+    return version_note(spark, folder) if folder else {}
+
+
+def version_note(spark: SparkSession, folder: str) -> dict:
+    has_note = folders.exists(spark, f"{folder}/{_NOTE}")
     return json.loads(folders.read_text(spark, f"{folder}/{_NOTE}")) if has_note else {}
 
 

@@ -14,18 +14,20 @@ import time
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
+from functools import cache, reduce
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.session import configure, cut_lineage
-from airledger.sources.listing import ENTRIES, ENTRIES_PER_BATCH, folder_entries
+from airledger.sources.listing import ENTRIES, ENTRIES_PER_BATCH, folder_entries, list_files
 
 _FILES = ENTRIES.append(pa.field("station_id", pa.int64())).append(pa.field("folder_date", pa.date32()))
 _STATION = re.compile(r"station_id=(-?[0-9]{1,19})")
@@ -44,6 +46,43 @@ def list_station_files(spark: SparkSession, folder: str, where: Column | str = "
     return cut_lineage(source.where(where))
 
 
+def list_folder(spark: SparkSession, folder: str, since: str | None = None) -> FolderListing:
+    """The files now below a folder. Dated folders that end before the day ``since``, as ``yyyy-mm-dd``, stay closed."""
+    root = folders.qualified(spark, folder)
+    if since is None:
+        return FolderListing(spark, root, cut_lineage(list_files(spark, root)))
+    first_day = date.fromisoformat(since).toordinal()
+    source = spark.read.format(StationFiles.name()).options(**_prepare(spark, root), first_day=first_day).load()
+    return FolderListing(spark, root, cut_lineage(source.select(ENTRIES.names)), first_day)
+
+
+@dataclass(frozen=True)
+class FolderListing:
+    """The ``files`` below a ``folder``, less those in dated folders that end before the ordinal ``first_day``."""
+
+    spark: SparkSession
+    folder: str
+    files: DataFrame
+    first_day: int | None = None
+
+    def whole(self) -> FolderListing:
+        """A listing of the same folder that leaves nothing out."""
+        return self if self.first_day is None else list_folder(self.spark, self.folder)
+
+    def within_reach(self, known: DataFrame) -> DataFrame:
+        """The rows whose ``path`` lies in no closed folder, so that its absence from the listing means it is gone."""
+        if self.first_day is None:
+            return known
+        root, selection = self.folder, Selection(first_day=self.first_day)
+
+        @F.arrow_udf("boolean")
+        def is_reached(paths: pa.Array) -> pa.Array:
+            skips = cache(selection.skips)
+            return pa.array([not skips(root, path.rpartition("/")[0]) for path in paths.to_pylist()], pa.bool_())
+
+        return known.where(is_reached("path"))
+
+
 def watch_station_files(
     spark: SparkSession, folder: str, recent_days: int = 2, sweep_minutes: float = 360
 ) -> DataFrame:
@@ -142,6 +181,12 @@ class Selection:
         for each in inner if is_deep else ():
             yield from self.walk(each)
 
+    def skips(self, root: str, path: str) -> bool:
+        """Whether the folder at ``path`` lies below ``root``, and a walk from there would pass it by."""
+        if not path.startswith(f"{root}/"):
+            return False
+        return not self._admits(reduce(Folder.inner, path[len(root) + 1 :].split("/"), Folder.root(root)))
+
     def _between(self, first_day: int, last_day: int) -> Selection:
         return replace(self, first_day=max(self.first_day, first_day), last_day=min(self.last_day, last_day))
 
@@ -191,7 +236,8 @@ class StationFiles(ds.DataSource):
 
 class _Lister(ds.DataSourceReader):
     def __init__(self, options: dict[str, str]):
-        self._options, self._selection = options, Selection()
+        self._options = options
+        self._selection = Selection(first_day=int(options.get("first_day", Selection.first_day)))
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
         """Spark still has to apply them all, to the files that lie above the folders of stations and days."""
