@@ -111,7 +111,10 @@ def ae31_compile_files(
     distinct: bool = True,
     since: str | None = None,
 ) -> DataFrame:
-    """Compile the CSV files anywhere below ``data_dir``, loose or zipped, as a rule without duplicates."""
+    """Compile the CSV files anywhere below ``data_dir``, loose or zipped, as a rule without duplicates.
+
+    Dated folders that end before the day ``since`` are taken to be unchanged, and are not listed.
+    """
     target = output_folder(spark, target, "ae31")
     stored = follow_files(list_folder(spark, data_dir, since), target, layout, station_id, incremental, distinct)
     return read_published(spark, stored.path).drop("month")

@@ -110,7 +110,10 @@ def avo_compile_files(
     *,
     folder: str,
 ) -> DataFrame:
-    """Compile the sensor files anywhere below ``folder`` for the sites that the stations list."""
+    """Compile the sensor files anywhere below ``folder`` for the sites that the stations list.
+
+    Dated folders that end before the day ``since`` are taken to be unchanged, and are not listed.
+    """
     target, stations = output_folder(spark, target, "avo"), read_table(spark, data_dir, "stations")
     stored = follow_files(list_folder(spark, folder, since), stations, target, incremental, distinct)
     return read_published(spark, stored.path).drop("site_key", "month")

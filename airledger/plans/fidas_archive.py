@@ -78,6 +78,7 @@ def fidas_compile_files(
     """Compile the minute files anywhere below ``data_dir``, whose columns differ, without duplicates.
 
     Files that cannot be read are listed in ``target/unreadable``, and stop nothing.
+    Dated folders that end before the day ``since`` are taken to be unchanged, and are not listed.
     """
 
     def read(files: DataFrame) -> DataFrame:

@@ -129,7 +129,10 @@ def ozone_compile_files(
     incremental: bool = True,
     since: str | None = None,
 ) -> DataFrame:
-    """Compile the hourly ozone files anywhere below ``data_dir``, loose or zipped."""
+    """Compile the hourly ozone files anywhere below ``data_dir``, loose or zipped.
+
+    Dated folders that end before the day ``since`` are taken to be unchanged, and are not listed.
+    """
     return _compile_folder(list_folder(spark, data_dir, since), "ozone", target, station_id, incremental)
 
 
@@ -141,7 +144,10 @@ def aurora_compile_files(
     incremental: bool = True,
     since: str | None = None,
 ) -> DataFrame:
-    """Compile the hourly nephelometer files anywhere below ``data_dir``, loose or zipped."""
+    """Compile the hourly nephelometer files anywhere below ``data_dir``, loose or zipped.
+
+    Dated folders that end before the day ``since`` are taken to be unchanged, and are not listed.
+    """
     return _compile_folder(list_folder(spark, data_dir, since), "aurora", target, station_id, incremental)
 
 

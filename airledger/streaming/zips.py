@@ -4,8 +4,8 @@ A zip that is sent again, or in a later revision, takes the place of what it hel
 row once for every zip that holds it, and ``reach`` the days that each zip has ever had rows of. The latter is written
 first and only grows, so a micro-batch that runs again finds all that its first try has stored.
 
-``quarantine`` follows along. It lists the bad lines of the revisions that count, and each unreadable zip until a readable
-one of the same or a later revision has come.
+``quarantine`` follows along. It lists the bad lines of the revisions that count, and each unreadable zip until a
+readable one of the same or a later revision has come.
 """
 
 from __future__ import annotations
