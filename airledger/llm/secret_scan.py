@@ -179,7 +179,8 @@ def with_secrets(documents: DataFrame, formats: Sequence[Format], min_evidence:
 
     The spans of ``RULES`` always stay. Every other token that some format explains by ``min_evidence`` bits or more
     is added with the kind ``learned``. Each span has the ``evidence`` of its likeliest format, null if none can
-    produce it, which tells a key from a long number that only matches a rule.
+    produce it, which tells a key from a long number that only matches a rule. Its ``match_start`` is where the whole
+    match begins: at the name for an assignment, and otherwise at ``start``.
 
     A null or empty text has no spans. Every row is scanned on its own and keeps its other columns, null or not.
     Nothing is shuffled.
@@ -187,12 +188,16 @@ def with_secrets(documents: DataFrame, formats: Sequence[Format], min_evidence:
     scanner = Scanner(formats, min_evidence)
 
     def scored(text: str, spans: list[Span]) -> list[tuple]:
-        return [(*span, scanner.evidence(text[span.start : span.end].rstrip("."))) for span in spans]
+        match_starts = scanner.matches(text)
+        return [
+            (*span, scanner.evidence(text[span.start : span.end].rstrip(".")), match_starts.get(span, span.start))
+            for span in spans
+        ]
 
     def find(texts: pa.StringArray) -> list:
         return [[scored(text.as_py(), spans) if spans else [] for text, spans in zip(texts, scanner.scan_all(texts))]]
 
-    column = "secrets array<struct<kind: string, start: int, end: int, evidence: double>>"
+    column = "secrets array<struct<kind: string, start: int, end: int, evidence: double, match_start: int>>"
     return with_text_columns(documents, column, lambda: find)
 
 
@@ -233,14 +238,18 @@ class Scanner:
         promising = pc.match_substring_regex(texts, self._worth_a_look).to_pylist()
         return [self.scan(text.as_py()) if look else [] for text, look in zip(texts, promising)]
 
-    def scan(self, text: str) -> list[Span]:
-        """The spans of one text, by start and then in the order of the rules."""
-        spans = [
-            Span(kind, *match.span(rule.group))
+    def matches(self, text: str) -> dict[Span, int]:
+        """The secrets that the rules find, each with the start of its whole match."""
+        return {
+            Span(kind, *match.span(rule.group)): match.start()
             for kind, pattern, rule in self._rules
             for match in pattern.finditer(text)
             if len(match[rule.group]) >= rule.min_length
-        ]
+        }
+
+    def scan(self, text: str) -> list[Span]:
+        """The spans of one text, by start and then in the order of the rules."""
+        spans = list(self.matches(text))
         fits = cache(self._fits)
         for pattern in self._candidates:
             spans.sort(key=lambda span: span.start)

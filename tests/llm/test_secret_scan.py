@@ -19,7 +19,7 @@ def _made_up(seed: int, prefix: str = "zq7_", length: int = 24) -> str:
 
 def _plain_spans(text: str) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 12]
+    spans = [("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
@@ -65,6 +65,17 @@ def test_the_report_holds_the_rule_spans_and_adds_learned_ones(spark, tmp_path):
     assert report[-1].spans == "learned:5:45"
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_only_its_value_is_redacted(spark, tmp_path):
+    texts = [f"😀 Token = '{'0f' * 8}'", f"{'0' * 15}api_key:{'x' * 12}", f"AKIA{'B' * 9}TOKEN={'x' * 12}"]
+    rows = documents(spark, texts)
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:27,hex:11:27", "hex:0:16,assign:15:35", "access:0:18,assign:13:31"]
+    report = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in report] == expected
+    assert [row.base_sha256 for row in report] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+    assert secret_scan.redact_secrets(rows, []).first().text == "😀 Token = '[SECRET]'"
+
+
 def test_a_format_labelled_in_the_corpus_is_redacted_where_it_stands_alone(spark):
     labelled = [f"api_key = '{_made_up(seed)}'" for seed in range(40)]
     texts = [f"use {_made_up(99)} or token={'ab12' * 5}.", prose(0), None, "", "", *labelled]
