@@ -36,6 +36,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def of_unknown_size(frame: DataFrame) -> DataFrame:
+    """The same rows, which Spark will not broadcast unless a shuffle has shown them to be few.
+
+    Spark takes the output of a Python function to be as large as its input, even where that is only the names of the
+    files to read. It makes no guess at the size of an RDD, and so none at a union with one that has no partitions.
+    """
+    spark = frame.sparkSession
+    return frame.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), frame.schema))
+
+
 def melt(frame: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """One row of ``variable`` and ``val`` (a double, possibly null) per row and listed column."""
     cells = ", ".join(f"struct('{name}' as variable, double(`{name}`) as val)" for name in variables)

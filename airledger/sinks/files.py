@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.functions.paths import dated_parquet_file
+from airledger.operators.columns import of_unknown_size
 from airledger.session import cached, meanwhile, shared_path
 from airledger.sources.listing import list_files
 
@@ -219,7 +220,7 @@ def read_named_files(rows: DataFrame, folder: str, schema: StructType) -> DataFr
                         yield named.select(arrow_schema.names).cast(arrow_schema)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.select("file").distinct().repartition(cores, "file").mapInArrow(read_all, schema)
+    return of_unknown_size(rows.select("file").distinct().repartition(cores, "file").mapInArrow(read_all, schema))
 
 
 def _roots(rows: DataFrame, *paths: str | None) -> list[str]:

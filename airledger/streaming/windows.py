@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from airledger import folders
 from airledger.functions.times import slot_number, slot_start
 from airledger.instruments import aurora, fidas
+from airledger.operators.columns import of_unknown_size
 from airledger.session import cut_lineage, output_folder, run_together
 from airledger.sinks.files import append_batch
 from airledger.sinks.journal import Journal
@@ -82,7 +83,7 @@ class _ClosingMinutes:
         touched = cut_lineage(verdicts.select(*minute, slot_start(F.col("minute"), 1).alias(self.time), closing))
         recorded = self.journal.read(spark, f"{self.schema}, batch_no bigint", touched)
         with Journal(f"{self.target}/closed", self.time).revising(touched, least="closing") as days:
-            closed = days.drop(self.time).where(F.col("closing.closed_by") < _NEVER)
+            closed = of_unknown_size(days).drop(self.time).where(F.col("closing.closed_by") < _NEVER)
             rows = cut_lineage(recorded.withColumn("minute", slot_number(self.time, 1)).join(closed, minute))
         on_time = rows.where(f"closing.step = {step} and batch_no <= closing.closed_by").select(recorded.columns)
         late = rows.where("batch_no > closing.closed_by").select(recorded.columns)
