@@ -12,3 +12,10 @@ def test_closing_minutes_broadcast_no_readings(spark, tmp_path, target, monkeypa
     deliver(tmp_path, "serial_lines", feed(1, lines))
     assert rows_of(JOBS["stream_aurora_closed_minutes"](spark, str(tmp_path), target), "n_readings") == [(2,)]
     assert joins == {"SortMergeJoin"}
+
+
+def test_closing_minutes_broadcast_no_frames(spark, tmp_path, target, monkeypatch):
+    joins = watch_joins(monkeypatch, "airledger.streaming.windows")
+    deliver(tmp_path, "fidas_datagrams", feed(1, [(at(clock), "1<60=2.5>AA") for clock in ("10:00:00", "10:30:00")]))
+    assert rows_of(JOBS["stream_fidas_closed_minutes"](spark, str(tmp_path), target), "median_value") == [(2.5,)]
+    assert joins == {"SortMergeJoin"}
