@@ -19,3 +19,14 @@ def test_closing_minutes_broadcast_no_frames(spark, tmp_path, target, monkeypatc
     deliver(tmp_path, "fidas_datagrams", feed(1, [(at(clock), "1<60=2.5>AA") for clock in ("10:00:00", "10:30:00")]))
     assert rows_of(JOBS["stream_fidas_closed_minutes"](spark, str(tmp_path), target), "median_value") == [(2.5,)]
     assert joins == {"SortMergeJoin"}
+
+
+def test_staging_broadcasts_neither_the_inputs_nor_the_files_that_are_due(spark, tmp_path, target, monkeypatch):
+    joins, times = watch_joins(monkeypatch, "airledger.streaming.staging"), [at("10:00:00"), at("11:30:00")]
+    lines = [(time, *line) for time in times for line in (("aurora", aurora_reading(time)), ("ae31", "700"))]
+    deliver(tmp_path, "serial_lines", feed(1, lines))
+    deliver(tmp_path, "fidas_datagrams", feed(1, [(time, "1<60=2.5>AA") for time in times]))
+    deliver(tmp_path, "ozone_replies", [])
+    staged = JOBS["finished_file_staging"](spark, str(tmp_path), target).where("state = 'complete'")
+    assert rows_of(staged, "instrument", "n_inputs") == [("ae31", 1), ("aurora", 1), ("fidas", 1)]
+    assert joins == {"SortMergeJoin"}
