@@ -98,21 +98,23 @@ def check_lines(lines: DataFrame, layout: Layout = V54) -> DataFrame:
     return described.withColumn("reason", reason).drop("_leading", "_numeric")
 
 
-def readings(checked: DataFrame, *keep: str, layout: Layout = V54) -> DataFrame:
-    """The well-formed lines among :func:`check_lines` as typed rows, with 32-bit values."""
+def with_values(checked: DataFrame, layout: Layout = V54) -> DataFrame:
+    """Replace the ``text`` of :func:`check_lines` by its values, so that lines which are kept are parsed only once."""
     # The channels are parsed apart from the diagnostics, which many jobs never look at.
     channels = f"substring_index(substring_index(text, ',', {len(LEADING_FIELDS + CHANNELS)}), ',', -{len(CHANNELS)})"
     others = layout.values[len(CHANNELS) :]
-    return (
-        checked.where("is_reading")
-        .withColumns(
-            {
-                "_channels": _floats(F.expr(channels), CHANNELS),
-                "_others": _floats(F.substring_index("text", ",", -len(others)), others),
-            }
-        )
-        .select(*keep, "dtm", "device", "dtm_ae31", "_channels.*", "_others.*")
-    )
+    values = {
+        "_channels": _floats(F.expr(channels), CHANNELS),
+        "_others": _floats(F.substring_index("text", ",", -len(others)), others),
+    }
+    return checked.withColumns(values).drop("text")
+
+
+def readings(checked: DataFrame, *keep: str, layout: Layout = V54) -> DataFrame:
+    """The well-formed lines among :func:`check_lines` or :func:`with_values` as typed rows, with 32-bit values."""
+    good = checked.where("is_reading")
+    parsed = with_values(good, layout) if "text" in good.columns else good
+    return parsed.select(*keep, "dtm", "device", "dtm_ae31", "_channels.*", "_others.*")
 
 
 def _floats(text: Column, names: tuple[str, ...]) -> Column:

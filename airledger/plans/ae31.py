@@ -90,7 +90,8 @@ def follow_files(
     def read(files: DataFrame) -> DataFrame:
         members = unzip(read_staging(spark, files, station_id, ZIP)).where(is_member_of("ae31") | ~F.col("readable"))
         loose = read_csv_lines(spark, files, station_id).withColumn("readable", F.lit(True))
-        return _slim(ae31.check_lines(loose.unionByName(with_lines(members).select(loose.columns)), columns))
+        checked = ae31.check_lines(loose.unionByName(with_lines(members).select(loose.columns)), columns)
+        return ae31.with_values(_slim(checked), columns)
 
     def rows(checked: DataFrame) -> DataFrame:
         readings = ae31.readings(checked, "file_path", "station_id", layout=columns)

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger import folders
+from airledger.sinks.files import write_partitions
 from airledger.sinks.tables import (
     PARTITION_LIST,
-    append,
     current_version,
     describe_version,
     find_version,
@@ -102,10 +102,9 @@ class Edition:
         """
         with new_version(self.spark, self.path) as folder:
             version = posixpath.basename(folder)
-            own_folder = f"{self.path}/written={version}"
-            append(rows, own_folder, partition_by, sort_by, in_ranges=bool(sort_by))
-            files = self.spark.read.schema(rows.schema).parquet(own_folder, recursiveFileLookup=True).inputFiles()
-            new = {"/".join(map(unquote, file.split("/")[-len(partition_by) - 2 : -1])) for file in files}
+            own_folder = f"written={version}"
+            filled = write_partitions(rows, f"{self.path}/{own_folder}", partition_by, sort_by)
+            new = {f"{own_folder}/{partition}" for partition in filled}
             partitions = {key: kept for key, kept in self.partitions.items() if key not in stale}
             partitions |= {_partition(written): written for written in new}
             folders.write_text(self.spark, f"{folder}/{PARTITION_LIST}", json.dumps(sorted(partitions.values())))

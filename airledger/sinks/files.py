@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import shutil
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,11 +31,13 @@ from pyspark.sql.types import StructType
 
 from airledger import folders
 from airledger.functions.paths import dated_parquet_file
+from airledger.functions.runs import run_bounds
 from airledger.operators.columns import of_unknown_size
 from airledger.session import cached, meanwhile, shared_path
 from airledger.sources.listing import list_files
 
 _ROWS_PER_BATCH_FILE = 1_000_000
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def write_text_files(
@@ -160,6 +164,36 @@ def append_batch(rows: DataFrame, folder: str, batch_no: int, key: Sequence[str]
             for_each_file(rows.withColumn("file", F.concat_ws("/", F.lit(below), name)), key, write)
 
 
+def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> set[str]:
+    """Fill a new folder with a partitioned Parquet table, and return the folders of its partitions, relative to it.
+
+    A large partition is shared among many tasks, whose files follow each other in the order ``sort_by``. Unlike
+    Spark's own writer, this makes no temporary folders per partition, and nothing has to be listed afterwards.
+    """
+    (root,), keys = _roots(rows, folder), list(partition_by)
+
+    def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            content = batch.drop_columns(keys)
+            for start, end in pairwise(run_bounds(batch.select(keys)).tolist()):
+                yield "/".join(_partition_folder(key, batch[key][start].as_py()) for key in keys), content[start:end]
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05d}.parquet"
+        for partition, chunks in groupby(chunks_of(batches), key=itemgetter(0)):
+            _write_parquet([root], f"{partition}/{name}", map(itemgetter(1), chunks))
+            yield pa.record_batch({"partition": [partition]})
+
+    dealt = rows.repartitionByRange(*keys, *sort_by) if sort_by else rows.hint("rebalance", *keys)
+    arranged = dealt.sortWithinPartitions(*keys, *sort_by).withColumns({key: F.col(key).cast("string") for key in keys})
+    return {partition for (partition,) in arranged.mapInArrow(write_all, "partition string").collect()}
+
+
+def _partition_folder(column: str, value: str | None) -> str:
+    escaped = _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value or "__HIVE_DEFAULT_PARTITION__")
+    return f"{column}={escaped}"
+
+
 def copy_changed_files(spark: SparkSession, source: str, folder: str) -> None:
     """Copy each file below ``source`` to the same place below ``folder``, unless a newer one of its size is there."""
     origin, root = folders.qualified(spark, source), shared_path(spark, folder)
