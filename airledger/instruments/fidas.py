@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from airledger.functions.numbers import parse_number
+from airledger.functions.numbers import NUMBER, parse_number
+from airledger.functions.runs import run_bounds, whole_runs
 from airledger.functions.text import SPACE, as_column, full_match, trimmed
 from airledger.operators.columns import compute_once
 from airledger.operators.frames import END_MARK
@@ -21,8 +26,8 @@ FIRST_SIZE_BIN = 110
 MICROGRAMS_PER_MILLIGRAM = 1000
 
 _HEAD = rf"\d{{1,18}}{SPACE}*+<"
-# For the dozen values of a minute, this is several times cheaper than Spark's own median.
-_MIDDLE = "vals[int((size(vals) - 1) div 2)] / 2 + vals[int(size(vals) div 2)] / 2"
+_MINUTE = ["station_id", "minute_start"]
+_SUMMARY = "n_records bigint, cells array<struct<code: string, val: double>>, counts array<bigint>"
 _PLAIN_PAIRS = r"(?:\d++=-?+\d++\.?+\d*+(?:;(?!\z)|\z))++"
 
 
@@ -83,11 +88,9 @@ def field_values(frames: DataFrame) -> DataFrame:
     A value that is no number becomes NaN, and of a repeated code the last counts.
     """
     pairs, value = F.col("_pairs"), F.col("_value")
-    without_strays = F.regexp_replace(pairs, r"(?<![^;])[^;=]*+(?:;|\z)", "")
-    tidied = F.regexp_replace(F.regexp_replace(trimmed(without_strays), rf"{SPACE}*([;=]){SPACE}*", "$1"), r";\z", "")
     # Nearly every frame is plain, and then needs neither tidying nor a check of each value.
     is_plain = F.col("_is_plain")
-    fields = F.str_to_map(F.when(is_plain, pairs).otherwise(tidied), F.lit(";"), F.lit("="))
+    fields = F.str_to_map(F.when(is_plain, pairs).otherwise(_tidied(pairs)), F.lit(";"), F.lit("="))
     number = F.when(is_plain, value.cast("double")).otherwise(parse_number(value))
     return (
         frames.withColumn("_pairs", pair_text())
@@ -99,35 +102,83 @@ def field_values(frames: DataFrame) -> DataFrame:
     )
 
 
+def _tidied(pairs: Column) -> Column:
+    """Pairs without white space around their parts, and without the pieces that have no ``=``."""
+    without_strays = F.regexp_replace(pairs, r"(?<![^;])[^;=]*+(?:;|\z)", "")
+    return F.regexp_replace(F.regexp_replace(trimmed(without_strays), rf"{SPACE}*([;=]){SPACE}*", "$1"), r";\z", "")
+
+
 def minute_medians(frames: DataFrame) -> DataFrame:
-    """The median of each field per station and minute, with NaN ranking above all numbers.
+    """The ``median_value`` of each ``code`` per station and minute, and of how many values it is."""
+    fields = minute_rows(frames).selectExpr(*_MINUTE, "inline(arrays_zip(cells, counts))")
+    return fields.selectExpr(*_MINUTE, "cells.code", "counts as n_values", "cells.val as median_value")
+
+
+def minute_rows(frames: DataFrame) -> DataFrame:
+    """One row per station and minute: ``n_records``, the medians as sorted ``cells``, and their value ``counts``.
 
-    ``n_leading`` counts the frames that begin with the field; its sum is the minute's frames.
+    The fields are those of :func:`field_values`, and NaN ranks above all numbers. A frame is far smaller than its
+    exploded fields, so it is the frames that Spark shuffles and sorts, and their fields never become rows.
     """
-    by_minute = frames.select("station_id", F.date_trunc("minute", "dtm").alias("minute_start"), "frame_text")
-    # A frame is far smaller than its exploded fields, so it is the frames that are shuffled.
+    pairs = F.col("pairs")
+    numeric = F.regexp_replace(_tidied(pairs), rf"(?<![^;])([^;=]*+)=(?!{NUMBER}(?:;|\z))[^;]*+", "$1=NaN")
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_fields = (batch.filter(pc.not_equal(batch["pairs"], "")) for batch in batches)
+        for minutes in whole_runs(with_fields, _MINUTE):
+            yield from _summarised(minutes).to_batches()
+
+    keyed = frames.select("station_id", F.date_trunc("minute", "dtm").alias("minute_start"), pair_text().alias("pairs"))
     return (
-        field_values(by_minute.repartition("station_id", "minute_start"))
-        .groupBy("station_id", "minute_start", "code")
-        .agg(F.sort_array(F.collect_list("val")).alias("vals"), F.count_if(F.col("field_no") == 0).alias("n_leading"))
-        .withColumns({"n_values": F.size("vals").cast("bigint"), "median_value": F.expr(_MIDDLE)})
-        .drop("vals")
+        keyed.repartition(*_MINUTE)
+        .sortWithinPartitions(*_MINUTE)
+        .withColumn("pairs", F.when(full_match(pairs, _PLAIN_PAIRS), pairs).otherwise(numeric))
+        .mapInArrow(summarise, StructType([*keyed.select(_MINUTE).schema, *StructType.fromDDL(_SUMMARY)]))
     )
 
 
-def minute_rows(frames: DataFrame) -> DataFrame:
-    """One row per station and minute: ``n_records``, the medians as sorted ``cells``, and their value ``counts``."""
-    fields = F.sort_array(F.collect_list(F.struct("code", F.col("median_value").alias("val"), "n_values")))
-    cells = F.transform("fields", lambda field: field.dropFields("n_values"))
+def _summarised(frames: pa.Table) -> pa.Table:
+    """The rows of whole minutes, from frames whose ``pairs`` all have the form ``code=number``."""
+    bounds = run_bounds(frames.select(_MINUTE))
+    parts = pc.split_pattern(pc.replace_substring(frames["pairs"].combine_chunks(), "=", ";"), ";")
+    frame, texts = parts.value_parent_indices().to_numpy()[::2], parts.flatten()
+    codes = texts.take(np.arange(0, len(texts), 2)).dictionary_encode()
+    values = texts.take(np.arange(1, len(texts), 2)).cast(pa.float64()).to_numpy()
+    names, rank = codes.dictionary.sort(), np.argsort(pc.sort_indices(codes.dictionary).to_numpy())
+    minute = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    cell = minute[frame] * len(names) + rank[codes.indices.to_numpy()]
+    order = np.argsort(cell, kind="stable")
+    # Of a code that a frame repeats, the last counts.
+    order = order[np.append((np.diff(cell[order]) != 0) | (np.diff(frame[order]) != 0), True)]
+    starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
+    counts, filled = np.diff(starts, append=len(order)), cell[order[starts]]
+    medians = pa.array(_medians(values[order], starts, counts))
+    cells = pa.StructArray.from_arrays([names.take(filled % len(names)), medians], ["code", "val"])
+    offsets = pa.array(np.searchsorted(filled, np.arange(len(bounds)) * len(names)), pa.int32())
     return (
-        minute_medians(frames)
-        .groupBy("station_id", "minute_start")
-        .agg(F.sum("n_leading").alias("n_records"), fields.alias("fields"))
-        .withColumns({"cells": cells, "counts": F.col("fields.n_values")})
-        .drop("fields")
+        frames.select(_MINUTE)
+        .take(bounds[:-1])
+        .append_column("n_records", pa.array(np.diff(bounds)))
+        .append_column("cells", pa.ListArray.from_arrays(offsets, cells))
+        .append_column("counts", pa.ListArray.from_arrays(offsets, counts))
     )
 
 
+def _medians(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The median of each stretch of values. Stretches of one length are sorted together, as the rows of a matrix."""
+    medians = np.empty(len(starts))
+    for count in np.unique(counts):
+        alike = np.flatnonzero(counts == count)
+        rows = values[starts[alike, None] + np.arange(count)]
+        middle = np.array([(count - 1) // 2, count // 2])
+        # A sort leaves the two zeros in any order. The negative one counts as less, so that a retry gives equal bytes.
+        is_negative = middle < np.signbit(rows).sum(axis=1, keepdims=True)
+        lower, upper = np.copysign(np.sort(rows)[:, middle], np.where(is_negative, -1.0, 1.0)).T
+        with np.errstate(invalid="ignore"):
+            medians[alike] = lower / 2 + upper / 2
+    return medians
+
+
 def content(cells: str = "cells") -> Column:
     """An archived row's cells in canonical form: filled ones only, the last of each code, sorted."""
     filled = f"filter(`{cells}`, cell -> cell.code is not null and cell.val is not null)"

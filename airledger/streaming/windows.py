@@ -134,7 +134,7 @@ def stream_fidas_closed_minutes(
     target = output_folder(spark, target, "fidas-closed")
 
     def medians(changes: DataFrame) -> DataFrame:
-        return fidas.minute_medians(standing(changes)).drop("n_leading")
+        return fidas.minute_medians(standing(changes))
 
     closing = _ClosingMinutes(target, CHANGE_SCHEMA, "dtm", delay_minutes, medians)
 
