@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airledger import folders
+from airledger.operators.columns import of_unknown_size
 from airledger.session import configure, cut_lineage
 
 LISTING_SCHEMA = "path string, length bigint, modified_at timestamp"
@@ -42,7 +43,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     for levels in _LEVELS_PER_STEP:
         entries = entries.mapInArrow(partial(_open_folders, levels), from_arrow_schema(ENTRIES))
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = of_unknown_size(entries).repartition(spark.sparkContext.defaultParallelism, "path")
     return entries
 
 

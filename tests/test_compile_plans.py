@@ -29,3 +29,7 @@ def frames(spark, tmp_path_factory) -> dict:
 
 def test_lines_are_parsed_once_for_all_tables(frames):
     assert not steps_of(frames["added"], "from_csv")
+
+
+def test_no_table_with_a_row_per_file_is_broadcast_unmeasured(frames):
+    assert steps_of(frames["ledger"], r"\w+Join\b") == ["SortMergeJoin"]
