@@ -88,7 +88,8 @@ def follow_files(
     spark, columns = listing.spark, ae31.LAYOUTS[layout]
 
     def read(files: DataFrame) -> DataFrame:
-        members = unzip(read_staging(spark, files, station_id, ZIP)).where(is_member_of("ae31") | ~F.col("readable"))
+        zips = read_staging(spark, files, station_id, ZIP)
+        members = unzip(zips, from_paths=True).where(is_member_of("ae31") | ~F.col("readable"))
         loose = read_csv_lines(spark, files, station_id).withColumn("readable", F.lit(True))
         checked = ae31.check_lines(loose.unionByName(with_lines(members).select(loose.columns)), columns)
         return ae31.with_values(_slim(checked), columns)

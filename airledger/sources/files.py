@@ -98,7 +98,7 @@ def read_members(spark: SparkSession, source: Source, station_id: int | None = N
         base_name("path").alias("member_name"),
         _text(_content(F.col("path"))).alias("text"),
     )
-    return loose.unionByName(unzip(as_staged(found.where(_ends_with(ZIP)), station_id)))
+    return loose.unionByName(unzip(as_staged(found.where(_ends_with(ZIP)), station_id), from_paths=True))
 
 
 def read_server_listing(spark: SparkSession, folder: str) -> DataFrame:

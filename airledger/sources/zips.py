@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from airledger import folders
 from airledger.functions.text import split_lines
 
 # Start and end of the name of each instrument's files.
@@ -29,13 +30,19 @@ _MEMBERS = pa.schema(
 _CHARACTERS_PER_BATCH = 8_000_000
 
 
-def unzip(staged_files: DataFrame) -> DataFrame:
+def unzip(staged_files: DataFrame, from_paths: bool = False) -> DataFrame:
     """One row per member of each zip, with its ``text``.
 
     A zip that is damaged anywhere gives a single row with ``readable`` false. That row, and the one
     of a zip without members, has no ``member_no``.
+
+    With ``from_paths`` each zip is opened at its ``file_path`` as it is unpacked, and passed over if it has gone. A
+    task then needs no second Python process to read the ``zip_bytes``, and holds one zip instead of a batch of them.
     """
-    zips = staged_files.where("zip_bytes is not null").select("station_id", "file_path", "zip_bytes")
+    if from_paths:
+        zips = staged_files.select("station_id", "file_path")
+    else:
+        zips = staged_files.where("zip_bytes is not null").select("station_id", "file_path", "zip_bytes")
     return zips.mapInArrow(_unzip_batches, from_arrow_schema(_MEMBERS))
 
 
@@ -67,7 +74,8 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows, characters = [], 0
     for batch in batches:
         for staged in batch.to_pylist():
-            for member in _members(staged.pop("zip_bytes")):
+            content = staged.pop("zip_bytes") if "zip_bytes" in staged else folders.read_in_task(staged["file_path"])
+            for member in () if content is None else _members(content):
                 rows.append(staged | member)
                 characters += len(member.get("text", "")) + len(staged["file_path"])
             if characters > _CHARACTERS_PER_BATCH:

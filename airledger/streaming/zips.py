@@ -59,7 +59,7 @@ def _add_zips(listed: DataFrame, target: str, station_id: int | None) -> None:
     spark, reach = listed.sparkSession, f"{target}/reach"
     dealt = listed.repartition(spark.sparkContext.defaultParallelism, "path")
     # Files can change, so all tables are made from one reading of them.
-    members = _identified(cut_lineage(unzip(as_staged(dealt, station_id))))
+    members = _identified(cut_lineage(unzip(as_staged(dealt, station_id), from_paths=True)))
     readable = members.where("readable")
     offered = readable.select(_REVISION).distinct()
     stored = read_named_files(members, reach, StructType.fromDDL(_REACH_SCHEMA))

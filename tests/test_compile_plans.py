@@ -33,3 +33,8 @@ def test_lines_are_parsed_once_for_all_tables(frames):
 
 def test_no_table_with_a_row_per_file_is_broadcast_unmeasured(frames):
     assert steps_of(frames["ledger"], r"\w+Join\b") == ["SortMergeJoin"]
+
+
+def test_zips_are_read_and_unpacked_by_one_python_process(frames):
+    steps = steps_of(frames["content"], "ArrowEvalPython|MapInArrow")
+    assert steps[steps.index("MapInArrow") :] == ["MapInArrow"]
