@@ -1,9 +1,11 @@
 """What grows with the archive is joined on the executors, and never gathered in the driver for a broadcast."""
 
+from airledger.operators.frames import reassemble
+from airledger.sources.tables import read_table
 from tests.builders import at, aurora_reading, deliver, feed
 from tests.compare import rows_of
 from tests.statements import JOBS
-from tests.watched_plans import watch_joins
+from tests.watched_plans import steps_of, watch_joins
 
 
 def test_closing_minutes_broadcast_no_readings(spark, tmp_path, target, monkeypatch):
@@ -21,6 +23,13 @@ def test_closing_minutes_broadcast_no_frames(spark, tmp_path, target, monkeypatc
     assert joins == {"SortMergeJoin"}
 
 
+def test_the_text_that_blocks_hand_on_is_not_broadcast(spark, tmp_path):
+    deliver(tmp_path, "fidas_datagrams", feed(1, [(at("10:00:00"), part) for part in ("1<60=", "2.5>AA")], step=5000))
+    frames = reassemble(read_table(spark, str(tmp_path), "fidas_datagrams"))
+    assert rows_of(frames, "text") == [("1<60=2.5>AA",)]
+    assert steps_of(frames, r"(\w+Join) \[station_id#\d+L, block#") == ["ShuffledHashJoin"]
+
+
 def test_staging_broadcasts_neither_the_inputs_nor_the_files_that_are_due(spark, tmp_path, target, monkeypatch):
     joins, times = watch_joins(monkeypatch, "airledger.streaming.staging"), [at("10:00:00"), at("11:30:00")]
     lines = [(time, *line) for time in times for line in (("aurora", aurora_reading(time)), ("ae31", "700"))]
