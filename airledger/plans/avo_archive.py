@@ -89,11 +89,13 @@ def follow_files(
     def read(files: DataFrame) -> DataFrame:
         described = describe_rows(read_avo_files(spark, files), stations)
         needed = ["readable", "site", "granularity", "listed", "time", *avo.MEASURES.values()]
-        return described.select(F.col("path").alias("file_path"), *needed)
+        filing = [safe_name("site").alias("site_key"), month_key("time", avo.storage_period()).alias("month")]
+        return described.select(F.col("path").alias("file_path"), *needed, *filing)
 
     def rows(described: DataFrame) -> DataFrame:
-        filing = {"site_key": safe_name("site"), "month": month_key("dtm", avo.storage_period())}
-        return usable(described, "file_path").withColumns(filing)
+        # Stored rows are recognised by a digest of their columns in this order.
+        filed = usable(described, "file_path", "site_key", "month")
+        return filed.select("file_path", "site", "granularity", "dtm", *avo.MEASURES, "site_key", "month")
 
     sites = fingerprint(stations.select("avo_site"))
     kind = FileKind(PARQUET, read, rows, {"skipped": skipped}, sites, [*_SERIES, "month"])

@@ -149,8 +149,10 @@ class _Change:
         return table.replace(touched, self._beside_staying(filed, table, touched), ["delivered"], hidden=["delivered"])
 
     def ledger(self, taken: DataFrame) -> DataFrame:
-        reach = F.collect_set(partition_of(self.kind.partition_by)).alias("partitions")
-        reached = self.added.groupBy(F.col("file_path").alias("path")).agg(reach)
+        reach = F.collect_list(partition_of(self.kind.partition_by)).alias("partitions")
+        # Collecting sorts its input, so it gets a row per file and partition instead of all rows.
+        places = self.added.select(F.col("file_path").alias("path"), *self.kind.partition_by).distinct()
+        reached = places.groupBy("path").agg(reach)
         entries = self.arrived.join(reached, "path", "left").withColumn("partitions", F.nvl("partitions", F.array()))
         return taken.join(self.gone.select("path"), "path", "left_anti").unionByName(entries)
 

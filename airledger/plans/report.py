@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger import folders
-from airledger.functions.numbers import finite
+from airledger.functions.numbers import finite_median
 from airledger.functions.paths import safe_name
 from airledger.functions.times import month_key, right_closed_hour
 from airledger.instruments.ae31 import CHANNELS, channel_medians
@@ -39,7 +39,7 @@ def build_report(readings: DataFrame, sensor_rows: DataFrame, stations: DataFram
     dust = (
         sensor_rows.where("granularity = 'hourly'")
         .groupBy("site", "dtm")
-        .agg(*(F.median(finite(name)).alias(name) for name in DUST))
+        .agg(*(finite_median(name).alias(name) for name in DUST))
         .join(stations.selectExpr("station_id", "avo_site as site"), "site")
         .drop("site")
     )

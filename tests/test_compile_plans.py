@@ -35,6 +35,10 @@ def test_no_table_with_a_row_per_file_is_broadcast_unmeasured(frames):
     assert steps_of(frames["ledger"], r"\w+Join\b") == ["SortMergeJoin"]
 
 
+def test_the_partitions_of_a_file_are_not_collected_from_all_its_rows(frames):
+    assert steps_of(frames["ledger"], r"\w+Aggregate\b")[-1] == "HashAggregate"
+
+
 def test_zips_are_read_and_unpacked_by_one_python_process(frames):
     steps = steps_of(frames["content"], "ArrowEvalPython|MapInArrow")
     assert steps[steps.index("MapInArrow") :] == ["MapInArrow"]
