@@ -43,7 +43,8 @@ _AVO_ROWS = pa.schema(
 _AVO_TYPES = dict(zip(_AVO_ROWS.names, _AVO_ROWS.types))
 _FIDAS_ROWS = pa.schema({"dtm": INSTANT, "cells": CELLS})
 _ENTRY_ROWS = pa.schema({"file_name": pa.string(), "dtm": INSTANT, "leaves": LEAVES})
-_BYTES_PER_BATCH = 8 * 2**20
+# A batch is copied several times on its way to Spark, and a Python worker keeps the memory of its largest one.
+_BYTES_PER_BATCH = 2**19
 
 
 def find_files(spark: SparkSession, source: Source, ending: str = "") -> DataFrame:
@@ -220,14 +221,19 @@ def _content(path: Column) -> Column:
 def _bytes_of(read: Callable[[object], bytes | None], argument: Column) -> Column:
     @F.arrow_udf("binary")
     def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for contents in _in_batches(map(read, batch.to_pylist()), lambda content: len(content or b"")):
-                yield pa.array(contents, pa.binary())
+        return _contents(read, batches)
 
     # Files can change, and so a filter on the content must not read it a second time.
     return read_each.asNondeterministic()(argument)
 
 
+def _contents(read: Callable[[object], bytes | None], batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """What ``read`` gives for each value. Neither the values nor the contents of a whole batch are held at once."""
+    for batch in batches:
+        for contents in _in_batches((read(given.as_py()) for given in batch), lambda content: len(content or b"")):
+            yield pa.array(contents, pa.binary())
+
+
 def _read_part(size: int, part: dict) -> bytes:
     """The whole lines that start in a range of a file."""
     file_system, location = folders.in_task(part["path"])

@@ -27,7 +27,7 @@ _MEMBERS = pa.schema(
         "text": pa.string(),
     }
 )
-_CHARACTERS_PER_BATCH = 8_000_000
+_CHARACTERS_PER_BATCH = 2**19
 
 
 def unzip(staged_files: DataFrame, from_paths: bool = False) -> DataFrame:
