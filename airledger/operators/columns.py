Shuffle whole rows once in the compiles of report_recompile

Symptom: report_recompile wrote 805 MB of shuffle and read 981 MB for 0.02 GB of input.
Evidence: A folder compile shuffled whole rows to count their copies, again to join the withdrawn ones, and again into ranges for writing: 105, 57 and 51 MB for the corrected readings alone.
Fix: Deal stored, new and withdrawn copies into ranges once, and count them by their digest in the task that writes them. The number of ranges grows with the rows, and a very common row is still merged where it is read. The table holders now keeps each row's sort time, so an existing target is compiled afresh once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4026 -> 3256 s, shuffle 8.36 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.64 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 279 -> 279 MB; at 6 GB of input CPU 19032 -> 14798 s, shuffle 49.58 -> 32.63 GB, spill 3.06 -> 3.20 GB, read 11.33 -> 9.71 GB, longest task 160 -> 100 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 4104 -> 3434 s, shuffle 8.36 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.64 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -46,6 +47,20 @@ def of_unknown_size(frame: DataFrame) -> DataFrame:
     return frame.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), frame.schema))
 
 
+def without_negative_zeros(frame: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0, also in arrays and structs, so that it does not matter which of two equal rows is kept."""
+
+    def unsigned(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType):
+            return F.transform(value, lambda element: unsigned(element, kind.elementType))
+        if isinstance(kind, StructType):
+            fields = (unsigned(value[field.name], field.dataType).alias(field.name) for field in kind)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        return value + F.lit(0).cast(kind) if isinstance(kind, FloatType | DoubleType) else value
+
+    return frame.withColumns({field.name: unsigned(frame[field.name], field.dataType) for field in frame.schema})
+
+
 def melt(frame: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """One row of ``variable`` and ``val`` (a double, possibly null) per row and listed column."""
     cells = ", ".join(f"struct('{name}' as variable, double(`{name}`) as val)" for name in variables)

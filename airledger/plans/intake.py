@@ -5,7 +5,7 @@ rewritten, and retracts the rows of those that are gone or were rewritten. A com
 it. Below the target lie these published tables:
 
 * ``compiled``: the rows, each with the number of its copies in the files. Readers do not see that column.
-* ``holders``: which file holds which row, by a digest. It stands in for a file that can no longer be read.
+* ``holders``: which file holds which row, by place and digest. It stands in for a file that can no longer be read.
 * ``files``: the listing, with the partitions that each file reaches into.
 * whatever a kind of file sets aside, such as ``quarantine``.
 
@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.columns import stack
+from airledger.operators.columns import stack, without_negative_zeros
 from airledger.session import cut_lineage, run_together
 from airledger.sinks.editions import Edition, Partition, partition_of
 from airledger.sinks.tables import append, describe_version, empty, new_version, read_note, read_published
@@ -32,6 +32,7 @@ from airledger.sources.station_files import FolderListing
 
 _LEDGER_SCHEMA = f"{LISTING_SCHEMA}, partitions array<array<string>>"
 _STATE = ["path", "length", "modified_at"]
+_COPIES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,11 @@ class FileKind:
     partition_by: Sequence[str] = ("station_id", "month")
     sort_by: Sequence[str] = ("dtm",)
 
+    @property
+    def order(self) -> list[str]:
+        """The columns that give a row its place in the compiled table."""
+        return [*self.partition_by, *self.sort_by]
+
 
 def follow_listing(
     listing: FolderListing, kind: FileKind, target: str, incremental: bool = True, distinct: bool = True
@@ -63,7 +69,7 @@ def follow_listing(
 
     Folders that the listing has left closed are taken to be unchanged. A run that starts afresh lists them after all.
     """
-    spark, settings = listing.spark, repr((kind.settings, distinct))
+    spark, settings = listing.spark, repr((kind.settings, kind.order, distinct))
     last = read_note(spark, f"{target}/files")
     last = last if incremental and last.get("settings") == settings else {}
     names = ["compiled", "holders", *kind.set_aside]
@@ -121,21 +127,14 @@ class _Change:
 
     def compile(self, compiled: Edition, holders: Edition, touched: set[Partition], distinct: bool) -> Edition:
         """Add the new copies to the rows' counts, take the withdrawn ones off, and drop the rows that reach zero."""
-        added = self.added.drop("file_path")
-        row, counted = added.columns, added.withColumn("_copies", F.lit(1).cast("bigint"))
-        stored = compiled.read(touched, counted.schema)
-        totals = stored.unionByName(counted).groupBy(row).agg(F.sum("_copies").alias("_copies"))
-        if touched:
+        kind, added = self.kind, self.added.drop("file_path")
+        rows = added.withColumn("_copies", F.lit(1).cast("bigint"))
+        if distinct or touched:
+            stored = compiled.read(touched, rows.schema)
             withdrawn = self._of_gone_files(holders.read(touched, self._holdings().schema), "left_semi")
-            losses = withdrawn.groupBy("row_id").agg(F.count("*").alias("_lost"))
-            totals = (
-                totals.join(losses, _row_id(row) == F.col("row_id"), "left")
-                .select(*row, F.expr("_copies - coalesce(_lost, 0) as _copies"))
-                .where("_copies > 0")
-            )
-        if not distinct:
-            totals = _one_row_per_copy(totals) if touched else counted
-        return compiled.replace(touched, totals, self.kind.partition_by, self.kind.sort_by, hidden=["_copies"])
+            rows = _totals(_in_ranges(stored, rows, withdrawn, kind.order), added.columns, kind.order)
+            rows = rows if distinct else _one_row_per_copy(rows)
+        return compiled.replace(touched, rows, kind.partition_by, kind.sort_by, hidden=["_copies"], is_dealt=distinct)
 
     def update_holders(self, holders: Edition, touched: set[Partition]) -> Edition:
         holdings = self._beside_staying(self._holdings(), holders, touched)
@@ -158,7 +157,7 @@ class _Change:
 
     def _holdings(self) -> DataFrame:
         row_id = _row_id(self.added.drop("file_path").columns).alias("row_id")
-        return self.added.select("file_path", row_id, *self.kind.partition_by)
+        return self.added.select("file_path", row_id, *self.kind.order)
 
     def _of_gone_files(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self.gone.select(F.col("path").alias("file_path")), "file_path", how)
@@ -167,6 +166,38 @@ class _Change:
         return rows.unionByName(self._of_gone_files(table.read(touched, rows.schema), "left_anti"))
 
 
+def _in_ranges(stored: DataFrame, added: DataFrame, withdrawn: DataFrame, order: Sequence[str]) -> DataFrame:
+    """All gains and losses of ``_copies``, dealt in ranges of ``order``. A loss has a ``row_id`` in place of values.
+
+    All that concerns a row has the same place in the order, so one shuffle serves both counting and writing.
+    """
+    changes = stack([stored, added, withdrawn.select(*order, "row_id", F.lit(-1).alias("_copies"))])
+    sizes = stack([stored.select("_copies"), added.groupBy(*order).agg(F.count("*").alias("_copies"))])
+    total, largest = sizes.agg(F.sum("_copies"), F.max("_copies")).fillna(0).first()
+    if largest > _COPIES_PER_TASK:
+        # No range splits a place, so the copies of a very common row are first merged where they are read.
+        changes = changes.groupBy(changes.drop("_copies").columns).agg(F.sum("_copies").alias("_copies"))
+    n_tasks = total // _COPIES_PER_TASK + 1
+    if n_tasks > int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return changes.repartitionByRange(n_tasks, *order)
+    # Given no number, Spark joins small ranges, so that a small load makes few files.
+    return changes.repartitionByRange(*order)
+
+
+def _totals(changes: DataFrame, row: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row of which some ``_copies`` are left after the changes, with their number."""
+    values = F.when(F.isnull("row_id"), F.struct(*(name for name in row if name not in order))).alias("_values")
+    return (
+        changes.select(*order, F.coalesce("row_id", _row_id(row)).alias("row_id"), values, "_copies")
+        .groupBy(*order, "row_id")
+        .agg(F.first("_values", ignorenulls=True).alias("_values"), F.sum("_copies").alias("_copies"))
+        .where("_copies > 0")
+        .select(*order, "_values.*", "_copies")
+        .select(*row, "_copies")
+        .transform(without_negative_zeros)
+    )
+
+
 def _one_row_per_copy(totals: DataFrame, step: int = 4096) -> DataFrame:
     """The copies of a very common row are dealt to many tasks before they are spelled out."""
     lots = totals.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {step}))"))

@@ -95,15 +95,17 @@ class Edition:
         sort_by: Sequence[str] = (),
         hidden: Sequence[str] = (),
         note: dict | None = None,
+        is_dealt: bool = False,
     ) -> Edition:
         """Publish a version in which ``rows`` take the place of the ``stale`` partitions, also of any left empty.
 
-        The ``hidden`` columns are stored, but not shown to readers of the published table.
+        The ``hidden`` columns are stored, but not shown to readers of the published table. For ``is_dealt``, see
+        :func:`airledger.sinks.files.write_partitions`.
         """
         with new_version(self.spark, self.path) as folder:
             version = posixpath.basename(folder)
             own_folder = f"written={version}"
-            filled = write_partitions(rows, f"{self.path}/{own_folder}", partition_by, sort_by)
+            filled = write_partitions(rows, f"{self.path}/{own_folder}", partition_by, sort_by, is_dealt)
             new = {f"{own_folder}/{partition}" for partition in filled}
             partitions = {key: kept for key, kept in self.partitions.items() if key not in stale}
             partitions |= {_partition(written): written for written in new}

@@ -164,11 +164,14 @@ def append_batch(rows: DataFrame, folder: str, batch_no: int, key: Sequence[str]
             for_each_file(rows.withColumn("file", F.concat_ws("/", F.lit(below), name)), key, write)
 
 
-def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> set[str]:
+def write_partitions(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: Sequence[str], is_dealt: bool = False
+) -> set[str]:
     """Fill a new folder with a partitioned Parquet table, and return the folders of its partitions, relative to it.
 
     A large partition is shared among many tasks, whose files follow each other in the order ``sort_by``. Unlike
     Spark's own writer, this makes no temporary folders per partition, and nothing has to be listed afterwards.
+    A frame that ``is_dealt`` in ranges of ``partition_by`` and ``sort_by`` already is not shuffled again.
     """
     (root,), keys = _roots(rows, folder), list(partition_by)
 
@@ -184,8 +187,9 @@ def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str],
             _write_parquet([root], f"{partition}/{name}", map(itemgetter(1), chunks))
             yield pa.record_batch({"partition": [partition]})
 
-    dealt = rows.repartitionByRange(*keys, *sort_by) if sort_by else rows.hint("rebalance", *keys)
-    arranged = dealt.sortWithinPartitions(*keys, *sort_by).withColumns({key: F.col(key).cast("string") for key in keys})
+    if not is_dealt:
+        rows = rows.repartitionByRange(*keys, *sort_by) if sort_by else rows.hint("rebalance", *keys)
+    arranged = rows.sortWithinPartitions(*keys, *sort_by).withColumns({key: F.col(key).cast("string") for key in keys})
     return {partition for (partition,) in arranged.mapInArrow(write_all, "partition string").collect()}
 
 
