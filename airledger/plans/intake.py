Skip fully replaced partitions in report_recompile

Symptom: report_recompile wrote 73.1 MB of shuffle and read 77.9 MB for under 2 MB of input.
Evidence: A recompile shuffled the stored rows and holders of every touched partition, even where none of its files stayed and all those rows were about to cancel out. The corrected readings took 11.6 MB, and their holders twice 1.2 MB.
Fix: Count the staying and the gone files of each partition from the ledger. Read stored rows only where a file stays, and join holders to the gone files only where a partition has both kinds. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4026 -> 3256 s, shuffle 8.36 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.64 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 279 -> 279 MB; at 6 GB of input CPU 19032 -> 14798 s, shuffle 49.58 -> 32.63 GB, spill 3.06 -> 3.20 GB, read 11.33 -> 9.71 GB, longest task 160 -> 100 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 4104 -> 3434 s, shuffle 8.36 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.64 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -83,14 +83,14 @@ def follow_listing(
     # Files can change, so all tables are made from one reading of them, also after the loss of an executor.
     content = cut_lineage(kind.read(arrived))
     change = _Change(kind, content, kind.rows(content), arrived, gone)
-    touched = change.touched_partitions() if last else set()
+    reach = change.touched_partitions(taken) if last else _Reach(set(), set(), set())
     with new_version(spark, f"{target}/files") as folder:
         ledger = change.ledger(taken)
         *editions, _ = run_together(
             spark,
-            lambda: change.compile(tables["compiled"], tables["holders"], touched, distinct),
-            lambda: change.update_holders(tables["holders"], touched),
-            *(partial(change.set_aside, tables[name], touched, take) for name, take in kind.set_aside.items()),
+            lambda: change.compile(tables["compiled"], tables["holders"], reach, distinct),
+            lambda: change.update_holders(tables["holders"], reach),
+            *(partial(change.set_aside, tables[name], reach.touched, take) for name, take in kind.set_aside.items()),
             lambda: append(ledger.hint("rebalance"), folder),
         )
         versions = {name: edition.version for name, edition in zip(names, editions)}
@@ -106,6 +106,19 @@ def _differences(listing: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataF
     return changes.where("is_listed").select(_STATE), changes.where("is_listed is null").select(taken.columns)
 
 
+@dataclass(frozen=True)
+class _Reach:
+    """The partitions that a change has ``touched``, and those of them whose stored rows still matter.
+
+    A partition is ``held`` if a file that stays reaches into it, and also ``shared`` if one that is gone did too. Only
+    in a shared partition do stored rows have to be told apart by their files. Elsewhere all of them stay, or none.
+    """
+
+    touched: set[Partition]
+    held: set[Partition]
+    shared: set[Partition]
+
+
 @dataclass(frozen=True)
 class _Change:
     """The ``content`` and ``added`` rows of the files that have ``arrived``, and the entries of those ``gone``."""
@@ -116,29 +129,37 @@ class _Change:
     arrived: DataFrame
     gone: DataFrame
 
-    def touched_partitions(self) -> set[Partition]:
+    def touched_partitions(self, taken: DataFrame) -> _Reach:
         """The partitions that gain or lose rows, of the compiled table and of those set aside."""
         named = [
-            self.added.select(partition_of(self.kind.partition_by)),
-            self.gone.select(F.explode("partitions")),
-            stack([self.arrived, self.gone]).select(F.array(_delivered())),
+            self.added.select(partition_of(self.kind.partition_by).alias("key"), F.lit(1).alias("changes")),
+            stack([self.arrived, self.gone]).select(F.array(_delivered()).alias("key"), F.lit(1).alias("changes")),
+            self.gone.selectExpr("explode(partitions) as key", "1 as changes", "1 as gone"),
+            taken.selectExpr("explode(partitions) as key", "1 as taken"),
         ]
-        return {tuple(values) for (values,) in stack([rows.toDF("values") for rows in named]).distinct().collect()}
+        counts = (F.count(name).alias(name) for name in ("changes", "gone", "taken"))
+        found = stack(named).groupBy("key").agg(*counts).where("changes > 0").collect()
+        return _Reach(
+            touched={tuple(row.key) for row in found},
+            held={tuple(row.key) for row in found if row.taken > row.gone},
+            shared={tuple(row.key) for row in found if row.taken > row.gone > 0},
+        )
 
-    def compile(self, compiled: Edition, holders: Edition, touched: set[Partition], distinct: bool) -> Edition:
+    def compile(self, compiled: Edition, holders: Edition, reach: _Reach, distinct: bool) -> Edition:
         """Add the new copies to the rows' counts, take the withdrawn ones off, and drop the rows that reach zero."""
-        kind, added = self.kind, self.added.drop("file_path")
+        kind, added, touched = self.kind, self.added.drop("file_path"), reach.touched
         rows = added.withColumn("_copies", F.lit(1).cast("bigint"))
         if distinct or touched:
-            stored = compiled.read(touched, rows.schema)
-            withdrawn = self._of_gone_files(holders.read(touched, self._holdings().schema), "left_semi")
+            stored = compiled.read(reach.held, rows.schema)
+            withdrawn = self._of_gone_files(holders.read(reach.shared, self._holdings().schema), "left_semi")
             rows = _totals(_in_ranges(stored, rows, withdrawn, kind.order), added.columns, kind.order)
             rows = rows if distinct else _one_row_per_copy(rows)
         return compiled.replace(touched, rows, kind.partition_by, kind.sort_by, hidden=["_copies"], is_dealt=distinct)
 
-    def update_holders(self, holders: Edition, touched: set[Partition]) -> Edition:
-        holdings = self._beside_staying(self._holdings(), holders, touched)
-        return holders.replace(touched, holdings, self.kind.partition_by)
+    def update_holders(self, holders: Edition, reach: _Reach) -> Edition:
+        holdings = self._beside_staying(self._holdings(), holders, reach.shared)
+        intact = holders.read(reach.held - reach.shared, holdings.schema)
+        return holders.replace(reach.touched, holdings.unionByName(intact), self.kind.partition_by)
 
     def set_aside(self, table: Edition, touched: set[Partition], take: Callable[[DataFrame], DataFrame]) -> Edition:
         """Unusable input has no time of its own, so it is filed by the month in which its file was written."""
